@@ -1,0 +1,28 @@
+"""What a stream has seen so far, kept in a table so that any group can be worked out again at any time."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from slotflow.operators.joins import keep_known_keys
+from slotflow.sources.tables import StoredTable
+
+
+class Recalled(NamedTuple):
+    """The distinct ``groups`` that a batch touches, and all their ``rows`` so far."""
+
+    groups: DataFrame
+    rows: DataFrame
+
+
+def remember(memory: StoredTable, batch: DataFrame, group: Sequence[str]) -> Recalled:
+    """Append a batch and recall its groups, reading only the partitions that it fell into.
+
+    A group must lie in one partition. A batch that is offered again is stored again, so whatever is derived
+    from the rows must not depend on repeats.
+    """
+    added = memory.stage(batch)
+    memory.commit(added)
+    groups = memory.scan(added).select(*group).distinct()
+    return Recalled(groups, keep_known_keys(memory.read(added.folders), groups, group))

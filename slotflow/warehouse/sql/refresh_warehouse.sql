@@ -1,0 +1,9 @@
+SELECT *, row_count AS key_count
+FROM (
+    FROM {{replaced_table_counts}}
+    UNION ALL SELECT 'fct_weather', count(*) FROM {{append_weather}}
+    UNION ALL SELECT 'fct_daily_court_stats', count(*) FROM {{replace_daily_court_stats}}
+    UNION ALL SELECT 'fct_hourly_weather_usage', count(*) FROM {{merge_hourly_weather_usage}}
+    UNION ALL SELECT 'fct_reservation_events', count(*) FROM {{reload_reservation_months}}
+    UNION ALL SELECT 'snap_club_members', count(*) FROM {{snapshot_members}}
+)
