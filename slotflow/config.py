@@ -1,5 +1,6 @@
 """The settings that shape a build. No job reads the clock: "today" is always ``as_of``."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date, time
 from typing import NamedTuple
@@ -54,11 +55,21 @@ class ClubConfig:
         if min(self.lookback_days, self.lookback_months) < 0:
             raise ValueError("a lookback cannot be negative")
 
+    @classmethod
+    def from_toml(cls, path: str) -> "ClubConfig":
+        """Settings from a TOML file, under the names above. Those that it leaves out keep their defaults."""
+        with open(path, "rb") as file:
+            return cls(**{name: _frozen(value) for name, value in tomllib.load(file).items()})
+
     @property
     def hours(self) -> OpeningHours:
         return OpeningHours(_seconds(self.opening_time), _seconds(self.closing_time) or SECONDS_PER_DAY)
 
 
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
+
 def _seconds(clock: time) -> int:
     return clock.hour * 3600 + clock.minute * 60 + clock.second
 

@@ -20,6 +20,7 @@ from slotflow.plans.staging import with_clock_text
 COURT = ("venue_id", "court_number")
 COURT_DAY = (*COURT, "reservation_date")
 BOOKING_KEY = (*COURT_DAY, "starts")
+VENUE_HOUR = ("venue_id", "reservation_date", "start_hour")
 
 # The club's Dutch labels for time in which there is no booking: "available" and "closed" as types,
 # "not booked" and "club not open" as descriptions.
@@ -137,16 +138,22 @@ def daily_utilization(slots: DataFrame, *, booked_types: Sequence[str]) -> DataF
     return totals.withColumn("daily_court_key", readable_key(*COURT_DAY))
 
 
+def _flagged(observations: DataFrame) -> DataFrame:
+    return observations.withColumn("ideal_weather", flag_ideal_weather("temperature", "precipitation", "wind_speed"))
+
+
 def weather(staged: DataFrame) -> DataFrame:
     """One observation per venue and local time."""
-    ideal = flag_ideal_weather("temperature", "precipitation", "wind_speed")
-    return dedup_stable(staged, ["venue_id", "datetime"]).withColumn("ideal_weather", ideal)
+    return _flagged(dedup_stable(staged, ["venue_id", "datetime"]))
+
 
+def hourly_weather(staged: DataFrame) -> DataFrame:
+    """The observation that stands for each ``reservation_date`` and ``start_hour`` of a venue.
 
-def hourly_weather(observations: DataFrame) -> DataFrame:
-    """The observation that stands for each ``reservation_date`` and ``start_hour`` of a venue."""
-    measures = observations.select("venue_id", "datetime", "temperature", "precipitation", "wind_speed", "ideal_weather")
-    return first_per_hour(measures, ["venue_id"], "datetime", "reservation_date", "start_hour").drop("datetime")
+    It is not read from ``fct_weather``, which between full builds is only appended to and lacks late readings.
+    """
+    hours = _flagged(first_per_hour(staged, ["venue_id"], "datetime", "reservation_date", "start_hour"))
+    return hours.select(*VENUE_HOUR, "temperature", "precipitation", "wind_speed", "ideal_weather")
 
 
 def hourly_utilization(usage: DataFrame, *, booked_types: Sequence[str]) -> DataFrame:
@@ -158,4 +165,4 @@ def hourly_utilization(usage: DataFrame, *, booked_types: Sequence[str]) -> Data
 
 def hourly_weather_usage(usage_by_hour: DataFrame, weather_by_hour: DataFrame) -> DataFrame:
     """Hourly usage beside the weather. A key matches one row per court, so this join cannot be skewed."""
-    return usage_by_hour.join(weather_by_hour, ["venue_id", "reservation_date", "start_hour"], "left")
+    return usage_by_hour.join(weather_by_hour, list(VENUE_HOUR), "left")

@@ -9,7 +9,7 @@ from slotflow.functions.numbers import exceeds, percentage
 from slotflow.functions.weather import weather_class
 from slotflow.operators.intervals import split_by_bucket
 from slotflow.plans.club import Club
-from slotflow.plans.courts import slot_states
+from slotflow.plans.courts import VENUE_HOUR, slot_states
 
 
 def rain_alert_hours(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
@@ -36,7 +36,7 @@ def rained_on_bookings(spark: SparkSession, source_dir: str, config: ClubConfig
     wet_hours = club["hourly_weather"].where(exceeds("precipitation", config.rain_alert_mm))
     return (
         split_by_bucket(played, 60, "start_hour", "minutes")
-        .join(wet_hours, ["venue_id", "reservation_date", "start_hour"])
+        .join(wet_hours, list(VENUE_HOUR))
         .groupBy("reservation_id", "venue_id", "reservation_date", "duration_in_mins")
         .agg(F.sum("minutes").alias("wet_minutes"), F.max("precipitation").alias("max_precipitation"))
     )

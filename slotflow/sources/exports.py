@@ -72,8 +72,9 @@ def split_csv(content: Column, separator: str) -> Column:
     field = rf'(?:"{_QUOTED_TEXT}"?)?+[^{mark}\r\n]*+'
 
     def unquote(value: Column) -> Column:
-        inner = F.regexp_replace(value, f'^"({_QUOTED_TEXT})"?', "$1")
-        return F.when(value.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(value)
+        inside, after = (F.regexp_extract(value, f'^"({_QUOTED_TEXT})"?((?s).*)', group) for group in (1, 2))
+        unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(value.startswith('"'), unquoted).otherwise(value)
 
     def fields(record: Column) -> Column:
         quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(f"{mark}({field})"), 1)

@@ -9,6 +9,7 @@ load to a new folder, and a small numbered file then names the folders that make
 No data file is moved or deleted, which also suits object stores. A table has one writer at a time.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Iterable, Mapping
@@ -121,13 +122,14 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create or fully replace the table, and return it read back."""
-        self.start_afresh()
-        self.append(rows)
+        self.commit(self.afresh().stage(rows), replacing=self.partitions)
         return self.read()
 
-    def start_afresh(self) -> None:
-        """Disregard what is stored, so that the next commit replaces it. Until then readers notice nothing."""
-        self._stored = Load(self._published, {})
+    def afresh(self) -> "StoredTable":
+        """This table as if nothing were stored, so that a commit replaces it. Until then readers notice nothing."""
+        table = copy.copy(self)
+        table._stored = Load(self._published, {})
+        return table
 
     def append(self, rows: DataFrame) -> None:
         self.commit(self.stage(rows))

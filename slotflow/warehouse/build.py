@@ -114,14 +114,12 @@ class Build:
         if self.run_id and table.is_current:
             logger.info("%s was already stored by run %s", name, self.run_id)
             return table.read()
+        logger.info("writing version %d of %s", table.version + 1, name)
         if name == MEMBER_HISTORY:
-            extend_member_history(self.club, table)
-        elif name in INCREMENTAL_LOADS and self.mode is not Mode.REPLACE:
-            load_fact(self.club, name, table, full_refresh=self.mode is Mode.FULL_REFRESH)
-        else:
-            table.replace(self.club[name])
-        logger.info("stored version %d of %s", table.version, name)
-        return table.read()
+            return extend_member_history(self.club, table)
+        if name in INCREMENTAL_LOADS and self.mode is not Mode.REPLACE:
+            return load_fact(self.club, name, table, full_refresh=self.mode is Mode.FULL_REFRESH)
+        return table.replace(self.club[name])
 
 
 def _with_prerequisites(only: Sequence[str] | None) -> list[str]:

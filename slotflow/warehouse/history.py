@@ -26,8 +26,8 @@ def snapshot_members(
     All staged columns are stored, as they were when each version opened. The tracked ones are returned.
     """
     table = open_table(spark, output_folder(spark, target_dir), MEMBER_HISTORY)
-    extend_member_history(Club(spark, source_dir, loaded_through=loaded_through), table)
-    return table.read().select(
+    history = extend_member_history(Club(spark, source_dir, loaded_through=loaded_through), table)
+    return history.select(
         "version_id", "member_id", *TRACKED_MEMBER_COLUMNS, "post_code", "updated_at", "valid_from", "valid_to"
     )
 

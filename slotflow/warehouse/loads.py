@@ -18,6 +18,10 @@ from slotflow.plans.schemas import PUBLISHED
 from slotflow.sources.tables import StoredTable
 
 
+def _to_be_loaded(rows: DataFrame, club: Club, table: StoredTable) -> DataFrame:
+    return newer_than_stored(table, rows, "venue_id", "reservation_date", club.config.lookback_days)
+
+
 def _recent_days(club: Club, table: StoredTable) -> Club:
     """The club, cut down to the days that a court statistic has yet to load or restate.
 
@@ -25,11 +29,7 @@ def _recent_days(club: Club, table: StoredTable) -> Club:
     shuffles the past. A timeline that this build has already stored is cut instead.
     """
     inputs = ["fct_court_usage"] if club.is_given("fct_court_usage") else ["readable_bookings", "court_days"]
-
-    def recent(name: str) -> DataFrame:
-        return newer_than_stored(table, club[name], "venue_id", "reservation_date", club.config.lookback_days)
-
-    return club.using({name: recent(name) for name in inputs})
+    return club.using({name: _to_be_loaded(club[name], club, table) for name in inputs})
 
 
 def _append_weather(club: Club, table: StoredTable) -> None:
@@ -46,7 +46,9 @@ def _replace_daily_stats(club: Club, table: StoredTable) -> None:
 
 def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
     name = "fct_hourly_weather_usage"
-    load_merge(table, _recent_days(club, table)[name], PUBLISHED[name].key)
+    readings = _to_be_loaded(club["stg_weather"].selectExpr("*", "date(datetime) AS reservation_date"), club, table)
+    recent = _recent_days(club, table).using({"stg_weather": readings.drop("reservation_date")})
+    load_merge(table, recent[name], PUBLISHED[name].key)
 
 
 def _reload_event_months(club: Club, table: StoredTable) -> None:
@@ -54,8 +56,10 @@ def _reload_event_months(club: Club, table: StoredTable) -> None:
     load_microbatch(table, events, "reservation_date", config.start_date, config.lookback_months, config.as_of)
 
 
-def extend_member_history(club: Club, table: StoredTable) -> None:
+def extend_member_history(club: Club, table: StoredTable) -> DataFrame:
+    """Apply the roster loads that the stored history has not seen, and return it read back."""
     snapshot_scd2(table, club["member_states"], "member_id", TRACKED_MEMBER_COLUMNS, "loaded_at")
+    return table.read()
 
 
 INCREMENTAL_LOADS: dict[str, Callable[[Club, StoredTable], None]] = {
@@ -66,8 +70,8 @@ INCREMENTAL_LOADS: dict[str, Callable[[Club, StoredTable], None]] = {
 }
 
 
-def load_fact(club: Club, name: str, table: StoredTable, full_refresh: bool = False) -> None:
-    """One run of an incremental fact. A full refresh loads as if nothing were stored."""
-    if full_refresh:
-        table.start_afresh()
-    INCREMENTAL_LOADS[name](club, table)
+def load_fact(club: Club, name: str, table: StoredTable, full_refresh: bool = False) -> DataFrame:
+    """Load an incremental fact once and return it read back. A full refresh loads as if nothing were stored."""
+    target = table.afresh() if full_refresh else table
+    INCREMENTAL_LOADS[name](club, target)
+    return target.read()

@@ -61,15 +61,16 @@ def refresh_warehouse(
     target_dir: str | None = None,
     config: ClubConfig = DEFAULTS,
     runs: Sequence[Run] = INTERRUPTED_RUNS_OF_2023,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the four large facts incrementally, extend the member history and replace the other tables.
 
-    Returns the row and key counts of the published tables and the history.
+    Returns the row and key counts of the published tables and the history. See ``Build.run`` for ``strict``.
     """
     target_dir, built = output_folder(spark, target_dir), set()
     for run in runs:
         mode = Mode.FULL_REFRESH if run.full_refresh else Mode.INCREMENTAL
-        built.update(Build(run.club(spark, source_dir, config), target_dir, mode, run.run_id).run(run.only))
+        built.update(Build(run.club(spark, source_dir, config), target_dir, mode, run.run_id).run(run.only, strict))
     return table_counts(spark, target_dir, (name for name in (*PUBLISHED, MEMBER_HISTORY) if name in built))
 
 
