@@ -57,7 +57,7 @@ INTERMEDIATE = {
     "court_days": Model(courts.court_days, ["court_usage"]),
     "slots": Model(courts.slots, ["bookings", "court_days"]),
     "hourly_usage": Model(courts.hourly_utilization, ["fct_court_usage"]),
-    "hourly_weather": Model(courts.hourly_weather, ["fct_weather"]),
+    "hourly_weather": Model(courts.hourly_weather, ["stg_weather"]),
 }
 
 MEMBER_HISTORY = "snap_club_members"
