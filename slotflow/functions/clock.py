@@ -1,42 +1,45 @@
 """Times of day: integer seconds since midnight inside plans, ``HH:mm:ss`` text once published."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotflow.config import SECONDS_PER_DAY
 from slotflow.functions import ColumnOrName, as_column
-from slotflow.functions.dates import ISO_DATE, local_timestamp, seconds_between
+from slotflow.functions.dates import ISO_DATE
 from slotflow.functions.numbers import whole_units
-from slotflow.functions.text import if_shaped
-
-_ANY_DAY = date(2000, 1, 1)
-
+from slotflow.functions.text import has_shape, if_shaped
 
-def _on_any_day(clock: Column) -> Column:
-    return F.concat(F.lit(f"{_ANY_DAY} "), clock)
+_HOUR = r"(?:[01]\d|2[0-3])"
+_SIXTIETHS = r":[0-5]\d"
+_TWO_DIGITS = " ".join(f"{number:02}" for number in range(60))
 
 
-def _second_of_day(timestamp_text: Column) -> Column:
-    elapsed = seconds_between(local_timestamp(_ANY_DAY), timestamp_text.try_cast("timestamp_ntz"))
-    return F.pmod(elapsed, F.lit(SECONDS_PER_DAY)).cast("int")
+def _seconds(text: ColumnOrName, *units: int) -> Column:
+    """The seconds in the colon-separated numbers that end a text, given the size of each one's unit."""
+    first, *rest = (
+        F.substring(text, 1 - 3 * (len(units) - place), 2).cast("int") * unit for place, unit in enumerate(units)
+    )
+    return sum(rest, first)
 
 
 def parse_clock(text: ColumnOrName) -> Column:
     """Seconds since midnight of a valid ``HH:mm:ss``, else null."""
-    return _second_of_day(_on_any_day(if_shaped(text, r"\d\d:\d\d:\d\d")))
+    return F.when(has_shape(text, _HOUR + _SIXTIETHS * 2), _seconds(text, 3600, 60, 1))
 
 
 def parse_mixed_times(text: ColumnOrName) -> Column:
     """Seconds since midnight of a valid ``H:mm``, ``H:mm:ss`` or ``yyyy-MM-dd HH:mm:ss``, else null."""
-    clock = if_shaped(text, r"\d\d?:\d\d(?::\d\d)?")
-    return _second_of_day(F.coalesce(_on_any_day(clock), if_shaped(text, rf"{ISO_DATE} \d\d:\d\d:\d\d")))
+    clock, timestamp = rf"(?:{_HOUR}|\d){_SIXTIETHS}", f"{ISO_DATE} {_HOUR}{_SIXTIETHS * 2}"
+    is_real_timestamp = has_shape(text, timestamp) & as_column(text).try_cast("date").isNotNull()
+    has_seconds = is_real_timestamp | has_shape(text, clock + _SIXTIETHS)
+    return F.when(has_shape(text, clock), _seconds(text, 3600, 60)).when(has_seconds, _seconds(text, 3600, 60, 1))
 
 
 def format_clock(seconds: ColumnOrName) -> Column:
     """Seconds since midnight as ``HH:mm:ss``; the end of the day reads ``00:00:00``."""
-    return F.substring(at_time(F.lit(_ANY_DAY), seconds).cast("string"), 12, 8)
+    # Looking the digits up in a constant array is several times faster than formatting a timestamp.
+    digits, colon = F.split(F.lit(_TWO_DIGITS), " "), F.lit(":")
+    hour, minute, second = hour_of_day(seconds) % 24, minute_of_day(seconds) % 60, as_column(seconds) % 60
+    return F.concat(F.get(digits, hour), colon, F.get(digits, minute), colon, F.get(digits, second))
 
 
 def at_time(day: ColumnOrName, seconds: ColumnOrName) -> Column:

@@ -11,10 +11,14 @@ _WORD_START = r"(?<=[\s\-.,/()])"
 _PROVINCE_CODE = r" [A-Z]{2}\z"
 
 
+def has_shape(text: ColumnOrName, pattern: str) -> Column:
+    """Whether all of the text, a final line break included, matches the regular expression."""
+    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+
+
 def if_shaped(text: ColumnOrName, pattern: str) -> Column:
-    """The text if all of it matches the regular expression, else null. Guards Spark's forgiving casts."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+    """The text if it has the shape, else null. Guards Spark's casts, which forgive padding and missing parts."""
+    return F.when(has_shape(text, pattern), as_column(text))
 
 
 def normalize_text(text: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.functions.json_text import json_object
+from slotflow.operators.frames import with_costly_columns
 from slotflow.operators.joins import enrich_lookup
 
 
@@ -44,12 +45,12 @@ def first_broken(rules: Sequence[Rule]) -> Column:
 
 def audit_row_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break a rule."""
-    return rows.withColumn("rule_broken", first_broken(rules)).where("rule_broken IS NOT NULL")
+    return with_costly_columns(rows, {"rule_broken": first_broken(rules)}).where("rule_broken IS NOT NULL")
 
 
 def audit_json(rows: DataFrame, column: str, rules: Sequence[Rule]) -> DataFrame:
     """The rows whose JSON breaks a rule. Rules see it as ``document``: decoded, and null if it is no object."""
-    return audit_row_rules(rows.withColumn("document", json_object(column)), rules)
+    return audit_row_rules(with_costly_columns(rows, {"document": json_object(column)}), rules)
 
 
 def audit_edge_rules(

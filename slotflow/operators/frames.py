@@ -1,11 +1,12 @@
 """Small conveniences for combining and reusing DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns, such as parsed text, that must be computed only once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into every mention of it.
+    It leaves filters above a generator, so the columns are emitted by one that yields a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of metadata as a local relation, which needs no Python worker to be read."""
     schema = parse_schema(ddl)

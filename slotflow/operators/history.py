@@ -6,12 +6,12 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.dates import elapsed_months, local_timestamp, month_of
+from slotflow.functions.dates import local_timestamp, seconds_between
 from slotflow.functions.keys import surrogate_key
-from slotflow.operators.joins import splittable
+from slotflow.operators.joins import enrich_lookup, splittable
 from slotflow.operators.ordering import with_next, with_previous
 from slotflow.sources.tables import StoredTable
 
@@ -54,30 +54,35 @@ def snapshot_as_of(history: DataFrame, instants: Sequence[datetime]) -> DataFram
     return history.withColumn("as_of", probes).where("valid_from <= as_of AND (valid_to IS NULL OR as_of < valid_to)")
 
 
-def enrich_as_of(facts: DataFrame, history: DataFrame, key: str, at: str, attributes: Sequence[str]) -> DataFrame:
-    """Add the attributes of the version that was valid at each fact's own time; nulls if none was.
+def join_as_of(facts: DataFrame, history: DataFrame, key: str, at: str, attributes: Sequence[str]) -> DataFrame:
+    """The facts whose key has a history, with the attributes of the version valid at their own time, or nulls.
 
-    Open versions are joined by key, and closed ones by key and each month they reach into. A fact therefore
-    meets only the versions of its own month, not the whole history of a much-changed key.
+    Comparing a fact with every version of its key would be quadratic for a busy, much-changed key. Each key's
+    past is therefore cut into as many equal periods as it has versions, and a fact meets only the versions
+    that reach into its own period: two on average.
     """
-    stored = history.select(
+    version = F.struct(*attributes)
+
+    def period(timestamp: str) -> Column:
+        return F.call_function("div", seconds_between("_first", timestamp), F.col("_period_length"))
+
+    outlines = history.groupBy(key).agg(
+        F.min("valid_from").alias("_first"),
+        F.max("valid_from").alias("_open_from"),
+        F.max_by(version, "valid_from").alias("_open_version"),
+        F.expr("bigint(max(valid_from) - min(valid_from)) div count(*) + 1 AS _period_length"),
+    )
+    closed = enrich_lookup(history.where("valid_to IS NOT NULL"), outlines, [key], ["_first", "_period_length"]).select(
         F.col(key).alias("_key"),
+        F.explode(F.sequence(period("valid_from"), period("valid_to"))).alias("_period"),
         F.col("valid_from").alias("_from"),
         F.col("valid_to").alias("_to"),
-        F.struct(*attributes).alias("_version"),
-    )
-    closed = (
-        stored.where("_to IS NOT NULL")
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), elapsed_months("_from", "_to"))))
-        .select("_key", "_from", "_to", "_version", F.add_months(month_of("_from"), "_offset").alias("_month"))
+        version.alias("_closed_version"),
     )
-    current = stored.where("_to IS NULL").selectExpr("_key", "_from", "_version AS _open_version")
-    has_begun = (F.col(key) == F.col("_key")) & (F.col("_from") <= F.col(at))
-    is_inside = has_begun & (month_of(at) == F.col("_month")) & (F.col(at) < F.col("_to"))
+    was_valid = F.expr(f"`{key}` = _key AND _from <= `{at}` AND `{at}` < _to") & (period(at) == F.col("_period"))
     return (
-        facts.join(splittable(closed), is_inside, "left")
-        .select(*facts.columns, "_version")
-        .join(splittable(current), has_begun, "left")
-        .withColumn("_version", F.coalesce("_version", "_open_version"))
+        facts.join(splittable(outlines), key)
+        .join(splittable(closed), was_valid, "left")
+        .withColumn("_version", F.expr(f"IF(`{at}` >= _open_from, _open_version, _closed_version)"))
         .select(*facts.columns, "_version.*")
     )

@@ -53,9 +53,11 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     numbers after its own, up to the count of starts before its end. Those numbers are generated and looked
     up, so the work follows the size of the answer and no pair is formed only to be thrown away.
     """
-    boundaries = intervals.where("starts < ends").selectExpr(
-        *keys, "starts", "ends", "stack(2, starts, true, ends, false) AS (_at, _opens)"
-    )
+    by_start = Window.partitionBy(*keys).orderBy("starts")
+    meets_earlier = F.col("starts") < F.max("ends").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    meets_later = F.col("ends") > F.lead("starts").over(by_start)
+    involved = intervals.where("starts < ends").withColumn("_meets", meets_earlier | meets_later).where("_meets")
+    boundaries = involved.selectExpr(*keys, "starts", "ends", "stack(2, starts, true, ends, false) AS (_at, _opens)")
     starts_so_far = F.count_if("_opens").over(Window.partitionBy(*keys).orderBy("_at", "_opens"))
     numbered = (
         boundaries.withColumn("_seen", starts_so_far)

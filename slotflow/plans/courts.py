@@ -58,6 +58,15 @@ def bookings(readable: DataFrame) -> DataFrame:
     )
 
 
+def booking_times(readable: DataFrame) -> DataFrame:
+    """Just the court, day and times of ``bookings``, for work that needs no more.
+
+    Rivals rank by their end first, so the winner's is the least. Finding it takes a hash aggregate over five
+    columns instead of a sort over thirteen.
+    """
+    return readable.groupBy(*BOOKING_KEY).agg(F.min("ends").alias("ends"))
+
+
 def reservations(bookings: DataFrame) -> DataFrame:
     """Bookings with timestamps. Both lie on the day of play, so one that ends at midnight runs backwards."""
     timestamps = {
@@ -101,9 +110,10 @@ def is_on_grid(config: ClubConfig) -> Column:
     return in_calendar & F.col("court_number").isin(*config.court_numbers)
 
 
-def timeline_bookings(bookings: DataFrame, *, hours: OpeningHours) -> DataFrame:
-    """The bookings that are on the timeline, for work that needs none of the slots around them."""
-    return timeline.drop_overlaps(timeline.within_hours(bookings, hours), COURT_DAY)
+def timeline_bookings(times: DataFrame, *, hours: OpeningHours) -> DataFrame:
+    """The times and ids of the bookings that are on the timeline, without the slots around them."""
+    kept = timeline.drop_overlaps(timeline.within_hours(times, hours), COURT_DAY)
+    return kept.withColumn("reservation_id", reservation_id())
 
 
 def slots(

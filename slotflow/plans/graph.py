@@ -53,7 +53,8 @@ INTERMEDIATE = {
     "member_states": Model(dimensions.member_states, ["roster_loads"]),
     "bookings": Model(courts.bookings, ["readable_bookings"]),
     "played_bookings": Model(courts.played_bookings, ["bookings"]),
-    "timeline_bookings": Model(courts.timeline_bookings, ["bookings"]),
+    "booking_times": Model(courts.booking_times, ["readable_bookings"]),
+    "timeline_bookings": Model(courts.timeline_bookings, ["booking_times"]),
     "court_days": Model(courts.court_days, ["court_usage"]),
     "slots": Model(courts.slots, ["bookings", "court_days"]),
     "hourly_usage": Model(courts.hourly_utilization, ["fct_court_usage"]),

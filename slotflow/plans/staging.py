@@ -12,6 +12,7 @@ from slotflow.functions.dates import parse_day_first_dates, parse_iso_date, pars
 from slotflow.functions.numbers import narrow_to_digits, nearest_bigint, parse_float
 from slotflow.functions.text import extract_resource_number, parse_yes_no, title_case_places
 from slotflow.operators.audits import Rule, first_broken
+from slotflow.operators.frames import with_costly_columns
 
 
 class Field(NamedTuple):
@@ -97,6 +98,23 @@ WEATHER_FIELDS = (
     Field("stations", "stations"),
 )
 
+# The columns of a staged booking, in the order in which they rank rivals, and the raw column of each.
+_BOOKING_SOURCES = {
+    "venue_id": "venue_id",
+    "reservation_date": "startdatum",
+    "starts": "begintijd",
+    "ends": "eindtijd",
+    "duration_in_hours": "uren",
+    "court_number": "banen",
+    "player_1": "inschrijver_persoon1",
+    "player_2": "persoon2",
+    "player_3": "persoon3",
+    "player_4": "persoon4",
+    "member_id": "clublidnummer",
+    "reservation_type": "type",
+    "event_description": "beschrijving",
+}
+
 # What makes a booking unusable. A missing time does not: such a booking is published, but is on no timeline.
 _UNREADABLE_BOOKING = (
     Rule("unreadable date", "reservation_date IS NULL"),
@@ -119,33 +137,24 @@ def parse_bookings(raw: DataFrame) -> DataFrame:
         "ends": parse_mixed_times("eindtijd"),
         "court_number": extract_resource_number("banen"),
     }
-    return raw.withColumns(parsed).withColumn("reason", first_broken(_UNREADABLE_BOOKING))
+    return with_costly_columns(raw, parsed).withColumn("reason", first_broken(_UNREADABLE_BOOKING))
 
 
 def readable_bookings(raw: DataFrame, *, strict_parsing: bool = False) -> DataFrame:
     """The typed bookings, repeats and cancellations included, with ``starts`` and ``ends`` in seconds."""
     parsed = parse_bookings(raw)
     readable = _fail_on(parsed, F.col("reason")) if strict_parsing else parsed.where("reason IS NULL")
-    return readable.withColumn("member_id", nearest_bigint("clublidnummer")).selectExpr(
-        "venue_id",
-        "reservation_date",
-        "starts",
-        "ends",
-        "uren AS duration_in_hours",
-        "court_number",
-        "inschrijver_persoon1 AS player_1",
-        "persoon2 AS player_2",
-        "persoon3 AS player_3",
-        "persoon4 AS player_4",
-        "member_id",
-        "type AS reservation_type",
-        "beschrijving AS event_description",
-    )
+    typed = readable.withColumn("member_id", nearest_bigint("clublidnummer"))
+    copied = {source: name for name, source in _BOOKING_SOURCES.items() if name not in typed.columns}
+    return typed.withColumnsRenamed(copied).select(*_BOOKING_SOURCES)
 
 
 def unreadable_bookings(raw: DataFrame) -> DataFrame:
-    """The raw rows that ``readable_bookings`` sets aside, whole and with the ``reason``."""
-    return parse_bookings(raw).where("reason IS NOT NULL").select(*raw.columns, "reason")
+    """The raw rows that ``readable_bookings`` sets aside, with the ``reason``.
+
+    They keep the columns needed to stage them after a repair, but not the bookers' contact details.
+    """
+    return parse_bookings(raw).where("reason IS NOT NULL").select(*_BOOKING_SOURCES.values(), "loaded_at", "reason")
 
 
 def with_clock_text(rows: DataFrame) -> DataFrame:

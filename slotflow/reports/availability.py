@@ -9,7 +9,7 @@ from slotflow.functions.dates import flag_closed_season
 from slotflow.operators import timeline
 from slotflow.operators.intervals import merge_touching
 from slotflow.plans.club import Club
-from slotflow.plans.courts import BOOKING_KEY, COURT, COURT_DAY
+from slotflow.plans.courts import BOOKING_KEY, COURT, COURT_DAY, reservation_id
 from slotflow.plans.staging import with_clock_text
 
 
@@ -26,8 +26,8 @@ def court_calendar(spark: SparkSession, source_dir: str, config: ClubConfig = DE
 
 def bookings_within_hours(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """All demand for court time inside the opening hours, whether or not it overlaps."""
-    bookings = Club(spark, source_dir, config)["bookings"]
-    return _stretches(timeline.within_hours(bookings, config.hours), "reservation_id")
+    bookings = timeline.within_hours(Club(spark, source_dir, config)["booking_times"], config.hours)
+    return _stretches(bookings.withColumn("reservation_id", reservation_id()), "reservation_id")
 
 
 def court_schedule(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
@@ -43,19 +43,19 @@ def open_hour_slots(spark: SparkSession, source_dir: str, config: ClubConfig = D
 
 def gaps_between_bookings(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """Unsold time between two bookings. Many short gaps mean that start times fragment the day."""
-    return _stretches(timeline.find_gaps(Club(spark, source_dir, config)["bookings"], COURT_DAY, config.hours))
+    return _stretches(timeline.find_gaps(Club(spark, source_dir, config)["booking_times"], COURT_DAY, config.hours))
 
 
 def gaps_at_opening_and_closing(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """Unsold time before a day's first booking and after its last, which shorter hours would save."""
-    return _stretches(timeline.find_edge_gaps(Club(spark, source_dir, config)["bookings"], COURT_DAY, config.hours))
+    return _stretches(timeline.find_edge_gaps(Club(spark, source_dir, config)["booking_times"], COURT_DAY, config.hours))
 
 
 def unbooked_court_days(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """The court-days whose timeline has no booking."""
     club = Club(spark, source_dir, config)
     # The first booking within hours always survives, so overlaps need not be resolved to know this.
-    return timeline.find_empty_days(club["court_days"], timeline.within_hours(club["bookings"], config.hours), COURT_DAY)
+    return timeline.find_empty_days(club["court_days"], timeline.within_hours(club["booking_times"], config.hours), COURT_DAY)
 
 
 def idle_court_spells(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:

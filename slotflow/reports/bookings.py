@@ -10,6 +10,7 @@ from slotflow.functions.text import normalize_text
 from slotflow.operators import timeline
 from slotflow.operators.audits import Rule, first_broken
 from slotflow.operators.dedup import dedup_earliest
+from slotflow.operators.frames import with_costly_columns
 from slotflow.operators.intervals import overlapping_pairs
 from slotflow.plans.club import Club
 from slotflow.plans.courts import BOOKING_KEY, COURT_DAY, reservation_id
@@ -55,7 +56,7 @@ def timeline_exclusions(spark: SparkSession, source_dir: str, config: ClubConfig
         Rule("overlap", "starts < blocked_until"),
     ]
     excluded = (
-        Club(spark, source_dir, config)["bookings"]
+        Club(spark, source_dir, config)["booking_times"]
         .withColumn("blocked_until", timeline.blocked_until(COURT_DAY, timeline.is_within_hours(config.hours)))
         .withColumn("reason", first_broken(reasons))
         .where("reason IS NOT NULL")
@@ -70,7 +71,7 @@ def timeline_exclusions(spark: SparkSession, source_dir: str, config: ClubConfig
 
 def booking_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each pair of bookings that claim the same court at the same time, with the minutes that they share."""
-    return overlapping_pairs(Club(spark, source_dir)["bookings"], COURT_DAY).select(
+    return overlapping_pairs(Club(spark, source_dir)["booking_times"], COURT_DAY).select(
         reservation_id().alias("first_id"),
         reservation_id("later_starts").alias("second_id"),
         *COURT_DAY,
@@ -80,7 +81,7 @@ def booking_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def greedy_booking_schedule(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """The schedule if only kept bookings blocked later ones. ``recovered`` marks those that the timeline loses."""
-    candidates = timeline.within_hours(Club(spark, source_dir, config)["bookings"], config.hours)
+    candidates = timeline.within_hours(Club(spark, source_dir, config)["booking_times"], config.hours)
     recovered = F.coalesce(F.col("starts") < timeline.blocked_until(COURT_DAY), F.lit(False))
     kept = timeline.keep_greedily(candidates.select(*BOOKING_KEY, "ends", recovered.alias("recovered")), COURT_DAY)
     return with_clock_text(kept.select(reservation_id().alias("reservation_id"), "*"))
@@ -93,11 +94,8 @@ def approx_lead_time_quantiles(spark: SparkSession, source_dir: str) -> DataFram
     """
     play_starts = clock.at_time("reservation_date", F.expr("starts - starts % 60"))
     lead = (seconds_between(parse_local_minute("reserveringsdatum"), play_starts) / 60).cast("bigint")
-    leads = (
-        parse_bookings(Club(spark, source_dir)["court_usage"])
-        .withColumn("lead", lead)
-        .where("reason IS NULL AND lead IS NOT NULL")
-    )
+    readable = parse_bookings(Club(spark, source_dir)["court_usage"]).where("reason IS NULL")
+    leads = with_costly_columns(readable, {"lead": lead}).where("lead IS NOT NULL")
     return (
         leads.groupBy(F.col("type").alias("reservation_type"), month_of("reservation_date").alias("month"))
         .agg(

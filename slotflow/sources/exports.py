@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from slotflow.functions.numbers import parse_float
 from slotflow.functions.text import sanitize_headers
-from slotflow.operators.frames import parse_schema
+from slotflow.operators.frames import parse_schema, with_costly_columns
 from slotflow.sources import workbook
 
 cloudpickle.register_pickle_by_value(workbook)
@@ -103,30 +103,40 @@ def decode_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
     of a misaligned record cannot be told apart, so a layout with personal headers never gives them out.
     """
     schema = parse_schema(layout.columns)
-    described = [name for name in files.columns if name != "content"]
-    personal = F.lit(list(layout.personal_headers)).cast("array<string>")
-    header = F.get("_records", 0)
-    names = sanitize_headers(F.transform(header, lambda text: F.when(~F.array_contains(personal, text), text)))
-    places = F.transform(F.lit(schema.names), lambda name: F.array_position("_names", name).cast("int") - 1)
-    records = (
-        files.select(*described, _records(layout).alias("_records"))
-        .withColumn("_names", F.explode(F.array(names)))
-        .withColumns({"_places": places, "dropped_columns": F.array_intersect(personal, header)})
-        .selectExpr("*", "_records IS NULL AS _unreadable", "array_size(_names) AS _width")
-        .selectExpr("*", "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_index, _fields)")
+    records = _matched_files(files, layout).selectExpr(
+        "*", "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_index, _fields)"
     )
-    outcome = F.expr(
-        f"""CASE WHEN _unreadable THEN '{UNREADABLE}' WHEN _fields IS NULL THEN '{NO_RECORDS}'
+    outcome = f"""
+        CASE WHEN _unreadable THEN '{UNREADABLE}' WHEN _fields IS NULL THEN '{NO_RECORDS}'
         WHEN array_size(_fields) <> _width THEN '{WRONG_FIELD_COUNT}' ELSE '{LOADED}' END"""
-    )
-    keeps_fields = (outcome == WRONG_FIELD_COUNT) & F.lit(not layout.personal_headers)
-    return records.select(
-        *described,
-        outcome.alias("outcome"),
+
+    def text_at(place: Column) -> Column:
+        text = F.get("_fields", place)
+        return F.when(~text.isin(*layout.null_tokens), text)
+
+    keeps_fields = (F.col("outcome") == WRONG_FIELD_COUNT) & F.lit(not layout.personal_headers)
+    return records.withColumns({"outcome": F.expr(outcome), "_texts": F.transform("_places", text_at)}).select(
+        *(name for name in files.columns if name != "content"),
+        "outcome",
         F.expr("_index + 1 AS record_number"),
         "dropped_columns",
         F.when(keeps_fields, F.col("_fields")).alias("rejected_fields"),
-        *(_typed_field(place, field, layout) for place, field in enumerate(schema)),
+        *(_typed(F.get("_texts", place), field) for place, field in enumerate(schema)),
+    )
+
+
+def _matched_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Each file with its ``_records`` and, in ``_places``, where its header puts each declared column."""
+    header, personal = F.get("_records", 0), F.lit(list(layout.personal_headers)).cast("array<string>")
+    names = sanitize_headers(F.transform(header, lambda text: F.when(~F.array_contains(personal, text), text)))
+    declared = F.lit(parse_schema(layout.columns).names)
+    return with_costly_columns(files.withColumn("_records", _records(layout)), {"_names": names}).withColumns(
+        {
+            "_places": F.transform(declared, lambda name: F.array_position("_names", name).cast("int") - 1),
+            "_width": F.array_size("_names"),
+            "_unreadable": F.isnull("_records"),
+            "dropped_columns": F.array_intersect(personal, header),
+        }
     )
 
 
@@ -139,7 +149,5 @@ def _records(layout: ExportLayout) -> Column:
     return F.when(is_workbook, split_workbook(F.when(is_workbook, content))).otherwise(records)
 
 
-def _typed_field(place: int, field: StructField, layout: ExportLayout) -> Column:
-    written = F.expr(f"get(_fields, _places[{place}])")
-    text = F.when(~written.isin(*layout.null_tokens), written)
+def _typed(text: Column, field: StructField) -> Column:
     return (parse_float(text) if field.dataType == DoubleType() else text.try_cast(field.dataType)).alias(field.name)

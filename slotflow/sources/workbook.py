@@ -7,8 +7,10 @@ import io
 import posixpath
 import zipfile
 import zlib
+from string import ascii_uppercase
 from xml.etree import ElementTree
 
+_MOST_COLUMNS = 16_384
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
 
@@ -16,9 +18,10 @@ def first_sheet(content: bytes) -> list[list[str]] | None:
     """The rows that have cells, each as wide as the first; ``None`` if the bytes are no readable workbook."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as book:
-            shared = _shared_texts(book)
             sheet = ElementTree.fromstring(book.read(_first_sheet_part(book)))
-        rows = [cells for row in sheet.iterfind("{*}sheetData/{*}row") if (cells := _cells(row, shared))]
+            namespace = sheet.tag.removesuffix("worksheet")
+            shared = _shared_texts(book, namespace)
+        rows = [cells for row in sheet.iter(f"{namespace}row") if (cells := _cells(row, namespace, shared))]
     except _DAMAGE:
         return None
     width = max(rows[0]) + 1 if rows else 0
@@ -34,30 +37,34 @@ def _first_sheet_part(book: zipfile.ZipFile) -> str:
     return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
 
 
-def _shared_texts(book: zipfile.ZipFile) -> list[str]:
+def _shared_texts(book: zipfile.ZipFile, namespace: str) -> list[str]:
     if "xl/sharedStrings.xml" not in book.namelist():
         return []
-    return [_text(item) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+    return [_text(item, namespace) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
 
 
-def _text(item: ElementTree.Element) -> str:
-    return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+def _text(item: ElementTree.Element, namespace: str) -> str:
+    """Plain text, or the runs of formatted text put together."""
+    return "".join(part.findtext(f"{namespace}t", "") for part in item.findall(f"{namespace}r") or [item])
 
 
-def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
+def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> dict[int, str]:
     """Values by column. Empty cells are left out of a sheet, so a cell's place comes from its address."""
     cells, column = {}, -1
-    for cell in row.iterfind("{*}c"):
-        column = _column_index(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-        if cell.get("t") == "inlineStr":
-            cells[column] = "".join(map(_text, cell.iterfind("{*}is")))
-        elif value := cell.findtext("{*}v"):
-            cells[column] = shared[int(value)] if cell.get("t") == "s" else value
+    for cell in row.iter(f"{namespace}c"):
+        address, kind = cell.get("r"), cell.get("t")
+        column = _column_index(address.rstrip("0123456789")) if address else column + 1
+        if kind == "inlineStr":
+            cells[column] = "".join(_text(item, namespace) for item in cell.iter(f"{namespace}is"))
+        elif value := cell.findtext(f"{namespace}v"):
+            cells[column] = shared[int(value)] if kind == "s" else value
     return cells
 
 
-def _column_index(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if not (letters.isascii() and letters.isalpha() and len(letters) <= 3):
-        raise ValueError(f"not a cell address: {address}")
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters.upper()))) - 1
+def _column_index(letters: str) -> int:
+    index = 0
+    for letter in letters:
+        index = index * 26 + ascii_uppercase.index(letter) + 1
+    if not 0 < index <= _MOST_COLUMNS:
+        raise ValueError(f"not a column: {letters}")
+    return index - 1

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from slotflow.operators.joins import keep_known_keys
+from slotflow.operators.joins import keep_known_keys, splittable
 from slotflow.sources.tables import StoredTable
 
 
@@ -25,4 +25,5 @@ def remember(memory: StoredTable, batch: DataFrame, group: Sequence[str]) -> Rec
     added = memory.stage(batch)
     memory.commit(added)
     groups = memory.scan(added).select(*group).distinct()
-    return Recalled(groups, keep_known_keys(memory.read(added.folders), groups, group))
+    # A next step that relied on the join's partitioning would keep Spark from splitting a hot group.
+    return Recalled(groups, splittable(keep_known_keys(memory.read(added.folders), groups, group)))

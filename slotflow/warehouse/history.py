@@ -6,9 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.functions.clock import at_time
-from slotflow.operators.history import enrich_as_of, snapshot_as_of
+from slotflow.operators.history import join_as_of, snapshot_as_of
 from slotflow.plans.club import Club
-from slotflow.plans.courts import member_bookings
 from slotflow.plans.dimensions import TRACKED_MEMBER_COLUMNS
 from slotflow.plans.graph import MEMBER_HISTORY
 from slotflow.plans.publish import open_table
@@ -43,8 +42,8 @@ def bookings_with_member_history(spark: SparkSession, source_dir: str) -> DataFr
     club = Club(spark, source_dir)
     attributes = ["valid_from", "current_type_of_membership", "is_club_member", "city"]
     history = materialize(club[MEMBER_HISTORY].select("member_id", "valid_to", *attributes))
-    bookings = member_bookings(club["bookings"], history).select(
+    bookings = club["bookings"].select(
         "reservation_id", "member_id", at_time("reservation_date", "starts").alias("reservation_start")
     )
-    enriched = enrich_as_of(bookings, history, "member_id", "reservation_start", attributes)
+    enriched = join_as_of(bookings, history, "member_id", "reservation_start", attributes)
     return enriched.withColumnRenamed("current_type_of_membership", "type_of_membership")
