@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.jobs import JOBS
+from slotflow.plans.publish import open_table
 from slotflow.quality.report import DataTestError, has_errors, quality_report
 from slotflow.session import get_session
 from slotflow.sources.landing import LAYOUTS, land_exports
@@ -77,6 +78,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
     return 0
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
+    for name in STORED:
+        for folder in open_table(spark, args.target_dir, name).superseded_loads():
+            print(folder)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slotflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -113,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="a new folder for the result as plain Parquet")
 
     command("sql", _sql, "query a stored star schema", "--target-dir").add_argument("query")
+    command("superseded", _superseded, "list the load folders that no current table uses", "--target-dir")
     return parser
 
 

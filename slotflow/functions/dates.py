@@ -71,9 +71,13 @@ def is_weekend(day: ColumnOrName) -> Column:
     return F.weekday(day) >= 5
 
 
-def calendar_parts(day: ColumnOrName) -> dict[str, Column]:
-    """The weekday columns that facts publish, ready for ``withColumns``."""
-    return {"day_of_week": day_of_week(day), "day_of_week_name": F.dayname(day), "is_weekend": is_weekend(day)}
+def calendar_parts(day: ColumnOrName, sunday: int = 0, full_names: bool = False) -> dict[str, Column]:
+    """The weekday columns that facts publish, ready for ``withColumns``. Days are numbered from ``sunday``."""
+    return {
+        "day_of_week": day_of_week(day) + sunday,
+        "day_of_week_name": F.date_format(day, "EEEE") if full_names else F.dayname(day),
+        "is_weekend": is_weekend(day),
+    }
 
 
 def flag_closed_season(day: ColumnOrName, seasons: Iterable[tuple[date, date]]) -> Column:

@@ -61,9 +61,10 @@ def _daily_weather(club: Club) -> DataFrame:
     """Per venue and day, the shares of readings in the opening hours that were wet, very wet and ideal."""
     opens, closes = club.config.hours
     flags = [exceeds("precipitation", 0), exceeds("precipitation", club.config.rain_alert_mm), F.col("ideal_weather")]
+    shares = [(F.count_if(flag) / F.count("*")).alias(name) for flag, name in zip(flags, _WEATHER_SHARES, strict=True)]
     return (
         club["fct_weather"]
         .where((F.hour("datetime") * 3600).between(opens, closes - 1))
         .groupBy("venue_id", F.col("datetime").cast("date").alias("reservation_date"))
-        .agg(*((F.count_if(flag) / F.count("*")).alias(name) for flag, name in zip(flags, _WEATHER_SHARES, strict=True)))
+        .agg(*shares)
     )

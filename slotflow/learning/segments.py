@@ -1,7 +1,7 @@
 """Segments of members who play alike."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
@@ -13,7 +13,9 @@ from slotflow.sources.folders import materialize
 EVENING_STARTS = 18
 
 
-def segment_members(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS, segments: int = 5) -> DataFrame:
+def segment_members(
+    spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS, segments: int = 5
+) -> DataFrame:
     """Cluster the members who play by how often they do, and by their shares of weekends and evenings."""
     club = Club(spark, source_dir, config)
     habits = (
@@ -26,13 +28,16 @@ def segment_members(spark: SparkSession, source_dir: str, config: ClubConfig = D
         )
     )
     members = materialize(keep_known_keys(habits, club["stg_club_members"], ["member_id"]))
-
-    # Standardising keeps one coordinate from outweighing the others. A constant one says nothing and is left out.
-    coordinates = [F.log("bookings"), F.col("weekend_share"), F.col("evening_share")]
-    scales = members.agg(*(F.when(F.min(c) < F.max(c), F.array(F.avg(c), F.stddev_pop(c))) for c in coordinates)).first()
-    standardised = [(c - scale[0]) / scale[1] for c, scale in zip(coordinates, scales, strict=True) if scale]
+    standardised = _standardised(members, [F.log("bookings"), F.col("weekend_share"), F.col("evening_share")])
     if not standardised:
         return members.withColumn("segment", F.lit(0))
     points = members.withColumn("features", feature_vector(standardised))
     model = KMeans(k=segments, seed=1, maxIter=100, tol=0.02, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
+
+
+def _standardised(rows: DataFrame, coordinates: list[Column]) -> list[Column]:
+    """The coordinates on one scale, so that none outweighs the others. A constant one is left out."""
+    moments = (F.when(F.min(axis) < F.max(axis), F.array(F.avg(axis), F.stddev_pop(axis))) for axis in coordinates)
+    scales = rows.agg(*moments).first()
+    return [(axis - scale[0]) / scale[1] for axis, scale in zip(coordinates, scales, strict=True) if scale]

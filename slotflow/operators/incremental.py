@@ -1,6 +1,6 @@
 """Ways of bringing a stored table up to date without rebuilding it.
 
-Each load is a single commit and rewrites only the partitions that its batch touches. A load that is stopped
+Each load is a single commit and rewrites only the partitions in which it replaces rows. A load that is stopped
 leaves the table as it was, so it can simply be run again.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
-from slotflow.operators.joins import drop_known_keys, enrich_lookup
+from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys
 from slotflow.sources.tables import Load, StoredTable
 
 
@@ -30,11 +30,26 @@ def newer_than_stored(
     """
     if table.is_empty:
         return rows
-    mark = F.expr(f"max(`{cursor}`) - INTERVAL {lookback_days} DAYS").alias("_mark")
-    marked = enrich_lookup(rows, table.read().groupBy(group).agg(mark), [group], ["_mark"])
+    marked = _with_mark(table, rows, group, cursor, lookback_days)
     return marked.where(f"_mark IS NULL OR `{cursor}` > _mark").select(*rows.columns)
 
 
+def lowest_mark(table: StoredTable, rows: DataFrame, group: str, cursor: str, lookback_days: int = 0) -> date | None:
+    """A day before which ``newer_than_stored`` keeps nothing of these rows' groups; ``None`` if one is new.
+
+    Unlike the marks themselves, this one value can be pushed into a scan. Only the group column is read.
+    """
+    if table.is_empty:
+        return None
+    marked = _with_mark(table, rows.select(group).distinct(), group, cursor, lookback_days)
+    return marked.selectExpr("IF(every(_mark IS NOT NULL), date(min(_mark)), NULL)").first()[0]
+
+
+def _with_mark(table: StoredTable, rows: DataFrame, group: str, cursor: str, lookback_days: int) -> DataFrame:
+    mark = F.expr(f"max(`{cursor}`) - INTERVAL {lookback_days} DAYS").alias("_mark")
+    return enrich_lookup(rows, table.read().groupBy(group).agg(mark), [group], ["_mark"])
+
+
 def load_append(
     table: StoredTable,
     source: DataFrame,
@@ -80,21 +95,30 @@ def load_merge(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> Non
 def _swap_rows(
     table: StoredTable, inserted: Load, deleted: DataFrame, touched: Sequence[str], keys: Sequence[str]
 ) -> None:
+    """Rewrite only the touched partitions that hold a deleted key; the others are just added to."""
     rewritten = set(touched) & set(table.partitions)
+    if rewritten:
+        rewritten = table.partitions_of(keep_known_keys(table.read(rewritten), deleted, keys))
     kept = [table.stage(drop_known_keys(table.read(rewritten), deleted, keys))] if rewritten else []
     table.commit(inserted, *kept, replacing=rewritten)
 
 
-def load_microbatch(
-    table: StoredTable, source: DataFrame, event_date: str, begin: date, lookback_months: int, as_of: date
-) -> None:
-    """Replace whole months of a table partitioned ``by_month(event_date)``, which admits late rows.
+def months_to_reload(table: StoredTable, begin: date, lookback_months: int, as_of: date) -> tuple[date, date]:
+    """The half-open range of whole months that ``load_microbatch`` should replace.
 
-    The first load writes every month from ``begin`` through that of ``as_of``; later ones replace that month
-    and the ``lookback_months`` before it. A replaced month that no longer has rows is emptied.
+    At first that is every month from ``begin`` through that of ``as_of``; later, that month and the
+    ``lookback_months`` before it.
     """
     first = month_start(begin) if table.is_empty else max(month_start(begin), month_start(as_of, -lookback_months))
-    end = month_start(as_of, 1)
+    return first, month_start(as_of, 1)
+
+
+def load_microbatch(table: StoredTable, source: DataFrame, event_date: str, months: tuple[date, date]) -> None:
+    """Replace whole months of a table partitioned ``by_month(event_date)``, which admits late rows.
+
+    A replaced month that no longer has rows is emptied.
+    """
+    first, end = months
     batch = source.where((F.col(event_date) >= first) & (F.col(event_date) < end))
-    months = [month for month in table.partitions if first.isoformat() <= month < end.isoformat()]
-    table.commit(table.stage(batch), replacing=months)
+    replaced = [month for month in table.partitions if first.isoformat() <= month < end.isoformat()]
+    table.commit(table.stage(batch), replacing=replaced)

@@ -38,14 +38,18 @@ def enrich_text_key(facts: DataFrame, dimension: DataFrame, key: str, attributes
 
 
 def keep_known_keys(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``parent``, however often. A null key is not known."""
-    return rows.join(splittable(parent.select(*keys).distinct()), list(keys), "left_semi")
+    """The rows whose key occurs in ``parent``, however often. Null is a value like any other."""
+    return _match_keys(rows, parent, keys, "left_semi")
 
 
 def drop_known_keys(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``parent``; here null is a value like any other."""
+    """The rows that ``keep_known_keys`` does not keep."""
+    return _match_keys(rows, parent, keys, "left_anti")
+
+
+def _match_keys(rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     known = parent.selectExpr(*(f"`{key}` AS `_known_{key}`" for key in keys)).distinct()
-    return rows.join(splittable(known), [F.expr(f"`{key}` <=> `_known_{key}`") for key in keys], "left_anti")
+    return rows.join(splittable(known), [F.expr(f"`{key}` <=> `_known_{key}`") for key in keys], how)
 
 
 def first_per_hour(series: DataFrame, keys: Sequence[str], timestamp: str, day: str, hour: str) -> DataFrame:

@@ -37,7 +37,9 @@ class Club:
         """A club that takes these relations as given, typically stored ones, and derives the rest from them."""
         club = Club(self.spark, self.source_dir, self.config, self.loaded_through)
         club._given = {**self._given, **relations}
-        club._planned = {name: plan for name, plan in self._planned.copy().items() if upstream(name).isdisjoint(relations)}
+        # Copied first, because other threads of a build may be adding plans.
+        planned = self._planned.copy()
+        club._planned = {name: plan for name, plan in planned.items() if upstream(name).isdisjoint(relations)}
         return club
 
     def is_given(self, name: str) -> bool:

@@ -5,6 +5,7 @@ returns it read back. Without a ``target_dir``, a new folder under ``spark.check
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from slotflow.operators.history import BY_VALIDITY
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MEMBER_HISTORY, QUARANTINE
 from slotflow.plans.schemas import PUBLISHED
+from slotflow.session import side_by_side
 from slotflow.sources.folders import output_folder
 from slotflow.sources.tables import StoredTable
 
@@ -72,9 +74,8 @@ def fct_reservations(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, config: ClubConfig = DEFAULTS
 ) -> DataFrame:
     """Publish one row per court booking with a stable id, and quarantine the rows that cannot be read."""
-    club, target_dir = Club(spark, source_dir, config), output_folder(spark, target_dir)
-    publish(club, "unreadable_bookings", target_dir)
-    return publish(club, "fct_reservations", target_dir)
+    store = partial(publish, Club(spark, source_dir, config), target_dir=output_folder(spark, target_dir))
+    return side_by_side(spark, store, ["fct_reservations", "unreadable_bookings"])["fct_reservations"]
 
 
 def fct_court_usage(

@@ -2,7 +2,9 @@
 WITH booked AS (
     SELECT * FROM {{timeline_bookings}}
 ), cuts AS (
-    SELECT venue_id, court_number, reservation_date, unnest(['08:00:00', start_time, end_time, '23:00:00']) AS start_time
+    SELECT
+        venue_id, court_number, reservation_date,
+        unnest(['08:00:00', start_time, end_time, '23:00:00']) AS start_time
     FROM booked
     UNION
     SELECT *, unnest(['00:00:00', '08:00:00', '23:00:00', '24:00:00']) FROM {{court_days}}

@@ -1,18 +1 @@
-WITH parsed AS (
-    SELECT
-        *,
-        CASE WHEN startdatum SIMILAR TO '\d{4}-\d\d-\d\d' AND startdatum >= '0001'
-            THEN try_cast(startdatum AS DATE) END AS reservation_date,
-        [
-            CASE WHEN t SIMILAR TO '(\d|[01]\d|2[0-3]):[0-5]\d(:[0-5]\d)?' THEN try_cast(t AS TIME)
-                WHEN t SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d' THEN try_cast(t AS TIMESTAMP)::TIME END
-            FOR t IN [begintijd, eindtijd]
-        ] AS times
-    FROM court_usage
-)
-SELECT *, times[1] AS starts, times[2] AS ends
-FROM parsed
-WHERE reservation_date IS NOT NULL
-    AND (starts IS NULL) = (begintijd IS NULL)
-    AND (ends IS NULL) = (eindtijd IS NULL)
-    AND banen[-1] SIMILAR TO '\d'
+FROM {{parsed_raw_bookings}} WHERE reason IS NULL

@@ -1,7 +1,7 @@
 SELECT
     venue_id,
-    CASE WHEN datetime SIMILAR TO '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d' THEN try_cast(datetime AS TIMESTAMP) END
-        AS datetime,
+    CASE WHEN datetime SIMILAR TO '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d'
+        THEN try_cast(datetime AS TIMESTAMP) END AS datetime,
     temp AS temperature, feelslike AS thermal_sensation, dew, humidity, precip AS precipitation,
     CASE WHEN precipprob BETWEEN -999 AND 999 THEN precipprob::INT END AS precipitation_probability,
     preciptype AS precipitation_type, snow, snowdepth AS snow_depth, windgust AS wind_gust,

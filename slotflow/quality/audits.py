@@ -61,7 +61,8 @@ def audit_member_rules(spark: SparkSession, source_dir: str, rules: Sequence[Rul
 def audit_json_fields(spark: SparkSession, source_dir: str, rules: Sequence[Rule] | None = None) -> DataFrame:
     """The delivered files whose manifest, which some senders encode twice, breaks a rule."""
     files = Club(spark, source_dir)["export_files"]
-    return audit_json(files, "manifest", manifest_rules() if rules is None else rules).select("file_path", "rule_broken")
+    offenders = audit_json(files, "manifest", manifest_rules() if rules is None else rules)
+    return offenders.select("file_path", "rule_broken")
 
 
 def audit_match_pairings(

@@ -1,6 +1,7 @@
 """Running the data tests, and what their results mean for a build."""
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import literal_rows, stack
 from slotflow.plans.club import Club
 from slotflow.quality.suite import DATA_TESTS, ERROR, PASS, DataTest
+from slotflow.session import side_by_side
 from slotflow.sources.folders import materialize, output_folder
 from slotflow.sources.tables import StoredTable
 
@@ -42,9 +44,17 @@ class DataTestError(RuntimeError):
 
 
 def run_tests(club: Club, tests: Sequence[DataTest] = DATA_TESTS) -> list[Outcome]:
-    """Count the failures of all the tests in one Spark query, which returns at most one row per target."""
-    if not tests:
-        return []
+    """Count the failures of the tests. Those of one relation share a query, and so can share its shuffles."""
+
+    def test_relation(table: str) -> list[Outcome]:
+        return _count_failures(club, [test for test in tests if test.table == table])
+
+    outcomes = side_by_side(club.spark, test_relation, dict.fromkeys(test.table for test in tests))
+    return list(chain.from_iterable(outcomes.values()))
+
+
+def _count_failures(club: Club, tests: Sequence[DataTest]) -> list[Outcome]:
+    """The query returns at most one row per target."""
     failing = stack(
         test.failures(club).selectExpr(f"{number} AS test", "target" if test.columns else "'' AS target")
         for number, test in enumerate(tests)

@@ -1,7 +1,8 @@
 WITH repeated AS (
     SELECT
         venue_id, datetime, count(*) AS row_count,
-        coalesce(row_count = 2 AND strftime(datetime, '%a %m-%d %H') SIMILAR TO 'Sun 10-(2[5-9]|3.) 02', false) AS is_excused
+        coalesce(row_count = 2 AND strftime(datetime, '%a %m-%d %H') SIMILAR TO 'Sun 10-(2[5-9]|3.) 02', false)
+            AS is_excused
     FROM {{stg_weather}}
     GROUP BY venue_id, datetime
     HAVING row_count > 1

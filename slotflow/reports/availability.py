@@ -43,19 +43,22 @@ def open_hour_slots(spark: SparkSession, source_dir: str, config: ClubConfig = D
 
 def gaps_between_bookings(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """Unsold time between two bookings. Many short gaps mean that start times fragment the day."""
-    return _stretches(timeline.find_gaps(Club(spark, source_dir, config)["booking_times"], COURT_DAY, config.hours))
+    bookings = Club(spark, source_dir, config)["booking_times"]
+    return _stretches(timeline.find_gaps(bookings, COURT_DAY, config.hours))
 
 
 def gaps_at_opening_and_closing(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """Unsold time before a day's first booking and after its last, which shorter hours would save."""
-    return _stretches(timeline.find_edge_gaps(Club(spark, source_dir, config)["booking_times"], COURT_DAY, config.hours))
+    bookings = Club(spark, source_dir, config)["booking_times"]
+    return _stretches(timeline.find_edge_gaps(bookings, COURT_DAY, config.hours))
 
 
 def unbooked_court_days(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
     """The court-days whose timeline has no booking."""
     club = Club(spark, source_dir, config)
     # The first booking within hours always survives, so overlaps need not be resolved to know this.
-    return timeline.find_empty_days(club["court_days"], timeline.within_hours(club["booking_times"], config.hours), COURT_DAY)
+    usable = timeline.within_hours(club["booking_times"], config.hours)
+    return timeline.find_empty_days(club["court_days"], usable, COURT_DAY)
 
 
 def idle_court_spells(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:

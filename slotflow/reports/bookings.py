@@ -62,11 +62,8 @@ def timeline_exclusions(spark: SparkSession, source_dir: str, config: ClubConfig
         .where("reason IS NOT NULL")
     )
     blocked_until = F.when(F.col("reason") == "overlap", clock.format_clock("blocked_until"))
-    return with_clock_text(
-        excluded.select(
-            reservation_id().alias("reservation_id"), *BOOKING_KEY, "ends", "reason", blocked_until.alias("blocked_until")
-        )
-    )
+    described = excluded.withColumns({"reservation_id": reservation_id(), "blocked_until": blocked_until})
+    return with_clock_text(described.select("reservation_id", *BOOKING_KEY, "ends", "reason", "blocked_until"))
 
 
 def booking_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def player_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     matches = decided_matches(Club(spark, source_dir)["tournament_matches"]).where("match_date IS NOT NULL")
     results = StoredTable(spark, scratch_folder(spark, "results"), partition_by="period")
-    results.replace(matches.groupBy(F.expr("year(match_date) * 12 + month(match_date) AS period"), "winner", "loser").count())
+    month_number = F.expr("year(match_date) * 12 + month(match_date)")
+    results.replace(matches.groupBy(month_number.alias("period"), "winner", "loser").count())
     players = literal_rows(spark, [], "member_id string, matches_played bigint, gained double")
     for period in sorted(results.partitions, key=int):
         players = materialize(_after_period(players, results.read([period])))
@@ -46,10 +47,13 @@ def player_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _after_period(players: DataFrame, results: DataFrame) -> DataFrame:
+    """The players after one more month. ``gained`` is a rating less the initial one, so a newcomer's is 0."""
     for side in ("winner", "loser"):
-        results = enrich_lookup(results, players.withColumnRenamed("member_id", side), [side], [f"gained AS {side}_gained"])
-    lead = "coalesce(winner_gained, 0) - coalesce(loser_gained, 0)"
-    moves = results.selectExpr("*", f"count * {K_FACTOR} / (1 + pow(10, ({lead}) / {TENFOLD_LEAD})) AS points").selectExpr(
+        rated = players.withColumnRenamed("member_id", side)
+        results = enrich_lookup(results, rated, [side], [f"gained AS {side}_gained"])
+    lead = F.expr("coalesce(winner_gained, 0) - coalesce(loser_gained, 0)")
+    points = F.col("count") * K_FACTOR / (1 + 10 ** (lead / TENFOLD_LEAD))
+    moves = results.withColumn("points", points).selectExpr(
         "stack(2, winner, count, points, loser, count, -points) AS (member_id, matches_played, gained)"
     )
     totals = (F.sum(name).alias(name) for name in ("matches_played", "gained"))

@@ -1,7 +1,9 @@
 WITH RECURSIVE candidates AS (
     FROM {{bookings_within_hours}}
 ), kept AS (
-    SELECT venue_id, court_number, reservation_date, min(start_time) AS start_time, arg_min(end_time, start_time) AS until
+    SELECT
+        venue_id, court_number, reservation_date,
+        min(start_time) AS start_time, arg_min(end_time, start_time) AS until
     FROM candidates
     GROUP BY ALL
     UNION ALL

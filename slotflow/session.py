@@ -1,13 +1,25 @@
-"""A Spark session with the settings that suit these jobs. The library works on any other session too."""
+"""Starting and sharing a Spark session. The settings here only add speed: any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+_CONCURRENT_QUERIES = 6
+
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timelines and partitioned writes do much work per shuffled byte, so keep small shuffles on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A build compiles more stages than the default cache holds, and a refresh or a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a call site for every Column makes building the wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -20,3 +32,14 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Under ``spark-submit``, leave ``master`` and sizing to the submit command."""
     builder = SparkSession.builder.appName("slotflow").config(map={**RECOMMENDED, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Run a Spark action for each name, several at once, so that small ones fill the cores that others leave idle.
+
+    All run to their end before the first error is raised. They keep the caller's job group and tags, so
+    cancelling those stops them too.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_QUERIES) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+    return {name: outcome.result() for name, outcome in running.items()}

@@ -5,6 +5,7 @@ order. Here a file is one row holding its bytes. It is split and matched to the
 header, in the task that scans it and without a shuffle. CSV stays in the JVM; only workbooks go to Python.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from slotflow.functions.numbers import parse_float
 from slotflow.functions.text import sanitize_headers
-from slotflow.operators.frames import parse_schema, with_costly_columns
+from slotflow.operators.frames import parse_schema, stack, with_costly_columns
 from slotflow.sources import workbook
 
 cloudpickle.register_pickle_by_value(workbook)
@@ -63,6 +64,26 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_csv(spark: SparkSession, paths: Sequence[str], layout: ExportLayout) -> DataFrame:
+    """The declared columns of a few CSV files that are too large for one task each, stacked by header name.
+
+    Spark's own reader splits each file over many tasks, which it can only do if no field holds a line break.
+    There is no quarantine here: a malformed record fails the read.
+    """
+
+    def read(path: str) -> DataFrame:
+        options = {"sep": layout.separator, "escape": '"', "mode": "FAILFAST"}
+        lines = spark.read.csv(path, **options)
+        (names,) = lines.select(_column_names(F.array(*lines.columns), layout)).first()
+        records = spark.read.csv(path, lines.schema, header=True, **options)
+        written = {name: F.col(column) for name, column in zip(names, lines.columns, strict=True)}
+        absent = F.lit(None).cast("string")
+        fields = parse_schema(layout.columns)
+        return records.select(*(_typed(_unless_null_token(written.get(f.name, absent), layout), f) for f in fields))
+
+    return stack(map(read, paths))
+
+
 def split_csv(content: Column, separator: str) -> Column:
     """UTF-8 bytes as an array of records, each an array of fields; null if the bytes are not UTF-8.
 
@@ -109,13 +130,9 @@ def decode_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
     outcome = f"""
         CASE WHEN _unreadable THEN '{UNREADABLE}' WHEN _fields IS NULL THEN '{NO_RECORDS}'
         WHEN array_size(_fields) <> _width THEN '{WRONG_FIELD_COUNT}' ELSE '{LOADED}' END"""
-
-    def text_at(place: Column) -> Column:
-        text = F.get("_fields", place)
-        return F.when(~text.isin(*layout.null_tokens), text)
-
+    texts = F.transform("_places", lambda place: _unless_null_token(F.get("_fields", place), layout))
     keeps_fields = (F.col("outcome") == WRONG_FIELD_COUNT) & F.lit(not layout.personal_headers)
-    return records.withColumns({"outcome": F.expr(outcome), "_texts": F.transform("_places", text_at)}).select(
+    return records.withColumns({"outcome": F.expr(outcome), "_texts": texts}).select(
         *(name for name in files.columns if name != "content"),
         "outcome",
         F.expr("_index + 1 AS record_number"),
@@ -127,15 +144,14 @@ def decode_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
 
 def _matched_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
     """Each file with its ``_records`` and, in ``_places``, where its header puts each declared column."""
-    header, personal = F.get("_records", 0), F.lit(list(layout.personal_headers)).cast("array<string>")
-    names = sanitize_headers(F.transform(header, lambda text: F.when(~F.array_contains(personal, text), text)))
-    declared = F.lit(parse_schema(layout.columns).names)
-    return with_costly_columns(files.withColumn("_records", _records(layout)), {"_names": names}).withColumns(
+    header, declared = F.get("_records", 0), F.lit(parse_schema(layout.columns).names)
+    split = files.withColumn("_records", _records(layout))
+    return with_costly_columns(split, {"_names": _column_names(header, layout)}).withColumns(
         {
             "_places": F.transform(declared, lambda name: F.array_position("_names", name).cast("int") - 1),
             "_width": F.array_size("_names"),
             "_unreadable": F.isnull("_records"),
-            "dropped_columns": F.array_intersect(personal, header),
+            "dropped_columns": F.filter(header, lambda text: text.isin(*layout.personal_headers)),
         }
     )
 
@@ -149,5 +165,14 @@ def _records(layout: ExportLayout) -> Column:
     return F.when(is_workbook, split_workbook(F.when(is_workbook, content))).otherwise(records)
 
 
+def _column_names(header: Column, layout: ExportLayout) -> Column:
+    """A personal header is left without a name, so that no declared column can match it."""
+    return sanitize_headers(F.transform(header, lambda text: F.when(~text.isin(*layout.personal_headers), text)))
+
+
+def _unless_null_token(text: Column, layout: ExportLayout) -> Column:
+    return F.when(~text.isin(*layout.null_tokens), text)
+
+
 def _typed(text: Column, field: StructField) -> Column:
     return (parse_float(text) if field.dataType == DoubleType() else text.try_cast(field.dataType)).alias(field.name)

@@ -76,8 +76,8 @@ def start_daily_court_stats(inbox: Inbox, target_dir: str, config: ClubConfig =
 
     def restate(batch: DataFrame, _: BatchTags) -> None:
         touched = _touched_court_days(inbox, f"{target_dir}/memory/{name}", batch)
-        grid = touched.groups.where(courts.is_on_grid(config))
-        slots = courts.slots(courts.bookings(touched.rows), grid, hours=config.hours, winter_breaks=config.winter_breaks)
+        bookings, grid = courts.bookings(touched.rows), touched.groups.where(courts.is_on_grid(config))
+        slots = courts.slots(bookings, grid, hours=config.hours, winter_breaks=config.winter_breaks)
         stats = as_published(courts.daily_utilization(slots, booked_types=config.booked_types), name)
         # A day off the grid loses its row if a late rival displaces its only usable booking.
         load_delete_insert(open_table(inbox.spark, target_dir, name), stats, courts.COURT_DAY, restated=touched.groups)
@@ -90,5 +90,6 @@ def stream_daily_court_stats(
 ) -> DataFrame:
     """Stream the raw bookings into daily court statistics, and return the table."""
     target_dir = output_folder(spark, target_dir)
-    backfill(partial(start_daily_court_stats, config=config), {_SOURCE: scan_source(spark, source_dir, _SOURCE)}, target_dir)
+    start = partial(start_daily_court_stats, config=config)
+    backfill(start, {_SOURCE: scan_source(spark, source_dir, _SOURCE)}, target_dir)
     return read_table(spark, f"{target_dir}/fct_daily_court_stats")

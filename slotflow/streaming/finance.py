@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotflow.functions.numbers import sum_money
 from slotflow.operators.frames import stack
 from slotflow.operators.incremental import load_delete_insert
+from slotflow.operators.joins import keep_known_keys
 from slotflow.plans.activities import INVOICE_HEADER, invoice_lines, with_product
 from slotflow.plans.club import Club
 from slotflow.plans.schemas import PUBLISHED, as_published
@@ -39,8 +40,10 @@ def start_invoice_lines(inbox: Inbox, target_dir: str) -> StreamingQuery:
         append_once(seen, batch.where("NOT is_line").select(*invoices.columns))
         table = StoredTable(inbox.spark, f"{target_dir}/{_LINES}", PUBLISHED[_LINES].columns, _BY_MATCH, tags)
         if not table.is_current:
-            unmatched = stack([table.read([_WAITING]), batch.where("is_line")]).select(*lines.columns)
-            table.commit(table.stage(as_published(invoice_lines(unmatched, seen.read()), _LINES)), replacing=[_WAITING])
+            # Stored, the open lines have a known size. If it is small, past invoices are scanned but not shuffled.
+            unmatched = materialize(stack([table.read([_WAITING]), batch.where("is_line")]).select(*lines.columns))
+            matched = invoice_lines(unmatched, keep_known_keys(seen.read(), unmatched, ["invoice_id"]))
+            table.commit(table.stage(as_published(matched, _LINES)), replacing=[_WAITING])
 
     both = stack([lines.selectExpr("*", "true AS is_line"), invoices.selectExpr("*", "false AS is_line")])
     return inbox.start(both, match, f"{target_dir}/checkpoints/{_LINES}")

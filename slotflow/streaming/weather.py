@@ -15,7 +15,8 @@ from slotflow.sources.raw import scan_source
 from slotflow.sources.tables import StoredTable, by_month, read_table
 from slotflow.streaming.inbox import BatchTags, Inbox, backfill
 
-_SPELLS = "venue_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, wet_hours bigint, max_precipitation double"
+_SPELLS = """
+    venue_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, wet_hours bigint, max_precipitation double"""
 
 
 def _hour_number(timestamp: str) -> Column:
@@ -26,6 +27,28 @@ def _hour_start(number: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {number} * INTERVAL 1 HOUR")
 
 
+def extend_spells(spells: DataFrame, wet_readings: DataFrame) -> DataFrame:
+    """The spells that result when the hours of more wet readings are added to known ones."""
+    known = spells.select(
+        "venue_id",
+        _hour_number("spell_start").alias("starts"),
+        _hour_number("spell_end").alias("ends"),
+        F.col("max_precipitation").alias("peak"),
+    )
+    hours = (
+        wet_readings.groupBy("venue_id", _hour_number("datetime").alias("starts"))
+        .agg(F.max("precipitation").alias("peak"))
+        .withColumn("ends", F.col("starts") + 1)
+    )
+    return merge_touching(known.unionByName(hours), ["venue_id"], F.max("peak").alias("max_precipitation")).select(
+        "venue_id",
+        _hour_start("starts").alias("spell_start"),
+        _hour_start("ends").alias("spell_end"),
+        F.expr("ends - starts AS wet_hours"),
+        "max_precipitation",
+    )
+
+
 def start_rain_spells(inbox: Inbox, target_dir: str, config: ClubConfig = DEFAULTS) -> StreamingQuery:
     """Keep ``rain_spells`` current: each venue's maximal runs of hours with a reading above the alert level.
 
@@ -37,25 +60,7 @@ def start_rain_spells(inbox: Inbox, target_dir: str, config: ClubConfig = DEFAUL
         table = StoredTable(inbox.spark, f"{target_dir}/rain_spells", _SPELLS, by_month("spell_end"))
         (earliest,) = batch.selectExpr(f"string(min({by_month('datetime')}))").first()
         reachable = [month for month in table.partitions if earliest and month >= earliest]
-        stored = table.read(reachable).select(
-            "venue_id",
-            _hour_number("spell_start").alias("starts"),
-            _hour_number("spell_end").alias("ends"),
-            "max_precipitation",
-        )
-        hours = (
-            batch.groupBy("venue_id", _hour_number("datetime").alias("starts"))
-            .agg(F.max("precipitation").alias("max_precipitation"))
-            .withColumn("ends", F.col("starts") + 1)
-        )
-        spells = merge_touching(stored.unionByName(hours), ["venue_id"], F.max("max_precipitation").alias("peak")).select(
-            "venue_id",
-            _hour_start("starts").alias("spell_start"),
-            _hour_start("ends").alias("spell_end"),
-            F.expr("ends - starts AS wet_hours"),
-            F.col("peak").alias("max_precipitation"),
-        )
-        table.commit(table.stage(spells), replacing=reachable)
+        table.commit(table.stage(extend_spells(table.read(reachable), batch)), replacing=reachable)
 
     readings = stage_weather(inbox.stream("weather_data")).select("venue_id", "datetime", "precipitation")
     wet = readings.where(exceeds("precipitation", config.rain_alert_mm) & F.col("datetime").isNotNull())

@@ -1,12 +1,10 @@
 """The deploy job: build, test and store the star schema."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from enum import Enum
 from graphlib import TopologicalSorter
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from slotflow.plans.schemas import PUBLISHED
 from slotflow.quality.freshness import store_freshness
 from slotflow.quality.report import DataTestError, Outcome, errors_in, run_tests, store_report
 from slotflow.quality.suite import DATA_TESTS
+from slotflow.session import side_by_side
 from slotflow.sources.folders import output_folder
 from slotflow.warehouse.loads import INCREMENTAL_LOADS, extend_member_history, load_fact
 
@@ -28,9 +27,6 @@ logger = logging.getLogger(__name__)
 STORED = ("bookings", *PUBLISHED, MEMBER_HISTORY, *QUARANTINE)
 _KEYS = {name: table.key for name, table in PUBLISHED.items()} | {MEMBER_HISTORY: ("member_id", "valid_from")}
 
-# How many tables are written at once, so that small ones fill the cores that large ones leave idle.
-_CONCURRENT_WRITES = 6
-
 
 class Mode(Enum):
     """What a build does with the four incremental facts. The member history is extended in every mode."""
@@ -89,9 +85,7 @@ class Build:
 
     def store(self, tables: Sequence[str]) -> None:
         """Write tables that do not depend on each other, side by side."""
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = {name: pool.submit(self._with_job_properties(self._write), name) for name in tables}
-        self.club = self.club.using({name: write.result() for name, write in writes.items()})
+        self.club = self.club.using(side_by_side(self.club.spark, self._write, tables))
 
     def test(self, relations: Iterable[str]) -> list[Outcome]:
         """Run the tests of those relations that this run has not tested yet."""
@@ -100,10 +94,6 @@ class Build:
         self.outcomes += outcomes
         return outcomes
 
-    def _with_job_properties(self, work: Callable) -> Callable:
-        """Let another thread's Spark jobs keep the caller's job group, so that cancelling it stops them too."""
-        return inheritable_thread_target(self.club.spark)(work)
-
     def _is_sound(self, name: str) -> bool:
         """A quarantine is always written: it matters most when its source fails a test."""
         return name in QUARANTINE or upstream(name).isdisjoint(error.table for error in errors_in(self.outcomes))

@@ -1,8 +1,10 @@
 """How the four large facts and the member history are kept current between full builds."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotflow.operators.history import snapshot_scd2
 from slotflow.operators.incremental import (
@@ -10,6 +12,8 @@ from slotflow.operators.incremental import (
     load_delete_insert,
     load_merge,
     load_microbatch,
+    lowest_mark,
+    months_to_reload,
     newer_than_stored,
 )
 from slotflow.plans.club import Club
@@ -18,25 +22,52 @@ from slotflow.plans.schemas import PUBLISHED
 from slotflow.sources.tables import StoredTable
 
 
-def _to_be_loaded(rows: DataFrame, club: Club, table: StoredTable) -> DataFrame:
-    return newer_than_stored(table, rows, "venue_id", "reservation_date", club.config.lookback_days)
+# For each staged relation that is loaded by date: its raw source, and the column there that starts with the date.
+_RAW_DATES = {"readable_bookings": ("court_usage", "startdatum"), "stg_weather": ("weather_data", "datetime")}
 
 
-def _recent_days(club: Club, table: StoredTable) -> Club:
+def _staged_since(club: Club, name: str, day: date | None) -> DataFrame:
+    """A staged relation from a day on.
+
+    ISO dates sort as text, so the bound is put on the raw column. There it reaches the Parquet scan, and the
+    row groups of earlier years are neither read nor parsed.
+    """
+    if day is None:
+        return club[name]
+    source, column = _RAW_DATES[name]
+    return club.using({source: club[source].where(F.col(column) >= day.isoformat())})[name]
+
+
+def _recent_days(club: Club, table: StoredTable, with_weather: bool = False) -> Club:
     """The club, cut down to the days that a court statistic has yet to load or restate.
 
-    No court-day depends on another, so the cut is made before the deduplication and the timeline, and neither
+    No day depends on another, so the cut is made before the deduplication and the timeline, and neither
     shuffles the past. A timeline that this build has already stored is cut instead.
     """
-    inputs = ["fct_court_usage"] if club.is_given("fct_court_usage") else ["readable_bookings", "court_days"]
-    return club.using({name: _to_be_loaded(club[name], club, table) for name in inputs})
+    cursor = ("venue_id", "reservation_date", club.config.lookback_days)
+    since = lowest_mark(table, club["court_usage"], *cursor)
+    is_recent = F.col("reservation_date") >= since if since else F.lit(True)
+    if club.is_given("fct_court_usage"):
+        inputs = {"fct_court_usage": club["fct_court_usage"].where(is_recent)}
+    else:
+        inputs = {
+            "readable_bookings": _staged_since(club, "readable_bookings", since),
+            "court_days": club["court_days"].where(is_recent),
+        }
+    recent = {name: newer_than_stored(table, rows, *cursor) for name, rows in inputs.items()}
+    if with_weather:
+        readings = _staged_since(club, "stg_weather", since).selectExpr("*", "date(datetime) AS reservation_date")
+        recent["stg_weather"] = newer_than_stored(table, readings, *cursor).drop("reservation_date")
+    return club.using(recent)
 
 
 def _append_weather(club: Club, table: StoredTable) -> None:
     def observations(readings: DataFrame) -> DataFrame:
         return club.using({"stg_weather": readings})["fct_weather"]
 
-    load_append(table, club["stg_weather"], "venue_id", "datetime", observations)
+    cursor = ("venue_id", "datetime")
+    since = lowest_mark(table, club["weather_data"], *cursor)
+    load_append(table, _staged_since(club, "stg_weather", since), *cursor, observations)
 
 
 def _replace_daily_stats(club: Club, table: StoredTable) -> None:
@@ -46,14 +77,13 @@ def _replace_daily_stats(club: Club, table: StoredTable) -> None:
 
 def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
     name = "fct_hourly_weather_usage"
-    readings = _to_be_loaded(club["stg_weather"].selectExpr("*", "date(datetime) AS reservation_date"), club, table)
-    recent = _recent_days(club, table).using({"stg_weather": readings.drop("reservation_date")})
-    load_merge(table, recent[name], PUBLISHED[name].key)
+    load_merge(table, _recent_days(club, table, with_weather=True)[name], PUBLISHED[name].key)
 
 
 def _reload_event_months(club: Club, table: StoredTable) -> None:
-    config, events = club.config, club["fct_reservation_events"]
-    load_microbatch(table, events, "reservation_date", config.start_date, config.lookback_months, config.as_of)
+    first, end = months_to_reload(table, club.config.start_date, club.config.lookback_months, club.config.as_of)
+    recent = club.using({"readable_bookings": _staged_since(club, "readable_bookings", first)})
+    load_microbatch(table, recent["fct_reservation_events"], "reservation_date", (first, end))
 
 
 def extend_member_history(club: Club, table: StoredTable) -> DataFrame:

@@ -49,10 +49,11 @@ class Run(NamedTuple):
 _JUNE = Run(date(2023, 6, 15), is_past=True)
 _AUGUST = Run(date(2023, 8, 15), is_past=True, lookback_days=30)
 _YEAR_END = Run(date(2023, 12, 31), run_id="year-end-2023")
+_YEAR_END_CUT_SHORT = _YEAR_END._replace(only=("fct_weather", "fct_daily_court_stats"))
 
 RUNS_OF_2023 = (_JUNE, _AUGUST, _YEAR_END)
 # The same, with the last run stopping after the weather and the daily statistics and then being resumed.
-INTERRUPTED_RUNS_OF_2023 = (_JUNE, _AUGUST, _YEAR_END._replace(only=["fct_weather", "fct_daily_court_stats"]), _YEAR_END)
+INTERRUPTED_RUNS_OF_2023 = (_JUNE, _AUGUST, _YEAR_END_CUT_SHORT, _YEAR_END)
 
 
 def refresh_warehouse(

@@ -86,7 +86,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         inschrijver_persoon1=NAMES,
         persoon3=[None] * 200 + NAMES,
         type=[*["Gereserveerd"] * 6, None, "gereserveerd", "Training", "Gesloten", "Beschikbaar"],
-        beschrijving=[*NAMES, "a b", "a\x0b\x0c\r\nb", "Long " * 1000],
+        beschrijving=[*NAMES, "a\xa0b", "a\x0b\x0c\r\nb", "Long " * 1000],
         clublidnummer=[None, math.nan, math.inf, 1e19, 1.0, 1.0, 1.5, -2.5, 3.0, 4.0, 5.0, 6.0, 6.5, 99.0],
         reserveringsdatum=[None, "-", "2023-03-26 02:30", "2022-01-01 10:00", "2023-02-30 10:00", "2023-12-01 09:59"],
     )
@@ -96,9 +96,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     bookings += [booking("09:00", "10:00", venue_id=3, banen=court) for court in ["", "Minibaan", "Baan 1 ", "Baan ٣"]]
     bookings += [booking("09:00", "10:00", "2022-05-01", venue_id=4, loaded_at=LANDINGS[-1])]
     bookings += [booking("08:00", "23:00", "2023-06-01", venue_id=5, type="Gesloten")]
-    bookings += [booking("09:00", "10:00", day, venue_id=5, loaded_at=LANDINGS[-2]) for day in ["2023-05-16", "2023-05-17"]]
+    around_the_lookback = ["2023-05-16", "2023-05-17"]
+    bookings += [booking("09:00", "10:00", day, venue_id=5, loaded_at=LANDINGS[-2]) for day in around_the_lookback]
 
-    hours = [f"{day}T{clock}:00" for day in DAYS for clock in ["00:00", "02:00", "08:00", "09:00", "09:30", "10:30", "23:00"]]
+    read_at = ["00:00", "02:00", "08:00", "09:00", "09:30", "10:30", "23:00"]
+    hours = [f"{day}T{clock}:00" for day in DAYS for clock in read_at]
     weather = draw(
         200,
         venue_id=[1, 1, 9],

@@ -31,7 +31,7 @@ def _comparable(value):
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return Counter(zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns), strict=True))
+    return Counter(zip(*(map(_comparable, column.to_pylist()) for column in table.columns), strict=True))
 
 
 def assert_rows(actual: DataFrame | pa.Table, wanted) -> None:

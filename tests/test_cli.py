@@ -38,3 +38,12 @@ def test_a_failed_test_sets_the_exit_code_of_a_strict_build(sources, target_dir,
     assert main(command) == 0
     assert main([*command, "--strict"]) == 1
     assert "not built: dim_coaches" in capsys.readouterr().err
+
+
+def test_a_rebuild_leaves_one_superseded_load(sources, target_dir, capsys):
+    for _ in range(2):
+        main(["build", "--source-dir", sources(), "--target-dir", target_dir, "--only", "dim_calendar"])
+    capsys.readouterr()
+    assert main(["superseded", "--target-dir", target_dir]) == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.startswith(f"{target_dir}/dim_calendar/load-")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slotflow import Club, read_table
 from slotflow.operators.frames import literal_rows, parse_schema
 from slotflow.sources import landing
-from slotflow.sources.exports import split_csv
+from slotflow.sources.exports import ingest_csv, split_csv
 from slotflow.sources.schemas import RAW_TABLES
 from slotflow.sources.workbook import first_sheet
 from slotflow.streaming.bookings import stream_booking_exports
@@ -40,9 +40,11 @@ def _value(text: str | None, data_type: str):
 def _landed_by_hand(source_dir: str, source: str) -> tuple[list[tuple], list[tuple]]:
     """The raw rows and the ledger of a source, one file at a time with the standard library."""
     rows, ledger, layout = [], [], landing.LAYOUTS[source]
+    fields = parse_schema(layout.columns)
     for file in pq.read_table(f"{source_dir}/export_files.parquet", filters=[("source_name", "=", source)]).to_pylist():
         path, content = file["file_path"], file["content"]
-        records = first_sheet(content) if path.endswith(".xlsx") else _records(content.decode("utf-8-sig"), layout.separator)
+        is_workbook = path.endswith(".xlsx")
+        records = first_sheet(content) if is_workbook else _records(content.decode("utf-8-sig"), layout.separator)
         if not content or records is None:
             ledger.append((path, "unreadable", 0, 0))
             continue
@@ -54,7 +56,7 @@ def _landed_by_hand(source_dir: str, source: str) -> tuple[list[tuple], list[tup
         whole = [dict(zip(names, record, strict=True)) for record in records[1:] if len(record) == len(names)]
         ledger.append((path, "loaded", len(whole), len(records) - 1 - len(whole)))
         for record in whole:
-            values = file | {f.name: _value(record.get(f.name), f.dataType.simpleString()) for f in parse_schema(layout.columns)}
+            values = file | {f.name: _value(record.get(f.name), f.dataType.simpleString()) for f in fields}
             rows.append((path, *(values[name] for name in parse_schema(RAW_TABLES[source]).names)))
     return rows, ledger
 
@@ -108,7 +110,8 @@ def test_a_damaged_workbook_is_read_or_refused_but_never_raises():
 
 def test_layouts_are_stacked_by_name_and_bad_input_is_quarantined(spark, sources, target_dir):
     files = {
-        "a.csv": '﻿Banen,E-mail,Uren,E-mail,Lights\r\n" Baan, ""1""\n",x,"1,5",y,on\r\n\r\nshort\nBaan 2,NA,2,,off',
+        "a.csv": '\ufeffBanen,E-mail,Uren,E-mail,Lights\r\n'
+        '" Baan, ""1""\n",x,"1,5",y,on\r\n\r\nshort\nBaan 2,NA,2,,off',
         "b.xlsx": workbook([["Uren", "Banen"], [1.5, "Baan 3"], [None, "Baan 4"]]),
         "cut.xlsx": workbook([["Banen"], ["Baan 5"]])[:-30],
         "empty.csv": b"",
@@ -136,9 +139,11 @@ def test_layouts_are_stacked_by_name_and_bad_input_is_quarantined(spark, sources
 def test_personal_values_reach_no_output(spark, sources, target_dir):
     roster = "Clublidnummer;Voornaam;Woonplaats;Huisnr.\n1;Secret;Worpum;Secret\nSecret;Secret\n"
     source_dir = sources(export_files=[export_file("r.csv", "club_members", roster)])
-    assert_rows(landing.load_member_exports(spark, source_dir, target_dir).select("clublidnummer", "woonplaats"), [(1, "Worpum")])
+    landed = landing.load_member_exports(spark, source_dir, target_dir)
+    assert_rows(landed.select("clublidnummer", "woonplaats"), [(1, "Worpum")])
     assert not any("Secret" in str(pq.read_table(file).to_pylist()) for file in Path(target_dir).rglob("*.parquet"))
-    assert read_table(spark, f"{target_dir}/ledger/club_members").collect() == [("r.csv", "loaded", ["Voornaam", "Huisnr."], 1, 1)]
+    ledger = read_table(spark, f"{target_dir}/ledger/club_members")
+    assert ledger.collect() == [("r.csv", "loaded", ["Voornaam", "Huisnr."], 1, 1)]
 
 
 def test_a_folder_of_files_lands_and_can_be_staged(spark, tmp_path, target_dir):
@@ -150,3 +155,16 @@ def test_a_folder_of_files_lands_and_can_be_staged(spark, tmp_path, target_dir):
     landing.load_booking_exports(spark, os.fspath(folder.parent), target_dir)
     staged = Club(spark, target_dir)["stg_reservations"]
     assert_rows(staged.select("venue_id", "court_number", "start_time"), [(7, 1, "09:00:00"), (7, 2, None)])
+
+
+def test_large_csv_files_are_split_over_tasks_and_stacked_by_name(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    (tmp_path / "2023.csv").write_text("Banen,E-mail,E-mail\n" + '"Baan ""1""",NA,y\n' * 3000, encoding="utf-8-sig")
+    (tmp_path / "2024.csv").write_text("Uren,Banen\n1.5,Baan 2\n")
+    rows = ingest_csv(session, list(map(str, tmp_path.iterdir())), landing.LAYOUTS["court_usage"])
+    assert rows.rdd.getNumPartitions() > 4
+    assert_rows(
+        rows.select("banen", "uren", "e_mail", "e_mail_1"),
+        [('Baan "1"', None, None, "y")] * 3000 + [("Baan 2", 1.5, None, None)],
+    )

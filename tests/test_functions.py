@@ -16,7 +16,7 @@ CASES = {
     "normalize_text": (
         text.normalize_text,
         "a string",
-        [(" Less\t IS ", "less is"), ("a\n", "a "), ("É É", "é é"), ("ΟΔΟΣ", "οδος"), ("", ""), (None, None)],
+        [(" Less\t IS ", "less is"), ("a\n", "a "), ("É\xa0É", "é\xa0é"), ("ΟΔΟΣ", "οδος"), ("", ""), (None, None)],
     ),
     "yes_no": (text.parse_yes_no, "a string", [(" JA ", True), ("Nee", False), ("yes", None), ("", None)]),
     "places": (
@@ -75,6 +75,11 @@ CASES = {
     ),
     "years": (dates.elapsed_years, "a date, b date", [(date(2000, 12, 31), date(2001, 1, 1), 1)]),
     "months": (dates.elapsed_months, "a date, b date", [(date(2001, 1, 1), date(2000, 12, 31), -1)]),
+    "long_weekdays": (
+        lambda day: F.concat_ws(" ", *dates.calendar_parts(day, sunday=1, full_names=True).values()),
+        "a date",
+        [(date(2023, 6, 18), "1 Sunday true"), (date(2023, 6, 15), "5 Thursday false")],
+    ),
     "winter_break": (
         partial(dates.flag_closed_season, seasons=DEFAULTS.winter_breaks),
         "a date",
@@ -86,7 +91,11 @@ CASES = {
         "a string",
         [("9:05", 32700), ("23:59:59", 86399), ("1899-12-30 09:05:00", 32700), ("24:00", None), ("9:5", None)],
     ),
-    "clock_text": (clock.format_clock, "a int", [(0, "00:00:00"), (32707, "09:05:07"), (86400, "00:00:00"), (None, None)]),
+    "clock_text": (
+        clock.format_clock,
+        "a int",
+        [(0, "00:00:00"), (32707, "09:05:07"), (86400, "00:00:00"), (None, None)],
+    ),
     "twelve_hours": (
         clock.convert_12h_times,
         "a string",

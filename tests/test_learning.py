@@ -64,7 +64,8 @@ def test_the_forecast_beats_each_courts_mean(spark, request, tables):
         QUALIFY reservation_date >= '2023-09-01' ORDER BY ALL"""
     pd.testing.assert_frame_equal(rows.drop(columns="predicted_minutes"), run_sql(source_dir, truth).to_pandas())
     assert rows.predicted_minutes.between(0, 900).all()
-    model, baseline = (np.linalg.norm(rows[name] - rows.booked_minutes) for name in ("predicted_minutes", "baseline_minutes"))
+    model = np.linalg.norm(rows.predicted_minutes - rows.booked_minutes)
+    baseline = np.linalg.norm(rows.baseline_minutes - rows.booked_minutes)
     assert model <= 0.95 * baseline
 
 
@@ -72,7 +73,8 @@ def test_the_forecast_beats_each_courts_mean(spark, request, tables):
 def test_segments_are_tight_and_all_used(spark, request, tables):
     source_dir = request.getfixturevalue(tables)
     segmented = segment_members(spark, source_dir).toArrow()
-    truth = f"""SELECT member_id, count(*) AS bookings, count(*) FILTER (day_of_week IN (0, 6)) / count(*) AS weekend_share,
+    truth = f"""SELECT member_id, count(*) AS bookings,
+            count(*) FILTER (day_of_week IN (0, 6)) / count(*) AS weekend_share,
             count(*) FILTER (start_hour >= 18) / count(*) AS evening_share
         FROM ({specification("fct_reservation_events")}) WHERE member_id IS NOT NULL GROUP BY member_id"""
     assert_same(segmented.drop_columns("segment"), run_sql(source_dir, truth))
@@ -99,9 +101,12 @@ def other_future_dir(sources) -> str:
     return sources(**tables)
 
 
-@pytest.mark.parametrize(("job", "keys"), [(predict_lesson_no_shows, 1), (predict_member_churn, 1), (forecast_court_demand, 3)])
+@pytest.mark.parametrize(
+    ("job", "keys"), [(predict_lesson_no_shows, 1), (predict_member_churn, 1), (forecast_court_demand, 3)]
+)
 def test_the_future_does_not_affect_predictions(spark, awkward_dir, other_future_dir, job, keys):
-    one, other = ({row[:keys]: row[-1] for row in job(spark, folder).collect()} for folder in (awkward_dir, other_future_dir))
+    one = {row[:keys]: row[-1] for row in job(spark, awkward_dir).collect()}
+    other = {row[:keys]: row[-1] for row in job(spark, other_future_dir).collect()}
     assert one and None not in one.values()
     assert {key: other[key] for key in one} == pytest.approx(one, abs=1e-6)
 

@@ -68,7 +68,7 @@ def test_only_the_needed_raw_columns_are_read(club, name, columns):
     ],
 )
 def test_a_key_with_a_third_of_the_rows_is_split(cluster, join):
-    facts = cluster.range(0, 120_000, numPartitions=8).selectExpr("xxhash64(id) AS fact", "IF(id % 3 = 0, 1, id) AS key")
+    facts = cluster.range(0, 120_000, 1, 8).selectExpr("xxhash64(id) AS fact", "IF(id % 3 = 0, 1, id) AS key")
     dimension = dedup_stable(cluster.range(2000).selectExpr("id div 2 AS key", "id AS value"), ["key"])
     joined = join(facts, dimension)
     summary = joined.agg(*map(F.max, joined.columns))

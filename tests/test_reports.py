@@ -69,10 +69,11 @@ def test_player_ratings(spark, request, tables):
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_dir"])
 def test_active_bookers_are_close_to_the_exact_counts(spark, request, tables):
     source_dir, bookers = request.getfixturevalue(tables), defaultdict(list)
-    for row in expected(source_dir, "stg_reservations").select(["venue_id", "reservation_date", "member_id"]).to_pylist():
+    for row in expected(source_dir, "stg_reservations").to_pylist():
         venue, month = row["venue_id"], row["reservation_date"].replace(day=1)
+        groups = [("venue_month", venue, month), ("venue", venue, None), ("month", None, month), ("all", None, None)]
         if row["member_id"] is not None:
-            for group in ("venue_month", venue, month), ("venue", venue, None), ("month", None, month), ("all", None, None):
+            for group in groups:
                 bookers[group].append(row["member_id"])
     result = approx_active_bookers(spark, source_dir).collect()
     assert Counter(row[:4] for row in result) == Counter((*group, len(rows)) for group, rows in bookers.items())
@@ -84,7 +85,8 @@ def test_active_bookers_are_close_to_the_exact_counts(spark, request, tables):
 def test_lead_time_quantiles_are_within_their_rank_error(spark, request, tables):
     source_dir, leads = request.getfixturevalue(tables), defaultdict(list)
     columns = ["type", "reservation_date", "starts", "reserveringsdatum"]
-    for kind, day, starts, made in map(dict.values, expected(source_dir, "readable_raw_bookings").select(columns).to_pylist()):
+    bookings = expected(source_dir, "readable_raw_bookings").select(columns)
+    for kind, day, starts, made in map(dict.values, bookings.to_pylist()):
         try:
             made_at = datetime.strptime(made or "", "%Y-%m-%d %H:%M")
         except ValueError:

@@ -43,7 +43,7 @@ def test_lost_values_are_reported(spark, sources, target_dir):
     [
         (views.stg_reservations, "court_usage", booking("9:00", None), booking("9.00", None), "unreadable start time"),
         (views.stg_club_members, "club_members", member(1), member(1, geboortedatum="soon"), "date in geboortedatum"),
-        (views.stg_weather, "weather_data", reading("never"), reading("never", precipprob=9999), "number in precipprob"),
+        (views.stg_weather, "weather_data", reading("soon"), reading("soon", precipprob=9999), "number in precipprob"),
     ],
 )
 def test_strict_parsing_fails_only_on_a_bad_value(spark, sources, job, source, good, bad, message):

@@ -49,11 +49,18 @@ def _run_with_a_crash(spark, tmp_path, monkeypatch, start, tables: dict[str, lis
         (bookings.start_daily_court_stats, ["court_usage"], "fct_daily_court_stats", "stream_daily_court_stats"),
         (weather.start_rain_spells, ["weather_data"], "rain_spells", "stream_rain_spells"),
         (members.start_member_changes, ["club_members"], "member_changes", "stream_member_changes"),
-        (finance.start_invoice_lines, ["invoices", "invoice_line_items"], "fct_invoice_line_items", "stream_invoice_lines"),
+        (
+            finance.start_invoice_lines,
+            ["invoices", "invoice_line_items"],
+            "fct_invoice_line_items",
+            "stream_invoice_lines",
+        ),
         (finance.start_shop_revenue, ["sales_transactions"], "shop_revenue", "stream_shop_revenue"),
     ],
 )
-def test_disorder_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, start, inputs, table, specification):
+def test_disorder_and_a_crash_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, start, inputs, table, specification
+):
     if start is finance.start_shop_revenue:
         start = partial(start, products=Club(spark, awkward_dir)["dim_products"])
     tables = {source: awkward_tables()[source] for source in inputs}
@@ -76,7 +83,8 @@ def test_each_export_file_is_loaded_once_despite_a_crash(spark, tmp_path, monkey
 def test_a_late_rival_can_take_away_a_day_off_the_grid(spark, tmp_path, target_dir):
     inbox = Inbox(spark, str(tmp_path / "inbox"))
     for number, (end, days) in enumerate([("10:00", [(date(2024, 5, 1),)]), ("08:00", [])]):
-        write_raw(tmp_path / "inbox/court_usage" / f"{number}.parquet", "court_usage", [booking("09:00", end, "2024-05-01")])
+        rival = booking("09:00", end, "2024-05-01")
+        write_raw(tmp_path / "inbox/court_usage" / f"{number}.parquet", "court_usage", [rival])
         bookings.start_daily_court_stats(inbox, target_dir).awaitTermination()
         assert_rows(read_table(spark, f"{target_dir}/fct_daily_court_stats").select("reservation_date"), days)
 

@@ -71,7 +71,7 @@ def test_drift_is_refused(spark, table, source, columns):
         lambda: incremental.load_append(table, drifted, *KEY),
         lambda: incremental.load_delete_insert(table, drifted, KEY),
         lambda: incremental.load_merge(table, drifted, KEY),
-        lambda: incremental.load_microbatch(table, drifted, "day", FEBRUARY, 3, JUNE_3),
+        lambda: incremental.load_microbatch(table, drifted, "day", (date(2023, 1, 1), JUNE_1)),
     ]
     for write in writes:
         with pytest.raises(SchemaDriftError):
@@ -97,6 +97,17 @@ def test_a_lookback_restates_days_and_leaves_other_months_untouched(table, sourc
     assert table.read(["2023-04-01"]).inputFiles() == april
 
 
+def test_a_month_that_only_gains_rows_is_not_rewritten(table, source):
+    files = set(table.read().inputFiles())
+    incremental.load_merge(table, incremental.newer_than_stored(table, source, *KEY), KEY)
+    assert files < set(table.read().inputFiles())
+
+
+def test_there_is_no_lowest_mark_while_a_group_is_new(table, source):
+    assert incremental.lowest_mark(table, source.where("site = 1"), *KEY, lookback_days=1) == JUNE_1
+    assert incremental.lowest_mark(table, source, *KEY) is None
+
+
 def test_null_keys_are_replaced_like_any_other(spark, table):
     for value in ("first", "second"):
         incremental.load_merge(table, literal_rows(spark, [(None, None, value)], COLUMNS), KEY)
@@ -111,7 +122,8 @@ def test_merge_refuses_a_repeated_key(spark, table, source):
 
 def test_microbatch_empties_a_recent_month_and_ignores_old_and_future_ones(spark, table):
     rows = [(1, FEBRUARY, "late"), (1, date(2023, 6, 30), "new"), (1, date(2023, 7, 1), "early")]
-    incremental.load_microbatch(table, literal_rows(spark, rows, COLUMNS), "day", date(2023, 1, 1), 3, JUNE_3)
+    months = incremental.months_to_reload(table, date(2023, 1, 1), 3, JUNE_3)
+    incremental.load_microbatch(table, literal_rows(spark, rows, COLUMNS), "day", months)
     assert_rows(table.read(), [rows[1]])
 
 

@@ -59,7 +59,10 @@ def test_slots_of_one_court_day(spark, one_day):
     [
         ({}, [(1, 2, 3, 150, 840, Decimal("40.00")), (2, 0, 1, 0, 900, 0)]),
         ({"booked_types": ("Gereserveerd", "Training")}, [(1, 3, 3, 210, 900, 50), (2, 0, 1, 0, 900, 0)]),
-        ({"opening_time": time(0), "closing_time": time(0)}, [(1, 3, 4, 240, 1380, Decimal("42.86")), (2, 0, 1, 0, 1440, 0)]),
+        (
+            {"opening_time": time(0), "closing_time": time(0)},
+            [(1, 3, 4, 240, 1380, Decimal("42.86")), (2, 0, 1, 0, 1440, 0)],
+        ),
         ({"winter_breaks": ((DAY, DAY),)}, []),
     ],
 )

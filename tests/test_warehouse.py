@@ -97,7 +97,8 @@ def test_a_full_refresh_rebuilds_facts_and_keeps_the_history(spark, sources, tar
     after = sources(court_usage=[booking("09:00", "10:00", "2022-06-01")])
     refresh_warehouse(spark, before, target_dir, runs=[run])
     refresh_warehouse(spark, after, target_dir, runs=[run._replace(full_refresh=True)])
-    assert_rows(read_table(spark, f"{target_dir}/fct_reservation_events").select("reservation_date"), [(date(2022, 6, 1),)])
+    events = read_table(spark, f"{target_dir}/fct_reservation_events")
+    assert_rows(events.select("reservation_date"), [(date(2022, 6, 1),)])
     assert_rows(read_table(spark, f"{target_dir}/snap_club_members").select("member_id", "valid_to"), [(1, None)])
 
 
