@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,8 @@ def with_probability(
             return examples.withColumn("features", feature_vector(numbers))
         hasher = FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=_CATEGORY_FEATURES)
         parts = hasher.transform(examples).withColumn("_numbers", feature_vector(numbers))
-        return VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features").transform(
-            parts.withMetadata("_numbers", {"ml_attr": {"num_attrs": len(numbers)}})
-        )
+        sized = VectorSizeHint(inputCol="_numbers", size=len(numbers), handleInvalid="optimistic").transform(parts)
+        return VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features").transform(sized)
 
     examples = with_features(training).select("features", F.col(label).cast("double").alias("label"))
     model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)

@@ -31,6 +31,15 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distribute rows that are about to fan out.
+
+    Adaptive execution sizes partitions by bytes read, so it would pack a few rows that each generate thousands
+    into one task. It leaves an explicit number of partitions alone.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of metadata as a local relation, which needs no Python worker to be read."""
     schema = parse_schema(ddl)

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotflow.operators.frames import spread
+from slotflow.operators.joins import splittable
+
 
 def coverage(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut the span of each key's intervals into stretches of constant cover.
@@ -64,8 +67,8 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys, "starts", "ends")
         .agg(F.min("_seen").alias("_number"), F.max("_seen").alias("_last_partner"))
     )
-    earlier = numbered.where("_last_partner > _number").selectExpr(
+    earlier = spread(numbered.where("_last_partner > _number"), [*keys, "starts"]).selectExpr(
         *keys, "starts", "ends", "explode(sequence(_number + 1, _last_partner)) AS _number"
     )
     later = numbered.selectExpr(*keys, "_number", "starts AS later_starts", "ends AS later_ends")
-    return earlier.join(later, [*keys, "_number"]).drop("_number")
+    return earlier.join(splittable(later), [*keys, "_number"]).drop("_number")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotflow.config import SECONDS_PER_DAY, OpeningHours
+from slotflow.operators.frames import spread
 
 # The values of a slot's ``kind``.
 BOOKING = "booking"
@@ -31,14 +32,8 @@ def date_spine(spark: SparkSession, first: date, last: date, name: str) -> DataF
 
 
 def resource_date_grid(resources: DataFrame, first: date, last: date, name: str) -> DataFrame:
-    """Each distinct resource on each date, generated in place instead of joined.
-
-    The resources are few bytes that fan out a thousandfold. They get an explicit number of partitions,
-    since adaptive execution would pack them into a single task.
-    """
-    partitions = int(resources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = resources.repartition(partitions, *resources.columns).distinct()
-    return spread.withColumn(name, _every_date(first, last))
+    """Each distinct resource on each date, generated in place instead of joined."""
+    return spread(resources, resources.columns).distinct().withColumn(name, _every_date(first, last))
 
 
 def is_within_hours(hours: OpeningHours) -> Column:

@@ -24,11 +24,13 @@ def _with_tournament(facts: DataFrame, tournaments: DataFrame) -> DataFrame:
 
 
 def with_product(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product's name, category and brand."""
     attributes = ["product_name", "category AS product_category", "brand AS product_brand"]
     return enrich_lookup(facts, products, ["product_id"], attributes)
 
 
 def lessons(staged: DataFrame, coaches: DataFrame, members: DataFrame) -> DataFrame:
+    """Lessons with their coach, the pupil's profile, their weekday and their hour."""
     coached = enrich_lookup(staged, coaches, ["coach_id"], ["full_name AS coach_name", "specialty AS coach_specialty"])
     return _with_profile(coached, members, "current_type_of_membership").withColumns(
         {
@@ -40,11 +42,13 @@ def lessons(staged: DataFrame, coaches: DataFrame, members: DataFrame) -> DataFr
 
 
 def tournament_entries(staged: DataFrame, tournaments: DataFrame, members: DataFrame) -> DataFrame:
+    """Registrations with their tournament and the entrant's profile."""
     enriched = _with_profile(_with_tournament(staged, tournaments), members)
     return enriched.selectExpr("*", "final_placement = 'Champion' AS is_champion")
 
 
 def matches(staged: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """Sets are counted from the commas in the score, so a walkover counts as one."""
     return _with_tournament(staged, tournaments).selectExpr(
         "*",
         "winner_member_id = player1_member_id AS winner_is_player1",
@@ -74,6 +78,7 @@ def invoices(staged: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def invoice_lines(staged: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Lines with the date and member of their invoice."""
     return enrich_lookup(staged, invoices, ["invoice_id"], INVOICE_HEADER)
 
 
@@ -85,6 +90,7 @@ def sales(staged: DataFrame, products: DataFrame, members: DataFrame) -> DataFra
 
 
 def rentals(staged: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:
+    """A rental that is still out has no duration, and one without a late fee has no total."""
     return _with_profile(with_product(staged, products), members).selectExpr(
         "*", "datediff(return_date, rental_date) AS rental_duration_days", "rental_fee + late_fee AS total_fee"
     )

@@ -138,6 +138,7 @@ def slots(
 
 
 def court_usage(slots: DataFrame) -> DataFrame:
+    """The timeline as it is published, with times as text and a readable key."""
     return with_clock_text(slots).withColumn("slot_key", readable_key(*COURT_DAY, "start_time"))
 
 

@@ -23,6 +23,7 @@ TRACKED_MEMBER_COLUMNS = (
 
 
 def calendar(spark: SparkSession, *, start_date: date, as_of: date) -> DataFrame:
+    """Every day of the calendar."""
     return date_spine(spark, start_date, as_of, "date_key")
 
 
@@ -48,6 +49,7 @@ def member_states(roster_loads: DataFrame) -> DataFrame:
 
 
 def member_history(states: DataFrame) -> DataFrame:
+    """The versions of each member that follow from all the roster loads."""
     return versions(states, "member_id", TRACKED_MEMBER_COLUMNS, "loaded_at")
 
 

@@ -54,7 +54,6 @@ PUBLISHED = {
         """reservation_id string, venue_id bigint, reservation_date date, reservation_start timestamp_ntz,
         reservation_end timestamp_ntz, start_time string, end_time string, court_number int,
         reservation_type string, event_description string, duration_in_mins bigint""",
-        by_month("reservation_date"),
     ),
     "fct_court_usage": Published(
         ("slot_key",),

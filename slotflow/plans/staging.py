@@ -135,9 +135,9 @@ def parse_bookings(raw: DataFrame) -> DataFrame:
         "reservation_date": parse_iso_date("startdatum"),
         "starts": parse_mixed_times("begintijd"),
         "ends": parse_mixed_times("eindtijd"),
-        "court_number": extract_resource_number("banen"),
     }
-    return with_costly_columns(raw, parsed).withColumn("reason", first_broken(_UNREADABLE_BOOKING))
+    numbered = raw.withColumn("court_number", extract_resource_number("banen"))
+    return with_costly_columns(numbered, parsed).withColumn("reason", first_broken(_UNREADABLE_BOOKING))
 
 
 def readable_bookings(raw: DataFrame, *, strict_parsing: bool = False) -> DataFrame:
@@ -191,10 +191,12 @@ def stage_roster_loads(raw: DataFrame, *, strict_parsing: bool = False) -> DataF
 
 
 def stage_members(roster_loads: DataFrame) -> DataFrame:
+    """Typed roster rows, of all loads."""
     return roster_loads.drop("loaded_at")
 
 
 def lost_member_values(raw: DataFrame) -> DataFrame:
+    """The roster values that became null, by member number."""
     return lost_values(raw, MEMBER_FIELDS, F.col("clublidnummer"))
 
 
@@ -204,6 +206,7 @@ def stage_weather(raw: DataFrame, *, strict_parsing: bool = False) -> DataFrame:
 
 
 def lost_weather_values(raw: DataFrame) -> DataFrame:
+    """The weather values that became null, by venue and time."""
     return lost_values(raw, WEATHER_FIELDS, F.concat_ws("_", "venue_id", "datetime"))
 
 
@@ -217,40 +220,50 @@ def _stage_court_activity(raw: DataFrame) -> DataFrame:
 
 
 def stage_coaches(raw: DataFrame) -> DataFrame:
+    """Coach records as they came."""
     return _stage_typed(raw)
 
 
 def stage_tournaments(raw: DataFrame) -> DataFrame:
+    """Tournament records, with ``name`` as ``tournament_name``."""
     return _stage_typed(raw, max_participants=6, season_year=4).withColumnRenamed("name", "tournament_name")
 
 
 def stage_products(raw: DataFrame) -> DataFrame:
+    """Catalogue records, with ``name`` as ``product_name``."""
     return _stage_typed(raw, stock_quantity=9).withColumnRenamed("name", "product_name")
 
 
 def stage_lessons(raw: DataFrame) -> DataFrame:
+    """Lessons with their court number, and ``level`` as ``skill_level``."""
     return _stage_court_activity(raw).withColumnRenamed("level", "skill_level")
 
 
 def stage_tournament_entries(raw: DataFrame) -> DataFrame:
+    """Registrations, with ``draw_rank`` as ``seed``."""
     return _stage_typed(raw, draw_rank=4).withColumnRenamed("draw_rank", "seed")
 
 
 def stage_matches(raw: DataFrame) -> DataFrame:
+    """Matches with their court number."""
     return _stage_court_activity(raw)
 
 
 def stage_invoices(raw: DataFrame) -> DataFrame:
+    """Invoices as they came."""
     return _stage_typed(raw)
 
 
 def stage_invoice_lines(raw: DataFrame) -> DataFrame:
+    """Invoice lines; an implausible quantity becomes null."""
     return _stage_typed(raw, quantity=6)
 
 
 def stage_sales(raw: DataFrame) -> DataFrame:
+    """Shop sales; an implausible quantity becomes null."""
     return _stage_typed(raw, quantity=6)
 
 
 def stage_rentals(raw: DataFrame) -> DataFrame:
+    """Rentals as they came."""
     return _stage_typed(raw)

@@ -120,7 +120,8 @@ def _uneven_courts(club: Club) -> DataFrame:
 
 
 def _future_reservations(club: Club) -> DataFrame:
-    future = checks.check_not_future(club["fct_reservations"], "reservation_date", club.config.as_of)
+    recent = club.dated_from("court_usage", club.config.as_of)["fct_reservations"]
+    future = checks.check_not_future(recent, "reservation_date", club.config.as_of)
     return future.select("reservation_id", "venue_id", "reservation_date")
 
 

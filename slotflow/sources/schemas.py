@@ -80,3 +80,6 @@ RAW_DUMPS = {
 }
 
 SOURCES = RAW_TABLES | RAW_DUMPS
+
+# The text column that starts with a record's date, in the two sources that are loaded by date.
+DATE_TEXT = {"court_usage": "startdatum", "weather_data": "datetime"}

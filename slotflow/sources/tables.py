@@ -12,8 +12,10 @@ No data file is moved or deleted, which also suits object stores. A table has on
 import copy
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,9 @@ class SchemaDriftError(ValueError):
 class Load(NamedTuple):
     """Written Parquet folders, by the partition whose rows they hold."""
 
-    schema: StructType
+    schema: StructType | None
     folders: dict[str, list[str]]
+    partition_by: str | None = None
 
 
 def by_month(column: str) -> str:
@@ -51,6 +54,18 @@ def by_hash(column: str, buckets: int) -> str:
     return f"pmod(xxhash64(`{column}`), {buckets})"
 
 
+def _version_file(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _newest_version(versions: Folder) -> int:
+    """Versions are numbered from 1 without gaps, so a stream's many thousands need not be listed."""
+    beyond = 1
+    while versions.has(_version_file(beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not versions.has(_version_file(number)))
+
+
 class StoredTable:
     """A published table, as it stood when this object was made or last wrote to it.
 
@@ -74,12 +89,12 @@ class StoredTable:
         self._published = parse_schema(schema) if schema else None
         self._partition = partition_by and f"coalesce(string({partition_by}), 'none')"
         self._versions = Folder(spark, f"{path}/_versions")
-        numbers = (int(name.removesuffix(".json")) for name in self._versions.names() if name.endswith(".json"))
-        self.version = version or max(numbers, default=0)
+        self.version = version or _newest_version(self._versions)
         self._stored, self.stored_tags = Load(self._published, {}), {}
         if self.version:
-            entry = json.loads(self._versions.read(f"{self.version:08d}.json"))
-            self._stored, self.stored_tags = Load(StructType.fromJson(entry["schema"]), entry["folders"]), entry["tags"]
+            entry = json.loads(self._versions.read(_version_file(self.version)))
+            self._stored = Load(StructType.fromJson(entry["schema"]), entry["folders"], entry["partition_by"])
+            self.stored_tags = entry["tags"]
 
     @property
     def exists(self) -> bool:
@@ -143,6 +158,8 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> Load:
         """Write rows that are to join the stored ones. Readers do not see them until they are committed."""
         self.require_fit(rows)
+        if not self.is_empty and self._stored.partition_by != self._partition:
+            raise ValueError(f"{self.path} is stored in other partitions, so it can only be replaced whole")
         load, schema = f"load-{uuid.uuid4().hex}", self._published or rows.schema
         if not self._partition:
             rows.write.parquet(f"{self.path}/{load}")
@@ -151,7 +168,8 @@ class StoredTable:
         laid_out = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
         laid_out.write.partitionBy("part").parquet(f"{self.path}/{load}")
         written = (name for name in Folder(self.spark, f"{self.path}/{load}").names() if name.startswith("part="))
-        return Load(schema, {name.removeprefix("part="): [f"{load}/{name}"] for name in written})
+        folders = {unquote(name.removeprefix("part=")): [f"{load}/{name}"] for name in written}
+        return Load(schema, folders, self._partition)
 
     def commit(self, *loads: Load, replacing: Iterable[str] = ()) -> None:
         """In one step, drop the partitions named in ``replacing`` and add the loads."""
@@ -159,9 +177,10 @@ class StoredTable:
         for load in loads:
             for name, added in load.folders.items():
                 folders[name] = folders.get(name, []) + added
-        entry = {"schema": loads[0].schema.jsonValue(), "folders": folders, "tags": self.tags}
-        self._versions.add(f"{self.version + 1:08d}.json", json.dumps(entry, sort_keys=True))
-        self.version, self._stored, self.stored_tags = self.version + 1, Load(loads[0].schema, folders), self.tags
+        stored = loads[0]._replace(folders=folders)
+        entry = {**stored._asdict(), "schema": stored.schema.jsonValue(), "tags": self.tags}
+        self._versions.add(_version_file(self.version + 1), json.dumps(entry, sort_keys=True))
+        self.version, self._stored, self.stored_tags = self.version + 1, stored, self.tags
 
     def superseded_loads(self) -> list[str]:
         """The load folders that this version does not use: what a retention policy may expire between runs."""
@@ -175,6 +194,11 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return StoredTable(rows.sparkSession, path).replace(rows)
 
 
-def read_table(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
-    """Read a table that one of the jobs stored, as it is now or as it was at an earlier version."""
-    return StoredTable(spark, path, version=version).read()
+def read_table(
+    spark: SparkSession, path: str, version: int | None = None, partitions: Iterable[str] | None = None
+) -> DataFrame:
+    """Read a table that one of the jobs stored, as it is now or as it was at an earlier version.
+
+    ``partitions`` limits a partitioned table to some, such as the months ``["2023-05-01", "2023-06-01"]``.
+    """
+    return StoredTable(spark, path, version=version).read(partitions)

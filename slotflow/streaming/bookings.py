@@ -11,7 +11,7 @@ from slotflow.operators.frames import cached
 from slotflow.operators.incremental import load_delete_insert
 from slotflow.plans import courts, staging
 from slotflow.plans.publish import open_table
-from slotflow.plans.schemas import as_published
+from slotflow.plans.schemas import PUBLISHED, as_published
 from slotflow.sources.exports import decode_exports
 from slotflow.sources.folders import output_folder
 from slotflow.sources.landing import LAYOUTS, landing_tables
@@ -21,6 +21,7 @@ from slotflow.streaming.inbox import BatchTags, Inbox, append_once, backfill
 from slotflow.streaming.memory import Recalled, remember
 
 _SOURCE = "court_usage"
+_BY_MONTH = by_month("reservation_date")
 
 
 def start_booking_exports(inbox: Inbox, target_dir: str) -> StreamingQuery:
@@ -45,7 +46,7 @@ def stream_booking_exports(spark: SparkSession, source_dir: str, target_dir: str
 
 def _touched_court_days(inbox: Inbox, memory_dir: str, readable: DataFrame) -> Recalled:
     """Remember a batch's bookings, with the values that rank rivals, and recall all those of its court-days."""
-    memory = StoredTable(inbox.spark, memory_dir, partition_by=by_month("reservation_date"))
+    memory = StoredTable(inbox.spark, memory_dir, partition_by=_BY_MONTH)
     return remember(memory, courts.resolve_rivals(readable), courts.COURT_DAY)
 
 
@@ -58,7 +59,8 @@ def start_reservations(inbox: Inbox, target_dir: str) -> StreamingQuery:
         append_once(quarantine, staging.unreadable_bookings(batch))
         touched = _touched_court_days(inbox, f"{target_dir}/memory/{name}", staging.readable_bookings(batch))
         winners = as_published(courts.reservations(courts.bookings(touched.rows)), name)
-        load_delete_insert(open_table(inbox.spark, target_dir, name), winners, ["reservation_id"])
+        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, _BY_MONTH)
+        load_delete_insert(table, winners, ["reservation_id"])
 
     return inbox.start(inbox.stream(_SOURCE), upsert, f"{target_dir}/checkpoints/{name}")
 

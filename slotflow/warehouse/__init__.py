@@ -1 +1 @@
-"""Building, refreshing and reviewing the whole star schema in a warehouse folder."""
+"""Building and refreshing the whole star schema in a warehouse folder, and trying out changes to it."""

@@ -83,6 +83,13 @@ class Build:
             raise DataTestError(errors_in(self.outcomes), skipped)
         return built
 
+    def run_untested(self, only: Sequence[str] | None = None) -> list[str]:
+        """Store only the tables, for a run that another follows at once; return their names."""
+        tables = _with_prerequisites(only)
+        for wave in in_waves(tables):
+            self.store(wave)
+        return tables
+
     def store(self, tables: Sequence[str]) -> None:
         """Write tables that do not depend on each other, side by side."""
         self.club = self.club.using(side_by_side(self.club.spark, self._write, tables))

@@ -1,7 +1,6 @@
 """How the four large facts and the member history are kept current between full builds."""
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +21,6 @@ from slotflow.plans.schemas import PUBLISHED
 from slotflow.sources.tables import StoredTable
 
 
-# For each staged relation that is loaded by date: its raw source, and the column there that starts with the date.
-_RAW_DATES = {"readable_bookings": ("court_usage", "startdatum"), "stg_weather": ("weather_data", "datetime")}
-
-
-def _staged_since(club: Club, name: str, day: date | None) -> DataFrame:
-    """A staged relation from a day on.
-
-    ISO dates sort as text, so the bound is put on the raw column. There it reaches the Parquet scan, and the
-    row groups of earlier years are neither read nor parsed.
-    """
-    if day is None:
-        return club[name]
-    source, column = _RAW_DATES[name]
-    return club.using({source: club[source].where(F.col(column) >= day.isoformat())})[name]
-
-
 def _recent_days(club: Club, table: StoredTable, with_weather: bool = False) -> Club:
     """The club, cut down to the days that a court statistic has yet to load or restate.
 
@@ -51,13 +34,14 @@ def _recent_days(club: Club, table: StoredTable, with_weather: bool = False) ->
         inputs = {"fct_court_usage": club["fct_court_usage"].where(is_recent)}
     else:
         inputs = {
-            "readable_bookings": _staged_since(club, "readable_bookings", since),
+            "readable_bookings": club.dated_from("court_usage", since)["readable_bookings"],
             "court_days": club["court_days"].where(is_recent),
         }
     recent = {name: newer_than_stored(table, rows, *cursor) for name, rows in inputs.items()}
     if with_weather:
-        readings = _staged_since(club, "stg_weather", since).selectExpr("*", "date(datetime) AS reservation_date")
-        recent["stg_weather"] = newer_than_stored(table, readings, *cursor).drop("reservation_date")
+        readings = club.dated_from("weather_data", since)["stg_weather"]
+        dated = readings.withColumn("reservation_date", F.to_date("datetime"))
+        recent["stg_weather"] = newer_than_stored(table, dated, *cursor).drop("reservation_date")
     return club.using(recent)
 
 
@@ -67,7 +51,7 @@ def _append_weather(club: Club, table: StoredTable) -> None:
 
     cursor = ("venue_id", "datetime")
     since = lowest_mark(table, club["weather_data"], *cursor)
-    load_append(table, _staged_since(club, "stg_weather", since), *cursor, observations)
+    load_append(table, club.dated_from("weather_data", since)["stg_weather"], *cursor, observations)
 
 
 def _replace_daily_stats(club: Club, table: StoredTable) -> None:
@@ -82,8 +66,8 @@ def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
 
 def _reload_event_months(club: Club, table: StoredTable) -> None:
     first, end = months_to_reload(table, club.config.start_date, club.config.lookback_months, club.config.as_of)
-    recent = club.using({"readable_bookings": _staged_since(club, "readable_bookings", first)})
-    load_microbatch(table, recent["fct_reservation_events"], "reservation_date", (first, end))
+    events = club.dated_from("court_usage", first)["fct_reservation_events"]
+    load_microbatch(table, events, "reservation_date", (first, end))
 
 
 def extend_member_history(club: Club, table: StoredTable) -> DataFrame:

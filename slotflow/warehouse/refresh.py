@@ -66,12 +66,14 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Load the four large facts incrementally, extend the member history and replace the other tables.
 
-    Returns the row and key counts of the published tables and the history. See ``Build.run`` for ``strict``.
+    The data tests follow the last run or, if ``strict`` (see ``Build.run``), are part of every run. Returns the
+    row and key counts of the published tables and the history.
     """
     target_dir, built = output_folder(spark, target_dir), set()
-    for run in runs:
+    for number, run in enumerate(runs, 1):
         mode = Mode.FULL_REFRESH if run.full_refresh else Mode.INCREMENTAL
-        built.update(Build(run.club(spark, source_dir, config), target_dir, mode, run.run_id).run(run.only, strict))
+        build = Build(run.club(spark, source_dir, config), target_dir, mode, run.run_id)
+        built.update(build.run(run.only, strict) if strict or number == len(runs) else build.run_untested(run.only))
     return table_counts(spark, target_dir, (name for name in (*PUBLISHED, MEMBER_HISTORY) if name in built))
 
 

@@ -1,6 +1,7 @@
 """The shapes of physical plans that the jobs rely on to scale."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -59,6 +60,11 @@ def test_only_the_needed_raw_columns_are_read(club, name, columns):
     assert len(scanned.split(",")) == columns
 
 
+def test_a_date_bound_reaches_the_parquet_scan(club):
+    plan = _plan(club.dated_from("court_usage", date(2023, 5, 1))["booking_times"])
+    assert "GreaterThanOrEqual(startdatum,2023-05-01)" in plan
+
+
 @pytest.mark.parametrize(
     "join",
     [

@@ -47,6 +47,13 @@ def test_replacing_keeps_the_earlier_version_readable(spark, table, source):
     assert not any(superseded in file for file in table.read().inputFiles())
 
 
+def test_the_newest_version_is_found(spark, table, source):
+    load = table.stage(source)
+    for version in range(2, 20):
+        table.commit(load, replacing=table.partitions)
+        assert StoredTable(spark, table.path).version == version
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, source):
     failing = source.repartition(2).withColumn("value", F.expr("IF(site = 2, raise_error('disk full'), value)"))
     with pytest.raises(Exception, match="disk full"):
@@ -80,6 +87,15 @@ def test_drift_is_refused(spark, table, source, columns):
     assert not table.superseded_loads()
 
 
+def test_a_load_in_other_partitions_is_refused(spark, table, source):
+    by_site = StoredTable(spark, table.path, partition_by="'site: ' || site")
+    with pytest.raises(ValueError, match="other partitions"):
+        incremental.load_merge(by_site, source, KEY)
+    by_site.replace(source)
+    incremental.load_merge(by_site, source, KEY)
+    assert_rows(read_table(spark, table.path, partitions=["site: 2"]), SOURCE[3:])
+
+
 def test_append_takes_only_rows_above_each_groups_mark(table, source):
     files = set(table.read().inputFiles())
     for _ in range(2):
