@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
-from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys
+from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, splittable
+from slotflow.sources.folders import materialize
 from slotflow.sources.tables import Load, StoredTable
 
 
@@ -20,49 +21,48 @@ class DuplicateKeyError(ValueError):
     """A batch to be merged holds a key more than once."""
 
 
-def newer_than_stored(
-    table: StoredTable, rows: DataFrame, group: str, cursor: str, lookback_days: int = 0
-) -> DataFrame:
-    """The rows whose cursor is strictly above their group's greatest stored one, less the lookback.
+class Marks:
+    """How far a stored table is loaded: the greatest ``cursor`` value of each group, less a lookback.
 
-    Each group has its own mark, so that one that lags or joins later loses nothing. A group with nothing
-    stored keeps all its rows.
+    Each group has its own mark, so that one that lags or joins later loses nothing.
     """
-    if table.is_empty:
-        return rows
-    marked = _with_mark(table, rows, group, cursor, lookback_days)
-    return marked.where(f"_mark IS NULL OR `{cursor}` > _mark").select(*rows.columns)
 
+    def __init__(self, table: StoredTable, group: str, cursor: str, lookback_days: int = 0) -> None:
+        self.group, self.cursor = group, cursor
+        mark = F.expr(f"max(`{cursor}`) - INTERVAL {lookback_days} DAYS").alias("_mark")
+        # Stored, the marks have a known size, and Spark shuffles nothing to meet them while they are few.
+        self._marks = None if table.is_empty else materialize(table.read().groupBy(group).agg(mark))
 
-def lowest_mark(table: StoredTable, rows: DataFrame, group: str, cursor: str, lookback_days: int = 0) -> date | None:
-    """A day before which ``newer_than_stored`` keeps nothing of these rows' groups; ``None`` if one is new.
+    def newer(self, rows: DataFrame) -> DataFrame:
+        """The rows strictly above their group's mark. A group with nothing stored keeps all its rows."""
+        if self._marks is None:
+            return rows
+        above = self._with_mark(rows).where(f"_mark IS NULL OR `{self.cursor}` > _mark")
+        return splittable(above.select(*rows.columns))
 
-    Unlike the marks themselves, this one value can be pushed into a scan. Only the group column is read.
-    """
-    if table.is_empty:
-        return None
-    marked = _with_mark(table, rows.select(group).distinct(), group, cursor, lookback_days)
-    return marked.selectExpr("IF(every(_mark IS NOT NULL), date(min(_mark)), NULL)").first()[0]
+    def lowest(self, rows: DataFrame) -> date | None:
+        """A day before which ``newer`` keeps nothing of these rows' groups; ``None`` if one of them is new.
 
+        Unlike the marks themselves, this one value can be pushed into a scan. Only the group column is read.
+        """
+        if self._marks is None:
+            return None
+        groups = self._with_mark(rows.select(self.group).distinct())
+        return groups.selectExpr("IF(every(_mark IS NOT NULL), date(min(_mark)), NULL)").first()[0]
 
-def _with_mark(table: StoredTable, rows: DataFrame, group: str, cursor: str, lookback_days: int) -> DataFrame:
-    mark = F.expr(f"max(`{cursor}`) - INTERVAL {lookback_days} DAYS").alias("_mark")
-    return enrich_lookup(rows, table.read().groupBy(group).agg(mark), [group], ["_mark"])
+    def _with_mark(self, rows: DataFrame) -> DataFrame:
+        return enrich_lookup(rows, self._marks, [self.group], ["_mark"])
 
 
 def load_append(
-    table: StoredTable,
-    source: DataFrame,
-    group: str,
-    cursor: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    table: StoredTable, source: DataFrame, marks: Marks, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> None:
     """Add the rows above their group's mark, and never touch a stored one.
 
     Rows without a cursor are left out: no later run could tell whether they were already stored. Costly steps
     such as deduplication go in ``finish``, which sees only the new rows.
     """
-    table.append(finish(newer_than_stored(table, source.where(F.col(cursor).isNotNull()), group, cursor)))
+    table.append(finish(marks.newer(source.where(F.col(marks.cursor).isNotNull()))))
 
 
 def load_delete_insert(

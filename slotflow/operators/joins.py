@@ -15,14 +15,14 @@ from slotflow.operators.dedup import dedup_earliest
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def splittable(side: DataFrame) -> DataFrame:
-    """Prepare the one-row-per-key side of a join, so that Spark can split the other side's hot keys.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Make the planner forget how rows are partitioned, so that it can split the hot keys of a join beside them.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. A side that was just grouped
-    or deduplicated by the join key needs none, which silently turns the splitting off. ``coalesce`` to an
-    unlimited number moves no row, but makes the planner forget that partitioning.
+    Spark silently leaves a skewed join whole if it shares its partitioning with a neighbour: a side that was just
+    grouped or deduplicated by the join key, or a next step that is. Wrap that side, or the join's result.
+    ``coalesce`` to an unlimited number has this effect without moving a row.
     """
-    return side.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def enrich_lookup(

@@ -25,5 +25,4 @@ def remember(memory: StoredTable, batch: DataFrame, group: Sequence[str]) -> Rec
     added = memory.stage(batch)
     memory.commit(added)
     groups = memory.scan(added).select(*group).distinct()
-    # A next step that relied on the join's partitioning would keep Spark from splitting a hot group.
     return Recalled(groups, splittable(keep_known_keys(memory.read(added.folders), groups, group)))

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from slotflow.operators.history import snapshot_scd2
 from slotflow.operators.incremental import (
+    Marks,
     load_append,
     load_delete_insert,
     load_merge,
     load_microbatch,
-    lowest_mark,
     months_to_reload,
-    newer_than_stored,
 )
 from slotflow.plans.club import Club
 from slotflow.plans.dimensions import TRACKED_MEMBER_COLUMNS
@@ -27,8 +26,8 @@ def _recent_days(club: Club, table: StoredTable, with_weather: bool = False) ->
     No day depends on another, so the cut is made before the deduplication and the timeline, and neither
     shuffles the past. A timeline that this build has already stored is cut instead.
     """
-    cursor = ("venue_id", "reservation_date", club.config.lookback_days)
-    since = lowest_mark(table, club["court_usage"], *cursor)
+    marks = Marks(table, "venue_id", "reservation_date", club.config.lookback_days)
+    since = marks.lowest(club["court_usage"])
     is_recent = F.col("reservation_date") >= since if since else F.lit(True)
     if club.is_given("fct_court_usage"):
         inputs = {"fct_court_usage": club["fct_court_usage"].where(is_recent)}
@@ -37,11 +36,11 @@ def _recent_days(club: Club, table: StoredTable, with_weather: bool = False) ->
             "readable_bookings": club.dated_from("court_usage", since)["readable_bookings"],
             "court_days": club["court_days"].where(is_recent),
         }
-    recent = {name: newer_than_stored(table, rows, *cursor) for name, rows in inputs.items()}
+    recent = {name: marks.newer(rows) for name, rows in inputs.items()}
     if with_weather:
         readings = club.dated_from("weather_data", since)["stg_weather"]
         dated = readings.withColumn("reservation_date", F.to_date("datetime"))
-        recent["stg_weather"] = newer_than_stored(table, dated, *cursor).drop("reservation_date")
+        recent["stg_weather"] = marks.newer(dated).drop("reservation_date")
     return club.using(recent)
 
 
@@ -49,9 +48,9 @@ def _append_weather(club: Club, table: StoredTable) -> None:
     def observations(readings: DataFrame) -> DataFrame:
         return club.using({"stg_weather": readings})["fct_weather"]
 
-    cursor = ("venue_id", "datetime")
-    since = lowest_mark(table, club["weather_data"], *cursor)
-    load_append(table, club.dated_from("weather_data", since)["stg_weather"], *cursor, observations)
+    marks = Marks(table, "venue_id", "datetime")
+    recent = club.dated_from("weather_data", marks.lowest(club["weather_data"]))
+    load_append(table, recent["stg_weather"], marks, observations)
 
 
 def _replace_daily_stats(club: Club, table: StoredTable) -> None:

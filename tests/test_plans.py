@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from slotflow import Club
 from slotflow.operators import joins
 from slotflow.operators.dedup import dedup_stable
+from slotflow.operators.incremental import Marks
 from slotflow.plans.graph import MODELS
+from slotflow.sources.tables import StoredTable
 
 
 def _plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _plan_once_run(rows: DataFrame) -> str:
+    summary = rows.agg(*map(F.max, rows.columns))
+    summary.collect()
+    return _plan(summary)
+
+
 @pytest.fixture(scope="module")
 def cluster(spark):
     """A session that plans as it would for large tables: nothing is broadcast, and small skew counts."""
@@ -30,6 +38,11 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def lopsided(cluster) -> DataFrame:
+    return cluster.range(0, 120_000, 1, 8).selectExpr("xxhash64(id) AS fact", "IF(id % 3 = 0, 1, id) AS key")
+
+
 @pytest.fixture(scope="module")
 def club(cluster, sample_dir) -> Club:
     return Club(cluster, sample_dir)
@@ -73,10 +86,14 @@ def test_a_date_bound_reaches_the_parquet_scan(club):
         lambda facts, dimension: joins.drop_known_keys(facts, dimension, ["key"]),
     ],
 )
-def test_a_key_with_a_third_of_the_rows_is_split(cluster, join):
-    facts = cluster.range(0, 120_000, 1, 8).selectExpr("xxhash64(id) AS fact", "IF(id % 3 = 0, 1, id) AS key")
+def test_a_key_with_a_third_of_the_rows_is_split(cluster, lopsided, join):
     dimension = dedup_stable(cluster.range(2000).selectExpr("id div 2 AS key", "id AS value"), ["key"])
-    joined = join(facts, dimension)
-    summary = joined.agg(*map(F.max, joined.columns))
-    summary.collect()
-    assert "skew=true" in _plan(summary)
+    assert "skew=true" in _plan_once_run(join(lopsided, dimension))
+
+
+def test_a_hot_group_is_split_on_its_way_from_the_marks_to_a_deduplication(cluster, lopsided, target_dir):
+    dated = lopsided.withColumn("day", F.lit(date(2023, 6, 15)))
+    table = StoredTable(cluster, target_dir)
+    table.replace(dated.where("key < 9"))
+    recent = Marks(table, "key", "day", lookback_days=1).newer(dated)
+    assert "skew=true" in _plan_once_run(dedup_stable(recent, ["key", "fact"]))

@@ -75,7 +75,7 @@ def test_drift_is_refused(spark, table, source, columns):
     drifted = source.selectExpr(*columns)
     writes = [
         lambda: StoredTable(spark, table.path, COLUMNS).replace(drifted),
-        lambda: incremental.load_append(table, drifted, *KEY),
+        lambda: incremental.load_append(table, drifted, incremental.Marks(table, *KEY)),
         lambda: incremental.load_delete_insert(table, drifted, KEY),
         lambda: incremental.load_merge(table, drifted, KEY),
         lambda: incremental.load_microbatch(table, drifted, "day", (date(2023, 1, 1), JUNE_1)),
@@ -99,7 +99,7 @@ def test_a_load_in_other_partitions_is_refused(spark, table, source):
 def test_append_takes_only_rows_above_each_groups_mark(table, source):
     files = set(table.read().inputFiles())
     for _ in range(2):
-        incremental.load_append(table, source, *KEY)
+        incremental.load_append(table, source, incremental.Marks(table, *KEY))
         assert_rows(table.read(), [*STORED, (1, JUNE_3, "new"), (2, FEBRUARY, "new")])
     assert files < set(table.read().inputFiles())
 
@@ -108,20 +108,21 @@ def test_append_takes_only_rows_above_each_groups_mark(table, source):
 def test_a_lookback_restates_days_and_leaves_other_months_untouched(table, source, load):
     april = table.read(["2023-04-01"]).inputFiles()
     for _ in range(2):
-        load(table, incremental.newer_than_stored(table, source, *KEY, lookback_days=1), KEY)
+        load(table, incremental.Marks(table, *KEY, lookback_days=1).newer(source), KEY)
         assert_rows(table.read(), STORED[:2] + SOURCE[1:])
     assert table.read(["2023-04-01"]).inputFiles() == april
 
 
 def test_a_month_that_only_gains_rows_is_not_rewritten(table, source):
     files = set(table.read().inputFiles())
-    incremental.load_merge(table, incremental.newer_than_stored(table, source, *KEY), KEY)
+    incremental.load_merge(table, incremental.Marks(table, *KEY).newer(source), KEY)
     assert files < set(table.read().inputFiles())
 
 
 def test_there_is_no_lowest_mark_while_a_group_is_new(table, source):
-    assert incremental.lowest_mark(table, source.where("site = 1"), *KEY, lookback_days=1) == JUNE_1
-    assert incremental.lowest_mark(table, source, *KEY) is None
+    marks = incremental.Marks(table, *KEY, lookback_days=1)
+    assert marks.lowest(source.where("site = 1")) == JUNE_1
+    assert marks.lowest(source) is None
 
 
 def test_null_keys_are_replaced_like_any_other(spark, table):
@@ -145,5 +146,5 @@ def test_microbatch_empties_a_recent_month_and_ignores_old_and_future_ones(spark
 
 def test_an_empty_table_loads_everything(table, source):
     table.replace(source.limit(0))
-    incremental.load_append(table, source, *KEY)
+    incremental.load_append(table, source, incremental.Marks(table, *KEY))
     assert_rows(table.read(), SOURCE)
