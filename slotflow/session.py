@@ -15,6 +15,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next operator then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 partitions Spark reports only average block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Timelines and partitioned writes do much work per shuffled byte, so keep small shuffles on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A build compiles more stages than the default cache holds, and a refresh or a stream repeats them.

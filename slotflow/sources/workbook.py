@@ -5,11 +5,17 @@ This module is sent to the executors with the job, so it imports only the standa
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from functools import partial
 from string import ascii_uppercase
 from xml.etree import ElementTree
 
+# The standard's numbered formats that show a date (14-17), a time (18-21) or both (22).
+_BUILT_IN_FORMATS = {str(number): "d" if number < 18 else "h" if number < 22 else "d h" for number in range(14, 23)}
 _MOST_COLUMNS = 16_384
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 
@@ -20,8 +26,8 @@ def first_sheet(content: bytes) -> list[list[str]] | None:
         with zipfile.ZipFile(io.BytesIO(content)) as book:
             sheet = ElementTree.fromstring(book.read(_first_sheet_part(book)))
             namespace = sheet.tag.removesuffix("worksheet")
-            shared = _shared_texts(book, namespace)
-        rows = [cells for row in sheet.iter(f"{namespace}row") if (cells := _cells(row, namespace, shared))]
+            shared, dates = _shared_texts(book, namespace), _date_styles(book)
+        rows = [cells for row in sheet.iter(f"{namespace}row") if (cells := _cells(row, namespace, shared, dates))]
     except _DAMAGE:
         return None
     width = max(rows[0]) + 1 if rows else 0
@@ -43,12 +49,35 @@ def _shared_texts(book: zipfile.ZipFile, namespace: str) -> list[str]:
     return [_text(item, namespace) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
 
 
+def _date_styles(book: zipfile.ZipFile) -> dict[str, Callable[[str], str]]:
+    """How to write out the cells of each style that shows a date or time, which is stored as a number of days."""
+    if "xl/styles.xml" not in book.namelist():
+        return {}
+    styles = ElementTree.fromstring(book.read("xl/styles.xml"))
+    codes = _BUILT_IN_FORMATS | {f.get("numFmtId"): f.attrib["formatCode"] for f in styles.iterfind("{*}numFmts/*")}
+    is_from_1904 = re.search(rb'date1904="(1|true)"', book.read("xl/workbook.xml"))
+    day_zero = datetime(1904, 1, 1) if is_from_1904 else datetime(1899, 12, 30)
+
+    def written(pattern: str, days: str) -> str:
+        try:
+            return (day_zero + timedelta(seconds=round(float(days) * 86_400))).strftime(pattern)
+        except (ValueError, OverflowError):
+            return days
+
+    writers = {}
+    for index, style in enumerate(styles.iterfind("{*}cellXfs/*")):
+        letters = set(re.sub(r'".*?"|\[.*?\]|\\.', "", codes.get(style.get("numFmtId"), "").lower()))
+        if shown := [part for marks, part in (("dy", "%Y-%m-%d"), ("hs", "%H:%M:%S")) if letters.intersection(marks)]:
+            writers[str(index)] = partial(written, " ".join(shown))
+    return writers
+
+
 def _text(item: ElementTree.Element, namespace: str) -> str:
     """Plain text, or the runs of formatted text put together."""
     return "".join(part.findtext(f"{namespace}t", "") for part in item.findall(f"{namespace}r") or [item])
 
 
-def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> dict[int, str]:
+def _cells(row: ElementTree.Element, namespace: str, shared: list[str], dates: dict[str, Callable]) -> dict[int, str]:
     """Values by column. Empty cells are left out of a sheet, so a cell's place comes from its address."""
     cells, column = {}, -1
     for cell in row.iter(f"{namespace}c"):
@@ -57,7 +86,8 @@ def _cells(row: ElementTree.Element, namespace: str, shared: list[str]) -> dict[
         if kind == "inlineStr":
             cells[column] = "".join(_text(item, namespace) for item in cell.iter(f"{namespace}is"))
         elif value := cell.findtext(f"{namespace}v"):
-            cells[column] = shared[int(value)] if kind == "s" else value
+            as_date = dates.get(cell.get("s")) if kind in (None, "n") else None
+            cells[column] = shared[int(value)] if kind == "s" else as_date(value) if as_date else value
     return cells
 
 

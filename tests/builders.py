@@ -14,6 +14,7 @@ from slotflow.operators.frames import parse_schema
 from slotflow.sources.schemas import RAW_TABLES
 
 LANDED = datetime(2023, 6, 15, 23, 30)
+_STYLES = ["general", "date", "time", "timestamp", "red days"]
 
 
 def write_raw(path: Path, source: str, rows: list[dict]) -> None:
@@ -51,12 +52,17 @@ def export_file(path: str, source: str, content: str | bytes, **more) -> dict:
 
 
 def workbook(rows: list[list], shared: bool = True) -> bytes:
-    """A workbook whose first tab holds the rows but is stored second. ``None`` is a cell that is left out."""
+    """A workbook whose first tab holds the rows but is stored second.
+
+    ``None`` is a cell that is left out, and a pair is a number with one of the ``_STYLES``.
+    """
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     texts: list[str] = []
 
     def cell(address: str, value) -> str:
+        if isinstance(value, tuple):
+            return f'<c r="{address}" s="{_STYLES.index(value[1])}"><v>{value[0]}</v></c>'
         if not isinstance(value, str):
             return f'<c r="{address}"><v>{value}</v></c>'
         if not shared:
@@ -73,6 +79,10 @@ def workbook(rows: list[list], shared: bool = True) -> bytes:
         '<sheet name="Notes" r:id="a"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="a" Target="worksheets/sheet1.xml"/>'
         '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="dd\\-mm\\-yyyy hh:mm"/>'
+        '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts><cellXfs>'
+        + "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 20, 164, 165))
+        + "</cellXfs></styleSheet>",
         "xl/worksheets/sheet1.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>",
     }

@@ -101,6 +101,11 @@ def test_first_tab_of_a_workbook_is_read_back(shared):
     assert first_sheet(workbook(rows, shared)) == [["A", "", "C"], [" <x> & é\n", "1.5", ""], ["", "", "c"]]
 
 
+def test_numbers_shown_as_dates_and_times_are_written_out():
+    cells = [(45092, "date"), (0.3958333333, "time"), (45092.375, "timestamp"), (1.5, "red days"), (1e9, "date")]
+    assert first_sheet(workbook([cells])) == [["2023-06-15", "09:30:00", "2023-06-15 09:00:00", "1.5", "1000000000.0"]]
+
+
 def test_a_damaged_workbook_is_read_or_refused_but_never_raises():
     book = workbook([["A"], ["b"]])
     assert all(first_sheet(book[:length]) is None for length in range(len(book)))
