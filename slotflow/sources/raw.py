@@ -23,10 +23,13 @@ def scan_source(spark: SparkSession, source_dir: str, name: str, loaded_through:
         files = scan_source(spark, source_dir, "export_files", loaded_through).where(F.col("source_name") == name)
         records = decode_exports(files.select("content"), ExportLayout(RAW_DUMPS[name], null_tokens=("",)))
         return records.where(F.col("outcome") == LOADED).select(*schema.names)
-    if Folder(spark, source_dir).has(f"{name}.parquet"):
+    folder = Folder(spark, source_dir)
+    if folder.has(f"{name}.parquet"):
         rows = spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
-    else:
+    elif folder.has(name):
         rows = read_table(spark, f"{source_dir}/{name}").select(*schema.names)
+    else:
+        raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor a landed table {name}")
     if loaded_through:
         rows = rows.where(F.col("loaded_at") < local_timestamp(loaded_through + timedelta(days=1)))
     return rows

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import cached
 from slotflow.operators.incremental import load_delete_insert
+from slotflow.operators.joins import drop_known_keys, keep_known_keys
 from slotflow.plans import courts, staging
 from slotflow.plans.publish import open_table
 from slotflow.plans.schemas import PUBLISHED, as_published
@@ -44,27 +45,33 @@ def stream_booking_exports(spark: SparkSession, source_dir: str, target_dir: str
     return read_table(spark, f"{target_dir}/ledger/{_SOURCE}").drop("dropped_columns")
 
 
-def _touched_court_days(inbox: Inbox, memory_dir: str, readable: DataFrame) -> Recalled:
-    """Remember a batch's bookings, with the values that rank rivals, and recall all those of its court-days."""
-    memory = StoredTable(inbox.spark, memory_dir, partition_by=_BY_MONTH)
-    return remember(memory, courts.resolve_rivals(readable), courts.COURT_DAY)
+def start_reservations(inbox: Inbox, target_dir: str, partition_by: str = _BY_MONTH) -> StreamingQuery:
+    """Keep ``fct_reservations`` current. A later rival replaces a stored booking only if it ranks first.
 
-
-def start_reservations(inbox: Inbox, target_dir: str) -> StreamingQuery:
-    """Keep ``fct_reservations`` current. A later rival replaces a stored booking only if it ranks first."""
+    The published columns are too few to rank rivals, so the staged rows are remembered too. A new booking is
+    appended, however late, and a repeat changes nothing. Only a booking whose values change has its partition
+    rewritten; where a month is too much for that, pass ``partition_by="reservation_date"``.
+    """
     name = "fct_reservations"
 
     def upsert(batch: DataFrame, tags: BatchTags) -> None:
         quarantine = open_table(inbox.spark, target_dir, "unreadable_bookings", tags)
         append_once(quarantine, staging.unreadable_bookings(batch))
-        touched = _touched_court_days(inbox, f"{target_dir}/memory/{name}", staging.readable_bookings(batch))
+        memory = StoredTable(inbox.spark, f"{target_dir}/memory/{name}", partition_by=partition_by)
+        touched = remember(memory, courts.resolve_rivals(staging.readable_bookings(batch)), courts.BOOKING_KEY)
         winners = as_published(courts.reservations(courts.bookings(touched.rows)), name)
-        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, _BY_MONTH)
-        load_delete_insert(table, winners, ["reservation_id"])
+        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, partition_by)
+        changed = drop_known_keys(winners, _stored_for(table, touched), winners.columns)
+        load_delete_insert(table, changed, ["reservation_id"])
 
     return inbox.start(inbox.stream(_SOURCE), upsert, f"{target_dir}/checkpoints/{name}")
 
 
+def _stored_for(table: StoredTable, touched: Recalled) -> DataFrame:
+    ids = touched.groups.select(courts.reservation_id().alias("reservation_id"))
+    return keep_known_keys(table.read(touched.partitions), ids, ["reservation_id"])
+
+
 def stream_reservations(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the raw bookings into ``fct_reservations``, and return the table."""
     target_dir = output_folder(spark, target_dir)
@@ -72,17 +79,21 @@ def stream_reservations(spark: SparkSession, source_dir: str, target_dir: str |
     return read_table(spark, f"{target_dir}/fct_reservations")
 
 
-def start_daily_court_stats(inbox: Inbox, target_dir: str, config: ClubConfig = DEFAULTS) -> StreamingQuery:
+def start_daily_court_stats(
+    inbox: Inbox, target_dir: str, config: ClubConfig = DEFAULTS, partition_by: str = _BY_MONTH
+) -> StreamingQuery:
     """Keep ``fct_daily_court_stats`` right for every court-day that has had a booking, however late."""
     name = "fct_daily_court_stats"
 
     def restate(batch: DataFrame, _: BatchTags) -> None:
-        touched = _touched_court_days(inbox, f"{target_dir}/memory/{name}", batch)
+        memory = StoredTable(inbox.spark, f"{target_dir}/memory/{name}", partition_by=partition_by)
+        touched = remember(memory, courts.resolve_rivals(batch), courts.COURT_DAY)
         bookings, grid = courts.bookings(touched.rows), touched.groups.where(courts.is_on_grid(config))
         slots = courts.slots(bookings, grid, hours=config.hours, winter_breaks=config.winter_breaks)
         stats = as_published(courts.daily_utilization(slots, booked_types=config.booked_types), name)
+        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, partition_by)
         # A day off the grid loses its row if a late rival displaces its only usable booking.
-        load_delete_insert(open_table(inbox.spark, target_dir, name), stats, courts.COURT_DAY, restated=touched.groups)
+        load_delete_insert(table, stats, courts.COURT_DAY, restated=touched.groups)
 
     return inbox.start(staging.readable_bookings(inbox.stream(_SOURCE)), restate, f"{target_dir}/checkpoints/{name}")
 

@@ -10,9 +10,10 @@ from slotflow.sources.tables import StoredTable
 
 
 class Recalled(NamedTuple):
-    """The distinct ``groups`` that a batch touches, and all their ``rows`` so far."""
+    """The distinct ``groups`` that a batch touches, the ``partitions`` they lie in, and all their ``rows``."""
 
     groups: DataFrame
+    partitions: list[str]
     rows: DataFrame
 
 
@@ -25,4 +26,5 @@ def remember(memory: StoredTable, batch: DataFrame, group: Sequence[str]) -> Rec
     added = memory.stage(batch)
     memory.commit(added)
     groups = memory.scan(added).select(*group).distinct()
-    return Recalled(groups, splittable(keep_known_keys(memory.read(added.folders), groups, group)))
+    rows = splittable(keep_known_keys(memory.read(added.folders), groups, group))
+    return Recalled(groups, list(added.folders), rows)

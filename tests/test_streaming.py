@@ -89,6 +89,18 @@ def test_a_late_rival_can_take_away_a_day_off_the_grid(spark, tmp_path, target_d
         assert_rows(read_table(spark, f"{target_dir}/fct_daily_court_stats").select("reservation_date"), days)
 
 
+def test_repeats_losing_rivals_and_new_bookings_rewrite_nothing(spark, tmp_path, target_dir):
+    inbox, first = Inbox(spark, str(tmp_path / "inbox")), booking("09:00", "10:00")
+    files = []
+    for number, rows in enumerate([[first], [first, booking("09:00", "11:00"), booking("12:00", "13:00")]]):
+        write_raw(tmp_path / "inbox/court_usage" / f"{number}.parquet", "court_usage", rows)
+        bookings.start_reservations(inbox, target_dir, partition_by="reservation_date").awaitTermination()
+        stored = read_table(spark, f"{target_dir}/fct_reservations")
+        files.append(set(stored.inputFiles()))
+    assert_rows(stored.select("end_time"), [("10:00:00",), ("13:00:00",)])
+    assert files[0] < files[1]
+
+
 def test_repeating_a_backfill_adds_nothing(spark, awkward_dir, target_dir):
     for _ in range(2):
         lines = finance.stream_invoice_lines(spark, awkward_dir, target_dir)
