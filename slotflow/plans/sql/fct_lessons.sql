@@ -1,5 +1,6 @@
 SELECT
-    lesson_id, lesson_date, start_time, hour(try_cast(start_time AS TIME))::INT AS start_hour,
+    lesson_id, lesson_date, start_time,
+    CASE WHEN start_time SIMILAR TO '([01]\d|2[0-3])(:[0-5]\d){2}' THEN start_time[:2]::INT END AS start_hour,
     dayofweek(lesson_date)::INT AS day_of_week, strftime(lesson_date, '%a') AS day_of_week_name,
     isodow(lesson_date) > 5 AS is_weekend, duration_minutes, lesson_type, skill_level, price, status,
     status = 'Cancelled' AS is_cancelled, court_id, court_number,

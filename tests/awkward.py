@@ -117,7 +117,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     activity = {
         "court_id": [None, "", "COURT-3", "COURT-10", "COURT-X"],
-        "start_time": [None, "09:00:00", "09:00:30", "09:30:00", "10:00:00", "23:30:00"],
+        "start_time": [None, "09:00:00", "09:00:30", "09:30:00", "10:00:00", "23:30:00", "24:00:00", "9:00"],
         "duration_minutes": [*COUNTS, 30, 30, 60, 60],
     }
     tournaments = [None, "T1", "T1", "T2", "T3", "T9"]
