@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -13,17 +13,33 @@ from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.jobs import JOBS
-from slotflow.plans.publish import open_table
+from slotflow.plans.club import Club
 from slotflow.quality.report import DataTestError, has_errors, quality_report
 from slotflow.session import get_session
 from slotflow.sources.landing import LAYOUTS, land_exports
-from slotflow.sources.tables import read_table
+from slotflow.sources.tables import read_table, tables_under
+from slotflow.streaming import bookings, finance, members, weather
+from slotflow.streaming.inbox import Inbox
 from slotflow.warehouse.build import STORED, build_warehouse, register_views
 from slotflow.warehouse.changes import FAILED, try_changes
 from slotflow.warehouse.refresh import Run, refresh_warehouse
 
 _ROWS_SHOWN = 50
 
+_STREAMS = {
+    "booking_exports": bookings.start_booking_exports,
+    "reservations": bookings.start_reservations,
+    "daily_court_stats": bookings.start_daily_court_stats,
+    "rain_spells": weather.start_rain_spells,
+    "member_changes": members.start_member_changes,
+    "invoice_lines": finance.start_invoice_lines,
+    "shop_revenue": finance.start_shop_revenue,
+}
+
+
+def _accepted_by(function: Callable, **options: object) -> dict[str, object]:
+    return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
+
 
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
@@ -62,9 +78,8 @@ def _test(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) ->
 
 def _run(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
     job = JOBS[args.job]
-    options = {"target_dir": args.target_dir, "config": config}
-    accepted = {name: value for name, value in options.items() if name in inspect.signature(job).parameters}
-    result = job(spark, args.source_dir, **accepted)
+    options = _accepted_by(job, target_dir=args.target_dir, config=config, runs=[Run(config.as_of)])
+    result = job(spark, args.source_dir, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -72,6 +87,15 @@ def _run(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> i
     return 0
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
+    start = _STREAMS[args.stream]
+    options = _accepted_by(start, config=config)
+    if start is finance.start_shop_revenue:
+        options["products"] = Club(spark, args.source_dir or args.inbox_dir)["dim_products"]
+    start(Inbox(spark, args.inbox_dir, args.every, args.max_files), args.target_dir, **options).awaitTermination()
+    return 0
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
     register_views(spark, args.target_dir)
     _show(spark.sql(args.query))
@@ -79,8 +103,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
-    for name in STORED:
-        for folder in open_table(spark, args.target_dir, name).superseded_loads():
+    for table in tables_under(spark, args.target_dir):
+        for folder in table.superseded_loads():
             print(folder)
     return 0
 
@@ -120,8 +144,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--target-dir", help="where the job stores its tables")
     run.add_argument("--output", help="a new folder for the result as plain Parquet")
 
+    stream = command("stream", _stream, "keep a table current from an inbox folder", "--inbox-dir", "--target-dir")
+    stream.add_argument("stream", choices=_STREAMS)
+    stream.add_argument("--every", help='such as "1 hour"; without it, take what has arrived and stop')
+    stream.add_argument("--max-files", type=int, help="the most files in one batch")
+    stream.add_argument("--source-dir", help="where shop_revenue finds the products, if not in the inbox")
+
     command("sql", _sql, "query a stored star schema", "--target-dir").add_argument("query")
-    command("superseded", _superseded, "list the load folders that no current table uses", "--target-dir")
+    command("superseded", _superseded, "list the data folders that no current table uses", "--target-dir")
     return parser
 
 

@@ -37,21 +37,18 @@ class Marks:
         """The rows strictly above their group's mark. A group with nothing stored keeps all its rows."""
         if self._marks is None:
             return rows
-        above = self._with_mark(rows).where(f"_mark IS NULL OR `{self.cursor}` > _mark")
-        return splittable(above.select(*rows.columns))
+        marked = enrich_lookup(rows, self._marks, [self.group], ["_mark"])
+        return splittable(marked.where(f"_mark IS NULL OR `{self.cursor}` > _mark").select(*rows.columns))
 
-    def lowest(self, rows: DataFrame) -> date | None:
-        """A day before which ``newer`` keeps nothing of these rows' groups; ``None`` if one of them is new.
+    def first_new_day(self, rows: DataFrame) -> date | None:
+        """The day before which ``newer`` keeps none of the rows; ``None`` if nothing is stored yet.
 
-        Unlike the marks themselves, this one value can be pushed into a scan. Only the group column is read.
+        Unlike the marks themselves, this one value can be pushed into a scan. Finding it reads two columns.
         """
         if self._marks is None:
             return None
-        groups = self._with_mark(rows.select(self.group).distinct())
-        return groups.selectExpr("IF(every(_mark IS NOT NULL), date(min(_mark)), NULL)").first()[0]
-
-    def _with_mark(self, rows: DataFrame) -> DataFrame:
-        return enrich_lookup(rows, self._marks, [self.group], ["_mark"])
+        days = rows.groupBy(self.group, F.to_date(self.cursor).alias("_day")).agg(F.max(self.cursor).alias(self.cursor))
+        return self.newer(days).agg(F.min("_day")).first()[0] or date.max
 
 
 def load_append(

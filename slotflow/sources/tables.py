@@ -167,8 +167,7 @@ class StoredTable:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         laid_out = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
         laid_out.write.partitionBy("part").parquet(f"{self.path}/{load}")
-        written = (name for name in Folder(self.spark, f"{self.path}/{load}").names() if name.startswith("part="))
-        folders = {unquote(name.removeprefix("part=")): [f"{load}/{name}"] for name in written}
+        folders = {unquote(name.removeprefix("part=")): [f"{load}/{name}"] for name in self._partition_folders(load)}
         return Load(schema, folders, self._partition)
 
     def commit(self, *loads: Load, replacing: Iterable[str] = ()) -> None:
@@ -183,10 +182,23 @@ class StoredTable:
         self.version, self._stored, self.stored_tags = self.version + 1, stored, self.tags
 
     def superseded_loads(self) -> list[str]:
-        """The load folders that this version does not use: what a retention policy may expire between runs."""
-        used = {folder.split("/")[0] for folders in self._stored.folders.values() for folder in folders}
-        names = Folder(self.spark, self.path).names()
-        return sorted(f"{self.path}/{name}" for name in names if name.startswith("load-") and name not in used)
+        """The data folders that this version does not use: what a retention policy may expire between runs."""
+        used = {folder for folders in self._stored.folders.values() for folder in folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        loads = {name for name in Folder(self.spark, self.path).names() if name.startswith("load-")}
+        parts = {f"{load}/{name}" for load in partly_used for name in self._partition_folders(load)}
+        return sorted(f"{self.path}/{folder}" for folder in (loads | parts) - used - partly_used)
+
+    def _partition_folders(self, load: str) -> list[str]:
+        return [name for name in Folder(self.spark, f"{self.path}/{load}").names() if name.startswith("part=")]
+
+
+def tables_under(spark: SparkSession, folder: str, depth: int = 2) -> list[StoredTable]:
+    """The stored tables in a folder and, down to ``depth``, its subfolders."""
+    names = Folder(spark, folder).names()
+    if "_versions" in names:
+        return [StoredTable(spark, folder)]
+    return [table for name in sorted(names) if depth for table in tables_under(spark, f"{folder}/{name}", depth - 1)]
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:

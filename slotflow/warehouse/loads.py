@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotflow.functions.dates import parse_iso_date
 from slotflow.operators.history import snapshot_scd2
 from slotflow.operators.incremental import (
     Marks,
@@ -20,28 +21,29 @@ from slotflow.plans.schemas import PUBLISHED
 from slotflow.sources.tables import StoredTable
 
 
-def _recent_days(club: Club, table: StoredTable, with_weather: bool = False) -> Club:
-    """The club, cut down to the days that a court statistic has yet to load or restate.
+def _day_marks(club: Club, table: StoredTable) -> Marks:
+    return Marks(table, "venue_id", "reservation_date", club.config.lookback_days)
+
+
+def _with_recent_slots(club: Club, marks: Marks) -> Club:
+    """The club with a timeline of only the days above the marks.
 
     No day depends on another, so the cut is made before the deduplication and the timeline, and neither
     shuffles the past. A timeline that this build has already stored is cut instead.
     """
-    marks = Marks(table, "venue_id", "reservation_date", club.config.lookback_days)
-    since = marks.lowest(club["court_usage"])
-    is_recent = F.col("reservation_date") >= since if since else F.lit(True)
     if club.is_given("fct_court_usage"):
-        inputs = {"fct_court_usage": club["fct_court_usage"].where(is_recent)}
-    else:
-        inputs = {
-            "readable_bookings": club.dated_from("court_usage", since)["readable_bookings"],
-            "court_days": club["court_days"].where(is_recent),
-        }
-    recent = {name: marks.newer(rows) for name, rows in inputs.items()}
-    if with_weather:
-        readings = club.dated_from("weather_data", since)["stg_weather"]
-        dated = readings.withColumn("reservation_date", F.to_date("datetime"))
-        recent["stg_weather"] = marks.newer(dated).drop("reservation_date")
-    return club.using(recent)
+        return club.using({"fct_court_usage": marks.newer(club["fct_court_usage"])})
+    since = marks.first_new_day(club["court_usage"].withColumn("reservation_date", parse_iso_date("startdatum")))
+    readable = club.dated_from("court_usage", since)["readable_bookings"]
+    return club.using({"readable_bookings": marks.newer(readable), "court_days": marks.newer(club["court_days"])})
+
+
+def _with_recent_weather(club: Club, marks: Marks) -> Club:
+    def dated(view: Club) -> DataFrame:
+        return view["stg_weather"].withColumn("reservation_date", F.to_date("datetime"))
+
+    recent = dated(club.dated_from("weather_data", marks.first_new_day(dated(club))))
+    return club.using({"stg_weather": marks.newer(recent).drop("reservation_date")})
 
 
 def _append_weather(club: Club, table: StoredTable) -> None:
@@ -49,18 +51,18 @@ def _append_weather(club: Club, table: StoredTable) -> None:
         return club.using({"stg_weather": readings})["fct_weather"]
 
     marks = Marks(table, "venue_id", "datetime")
-    recent = club.dated_from("weather_data", marks.lowest(club["weather_data"]))
+    recent = club.dated_from("weather_data", marks.first_new_day(club["stg_weather"]))
     load_append(table, recent["stg_weather"], marks, observations)
 
 
 def _replace_daily_stats(club: Club, table: StoredTable) -> None:
     name = "fct_daily_court_stats"
-    load_delete_insert(table, _recent_days(club, table)[name], PUBLISHED[name].key)
+    load_delete_insert(table, _with_recent_slots(club, _day_marks(club, table))[name], PUBLISHED[name].key)
 
 
 def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
-    name = "fct_hourly_weather_usage"
-    load_merge(table, _recent_days(club, table, with_weather=True)[name], PUBLISHED[name].key)
+    name, marks = "fct_hourly_weather_usage", _day_marks(club, table)
+    load_merge(table, _with_recent_weather(_with_recent_slots(club, marks), marks)[name], PUBLISHED[name].key)
 
 
 def _reload_event_months(club: Club, table: StoredTable) -> None:

@@ -2,8 +2,9 @@
 
 from datetime import date
 
+from slotflow import read_table
 from slotflow.cli import main
-from tests.builders import booking
+from tests.builders import booking, reading, write_raw
 from tests.comparison import assert_rows
 
 SETTINGS = """
@@ -40,10 +41,23 @@ def test_a_failed_test_sets_the_exit_code_of_a_strict_build(sources, target_dir,
     assert "not built: dim_coaches" in capsys.readouterr().err
 
 
-def test_a_rebuild_leaves_one_superseded_load(sources, target_dir, capsys):
+def test_a_rebuild_supersedes_one_load_of_each_table(sources, target_dir, capsys):
     for _ in range(2):
         main(["build", "--source-dir", sources(), "--target-dir", target_dir, "--only", "dim_calendar"])
     capsys.readouterr()
     assert main(["superseded", "--target-dir", target_dir]) == 0
-    (folder,) = capsys.readouterr().out.split()
-    assert folder.startswith(f"{target_dir}/dim_calendar/load-")
+    tables = [folder.partition("/load-")[0] for folder in capsys.readouterr().out.split()]
+    assert tables == [f"{target_dir}/dim_calendar", f"{target_dir}/quality_report"]
+
+
+def test_streams_take_what_has_arrived_and_stop(spark, sources, tmp_path, target_dir):
+    inbox = tmp_path / "inbox"
+    sale = {"transaction_id": "S1", "product_id": "P1", "transaction_date": date(2023, 6, 15)}
+    write_raw(inbox / "weather_data/1.parquet", "weather_data", [reading("2023-06-15T09:00:00", precip=3.0)])
+    write_raw(inbox / "sales_transactions/1.parquet", "sales_transactions", [sale])
+    folders = ["--inbox-dir", str(inbox), "--target-dir", target_dir]
+    catalogue = sources(products=[{"product_id": "P1", "category": "Balls"}])
+    assert main(["stream", "rain_spells", *folders]) == 0
+    assert main(["stream", "shop_revenue", *folders, "--source-dir", catalogue]) == 0
+    assert_rows(read_table(spark, f"{target_dir}/rain_spells").select("wet_hours"), [(1,)])
+    assert_rows(read_table(spark, f"{target_dir}/shop_revenue"), [(date(2023, 6, 12), "Balls", 1, 0)])

@@ -1,6 +1,8 @@
 """Stored tables and the incremental loads over them."""
 
 from datetime import date
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +113,9 @@ def test_a_lookback_restates_days_and_leaves_other_months_untouched(table, sourc
         load(table, incremental.Marks(table, *KEY, lookback_days=1).newer(source), KEY)
         assert_rows(table.read(), STORED[:2] + SOURCE[1:])
     assert table.read(["2023-04-01"]).inputFiles() == april
+    expired = {file.as_uri() for folder in table.superseded_loads() for file in Path(folder).rglob("*.parquet")}
+    everything = {file.as_uri() for file in Path(table.path).rglob("*.parquet")}
+    assert set(map(unquote, everything - expired)) == set(table.read().inputFiles())
 
 
 def test_a_month_that_only_gains_rows_is_not_rewritten(table, source):
@@ -119,10 +124,11 @@ def test_a_month_that_only_gains_rows_is_not_rewritten(table, source):
     assert files < set(table.read().inputFiles())
 
 
-def test_there_is_no_lowest_mark_while_a_group_is_new(table, source):
+def test_only_rows_that_will_be_loaded_set_the_first_new_day(table, source):
     marks = incremental.Marks(table, *KEY, lookback_days=1)
-    assert marks.lowest(source.where("site = 1")) == JUNE_1
-    assert marks.lowest(source) is None
+    assert marks.first_new_day(source) == FEBRUARY
+    assert marks.first_new_day(source.where("site = 1")) == JUNE_2
+    assert marks.first_new_day(source.where("month(day) = 4")) == date.max
 
 
 def test_null_keys_are_replaced_like_any_other(spark, table):
