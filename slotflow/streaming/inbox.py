@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,22 +69,26 @@ def backfill(
     """Feed landed tables through a streaming job in the order in which their rows landed.
 
     The span of ``loaded_at`` is cut into equal periods. Each is delivered, unchanged, to an inbox under the
-    target folder, and the job then resumes from its checkpoint, takes it in and stops. A backfill of the same
-    tables can itself be stopped and run again.
+    target folder, and the job then resumes from its checkpoint, takes it in and stops. Run again, after a stop
+    or once the tables have grown, a backfill delivers only what landed after its last delivery.
     """
     landings = stack(rows.select("loaded_at") for rows in sources.values())
-    spark = landings.sparkSession
-    inbox = Inbox(spark, f"{target_dir}/backfill")
-    first, last = landings.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    cuts = [first + (last - first) * part / deliveries for part in range(1, deliveries)] if first != last else []
-    bounds = [None, *map(local_timestamp, cuts), None]
-    for number, (after, through) in enumerate(zip(bounds, bounds[1:], strict=False)):
+    inbox = Inbox(landings.sparkSession, f"{target_dir}/backfill")
+    first, last = (bound or datetime.min for bound in landings.agg(F.min("loaded_at"), F.max("loaded_at")).first())
+    period_ends = {last - (last - first) * remaining / deliveries for remaining in range(deliveries)}
+    for through in sorted(period_ends):
         for source, rows in sources.items():
-            if after is not None:
-                rows = rows.where(F.col("loaded_at") > after)
-            if through is not None:
-                rows = rows.where(F.col("loaded_at") <= through)
-            folder = f"{inbox.folder}/{source}/delivery-{number}"
-            if not Folder(spark, folder).has("_SUCCESS"):
-                rows.write.parquet(folder, mode="append")
+            _deliver(rows, f"{inbox.folder}/{source}", through)
         start(inbox, target_dir).awaitTermination()
+
+
+def _deliver(rows: DataFrame, folder: str, through: datetime) -> None:
+    """Add the undelivered rows that landed up to an instant, in a subfolder that is named after that instant."""
+    inbox, landed = Folder(rows.sparkSession, folder), F.col("loaded_at")
+    complete = [datetime.fromisoformat(name) for name in inbox.names() if inbox.has(f"{name}/_SUCCESS")]
+    if complete:
+        if max(complete) >= through:
+            return
+        rows = rows.where(landed > local_timestamp(max(complete)))
+    name = through.isoformat().replace(":", "")
+    rows.where(landed <= local_timestamp(through)).write.parquet(f"{folder}/{name}", mode="append")

@@ -45,11 +45,6 @@ def awkward_dir(sources) -> str:
     return sources(**awkward_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(sources) -> str:
-    return sources()
-
-
 @pytest.fixture
 def target_dir(tmp_path) -> str:
     return str(tmp_path / "target")

@@ -101,7 +101,9 @@ def test_repeats_losing_rivals_and_new_bookings_rewrite_nothing(spark, tmp_path,
     assert files[0] < files[1]
 
 
-def test_repeating_a_backfill_adds_nothing(spark, awkward_dir, target_dir):
-    for _ in range(2):
-        lines = finance.stream_invoice_lines(spark, awkward_dir, target_dir)
+def test_a_backfill_adds_only_what_has_landed_since_the_last(spark, sources, awkward_dir, target_dir):
+    billing = {name: awkward_tables()[name] for name in ("invoices", "invoice_line_items")}
+    early = {name: [row for row in rows if row["loaded_at"].year < 2023] for name, rows in billing.items()}
+    for source_dir in (sources(), sources(**early), awkward_dir, awkward_dir):
+        lines = finance.stream_invoice_lines(spark, source_dir, target_dir)
     assert_same(lines, expected(awkward_dir, "stream_invoice_lines"))
