@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.jobs import JOBS
 from slotflow.plans.club import Club
+from slotflow.quality.drift import incremental_drift
 from slotflow.quality.report import DataTestError, has_errors, quality_report
 from slotflow.session import get_session
 from slotflow.sources.landing import LAYOUTS, land_exports
@@ -76,6 +77,12 @@ def _test(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) ->
     return int(has_errors(report))
 
 
+def _drift(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
+    months = incremental_drift(spark, args.source_dir, args.target_dir, config)
+    _show(months.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in months.columns[2:])))
+    return 0
+
+
 def _run(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
     job = JOBS[args.job]
     options = _accepted_by(job, target_dir=args.target_dir, config=config, runs=[Run(config.as_of)])
@@ -138,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     trial.add_argument("--changed", nargs="+", default=[], metavar="RELATION")
 
     command("test", _test, "run the data tests and store their report", *both)
+    command("drift", _drift, "count how the incremental facts differ from a full rebuild", *both)
 
     run = command("run", _run, "run one job and show or save its result", "--source-dir")
     run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))

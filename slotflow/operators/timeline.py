@@ -62,16 +62,26 @@ def keep_greedily(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``drop_overlaps``, but only kept intervals block later ones.
 
     Each choice depends on the one before, which no window can express, so a resource-day is folded as an
-    array. Pass only the columns that are needed.
+    array. The fold copies its state at every step, so that is one character per interval, not the intervals.
     """
     interval = F.struct("starts", *(name for name in intervals.columns if name not in (*keys, "starts")))
-    days = intervals.groupBy(*keys).agg(F.sort_array(F.collect_list(interval)).alias("_day"))
-
-    def keep_if_free(kept: Column, candidate: Column) -> Column:
-        is_free = candidate["starts"] >= F.element_at(kept, -1)["ends"]
-        return F.when(is_free, F.array_append(kept, candidate)).otherwise(kept)
-
-    return days.select(*keys, F.inline(F.aggregate("_day", F.slice("_day", 1, 1), keep_if_free)))
+    days = intervals.groupBy(*keys).agg(F.sort_array(F.collect_list(interval)).alias("_interval"))
+
+    def state(free_from: Column, verdicts: Column) -> Column:
+        return F.struct(free_from.cast("bigint").alias("free_from"), verdicts.alias("verdicts"))
+
+    def decide(so_far: Column, candidate: Column) -> Column:
+        kept = state(candidate["ends"], F.concat(so_far["verdicts"], F.lit("y")))
+        dropped = state(so_far["free_from"], F.concat(so_far["verdicts"], F.lit("n")))
+        return F.when(candidate["starts"] >= so_far["free_from"], kept).otherwise(dropped)
+
+    verdicts = F.aggregate("_interval", state(F.lit(0), F.lit("")), decide)["verdicts"]
+    return (
+        days.withColumn("_verdict", F.split(verdicts, ""))
+        .select(*keys, F.inline(F.arrays_zip("_interval", "_verdict")))
+        .where("_verdict = 'y'")
+        .select(*keys, "_interval.*")
+    )
 
 
 def find_empty_days(grid: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,12 +4,15 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.functions.dates import month_of
 from slotflow.operators.checks import compare_tables
-from slotflow.operators.frames import literal_rows
+from slotflow.operators.frames import literal_rows, stack
 from slotflow.plans.club import Club
 from slotflow.plans.publish import open_table
+from slotflow.plans.schemas import PUBLISHED
 from slotflow.sources.folders import scratch_folder
 from slotflow.sources.tables import SchemaDriftError
 
@@ -42,3 +45,21 @@ def compare_builds(spark: SparkSession, source_dir: str, earlier_run: date = dat
     earlier = Club(spark, source_dir, loaded_through=earlier_run)["fct_reservations"]
     current = Club(spark, source_dir)["fct_reservations"]
     return compare_tables(earlier, current, [month_of("reservation_date").alias("month")])
+
+
+def incremental_drift(
+    spark: SparkSession, source_dir: str, target_dir: str, config: ClubConfig = DEFAULTS
+) -> DataFrame:
+    """Per month, how each incrementally loaded fact in a warehouse differs from a rebuild of it.
+
+    Those loads ignore rows that land late, so the differences grow until the next full refresh.
+    """
+    club = Club(spark, source_dir, config)
+
+    def drift(name: str) -> DataFrame:
+        stored, month = open_table(spark, target_dir, name).read(), F.expr(PUBLISHED[name].partition_by)
+        return compare_tables(stored, club[name], [month.alias("month")]).selectExpr(
+            f"'{name}' AS table_name", "month", "in_both", "only_in_a AS only_stored", "only_in_b AS only_rebuilt"
+        )
+
+    return stack(drift(name) for name, table in PUBLISHED.items() if table.partition_by)

@@ -61,3 +61,9 @@ def test_streams_take_what_has_arrived_and_stop(spark, sources, tmp_path, target
     assert main(["stream", "shop_revenue", *folders, "--source-dir", catalogue]) == 0
     assert_rows(read_table(spark, f"{target_dir}/rain_spells").select("wet_hours"), [(1,)])
     assert_rows(read_table(spark, f"{target_dir}/shop_revenue"), [(date(2023, 6, 12), "Balls", 1, 0)])
+
+
+def test_drift_counts_what_the_warehouse_lacks(sources, target_dir, capsys):
+    source_dir = sources(weather_data=[reading("2023-06-15T09:00:00")])
+    assert main(["drift", "--source-dir", source_dir, "--target-dir", target_dir]) == 0
+    assert "|fct_weather|0|0|1|" in capsys.readouterr().out.replace(" ", "")

@@ -100,6 +100,12 @@ def test_slots_tile_every_day_of_the_grid(spark, days, hours):
         assert [(slot.starts, slot.ends) for slot in slots if slot.kind == timeline.BOOKING] == sorted(unblocked)
 
 
+def test_a_chain_of_overlaps_as_long_as_the_day_keeps_every_other_interval(spark):
+    chain = spark.range(SECONDS_PER_DAY).selectExpr("1 AS day", "int(id) AS starts", "int(id + 2) AS ends")
+    assert_rows(timeline.keep_greedily(chain, ["day"]), [(1, at, at + 2) for at in range(0, SECONDS_PER_DAY, 2)])
+    assert_rows(timeline.drop_overlaps(chain, ["day"]), [(1, 0, 2)])
+
+
 @pytest.mark.parametrize("table", ["fct_reservations", "fct_court_usage", "fct_weather", "dim_members", "dim_products"])
 def test_row_order_and_repeats_do_not_matter(spark, sources, awkward_dir, table):
     chance = random.Random(5)

@@ -9,6 +9,7 @@ import pytest
 from slotflow import Club, read_table
 from slotflow.config import DEFAULTS
 from slotflow.plans.schemas import PUBLISHED
+from slotflow.quality.drift import incremental_drift
 from slotflow.quality.report import DataTestError
 from slotflow.sources.tables import StoredTable
 from slotflow.warehouse.build import Build, build_warehouse
@@ -91,11 +92,14 @@ def test_a_refresh_that_crashes_is_finished_by_starting_it_again(spark, sample_d
         assert_same(read_table(spark, f"{target_dir}/{table}"), expected(sample_dir, INCREMENTAL.get(table, table)))
 
 
-def test_a_full_refresh_rebuilds_facts_and_keeps_the_history(spark, sources, target_dir):
+def test_a_full_refresh_repairs_drift_and_keeps_the_history(spark, sources, target_dir):
     run = Run(DEFAULTS.as_of, only=["fct_reservation_events", "snap_club_members"])
     before = sources(court_usage=[booking("09:00", "10:00", "2022-05-01")], club_members=[member(1)])
     after = sources(court_usage=[booking("09:00", "10:00", "2022-06-01")])
     refresh_warehouse(spark, before, target_dir, runs=[run])
+    drift = incremental_drift(spark, after, target_dir).where("table_name = 'fct_reservation_events'")
+    assert_rows(drift.drop("table_name"), [(date(2022, 5, 1), 0, 1, 0), (date(2022, 6, 1), 0, 0, 1)])
+
     refresh_warehouse(spark, after, target_dir, runs=[run._replace(full_refresh=True)])
     events = read_table(spark, f"{target_dir}/fct_reservation_events")
     assert_rows(events.select("reservation_date"), [(date(2022, 6, 1),)])
