@@ -114,6 +114,7 @@ _BOOKING_SOURCES = {
     "reservation_type": "type",
     "event_description": "beschrijving",
 }
+BOOKING_INPUTS = (*_BOOKING_SOURCES.values(), "loaded_at")
 
 # What makes a booking unusable. A missing time does not: such a booking is published, but is on no timeline.
 _UNREADABLE_BOOKING = (
@@ -154,7 +155,7 @@ def unreadable_bookings(raw: DataFrame) -> DataFrame:
 
     They keep the columns needed to stage them after a repair, but not the bookers' contact details.
     """
-    return parse_bookings(raw).where("reason IS NOT NULL").select(*_BOOKING_SOURCES.values(), "loaded_at", "reason")
+    return parse_bookings(raw).where("reason IS NOT NULL").select(*BOOKING_INPUTS, "reason")
 
 
 def with_clock_text(rows: DataFrame) -> DataFrame:

@@ -64,7 +64,9 @@ def start_reservations(inbox: Inbox, target_dir: str, partition_by: str = _BY_MO
         changed = drop_known_keys(winners, _stored_for(table, touched), winners.columns)
         load_delete_insert(table, changed, ["reservation_id"])
 
-    return inbox.start(inbox.stream(_SOURCE), upsert, f"{target_dir}/checkpoints/{name}")
+    # Spark cannot prune columns through foreachBatch, so the stream itself selects them.
+    raw = inbox.stream(_SOURCE).select(*staging.BOOKING_INPUTS)
+    return inbox.start(raw, upsert, f"{target_dir}/checkpoints/{name}")
 
 
 def _stored_for(table: StoredTable, touched: Recalled) -> DataFrame:
