@@ -89,11 +89,12 @@ class Merges:
         The parts form a linked list over byte positions, with an edge mark that joins nothing around each pre-token.
         """
         data, offsets = flat_bytes(pieces)
-        token = np.insert(self._byte_ids[data], offsets, self._edge)
         edges = offsets + np.arange(len(offsets))
-        everywhere = np.arange(len(token), dtype=np.int32)
-        preceding, following = everywhere - 1, everywhere + 1
-        waits_for = self._rank(token, np.roll(token, -1))
+        everywhere = np.arange(edges[-1] + 1, dtype=np.int32)
+        # The four facts about a position lie side by side in memory, as they are used together.
+        token, waits_for, preceding, following = np.empty((len(everywhere), 4), np.int32).T
+        token[:] = np.insert(self._byte_ids[data], offsets, self._edge)
+        waits_for[:], preceding[:], following[:] = self._rank(token, np.roll(token, -1)), everywhere - 1, everywhere + 1
         queue = RankQueue(self._edge)
         queue.push(waits_for, everywhere)
         while queue:
@@ -106,10 +107,10 @@ class Merges:
                 starts = current[run_offsets(np.searchsorted(edges, current))[:-1]]
                 queue.push(waits_for[current], current)
             absorbed = following[starts]
-            following[starts] = following[absorbed]
-            preceding[following[starts]] = starts
+            following[starts] = ends = following[absorbed]
+            preceding[ends] = starts
             token[starts], token[absorbed], waits_for[absorbed] = rank, -1, _NO_RANK
-            changed = np.concatenate([preceding[starts][np.append(True, following[starts[:-1]] != starts[1:])], starts])
+            changed = np.concatenate([preceding[starts][np.append(True, ends[:-1] != starts[1:])], starts])
             waits_for[changed] = self._rank(token[changed], token[following[changed]])
             queue.push(waits_for[changed], changed)
         token = token[token >= 0]

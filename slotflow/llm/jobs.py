@@ -55,7 +55,7 @@ def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     verdict = fit_language_model(docs.where(~held_out)).identify("text")
     judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
-    return judged.selectExpr("doc_id", "held_out", "verdict.language AS lang_pred", "verdict.score", "verdict.ambiguous")
+    return judged.select("doc_id", "held_out", "verdict.*").withColumnRenamed("language", "lang_pred")
 
 
 def bpe_round_trip(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:

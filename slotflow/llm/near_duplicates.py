@@ -149,7 +149,7 @@ def _digest(text: str) -> Column:
 
 def _classify(docs: DataFrame, doc_id: str, text: str, method: OrderMinHash) -> DataFrame:
     """Per row its ``doc_id`` and ``digest``, those of the ``first`` row of its class, and ``class_size``."""
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.make_valid_utf8(text).alias("text"), _digest(text).alias("digest"))
+    texts = docs.select(doc_id, F.make_valid_utf8(text), _digest(text)).toDF("doc_id", "text", "digest")
     sketch = sliced_udf(method.sketch, "buckets array<long>, length long")("text")
     # The numbers are arbitrary, but fixed once stored, and the classes do not depend on them.
     numbered = texts.select("doc_id", "digest", sketch.alias("sketch"), F.monotonically_increasing_id().alias("number"))
@@ -158,8 +158,8 @@ def _classify(docs: DataFrame, doc_id: str, text: str, method: OrderMinHash) ->
     originals = rows.where("number = node").select("node", "doc_id", "digest")
 
     nodes = sketched.selectExpr("number AS node", "sketch.*").join(originals, "node", "left_semi")
-    entries = nodes.selectExpr("node", f"greatest(length, {_LEAST_MEMBER_WORDS}) AS weight", "explode(buckets) AS bucket")
-    members = materialize(_shared_buckets(entries))
+    weight = F.greatest("length", F.lit(_LEAST_MEMBER_WORDS)).alias("weight")
+    members = materialize(_shared_buckets(nodes.select("node", weight, F.explode("buckets").alias("bucket"))))
     words = materialize(_words_of(texts, materialize(originals.join(members.select("node").distinct(), "node"))))
 
     first_classes = _components(_pivot_links(members, words, method))
@@ -176,9 +176,9 @@ def _classify(docs: DataFrame, doc_id: str, text: str, method: OrderMinHash) ->
 def _with_group_facts(rows: DataFrame, key: str, **facts: tuple) -> DataFrame:
     """Add aggregates, each a column and ``min``, ``max`` or ``sum``, over the rows of a key that may be hot."""
     laned = rows.withColumn("lane", lane(rows, "number"))
-    partial = laned.groupBy(key, "lane").agg(*(combine(column).alias(name) for name, (column, combine) in facts.items()))
+    partial = [combine(column).alias(name) for name, (column, combine) in facts.items()]
     whole = {name: combine(name).over(Window.partitionBy(key)) for name, (_, combine) in facts.items()}
-    return laned.join(partial.withColumns(whole), [key, "lane"]).drop("lane")
+    return laned.join(laned.groupBy(key, "lane").agg(*partial).withColumns(whole), [key, "lane"]).drop("lane")
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
@@ -229,7 +229,8 @@ def _tile_links(members: DataFrame, words: DataFrame, method: OrderMinHash) -> D
     """
     members = materialize(members.select("bucket", "node", "component", "weight"))
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    buckets = parts.groupBy("bucket").agg(F.max(F.struct("weight", "component")).alias("top"), F.sum("weight").alias("all"))
+    heaviest = F.max(F.struct("weight", "component"))
+    buckets = parts.groupBy("bucket").agg(heaviest.alias("top"), F.sum("weight").alias("all"))
     layouts = buckets.where("top.weight < all").select(
         "bucket",
         F.col("top.component").alias("largest"),

@@ -13,38 +13,30 @@ from slotflow.llm.pii_rules import Span, rule_spans
 from slotflow.llm.semi_crf import CUE
 
 # In a form, # is a digit, % one that is not 0, ~ a hexadecimal digit, ^ a capital, ? a capital or digit, * a letter
-# or digit, & a word and ! a number up to 255. Each kind has the words that may lead up to it and its forms.
+# or digit, & a word and ! a number up to 255. Each entry is a kind, the words that may lead up to it, and its forms;
+# a bar parts alternatives.
 _IDENTIFIERS = (
-    ("email", ("", "", "mail ", "contact: "), (
-        "&@&.com", "&.&@&.org", "&.%#@&#.&.net", "&_&#@&-&.de", "& [at] & [dot] com", "&[at]&[dot]org",
-        "& (at) & (dot) net", "&.& [at] &.com", "&(at)&.fr", "& {at} & {dot} es", "&## [AT] & [DOT] com", "& @ &.com",
-    )),
-    ("ip", ("", "", "host ", "IP: "), (
-        "!.!.!.!", "![.]![.]![.]!", "2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "2001:db8::~~~~:~~~~", "fe80::~~~~:~~~:~~~~",
-    )),
-    ("card", ("", "card "), ("%### #### #### ####", "%###-####-####-####", "%###.####.####.####", "3### ###### #####")),
-    ("card", ("card ", "Visa ", "Mastercard: ", "carte ", "tarjeta ", "Karte "), ("%###############",)),
-    ("phone", ("", "", "call ", "Tel. "), (
-        "+% (%##) ###-####", "+%# %# #### ####", "(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####",
-        "0%# #### ####", "0% ## ## ## ##", "0%##/#######", "0%-########", "00%# %## #######",
-    )),
-    ("phone", ("phone: ", "Tel. ", "tel: ", "call ", "fax ", "mobile ", "Telefon: "), ("%#########", "%## ### ###", "%##-####")),
-    ("iban", ("", "IBAN "), ("DE## #### #### #### #### ##", "NL## ^^^^ #### #### ##", "GB## ^^^^ #### #### #### ##")),
-    ("iban", ("IBAN ", "IBAN: ", "account "), ("DE####################", "NL##^^^^##########", "ES######################")),
-    ("national_id", ("", "SSN ", "SSN: "), ("%##-##-####",)),
-    ("secret", ("",), ("AKIA????????#???????",)),
-    ("secret", ("password=", "password: ", "passwd=", 'token = "', "token=", "secret: ", "api_key=", 'key = "', "Bearer "), (
-        "~~~~~~~#~~~~~~~~", "~" * 31 + "#", "~" * 39 + "#", "&%#", "****#*****", "*" * 23 + "#",
-    )),
+    ("email", "||mail |contact: ", "&@&.com|&.&@&.org|&.%#@&#.&.net|&_&#@&-&.de|& @ &.com|&(at)&.fr|&.& [at] &.com"),
+    ("email", "||mail |contact: ", "& [at] & [dot] com|&[at]&[dot]org|& (at) & (dot) net|&## {AT} & {DOT} es"),
+    ("ip", "||host |IP: ", "!.!.!.!|![.]![.]![.]!|2001:db8::~~~~:~~~~|fe80::~~~~:~~~:~~~~|2~~~" + ":~~~~" * 7),
+    ("card", "|card ", "%### #### #### ####|%###-####-####-####|%###.####.####.####|3### ###### #####"),
+    ("card", "card |Visa |Mastercard: |carte |tarjeta |Karte ", "%###############"),
+    ("phone", "||call |Tel. ", "+% (%##) ###-####|(%##) %##-####|%##-%##-####|%##.%##.####|1-%##-%##-####"),
+    ("phone", "||call |Tel. ", "+%# %# #### ####|0%# #### ####|0% ## ## ## ##|0%##/#######|0%-########"),
+    ("phone", "phone: |Tel. |tel: |call |fax |mobile |Telefon: ", "%#########|%## ### ###|%##-####"),
+    ("iban", "|IBAN ", "DE## #### #### #### #### ##|NL## ^^^^ #### #### ##|GB## ^^^^ #### #### #### ##"),
+    ("iban", "IBAN |IBAN: |account ", "DE####################|NL##^^^^##########|ES######################"),
+    ("national_id", "|SSN |SSN: ", "%##-##-####"),
+    ("secret", "", "AKIA????????#???????"),
+    ("secret", "password=|password: |passwd=|secret: ", "~~~~~~~#~~~~~~~~|&%#|****#*****"),
+    ("secret", 'token = "|token=|api_key=|key = "|Bearer ', f"{'~' * 31}#|{'~' * 39}#|{'*' * 23}#"),
 )
 _HARMLESS = (
-    ("", "", "", "", "version ", "page ", "order ", "No. ", "in ", "id=", "size = ", "commit ", "ISBN ", "$", "("),
-    (
-        "#", "%#", "%##", "19##", "20##", "%####", "%#######", "%#########", "%###############", "%.#", "%.##", "%.#.##",
-        "v%.#.#", "%,###,###", "%.###,##", "% ### ###", "20##-0%-1#", "0%/1#/20##", "1#.0%.20##", "1#:3#", "1#:3#:0#",
-        "19##-20##", "%#-%##", "%## %## %## %##", "%# %# %# %# %#", "978-#-###-#####-#", "^^-####", "^#", "&#", "%#px",
-        "%th", "~~~~~~#", "~" * 39 + "#", "^^ ^^-^^ %.0", "@&", "& @ %.##", "&_#.&", "%#.####, %.####", "[%#]",
-    ),
+    None,
+    "||||version |page |order |No. |in |id=|size = |commit |ISBN |$|(",
+    "#|%#|%##|19##|20##|%####|%#######|%#########|%###############|%.#|%.##|%.#.##|v%.#.#|%,###,###|%.###,##|% ### ###|"
+    "20##-0%-1#|0%/1#/20##|1#.0%.20##|1#:3#|1#:3#:0#|19##-20##|%#-%##|%## %## %## %##|%# %# %# %# %#|978-#-###-#####-#|"
+    f"^^-####|^#|&#|%#px|%th|~~~~~~#|{'~' * 39}#|^^ ^^-^^ %.0|@&|& @ %.##|&_#.&|%#.####, %.####|[%#]",
 )
 _SYMBOLS = {
     "#": string.digits,
@@ -79,8 +71,8 @@ def _invent(words: Sequence[str], chance: random.Random) -> tuple[str, list[Span
 
     text, spans = "", []
     for _ in range(chance.randint(1, 3)):
-        kind, leads, forms = chance.choice(_IDENTIFIERS) if chance.random() < 0.55 else (None, *_HARMLESS)
-        lead, value = chance.choice(leads), _fill(chance.choice(forms), chance)
+        kind, leads, forms = chance.choice(_IDENTIFIERS) if chance.random() < 0.55 else _HARMLESS
+        lead, value = chance.choice(leads.split("|")), _fill(chance.choice(forms.split("|")), chance)
         text += some_words() + lead
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))

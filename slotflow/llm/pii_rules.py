@@ -17,9 +17,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 def rule_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap and that pass their check, as kind, start and end."""
-    numbers = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-    checked = ((kind, *match.span()) for kind, pattern, check in numbers for match in pattern.finditer(text) if check(match[0]))
-    return [*_emails(text), *checked]
+    spans = list(_emails(text))
+    for kind, pattern, check in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+        spans += [(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])]
+    return spans
 
 
 def passes_luhn(digits: str) -> bool:

@@ -117,7 +117,8 @@ def _describe(word: str) -> tuple[int, int, int, int, int]:
     else:
         outline = "0" if digits else "a" if letters and word.lower() not in ("at", "dot") else word.lower()
     shape = f"{outline}:{min(len(word), 24) if digits else word[:1].isupper()}"
-    return *(zlib.crc32(form.encode()) for form in (word.lower() if not digits else shape, shape, outline)), digits, letters
+    forms = (shape if digits else word.lower(), shape, outline)
+    return *(zlib.crc32(form.encode()) for form in forms), digits, letters
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,8 @@ class SemiCrf:
         """The entities of each text's best labelling, in text order."""
         tokens, entities = _Tokens(texts), [[] for _ in texts]
         for first, after, label in self._viterbi(self._contenders(tokens)):
-            entities[tokens.text[first]].append((self.kinds[label - 1], int(tokens.start[first]), int(tokens.end[after - 1])))
+            span = self.kinds[label - 1], int(tokens.start[first]), int(tokens.end[after - 1])
+            entities[tokens.text[first]].append(span)
         return entities
 
     def _contenders(self, tokens: _Tokens) -> Iterator[tuple[int, int, int, float]]:
@@ -197,8 +199,8 @@ class _Lattice:
         tokens = _Tokens([text for text, _ in examples])
         first, after, features = tokens.segments(np.arange(len(tokens.text)))
         opens, closes = np.array(tokens.passages, np.int64).reshape(-1, 2).T
-        places = zip(tokens.text[first].tolist(), tokens.start[first].tolist(), tokens.end[after - 1].tolist(), strict=True)
-        numbers = {place: number for number, place in enumerate(places)}
+        places = np.column_stack([tokens.text[first], tokens.start[first], tokens.end[after - 1]]).tolist()
+        numbers = {tuple(place): number for number, place in enumerate(places)}
         truth, usable = np.zeros((len(first), len(kinds))), np.ones(len(examples), bool)
         for example, (_, spans) in enumerate(examples):
             edges = [edge for _, *both in sorted(spans, key=lambda span: span[1]) for edge in both]
@@ -218,7 +220,8 @@ class _Lattice:
         by_feature = np.stack([np.bincount(self.feature_slots.ravel(), error) for error in errors], axis=1)
         segment, kind = np.nonzero(self.truth)
         closing, opening = np.zeros((2, len(self.lengths), self.lengths.max(initial=0) + 1), np.int64)
-        closing[self.passage[segment], self.after[segment]] = opening[self.passage[segment], self.first[segment]] = kind + 1
+        closing[self.passage[segment], self.after[segment]] = kind + 1
+        opening[self.passage[segment], self.first[segment]] = kind + 1
         by_move = -transitions
         np.add.at(by_move, (closing, opening), 1)
         by_move[_OUTSIDE, _OUTSIDE] = 0

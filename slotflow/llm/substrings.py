@@ -32,7 +32,6 @@ from slotflow.llm.arrays import (
     flat_bytes,
     hash_ranges,
     list_array,
-    mix,
     offsets_of,
     run_offsets,
 )
@@ -151,7 +150,8 @@ class _Plan:
         owners = block.docs.select(_EARLIER).take(np.searchsorted(block.offsets, start, "right") - 1)
         content = pa.array(list(seen), pa.binary()).take(pa.array(np.cumsum(has_bytes) - 1, mask=has_bytes == 0))
         where = np.stack([np.full(len(start), block.number), start, end - start]).astype(np.int32)
-        return pa.table([group, *owners.columns, *where, content], ["group", *_EARLIER, "home", "start", "size", "bytes"])
+        names = ["group", *_EARLIER, "home", "start", "size", "bytes"]
+        return pa.table([group, *owners.columns, *where, content], names)
 
     def find_repeats(self, fragments: pa.Table) -> pa.Table:
         """The byte ranges covered by windows of a bucket that are not the earliest of their kind."""
