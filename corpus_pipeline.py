@@ -35,7 +35,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
     """Put markers in place of personal data, and recount the characters of the texts that changed. All rows stay."""
     redacted = with_whole_row(docs, before=F.col("text"), after=redact_pii("text", fit_pii_model(docs)))
     n_chars = F.when(F.col("before") != F.col("after"), F.length("after")).otherwise(F.col("row.n_chars"))
-    return restore_row(redacted.select(F.col("row").withField("text", F.col("after")).withField("n_chars", n_chars).alias("row")))
+    row = F.col("row").withField("text", F.col("after")).withField("n_chars", n_chars)
+    return restore_row(redacted.withColumn("row", row))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -56,8 +57,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
     """Per row its ``token_ids``, none for a null text, and whether they decode to the text again."""
     tokenizer = Tokenizer.load()
     encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    checked = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": tokenizer.decode("token_ids") == utf8("text")}
-    return encoded.withColumns(checked).drop("text")
+    round_trips = tokenizer.decode("token_ids") == utf8("text")
+    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("text")
 
 
 STAGES = [
