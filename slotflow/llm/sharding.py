@@ -6,7 +6,6 @@ sampled and subdivided again. A shard is a run of consecutive ranges. Only sampl
 the number of shards and shuffle partitions, leave the executors.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,7 +80,9 @@ def _plan_ranges(keys: DataFrame, shards: int, tolerance: float, max_group_share
         holds_cut = np.ceil(ends / shard_size) - (ends - ranges.size) // shard_size > 1
         is_overfull = (ranges.size > 4 * task_size) | holds_cut & (ranges.size > tolerance * shard_size)
         one_group = ranges.low >> _ID_BITS == ranges.high >> _ID_BITS
-        may_split = (ranges.low < ranges.high) & (~one_group | (ranges.size > max_group_share * shard_size))
+        group = np.unique(ranges.low >> _ID_BITS, return_inverse=True)[1]
+        is_large_group = np.bincount(group, ranges.size)[group] > max_group_share * shard_size
+        may_split = (ranges.low < ranges.high) & (~one_group | is_large_group)
         if not (is_overfull & may_split).any():
             return ranges
         parts = np.maximum(ranges.size / task_size, _SUBDIVISIONS) * (is_overfull & may_split)
@@ -96,7 +97,7 @@ def _plan_ranges(keys: DataFrame, shards: int, tolerance: float, max_group_share
 def _draw_splitters(keys: DataFrame, ranges: _Ranges, parts: np.ndarray, attempt: int) -> np.ndarray:
     """The quantiles that cut each range into its number of parts, from a sample drawn in proportion to size."""
     rate = _look_up(ranges.low, rate=_SAMPLES_PER_RANGE * parts / np.maximum(ranges.size, 1))["rate"]
-    chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(attempt)), 11) / math.pow(2, 53)
+    chance = F.shiftrightunsigned(F.xxhash64("key", F.lit(attempt)), 11) / float(2**53)
     drawn = keys.withColumn("expected", rate * F.col("size")).where(chance < F.col("expected"))
     sample = drawn.groupBy("key").agg(F.sum(F.round(F.greatest("expected", F.lit(1)))).alias("weight")).toArrow()
     sample = sample.sort_by("key")
