@@ -9,18 +9,18 @@ import re
 import string
 from collections.abc import Sequence
 
-from slotflow.llm.pii_rules import Span, rule_spans
+from slotflow.llm.pii_rules import Span, luhn_sum, rule_spans
 from slotflow.llm.semi_crf import CUE
 
 # In a form, # is a digit, % one that is not 0, ~ a hexadecimal digit, ^ a capital, ? a capital or digit, * a letter
-# or digit, & a word and ! a number up to 255. Each entry is a kind, the words that may lead up to it, and its forms;
-# a bar parts alternatives.
+# or digit, & a word, ! a number up to 255 and a last = a Luhn check digit. Each entry is a kind, the words that may
+# lead up to it, and its forms; a bar parts alternatives.
 _IDENTIFIERS = (
     ("email", "||mail |contact: ", "&@&.com|&.&@&.org|&.%#@&#.&.net|&_&#@&-&.de|& @ &.com|&(at)&.fr|&.& [at] &.com"),
     ("email", "||mail |contact: ", "& [at] & [dot] com|&[at]&[dot]org|& (at) & (dot) net|&## {AT} & {DOT} es"),
     ("ip", "||host |IP: ", "!.!.!.!|![.]![.]![.]!|2001:db8::~~~~:~~~~|fe80::~~~~:~~~:~~~~|2~~~" + ":~~~~" * 7),
-    ("card", "|card ", "%### #### #### ####|%###-####-####-####|%###.####.####.####|3### ###### #####"),
-    ("card", "card |Visa |Mastercard: |carte |tarjeta |Karte ", "%###############"),
+    ("card", "|card ", "%### #### #### ###=|%###-####-####-###=|%###.####.####.###=|3### ###### ####="),
+    ("card", "|||||card |Visa |carte |tarjeta |Karte ", "%##############="),
     ("phone", "||call |Tel. ", "+% (%##) ###-####|(%##) %##-####|%##-%##-####|%##.%##.####|1-%##-%##-####"),
     ("phone", "||call |Tel. ", "+%# %# #### ####|0%# #### ####|0% ## ## ## ##|0%##/#######|0%-########"),
     ("phone", "phone: |Tel. |tel: |call |fax |mobile |Telefon: ", "%#########|%## ### ###|%##-####"),
@@ -86,4 +86,5 @@ def _fill(form: str, chance: random.Random) -> str:
             return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 9)))
         return chance.choice(_SYMBOLS.get(symbol, symbol))
 
-    return "".join(map(draw, form))
+    value = "".join(map(draw, form.removesuffix("=")))
+    return f"{value}{-luhn_sum(f'{value}0') % 10}" if form.endswith("=") else value

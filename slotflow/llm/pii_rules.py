@@ -23,9 +23,11 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
-def passes_luhn(digits: str) -> bool:
+def luhn_sum(text: str) -> int:
+    """The Luhn checksum of a text's digits, which is 0 for a valid card number."""
+    digits = _digits(text)
     doubled = (sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])
-    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
+    return (sum(map(int, digits[::-2])) + sum(doubled)) % 10
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -48,7 +50,7 @@ def _is_ip(text: str) -> bool:
 
 
 def _is_card(text: str) -> bool:
-    return 13 <= len(_digits(text)) <= 19 and passes_luhn(_digits(text))
+    return 13 <= len(_digits(text)) <= 19 and luhn_sum(text) == 0
 
 
 def _is_phone(text: str) -> bool:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from slotflow.llm.arrays import mix, offsets_of
-from slotflow.llm.pii_rules import Span
+from slotflow.llm.pii_rules import Span, luhn_sum
 
 CUE = r"[0-9@]|[\[({] ?(?:at|AT) ?[\])}]"
 MAX_TOKENS = 16
@@ -43,11 +43,13 @@ class _Tokens:
         *places, words = zip(*found, strict=True)
         self.text, self.start, self.end = map(np.array, places)
         described = {word: _describe(word) for word in set(words)}
-        self.word, self.shape, self.outline, digits, letters = np.array([described[word] for word in words]).T
+        self.word, self.shape, self.outline, digits, letters, *luhn = np.array([described[word] for word in words]).T
         self.is_word, self.may_open = digits + letters > 0, np.array([word in ("+", "(") for word in words])
         self.spaced = np.append(True, self.start[1:] != self.end[:-1]) | (self.text != np.roll(self.text, 1))
         self.digits, self.letters, self.spaces = map(offsets_of, (digits, letters, self.spaced))
         self.cues, self.blanks = offsets_of(np.bincount(cues, minlength=len(words))), offsets_of(self.text < 0)
+        # Running Luhn sums, for spans that end after an even and after an odd number of all digits.
+        self.luhn = np.stack([offsets_of(np.choose((self.digits[1:] + parity) % 2, luhn)) for parity in (0, 1)])
         self.last_word = np.maximum.accumulate(np.where(self.is_word, np.arange(len(words)), 0))
 
     def segments(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,6 +67,8 @@ class _Tokens:
         after = last + 1
         digits, letters = (np.minimum(total[after] - total[first], 24) for total in (self.digits, self.letters))
         spaces = self.spaces[after] - self.spaces[first + 1]
+        parity = self.digits[after] % 2
+        passes_luhn = (self.luhn[parity, after] - self.luhn[parity, first]) % 10 == 0
         lead = np.where(first - self.last_word[first - 1] < _CONTEXT_TOKENS, self.word[self.last_word[first - 1]], 0)
         left = (self.spaced[first], self.outline[first - 1])
         right = (self.spaced[after], self.outline[after])
@@ -73,6 +77,9 @@ class _Tokens:
             (outline,),
             (outline, digits),
             (digits, letters // 4, spaces),
+            (passes_luhn, shape),
+            (passes_luhn, digits, letters > 0),
+            (passes_luhn & (digits > 12), letters > 0, self.spaced[first]),
             (after - first,),
             (self.word[first],),
             (self.shape[first], self.shape[last]),
@@ -108,8 +115,8 @@ def _passages(text: str) -> Iterator[tuple[int, int, list[int]]]:
         yield start, end, cues
 
 
-def _describe(word: str) -> tuple[int, int, int, int, int]:
-    """Hashes of a token, of its shape with and without its length; and its numbers of digits and letters."""
+def _describe(word: str) -> tuple[int, ...]:
+    """Hashes of a token and of its shape with and without length, its digits and letters, and its two Luhn sums."""
     digits = sum(map(str.isdigit, word))
     letters = len(word) - digits if word.isalnum() else 0
     if digits and letters:
@@ -117,8 +124,9 @@ def _describe(word: str) -> tuple[int, int, int, int, int]:
     else:
         outline = "0" if digits else "a" if letters and word.lower() not in ("at", "dot") else word.lower()
     shape = f"{outline}:{min(len(word), 24) if digits else word[:1].isupper()}"
+    luhn = (luhn_sum(word), luhn_sum(f"{word}0")) if digits else (0, 0)
     forms = (shape if digits else word.lower(), shape, outline)
-    return *(zlib.crc32(form.encode()) for form in forms), digits, letters
+    return *(zlib.crc32(form.encode()) for form in forms), digits, letters, *luhn
 
 
 @dataclass(frozen=True)
