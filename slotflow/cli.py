@@ -15,17 +15,20 @@ from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.jobs import JOBS
 from slotflow.plans.club import Club
 from slotflow.quality.drift import incremental_drift
-from slotflow.quality.report import DataTestError, has_errors, quality_report
+from slotflow.quality.report import DataTestError, has_errors
+from slotflow.quality.sources import check_raw_sources
+from slotflow.quality.stored import check_stored_warehouse
+from slotflow.reports.dashboard import publish_dashboard_feed
 from slotflow.session import get_session
-from slotflow.sources.landing import LAYOUTS, land_exports
-from slotflow.sources.tables import read_table, tables_under
+from slotflow.sources.landing import LAYOUTS, land_csv_file, land_exports
+from slotflow.sources.tables import read_table
 from slotflow.streaming import bookings, finance, members, weather
 from slotflow.streaming.inbox import Inbox
 from slotflow.warehouse.build import STORED, build_warehouse, register_views
 from slotflow.warehouse.changes import FAILED, try_changes
 from slotflow.warehouse.refresh import Run, refresh_warehouse
 
-_ROWS_SHOWN = 50
+_ROWS_SHOWN = 100
 
 _STREAMS = {
     "booking_exports": bookings.start_booking_exports,
@@ -42,12 +45,19 @@ def _accepted_by(function: Callable, **options: object) -> dict[str, object]:
     return {name: value for name, value in options.items() if name in inspect.signature(function).parameters}
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    """Save a whole result in a new folder or, without one, print its first rows."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
-    land_exports(spark, args.source_dir, args.source, args.target_dir)
+    if args.large_file:
+        land_csv_file(spark, args.large_file, args.source, args.target_dir, args.separator)
+    else:
+        land_exports(spark, args.source_dir, args.source, args.target_dir)
     ledger = read_table(spark, f"{args.target_dir}/ledger/{args.source}")
     totals = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected"))
     _show(ledger.groupBy("status").agg(F.count("*").alias("files"), *totals))
@@ -66,31 +76,38 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, config: ClubConfig)
 
 
 def _try(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
-    result = try_changes(spark, args.source_dir, args.production_dir, args.target_dir, config, args.changed)
+    folders = args.source_dir, args.production_dir, args.target_dir
+    result = try_changes(spark, *folders, config, args.changed, args.tolerate_known_failures)
     _show(result)
     return int(not result.where(F.col("status") == FAILED).isEmpty())
 
 
-def _test(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
-    report = quality_report(spark, args.source_dir, args.target_dir, config)
+def _test(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
+    report = check_stored_warehouse(spark, args.target_dir)
     _show(report)
     return int(has_errors(report))
 
 
+def _test_sources(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
+    report = check_raw_sources(spark, args.source_dir, args.target_dir)
+    _show(report)
+    return int(has_errors(report))
+
+
+def _feed(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
+    _show(publish_dashboard_feed(spark, args.target_dir, config))
+    return 0
+
+
 def _drift(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
     months = incremental_drift(spark, args.source_dir, args.target_dir, config)
-    _show(months.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in months.columns[2:])))
+    _show(months.orderBy(F.desc("refresh_due"), "table_name", "month"), args.output)
     return 0
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
     job = JOBS[args.job]
-    options = _accepted_by(job, target_dir=args.target_dir, config=config, runs=[Run(config.as_of)])
-    result = job(spark, args.source_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(job(spark, args.source_dir, **_accepted_by(job, target_dir=args.target_dir, config=config)), args.output)
     return 0
 
 
@@ -105,14 +122,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -
 
 def _sql(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
     register_views(spark, args.target_dir)
-    _show(spark.sql(args.query))
-    return 0
-
-
-def _superseded(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
-    for table in tables_under(spark, args.target_dir):
-        for folder in table.superseded_loads():
-            print(folder)
+    _show(spark.sql(args.query), args.output)
     return 0
 
 
@@ -130,8 +140,12 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     both = ("--source-dir", "--target-dir")
-    land = command("land", _land, "land a folder of export files as a raw table", *both)
+    land = command("land", _land, "land export files as a raw table, with a ledger and a quarantine", "--target-dir")
     land.add_argument("source", choices=LAYOUTS)
+    delivery = land.add_mutually_exclusive_group(required=True)
+    delivery.add_argument("--source-dir", help="a folder of CSV files and workbooks, each decoded by one task")
+    delivery.add_argument("--large-file", help="one CSV file of any size, decoded by many tasks")
+    land.add_argument("--separator", help="of the large file, if not the source's usual one")
 
     build = command("build", _build, "build, test and store the star schema", *both)
     refresh = command("refresh", _refresh, "bring a stored star schema up to date, or start one", *both)
@@ -143,14 +157,16 @@ def _parser() -> argparse.ArgumentParser:
 
     trial = command("try", _try, "rebuild and test what a change affects, beside production", *both, "--production-dir")
     trial.add_argument("--changed", nargs="+", default=[], metavar="RELATION")
+    trial.add_argument("--tolerate-known-failures", action="store_true", help="fail only if a test gets worse")
 
-    command("test", _test, "run the data tests and store their report", *both)
-    command("drift", _drift, "count how the incremental facts differ from a full rebuild", *both)
+    command("test", _test, "test the tables of a star schema as they are stored", "--target-dir")
+    command("test-sources", _test_sources, "test the raw sources for their columns and required values", *both)
+    command("feed", _feed, "publish the dashboards' daily feed from a stored star schema", "--target-dir")
+    drift = command("drift", _drift, "count how the incremental facts differ from a full rebuild", *both)
 
     run = command("run", _run, "run one job and show or save its result", "--source-dir")
     run.add_argument("job", choices=JOBS, metavar="JOB", help=", ".join(JOBS))
     run.add_argument("--target-dir", help="where the job stores its tables")
-    run.add_argument("--output", help="a new folder for the result as plain Parquet")
 
     stream = command("stream", _stream, "keep a table current from an inbox folder", "--inbox-dir", "--target-dir")
     stream.add_argument("stream", choices=_STREAMS)
@@ -158,8 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="the most files in one batch")
     stream.add_argument("--source-dir", help="where shop_revenue finds the products, if not in the inbox")
 
-    command("sql", _sql, "query a stored star schema", "--target-dir").add_argument("query")
-    command("superseded", _superseded, "list the data folders that no current table uses", "--target-dir")
+    sql = command("sql", _sql, "query a stored star schema", "--target-dir")
+    sql.add_argument("query")
+    for sub in (drift, run, sql):
+        sub.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     return parser
 
 

@@ -31,6 +31,8 @@ class ClubConfig:
         rain_alert_mm: Hourly precipitation above which outdoor play is unsuitable.
         lookback_days: How many stored days an incremental load of court statistics restates.
         lookback_months: How many months before the current one a reload of booking events replaces.
+        hold_marks_at_as_of: Let an incremental load of court statistics resume no later than the last run's as-of
+            day. Otherwise one advance booking marks its venue as loaded up to the day of play.
         strict_parsing: Fail on a raw value that cannot be read, instead of setting it aside.
     """
 
@@ -47,6 +49,7 @@ class ClubConfig:
     rain_alert_mm: float = 2.0
     lookback_days: int = 0
     lookback_months: int = 3
+    hold_marks_at_as_of: bool = False
     strict_parsing: bool = False
 
     def __post_init__(self) -> None:

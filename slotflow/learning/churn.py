@@ -10,7 +10,7 @@ from slotflow.learning.scoring import with_probability
 from slotflow.operators.history import snapshot_as_of
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MEMBER_HISTORY
-from slotflow.plans.staging import readable_bookings
+from slotflow.plans.staging import readable_bookings, stage_bookings
 from slotflow.sources.folders import materialize
 
 HORIZON_MONTHS = 6
@@ -49,7 +49,7 @@ def _current_members(history: DataFrame, raw_bookings: DataFrame, instant: datet
         .agg(F.min(opened).alias("cancelled_at"))
     )
     play = (
-        readable_bookings(raw_bookings.where(F.col("loaded_at") <= now))
+        readable_bookings(stage_bookings(raw_bookings.where(F.col("loaded_at") <= now)))
         .where(F.col("reservation_date") > today - _RECENT_DAYS)
         .groupBy("member_id")
         .agg(F.count("*").alias("recent_bookings"))

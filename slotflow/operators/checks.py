@@ -32,9 +32,9 @@ def check_unique_combination(rows: DataFrame, columns: Sequence[str]) -> DataFra
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def check_unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values held by several rows, with their ``row_count``."""
-    return check_unique_combination(rows.where(F.col(column).isNotNull()), [column])
+def check_unique(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """The non-null values held by several rows that agree in the columns ``within``, with their ``row_count``."""
+    return check_unique_combination(rows.where(F.col(column).isNotNull()), [column, *within])
 
 
 def check_between(rows: DataFrame, column: str, lowest: float, highest: float) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.operators.joins import enrich_lookup
-from slotflow.sources.folders import materialize
+from slotflow.sources.folders import ScratchCopy, materialize, materialized
 
 
 def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -21,9 +21,13 @@ def connected_components(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     with different ``scope`` values, which are not null, are different nodes.
     """
     pairs = materialize(links.selectExpr(*scope, "greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    stars = pairs.where("high <> low")
+    stars, previous = pairs.where("high <> low"), None
     while True:
-        stars = materialize(_small_star(_large_star(stars, scope), scope))
+        with materialized(_large_star(stars, scope)) as halfway:
+            step = ScratchCopy(_small_star(halfway, scope))
+        if previous:
+            previous.release()
+        stars, previous = step.rows, step
         if stars.where("moved").isEmpty():
             break
     nodes = pairs.selectExpr(*scope, "explode(array(high, low)) AS high").distinct()
@@ -44,7 +48,7 @@ def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move the low end of each link on to that end's own least neighbour."""
     rooted = enrich_lookup(links, _least_neighbours(links, scope, "low"), [*scope, "low"], ["root"])
     moved = rooted.selectExpr(*scope, "high", "coalesce(root, low) AS low", "root IS NOT NULL AS moved")
-    return materialize(_merge_repeats(moved, scope))
+    return _merge_repeats(moved, scope)
 
 
 def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -1,7 +1,6 @@
 """Small conveniences for combining and reusing DataFrames."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, reduce
 
 import pyarrow as pa
@@ -45,13 +44,3 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Dat
     schema = parse_schema(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the actions in the block. Lineage stays, so a lost executor only costs recomputation."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -3,7 +3,7 @@
 ``valid_to`` is null on the open version, of which every key has exactly one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.dates import local_timestamp, seconds_between
 from slotflow.functions.keys import surrogate_key
-from slotflow.operators.joins import enrich_lookup, splittable
+from slotflow.operators.incremental import load_delete_insert
+from slotflow.operators.joins import drop_known_keys, enrich_lookup, splittable
 from slotflow.operators.ordering import with_next, with_previous
-from slotflow.sources.tables import StoredTable
+from slotflow.sources.folders import materialized
+from slotflow.sources.tables import Partitioning, StoredTable
 
-# How a stored history is partitioned: closed versions are only ever added to, open ones are rewritten.
-_OPEN = "open"
-BY_VALIDITY = f"IF(valid_to IS NULL, '{_OPEN}', 'closed')"
+# How a stored history is partitioned. Loads that come in order only add to the closed versions.
+BY_VALIDITY = Partitioning("validity", "IF(valid_to IS NULL, 'open', 'closed')")
 
 
 def versions(states: DataFrame, key: str, tracked: Sequence[str], seen_at: str) -> DataFrame:
@@ -33,19 +34,30 @@ def versions(states: DataFrame, key: str, tracked: Sequence[str], seen_at: str)
     return bounded.withColumns({"version_id": surrogate_key(key, "valid_from"), "updated_at": F.col("valid_from")})
 
 
-def snapshot_scd2(table: StoredTable, states: DataFrame, key: str, tracked: Sequence[str], seen_at: str) -> None:
-    """Extend a history, stored ``BY_VALIDITY``, with the states seen after its newest version.
+def snapshot_scd2(
+    table: StoredTable,
+    observed: DataFrame,
+    key: str,
+    tracked: Sequence[str],
+    seen_at: str,
+    resolve: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Bring a history, stored ``BY_VALIDITY``, in line with observed rows, whether those are new, late or repeated.
 
-    Closed versions are neither read nor rewritten. Closing and opening share one commit, so a stop cannot
-    leave a key with two open versions, and loads that were applied before change nothing.
+    Each stored version counts as an observation too, so the rows need not reach back to the start. ``resolve`` picks
+    one row per key and ``seen_at``. Only the versions that differ are written, and closing and opening share one load,
+    so a stop cannot leave a key with two open versions.
     """
-    if not table.is_empty:
-        current = table.read([_OPEN]).drop("version_id", "updated_at", "valid_to")
-        (newest,) = current.agg(F.max("valid_from")).first()
-        newer = states.where(F.col(seen_at) > local_timestamp(newest))
-        table.require_fit(versions(newer, key, tracked, seen_at))
-        states = newer.unionByName(current.withColumnRenamed("valid_from", seen_at))
-    table.commit(table.stage(versions(states, key, tracked, seen_at)), replacing=[_OPEN])
+    history = versions(resolve(observed), key, tracked, seen_at)
+    if not table.exists:
+        table.append(history)
+        return
+    table.require_fit(history.schema)
+    stored = table.read()
+    openings = stored.withColumnRenamed("valid_from", seen_at).select(*observed.columns)
+    with materialized(versions(resolve(observed.union(openings)), key, tracked, seen_at)) as history:
+        added, outdated = (drop_known_keys(*pair, stored.columns) for pair in ((history, stored), (stored, history)))
+        load_delete_insert(table, added, [key, "valid_from"], restated=outdated)
 
 
 def snapshot_as_of(history: DataFrame, instants: Sequence[datetime]) -> DataFrame:

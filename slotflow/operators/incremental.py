@@ -1,20 +1,26 @@
-"""Ways of bringing a stored table up to date without rebuilding it.
+"""Ways of bringing a partitioned table up to date without rebuilding it.
 
-Each load is a single commit and rewrites only the partitions in which it replaces rows. A load that is stopped
-leaves the table as it was, so it can simply be run again.
+A load rewrites only the partitions in which it replaces rows, and returns the partitions that it gave rows. One that
+is stopped has either changed nothing or is finished by the next, so it can simply be run again.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import and_, itemgetter, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
 from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, splittable
-from slotflow.sources.folders import materialize
-from slotflow.sources.tables import Load, StoredTable
+from slotflow.sources.tables import Parquet, StoredTable
+
+# How much a scan's filter spells out. Beyond these it lets more rows through, which the marks then cut as usual.
+_MOST_BOUNDS = 64
+_MOST_LISTED_GROUPS = 1000
 
 
 class DuplicateKeyError(ValueError):
@@ -22,16 +28,34 @@ class DuplicateKeyError(ValueError):
 
 
 class Marks:
-    """How far a stored table is loaded: the greatest ``cursor`` value of each group, less a lookback.
+    """How far a stored table is loaded: the greatest ``cursor`` value of each numbered group, less a lookback.
+
+    Each group has its own mark, so that one that lags or joins later loses nothing. The marks are kept beside the
+    table. They are worked out from its rows only if it was last loaded without them, as by a full build.
 
-    Each group has its own mark, so that one that lags or joins later loses nothing.
+    Args:
+        held_at: Let no mark be later than this day, so that a row dated far ahead does not hide the days before it.
     """
 
-    def __init__(self, table: StoredTable, group: str, cursor: str, lookback_days: int = 0) -> None:
-        self.group, self.cursor = group, cursor
-        mark = F.expr(f"max(`{cursor}`) - INTERVAL {lookback_days} DAYS").alias("_mark")
-        # Stored, the marks have a known size, and Spark shuffles nothing to meet them while they are few.
-        self._marks = None if table.is_empty else materialize(table.read().groupBy(group).agg(mark))
+    def __init__(
+        self, table: StoredTable, group: str, cursor: str, lookback_days: int = 0, held_at: date | None = None
+    ) -> None:
+        self.table, self.group, self.cursor = table, group, cursor
+        self._kept = StoredTable(table.spark, f"{table.work_dir}/marks")
+        self._newest = self._marks = None
+        if table.exists:
+            if self._kept.stored_tags.get("load") != table.last_load:
+                self.advance(None)
+            self._newest = self._kept.read()
+            newest = F.least(cursor, F.lit(held_at)) if held_at else F.col(cursor)
+            self._marks = self._newest.select(group, (newest - F.expr(f"INTERVAL {lookback_days} DAYS")).alias("_mark"))
+
+    def advance(self, partitions: Iterable[str] | None) -> None:
+        """Keep the marks that result from a load into these partitions."""
+        rows = self.table.read(partitions).select(self.group, self.cursor)
+        rows = rows if self._newest is None else rows.union(self._newest)
+        self._kept.tags = {"load": self.table.last_load}
+        self._kept.replace(rows.groupBy(self.group).agg(F.max(self.cursor).alias(self.cursor)))
 
     def newer(self, rows: DataFrame) -> DataFrame:
         """The rows strictly above their group's mark. A group with nothing stored keeps all its rows."""
@@ -40,64 +64,91 @@ class Marks:
         marked = enrich_lookup(rows, self._marks, [self.group], ["_mark"])
         return splittable(marked.where(f"_mark IS NULL OR `{self.cursor}` > _mark").select(*rows.columns))
 
-    def first_new_day(self, rows: DataFrame) -> date | None:
-        """The day before which ``newer`` keeps none of the rows; ``None`` if nothing is stored yet.
+    def first_new_days(self, rows: DataFrame, name: str) -> DataFrame:
+        """The marked groups and those of the rows, each with the day after its mark, or null if it has none."""
+        groups = rows.select(self.group, F.lit(None).cast("date").alias(name))
+        if self._marks is not None:
+            groups = groups.union(self._marks.select(self.group, F.date_add("_mark", 1)))
+        return groups.groupBy(self.group).agg(F.max(name).alias(name))
 
-        Unlike the marks themselves, this one value can be pushed into a scan. Finding it reads two columns.
+    def bound(self, source: DataFrame, is_from: Callable[[date], Column]) -> DataFrame:
+        """Cut a source's past off with a filter that reaches its scan and keeps all that ``newer`` would.
+
+        ``is_from`` says whether a row is dated on or after a day. The groups that lag most get days of their own, so
+        that they do not hold back the rest, and only the groups without a mark are read in full.
         """
-        if self._marks is None:
-            return None
-        days = rows.groupBy(self.group, F.to_date(self.cursor).alias("_day")).agg(F.max(self.cursor).alias(self.cursor))
-        return self.newer(days).agg(F.min("_day")).first()[0] or date.max
+        if self._marks is None or len(unmarked := self._unmarked(source)) > _MOST_LISTED_GROUPS:
+            return source
+        group = F.col(self.group)
+        days = self._marks.select(F.to_date("_mark").alias("day"), group).dropna().orderBy("day").take(_MOST_BOUNDS)
+        if not days:
+            return source
+        *lagging, (common_day, _) = ((day, [row[1] for row in rows]) for day, rows in groupby(days, itemgetter(0)))
+        wanted = [is_from(common_day), *(group.isin(groups) & is_from(day) for day, groups in lagging)]
+        if unmarked:
+            wanted += [group.isNull(), group.isin([value for value in unmarked if value is not None])]
+        return source.where(reduce(or_, wanted))
+
+    def _unmarked(self, source: DataFrame) -> list:
+        """Some groups of the source that have no mark. Its scan reads one column and skips runs of marked numbers."""
+        marked = self._marks.dropna().select(self.group)
+        steps = marked.selectExpr(f"explode(array(`{self.group}`, try_add(`{self.group}`, 1))) AS edge")
+        run_edges = steps.dropna().groupBy("edge").count().where("count = 1")
+        edges = [row.edge for row in run_edges.sort("edge").take(_MOST_BOUNDS)]
+        group = F.col(self.group)
+        outside = ((group < first) | (group >= end) for first, end in zip(edges[::2], edges[1::2], strict=False))
+        others = source.where(group.isNull() | reduce(and_, outside, F.lit(True))).select(group).distinct()
+        return [value for (value,) in drop_known_keys(others, marked, [self.group]).take(_MOST_LISTED_GROUPS + 1)]
 
 
 def load_append(
     table: StoredTable, source: DataFrame, marks: Marks, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> None:
+) -> list[str]:
     """Add the rows above their group's mark, and never touch a stored one.
 
     Rows without a cursor are left out: no later run could tell whether they were already stored. Costly steps
     such as deduplication go in ``finish``, which sees only the new rows.
     """
-    table.append(finish(marks.newer(source.where(F.col(marks.cursor).isNotNull()))))
+    return table.append(finish(marks.newer(source.where(F.col(marks.cursor).isNotNull()))))
 
 
 def load_delete_insert(
     table: StoredTable, batch: DataFrame, keys: Sequence[str], restated: DataFrame | None = None
-) -> None:
+) -> list[str]:
     """Delete the stored rows whose key is in the batch, then insert the batch.
 
-    A key must determine its partition. ``restated`` lists the keys to delete, for a batch in which some keys
-    have no rows left; it needs the columns that the table is partitioned by.
+    A key is looked for only in the partition of its new row. Where that is not enough, or some keys have no rows
+    left, ``restated`` lists the keys to delete instead, with the columns that their partitions follow from.
     """
     inserted = table.stage(batch)
     if restated is None:
-        _swap_rows(table, inserted, table.scan(inserted), list(inserted.folders), keys)
-    else:
-        _swap_rows(table, inserted, restated, table.partitions_of(restated), keys)
+        return _swap_rows(table, inserted, inserted.read(), inserted.partitions, keys)
+    return _swap_rows(table, inserted, restated, table.partitions_of(restated), keys)
 
 
-def load_merge(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> None:
+def load_merge(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> list[str]:
     """Overwrite the stored rows that share a key with the batch and insert the rest.
 
     Raises ``DuplicateKeyError``, and changes nothing, if the batch holds a key twice.
     """
     inserted = table.stage(batch)
-    rows = table.scan(inserted)
+    rows = inserted.read()
     if repeated := check_unique_combination(rows, keys).first():
         raise DuplicateKeyError(f"batch for {table.path} holds a key more than once: {repeated.asDict()}")
-    _swap_rows(table, inserted, rows, list(inserted.folders), keys)
+    return _swap_rows(table, inserted, rows, inserted.partitions, keys)
 
 
 def _swap_rows(
-    table: StoredTable, inserted: Load, deleted: DataFrame, touched: Sequence[str], keys: Sequence[str]
-) -> None:
+    table: StoredTable, inserted: Parquet, deleted: DataFrame, touched: Sequence[str], keys: Sequence[str]
+) -> list[str]:
     """Rewrite only the touched partitions that hold a deleted key; the others are just added to."""
+    if not table.partition_by:
+        raise ValueError(f"{table.path} has no partitions, so it can only be added to or replaced whole")
     rewritten = set(touched) & set(table.partitions)
     if rewritten:
-        rewritten = table.partitions_of(keep_known_keys(table.read(rewritten), deleted, keys))
-    kept = [table.stage(drop_known_keys(table.read(rewritten), deleted, keys))] if rewritten else []
-    table.commit(inserted, *kept, replacing=rewritten)
+        rewritten = table.partitions_of(keep_known_keys(table.read(rewritten, labelled=True), deleted, keys))
+    kept = [table.stage(drop_known_keys(table.read(rewritten, labelled=True), deleted, keys))] if rewritten else []
+    return table.commit(inserted, *kept, replacing=rewritten)
 
 
 def months_to_reload(table: StoredTable, begin: date, lookback_months: int, as_of: date) -> tuple[date, date]:
@@ -106,11 +157,12 @@ def months_to_reload(table: StoredTable, begin: date, lookback_months: int, as_o
     At first that is every month from ``begin`` through that of ``as_of``; later, that month and the
     ``lookback_months`` before it.
     """
-    first = month_start(begin) if table.is_empty else max(month_start(begin), month_start(as_of, -lookback_months))
+    is_first = not table.exists or table.read().isEmpty()
+    first = month_start(begin) if is_first else max(month_start(begin), month_start(as_of, -lookback_months))
     return first, month_start(as_of, 1)
 
 
-def load_microbatch(table: StoredTable, source: DataFrame, event_date: str, months: tuple[date, date]) -> None:
+def load_microbatch(table: StoredTable, source: DataFrame, event_date: str, months: tuple[date, date]) -> list[str]:
     """Replace whole months of a table partitioned ``by_month(event_date)``, which admits late rows.
 
     A replaced month that no longer has rows is emptied.
@@ -118,4 +170,4 @@ def load_microbatch(table: StoredTable, source: DataFrame, event_date: str, mont
     first, end = months
     batch = source.where((F.col(event_date) >= first) & (F.col(event_date) < end))
     replaced = [month for month in table.partitions if first.isoformat() <= month < end.isoformat()]
-    table.commit(table.stage(batch), replacing=replaced)
+    return table.commit(table.stage(batch), replacing=replaced)

@@ -31,9 +31,16 @@ def date_spine(spark: SparkSession, first: date, last: date, name: str) -> DataF
     return spark.range(1, numPartitions=1).select(_every_date(first, last).alias(name))
 
 
-def resource_date_grid(resources: DataFrame, first: date, last: date, name: str) -> DataFrame:
-    """Each distinct resource on each date, generated in place instead of joined."""
-    return spread(resources, resources.columns).distinct().withColumn(name, _every_date(first, last))
+def resource_date_grid(resources: DataFrame, first: date, last: date, name: str, since: str | None = None) -> DataFrame:
+    """Each distinct resource on each date, generated in place instead of joined.
+
+    ``since`` names a column that gives some resources a later first date.
+    """
+    distinct = spread(resources, resources.columns).distinct()
+    if since is None:
+        return distinct.withColumn(name, _every_date(first, last))
+    own_first, last = F.greatest(since, F.lit(first)), F.lit(max(first, last))
+    return distinct.where(own_first <= last).withColumn(name, F.explode(F.sequence(own_first, last))).drop(since)
 
 
 def is_within_hours(hours: OpeningHours) -> Column:

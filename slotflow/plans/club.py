@@ -4,13 +4,12 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.plans.graph import MODELS, upstream
 from slotflow.plans.schemas import PUBLISHED, as_published
-from slotflow.sources.raw import scan_source
-from slotflow.sources.schemas import DATE_TEXT, SOURCES
+from slotflow.sources.raw import is_dated_from, scan_source
+from slotflow.sources.schemas import SOURCES
 
 
 class Club:
@@ -43,15 +42,9 @@ class Club:
         club._planned = {name: plan for name, plan in planned.items() if upstream(name).isdisjoint(relations)}
         return club
 
-    def dated_from(self, source: str, day: date | None) -> "Club":
-        """A club that sees only the raw bookings, or the raw weather, dated ``day`` or later, if one is given.
-
-        ISO dates sort as text, so the bound is put on the raw column. There it reaches the Parquet scan, and the
-        row groups of earlier years are neither read nor parsed.
-        """
-        if day is None:
-            return self
-        return self.using({source: self[source].where(F.col(DATE_TEXT[source]) >= day.isoformat())})
+    def dated_from(self, source: str, day: date) -> "Club":
+        """A club that scans only the raw bookings, or the raw weather, dated ``day`` or later."""
+        return self.using({source: self[source].where(is_dated_from(source, day))})
 
     def is_given(self, name: str) -> bool:
         return name in self._given

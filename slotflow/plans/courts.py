@@ -99,9 +99,15 @@ def reservation_events(played: DataFrame, members: DataFrame) -> DataFrame:
 
 def court_days(raw: DataFrame, *, court_numbers: Sequence[int], start_date: date, as_of: date) -> DataFrame:
     """The grid: every court of every venue that has sent a booking, on every day of the calendar."""
-    every_court = F.explode(F.lit(list(court_numbers)).cast("array<int>"))
-    courts = raw.select("venue_id").distinct().withColumn("court_number", every_court)
-    return timeline.resource_date_grid(courts, start_date, as_of, "reservation_date")
+    return court_days_of(raw.select("venue_id").distinct(), court_numbers, start_date, as_of)
+
+
+def court_days_of(
+    venues: DataFrame, court_numbers: Sequence[int], first: date, last: date, since: str | None = None
+) -> DataFrame:
+    """The grid of some venues. ``since`` names a column that gives some of them a later first day."""
+    courts = venues.withColumn("court_number", F.explode(F.lit(list(court_numbers)).cast("array<int>")))
+    return timeline.resource_date_grid(courts, first, last, "reservation_date", since)
 
 
 def is_on_grid(config: ClubConfig) -> Column:

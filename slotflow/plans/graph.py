@@ -2,6 +2,8 @@
 
 import hashlib
 import inspect
+import re
+import sys
 from collections.abc import Callable
 from functools import cache
 from typing import Any, NamedTuple
@@ -11,6 +13,9 @@ from pyspark.sql import DataFrame
 from slotflow.config import ClubConfig
 from slotflow.plans import activities, courts, dimensions, staging
 from slotflow.plans.schemas import PUBLISHED
+from slotflow.sources import raw
+
+_LIBRARY_IMPORT = re.compile(r"^from (slotflow[\w.]*) import (\([^)]*|.*)", re.MULTILINE)
 
 
 class Model(NamedTuple):
@@ -42,13 +47,14 @@ STAGING = {
 
 # What staging sets aside or turns into null.
 QUARANTINE = {
-    "unreadable_bookings": Model(staging.unreadable_bookings, ["court_usage"]),
+    "unreadable_bookings": Model(staging.unreadable_bookings, ["staged_bookings"]),
     "lost_member_values": Model(staging.lost_member_values, ["club_members"]),
     "lost_weather_values": Model(staging.lost_weather_values, ["weather_data"]),
 }
 
 INTERMEDIATE = {
-    "readable_bookings": Model(staging.readable_bookings, ["court_usage"]),
+    "staged_bookings": Model(staging.stage_bookings, ["court_usage"]),
+    "readable_bookings": Model(staging.readable_bookings, ["staged_bookings"]),
     "roster_loads": Model(staging.stage_roster_loads, ["club_members"]),
     "member_states": Model(dimensions.member_states, ["roster_loads"]),
     "bookings": Model(courts.bookings, ["readable_bookings"]),
@@ -100,13 +106,23 @@ def upstream(name: str) -> frozenset[str]:
 
 
 def fingerprint(name: str, config: ClubConfig) -> str:
-    """A digest of the plan functions, settings and published schemas from the sources up to ``name``.
+    """A digest of the code, settings and published schemas from the sources up to ``name``.
 
-    It does not see into the shared operators and column functions that those plans call.
+    The code is every module of the library that those plans import, directly or not. An edit anywhere in one changes
+    the digest, even if the table does not depend on it: rebuilding too much is safe.
     """
-    models = sorted((upstream(name) | {name}) & MODELS.keys())
-    definition = [
-        (inspect.getsource(MODELS[m].build), MODELS[m].inputs, MODELS[m].settings(config), PUBLISHED.get(m))
-        for m in models
-    ]
-    return hashlib.sha256(repr(definition).encode()).hexdigest()
+    models = {m: MODELS[m] for m in sorted((upstream(name) | {name}) & MODELS.keys())}
+    wiring = [(plan.build.__name__, plan.inputs, plan.settings(config), PUBLISHED.get(m)) for m, plan in models.items()]
+    code = _library_code({model.build.__module__ for model in models.values()})
+    return hashlib.sha256(repr((wiring, sorted(code.items()))).encode()).hexdigest()
+
+
+def _library_code(modules: set[str]) -> dict[str, str]:
+    """The source text of the modules, of the reading of the sources, and of the library modules that they import."""
+    code, due = {}, [*modules, raw.__name__]
+    while due:
+        if (module := due.pop()) in sys.modules and module not in code:
+            code[module] = inspect.getsource(sys.modules[module])
+            for package, names in _LIBRARY_IMPORT.findall(code[module]):
+                due += [package, *(f"{package}.{name}" for name in re.findall(r"\w+", names))]
+    return code

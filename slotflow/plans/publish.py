@@ -19,15 +19,20 @@ from slotflow.sources.folders import output_folder
 from slotflow.sources.tables import StoredTable
 
 
+def table_path(target_dir: str, name: str) -> str:
+    """The place of a relation in a warehouse folder."""
+    if name in PUBLISHED or name == MEMBER_HISTORY:
+        return f"{target_dir}/{name}"
+    return f"{target_dir}/{'quarantine' if name in QUARANTINE else 'intermediate'}/{name}"
+
+
 def open_table(spark: SparkSession, target_dir: str, name: str, tags: Mapping[str, str] | None = None) -> StoredTable:
-    """The place of a relation in a warehouse folder, with its published schema and partitioning."""
+    """Open a relation of a warehouse folder for loading, with its published schema and partitioning."""
     if name in PUBLISHED:
         published = PUBLISHED[name]
-        return StoredTable(spark, f"{target_dir}/{name}", published.columns, published.partition_by, tags)
-    if name == MEMBER_HISTORY:
-        return StoredTable(spark, f"{target_dir}/{name}", partition_by=BY_VALIDITY, tags=tags)
-    area = "quarantine" if name in QUARANTINE else "intermediate"
-    return StoredTable(spark, f"{target_dir}/{area}/{name}", tags=tags)
+        return StoredTable(spark, table_path(target_dir, name), published.columns, published.partition_by, tags)
+    partition_by = BY_VALIDITY if name == MEMBER_HISTORY else None
+    return StoredTable(spark, table_path(target_dir, name), partition_by=partition_by, tags=tags)
 
 
 def publish(club: Club, name: str, target_dir: str | None = None) -> DataFrame:

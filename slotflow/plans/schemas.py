@@ -5,15 +5,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from slotflow.operators.frames import parse_schema
-from slotflow.sources.tables import by_month
+from slotflow.sources.tables import Partitioning, by_month
 
 
 class Published(NamedTuple):
-    """A table without a ``key`` keeps repeated rows. Tables that are loaded incrementally are partitioned."""
+    """Every build tests that the ``key`` is unique, and that neither it nor a ``required`` column is null."""
 
     key: tuple[str, ...]
     columns: str
-    partition_by: str | None = None
+    partition_by: Partitioning | None = None
+    required: tuple[str, ...] = ()
+
+    @property
+    def not_null(self) -> tuple[str, ...]:
+        return self.key + self.required
 
 
 PUBLISHED = {
@@ -48,18 +53,22 @@ PUBLISHED = {
         is_rentable boolean, rental_fee decimal(6,2), stock_quantity int, is_service boolean,
         is_in_stock boolean""",
     ),
-    "bridge_member_reservations": Published(("reservation_id",), "reservation_id string, member_id bigint"),
+    "bridge_member_reservations": Published(
+        ("reservation_id",), "reservation_id string, member_id bigint", required=("member_id",)
+    ),
     "fct_reservations": Published(
         ("reservation_id",),
         """reservation_id string, venue_id bigint, reservation_date date, reservation_start timestamp_ntz,
         reservation_end timestamp_ntz, start_time string, end_time string, court_number int,
         reservation_type string, event_description string, duration_in_mins bigint""",
+        by_month("reservation_date"),
     ),
     "fct_court_usage": Published(
         ("slot_key",),
         """slot_key string, reservation_id string, venue_id bigint, court_number int, reservation_date date,
         start_time string, end_time string, reservation_type string, event_description string,
         duration_in_mins bigint, is_winter_break boolean""",
+        by_month("reservation_date"),
     ),
     "fct_daily_court_stats": Published(
         ("daily_court_key",),
@@ -67,6 +76,7 @@ PUBLISHED = {
         booked_slots bigint, available_slots bigint, total_playable_slots bigint, booked_minutes bigint,
         available_minutes bigint, utilization_pct decimal(23,2)""",
         by_month("reservation_date"),
+        required=("court_number", "reservation_date"),
     ),
     "fct_weather": Published(
         ("venue_id", "datetime"),
@@ -89,6 +99,7 @@ PUBLISHED = {
         member_id bigint, gender string, age_group int, city string, current_type_of_membership string,
         is_club_member boolean, is_knltb_member boolean""",
         by_month("reservation_date"),
+        required=("court_number", "reservation_date"),
     ),
     "fct_lessons": Published(
         ("lesson_id",),
@@ -100,7 +111,7 @@ PUBLISHED = {
         created_at timestamp_ntz""",
     ),
     "fct_tournament_entries": Published(
-        (),
+        ("entry_id",),
         """entry_id string, tournament_id string, tournament_name string, tournament_category string,
         season_year int, registration_date date, seed int, entry_fee_paid decimal(6,2), final_placement string,
         is_champion boolean, member_id string, gender string, age_group int, city string""",
@@ -131,7 +142,7 @@ PUBLISHED = {
         net_amount decimal(10,2)""",
     ),
     "fct_equipment_rentals": Published(
-        (),
+        ("rental_id",),
         """rental_id string, member_id string, gender string, age_group int, city string, product_id string,
         product_name string, product_category string, rental_date date, return_date date,
         rental_duration_days int, rental_fee decimal(6,2), late_fee decimal(6,2), total_fee decimal(7,2),

@@ -141,21 +141,26 @@ def parse_bookings(raw: DataFrame) -> DataFrame:
     return with_costly_columns(numbered, parsed).withColumn("reason", first_broken(_UNREADABLE_BOOKING))
 
 
-def readable_bookings(raw: DataFrame, *, strict_parsing: bool = False) -> DataFrame:
-    """The typed bookings, repeats and cancellations included, with ``starts`` and ``ends`` in seconds."""
-    parsed = parse_bookings(raw)
-    readable = _fail_on(parsed, F.col("reason")) if strict_parsing else parsed.where("reason IS NULL")
-    typed = readable.withColumn("member_id", nearest_bigint("clublidnummer"))
+def stage_bookings(raw: DataFrame) -> DataFrame:
+    """Every raw booking in its typed columns. An unreadable one also has the ``reason`` and its ``raw`` values.
+
+    Those are the columns needed to stage it after a repair, but not the booker's contact details.
+    """
+    kept_raw = F.when(F.col("reason").isNotNull(), F.struct(*BOOKING_INPUTS))
+    typed = parse_bookings(raw).withColumns({"member_id": nearest_bigint("clublidnummer"), "raw": kept_raw})
     copied = {source: name for name, source in _BOOKING_SOURCES.items() if name not in typed.columns}
-    return typed.withColumnsRenamed(copied).select(*_BOOKING_SOURCES)
+    return typed.withColumnsRenamed(copied).select(*_BOOKING_SOURCES, "reason", "raw")
 
 
-def unreadable_bookings(raw: DataFrame) -> DataFrame:
-    """The raw rows that ``readable_bookings`` sets aside, with the ``reason``.
+def readable_bookings(staged: DataFrame, *, strict_parsing: bool = False) -> DataFrame:
+    """The typed bookings, repeats and cancellations included, with ``starts`` and ``ends`` in seconds."""
+    readable = _fail_on(staged, F.col("reason")) if strict_parsing else staged.where("reason IS NULL")
+    return readable.select(*_BOOKING_SOURCES)
 
-    They keep the columns needed to stage them after a repair, but not the bookers' contact details.
-    """
-    return parse_bookings(raw).where("reason IS NOT NULL").select(*BOOKING_INPUTS, "reason")
+
+def unreadable_bookings(staged: DataFrame) -> DataFrame:
+    """The raw rows that ``readable_bookings`` sets aside, with the ``reason``."""
+    return staged.where("reason IS NOT NULL").select("raw.*", "reason")
 
 
 def with_clock_text(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from slotflow.functions.dates import month_of
 from slotflow.operators.checks import compare_tables
 from slotflow.operators.frames import literal_rows, stack
 from slotflow.plans.club import Club
-from slotflow.plans.publish import open_table
+from slotflow.plans.publish import open_table, table_path
 from slotflow.plans.schemas import PUBLISHED
-from slotflow.sources.folders import scratch_folder
-from slotflow.sources.tables import SchemaDriftError
+from slotflow.sources.folders import materialize, scratch_folder
+from slotflow.sources.raw import stored_source
+from slotflow.sources.tables import SchemaDriftError, read_table
+from slotflow.warehouse.loads import INCREMENTAL_LOADS
 
 # Raw sources that look enough like a published table to be offered in its place by mistake.
 _LOOKALIKES = {
@@ -24,16 +26,26 @@ _LOOKALIKES = {
     "fct_sales_transactions": "sales_transactions",
 }
 
+_DRIFT_COUNTS = {
+    "stored_rows": "stored IS NOT NULL",
+    "rebuilt_rows": "rebuilt IS NOT NULL",
+    "equal_rows": "stored = rebuilt",
+    "changed_rows": "stored <> rebuilt",
+    "missing_rows": "stored IS NULL",
+    "extra_rows": "rebuilt IS NULL",
+}
+
 
 def check_schema_contract(spark: SparkSession, source_dir: str, offers: Mapping[str, str] = _LOOKALIKES) -> DataFrame:
-    """Offer relations to the writers of published tables, and list the columns over which each is refused.
+    """Offer raw tables to the writers of published tables, and list the columns over which each is refused.
 
-    ``offers`` maps a published table to the relation offered as it. The trial uses a scratch folder.
+    ``offers`` maps a published table to the raw table offered as it, with the columns that its files really have.
+    The trial uses a scratch folder.
     """
-    club, trial_dir, findings = Club(spark, source_dir), scratch_folder(spark, "trial"), []
-    for table, relation in offers.items():
+    trial_dir, findings = scratch_folder(spark, "trial"), []
+    for table, source in offers.items():
         try:
-            open_table(spark, trial_dir, table).replace(club[relation])
+            open_table(spark, trial_dir, table).replace(stored_source(spark, source_dir, source))
         except SchemaDriftError as refusal:
             findings += [(table, *drift) for drift in refusal.drift]
     columns = "table_name string, column_name string, issue string, expected_type string, actual_type string"
@@ -52,14 +64,23 @@ def incremental_drift(
 ) -> DataFrame:
     """Per month, how each incrementally loaded fact in a warehouse differs from a rebuild of it.
 
-    Those loads ignore rows that land late, so the differences grow until the next full refresh.
+    Rows pair by their table's key. Those loads ignore rows that land late, so the differences grow until the next
+    full refresh, and ``refresh_due`` marks the months that have any. The warehouse is only read.
     """
     club = Club(spark, source_dir, config)
+    club = club.using({"bookings": materialize(club["bookings"])})
 
     def drift(name: str) -> DataFrame:
-        stored, month = open_table(spark, target_dir, name).read(), F.expr(PUBLISHED[name].partition_by)
-        return compare_tables(stored, club[name], [month.alias("month")]).selectExpr(
-            f"'{name}' AS table_name", "month", "in_both", "only_in_a AS only_stored", "only_in_b AS only_rebuilt"
-        )
+        key, month = PUBLISHED[name].key, F.expr(PUBLISHED[name].partition_by.sql)
+
+        def side(rows: DataFrame, alias: str) -> DataFrame:
+            keyed = rows.select(F.struct(*key).alias("key"), month.alias("month"), F.struct("*").alias(alias))
+            return keyed.where("month IS NOT NULL")
+
+        stored = side(read_table(spark, table_path(target_dir, name)), "stored")
+        months = stored.join(side(club[name], "rebuilt"), ["key", "month"], "full").groupBy("month")
+        counted = months.agg(*(F.expr(f"count_if({when}) AS {count}") for count, when in _DRIFT_COUNTS.items()))
+        is_due = "changed_rows + missing_rows + extra_rows > 0 AS refresh_due"
+        return counted.selectExpr(f"'{name}' AS table_name", "*", is_due)
 
-    return stack(drift(name) for name, table in PUBLISHED.items() if table.partition_by)
+    return stack(map(drift, INCREMENTAL_LOADS))

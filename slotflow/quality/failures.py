@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import stack
 from slotflow.plans.club import Club
-from slotflow.quality.suite import DATA_TESTS
+from slotflow.quality.suite import DATA_TESTS, unique
 
 
 def failing_rows(club: Club, check_name: str) -> DataFrame:
@@ -19,8 +19,10 @@ def check_required_values(spark: SparkSession, source_dir: str, config: ClubConf
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
-    """The key values that several rows of a raw source hold, with how many."""
-    return failing_rows(Club(spark, source_dir, config), "check_unique_keys")
+    """The key values that several rows of a raw source hold, in whichever loads, with how many."""
+    club = Club(spark, source_dir, config)
+    tests = (test for test in DATA_TESTS if test.check_name == "check_unique_keys")
+    return stack(unique(test.table, *test.columns).failures(club) for test in tests)
 
 
 def check_duplicate_bookings(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:

@@ -1,6 +1,8 @@
-"""Whether every published table has a usable key. Parquet cannot enforce one, so it has to be tested."""
+"""Keys and required values. Parquet can enforce neither, so they have to be tested."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
@@ -8,15 +10,45 @@ from slotflow.functions.numbers import sum_if
 from slotflow.operators.frames import stack
 from slotflow.plans.club import Club
 from slotflow.plans.schemas import PUBLISHED
+from slotflow.quality.report import Outcome
+from slotflow.quality.suite import ERROR
 from slotflow.sources.folders import materialize
 
-# These tables keep whatever their source repeats, but consumers still expect the id to be unique.
-_EXPECTED_KEYS = {"fct_tournament_entries": ("entry_id",), "fct_equipment_rentals": ("rental_id",)}
+UNIQUE, NOT_NULL = "unique", "not_null"
+
+
+def key_profile(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> Row:
+    """In one pass: ``row_count``, ``key_count``, ``repeated_keys`` and the ``nulls`` of each required column.
+
+    Null counts as a key. It repeats only as part of a key of several columns. Without a key nothing is shuffled.
+    """
+    nulls = [F.count_if(F.isnull(name)).alias(f"_nulls_{name}") for name in required]
+    groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *nulls)
+    may_repeat = F.isnull(key[0]) if len(key) == 1 else F.lit(not key)
+    return groups.agg(
+        F.zeroifnull(F.sum("_rows")).alias("row_count"),
+        F.count("*").alias("key_count"),
+        F.count_if((F.col("_rows") > 1) & ~may_repeat).alias("repeated_keys"),
+        F.struct(*(F.zeroifnull(F.sum(f"_nulls_{name}")).alias(name) for name in required)).alias("nulls"),
+    ).first()
+
+
+def published_profile(rows: DataFrame, table: str) -> Row:
+    """The ``key_profile`` of a published table."""
+    return key_profile(rows, PUBLISHED[table].key, PUBLISHED[table].not_null)
+
+
+def key_outcomes(table: str, profile: Row | None) -> list[Outcome]:
+    """The results of a published table's key and not-null tests. Without a profile, none of them could run."""
+    outcomes = [Outcome(table, UNIQUE, table, ERROR, profile and profile.repeated_keys)]
+    for name in PUBLISHED[table].not_null:
+        outcomes.append(Outcome(table, NOT_NULL, f"{table}.{name}", ERROR, profile and profile.nulls[name]))
+    return outcomes
 
 
 def key_defects(rows: DataFrame, table: str) -> DataFrame:
     """One row with a published table's rows, those lacking part of their key, and the keys that repeat."""
-    key = PUBLISHED[table].key or _EXPECTED_KEYS[table]
+    key = PUBLISHED[table].key
     copies, is_missing = rows.groupBy(*key).count(), F.expr(" OR ".join(f"{column} IS NULL" for column in key))
     return copies.agg(
         F.lit(table).alias("table_name"),
@@ -27,7 +59,7 @@ def key_defects(rows: DataFrame, table: str) -> DataFrame:
 
 
 def check_published_keys(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
-    """The missing and repeated keys of each of the 19 published tables."""
+    """The missing and repeated keys that each of the 19 published tables would have if it were built now."""
     club = Club(spark, source_dir, config)
     club = club.using({name: materialize(club[name]) for name in ("bookings", "dim_members")})
     return stack(key_defects(club[table], table) for table in PUBLISHED)

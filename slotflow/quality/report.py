@@ -10,26 +10,30 @@ from pyspark.sql import functions as F
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import literal_rows, stack
 from slotflow.plans.club import Club
-from slotflow.quality.suite import DATA_TESTS, ERROR, PASS, DataTest
-from slotflow.session import side_by_side
-from slotflow.sources.folders import materialize, output_folder
+from slotflow.plans.graph import upstream
+from slotflow.quality.suite import DATA_TESTS, ERROR, PASS, DataTest, tested_rows
+from slotflow.session import side_by_side, together
+from slotflow.sources.folders import materialized, output_folder
 from slotflow.sources.tables import StoredTable
 
+# The tests of the data as it is derived, and those of the tables as they are stored.
+QUALITY_REPORT, WAREHOUSE_REPORT = "quality_report", "warehouse_report"
+
 _COLUMNS = "check_name string, target string, severity string, failures bigint, status string"
 
 
 class Outcome(NamedTuple):
-    """How many rows of ``table`` failed one test."""
+    """How many rows of ``table`` failed one test; ``None`` if it could not run, which is always an error."""
 
     table: str
     check_name: str
     target: str
     severity: str
-    failures: int
+    failures: int | None
 
     @property
     def status(self) -> str:
-        return self.severity if self.failures else PASS
+        return ERROR if self.failures is None else self.severity if self.failures else PASS
 
     def __str__(self) -> str:
         return f"{self.check_name} on {self.target or self.table}: {self.failures} rows"
@@ -47,21 +51,30 @@ def run_tests(club: Club, tests: Sequence[DataTest] = DATA_TESTS) -> list[Outcom
     """Count the failures of the tests. Those of one relation share a query, and so can share its shuffles."""
 
     def test_relation(table: str) -> list[Outcome]:
-        return _count_failures(club, [test for test in tests if test.table == table])
+        return count_failures(club, [test for test in tests if test.table == table])
 
     outcomes = side_by_side(club.spark, test_relation, dict.fromkeys(test.table for test in tests))
     return list(chain.from_iterable(outcomes.values()))
 
 
-def _count_failures(club: Club, tests: Sequence[DataTest]) -> list[Outcome]:
-    """The query returns at most one row per target."""
-    failing = stack(
+def count_failures(club: Club, tests: Sequence[DataTest]) -> list[Outcome]:
+    """Run tests of one relation as one query. All that judge single rows share one aggregate, and so one scan."""
+    fused = [
+        F.struct(F.lit(number).alias("test"), F.lit(target).alias("target"), F.count_if(is_failing).alias("count"))
+        for number, test in enumerate(tests)
+        if test.conditions
+        for target, is_failing in zip(test.targets, test.conditions(club.config), strict=True)
+    ]
+    counts = [tested_rows(club, tests[0].table).select(F.inline(F.array(*fused)))] if fused else []
+    failing = [
         test.failures(club).selectExpr(f"{number} AS test", "target" if test.columns else "'' AS target")
         for number, test in enumerate(tests)
-    )
-    counts = {(number, target): count for number, target, count in failing.groupBy("test", "target").count().collect()}
+        if not test.conditions
+    ]
+    counts += [stack(failing).groupBy("test", "target").count()] if failing else []
+    found = {(number, target): count for number, target, count in stack(counts).collect()}
     return [
-        Outcome(test.table, test.check_name, target, test.severity, counts.get((number, target), 0))
+        Outcome(test.table, test.check_name, target, test.severity, found.get((number, target), 0))
         for number, test in enumerate(tests)
         for target in test.targets
     ]
@@ -72,14 +85,12 @@ def errors_in(outcomes: Iterable[Outcome]) -> list[Outcome]:
     return [outcome for outcome in outcomes if outcome.status == ERROR]
 
 
-def report_table(spark: SparkSession, target_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{target_dir}/quality_report", _COLUMNS)
-
-
-def store_report(spark: SparkSession, target_dir: str, outcomes: Sequence[Outcome]) -> DataFrame:
+def store_report(
+    spark: SparkSession, target_dir: str, outcomes: Sequence[Outcome], name: str = QUALITY_REPORT
+) -> DataFrame:
     """Store the outcomes. Tests that a partial build did not run keep their earlier result."""
-    table = report_table(spark, target_dir)
-    lines = {} if table.is_empty else {(row.check_name, row.target): tuple(row) for row in table.read().collect()}
+    table = StoredTable(spark, f"{target_dir}/{name}", _COLUMNS)
+    lines = {(row.check_name, row.target): tuple(row) for row in table.read().collect()} if table.exists else {}
     lines |= {(o.check_name, o.target): (o.check_name, o.target, o.severity, o.failures, o.status) for o in outcomes}
     return table.replace(literal_rows(spark, lines.values(), _COLUMNS).coalesce(1))
 
@@ -101,8 +112,18 @@ def quality_report(
     Ask ``has_errors`` for the verdict, or pass ``strict`` to get a ``DataTestError`` once the report is stored.
     """
     club = Club(spark, source_dir, config)
-    # Four tests start from the deduplicated bookings, the costliest step of all.
-    outcomes = run_tests(club.using({"bookings": materialize(club["bookings"])}))
+    outcomes: list[Outcome] = []
+    of_bookings = [test for test in DATA_TESTS if "staged_bookings" in upstream(test.table)]
+
+    def test_bookings() -> None:
+        """The raw bookings are parsed once and deduplicated once, for all the tests that start from either."""
+        with materialized(club["readable_bookings"]) as readable:
+            parsed = club.using({"readable_bookings": readable})
+            with materialized(parsed["bookings"]) as bookings:
+                outcomes.extend(run_tests(parsed.using({"bookings": bookings}), of_bookings))
+
+    others = [test for test in DATA_TESTS if test not in of_bookings]
+    together(spark, bookings=test_bookings, others=lambda: outcomes.extend(run_tests(club, others)))
     report = store_report(spark, output_folder(spark, target_dir), outcomes)
     if strict and errors_in(outcomes):
         raise DataTestError(errors_in(outcomes))

@@ -27,7 +27,9 @@ WITH tests AS (
     ]), 'error', ''
 ), failing AS (
     SELECT 'check_required_values' AS check_name, target FROM {{check_required_values}}
-    UNION ALL SELECT 'check_unique_keys', target FROM {{check_unique_keys}}
+    UNION ALL SELECT 'check_unique_keys', target FROM {{check_unique_keys}} WHERE target <> 'club_members.clublidnummer'
+    UNION ALL SELECT 'check_unique_keys', 'club_members.clublidnummer' FROM club_members
+        GROUP BY clublidnummer, loaded_at HAVING count(clublidnummer) > 1
     UNION ALL SELECT 'check_foreign_keys', target FROM {{check_foreign_keys}}
     UNION ALL SELECT 'check_member_references', target FROM {{check_member_references}}
     UNION ALL SELECT 'check_duplicate_bookings', '' FROM {{check_duplicate_bookings}}

@@ -3,10 +3,10 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.config import MINUTES_PER_DAY
+from slotflow.config import MINUTES_PER_DAY, ClubConfig
 from slotflow.functions.clock import format_clock
 from slotflow.operators import checks
 from slotflow.plans.club import Club
@@ -47,7 +47,8 @@ class DataTest(NamedTuple):
     """One check of one relation.
 
     ``failures`` gives the failing rows. A test of ``columns`` is reported per column, and its failing rows say
-    which in ``target``, written ``table.column``.
+    which in ``target``, written ``table.column``. A test that judges single rows also has, per target, the
+    ``conditions`` under which one fails, so that it can be counted together with others.
     """
 
     check_name: str
@@ -55,27 +56,29 @@ class DataTest(NamedTuple):
     failures: Callable[[Club], DataFrame]
     columns: tuple[str, ...] = ()
     severity: str = ERROR
+    conditions: Callable[[ClubConfig], list[Column]] | None = None
 
     @property
     def targets(self) -> list[str]:
         return [f"{self.table}.{column}" for column in self.columns] or [""]
 
 
-def _rows(club: Club, table: str) -> DataFrame:
+def tested_rows(club: Club, table: str) -> DataFrame:
+    """A table if it is stored, or else the cheapest relation that has its tested columns."""
     return club[table if club.is_given(table) else _STAGED_AS.get(table, table)]
 
 
 def required(table: str, *columns: str) -> DataTest:
     def failures(club: Club) -> DataFrame:
-        nulls = checks.check_not_null(_rows(club, table), _ROW_KEYS[table], columns)
+        nulls = checks.check_not_null(tested_rows(club, table), _ROW_KEYS[table], columns)
         return nulls.selectExpr(f"'{table}.' || column_name AS target", "row_key")
 
-    return DataTest("check_required_values", table, failures, columns)
+    return DataTest("check_required_values", table, failures, columns, conditions=lambda _: [*map(F.isnull, columns)])
 
 
-def unique(table: str, column: str) -> DataTest:
+def unique(table: str, column: str, within: tuple[str, ...] = ()) -> DataTest:
     def failures(club: Club) -> DataFrame:
-        repeated = checks.check_unique(club[table], column)
+        repeated = checks.check_unique(club[table], column, within)
         return repeated.selectExpr(f"'{table}.{column}' AS target", f"string({column}) AS key_value", "row_count")
 
     return DataTest("check_unique_keys", table, failures, (column,))
@@ -83,7 +86,7 @@ def unique(table: str, column: str) -> DataTest:
 
 def _orphans(table: str, columns: tuple[str, ...], parent: str, parent_column: str) -> Callable[[Club], DataFrame]:
     def failures(club: Club) -> DataFrame:
-        rows, parents = _rows(club, table), _rows(club, parent)
+        rows, parents = tested_rows(club, table), tested_rows(club, parent)
         orphans = checks.check_foreign_key(rows, _ROW_KEYS[table], columns, parents, parent_column)
         return orphans.selectExpr(f"'{table}.' || column_name AS target", "row_key", "value AS missing_value")
 
@@ -110,6 +113,10 @@ def _courts_out_of_range(club: Club) -> DataFrame:
     return outside.select(*COURT_DAY, "start_time")
 
 
+def _is_out_of_range(config: ClubConfig) -> list[Column]:
+    return [~F.col("court_number").between(min(config.court_numbers), max(config.court_numbers))]
+
+
 def _incomplete_days(club: Club) -> DataFrame:
     return checks.check_totals(club["fct_court_usage"], COURT_DAY, "duration_in_mins", MINUTES_PER_DAY)
 
@@ -125,6 +132,10 @@ def _future_reservations(club: Club) -> DataFrame:
     return future.select("reservation_id", "venue_id", "reservation_date")
 
 
+def _is_in_future(config: ClubConfig) -> list[Column]:
+    return [F.col("reservation_date") > config.as_of]
+
+
 def _weather_duplicates(club: Club) -> DataFrame:
     repeated = checks.check_dst_duplicates(club["stg_weather"], ["venue_id"], "datetime")
     return repeated.select("venue_id", F.col("datetime").alias("observation_datetime"), "row_count", "issue_type")
@@ -136,7 +147,8 @@ DATA_TESTS = (
     required("fct_lessons", "lesson_date"),
     required("fct_invoices", "total_amount"),
     required("fct_sales_transactions", "product_id"),
-    unique("club_members", "clublidnummer"),
+    # A later roster load may hold a member again.
+    unique("club_members", "clublidnummer", within=("loaded_at",)),
     unique("coaches", "coach_id"),
     unique("tournaments", "tournament_id"),
     unique("products", "product_id"),
@@ -160,9 +172,9 @@ DATA_TESTS = (
     known_member("fct_equipment_rentals", "member_id"),
     known_member("fct_matches", "player1_member_id", "player2_member_id", "winner_member_id"),
     DataTest("check_duplicate_bookings", "readable_bookings", _duplicate_bookings),
-    DataTest("check_court_range", "readable_bookings", _courts_out_of_range),
+    DataTest("check_court_range", "readable_bookings", _courts_out_of_range, conditions=_is_out_of_range),
     DataTest("check_day_totals", "fct_court_usage", _incomplete_days),
     DataTest("check_court_coverage", "fct_court_usage", _uneven_courts),
-    DataTest("check_future_reservations", "fct_reservations", _future_reservations),
+    DataTest("check_future_reservations", "fct_reservations", _future_reservations, conditions=_is_in_future),
     DataTest("check_weather_duplicates", "stg_weather", _weather_duplicates),
 )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotflow.operators.frames import literal_rows
+from slotflow.functions.numbers import percentage, sum_if, sum_money
+from slotflow.operators.frames import literal_rows, stack
 from slotflow.operators.joins import enrich_lookup
 from slotflow.operators.ordering import with_rank
 from slotflow.plans.activities import decided_matches
 from slotflow.plans.club import Club
-from slotflow.sources.folders import materialize, scratch_folder
-from slotflow.sources.tables import StoredTable
+from slotflow.sources.folders import ScratchCopy, scratch_folder
+from slotflow.sources.tables import Partitioning, StoredTable
 
 # Elo's system: a newcomer's rating, the most that one match moves it, and the lead that means 10-to-1 odds.
 INITIAL_RATING = 1500
@@ -30,6 +31,37 @@ def season_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     return with_rank(records, season, ["titles", "won"], "place")
 
 
+def tournament_participation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tournament: how full it was, the fees taken, the court time used and how many played without registering.
+
+    Entries and matches are stacked and summed, first per player, so that neither multiplies the other.
+    """
+    club = Club(spark, source_dir)
+    entries = club["stg_tournament_entries"].withColumn("is_entry", F.lit(True))
+    each_side = "stack(2, player1_member_id, true, player2_member_id, false) AS (member_id, counts)"
+    sides = club["stg_tournament_matches"].selectExpr("tournament_id", "duration_minutes", each_side)
+    players = stack([entries, sides]).groupBy("tournament_id", "member_id").agg(
+        F.count("is_entry").alias("entries"),
+        sum_money("entry_fee_paid").alias("fees"),
+        F.count_if("counts").alias("matches"),
+        sum_if(F.expr("counts AND duration_minutes > 0"), "duration_minutes").alias("minutes"),
+    )
+    totals = players.groupBy("tournament_id").agg(
+        F.sum("entries").alias("entry_count"),
+        F.expr("count_if(member_id IS NOT NULL AND entries > 0) AS entrants"),
+        sum_money("fees").alias("fees_paid"),
+        F.sum("matches").alias("match_count"),
+        F.sum("minutes").alias("court_minutes"),
+        F.expr("count_if(member_id IS NOT NULL AND entries = 0) AS unregistered_players"),
+    )
+    summed = club["dim_tournaments"].join(totals, "tournament_id", "left").fillna(0, totals.columns[1:])
+    fill = F.when(F.col("max_participants") > 0, percentage("entrants", "max_participants")).alias("fill_pct")
+    return summed.select(
+        *("tournament_id", "tournament_name", "season_year", "entry_count", "entrants", fill, "fees_paid"),
+        *("match_count", "court_minutes", "unregistered_players"),
+    )
+
+
 def player_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's Elo rating, with the calendar month as rating period.
 
@@ -37,13 +69,14 @@ def player_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     run in sequence. The ratings are stored after each, which keeps the plan short.
     """
     matches = decided_matches(Club(spark, source_dir)["tournament_matches"]).where("match_date IS NOT NULL")
-    results = StoredTable(spark, scratch_folder(spark, "results"), partition_by="period")
+    results = StoredTable(spark, f"{scratch_folder(spark, 'ratings')}/results", None, Partitioning("period", "period"))
     month_number = F.expr("year(match_date) * 12 + month(match_date)")
     results.replace(matches.groupBy(month_number.alias("period"), "winner", "loser").count())
-    players = literal_rows(spark, [], "member_id string, matches_played bigint, gained double")
-    for period in sorted(results.partitions, key=int):
-        players = materialize(_after_period(players, results.read([period])))
-    return players.selectExpr("member_id", "matches_played", f"{INITIAL_RATING} + gained AS rating")
+    players = ScratchCopy(literal_rows(spark, [], "member_id string, matches_played bigint, gained double"))
+    for period in sorted(filter(str.isdigit, results.partitions), key=int):
+        previous, players = players, ScratchCopy(_after_period(players.rows, results.read([period])))
+        previous.release()
+    return players.rows.selectExpr("member_id", "matches_played", f"{INITIAL_RATING} + gained AS rating")
 
 
 def _after_period(players: DataFrame, results: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The central desk books under one member number, which holds a large share of all
 therefore sum bookings up per member before anything is joined to them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
@@ -16,6 +16,7 @@ from slotflow.operators.frames import stack
 from slotflow.operators.joins import enrich_lookup
 from slotflow.plans.club import Club
 from slotflow.plans.courts import resolve_rivals
+from slotflow.plans.graph import MEMBER_HISTORY
 
 # A sketch of 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -97,6 +98,41 @@ def member_cohort_retention(spark: SparkSession, source_dir: str, config: ClubCo
     )
 
 
+def membership_movements(spark: SparkSession, source_dir: str, config: ClubConfig = DEFAULTS) -> DataFrame:
+    """The membership rolled forward per month and tier: opening count, three inflows, two outflows and closing count.
+
+    Only a member's last version of a month counts, and it is current unless it has a reason for cancellation. Spells
+    between versions are counted before they are spread over their months, so that step does not grow with the club.
+    """
+    tier = F.when(F.isnull("reasons_for_cancellation"), F.struct(F.col("current_type_of_membership").alias("tier")))
+    history = Club(spark, source_dir, config)[MEMBER_HISTORY]
+    last_state = F.max_by(tier, "valid_from").alias("state")
+    states = history.groupBy("member_id", month_of("valid_from").alias("since")).agg(last_state)
+    # The calendar bounds this window.
+    in_order = Window.partitionBy("member_id").orderBy("since")
+    before, after, state = F.lag("state").over(in_order), F.lead("state").over(in_order), F.col("state")
+    came = F.when(F.lag("since").over(in_order).isNull(), "joined").when(before.isNull(), "rejoined")
+    spells = states.withColumns(
+        {
+            "until": F.lead("since").over(in_order),
+            "came": came.when(before != state, "moved_in"),
+            "went": F.when(after.isNull(), "cancelled").when(after != state, "moved_out"),
+        }
+    )
+    counted = spells.where("state IS NOT NULL").groupBy("state.tier", "since", "until", "came", "went").count()
+    first = F.greatest("since", F.lit(month_start(config.start_date)))
+    last = F.least("until", F.lit(month_start(config.as_of)))
+    each_month = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    monthly = counted.where(first <= last).withColumn("month", each_month).groupBy("month", "tier")
+    counts = {
+        "opening_members": "month > since",
+        **{flow: f"month = since AND came = '{flow}'" for flow in ("joined", "rejoined", "moved_in")},
+        **{flow: f"month = until AND went = '{flow}'" for flow in ("moved_out", "cancelled")},
+        "closing_members": "NOT month <=> until",
+    }
+    return monthly.agg(*(sum_if(F.expr(when), "count").alias(name) for name, when in counts.items()))
+
+
 def approx_active_bookers(spark: SparkSession, source_dir: str) -> DataFrame:
     """An estimate of the different bookers per venue and month, per venue, per month and overall.
 

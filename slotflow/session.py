@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 _CONCURRENT_QUERIES = 6
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +26,9 @@ RECOMMENDED = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a call site for every Column makes building the wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams keep state for every key they have seen, which needs a store on disk that uploads only its changes.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -45,3 +49,8 @@ def side_by_side(spark: SparkSession, action: Callable[[str], Result], names: It
     with ThreadPoolExecutor(_CONCURRENT_QUERIES) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
     return {name: outcome.result() for name, outcome in running.items()}
+
+
+def together(spark: SparkSession, **actions: Callable[[], object]) -> None:
+    """``side_by_side`` for actions of different kinds."""
+    side_by_side(spark, lambda name: actions[name](), actions)

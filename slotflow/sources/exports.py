@@ -5,8 +5,8 @@ order. Here a file is one row holding its bytes. It is split and matched to the
 header, in the task that scans it and without a shuffle. CSV stays in the JVM; only workbooks go to Python.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,19 +16,25 @@ from pyspark.sql.types import DoubleType, StructField
 
 from slotflow.functions.numbers import parse_float
 from slotflow.functions.text import sanitize_headers
-from slotflow.operators.frames import parse_schema, stack, with_costly_columns
+from slotflow.operators.frames import literal_rows, parse_schema, stack, with_costly_columns
 from slotflow.sources import workbook
+from slotflow.sources.folders import Folder
 
 cloudpickle.register_pickle_by_value(workbook)
 
 # The values of a decoded row's ``outcome``.
 LOADED = "loaded"
 WRONG_FIELD_COUNT = "field count differs from header"
+UNCLOSED_QUOTE = "quote never closes"
+NOT_UTF8 = "record is not UTF-8"
 UNREADABLE = "unreadable"
+SKIPPED = "skipped"
 NO_RECORDS = "no records"
+REJECTED = (WRONG_FIELD_COUNT, UNCLOSED_QUOTE, NOT_UTF8)
 
 # What stands between the quotes of a CSV field. Possessive, so that long fields cannot overflow the stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_EXPORT_NAMES = "*.{[cC][sS][vV],[xX][lL][sS][xX]}"
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,7 @@ class ExportLayout:
         separator: The CSV field separator.
         null_tokens: Values that mean null.
         personal_headers: Exact headers whose values must not reach any output.
-        has_workbooks: Whether paths ending in ``.xlsx`` occur.
+        has_workbooks: Whether paths ending in ``.xlsx``, in any case, occur.
     """
 
     columns: str
@@ -51,60 +57,67 @@ class ExportLayout:
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files and workbooks under a folder, one row each. Spark does not list files of no bytes.
+    """Every file under a folder, one row each.
 
-    ``loaded_at`` is the file's modification time, and ``venue_id`` comes from a folder named like ``venue=7``.
+    ``loaded_at`` is the file's modification time, and ``venue_id`` comes from a folder named like ``venue=7``. A file
+    ``is_skipped``, unread, if it ends neither ``.csv`` nor ``.xlsx``, or if its name or a folder's begins with an
+    underscore or a dot, as those of unfinished uploads do.
     """
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,xlsx}"}
-    return spark.read.load(folder, format="binaryFile", **options).selectExpr(
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    is_export = F.col("file_path").rlike(r"(?i)\.(csv|xlsx)\z")
+    exports = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=_EXPORT_NAMES)
+    read = exports.where("length > 0").selectExpr(
         "path AS file_path",
         "try_cast(regexp_extract(path, '/venue=([0-9]+)/') AS bigint) AS venue_id",
         "cast(modificationTime AS timestamp_ntz) AS loaded_at",
         "content",
+        "false AS is_skipped",
     )
+    # Spark lists files of no bytes, but gives no row for them.
+    names = [(unquote(uri).replace(":///", ":/", 1), False) for uri in files.inputFiles()]
+    names += [(path, True) for path in Folder(spark, folder).hidden_files()]
+    unread = literal_rows(spark, names, "file_path string, is_hidden boolean").join(read, "file_path", "left_anti")
+    return stack([read, unread.select("file_path", (F.col("is_hidden") | ~is_export).alias("is_skipped"))])
 
 
-def ingest_csv(spark: SparkSession, paths: Sequence[str], layout: ExportLayout) -> DataFrame:
-    """The declared columns of a few CSV files that are too large for one task each, stacked by header name.
-
-    Spark's own reader splits each file over many tasks, which it can only do if no field holds a line break.
-    There is no quarantine here: a malformed record fails the read.
-    """
-
-    def read(path: str) -> DataFrame:
-        options = {"sep": layout.separator, "escape": '"', "mode": "FAILFAST"}
-        lines = spark.read.csv(path, **options)
-        (names,) = lines.select(_column_names(F.array(*lines.columns), layout)).first()
-        records = spark.read.csv(path, lines.schema, header=True, **options)
-        written = {name: F.col(column) for name, column in zip(names, lines.columns, strict=True)}
-        absent = F.lit(None).cast("string")
-        fields = parse_schema(layout.columns)
-        return records.select(*(_typed(_unless_null_token(written.get(f.name, absent), layout), f) for f in fields))
+def split_csv(content: Column, separator: str) -> Column:
+    """``split_records`` for a file's bytes, less a byte-order mark; null if they are not UTF-8."""
+    return split_records(F.regexp_replace(F.try_validate_utf8(content.cast("string")), "^\ufeff", ""), separator)
 
-    return stack(map(read, paths))
 
+def split_records(text: Column, separator: str) -> Column:
+    """CSV text as an array of records, each an array of fields. Blank lines are no records.
 
-def split_csv(content: Column, separator: str) -> Column:
-    """UTF-8 bytes as an array of records, each an array of fields; null if the bytes are not UTF-8.
-
-    Quoted fields may hold separators, doubled quotes and line breaks. Blank lines are no records.
+    Quoted fields may hold separators, doubled quotes and line breaks. A quote that never closes takes in the rest of
+    the text, and its record is marked by a last field that is null.
     """
-    mark = separator if separator.isalnum() else f"\\{separator}"
+    mark = _escaped(separator)
     field = rf'(?:"{_QUOTED_TEXT}"?)?+[^{mark}\r\n]*+'
 
-    def unquote(value: Column) -> Column:
+    def without_quotes(value: Column) -> Column:
         inside, after = (F.regexp_extract(value, f'^"({_QUOTED_TEXT})"?((?s).*)', group) for group in (1, 2))
         unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(value.startswith('"'), unquoted).otherwise(value)
 
     def fields(record: Column) -> Column:
         quoted = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(f"{mark}({field})"), 1)
-        return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, mark))
+        marker = F.array_repeat(F.lit(None).cast("string"), ends_inside_quotes(record, separator).cast("int"))
+        parsed = F.concat(F.transform(quoted, without_quotes), marker)
+        return F.when(record.contains('"'), parsed).otherwise(F.split(record, mark))
 
-    text = F.regexp_replace(F.try_validate_utf8(content.cast("string")), "^\ufeff", "")
     return F.transform(F.regexp_extract_all(text, F.lit(rf"(?=[^\r\n]){field}(?:{mark}{field})*+"), 0), fields)
 
 
+def ends_inside_quotes(text: Column, separator: str) -> Column:
+    """Whether CSV text that begins with a field ends inside a quoted one."""
+    ends = rf"{_escaped(separator)}\r\n"
+    return text.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{ends}]*+[{ends}])*+"{_QUOTED_TEXT}\z')
+
+
+def _escaped(separator: str) -> str:
+    return separator if separator.isalnum() else f"\\{separator}"
+
+
 def split_workbook(content: Column) -> Column:
     """A workbook's first sheet as an array of records; null if the bytes are null or no workbook."""
 
@@ -123,46 +136,67 @@ def decode_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
     columns, ``dropped_columns`` (the personal headers that the file had) and ``rejected_fields``. The fields
     of a misaligned record cannot be told apart, so a layout with personal headers never gives them out.
     """
-    schema = parse_schema(layout.columns)
-    records = _matched_files(files, layout).selectExpr(
-        "*", "posexplode_outer(slice(_records, 2, array_size(_records))) AS (_index, _fields)"
-    )
-    outcome = f"""
-        CASE WHEN _unreadable THEN '{UNREADABLE}' WHEN _fields IS NULL THEN '{NO_RECORDS}'
-        WHEN array_size(_fields) <> _width THEN '{WRONG_FIELD_COUNT}' ELSE '{LOADED}' END"""
-    texts = F.transform("_places", lambda place: _unless_null_token(F.get("_fields", place), layout))
-    keeps_fields = (F.col("outcome") == WRONG_FIELD_COUNT) & F.lit(not layout.personal_headers)
-    return records.withColumns({"outcome": F.expr(outcome), "_texts": texts}).select(
-        *(name for name in files.columns if name != "content"),
-        "outcome",
-        F.expr("_index + 1 AS record_number"),
-        "dropped_columns",
-        F.when(keeps_fields, F.col("_fields")).alias("rejected_fields"),
-        *(_typed(F.get("_texts", place), field) for place, field in enumerate(schema)),
+    header = F.get("_records", 0)
+    described = with_costly_columns(_split_files(files, layout), {"_names": _column_names(header, layout)})
+    records = _matched(described, header, F.isnull("_records"), layout).selectExpr(
+        "*", "posexplode_outer(IF(_unreadable, NULL, slice(_records, 2, array_size(_records)))) AS (_index, _fields)"
     )
+    return _decoded(records, [name for name in files.columns if name != "content"], layout)
 
 
-def _matched_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
-    """Each file with its ``_records`` and, in ``_places``, where its header puts each declared column."""
-    header, declared = F.get("_records", 0), F.lit(parse_schema(layout.columns).names)
-    split = files.withColumn("_records", _records(layout))
-    return with_costly_columns(split, {"_names": _column_names(header, layout)}).withColumns(
+def decode_records(records: DataFrame, header: list[str] | None, layout: ExportLayout) -> DataFrame:
+    """``decode_exports`` for one file, given its header, if readable, and the ``fields`` of its data records.
+
+    Null fields stand for a record that is not UTF-8. One more row, without a record, stands for the file.
+    """
+    text = F.lit(header).cast("array<string>")
+    named = records.sparkSession.range(1).select(_column_names(text, layout).alias("_names"))
+    file = _matched(named, text, text.isNull(), layout).withColumn("_index", F.lit(None).cast("int"))
+    facts = {name: F.lit(value).cast(file.schema[name].dataType) for name, value in file.first().asDict().items()}
+    decoded = _decoded(records.withColumns(facts).withColumnRenamed("fields", "_fields"), [], layout)
+    itself = _decoded(file.withColumn("_fields", F.lit(None).cast("array<string>")), [], layout)
+    return decoded.replace(NO_RECORDS, NOT_UTF8, "outcome").union(itself)
+
+
+def _split_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Each file with its ``_records``. Only workbooks pass through Python."""
+    content = F.when(F.length("content") > 0, F.col("content"))
+    if not layout.has_workbooks:
+        return files.withColumn("_records", split_csv(content, layout.separator))
+    is_workbook = F.lower("file_path").endswith(".xlsx").eqNullSafe(True)
+    texts = files.where(~is_workbook).withColumn("_records", split_csv(content, layout.separator))
+    return texts.union(files.where(is_workbook).withColumn("_records", split_workbook(content)))
+
+
+def _matched(files: DataFrame, header: Column, is_unreadable: Column, layout: ExportLayout) -> DataFrame:
+    """Add, in ``_places``, where the ``_names`` of a file's header put each declared column."""
+    declared = F.lit(parse_schema(layout.columns).names)
+    return files.withColumns(
         {
             "_places": F.transform(declared, lambda name: F.array_position("_names", name).cast("int") - 1),
             "_width": F.array_size("_names"),
-            "_unreadable": F.isnull("_records"),
+            "_unreadable": is_unreadable | F.exists(header, F.isnull).eqNullSafe(True),
             "dropped_columns": F.filter(header, lambda text: text.isin(*layout.personal_headers)),
         }
     )
 
 
-def _records(layout: ExportLayout) -> Column:
-    content = F.when(F.length("content") > 0, F.col("content"))
-    records = split_csv(content, layout.separator)
-    if not layout.has_workbooks:
-        return records
-    is_workbook = F.col("file_path").endswith(".xlsx")
-    return F.when(is_workbook, split_workbook(F.when(is_workbook, content))).otherwise(records)
+def _decoded(records: DataFrame, kept: list[str], layout: ExportLayout) -> DataFrame:
+    outcome = f"""
+        CASE WHEN {"is_skipped" if "is_skipped" in kept else "false"} THEN '{SKIPPED}'
+        WHEN _unreadable THEN '{UNREADABLE}' WHEN _fields IS NULL THEN '{NO_RECORDS}'
+        WHEN array_size(_fields) > 0 AND try_element_at(_fields, -1) IS NULL THEN '{UNCLOSED_QUOTE}'
+        WHEN array_size(_fields) <> _width THEN '{WRONG_FIELD_COUNT}' ELSE '{LOADED}' END"""
+    texts = F.transform("_places", lambda place: _unless_null_token(F.get("_fields", place), layout))
+    keeps_fields = F.col("outcome").isin(*REJECTED) & F.lit(not layout.personal_headers)
+    return records.withColumns({"outcome": F.expr(outcome), "_texts": texts}).select(
+        *kept,
+        "outcome",
+        F.expr("_index + 1 AS record_number"),
+        "dropped_columns",
+        F.when(keeps_fields, F.array_compact("_fields")).alias("rejected_fields"),
+        *(_typed(F.get("_texts", place), field) for place, field in enumerate(parse_schema(layout.columns))),
+    )
 
 
 def _column_names(header: Column, layout: ExportLayout) -> Column:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +16,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="slotflow-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/slotflow-{purpose}-{uuid.uuid4().hex}"
+    if not root and context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{(root or _local_scratch()).rstrip('/')}/slotflow-{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="slotflow-")
 
 
 def output_folder(spark: SparkSession, target_dir: str | None) -> str:
@@ -31,16 +36,37 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage in a way that survives lost executors, and gives the planner their true size.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return ScratchCopy(rows).rows
+
+
+class ScratchCopy:
+    """Materialized ``rows`` in a new folder of their own, which can be given up once nothing needs them."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._path = scratch_folder(rows.sparkSession, "step")
+        rows.write.parquet(self._path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+
+    def release(self) -> None:
+        Folder(self.rows.sparkSession, self._path).discard()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the actions in the block."""
+    copy = ScratchCopy(rows)
+    try:
+        yield copy.rows
+    finally:
+        copy.release()
 
 
 class Folder:
-    """Listing, reading and adding the small files of one folder."""
+    """The few file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self.path = spark, path
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -49,9 +75,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The folder's entries; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return self._names(self._path) if self._files.exists(self._path) else []
+
+    def hidden_files(self) -> Iterator[str]:
+        """The paths that Spark passes over, as their name or a folder's begins with an underscore or a dot."""
+        pattern = ""
+        while len(self._files.globStatus(self._path_class(self._path, f"{pattern}*")) or ()):
+            for entry in self._files.globStatus(self._path_class(self._path, f"{pattern}[_.]*")):
+                files = self._files.listFiles(entry.getPath(), True)
+                while files.hasNext():
+                    yield files.next().getPath().toString()
+            pattern += "*/"
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
@@ -60,13 +94,43 @@ class Folder:
         finally:
             stream.close()
 
-    def add(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+    def write(self, name: str, text: str) -> None:
+        """Give a small file its new content whole or not at all."""
         draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path_class(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft, self._path_class(self._path, name), options)
+
+    def move_into(self, target: str, leaving: Collection[str] = ()) -> None:
+        """Add this folder's entries, but for those named, to another. After a stop, calling it again moves the rest."""
+
+        def move(source, destination, left: Collection[str]) -> None:
+            if left or self._files.exists(destination):
+                for name in set(self._names(source)).difference(left, ["_SUCCESS"]):
+                    move(self._path_class(source, name), self._path_class(destination, name), ())
+            elif not self._files.rename(source, destination):
+                raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+
+        if self._files.exists(self._path):
+            move(self._path, self._path_class(target), leaving)
+
+    def discard(self) -> None:
+        """Remove a working folder. Only the code that has just made it, under a name of its own, may call this."""
+        self._files.delete(self._path, True)
+
+    def _names(self, path) -> list[str]:
+        """Joined in the JVM, since fetching thousands of entries one by one is slow."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(path))
+        joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
+
+    def _java(self, name: str):
+        return getattr(self._spark._jvm, name)

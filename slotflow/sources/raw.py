@@ -2,19 +2,20 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.functions.dates import local_timestamp
+from slotflow.operators.checks import check_contract
 from slotflow.operators.frames import parse_schema
 from slotflow.sources.exports import LOADED, ExportLayout, decode_exports
 from slotflow.sources.folders import Folder
-from slotflow.sources.schemas import RAW_DUMPS, SOURCES
-from slotflow.sources.tables import read_table
+from slotflow.sources.schemas import DATE_TEXT, RAW_DUMPS, SOURCES
+from slotflow.sources.tables import SchemaDriftError, read_table
 
 
 def scan_source(spark: SparkSession, source_dir: str, name: str, loaded_through: date | None = None) -> DataFrame:
-    """One raw source: ``<name>.parquet`` in the folder or, without that, the table landed there under the name.
+    """The declared columns of one raw source. If one is missing or has another type, ``SchemaDriftError`` is raised.
 
     ``loaded_through`` hides the rows and files that landed after that day, to reproduce an earlier run.
     """
@@ -23,13 +24,28 @@ def scan_source(spark: SparkSession, source_dir: str, name: str, loaded_through:
         files = scan_source(spark, source_dir, "export_files", loaded_through).where(F.col("source_name") == name)
         records = decode_exports(files.select("content"), ExportLayout(RAW_DUMPS[name], null_tokens=("",)))
         return records.where(F.col("outcome") == LOADED).select(*schema.names)
-    folder = Folder(spark, source_dir)
-    if folder.has(f"{name}.parquet"):
-        rows = spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
-    elif folder.has(name):
-        rows = read_table(spark, f"{source_dir}/{name}").select(*schema.names)
-    else:
-        raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor a landed table {name}")
+    rows = stored_source(spark, source_dir, name)
+    if drift := [drift for drift in check_contract(rows.schema, schema) if drift.issue != "extra"]:
+        raise SchemaDriftError(f"{source_dir}/{name}", drift)
     if loaded_through:
         rows = rows.where(F.col("loaded_at") < local_timestamp(loaded_through + timedelta(days=1)))
-    return rows
+    return rows.selectExpr(*schema.names)
+
+
+def stored_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A raw table with its files' own columns: ``<name>.parquet`` or, without that, the one landed under the name."""
+    folder = Folder(spark, source_dir)
+    if folder.has(f"{name}.parquet"):
+        return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    if folder.has(name):
+        return read_table(spark, f"{source_dir}/{name}")
+    raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor a landed table {name}")
+
+
+def is_dated_from(source: str, day: date) -> Column:
+    """Whether a raw booking or weather reading is dated ``day`` or later.
+
+    ISO dates sort as text, so the bound is put on the raw column. There it reaches the Parquet scan, and the row
+    groups of earlier years are neither read nor parsed.
+    """
+    return F.col(DATE_TEXT[source]) >= day.isoformat()

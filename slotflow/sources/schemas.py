@@ -1,4 +1,4 @@
-"""Declared schemas of the raw sources. Nothing is ever inferred."""
+"""Declared schemas of the raw sources. A source that does not match is refused."""
 
 # The fields of one record in each of the three exports, under the exporters' own names.
 BOOKING_RECORD = """
@@ -81,5 +81,12 @@ RAW_DUMPS = {
 
 SOURCES = RAW_TABLES | RAW_DUMPS
 
+# The columns that every row of the three exported sources must have.
+NEVER_NULL = {
+    "court_usage": ("venue_id", "startdatum", "banen", "loaded_at"),
+    "club_members": ("clublidnummer", "loaded_at"),
+    "weather_data": ("venue_id", "datetime", "loaded_at"),
+}
+
 # The text column that starts with a record's date, in the two sources that are loaded by date.
 DATE_TEXT = {"court_usage": "startdatum", "weather_data": "datetime"}

@@ -1,79 +1,97 @@
-"""Publishing Parquet so that readers see all of a write or none of it.
+"""Publishing tables as plain Parquet folders, in loads that a stop cannot leave half done.
 
-Overwriting a folder in place destroys the old rows before the new ones are complete. Here Spark writes each
-load to a new folder, and a small numbered file then names the folders that make up the table::
+Any Parquet reader gets a table's current rows from its folder, and can prune by its partition column::
 
-    fct_weather/load-<id>/part=2023-06-01/*.parquet
-    fct_weather/_versions/00000002.json
+    fct_weather/month=2023-06-01/*.parquet
 
-No data file is moved or deleted, which also suits object stores. A table has one writer at a time.
+A load is first staged in full under ``_loads/fct_weather``, where a note then records what it is to replace. Spark's
+own overwrite replaces those partitions from the staged copy, and files that only add rows are moved in. The next
+writer finishes a load that was stopped. A table has one writer at a time, and is not to be read while it is loaded.
 """
 
 import copy
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotflow.operators.checks import Drift, check_contract
-from slotflow.operators.frames import parse_schema
+from slotflow.operators.frames import parse_schema, stack
 from slotflow.sources.folders import Folder
 
-_WHOLE_TABLE = "all"
+_NOTE = "last_load.json"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaDriftError(ValueError):
-    """Rows were refused because their columns or types differ from the table's."""
+    """Rows were refused because their columns or types differ from the declared ones."""
 
     def __init__(self, path: str, drift: list[Drift]) -> None:
-        super().__init__(f"refusing to write {path}: " + ", ".join(f"{d.column_name} ({d.issue})" for d in drift))
+        super().__init__(f"columns of {path} differ: " + ", ".join(f"{d.column_name} ({d.issue})" for d in drift))
         self.drift = drift
 
 
-class Load(NamedTuple):
-    """Written Parquet folders, by the partition whose rows they hold."""
+class Partitioning(NamedTuple):
+    """The name of a table's partition column, and SQL for its value: a date, a number or a plain word."""
 
-    schema: StructType | None
-    folders: dict[str, list[str]]
-    partition_by: str | None = None
+    column: str
+    sql: str
 
+    def label(self, rows: DataFrame) -> Column:
+        """Each row's partition. Rows may bring the column along, where it does not follow from the stored ones."""
+        value = F.expr(self.column if self.column in rows.columns else self.sql)
+        return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 
-def by_month(column: str) -> str:
-    """Partition a table by the month of a date or timestamp, named after its first day."""
-    return f"trunc(`{column}`, 'month')"
 
+def by_month(column: str) -> Partitioning:
+    """Partition a table by the ``month`` of a date or timestamp, named after its first day."""
+    return Partitioning("month", f"trunc(`{column}`, 'month')")
 
-def by_hash(column: str, buckets: int) -> str:
-    """Partition a table into a fixed number of buckets of a key."""
-    return f"pmod(xxhash64(`{column}`), {buckets})"
 
+def by_day(column: str) -> Partitioning:
+    """Partition a table by the ``day`` of a date or timestamp."""
+    return Partitioning("day", f"date(`{column}`)")
 
-def _version_file(version: int) -> str:
-    return f"{version:08d}.json"
 
+class Parquet(NamedTuple):
+    """A Parquet folder of known schema: a table, or a load staged for one."""
 
-def _newest_version(versions: Folder) -> int:
-    """Versions are numbered from 1 without gaps, so a stream's many thousands need not be listed."""
-    beyond = 1
-    while versions.has(_version_file(beyond)):
-        beyond *= 2
-    return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not versions.has(_version_file(number)))
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Partitioning | None
+
+    @property
+    def partitions(self) -> list[str]:
+        return sorted(name.partition("=")[2] for name in Folder(self.spark, self.path).names() if "=" in name)
+
+    def folder_name(self, partition: str) -> str:
+        return f"{self.partition_by.column}={partition}"
+
+    def read(self, partitions: Iterable[str] | None = None, labelled: bool = False) -> DataFrame:
+        """All rows, or those of some partitions. A filter can name the partition column even if not ``labelled``."""
+        schema = StructType(self.schema.fields[:])
+        if self.partition_by:
+            schema.add(self.partition_by.column, "string")
+        paths = [self.path]
+        if partitions is not None:
+            paths = [f"{self.path}/{self.folder_name(name)}" for name in set(partitions).intersection(self.partitions)]
+        reader = self.spark.read.schema(schema)
+        rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+        return rows if labelled else rows.select(*self.schema.names)
 
 
 class StoredTable:
-    """A published table, as it stood when this object was made or last wrote to it.
+    """A table opened for loading. Opening it finishes a load that was stopped.
 
     Args:
         schema: The published schema as DDL. Rows that differ from it are refused.
-        partition_by: SQL for a row's partition, the unit that a load can replace.
-        tags: Recorded with each commit, so that a restarted job can see how far it had come.
-        version: Open an earlier version, for reading, instead of the newest.
+        partition_by: The unit that a load can replace.
+        tags: Recorded with each load, so that a restarted job can see how far it had come.
     """
 
     def __init__(
@@ -81,124 +99,147 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str | None = None,
-        partition_by: str | None = None,
+        partition_by: Partitioning | None = None,
         tags: Mapping[str, str] | None = None,
-        version: int | None = None,
     ) -> None:
-        self.spark, self.path, self.tags = spark, path, dict(tags or {})
+        self.spark, self.path, self.partition_by, self.tags = spark, path, partition_by, dict(tags or {})
+        self.work_dir = _work_dir(path)
         self._published = parse_schema(schema) if schema else None
-        self._partition = partition_by and f"coalesce(string({partition_by}), 'none')"
-        self._versions = Folder(spark, f"{path}/_versions")
-        self.version = version or _newest_version(self._versions)
-        self._stored, self.stored_tags = Load(self._published, {}), {}
-        if self.version:
-            entry = json.loads(self._versions.read(_version_file(self.version)))
-            self._stored = Load(StructType.fromJson(entry["schema"]), entry["folders"], entry["partition_by"])
-            self.stored_tags = entry["tags"]
+        self._note, self._replaces_all = _read_note(spark, path), False
+        if "unfinished" in self._note:
+            self._finish()
 
     @property
     def exists(self) -> bool:
-        return self.version > 0
+        return bool(self._note)
 
     @property
-    def partitions(self) -> list[str]:
-        return sorted(self._stored.folders)
+    def last_load(self) -> str | None:
+        """A name that changes with every load."""
+        return self._note.get("load")
 
     @property
-    def is_empty(self) -> bool:
-        """Whether no partition is stored; for a partitioned table, whether it has no rows."""
-        return not self._stored.folders
+    def stored_tags(self) -> dict[str, str]:
+        return self._note.get("tags", {})
 
     @property
     def is_current(self) -> bool:
-        """Whether the last commit was made with this object's tags, so that its work is already done."""
+        """Whether the last load was made with this object's tags, so that its work is already done."""
         return bool(self.tags) and self.tags == self.stored_tags
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The stored rows, or those of the named partitions, in which case no other is even listed."""
-        if self._stored.schema is None:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        wanted = self.partitions if partitions is None else set(partitions) & set(self.partitions)
-        return self.scan(Load(self._stored.schema, {name: self._stored.folders[name] for name in wanted}))
+    @property
+    def partitions(self) -> list[str]:
+        return _described(self.spark, self.path, self._note).partitions if self.exists else []
 
-    def scan(self, load: Load) -> DataFrame:
-        """The rows of a load, committed or not."""
-        paths = sorted(f"{self.path}/{folder}" for folders in load.folders.values() for folder in folders)
-        if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in load.schema))
-        return self.spark.read.schema(load.schema).parquet(*paths)
+    def read(self, partitions: Iterable[str] | None = None, labelled: bool = False) -> DataFrame:
+        """The stored rows, or those of the named partitions. The result is good until a load replaces them."""
+        if self.exists:
+            return _described(self.spark, self.path, self._note).read(partitions, labelled)
+        if self._published:
+            return Parquet(self.spark, self.path, self._published, self.partition_by).read([], labelled)
+        raise FileNotFoundError(f"no table has been published at {self.path}")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that the rows would fall into."""
-        if self.is_empty or not self._partition:
-            return self.partitions
-        touched = rows.selectExpr(f"{self._partition} AS part").distinct().where(F.col("part").isin(self.partitions))
-        return [row.part for row in touched.collect()]
+        if not (stored := self.partitions):
+            return []
+        touched = rows.select(self.partition_by.label(rows)).distinct().collect()
+        return sorted({name for (name,) in touched}.intersection(stored))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create or fully replace the table, and return it read back."""
-        self.commit(self.afresh().stage(rows), replacing=self.partitions)
+        fresh = self.afresh()
+        fresh.append(rows)
+        self._note = fresh._note
         return self.read()
 
     def afresh(self) -> "StoredTable":
-        """This table as if nothing were stored, so that a commit replaces it. Until then readers notice nothing."""
+        """This table as if nothing were stored, so that its next load replaces everything."""
         table = copy.copy(self)
-        table._stored = Load(self._published, {})
+        table._note, table._replaces_all = {}, self.exists or self._replaces_all
         return table
 
-    def append(self, rows: DataFrame) -> None:
-        self.commit(self.stage(rows))
+    def append(self, rows: DataFrame) -> list[str]:
+        return self.commit(self.stage(rows))
 
-    def require_fit(self, rows: DataFrame) -> None:
-        """Raise ``SchemaDriftError`` unless the rows match both the published and the stored schema."""
-        for schema in (self._published, self._stored.schema):
-            if schema and (drift := check_contract(rows.schema, schema)):
+    def require_fit(self, schema: StructType) -> None:
+        """Raise ``SchemaDriftError`` unless a schema matches both the published and the stored one."""
+        for expected in (self._published, self.exists and StructType.fromJson(self._note["schema"])):
+            if expected and (drift := check_contract(schema, expected)):
                 raise SchemaDriftError(self.path, drift)
 
-    def stage(self, rows: DataFrame) -> Load:
-        """Write rows that are to join the stored ones. Readers do not see them until they are committed."""
-        self.require_fit(rows)
-        if not self.is_empty and self._stored.partition_by != self._partition:
+    def stage(self, rows: DataFrame) -> Parquet:
+        """Write rows that are to join the stored ones. The table does not change until they are committed."""
+        layout = self.partition_by
+        schema = StructType([field for field in rows.schema if not layout or field.name != layout.column])
+        self.require_fit(schema)
+        if self.exists and _described(self.spark, self.path, self._note).partition_by != layout:
             raise ValueError(f"{self.path} is stored in other partitions, so it can only be replaced whole")
-        load, schema = f"load-{uuid.uuid4().hex}", self._published or rows.schema
-        if not self._partition:
-            rows.write.parquet(f"{self.path}/{load}")
-            return Load(schema, {_WHOLE_TABLE: [load]})
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        laid_out = rows.selectExpr("*", f"{self._partition} AS part").hint("rebalance", "part")
-        laid_out.write.partitionBy("part").parquet(f"{self.path}/{load}")
-        folders = {unquote(name.removeprefix("part=")): [f"{load}/{name}"] for name in self._partition_folders(load)}
-        return Load(schema, folders, self._partition)
-
-    def commit(self, *loads: Load, replacing: Iterable[str] = ()) -> None:
-        """In one step, drop the partitions named in ``replacing`` and add the loads."""
-        folders = {name: self._stored.folders[name] for name in set(self.partitions) - set(replacing)}
-        for load in loads:
-            for name, added in load.folders.items():
-                folders[name] = folders.get(name, []) + added
-        stored = loads[0]._replace(folders=folders)
-        entry = {**stored._asdict(), "schema": stored.schema.jsonValue(), "tags": self.tags}
-        self._versions.add(_version_file(self.version + 1), json.dumps(entry, sort_keys=True))
-        self.version, self._stored, self.stored_tags = self.version + 1, stored, self.tags
-
-    def superseded_loads(self) -> list[str]:
-        """The data folders that this version does not use: what a retention policy may expire between runs."""
-        used = {folder for folders in self._stored.folders.values() for folder in folders}
-        partly_used = {folder.partition("/")[0] for folder in used} - used
-        loads = {name for name in Folder(self.spark, self.path).names() if name.startswith("load-")}
-        parts = {f"{load}/{name}" for load in partly_used for name in self._partition_folders(load)}
-        return sorted(f"{self.path}/{folder}" for folder in (loads | parts) - used - partly_used)
-
-    def _partition_folders(self, load: str) -> list[str]:
-        return [name for name in Folder(self.spark, f"{self.path}/{load}").names() if name.startswith("part=")]
-
-
-def tables_under(spark: SparkSession, folder: str, depth: int = 2) -> list[StoredTable]:
-    """The stored tables in a folder and, down to ``depth``, its subfolders."""
-    names = Folder(spark, folder).names()
-    if "_versions" in names:
-        return [StoredTable(spark, folder)]
-    return [table for name in sorted(names) if depth for table in tables_under(spark, f"{folder}/{name}", depth - 1)]
+        if not (self.exists or self._replaces_all) and Folder(self.spark, self.path).names():
+            raise FileExistsError(f"{self.path} holds files that were not published by this library")
+        staged = Parquet(self.spark, f"{self.work_dir}/staged-{uuid.uuid4().hex}", self._published or schema, layout)
+        if layout:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            rows = rows.withColumn(layout.column, layout.label(rows)).hint("rebalance", layout.column)
+        rows.write.parquet(staged.path, partitionBy=layout and layout.column)
+        return staged
+
+    def commit(self, *staged: Parquet, replacing: Iterable[str] = ()) -> list[str]:
+        """Put the staged rows in the table, in place of the partitions named. Returns the partitions given rows."""
+        written = sorted({name for load in staged for name in load.partitions}) if self.partition_by else []
+        unfinished = {
+            "staged": [load.path.rpartition("/")[2] for load in staged],
+            "replacing": None if self._replaces_all else sorted(replacing),
+        }
+        layout = {"schema": staged[0].schema.jsonValue(), "partition_by": self.partition_by}
+        self._write_note({"load": uuid.uuid4().hex, "tags": self.tags, "unfinished": unfinished, **layout})
+        self._finish()
+        for load in staged:
+            Folder(self.spark, load.path).discard()
+        return written
+
+    def _finish(self) -> None:
+        note = dict(self._note)
+        plan, table = note.pop("unfinished"), _described(self.spark, self.path, note)
+        staged = [table._replace(path=f"{self.work_dir}/{name}") for name in plan["staged"]]
+
+        def overwrite(partitions: Iterable[str] | None, mode: str) -> None:
+            writer = stack(load.read(partitions, labelled=True) for load in staged).write
+            column = table.partition_by and table.partition_by.column
+            writer.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", column)
+
+        emptied = set(plan["replacing"] or ())
+        if plan["replacing"] is None:
+            overwrite(None, "static")
+        else:
+            if refilled := emptied and emptied.intersection(name for load in staged for name in load.partitions):
+                overwrite(refilled, "dynamic")
+                emptied -= refilled
+            for load in staged:
+                Folder(self.spark, load.path).move_into(self.path, list(map(table.folder_name, plan["replacing"])))
+        # A table without rows still needs one file, from which readers learn its columns.
+        for name in emptied or ([_NULL_PARTITION] if table.partition_by and not table.partitions else []):
+            table.read([]).write.parquet(f"{self.path}/{table.folder_name(name)}", "overwrite")
+        self._write_note(note)
+
+    def _write_note(self, note: dict) -> None:
+        Folder(self.spark, self.work_dir).write(_NOTE, json.dumps(note, sort_keys=True))
+        self._note, self._replaces_all = note, False
+
+
+def _work_dir(path: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_loads/{name}"
+
+
+def _read_note(spark: SparkSession, path: str) -> dict:
+    folder = Folder(spark, _work_dir(path))
+    return json.loads(folder.read(_NOTE)) if folder.has(_NOTE) else {}
+
+
+def _described(spark: SparkSession, path: str, note: dict) -> Parquet:
+    layout = note["partition_by"] and Partitioning(*note["partition_by"])
+    return Parquet(spark, path, StructType.fromJson(note["schema"]), layout)
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -206,11 +247,19 @@ def publish_table(rows: DataFrame, path: str) -> DataFrame:
     return StoredTable(rows.sparkSession, path).replace(rows)
 
 
-def read_table(
-    spark: SparkSession, path: str, version: int | None = None, partitions: Iterable[str] | None = None
-) -> DataFrame:
-    """Read a table that one of the jobs stored, as it is now or as it was at an earlier version.
+def table_tags(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """The tags of a table's last load; ``None`` if it was never published. Nothing is written."""
+    return _read_note(spark, path).get("tags")
+
+
+def read_table(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
+    """Read a table like ``spark.read.parquet``, but never half loaded. Nothing is written.
 
-    ``partitions`` limits a partitioned table to some, such as the months ``["2023-05-01", "2023-06-01"]``.
+    Its partition column shows only if ``labelled``; a filter like ``month = '2023-06-01'`` can name it either way.
     """
-    return StoredTable(spark, path, version=version).read(partitions)
+    note = _read_note(spark, path)
+    if "unfinished" in note:
+        raise OSError(f"a load of {path} has not finished; running its job again completes it")
+    if not Folder(spark, path).names():
+        raise FileNotFoundError(f"no table has been published at {path}")
+    return _described(spark, path, note).read(labelled=labelled) if note else spark.read.parquet(path)

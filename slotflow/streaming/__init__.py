@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Rows can be months late and must still count, so no job has a watermark. What a job has to remember is kept in
-partitioned tables, where it can grow without bound; only the small shop totals live in the state store.
+Rows can be months late and must still count, so no job has a watermark. What a job has to remember is kept by key in
+Spark's state store, or in a table partitioned by day. A batch touches only its own keys and days.
 
 Each ``start_*`` function follows an inbox and returns its ``StreamingQuery``. Each ``stream_*`` function
 backfills the same job from a table that has already landed, and returns the result.

@@ -7,29 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotflow.config import DEFAULTS, ClubConfig
-from slotflow.operators.frames import cached
+from slotflow.operators.frames import stack
 from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import drop_known_keys, keep_known_keys
+from slotflow.operators.joins import drop_known_keys, keep_known_keys, splittable
 from slotflow.plans import courts, staging
 from slotflow.plans.publish import open_table
 from slotflow.plans.schemas import PUBLISHED, as_published
 from slotflow.sources.exports import decode_exports
-from slotflow.sources.folders import output_folder
+from slotflow.sources.folders import materialized, output_folder
 from slotflow.sources.landing import LAYOUTS, landing_tables
 from slotflow.sources.raw import scan_source
-from slotflow.sources.tables import StoredTable, by_month, read_table
-from slotflow.streaming.inbox import BatchTags, Inbox, append_once, backfill
-from slotflow.streaming.memory import Recalled, remember
+from slotflow.sources.tables import StoredTable, by_day, read_table
+from slotflow.streaming.inbox import BatchTags, Inbox, append_once, backfill, batch_stamp
 
 _SOURCE = "court_usage"
-_BY_MONTH = by_month("reservation_date")
+_BY_DAY = by_day("reservation_date")
 
 
 def start_booking_exports(inbox: Inbox, target_dir: str) -> StreamingQuery:
     """Append each arriving booking export, exactly once, to the raw table, its quarantine and its ledger."""
 
     def land(batch: DataFrame, tags: BatchTags) -> None:
-        with cached(batch) as decoded:
+        with materialized(batch) as decoded:
             for path, rows in landing_tables(decoded, _SOURCE).items():
                 append_once(StoredTable(inbox.spark, f"{target_dir}/{path}", tags=tags), rows)
 
@@ -45,59 +44,76 @@ def stream_booking_exports(spark: SparkSession, source_dir: str, target_dir: str
     return read_table(spark, f"{target_dir}/ledger/{_SOURCE}").drop("dropped_columns")
 
 
-def start_reservations(inbox: Inbox, target_dir: str, partition_by: str = _BY_MONTH) -> StreamingQuery:
+def start_reservations(inbox: Inbox, target_dir: str) -> StreamingQuery:
     """Keep ``fct_reservations`` current. A later rival replaces a stored booking only if it ranks first.
 
-    The published columns are too few to rank rivals, so the staged rows are remembered too. A new booking is
-    appended, however late, and a repeat changes nothing. Only a booking whose values change has its partition
-    rewritten; where a month is too much for that, pass ``partition_by="reservation_date"``.
+    The state holds the winner of each court and start. A new booking is appended, however late, without reading the
+    table; a repeat or a losing rival changes nothing; and only the day of a displaced booking is rewritten.
     """
     name = "fct_reservations"
 
     def upsert(batch: DataFrame, tags: BatchTags) -> None:
-        quarantine = open_table(inbox.spark, target_dir, "unreadable_bookings", tags)
-        append_once(quarantine, staging.unreadable_bookings(batch))
-        memory = StoredTable(inbox.spark, f"{target_dir}/memory/{name}", partition_by=partition_by)
-        touched = remember(memory, courts.resolve_rivals(staging.readable_bookings(batch)), courts.BOOKING_KEY)
-        winners = as_published(courts.reservations(courts.bookings(touched.rows)), name)
-        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, partition_by)
-        changed = drop_known_keys(winners, _stored_for(table, touched), winners.columns)
-        load_delete_insert(table, changed, ["reservation_id"])
+        with materialized(batch) as rows:
+            quarantine = open_table(inbox.spark, target_dir, "unreadable_bookings", tags)
+            append_once(quarantine, staging.unreadable_bookings(rows))
+            table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, _BY_DAY, tags)
+            if not table.is_current:
+                winners = as_published(courts.reservations(courts.bookings(staging.readable_bookings(rows))), name)
+                displaced = rows.where("displaces").withColumn("reservation_id", courts.reservation_id())
+                load_delete_insert(table, winners, ["reservation_id"], restated=displaced)
 
-    # Spark cannot prune columns through foreachBatch, so the stream itself selects them.
-    raw = inbox.stream(_SOURCE).select(*staging.BOOKING_INPUTS)
-    return inbox.start(raw, upsert, f"{target_dir}/checkpoints/{name}")
+    staged = staging.stage_bookings(inbox.stream(_SOURCE))
+    changes = stack([_new_winners(staging.readable_bookings(staged)), staged.where("reason IS NOT NULL")])
+    return inbox.start(changes, upsert, f"{target_dir}/checkpoints/{name}", output_mode="update")
 
 
-def _stored_for(table: StoredTable, touched: Recalled) -> DataFrame:
-    ids = touched.groups.select(courts.reservation_id().alias("reservation_id"))
-    return keep_known_keys(table.read(touched.partitions), ids, ["reservation_id"])
+def _new_winners(readable: DataFrame) -> DataFrame:
+    """Per batch, its bookings that rank first among all so far, and whether each ``displaces`` an earlier one."""
+    values = [name for name in readable.columns if name not in courts.BOOKING_KEY]
+    nulls_last = (part for name in values for part in (F.isnull(name).alias(f"no_{name}"), name))
+    state = readable.withColumn("stamp", batch_stamp()).groupBy(*courts.BOOKING_KEY).agg(
+        F.min(F.struct(*nulls_last, "stamp")).alias("winner"), (F.min("stamp") != F.max("stamp")).alias("displaces")
+    )
+    fresh = state.where(F.col("winner.stamp") == batch_stamp())
+    return fresh.select(*courts.BOOKING_KEY, *(f"winner.{name}" for name in values), "displaces")
+
+
+def _booking_inputs(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {_SOURCE: scan_source(spark, source_dir, _SOURCE).select(*staging.BOOKING_INPUTS)}
 
 
 def stream_reservations(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Stream the raw bookings into ``fct_reservations``, and return the table."""
     target_dir = output_folder(spark, target_dir)
-    backfill(start_reservations, {_SOURCE: scan_source(spark, source_dir, _SOURCE)}, target_dir)
+    backfill(start_reservations, _booking_inputs(spark, source_dir), target_dir)
     return read_table(spark, f"{target_dir}/fct_reservations")
 
 
-def start_daily_court_stats(
-    inbox: Inbox, target_dir: str, config: ClubConfig = DEFAULTS, partition_by: str = _BY_MONTH
-) -> StreamingQuery:
-    """Keep ``fct_daily_court_stats`` right for every court-day that has had a booking, however late."""
+def start_daily_court_stats(inbox: Inbox, target_dir: str, config: ClubConfig = DEFAULTS) -> StreamingQuery:
+    """Keep ``fct_daily_court_stats`` right for every court-day that has had a booking, however late.
+
+    The winning bookings are remembered in a table. A batch reads and rewrites only its own days of both.
+    """
     name = "fct_daily_court_stats"
 
+    def statistics(winners: DataFrame, court_days: DataFrame) -> DataFrame:
+        grid = court_days.where(courts.is_on_grid(config))
+        slots = courts.slots(courts.bookings(winners), grid, hours=config.hours, winter_breaks=config.winter_breaks)
+        return as_published(courts.daily_utilization(slots, booked_types=config.booked_types), name)
+
     def restate(batch: DataFrame, _: BatchTags) -> None:
-        memory = StoredTable(inbox.spark, f"{target_dir}/memory/{name}", partition_by=partition_by)
-        touched = remember(memory, courts.resolve_rivals(batch), courts.COURT_DAY)
-        bookings, grid = courts.bookings(touched.rows), touched.groups.where(courts.is_on_grid(config))
-        slots = courts.slots(bookings, grid, hours=config.hours, winter_breaks=config.winter_breaks)
-        stats = as_published(courts.daily_utilization(slots, booked_types=config.booked_types), name)
-        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, partition_by)
-        # A day off the grid loses its row if a late rival displaces its only usable booking.
-        load_delete_insert(table, stats, courts.COURT_DAY, restated=touched.groups)
+        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, _BY_DAY)
+        memory = StoredTable(inbox.spark, f"{target_dir}/memory/{name}", batch.schema.toDDL(), _BY_DAY)
+        with materialized(courts.resolve_rivals(batch)) as arrived:
+            touched = arrived.select(*courts.COURT_DAY).distinct()
+            known = splittable(keep_known_keys(memory.read(memory.partitions_of(touched)), touched, courts.COURT_DAY))
+            with materialized(courts.resolve_rivals(arrived.unionByName(known))) as winners:
+                # A day off the grid loses its row if a late rival displaces its only usable booking.
+                load_delete_insert(table, statistics(winners, touched), courts.COURT_DAY, restated=touched)
+                load_delete_insert(memory, drop_known_keys(winners, known, winners.columns), courts.BOOKING_KEY)
 
-    return inbox.start(staging.readable_bookings(inbox.stream(_SOURCE)), restate, f"{target_dir}/checkpoints/{name}")
+    readable = staging.readable_bookings(staging.stage_bookings(inbox.stream(_SOURCE)))
+    return inbox.start(readable, restate, f"{target_dir}/checkpoints/{name}")
 
 
 def stream_daily_court_stats(
@@ -106,5 +122,5 @@ def stream_daily_court_stats(
     """Stream the raw bookings into daily court statistics, and return the table."""
     target_dir = output_folder(spark, target_dir)
     start = partial(start_daily_court_stats, config=config)
-    backfill(start, {_SOURCE: scan_source(spark, source_dir, _SOURCE)}, target_dir)
+    backfill(start, _booking_inputs(spark, source_dir), target_dir)
     return read_table(spark, f"{target_dir}/fct_daily_court_stats")

@@ -7,46 +7,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotflow.functions.numbers import sum_money
+from slotflow.operators.dedup import dedup_stable
 from slotflow.operators.frames import stack
 from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import keep_known_keys
-from slotflow.plans.activities import INVOICE_HEADER, invoice_lines, with_product
+from slotflow.plans.activities import INVOICE_HEADER, with_product
 from slotflow.plans.club import Club
-from slotflow.plans.schemas import PUBLISHED, as_published
+from slotflow.plans.schemas import PUBLISHED
 from slotflow.plans.staging import stage_invoice_lines
-from slotflow.sources.folders import materialize, output_folder
-from slotflow.sources.tables import StoredTable, read_table
-from slotflow.streaming.inbox import BatchTags, Inbox, append_once, backfill
+from slotflow.sources.folders import materialize, materialized, output_folder
+from slotflow.sources.tables import Partitioning, StoredTable, by_day, read_table
+from slotflow.streaming.inbox import BatchTags, Inbox, backfill
 
 _LINES = "fct_invoice_line_items"
-_WAITING = "waiting"
-_BY_MATCH = f"IF(invoice_id IS NOT NULL AND invoice_date IS NULL AND member_id IS NULL, '{_WAITING}', 'final')"
 
 _SHOP_REVENUE = "week_start date, product_category string, sale_count bigint, revenue decimal(20,2)"
+_BY_YEAR = Partitioning("year", "year(week_start)")
 
 
 def start_invoice_lines(inbox: Inbox, target_dir: str) -> StreamingQuery:
     """Keep ``fct_invoice_line_items`` current, whether a line or its invoice arrives first.
 
-    An outer join of two streams needs a watermark, beyond which an invoice no longer matches. Instead, a line
-    without an invoice is stored at once in a partition of waiting lines, which each batch tries again. Matched
-    lines are never rewritten.
+    An outer join of two streams needs a watermark, beyond which an invoice no longer matches. Instead a line is stored
+    as soon as it arrives, under the day on which it landed, and an inner join without a watermark finds its invoice by
+    key. An invoice that comes in a later batch has only the days of its own lines rewritten.
     """
-    lines = stage_invoice_lines(inbox.stream("invoice_line_items"))
-    invoices = inbox.stream("invoices").select("invoice_id", *INVOICE_HEADER)
+    lines = stage_invoice_lines(inbox.stream("invoice_line_items").withColumn("day", F.to_date("loaded_at")))
+    matches = lines.join(inbox.stream("invoices").select("invoice_id", *INVOICE_HEADER), "invoice_id")
 
-    def match(batch: DataFrame, tags: BatchTags) -> None:
-        seen = StoredTable(inbox.spark, f"{target_dir}/memory/invoices", tags=tags)
-        append_once(seen, batch.where("NOT is_line").select(*invoices.columns))
-        table = StoredTable(inbox.spark, f"{target_dir}/{_LINES}", PUBLISHED[_LINES].columns, _BY_MATCH, tags)
-        if not table.is_current:
-            # Stored, the open lines have a known size. If it is small, past invoices are scanned but not shuffled.
-            unmatched = materialize(stack([table.read([_WAITING]), batch.where("is_line")]).select(*lines.columns))
-            matched = invoice_lines(unmatched, keep_known_keys(seen.read(), unmatched, ["invoice_id"]))
-            table.commit(table.stage(as_published(matched, _LINES)), replacing=[_WAITING])
+    def store(batch: DataFrame, tags: BatchTags) -> None:
+        table = StoredTable(inbox.spark, f"{target_dir}/{_LINES}", PUBLISHED[_LINES].columns, by_day("loaded_at"), tags)
+        with materialized(batch) as events:
+            if not table.is_current:
+                latest = dedup_stable(events, ["line_item_id"], [F.desc("is_match")]).drop("is_match")
+                waited = events.where("is_match").join(events.where("NOT is_match"), "line_item_id", "left_anti")
+                load_delete_insert(table, latest.select(*table.read([]).columns, "day"), ["line_item_id"], waited)
 
-    both = stack([lines.selectExpr("*", "true AS is_line"), invoices.selectExpr("*", "false AS is_line")])
-    return inbox.start(both, match, f"{target_dir}/checkpoints/{_LINES}")
+    both = stack([matches.selectExpr("*", "true AS is_match"), lines.selectExpr("*", "false AS is_match")])
+    return inbox.start(both, store, f"{target_dir}/checkpoints/{_LINES}")
 
 
 def stream_invoice_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -63,7 +60,7 @@ def start_shop_revenue(inbox: Inbox, target_dir: str, products: DataFrame) -> St
     """
 
     def upsert(totals: DataFrame, _: BatchTags) -> None:
-        table = StoredTable(inbox.spark, f"{target_dir}/shop_revenue", _SHOP_REVENUE, "year(week_start)")
+        table = StoredTable(inbox.spark, f"{target_dir}/shop_revenue", _SHOP_REVENUE, _BY_YEAR)
         load_delete_insert(table, totals, ["week_start", "product_category"])
 
     sales = with_product(inbox.stream("sales_transactions").where("transaction_date IS NOT NULL"), products)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,6 +54,11 @@ class Inbox:
         )
 
 
+def batch_stamp() -> Column:
+    """A value that is the same throughout a batch, also when that is offered again, and tells it from other batches."""
+    return F.current_timestamp()
+
+
 def append_once(table: StoredTable, rows: DataFrame) -> None:
     """Append to a table opened with a batch's tags, unless that batch was committed before a stop."""
     if not table.is_current:
@@ -68,8 +73,9 @@ def backfill(
 ) -> None:
     """Feed landed tables through a streaming job in the order in which their rows landed.
 
-    The span of ``loaded_at`` is cut into equal periods. Each is delivered, unchanged, to an inbox under the
-    target folder, and the job then resumes from its checkpoint, takes it in and stops. Run again, after a stop
+    The span of ``loaded_at`` is cut into equal periods. Each is delivered to an inbox under the target folder, so
+    pass only the columns that the job reads. The job then resumes from its checkpoint, takes it in and stops.
+    Run again, after a stop
     or once the tables have grown, a backfill delivers only what landed after its last delivery.
     """
     landings = stack(rows.select("loaded_at") for rows in sources.values())

@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slotflow.operators.incremental import load_delete_insert
+from slotflow.operators.joins import keep_known_keys
 from slotflow.operators.ordering import with_previous
 from slotflow.plans.dimensions import member_states
 from slotflow.plans.staging import stage_roster_loads
 from slotflow.sources.folders import output_folder
 from slotflow.sources.raw import scan_source
-from slotflow.sources.tables import StoredTable, by_hash, read_table
-from slotflow.streaming.inbox import BatchTags, Inbox, backfill
-from slotflow.streaming.memory import remember
+from slotflow.sources.tables import StoredTable, by_day, read_table
+from slotflow.streaming.inbox import BatchTags, Inbox, backfill, batch_stamp
 
 _CHANGES = "member_id bigint, changed_at timestamp_ntz, old_type string, new_type string"
-# A bucket is the unit that a batch rewrites. It is not a task: a large one is written by many.
-_BY_MEMBER = by_hash("member_id", 16)
+_KEY = ["member_id", "changed_at"]
 
 
 def membership_changes(states: DataFrame) -> DataFrame:
@@ -29,16 +28,26 @@ def membership_changes(states: DataFrame) -> DataFrame:
 
 
 def start_member_changes(inbox: Inbox, target_dir: str) -> StreamingQuery:
-    """Keep ``member_changes`` current. The log of each member in a batch is redone, so a late load corrects it."""
-
-    def restate(batch: DataFrame, _: BatchTags) -> None:
-        memory = StoredTable(inbox.spark, f"{target_dir}/memory/member_changes", partition_by=_BY_MEMBER)
-        touched = remember(memory, member_states(batch), ["member_id"])
-        table = StoredTable(inbox.spark, f"{target_dir}/member_changes", _CHANGES, _BY_MEMBER)
-        load_delete_insert(table, membership_changes(member_states(touched.rows)), ["member_id"], touched.groups)
-
-    loads = stage_roster_loads(inbox.stream("club_members"))
-    return inbox.start(loads, restate, f"{target_dir}/checkpoints/member_changes")
+    """Keep ``member_changes`` current. A load that is late or split corrects the log.
+
+    The state holds each member's few records a year, so a batch sees only its own members. Their log is redone from
+    their earliest new record on, which for a load that comes in order is only an append.
+    """
+
+    def restate(members: DataFrame, _: BatchTags) -> None:
+        since = "array_min(filter(records, record -> record.stamp = now).loaded_at) AS since"
+        records = members.selectExpr("*", since).selectExpr("member_id", "since", "inline(records)")
+        redone = records.where("loaded_at >= since").selectExpr("member_id", "loaded_at AS changed_at")
+        changes = keep_known_keys(membership_changes(member_states(records.drop("stamp"))), redone, _KEY)
+        table = StoredTable(inbox.spark, f"{target_dir}/member_changes", _CHANGES, by_day("changed_at"))
+        load_delete_insert(table, changes, _KEY, redone)
+
+    loads = stage_roster_loads(inbox.stream("club_members")).withColumn("stamp", batch_stamp())
+    # Rivals within a load rank by their columns in order, so those after the type cannot change it.
+    deciding = loads.columns[1 : loads.columns.index("current_type_of_membership") + 1]
+    record = F.struct(*deciding, "member_since", "loaded_at", "stamp")
+    members = loads.groupBy("member_id").agg(F.collect_set(record).alias("records")).withColumn("now", batch_stamp())
+    return inbox.start(members, restate, f"{target_dir}/checkpoints/member_changes", output_mode="update")
 
 
 def stream_member_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -8,15 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.functions.numbers import exceeds
+from slotflow.operators.incremental import load_delete_insert
 from slotflow.operators.intervals import merge_touching
+from slotflow.operators.joins import drop_known_keys, keep_known_keys
 from slotflow.plans.staging import stage_weather
-from slotflow.sources.folders import output_folder
+from slotflow.sources.folders import materialized, output_folder
 from slotflow.sources.raw import scan_source
-from slotflow.sources.tables import StoredTable, by_month, read_table
+from slotflow.sources.tables import StoredTable, by_day, read_table
 from slotflow.streaming.inbox import BatchTags, Inbox, backfill
 
 _SPELLS = """
     venue_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, wet_hours bigint, max_precipitation double"""
+_FEED_COLUMNS = ("venue_id", "datetime", "precip", "loaded_at")
 
 
 def _hour_number(timestamp: str) -> Column:
@@ -49,18 +52,32 @@ def extend_spells(spells: DataFrame, wet_readings: DataFrame) -> DataFrame:
     )
 
 
+def _spells_next_to(table: StoredTable, wet_readings: DataFrame, longest: int) -> DataFrame:
+    """The stored spells that hold or touch a reading's hour. Such a spell ends within ``longest`` hours after it."""
+    hours = wet_readings.select("venue_id", _hour_number("datetime").alias("hour")).distinct()
+    days = F.sequence(F.to_date(_hour_start("hour")), F.to_date(_hour_start(f"(hour + 1 + {longest})")))
+    near = table.read(table.partitions_of(hours.select(F.explode(days).alias("spell_end"))))
+    touching = F.explode(F.sequence(_hour_number("spell_start") - 1, _hour_number("spell_end")))
+    return keep_known_keys(near.withColumn("hour", touching), hours, ["venue_id", "hour"]).drop("hour").distinct()
+
+
 def start_rain_spells(inbox: Inbox, target_dir: str, config: ClubConfig = DEFAULTS) -> StreamingQuery:
     """Keep ``rain_spells`` current: each venue's maximal runs of hours with a reading above the alert level.
 
-    Spells merge like hours do, so the table is its own memory, and taking a batch in twice changes nothing.
-    A wet hour cannot reach a spell that ended before it, so earlier months are left alone.
+    Spells merge like hours do, so the table is its own memory, and taking a batch in twice changes nothing. A batch
+    reads the days on which a spell next to its hours can end, and rewrites those on which one changes.
     """
 
     def extend(batch: DataFrame, _: BatchTags) -> None:
-        table = StoredTable(inbox.spark, f"{target_dir}/rain_spells", _SPELLS, by_month("spell_end"))
-        (earliest,) = batch.selectExpr(f"string(min({by_month('datetime')}))").first()
-        reachable = [month for month in table.partitions if earliest and month >= earliest]
-        table.commit(table.stage(extend_spells(table.read(reachable), batch)), replacing=reachable)
+        table = StoredTable(inbox.spark, f"{target_dir}/rain_spells", _SPELLS, by_day("spell_end"))
+        longest = int(table.stored_tags.get("longest_spell", 0))
+        with (
+            materialized(_spells_next_to(table, batch, longest)) as known,
+            materialized(extend_spells(known, batch)) as spells,
+        ):
+            table.tags = {"longest_spell": str(max(longest, spells.agg(F.max("wet_hours")).first()[0] or 0))}
+            added, outdated = (drop_known_keys(*pair, spells.columns) for pair in ((spells, known), (known, spells)))
+            load_delete_insert(table, added, ["venue_id", "spell_start"], restated=outdated)
 
     readings = stage_weather(inbox.stream("weather_data")).select("venue_id", "datetime", "precipitation")
     wet = readings.where(exceeds("precipitation", config.rain_alert_mm) & F.col("datetime").isNotNull())
@@ -72,6 +89,6 @@ def stream_rain_spells(
 ) -> DataFrame:
     """Stream the weather feed into spells of heavy rain, and return them."""
     target_dir = output_folder(spark, target_dir)
-    feed = {"weather_data": scan_source(spark, source_dir, "weather_data")}
+    feed = {"weather_data": scan_source(spark, source_dir, "weather_data").select(*_FEED_COLUMNS)}
     backfill(partial(start_rain_spells, config=config), feed, target_dir)
     return read_table(spark, f"{target_dir}/rain_spells")

@@ -1,31 +1,34 @@
 """The deploy job: build, test and store the star schema."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from enum import Enum
+from functools import partial
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from slotflow.config import DEFAULTS, ClubConfig
-from slotflow.operators.frames import stack
+from slotflow.operators.frames import literal_rows
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MEMBER_HISTORY, QUARANTINE, fingerprint, upstream
-from slotflow.plans.publish import open_table
+from slotflow.plans.publish import open_table, table_path
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.quality.freshness import store_freshness
-from slotflow.quality.report import DataTestError, Outcome, errors_in, run_tests, store_report
+from slotflow.quality.keys import key_outcomes, key_profile, published_profile
+from slotflow.quality.report import WAREHOUSE_REPORT, DataTestError, Outcome, errors_in, run_tests, store_report
+from slotflow.quality.sources import REQUIRED, run_source_tests, store_source_report
 from slotflow.quality.suite import DATA_TESTS
-from slotflow.session import side_by_side
+from slotflow.session import side_by_side, together
 from slotflow.sources.folders import output_folder
+from slotflow.sources.tables import read_table, table_tags
 from slotflow.warehouse.loads import INCREMENTAL_LOADS, extend_member_history, load_fact
 
 logger = logging.getLogger(__name__)
 
-# Everything that a build stores. Four tables start from ``bookings``, so it is deduplicated once and stored.
-STORED = ("bookings", *PUBLISHED, MEMBER_HISTORY, *QUARANTINE)
-_KEYS = {name: table.key for name, table in PUBLISHED.items()} | {MEMBER_HISTORY: ("member_id", "valid_from")}
+# Everything that a build stores. The raw bookings are parsed once and deduplicated once, for all that follows.
+STORED = ("staged_bookings", "bookings", *PUBLISHED, MEMBER_HISTORY, *QUARANTINE)
+_HISTORY_KEY = ("member_id", "valid_from")
 
 
 class Mode(Enum):
@@ -58,60 +61,89 @@ class Build:
     def __init__(self, club: Club, target_dir: str, mode: Mode = Mode.REPLACE, run_id: str | None = None) -> None:
         self.club, self.target_dir, self.mode, self.run_id = club, target_dir, mode, run_id
         self.outcomes: list[Outcome] = []
+        self.key_outcomes: list[Outcome] = []
+        self.profiles: dict[str, Row] = {}
+        self._failed: list[Outcome] = []
 
     def run(self, only: Sequence[str] | None = None, strict: bool = False) -> list[str]:
-        """Store the tables, the quality report and the freshness report; return the names of the tables.
+        """Store the tables, the reports of their tests and the freshness report; return the names of the tables.
 
         Args:
             only: Build just these tables and what they need.
-            strict: Do not build a table if an error-level test fails on anything it is built from. The other
-                tables and the reports are stored, and then ``DataTestError`` is raised.
+            strict: Test the sources first, and do not build a table if an error-level test fails on anything it is
+                built from. The other tables and the reports are stored, and then ``DataTestError`` is raised.
         """
+        spark, tables = self.club.spark, _with_prerequisites(only)
+        relations = set(tables).union(*map(upstream, tables))
         built, skipped = [], []
-        for wave in in_waves(_with_prerequisites(only)):
-            if strict:
-                self.test(parent for name in wave for parent in upstream(name) if self._is_sound(parent))
-                skipped += [name for name in wave if not self._is_sound(name)]
-            ready = [name for name in wave if name not in skipped]
-            self.store(ready)
-            built += ready
-        self.test(set(built).union(*map(upstream, built)))
-        store_report(self.club.spark, self.target_dir, self.outcomes)
-        if only is None:
-            store_freshness(self.club, self.target_dir)
-        if strict and errors_in(self.outcomes):
-            raise DataTestError(errors_in(self.outcomes), skipped)
+        if strict:
+            source_outcomes = run_source_tests(self.club, sorted(relations.intersection(REQUIRED)))
+            store_source_report(spark, self.target_dir, source_outcomes)
+            self._failed += errors_in(source_outcomes)
+
+        def test_what_is_ready() -> None:
+            unbuilt = set(tables).difference(built)
+            self.test(name for name in relations if unbuilt.isdisjoint({name, *upstream(name)}))
+
+        def build_tables() -> None:
+            for wave in in_waves(tables):
+                if strict:
+                    test_what_is_ready()
+                    skipped.extend(name for name in wave if not self._is_sound(name))
+                ready = [name for name in wave if name not in skipped]
+                together(spark, tables=partial(self.store, ready), tests=test_what_is_ready)
+                built.extend(ready)
+            test_what_is_ready()
+            self.store_reports()
+
+        freshness = {"freshness": partial(store_freshness, self.club, self.target_dir)} if only is None else {}
+        together(spark, tables=build_tables, **freshness)
+        if strict and self._failed:
+            raise DataTestError(self._failed, skipped)
         return built
 
-    def run_untested(self, only: Sequence[str] | None = None) -> list[str]:
-        """Store only the tables, for a run that another follows at once; return their names."""
-        tables = _with_prerequisites(only)
-        for wave in in_waves(tables):
-            self.store(wave)
-        return tables
-
     def store(self, tables: Sequence[str]) -> None:
         """Write tables that do not depend on each other, side by side."""
         self.club = self.club.using(side_by_side(self.club.spark, self._write, tables))
 
     def test(self, relations: Iterable[str]) -> list[Outcome]:
-        """Run the tests of those relations that this run has not tested yet."""
-        due = set(relations) - {outcome.table for outcome in self.outcomes}
-        outcomes = run_tests(self.club, [test for test in DATA_TESTS if test.table in due])
-        self.outcomes += outcomes
-        return outcomes
+        """Run the tests of those relations that this run has not tested yet. Published ones must be stored."""
+        club = self.club
+        due = set(relations).difference(self.profiles, (outcome.table for outcome in self.outcomes))
+        of_data: list[Outcome] = []
+
+        def profile(name: str) -> Row:
+            rows = club[name]
+            return published_profile(rows, name) if name in PUBLISHED else key_profile(rows, _HISTORY_KEY)
+
+        together(
+            club.spark,
+            data=lambda: of_data.extend(run_tests(club, [test for test in DATA_TESTS if test.table in due])),
+            keys=lambda: self.profiles.update(side_by_side(club.spark, profile, due & {*PUBLISHED, MEMBER_HISTORY})),
+        )
+        of_keys = [outcome for name in PUBLISHED if name in due for outcome in key_outcomes(name, self.profiles[name])]
+        self.outcomes += of_data
+        self.key_outcomes += of_keys
+        self._failed += errors_in(of_data + of_keys)
+        return of_data + of_keys
+
+    def store_reports(self) -> None:
+        store = partial(store_report, self.club.spark, self.target_dir)
+        of_keys = partial(store, self.key_outcomes, WAREHOUSE_REPORT)
+        together(self.club.spark, of_data=partial(store, self.outcomes), of_keys=of_keys)
 
     def _is_sound(self, name: str) -> bool:
         """A quarantine is always written: it matters most when its source fails a test."""
-        return name in QUARANTINE or upstream(name).isdisjoint(error.table for error in errors_in(self.outcomes))
+        return name in QUARANTINE or upstream(name).isdisjoint(error.table for error in self._failed)
 
     def _write(self, name: str) -> DataFrame:
-        tags = {"definition": fingerprint(name, self.club.config), "mode": self.mode.value, "run": self.run_id or ""}
-        table = open_table(self.club.spark, self.target_dir, name, tags)
+        config = self.club.config
+        tags = {"definition": fingerprint(name, config), "as_of": config.as_of.isoformat(), "mode": self.mode.value}
+        table = open_table(self.club.spark, self.target_dir, name, tags | {"run": self.run_id or ""})
         if self.run_id and table.is_current:
             logger.info("%s was already stored by run %s", name, self.run_id)
             return table.read()
-        logger.info("writing version %d of %s", table.version + 1, name)
+        logger.info("writing %s", name)
         if name == MEMBER_HISTORY:
             return extend_member_history(self.club, table)
         if name in INCREMENTAL_LOADS and self.mode is not Mode.REPLACE:
@@ -129,23 +161,21 @@ def _with_prerequisites(only: Sequence[str] | None) -> list[str]:
     return [name for name in STORED if name in needed or (name in QUARANTINE and upstream(name) <= needed)]
 
 
-def table_counts(spark: SparkSession, target_dir: str, tables: Iterable[str]) -> DataFrame:
-    """The rows and distinct keys of stored tables. In a table without a key, each row counts as its own."""
-
-    def counts(name: str) -> DataFrame:
-        keys = F.count_distinct(F.struct(*_KEYS[name])) if _KEYS.get(name) else F.count("*")
-        rows = open_table(spark, target_dir, name).read()
-        return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), keys.alias("key_count"))
-
-    return stack(map(counts, tables))
+def table_counts(spark: SparkSession, profiles: Mapping[str, Row]) -> DataFrame:
+    """The rows and distinct keys that the key tests found in the stored tables."""
+    counts = ((name, profile.row_count, profile.key_count) for name, profile in sorted(profiles.items()))
+    return literal_rows(spark, counts, "table_name string, row_count bigint, key_count bigint")
 
 
 def register_views(spark: SparkSession, target_dir: str) -> list[str]:
-    """Expose the tables stored in a warehouse folder to ``spark.sql``, and return their names."""
-    tables = {name: open_table(spark, target_dir, name) for name in (*PUBLISHED, MEMBER_HISTORY)}
-    stored = [name for name, table in tables.items() if table.exists]
+    """Expose the tables stored in a warehouse folder to ``spark.sql``, and return their names.
+
+    The dated facts have their partition column ``month``, by which a query can skip the other months.
+    """
+    paths = {name: table_path(target_dir, name) for name in (*PUBLISHED, MEMBER_HISTORY)}
+    stored = [name for name, path in paths.items() if table_tags(spark, path) is not None]
     for name in stored:
-        tables[name].read().createOrReplaceTempView(name)
+        read_table(spark, paths[name], labelled=True).createOrReplaceTempView(name)
     return stored
 
 
@@ -161,6 +191,6 @@ def build_warehouse(
 
     See ``Build.run`` for ``only`` and ``strict``. Without ``strict``, failed tests are recorded and stop nothing.
     """
-    target_dir = output_folder(spark, target_dir)
-    built = Build(Club(spark, source_dir, config), target_dir).run(only, strict)
-    return table_counts(spark, target_dir, (name for name in built if name in PUBLISHED or name in (only or ())))
+    build = Build(Club(spark, source_dir, config), output_folder(spark, target_dir))
+    build.run(only, strict)
+    return table_counts(spark, {name: profile for name, profile in build.profiles.items() if name in PUBLISHED})

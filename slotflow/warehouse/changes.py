@@ -9,28 +9,30 @@ from slotflow.operators.checks import check_contract, compare_tables
 from slotflow.operators.frames import literal_rows
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MODELS, fingerprint, upstream
-from slotflow.plans.publish import open_table
-from slotflow.quality.report import errors_in, report_table, store_report
+from slotflow.plans.publish import table_path
+from slotflow.quality.report import QUALITY_REPORT, WAREHOUSE_REPORT, errors_in
 from slotflow.sources.folders import output_folder
 from slotflow.sources.schemas import SOURCES
-from slotflow.sources.tables import StoredTable
+from slotflow.sources.tables import read_table, table_tags
 from slotflow.warehouse.build import STORED, Build, in_waves
 
-UNCHANGED, PASSED, FAILED, SKIPPED = "unchanged", "passed", "failed", "skipped"
+UNCHANGED, PASSED, TOLERATED, FAILED, SKIPPED = "unchanged", "passed", "tolerated", "failed", "skipped"
 
 _COLUMNS = """table_name string, status string, failed_tests string,
     rows_in_both bigint, only_in_production bigint, only_in_rebuild bigint"""
 _NOT_COMPARED = (None, None, None)
 
 
-def affected_tables(production: dict[str, StoredTable], config: ClubConfig, changed: Sequence[str] = ()) -> list[str]:
+def affected_tables(
+    spark: SparkSession, production_dir: str, config: ClubConfig, changed: Sequence[str] = ()
+) -> list[str]:
     """The tables that production built from another definition or lacks, or that follow from ``changed``."""
     if unknown := set(changed).difference(MODELS, SOURCES):
         raise ValueError(f"no such relation: {', '.join(sorted(unknown))}")
     return [
         name
-        for name, table in production.items()
-        if table.stored_tags.get("definition") != fingerprint(name, config)
+        for name in STORED
+        if (table_tags(spark, table_path(production_dir, name)) or {}).get("definition") != fingerprint(name, config)
         or not (upstream(name) | {name}).isdisjoint(changed)
     ]
 
@@ -42,45 +44,54 @@ def try_changes(
     scratch_dir: str | None = None,
     config: ClubConfig = DEFAULTS,
     changed: Sequence[str] = (),
+    tolerate_known_failures: bool = False,
 ) -> DataFrame:
     """Rebuild and test the changed tables and their dependants in a scratch folder. Production is only read.
 
-    Changes to plan functions, settings and published schemas are detected. Name in ``changed`` the relations
-    affected by anything else, such as an edit to a shared operator.
+    Changes to the library's code, the settings and the published schemas are detected. Name in ``changed`` any other
+    relations to rebuild, such as a source with new data.
 
-    A table fails if an error-level test finds more rows than it does in production, so that known defects of
-    the data do not block every change. The first failure ends the run. Returns each table's status and, for
-    the rebuilt ones, how their rows differ from production's.
+    A table fails if an error-level test does, and the first failure ends the run. With ``tolerate_known_failures``, a
+    table whose tests find no more rows than they do in production is ``tolerated`` instead. Returns each table's
+    status and, for the rebuilt ones, how their rows differ from production's.
     """
     scratch_dir = output_folder(spark, scratch_dir)
     if scratch_dir.rstrip("/") == production_dir.rstrip("/"):
         raise ValueError("the scratch folder must not be the production folder")
-    production = {name: open_table(spark, production_dir, name) for name in STORED}
-    affected = affected_tables(production, config, changed)
-    reused = {name: table.read() for name, table in production.items() if name not in affected}
-    known = {(row.check_name, row.target): row.failures for row in report_table(spark, production_dir).read().collect()}
+    affected = affected_tables(spark, production_dir, config, changed)
+    reused = {name: read_table(spark, table_path(production_dir, name)) for name in STORED if name not in affected}
+    known = _known_failures(spark, production_dir) if tolerate_known_failures else {}
 
     build = Build(Club(spark, source_dir, config).using(reused), scratch_dir)
     results = {name: (SKIPPED if name in affected else UNCHANGED, None, *_NOT_COMPARED) for name in STORED}
     for name in (name for wave in in_waves(affected) for name in wave):
         build.store([name])
         errors = errors_in(build.test([name, *_derived_for(name)]))
-        worse = [str(error) for error in errors if error.failures > known.get((error.check_name, error.target), 0)]
-        differences = _differences(production[name], build.club[name])
-        results[name] = (FAILED if worse else PASSED, "; ".join(worse) or None, *differences)
-        if worse:
+        is_worse = any(error.failures > known.get((error.check_name, error.target), 0) for error in errors)
+        status = FAILED if is_worse else TOLERATED if errors else PASSED
+        differences = _differences(table_path(production_dir, name), build.club[name])
+        results[name] = (status, "; ".join(map(str, errors)) or None, *differences)
+        if is_worse:
             break
-    store_report(spark, scratch_dir, build.outcomes)
+    build.store_reports()
     return literal_rows(spark, ((name, *result) for name, result in results.items()), _COLUMNS)
 
 
+def _known_failures(spark: SparkSession, production_dir: str) -> dict[tuple[str, str], int]:
+    reports = (read_table(spark, f"{production_dir}/{name}") for name in (QUALITY_REPORT, WAREHOUSE_REPORT))
+    return {(row.check_name, row.target): row.failures or 0 for report in reports for row in report.collect()}
+
+
 def _derived_for(name: str) -> set[str]:
     """The relations that are derived again when ``name`` is rebuilt: its inputs, back to the stored ones."""
     inputs = set(MODELS[name].inputs).intersection(MODELS).difference(STORED)
     return inputs.union(*map(_derived_for, inputs))
 
 
-def _differences(production: StoredTable, rebuilt: DataFrame) -> tuple:
-    if not production.exists or check_contract(rebuilt.schema, production.read().schema):
+def _differences(production_path: str, rebuilt: DataFrame) -> tuple:
+    if table_tags(rebuilt.sparkSession, production_path) is None:
+        return _NOT_COMPARED
+    production = read_table(rebuilt.sparkSession, production_path)
+    if check_contract(rebuilt.schema, production.schema):
         return _NOT_COMPARED
-    return tuple(compare_tables(production.read(), rebuilt).first())
+    return tuple(compare_tables(production, rebuilt).first())

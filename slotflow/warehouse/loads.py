@@ -1,11 +1,12 @@
 """How the four large facts and the member history are kept current between full builds."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotflow.functions.dates import parse_iso_date
+from slotflow.functions.dates import month_start
 from slotflow.operators.history import snapshot_scd2
 from slotflow.operators.incremental import (
     Marks,
@@ -15,35 +16,43 @@ from slotflow.operators.incremental import (
     load_microbatch,
     months_to_reload,
 )
+from slotflow.plans import courts
 from slotflow.plans.club import Club
-from slotflow.plans.dimensions import TRACKED_MEMBER_COLUMNS
+from slotflow.plans.dimensions import TRACKED_MEMBER_COLUMNS, member_states
 from slotflow.plans.schemas import PUBLISHED
+from slotflow.sources.raw import is_dated_from
 from slotflow.sources.tables import StoredTable
 
 
 def _day_marks(club: Club, table: StoredTable) -> Marks:
-    return Marks(table, "venue_id", "reservation_date", club.config.lookback_days)
+    last_as_of = table.stored_tags.get("as_of")
+    held_at = date.fromisoformat(last_as_of) if last_as_of and club.config.hold_marks_at_as_of else None
+    return Marks(table, "venue_id", "reservation_date", club.config.lookback_days, held_at)
+
+
+def _without_the_past(club: Club, source: str, marks: Marks) -> Club:
+    return club.using({source: marks.bound(club[source], lambda day: is_dated_from(source, day))})
 
 
 def _with_recent_slots(club: Club, marks: Marks) -> Club:
     """The club with a timeline of only the days above the marks.
 
-    No day depends on another, so the cut is made before the deduplication and the timeline, and neither
-    shuffles the past. A timeline that this build has already stored is cut instead.
+    No day depends on another, so the past is neither parsed nor shuffled, and each venue's grid starts at its mark.
+    A timeline that this build has already stored is cut by its months instead.
     """
     if club.is_given("fct_court_usage"):
-        return club.using({"fct_court_usage": marks.newer(club["fct_court_usage"])})
-    since = marks.first_new_day(club["court_usage"].withColumn("reservation_date", parse_iso_date("startdatum")))
-    readable = club.dated_from("court_usage", since)["readable_bookings"]
-    return club.using({"readable_bookings": marks.newer(readable), "court_days": marks.newer(club["court_days"])})
+        months = marks.bound(club["fct_court_usage"], lambda day: F.col("month") >= month_start(day).isoformat())
+        return club.using({"fct_court_usage": marks.newer(months)})
+    recent, config = _without_the_past(club, "court_usage", marks), club.config
+    venues = marks.first_new_days(recent["court_usage"], "first_day")
+    grid = courts.court_days_of(venues, config.court_numbers, config.start_date, config.as_of, "first_day")
+    return club.using({"readable_bookings": marks.newer(recent["readable_bookings"]), "court_days": grid})
 
 
 def _with_recent_weather(club: Club, marks: Marks) -> Club:
-    def dated(view: Club) -> DataFrame:
-        return view["stg_weather"].withColumn("reservation_date", F.to_date("datetime"))
-
-    recent = dated(club.dated_from("weather_data", marks.first_new_day(dated(club))))
-    return club.using({"stg_weather": marks.newer(recent).drop("reservation_date")})
+    recent = _without_the_past(club, "weather_data", marks)["stg_weather"]
+    dated = recent.withColumn("reservation_date", F.to_date("datetime"))
+    return club.using({"stg_weather": marks.newer(dated).drop("reservation_date")})
 
 
 def _append_weather(club: Club, table: StoredTable) -> None:
@@ -51,18 +60,19 @@ def _append_weather(club: Club, table: StoredTable) -> None:
         return club.using({"stg_weather": readings})["fct_weather"]
 
     marks = Marks(table, "venue_id", "datetime")
-    recent = club.dated_from("weather_data", marks.first_new_day(club["stg_weather"]))
-    load_append(table, recent["stg_weather"], marks, observations)
+    recent = _without_the_past(club, "weather_data", marks)
+    marks.advance(load_append(table, recent["stg_weather"], marks, observations))
 
 
 def _replace_daily_stats(club: Club, table: StoredTable) -> None:
-    name = "fct_daily_court_stats"
-    load_delete_insert(table, _with_recent_slots(club, _day_marks(club, table))[name], PUBLISHED[name].key)
+    name, marks = "fct_daily_court_stats", _day_marks(club, table)
+    marks.advance(load_delete_insert(table, _with_recent_slots(club, marks)[name], PUBLISHED[name].key))
 
 
 def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
     name, marks = "fct_hourly_weather_usage", _day_marks(club, table)
-    load_merge(table, _with_recent_weather(_with_recent_slots(club, marks), marks)[name], PUBLISHED[name].key)
+    recent = _with_recent_weather(_with_recent_slots(club, marks), marks)
+    marks.advance(load_merge(table, recent[name], PUBLISHED[name].key))
 
 
 def _reload_event_months(club: Club, table: StoredTable) -> None:
@@ -72,8 +82,8 @@ def _reload_event_months(club: Club, table: StoredTable) -> None:
 
 
 def extend_member_history(club: Club, table: StoredTable) -> DataFrame:
-    """Apply the roster loads that the stored history has not seen, and return it read back."""
-    snapshot_scd2(table, club["member_states"], "member_id", TRACKED_MEMBER_COLUMNS, "loaded_at")
+    """Apply the roster rows that the stored history has not seen, of whichever load, and return it read back."""
+    snapshot_scd2(table, club["roster_loads"], "member_id", TRACKED_MEMBER_COLUMNS, "loaded_at", member_states)
     return table.read()
 
 

@@ -1,7 +1,7 @@
 """Repeat runs: bring stored tables up to date as rows land.
 
-Each job takes the ``runs`` to perform, in order. A scheduler passes one, ``[Run(today)]``, whether or not
-anything is stored yet. The default catches a new folder up the way it grew during 2023.
+Each job makes one run as of ``config.as_of``, whether or not anything is stored yet, unless it is given other
+``runs`` to perform in order.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.plans.club import Club
-from slotflow.plans.graph import MEMBER_HISTORY
 from slotflow.plans.publish import open_table
-from slotflow.plans.schemas import PUBLISHED
 from slotflow.sources.folders import output_folder
 from slotflow.warehouse.build import Build, Mode, table_counts
 from slotflow.warehouse.loads import load_fact
@@ -46,44 +44,42 @@ class Run(NamedTuple):
         return Club(spark, source_dir, config, loaded_through=self.as_of if self.is_past else None)
 
 
-_JUNE = Run(date(2023, 6, 15), is_past=True)
-_AUGUST = Run(date(2023, 8, 15), is_past=True, lookback_days=30)
-_YEAR_END = Run(date(2023, 12, 31), run_id="year-end-2023")
-_YEAR_END_CUT_SHORT = _YEAR_END._replace(only=("fct_weather", "fct_daily_court_stats"))
-
-RUNS_OF_2023 = (_JUNE, _AUGUST, _YEAR_END)
-# The same, with the last run stopping after the weather and the daily statistics and then being resumed.
-INTERRUPTED_RUNS_OF_2023 = (_JUNE, _AUGUST, _YEAR_END_CUT_SHORT, _YEAR_END)
-
-
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
     target_dir: str | None = None,
     config: ClubConfig = DEFAULTS,
-    runs: Sequence[Run] = INTERRUPTED_RUNS_OF_2023,
+    runs: Sequence[Run] = (),
     strict: bool = False,
 ) -> DataFrame:
     """Load the four large facts incrementally, extend the member history and replace the other tables.
 
-    The data tests follow the last run or, if ``strict`` (see ``Build.run``), are part of every run. Returns the
-    row and key counts of the published tables and the history.
+    Every run is tested; see ``Build.run`` for ``strict``. Returns the row and key counts of the published tables and
+    the history.
     """
-    target_dir, built = output_folder(spark, target_dir), set()
-    for number, run in enumerate(runs, 1):
+    target_dir, profiles = output_folder(spark, target_dir), {}
+    for run in runs or [Run(config.as_of)]:
         mode = Mode.FULL_REFRESH if run.full_refresh else Mode.INCREMENTAL
         build = Build(run.club(spark, source_dir, config), target_dir, mode, run.run_id)
-        built.update(build.run(run.only, strict) if strict or number == len(runs) else build.run_untested(run.only))
-    return table_counts(spark, target_dir, (name for name in (*PUBLISHED, MEMBER_HISTORY) if name in built))
+        build.run(run.only, strict)
+        profiles |= build.profiles
+    return table_counts(spark, profiles)
 
 
-def _refresh_fact(
-    name: str, spark: SparkSession, source_dir: str, target_dir: str | None, config: ClubConfig, runs: Sequence[Run]
+def refresh_fact(
+    name: str,
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    config: ClubConfig = DEFAULTS,
+    runs: Sequence[Run] = (),
 ) -> DataFrame:
+    """Load one of the four incremental facts on its own, and return it read back."""
     target_dir = output_folder(spark, target_dir)
-    for run in runs:
-        load_fact(run.club(spark, source_dir, config), name, open_table(spark, target_dir, name), run.full_refresh)
-    return open_table(spark, target_dir, name).read()
+    for run in runs or [Run(config.as_of)]:
+        table = open_table(spark, target_dir, name, {"as_of": run.as_of.isoformat()})
+        rows = load_fact(run.club(spark, source_dir, config), name, table, run.full_refresh)
+    return rows
 
 
 def append_weather(
@@ -91,10 +87,10 @@ def append_weather(
     source_dir: str,
     target_dir: str | None = None,
     config: ClubConfig = DEFAULTS,
-    runs: Sequence[Run] = RUNS_OF_2023,
+    runs: Sequence[Run] = (),
 ) -> DataFrame:
     """Append to ``fct_weather`` what is newer than each venue's last observation. Late readings are ignored."""
-    return _refresh_fact("fct_weather", spark, source_dir, target_dir, config, runs)
+    return refresh_fact("fct_weather", spark, source_dir, target_dir, config, runs)
 
 
 def replace_daily_court_stats(
@@ -102,10 +98,10 @@ def replace_daily_court_stats(
     source_dir: str,
     target_dir: str | None = None,
     config: ClubConfig = DEFAULTS,
-    runs: Sequence[Run] = RUNS_OF_2023,
+    runs: Sequence[Run] = (),
 ) -> DataFrame:
     """Add new days to ``fct_daily_court_stats``, and delete and reinsert those inside the lookback."""
-    return _refresh_fact("fct_daily_court_stats", spark, source_dir, target_dir, config, runs)
+    return refresh_fact("fct_daily_court_stats", spark, source_dir, target_dir, config, runs)
 
 
 def merge_hourly_weather_usage(
@@ -113,10 +109,10 @@ def merge_hourly_weather_usage(
     source_dir: str,
     target_dir: str | None = None,
     config: ClubConfig = DEFAULTS,
-    runs: Sequence[Run] = RUNS_OF_2023,
+    runs: Sequence[Run] = (),
 ) -> DataFrame:
     """Merge new days and the lookback into ``fct_hourly_weather_usage``. No stored hour is ever deleted."""
-    return _refresh_fact("fct_hourly_weather_usage", spark, source_dir, target_dir, config, runs)
+    return refresh_fact("fct_hourly_weather_usage", spark, source_dir, target_dir, config, runs)
 
 
 def reload_reservation_months(
@@ -124,7 +120,7 @@ def reload_reservation_months(
     source_dir: str,
     target_dir: str | None = None,
     config: ClubConfig = DEFAULTS,
-    runs: Sequence[Run] = RUNS_OF_2023,
+    runs: Sequence[Run] = (),
 ) -> DataFrame:
     """Replace the recent months of ``fct_reservation_events`` whole, which lets late bookings in."""
-    return _refresh_fact("fct_reservation_events", spark, source_dir, target_dir, config, runs)
+    return refresh_fact("fct_reservation_events", spark, source_dir, target_dir, config, runs)

@@ -1,4 +1,7 @@
-SELECT *, row_count AS key_count
+SELECT *, CASE table_name
+    WHEN 'fct_tournament_entries' THEN (SELECT count(DISTINCT [entry_id]) FROM {{stg_tournament_entries}})
+    WHEN 'fct_equipment_rentals' THEN (SELECT count(DISTINCT [rental_id]) FROM {{stg_equipment_rentals}})
+    ELSE row_count END AS key_count
 FROM (
     FROM {{replaced_table_counts}}
     UNION ALL SELECT 'fct_weather', count(*) FROM {{fct_weather}}

@@ -4,6 +4,7 @@ from datetime import date
 
 from slotflow import read_table
 from slotflow.cli import main
+from slotflow.warehouse.loads import INCREMENTAL_LOADS
 from tests.builders import booking, reading, write_raw
 from tests.comparison import assert_rows
 
@@ -31,6 +32,10 @@ def test_files_are_landed_refreshed_and_queried(spark, tmp_path, target_dir, cap
     assert main(["refresh", "--source-dir", raw_dir, "--target-dir", target_dir, "--only", "fct_weather"]) == 0
     assert main(["sql", "--target-dir", target_dir, "SELECT venue_id * temperature FROM fct_weather"]) == 0
     assert "64.5" in capsys.readouterr().out
+    many = "SELECT explode(sequence(1, 500)) FROM fct_weather WHERE month = '2023-06-01'"
+    assert main(["sql", "--target-dir", target_dir, many, "--output", str(tmp_path / "all")]) == 0
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 500
+    assert main(["test", "--target-dir", target_dir]) == 1
 
 
 def test_a_failed_test_sets_the_exit_code_of_a_strict_build(sources, target_dir, capsys):
@@ -41,15 +46,6 @@ def test_a_failed_test_sets_the_exit_code_of_a_strict_build(sources, target_dir,
     assert "not built: dim_coaches" in capsys.readouterr().err
 
 
-def test_a_rebuild_supersedes_one_load_of_each_table(sources, target_dir, capsys):
-    for _ in range(2):
-        main(["build", "--source-dir", sources(), "--target-dir", target_dir, "--only", "dim_calendar"])
-    capsys.readouterr()
-    assert main(["superseded", "--target-dir", target_dir]) == 0
-    tables = [folder.partition("/load-")[0] for folder in capsys.readouterr().out.split()]
-    assert tables == [f"{target_dir}/dim_calendar", f"{target_dir}/quality_report"]
-
-
 def test_streams_take_what_has_arrived_and_stop(spark, sources, tmp_path, target_dir):
     inbox = tmp_path / "inbox"
     sale = {"transaction_id": "S1", "product_id": "P1", "transaction_date": date(2023, 6, 15)}
@@ -64,6 +60,14 @@ def test_streams_take_what_has_arrived_and_stop(spark, sources, tmp_path, target
 
 
 def test_drift_counts_what_the_warehouse_lacks(sources, target_dir, capsys):
+    assert main(["build", "--source-dir", sources(), "--target-dir", target_dir, "--only", *INCREMENTAL_LOADS]) == 0
     source_dir = sources(weather_data=[reading("2023-06-15T09:00:00")])
     assert main(["drift", "--source-dir", source_dir, "--target-dir", target_dir]) == 0
-    assert "|fct_weather|0|0|1|" in capsys.readouterr().out.replace(" ", "")
+    assert "|fct_weather|2023-06-01|0|1|0|0|1|0|true|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_large_file_is_landed_and_the_sources_are_tested(spark, sources, tmp_path, target_dir):
+    (tmp_path / "all.csv").write_text("venue_id,datetime\n3,2023-06-15T09:00:00\n")
+    assert main(["land", "weather_data", "--large-file", str(tmp_path / "all.csv"), "--target-dir", target_dir]) == 0
+    assert_rows(read_table(spark, f"{target_dir}/weather_data").select("venue_id"), [(3,)])
+    assert main(["test-sources", "--source-dir", sources(coaches=[{}]), "--target-dir", target_dir]) == 1

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from slotflow import Club, read_table
 from slotflow.operators.frames import literal_rows, parse_schema
-from slotflow.sources import landing
-from slotflow.sources.exports import ingest_csv, split_csv
+from slotflow.sources import landing, large_csv
+from slotflow.sources.exports import split_csv
 from slotflow.sources.schemas import RAW_TABLES
 from slotflow.sources.workbook import first_sheet
 from slotflow.streaming.bookings import stream_booking_exports
@@ -66,7 +67,10 @@ def _landed_by_hand(source_dir: str, source: str) -> tuple[list[tuple], list[tup
 def test_csv_is_split_as_the_standard_library_does(spark, texts, separator):
     files = literal_rows(spark, [(text,) for text in texts], "text string")
     for text, records in files.select("text", split_csv(F.encode("text", "utf-8"), separator)).collect():
-        assert records == _records(text, separator), repr(text)
+        wanted = _records(text, separator)
+        if len(_records(f"{text}\nmore", separator)) == len(wanted):
+            wanted[-1].append(None)
+        assert records == wanted, repr(text)
 
 
 def test_a_very_long_quoted_field_is_kept_whole(spark):
@@ -138,7 +142,7 @@ def test_layouts_are_stacked_by_name_and_bad_input_is_quarantined(spark, sources
         ("a.csv", 2, "field count differs from header", ["short"]),
         *((path, None, "unreadable", None) for path in ("cut.xlsx", "empty.csv", "latin.csv")),
     ]
-    assert bag(landing.load_booking_exports(spark, source_dir, target_dir)) == bag(landed)
+    assert bag(landed) == bag(landing.load_booking_exports(spark, source_dir, target_dir))
 
 
 def test_personal_values_reach_no_output(spark, sources, target_dir):
@@ -162,14 +166,46 @@ def test_a_folder_of_files_lands_and_can_be_staged(spark, tmp_path, target_dir):
     assert_rows(staged.select("venue_id", "court_number", "start_time"), [(7, 1, "09:00:00"), (7, 2, None)])
 
 
-def test_large_csv_files_are_split_over_tasks_and_stacked_by_name(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
-    (tmp_path / "2023.csv").write_text("Banen,E-mail,E-mail\n" + '"Baan ""1""",NA,y\n' * 3000, encoding="utf-8-sig")
-    (tmp_path / "2024.csv").write_text("Uren,Banen\n1.5,Baan 2\n")
-    rows = ingest_csv(session, list(map(str, tmp_path.iterdir())), landing.LAYOUTS["court_usage"])
-    assert rows.rdd.getNumPartitions() > 4
-    assert_rows(
-        rows.select("banen", "uren", "e_mail", "e_mail_1"),
-        [('Baan "1"', None, None, "y")] * 3000 + [("Baan 2", 1.5, None, None)],
-    )
+def test_every_delivered_file_has_a_ledger_line(spark, tmp_path, target_dir):
+    good = "Banen,Beschrijving\nBaan 1,x\n"
+    files = {
+        "B 1%.CSV": (good, "loaded", 1, 0),
+        "open.csv": (good + 'Baan 1,"open\nBaan 2,y\n', "loaded", 1, 1),
+        "header.csv": ('Banen,"Beschrijving\nBaan 1,x\n', "unreadable", 0, 0),
+        "no bytes.csv": ("", "unreadable", 0, 0),
+        **dict.fromkeys(["_c.csv", "deep/.d.csv", "_upload/e.csv", "notes.txt"], (good, "skipped", 0, 0)),
+    }
+    for name, (text, *_) in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(text)
+    assert landing.load_booking_exports(spark, str(tmp_path / "inbox"), target_dir).count() == 2
+    name = F.substring_index("file_path", "/inbox/", -1)
+    ledger = read_table(spark, f"{target_dir}/ledger/court_usage").withColumn("file_path", name).drop("dropped_columns")
+    assert_rows(ledger, [(path, *line) for path, (_, *line) in files.items()])
+    reasons = dict(read_table(spark, f"{target_dir}/quarantine/court_usage_records").select(name, "reason").collect())
+    assert reasons.keys() == files.keys() - {"B 1%.CSV"} and reasons["open.csv"] == "quote never closes"
+
+
+def test_a_large_file_lands_the_same_wherever_its_splits_fall(spark, tmp_path, target_dir):
+    session, chance, text = spark.newSession(), random.Random(1), io.StringIO()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    values = ["".join(chance.choices(['a"', ";", "é", "\n", "\r\n", '"'], k=chance.randint(1, 9))) for _ in range(400)]
+    rows = [(7, value, value[::-1]) for value in [*values, "line\n" * 900, '"\n' * 900]]
+    csv.writer(text, delimiter=";").writerows([("VENUE_ID", "BANEN", "Type"), *rows, [], (*rows[0], "surplus")])
+    content = text.getvalue().encode("utf-8-sig") + b'8;6" high;x\n9;\xff;not UTF-8\n9;x;"cut\noff'
+    (tmp_path / "all.csv").write_bytes(content)
+    landed = landing.land_csv_file(session, str(tmp_path / "all.csv"), "court_usage", target_dir, ";")
+    assert_rows(landed.select("venue_id", "banen", "type"), [*rows, (8, '6" high', "x")])
+    ledger = read_table(spark, f"{target_dir}/ledger/court_usage")
+    assert_rows(ledger.select("status", "rows_loaded", "rows_rejected"), [("loaded", len(rows) + 1, 3)])
+
+
+@pytest.mark.parametrize(
+    ("text", "line"),
+    [("", ("unreadable", 0, 0)), ("Banen\n", ("loaded", 0, 0)), ('Banen\nx\n"open' + "\nmore" * 99, ("loaded", 1, 1))],
+)
+def test_a_large_file_is_in_the_ledger_whatever_it_holds(spark, tmp_path, target_dir, monkeypatch, text, line):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "all.csv").write_text(text)
+    landing.land_csv_file(spark, str(tmp_path / "all.csv"), "court_usage", target_dir)
+    assert_rows(read_table(spark, f"{target_dir}/ledger/court_usage").drop("file_path", "dropped_columns"), [line])

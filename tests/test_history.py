@@ -67,3 +67,12 @@ def test_neighbours_found_day_by_day_equal_lag_and_lead(spark):
     value, whole_key = F.col("value"), Window.partitionBy("key").orderBy("at")
     split = with_next(with_previous(events, "key", "at", value, "before"), "key", "at", value, "after")
     assert bag(split) == bag(events.select("*", F.lag(value).over(whole_key), F.lead(value).over(whole_key)))
+
+
+def test_loads_that_are_split_or_late_give_the_history_of_one_run(spark, sources, target_dir):
+    autumn = datetime(2023, 10, 1, 6)
+    first = [member(1, SPRING, woonplaats="Worpum"), member(1, autumn, woonplaats="Elst"), member(4, SUMMER)]
+    rest = [member(2, autumn), member(3, SPRING), member(1, SUMMER, woonplaats="Elst"), member(4, SUMMER, postcode="1")]
+    everything = sources(club_members=first + rest)
+    snapshot_members(spark, sources(club_members=first), target_dir)
+    assert_same(snapshot_members(spark, everything, target_dir), expected(everything, "snapshot_members"))

@@ -1,7 +1,7 @@
 """The shapes of physical plans that the jobs rely on to scale."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from slotflow.operators.dedup import dedup_stable
 from slotflow.operators.incremental import Marks
 from slotflow.plans.graph import MODELS
 from slotflow.sources.tables import StoredTable
+from slotflow.warehouse.history import bookings_with_member_history
+from tests.builders import booking, member
 
 
 def _plan(rows: DataFrame) -> str:
@@ -97,3 +99,11 @@ def test_a_hot_group_is_split_on_its_way_from_the_marks_to_a_deduplication(clust
     table.replace(dated.where("key < 9"))
     recent = Marks(table, "key", "day", lookback_days=1).newer(dated)
     assert "skew=true" in _plan_once_run(dedup_stable(recent, ["key", "fact"]))
+
+
+def test_the_central_desk_is_split_in_both_joins_to_the_members(cluster, sources):
+    days = [booking("09:00", "10:00", venue_id=n, clublidnummer=1000.0 + n * (n % 3 > 0)) for n in range(40_000)]
+    roster = [member(1000, datetime(2023, month, 1), woonplaats=f"Place {month}") for month in (1, 9)]
+    source_dir = sources(court_usage=days, club_members=roster)
+    assert "skew=true" in _plan_once_run(Club(cluster, source_dir)["fct_reservation_events"])
+    assert _plan_once_run(bookings_with_member_history(cluster, source_dir)).count("skew=true") == 2

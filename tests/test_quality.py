@@ -2,9 +2,10 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from slotflow import read_table
+from slotflow import Club, read_table
 from slotflow.operators.audits import Rule
 from slotflow.operators.checks import compare_tables
 from slotflow.operators.frames import literal_rows
@@ -13,7 +14,9 @@ from slotflow.quality.drift import check_schema_contract
 from slotflow.quality.failures import check_weather_duplicates
 from slotflow.quality.freshness import source_freshness
 from slotflow.quality.report import DataTestError, has_errors, quality_report
-from tests.builders import member
+from slotflow.quality.sources import check_raw_sources
+from slotflow.sources.tables import SchemaDriftError
+from tests.builders import booking, export_file, member
 from tests.comparison import assert_rows
 
 
@@ -90,3 +93,39 @@ def test_audits_take_their_rules_as_arguments(spark, sources):
     assert_rows(audits.audit_member_rules(spark, source_dir, []), [])
     pairings = audits.audit_match_pairings(spark, source_dir, [("mismatch", "Student", "Gezin")])
     assert_rows(pairings, [("M1", "Gezin", "Student", "mismatch")])
+
+
+def test_a_missing_or_retyped_column_is_noticed_in_the_files(spark, sources):
+    source_dir = sources()
+    bookings, products = (pq.read_table(f"{source_dir}/{name}.parquet") for name in ("court_usage", "products"))
+    pq.write_table(bookings.rename_columns({"begintijd": "begin"}), f"{source_dir}/court_usage.parquet")
+    retyped = products.drop_columns("brand").append_column("brand", products["stock_quantity"])
+    pq.write_table(retyped, f"{source_dir}/products.parquet")
+    for name, issue in (("fct_reservations", r"begintijd \(missing"), ("dim_products", r"brand \(type")):
+        with pytest.raises(SchemaDriftError, match=issue):
+            Club(spark, source_dir)[name]
+    findings = check_schema_contract(spark, source_dir).where("column_name = 'brand'")
+    assert_rows(findings, [("dim_products", "brand", "type", "string", "bigint")])
+
+
+def test_a_member_may_come_again_in_a_later_load(spark, sources):
+    roster = [member(1), member(1, datetime(2023, 9, 1)), member(2), member(2)]
+    report = quality_report(spark, sources(club_members=roster))
+    assert_rows(report.where("failures > 0").select("target", "failures"), [("club_members.clublidnummer", 1)])
+
+
+def test_raw_sources_are_tested_with_their_delivered_rows(spark, sources):
+    files = [
+        export_file("a.csv", "court_usage", "Startdatum,Banen\nNA,Baan 1\nNA,Baan 1\nnever, \n"),
+        export_file("b.csv", "equipment_rentals", "rental_id,member_id\nR1,1\nR1,2\nr1,3\n,4\n,5\n"),
+    ]
+    report = check_raw_sources(spark, sources(court_usage=[booking(None, None)], export_files=files))
+    assert report.count() == 16 and has_errors(report)
+    assert_rows(
+        report.where("status <> 'pass'").drop("status"),
+        [
+            ("not_null", "court_usage.startdatum", 4, 2),
+            ("not_null", "equipment_rentals.rental_id", 5, 2),
+            ("unique", "equipment_rentals.rental_id", 5, 1),
+        ],
+    )

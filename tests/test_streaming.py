@@ -1,8 +1,9 @@
 """Streams end up right whatever the order of arrival, and when a batch is offered again after a crash."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from slotflow.sources.tables import StoredTable
 from slotflow.streaming import bookings, finance, members, weather
 from slotflow.streaming.inbox import Inbox
 from tests.awkward import awkward_tables
-from tests.builders import booking, export_file, write_raw
+from tests.builders import booking, export_file, member, reading, write_raw
 from tests.comparison import assert_rows, assert_same, expected
 
 
@@ -94,7 +95,7 @@ def test_repeats_losing_rivals_and_new_bookings_rewrite_nothing(spark, tmp_path,
     files = []
     for number, rows in enumerate([[first], [first, booking("09:00", "11:00"), booking("12:00", "13:00")]]):
         write_raw(tmp_path / "inbox/court_usage" / f"{number}.parquet", "court_usage", rows)
-        bookings.start_reservations(inbox, target_dir, partition_by="reservation_date").awaitTermination()
+        bookings.start_reservations(inbox, target_dir).awaitTermination()
         stored = read_table(spark, f"{target_dir}/fct_reservations")
         files.append(set(stored.inputFiles()))
     assert_rows(stored.select("end_time"), [("10:00:00",), ("13:00:00",)])
@@ -107,3 +108,53 @@ def test_a_backfill_adds_only_what_has_landed_since_the_last(spark, sources, awk
     for source_dir in (sources(), sources(**early), awkward_dir, awkward_dir):
         lines = finance.stream_invoice_lines(spark, source_dir, target_dir)
     assert_same(lines, expected(awkward_dir, "stream_invoice_lines"))
+
+
+def _line(day: int) -> dict:
+    return {"line_item_id": f"L{day}", "invoice_id": f"I{day}", "loaded_at": datetime(2023, 6, day)}
+
+
+_DAYS = range(1, 21)
+_PLAY = {"court_usage": [booking("09:00", "11:00", f"2023-06-{day:02}") for day in _DAYS]}
+_RIVAL = {"court_usage": [booking("09:00", "10:00", "2023-06-19")]}
+
+
+@pytest.mark.parametrize(
+    ("start", "history", "late", "table", "effect"),
+    [
+        (bookings.start_reservations, _PLAY, _RIVAL, "fct_reservations", "duration_in_mins = 60"),
+        (bookings.start_daily_court_stats, _PLAY, _RIVAL, "fct_daily_court_stats", "booked_minutes = 60"),
+        (
+            weather.start_rain_spells,
+            {"weather_data": [reading(f"2023-06-{day:02}T09:00:00", precip=5.0) for day in range(1, 31)]},
+            {"weather_data": [reading("2023-06-19T08:00:00", precip=5.0)]},
+            *("rain_spells", "wet_hours = 2"),
+        ),
+        (
+            members.start_member_changes,
+            {"club_members": [member(1, datetime(2023, 6, day), actieve_lidmaatschap_pen=f"T{day}") for day in _DAYS]},
+            {"club_members": [member(1, datetime(2023, 6, 19), actieve_lidmaatschap_pen="Senior")]},
+            *("member_changes", "new_type = 'Senior'"),
+        ),
+        (
+            finance.start_invoice_lines,
+            {"invoice_line_items": [*map(_line, _DAYS)], "invoices": []},
+            {"invoices": [{"invoice_id": "I19", "member_id": "5"}]},
+            *("fct_invoice_line_items", "member_id = '5'"),
+        ),
+    ],
+)
+def test_a_late_row_touches_no_distant_day(spark, tmp_path, target_dir, start, history, late, table, effect):
+    def take_in(tables: dict[str, list[dict]], name: str) -> None:
+        for source, rows in tables.items():
+            write_raw(tmp_path / "inbox" / source / name, source, rows)
+        start(Inbox(spark, str(tmp_path / "inbox")), target_dir).awaitTermination()
+
+    take_in(history, "history.parquet")
+    files = Path(target_dir).rglob("day=*/*.parquet")
+    distant = [file for file in files if file.parent.name not in ("day=2023-06-19", "day=2023-06-20")]
+    for file in distant:
+        file.write_text("made unreadable for the test")
+    take_in(late, "late.parquet")
+    assert len(distant) > 15 and all(file.exists() for file in distant)
+    assert_rows(spark.read.parquet(f"{target_dir}/{table}/day=2023-06-19").selectExpr(effect), [(True,)])

@@ -2,16 +2,17 @@
 
 from datetime import date
 from pathlib import Path
-from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from slotflow import read_table
 from slotflow.operators import incremental
 from slotflow.operators.frames import literal_rows
-from slotflow.sources.folders import scratch_folder
-from slotflow.sources.tables import SchemaDriftError, StoredTable, by_month
+from slotflow.sources.folders import Folder, scratch_folder
+from slotflow.sources.tables import Partitioning, SchemaDriftError, StoredTable, by_month
 from tests.comparison import assert_rows
 
 COLUMNS = "site int, day date, value string"
@@ -42,18 +43,27 @@ def test_reading_a_table_that_was_never_published_says_so(spark, target_dir):
         read_table(spark, target_dir)
 
 
-def test_replacing_keeps_the_earlier_version_readable(spark, table, source):
-    assert_rows(table.replace(source), SOURCE)
-    assert_rows(read_table(spark, table.path, version=1), STORED)
-    (superseded,) = table.superseded_loads()
-    assert not any(superseded in file for file in table.read().inputFiles())
+def test_any_parquet_reader_gets_the_current_rows_and_can_skip_months(spark, table, source):
+    incremental.load_merge(table, source, KEY)
+    current = [STORED[1], *SOURCE]
+    assert_rows(spark.read.parquet(table.path).drop("month"), current)
+    assert_rows(pq.read_table(table.path).drop_columns("month"), current)
+    for rows in (spark.read.parquet(table.path), read_table(spark, table.path)):
+        plan = rows.where("month = '2023-06-01'")._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(month" in plan
+    table.replace(source.where("site = 2"))
+    assert_rows(spark.read.parquet(table.path).drop("month"), SOURCE[3:])
+    table.replace(source.limit(0))
+    assert spark.read.parquet(table.path).count() == 0
+    assert not list(Path(table.work_dir).glob("staged-*"))
 
 
-def test_the_newest_version_is_found(spark, table, source):
-    load = table.stage(source)
-    for version in range(2, 20):
-        table.commit(load, replacing=table.partitions)
-        assert StoredTable(spark, table.path).version == version
+def test_files_of_others_are_never_replaced(spark, tmp_path, source):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path / "theirs")).replace(source)
+    assert (tmp_path / "theirs" / "notes.txt").exists()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table, source):
@@ -64,12 +74,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, source):
     assert_rows(read_table(spark, table.path), STORED)
 
 
-def test_a_second_writer_cannot_overwrite_a_commit_that_it_has_not_seen(spark, table, source):
-    rival = StoredTable(spark, table.path, partition_by=by_month("day"))
-    table.append(source)
-    with pytest.raises(FileExistsError):
-        rival.append(source)
-    assert_rows(read_table(spark, table.path), STORED + SOURCE)
+@pytest.mark.parametrize(("owner", "step"), [(Folder, "write"), (DataFrameWriter, "parquet"), (Folder, "move_into")])
+def test_a_load_that_stops_after_any_step_is_finished_by_the_next(spark, table, source, monkeypatch, owner, step):
+    staged, original = table.stage(source), getattr(owner, step)
+
+    def stop_after(*arguments, **options):
+        original(*arguments, **options)
+        raise OSError("lost the machine")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
+        patch.setattr(owner, step, stop_after)
+        table.commit(staged, replacing=["2023-04-01"])
+    with pytest.raises(OSError, match="not finished"):
+        read_table(spark, table.path)
+    StoredTable(spark, table.path)
+    assert_rows(read_table(spark, table.path), STORED[1:] + SOURCE)
 
 
 @pytest.mark.parametrize("columns", [["site", "day"], ["*", "1 AS more"], ["bigint(site) AS site", "day", "value"]])
@@ -85,17 +104,16 @@ def test_drift_is_refused(spark, table, source, columns):
     for write in writes:
         with pytest.raises(SchemaDriftError):
             write()
-    assert StoredTable(spark, table.path).version == 1
-    assert not table.superseded_loads()
+    assert_rows(read_table(spark, table.path), STORED)
 
 
 def test_a_load_in_other_partitions_is_refused(spark, table, source):
-    by_site = StoredTable(spark, table.path, partition_by="'site: ' || site")
+    by_site = StoredTable(spark, table.path, partition_by=Partitioning("place", "site"))
     with pytest.raises(ValueError, match="other partitions"):
         incremental.load_merge(by_site, source, KEY)
     by_site.replace(source)
     incremental.load_merge(by_site, source, KEY)
-    assert_rows(read_table(spark, table.path, partitions=["site: 2"]), SOURCE[3:])
+    assert_rows(read_table(spark, table.path).where("place = 2"), SOURCE[3:])
 
 
 def test_append_takes_only_rows_above_each_groups_mark(table, source):
@@ -113,9 +131,6 @@ def test_a_lookback_restates_days_and_leaves_other_months_untouched(table, sourc
         load(table, incremental.Marks(table, *KEY, lookback_days=1).newer(source), KEY)
         assert_rows(table.read(), STORED[:2] + SOURCE[1:])
     assert table.read(["2023-04-01"]).inputFiles() == april
-    expired = {file.as_uri() for folder in table.superseded_loads() for file in Path(folder).rglob("*.parquet")}
-    everything = {file.as_uri() for file in Path(table.path).rglob("*.parquet")}
-    assert set(map(unquote, everything - expired)) == set(table.read().inputFiles())
 
 
 def test_a_month_that_only_gains_rows_is_not_rewritten(table, source):
@@ -124,11 +139,20 @@ def test_a_month_that_only_gains_rows_is_not_rewritten(table, source):
     assert files < set(table.read().inputFiles())
 
 
-def test_only_rows_that_will_be_loaded_set_the_first_new_day(table, source):
-    marks = incremental.Marks(table, *KEY, lookback_days=1)
-    assert marks.first_new_day(source) == FEBRUARY
-    assert marks.first_new_day(source.where("site = 1")) == JUNE_2
-    assert marks.first_new_day(source.where("month(day) = 4")) == date.max
+def test_the_bound_cuts_off_only_the_past_of_marked_groups(spark, table):
+    marks = {site: JUNE_2 for site in (1, *range(4, 200, 2))} | {2: APRIL}
+    table.append(literal_rows(spark, [(*mark, "old") for mark in marks.items()], COLUMNS))
+    rows = [(site, day, "new") for site in (None, 1, 2, 3, 198, 500) for day in (FEBRUARY, JUNE_1, JUNE_3)]
+    bounded = incremental.Marks(table, *KEY).bound(literal_rows(spark, rows, COLUMNS), lambda day: F.col("day") >= day)
+    assert_rows(bounded, [row for row in rows if row[1] > marks.get(row[0], date.min)])
+
+
+def test_kept_marks_spare_the_next_load_a_look_at_the_table(table, source):
+    marks = incremental.Marks(table, *KEY)
+    marks.advance(incremental.load_append(table, source, marks))
+    for file in Path(table.path).rglob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert incremental.Marks(table, *KEY).newer(source).isEmpty()
 
 
 def test_null_keys_are_replaced_like_any_other(spark, table):

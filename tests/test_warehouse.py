@@ -1,33 +1,40 @@
 """Full builds, repeat builds, strict mode and trying out changes."""
 
+import inspect
+import re
 from dataclasses import replace
-from datetime import date, time
+from datetime import date, datetime, time
 from pathlib import Path
 
 import pytest
 
 from slotflow import Club, read_table
 from slotflow.config import DEFAULTS
+from slotflow.plans.graph import MODELS
+from slotflow.plans.publish import open_table
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.quality.drift import incremental_drift
-from slotflow.quality.report import DataTestError
+from slotflow.quality.report import DataTestError, has_errors
+from slotflow.quality.stored import check_stored_warehouse
 from slotflow.sources.tables import StoredTable
 from slotflow.warehouse.build import Build, build_warehouse
-from slotflow.warehouse.changes import try_changes
-from slotflow.warehouse.refresh import RUNS_OF_2023, Run, refresh_warehouse
-from tests.builders import booking, member
-from tests.comparison import assert_rows, assert_same, expected
+from slotflow.warehouse.changes import affected_tables, try_changes
+from slotflow.warehouse.from_exports import build_from_exports
+from slotflow.warehouse.refresh import Run, refresh_fact, refresh_warehouse, reload_reservation_months
+from slotflow.warehouse.replay import RUNS_OF_2023
+from tests.builders import booking, export_file, member, reading
+from tests.comparison import assert_rows, assert_same, bag, expected
 
 INCREMENTAL = {
-    "fct_weather": "append_weather",
-    "fct_daily_court_stats": "replace_daily_court_stats",
-    "fct_hourly_weather_usage": "merge_hourly_weather_usage",
-    "fct_reservation_events": "reload_reservation_months",
+    "fct_weather": "replayed_weather",
+    "fct_daily_court_stats": "replayed_daily_court_stats",
+    "fct_hourly_weather_usage": "replayed_hourly_weather_usage",
+    "fct_reservation_events": "replayed_reservation_events",
 }
 
 
 def _tables_in(folder: str) -> set[str]:
-    return {versions.parent.name for versions in Path(folder).rglob("_versions")}
+    return {note.parent.name for note in Path(folder).rglob("last_load.json")}
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +52,7 @@ def test_a_build_stores_what_the_single_jobs_give(spark, awkward_dir, production
 def test_a_partial_build_stores_only_what_is_needed(spark, awkward_dir, target_dir):
     counts = build_warehouse(spark, awkward_dir, target_dir, only=["fct_matches"])
     assert_rows(counts.select("table_name"), [("dim_tournaments",), ("fct_matches",)])
-    assert _tables_in(target_dir) == {"dim_tournaments", "fct_matches", "quality_report"}
+    assert _tables_in(target_dir) == {"dim_tournaments", "fct_matches", "quality_report", "warehouse_report"}
     with pytest.raises(ValueError, match="fct_nothing"):
         build_warehouse(spark, awkward_dir, target_dir, only=["fct_nothing"])
 
@@ -84,21 +91,22 @@ def test_a_refresh_that_crashes_is_finished_by_starting_it_again(spark, sample_d
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
         patch.setattr(StoredTable, "commit", crash_on_daily_stats)
         refresh_warehouse(spark, sample_dir, target_dir, runs=[last])
-    finished_before_the_crash = StoredTable(spark, f"{target_dir}/fct_court_usage").version
+    finished_before_the_crash = StoredTable(spark, f"{target_dir}/fct_court_usage").last_load
 
     refresh_warehouse(spark, sample_dir, target_dir, runs=[last])
-    assert StoredTable(spark, f"{target_dir}/fct_court_usage").version == finished_before_the_crash
+    assert StoredTable(spark, f"{target_dir}/fct_court_usage").last_load == finished_before_the_crash
     for table in PUBLISHED:
         assert_same(read_table(spark, f"{target_dir}/{table}"), expected(sample_dir, INCREMENTAL.get(table, table)))
 
 
 def test_a_full_refresh_repairs_drift_and_keeps_the_history(spark, sources, target_dir):
-    run = Run(DEFAULTS.as_of, only=["fct_reservation_events", "snap_club_members"])
+    run = Run(DEFAULTS.as_of, only=[*INCREMENTAL, "snap_club_members"])
     before = sources(court_usage=[booking("09:00", "10:00", "2022-05-01")], club_members=[member(1)])
     after = sources(court_usage=[booking("09:00", "10:00", "2022-06-01")])
     refresh_warehouse(spark, before, target_dir, runs=[run])
     drift = incremental_drift(spark, after, target_dir).where("table_name = 'fct_reservation_events'")
-    assert_rows(drift.drop("table_name"), [(date(2022, 5, 1), 0, 1, 0), (date(2022, 6, 1), 0, 0, 1)])
+    months = [(date(2022, 5, 1), 1, 0, 0, 0, 0, 1, True), (date(2022, 6, 1), 0, 1, 0, 0, 1, 0, True)]
+    assert_rows(drift.drop("table_name"), months)
 
     refresh_warehouse(spark, after, target_dir, runs=[run._replace(full_refresh=True)])
     events = read_table(spark, f"{target_dir}/fct_reservation_events")
@@ -116,24 +124,119 @@ def test_without_a_change_nothing_is_rebuilt(spark, awkward_dir, production_dir)
 
 def test_a_named_change_rebuilds_its_dependants_beside_production(spark, awkward_dir, production_dir, target_dir):
     files = set(Path(production_dir).rglob("*"))
-    result = try_changes(spark, awkward_dir, production_dir, target_dir, changed=["stg_coaches"])
-    assert _statuses(result) == {"dim_coaches": "passed", "fct_lessons": "passed"}
+    strictly = try_changes(spark, awkward_dir, production_dir, changed=["stg_coaches"])
+    assert _statuses(strictly) == {"dim_coaches": "passed", "fct_lessons": "failed"}
+    result = try_changes(spark, awkward_dir, production_dir, target_dir, DEFAULTS, ["stg_coaches"], True)
+    assert _statuses(result) == {"dim_coaches": "passed", "fct_lessons": "tolerated"}
     assert result.where("table_name = 'fct_lessons'").first()[-3:] == (400, 0, 0)
-    assert _tables_in(target_dir) == {"dim_coaches", "fct_lessons", "quality_report"}
+    assert _tables_in(target_dir) == {"dim_coaches", "fct_lessons", "quality_report", "warehouse_report"}
     assert set(Path(production_dir).rglob("*")) == files
 
 
 def test_a_changed_setting_is_detected_and_its_effect_counted(spark, awkward_dir, production_dir):
-    result = try_changes(spark, awkward_dir, production_dir, config=replace(DEFAULTS, opening_time=time(8, 0, 1)))
+    later = replace(DEFAULTS, opening_time=time(8, 0, 1))
+    result = try_changes(spark, awkward_dir, production_dir, config=later, tolerate_known_failures=True)
     assert _statuses(result).keys() == {"fct_court_usage", "fct_daily_court_stats", "fct_hourly_weather_usage"}
     assert result.where("table_name = 'fct_court_usage'").first().only_in_rebuild > 0
 
 
 def test_the_first_failure_ends_the_trial(spark, awkward_dir, production_dir):
-    result = try_changes(spark, awkward_dir, production_dir, config=replace(DEFAULTS, court_numbers=(2, 3)))
+    fewer = replace(DEFAULTS, court_numbers=(2, 3))
+    result = try_changes(spark, awkward_dir, production_dir, config=fewer, tolerate_known_failures=True)
     assert _statuses(result) == {
         "fct_court_usage": "failed",
         "fct_daily_court_stats": "skipped",
         "fct_hourly_weather_usage": "skipped",
     }
     assert "check_day_totals" in result.where("status = 'failed'").first().failed_tests
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "rebuilt", "spared"),
+    [
+        ('Field("city", "woonplaats"', 'Field("city", "land"', {"dim_members", "fct_lessons"}, "dim_calendar"),
+        ("IDEAL_MAX_WIND = ", "IDEAL_MAX_WIND = 1", {"fct_weather", "fct_hourly_weather_usage"}, "dim_members"),
+        ('FREE_TYPE = "', 'FREE_TYPE = "Vrij ', {"fct_court_usage", "fct_daily_court_stats"}, "fct_invoices"),
+        ("F.year(until) - F.year(since)", "F.year(until)", {"dim_members", "dim_coaches", "fct_invoices"}, None),
+    ],
+)
+def test_an_edit_to_shared_code_is_detected(spark, production_dir, monkeypatch, before, after, rebuilt, spared):
+    source_of = inspect.getsource
+    monkeypatch.setattr(inspect, "getsource", lambda code: source_of(code).replace(before, after))
+    affected = affected_tables(spark, production_dir, DEFAULTS)
+    assert rebuilt <= set(affected) and spared not in affected
+
+
+def test_a_doubled_key_or_a_source_without_one_stops_its_dependants(spark, sources, target_dir, monkeypatch):
+    coaches = MODELS["dim_coaches"]
+    doubled = coaches._replace(build=lambda staged: (rows := coaches.build(staged, as_of=DEFAULTS.as_of)).union(rows))
+    monkeypatch.setitem(MODELS, "dim_coaches", doubled)
+    source_dir = sources(coaches=[{"coach_id": "C1"}], tournaments=[{"name": "without an id"}])
+    with pytest.raises(DataTestError, match="not_null on tournaments.tournament_id.*unique on dim_coaches") as failure:
+        build_warehouse(spark, source_dir, target_dir, only=["fct_lessons", "fct_matches"], strict=True)
+    assert set(failure.value.skipped) == {"fct_lessons", "dim_tournaments", "fct_matches"}
+
+
+def test_a_stored_warehouse_is_tested_as_it_is(spark, sources, target_dir):
+    source_dir = sources(
+        invoices=[{"invoice_id": "I1", "total_amount": 1}],
+        coaches=[{"coach_id": "C1"}],
+        lessons=[{"lesson_id": "L1", "coach_id": "C1", "lesson_date": date(2023, 6, 15)}],
+    )
+    build_warehouse(spark, source_dir, target_dir, only=[name for name in PUBLISHED if name != "dim_calendar"])
+    invoices = open_table(spark, target_dir, "fct_invoices")
+    invoices.append(invoices.read().union(invoices.read().replace("I1", None)))
+    for file in Path(target_dir, "dim_coaches").glob("*.parquet"):
+        file.write_text("made unreadable for the test")
+    report = check_stored_warehouse(spark, target_dir)
+    assert report.count() == 64 and has_errors(report)
+    assert not has_errors(read_table(spark, f"{target_dir}/quality_report"))
+    found = [("fct_invoices", 1), ("fct_invoices.invoice_id", 1)]
+    not_run = ["dim_calendar", "dim_calendar.date_key", "dim_coaches", "dim_coaches.coach_id", "fct_lessons.coach_id"]
+    failed = report.where("status <> 'pass'").select("target", "failures")
+    assert_rows(failed, found + [(target, None) for target in not_run])
+
+
+def test_a_default_run_takes_nothing_from_a_current_table(spark, sources, target_dir):
+    late = booking("09:00", "10:00", "2023-04-01", loaded_at=datetime(2023, 11, 1))
+    source_dir = sources(court_usage=[late, booking("09:00", "10:00")])
+    for _ in range(2):
+        assert reload_reservation_months(spark, source_dir, target_dir).count() == 2
+
+
+@pytest.mark.parametrize(("hold_marks", "days_in_july"), [(False, 0), (True, 31)])
+def test_an_advance_booking_need_not_freeze_its_venue(spark, sources, hold_marks, days_in_july):
+    source_dir = sources(court_usage=[booking("09:00", "10:00", "2023-12-01")])
+    config = replace(DEFAULTS, hold_marks_at_as_of=hold_marks, court_numbers=(1,), start_date=date(2023, 6, 1))
+    stats = refresh_fact("fct_daily_court_stats", spark, source_dir, config=config, runs=RUNS_OF_2023[:2])
+    assert stats.where("month(reservation_date) = 7").count() == days_in_july
+
+
+@pytest.mark.parametrize("name", list(INCREMENTAL)[:3])
+def test_a_second_run_scans_no_raw_history(spark, sources, target_dir, monkeypatch, name):
+    source_dir = sources(court_usage=[booking("09:00", "10:00")], weather_data=[reading("2023-06-15T09:00:00")])
+    refresh_fact(name, spark, source_dir, target_dir, runs=RUNS_OF_2023[:1])
+    plans, stage, session = [], StoredTable.stage, spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+
+    def note_plan(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(table, rows)
+
+    monkeypatch.setattr(StoredTable, "stage", note_plan)
+    refresh_fact(name, session, source_dir, target_dir)
+    scans = [scan for scan in re.findall("FileScan.*", "".join(plans)) if source_dir in scan]
+    assert scans and all(re.search(r"GreaterThanOrEqual\((startdatum|datetime),2023-06-15\)", scan) for scan in scans)
+    assert f"{target_dir}/{name}]" not in "".join(plans)
+
+
+def test_exports_join_the_history_once_and_rows_without_a_date_are_set_aside(spark, sources, target_dir):
+    text = "Startdatum,Banen,Begintijd,Eindtijd\n2023-06-15,Baan 1,9:00,9:30\n2024-02-01,Baan 2,9:00,11:00\n,Baan 1,,\n"
+    files = [export_file("a.csv", "court_usage", text, venue_id=7)]
+    source_dir = sources(court_usage=[booking("09:00", "10:00")], export_files=files)
+    first, again = (bag(build_from_exports(spark, source_dir, target_dir)) for _ in range(2))
+    booked = {row[1:] for row in first if row[0] == "fct_reservations"}
+    assert first == again and booked == {(date(2023, 6, 1), 1, 2, 30), (date(2024, 2, 1), 1, 2, 120)}
+    assert ("dim_calendar", date(2024, 3, 1), 31, 0, None) in first
+    set_aside = read_table(spark, f"{target_dir}/landed/quarantine/court_usage_rows")
+    assert_rows(set_aside.select("file_path", "reason"), [("a.csv", "no startdatum")])
