@@ -24,7 +24,7 @@ def _digest(html: str) -> str:
 
 
 def test_the_sample_pages_come_back_as_stated(spark, sample_dir):
-    assert_same(warc_round_trip(spark, sample_dir), stated(sample_dir, "pages", "archived_pages"))
+    assert_same(warc_round_trip(spark, sample_dir), stated(sample_dir, "pages", "warc_round_trip"))
 
 
 def test_odd_pages_come_back_as_stated(spark, tmp_path):
@@ -33,7 +33,7 @@ def test_odd_pages_come_back_as_stated(spark, tmp_path):
     rows += [(4, "x\r\nContent-Length: 1", None), (5, "b", ""), (6, "é", nested), (7, "c", "é\0\r\n\r\n" * 100_000)]
     pages = literal_rows(spark, rows, PAGES).selectExpr("*", "1 AS payload", "2 AS sha1", "3 AS lane")
     pages.write.parquet(str(tmp_path / "pages.parquet"))
-    assert_same(warc_round_trip(spark, str(tmp_path)), stated(str(tmp_path), "pages", "archived_pages"))
+    assert_same(warc_round_trip(spark, str(tmp_path)), stated(str(tmp_path), "pages", "warc_round_trip"))
 
 
 def test_small_payloads_are_stored_again_and_payloads_are_whole(spark, target_dir):
