@@ -31,6 +31,13 @@ class _Ranges:
     size: np.ndarray
     rows: np.ndarray
 
+    def extents(self, whole_up_to: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sizes up to each range's start and end, or its group's if that is small; and whether it is."""
+        groups, edges = self.low >> _ID_BITS, offsets_of(self.size)
+        start, end = (edges[np.searchsorted(groups, groups, side)] for side in ("left", "right"))
+        is_small = end - start <= whole_up_to
+        return np.where(is_small, start, edges[:-1]), np.where(is_small, end, edges[1:]), is_small
+
 
 def assign_shards(
     records: DataFrame,
@@ -55,8 +62,9 @@ def assign_shards(
     keyed = with_whole_row(records, key=key, size=F.greatest(size, F.lit(0)).cast("long"))
     ranges = _plan_ranges(materialize(keyed.select("key", "size")), shards, tolerance, max_group_share)
 
-    middle = offsets_of(ranges.size)[:-1] + ranges.size / 2
-    shard = np.minimum(middle * shards // max(ranges.size.sum(), 1), shards - 1).astype(np.int32)
+    shard_size = max(ranges.size.sum() / shards, 1)
+    start, end, _ = ranges.extents(max_group_share * shard_size)
+    shard = np.minimum((start + end) / 2 // shard_size, shards - 1).astype(np.int32)
     rows_before = offsets_of(ranges.rows)[:-1]
     first_slot = rows_before - rows_before[np.searchsorted(shard, shard)]
     placed = keyed.withColumn("range", _look_up(ranges.low, shard=shard, first_slot=first_slot))
@@ -76,16 +84,14 @@ def _plan_ranges(keys: DataFrame, shards: int, tolerance: float, max_group_share
     task_size, shard_size = max(total / max(shuffle_partitions(keys), 8 * shards), 1), max(total / shards, 1)
     attempt = 0
     while True:
-        ends = np.cumsum(ranges.size)
-        holds_cut = np.ceil(ends / shard_size) - (ends - ranges.size) // shard_size > 1
-        is_overfull = (ranges.size > 4 * task_size) | holds_cut & (ranges.size > tolerance * shard_size)
+        start, end, is_small = ranges.extents(max_group_share * shard_size)
         one_group = ranges.low >> _ID_BITS == ranges.high >> _ID_BITS
-        group = np.unique(ranges.low >> _ID_BITS, return_inverse=True)[1]
-        is_large_group = np.bincount(group, ranges.size)[group] > max_group_share * shard_size
-        may_split = (ranges.low < ranges.high) & (~one_group | is_large_group)
-        if not (is_overfull & may_split).any():
+        holds_cut = np.ceil(end / shard_size) - start // shard_size > 1
+        is_coarse = holds_cut & (ranges.size > tolerance * shard_size) & ~(one_group & is_small)
+        is_overfull = (is_coarse | (ranges.size > 4 * task_size)) & (ranges.low < ranges.high)
+        if not is_overfull.any():
             return ranges
-        parts = np.maximum(ranges.size / task_size, _SUBDIVISIONS) * (is_overfull & may_split)
+        parts = np.maximum(ranges.size / task_size, _SUBDIVISIONS) * is_overfull
         splitters = _draw_splitters(keys, ranges, parts, attempt)
         # Cutting on both sides of a drawn group, or of a record within one, sets a heavy one apart.
         step = np.where(one_group[np.searchsorted(ranges.low, splitters, "right") - 1], 1, 1 << _ID_BITS)

@@ -45,6 +45,16 @@ def test_a_group_with_a_third_of_the_rows_is_divided_whatever_their_order(spark)
     assert Counter(map(tuple, sharded)) == bag(assign_shards(records.repartition(5), 12, F.col("size"), "group", "id"))
 
 
+def test_a_group_that_stays_whole_is_still_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = session.range(7000).withColumn("group", F.col("id") % 7)
+    sharded = assign_shards(records, 2, F.lit(1), "group", "id").withColumn("task", F.spark_partition_id()).collect()
+    assert len({(row.group, row.shard) for row in sharded}) == 7
+    assert max(Counter(row.task for row in sharded).values()) < 1000
+
+
 @pytest.mark.parametrize("texts", [[], [None], [*ODD_TEXTS, "x" * 1_000_000]])
 def test_odd_and_repeated_rows_each_get_a_slot(spark, target_dir, texts):
     docs = texts_frame(spark, [(doc_id, text) for text in texts for doc_id in (None, 1, 1)])
