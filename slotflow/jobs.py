@@ -27,7 +27,8 @@ _MODULES = (
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty] == ["spark", "source_dir"]
+    required = [p.name for p in parameters if p.default is p.empty]
+    return required == ["spark", "source_dir"] and not function.__name__.startswith("_")
 
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
