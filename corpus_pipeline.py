@@ -54,11 +54,17 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Per row its ``token_ids``, none for a null text, and whether they decode to the text again."""
-    tokenizer = Tokenizer.load()
-    encoded = docs.select("doc_id", "lang", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    round_trips = tokenizer.decode("token_ids") == utf8("text")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips}).drop("text")
+    """Per row its ``token_ids``, none for a null text, and whether they decode to the text again.
+
+    Ids take more room than their text, so this lowers the size of the session's batches to Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs.select("doc_id", "lang", "source", "text", Tokenizer.load().round_trip("text").alias("tokens")).select(
+        *("doc_id", "lang", "source"),
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        (F.col("tokens.decoded") == utf8("text")).alias("round_trips"),
+    )
 
 
 STAGES = [

@@ -27,6 +27,8 @@ def sliced_udf(
             weights = np.maximum(lengths.fill_null(0).to_numpy(), _LEAST_ROW_WEIGHT)
             for start, end in even_slices(weights, slice_size):
                 yield compute(batch[start:end])
+            # Workers outlive their tasks, and would otherwise hold on to the most that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, return_type)
 

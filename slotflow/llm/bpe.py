@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotflow.llm.arrays import flat_bytes, list_array, offsets_of, run_offsets, sliced_udf
+from slotflow.llm.arrays import even_slices, flat_bytes, list_array, offsets_of, run_offsets, sliced_udf
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the 50k byte-level vocabularies split a text into pre-tokens.
@@ -27,6 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_RANK = np.iinfo(np.int32).max
 # Large batches repeat more of their pre-tokens and share each step of the queue among more positions.
 _BATCH_BYTES = 1 << 23
+_DECODED_AT_ONCE = 1 << 19
 
 
 class RankQueue:
@@ -37,7 +38,7 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int) -> None:
-        self._buckets: dict[int, list[np.ndarray]] = {}
+        self._buckets: dict[int, bytearray] = {}
         self._levels = [[0] * (ranks // 64 + 1)]
         while len(self._levels[-1]) > 1:
             self._levels.append([0] * (len(self._levels[-1]) // 64 + 1))
@@ -47,14 +48,14 @@ class RankQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         order = np.argsort(ranks)[: np.count_nonzero(ranks != _NO_RANK)]
-        ranks, positions = ranks[order], positions[order]
+        ranks, positions = ranks[order], memoryview(positions[order].astype(np.int32))
         runs = run_offsets(ranks)
         for rank, (start, end) in zip(ranks[runs[:-1]].tolist(), pairwise(runs.tolist()), strict=True):
             if rank not in self._buckets:
-                self._buckets[rank] = []
+                self._buckets[rank] = bytearray()
                 for height, level in enumerate(self._levels):
                     level[rank >> 6 * (height + 1)] |= 1 << (rank >> 6 * height & 63)
-            self._buckets[rank].append(positions[start:end])
+            self._buckets[rank] += positions[start:end]
 
     def pop(self) -> tuple[int, np.ndarray]:
         rank = 0
@@ -65,7 +66,7 @@ class RankQueue:
             level[word] &= level[word] - 1
             if level[word]:
                 break
-        return rank, np.concatenate(self._buckets.pop(rank))
+        return rank, np.frombuffer(self._buckets.pop(rank), np.int32)
 
 
 class Merges:
@@ -82,6 +83,7 @@ class Merges:
         )
         self._pairs = np.array([pair for pair, _ in joined] + [np.iinfo(np.int64).max])
         self._joined = np.array([rank for _, rank in joined] + [_NO_RANK], np.int32)
+        self._byte_pairs = self._rank(self._byte_ids[:, None], self._byte_ids)
 
     def apply(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each pre-token: keep joining the leftmost adjacent parts that form the token of lowest rank.
@@ -94,19 +96,20 @@ class Merges:
         # The four facts about a position lie side by side in memory, as they are used together.
         token, waits_for, preceding, following = np.empty((len(everywhere), 4), np.int32).T
         token[:] = np.insert(self._byte_ids[data], offsets, self._edge)
-        waits_for[:], preceding[:], following[:] = self._rank(token, np.roll(token, -1)), everywhere - 1, everywhere + 1
+        waits_for[:] = np.insert(self._byte_pairs[data, np.roll(data, -1)], offsets, _NO_RANK)
+        waits_for[edges - 1], preceding[:], following[:] = _NO_RANK, everywhere - 1, everywhere + 1
         queue = RankQueue(self._edge)
         queue.push(waits_for, everywhere)
         while queue:
             rank, queued = queue.pop()
-            current = np.sort(queued[waits_for[queued] == rank])
+            current = np.sort(queued[waits_for[queued] == rank]).astype(np.intp)
             if not len(current):
                 continue
             starts = _without_overlaps(current, following)
             if self._opens_lower_rank(rank, token[preceding[starts]], token[following[following[starts]]]):
                 starts = current[run_offsets(np.searchsorted(edges, current))[:-1]]
                 queue.push(waits_for[current], current)
-            absorbed = following[starts]
+            absorbed = following[starts].astype(np.intp)
             following[starts] = ends = following[absorbed]
             preceding[ends] = starts
             token[starts], token[absorbed], waits_for[absorbed] = rank, -1, _NO_RANK
@@ -166,16 +169,37 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the list is null or holds a null or an unknown id."""
-        return sliced_udf(self._decode, "binary")(ids)
+        return sliced_udf(self._decode, "binary", _DECODED_AT_ONCE)(ids)
+
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of each text's ``ids`` and the bytes ``decoded`` from them, made by one Python worker.
+
+        ``packed`` gives the ids as little-endian unsigned 32-bit integers, as training loaders map them into memory.
+        """
+
+        def both_ways(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            parts = even_slices(np.diff(ids.offsets), _DECODED_AT_ONCE)
+            decoded = pa.concat_arrays([self._decode(ids[start:end]) for start, end in parts])
+            if packed:
+                ids = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+        schema = f"ids {'binary' if packed else 'array<int>'}, decoded binary"
+        return sliced_udf(both_ways, schema, _BATCH_BYTES)(F.make_valid_utf8(text))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
-        split = [pa.array(self._pattern.findall(text.as_py() or ""), pa.binary()) for text in texts]
-        pieces = pa.concat_arrays(split).dictionary_encode()
+        pieces, offsets = self._split(texts)
         # A pre-token that is itself a token stays whole, whether or not merges would lead to it.
         whole = pc.index_in(pieces.dictionary, self._tokens)
         as_one = list_array(np.arange(len(whole) + 1), whole)
-        ids = pc.if_else(whole.is_valid(), as_one, self._merges.apply(pieces.dictionary)).take(pieces.indices)
-        return list_array(ids.offsets.to_numpy()[offsets_of([len(text) for text in split])], ids.values)
+        known = pc.if_else(whole.is_valid(), as_one, self._merges.apply(pieces.dictionary))
+        ids = [known.take(pieces.indices[start:end]).values for start, end in pairwise(offsets.tolist())]
+        return list_array(offsets_of([len(text) for text in ids]), pa.concat_arrays(ids))
+
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        split = [pa.array(self._pattern.findall(text.as_py() or ""), pa.binary()) for text in texts]
+        return pa.chunked_array(split).dictionary_encode().combine_chunks(), offsets_of([len(text) for text in split])
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
@@ -183,13 +207,3 @@ class Tokenizer:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         joined = pc.binary_join(list_array(offsets, self._tokens.take(pc.if_else(is_known, flat, None))), b"")
         return pc.if_else(lists.is_valid(), joined, None)
-
-
-def pack_ids(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the layout that training loaders map into memory."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        rows = (row.values.to_numpy().astype("<u4").tobytes() if row.is_valid else None for row in lists)
-        return pa.array(list(rows), pa.binary())
-
-    return sliced_udf(pack, "binary")(ids)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotflow.llm.bpe import Tokenizer, pack_ids
+from slotflow.llm.bpe import Tokenizer
 from slotflow.llm.frames import read_corpus, utf8
 from slotflow.llm.language import fit_language_model
 from slotflow.llm.mixing import count_words, mix_sources, prose_weight, repeating_weights
@@ -60,13 +60,12 @@ def language_id(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
     """Per document the number of its tokens, and digests of their ids and of the bytes that they decode to."""
-    tokenizer = Tokenizer.load(rank_file)
-    encoded = read_corpus(spark, source_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    both = Tokenizer.load(rank_file).round_trip("text", packed=True)
+    return read_corpus(spark, source_dir).select("doc_id", both.alias("tokens")).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(pack_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "length(tokens.ids) div 4 AS n_tokens",
+        "sha2(tokens.ids, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -109,7 +108,7 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, named by its least id."""
-    return near_duplicate_classes(read_corpus(spark, source_dir))
+    return near_duplicate_classes(read_corpus(spark, source_dir)).select("doc_id", "class_id")
 
 
 def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:

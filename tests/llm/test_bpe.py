@@ -79,5 +79,6 @@ def test_unknown_ids_decode_to_null_and_no_rows_to_none(spark):
     lists = literal_rows(spark, [([104, 105],), ([],), (None,), ([256],), ([-1],), ([None],)], "ids array<int>")
     assert_rows(lists.select(tokenizer.decode("ids")), [(b"hi",), (b"",), *[(None,)] * 4])
     assert texts_frame(spark, []).select(tokenizer.encode("text")).collect() == []
+    assert texts_frame(spark, [(1, None)]).select(tokenizer.round_trip("text")).first()[0] == ([], b"")
     with pytest.raises(ValueError, match="256 bytes"):
         Tokenizer({b"a": 0})
