@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotflow.operators.ordering import top_per_group
+
 _MAX_BROADCAST_ROWS = 1_000_000
+_OVERSAMPLING = 4
 
 
 def read_corpus(spark: SparkSession, source_dir: str, table: str = "documents") -> DataFrame:
@@ -33,6 +36,25 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_ROWS else keys
 
 
+def sample_excerpts(docs: DataFrame, text: Column, label: Column, most: int, chars: int) -> list[tuple[str, str]]:
+    """At most ``most`` labels and excerpts of ``chars`` characters, sorted, with an equal quota for each label.
+
+    Texts and excerpts are chosen by a hash of the text, so row order has no influence and copies count once. The
+    tasks thin each label out to a few times its quota, so neither the shuffle nor the result grows with the corpus.
+    """
+    labelled = docs.select(label.cast("string").alias("label"), F.make_valid_utf8(text).alias("text"))
+    sizes = labelled.groupBy("label").count().dropna().sort(F.desc("count"), "label").limit(most).toArrow()
+    quota, draw = most // max(len(sizes), 1), F.shiftrightunsigned(F.xxhash64("text"), 11)
+    start = (draw % F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    thinned = (
+        labelled.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "label")
+        .where(F.col("text").isNotNull() & (draw / float(2**53) < _OVERSAMPLING * quota / F.col("count")))
+        .select("label", draw.alias("draw"), F.substring("text", start, F.lit(chars)).alias("excerpt"))
+    )
+    chosen = top_per_group(thinned.distinct(), ["label"], [F.col("draw")], quota, "place")
+    return sorted((row.label, row.excerpt) for row in chosen.collect())
+
+
 def with_whole_row(rows: DataFrame, **working: Column) -> DataFrame:
     """The working columns beside one struct ``row`` of the caller's columns, whose names then clash with nothing."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.llm.arrays import flat_bytes, run_offsets, sliced_udf
-from slotflow.operators.ordering import top_per_group
+from slotflow.llm.frames import sample_excerpts
 
 UNDETERMINED = "und"
 
@@ -72,19 +72,11 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the languages of the rows that have a label and a letter.
 
-    The fit sees at most ``max_examples`` excerpts of ``example_chars`` characters, taken from the languages in turn
-    and under 1,000 of each. Rows and excerpts are chosen by a hash of the text, so the order of rows, their ids and
-    their other columns have no influence.
+    The fit sees at most ``max_examples`` excerpts of ``example_chars`` characters, as ``sample_excerpts`` draws them.
+    The rows' order, ids and other columns have no influence.
     """
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - example_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = (
-        docs.select(F.col(label).cast("string").alias("label"), F.make_valid_utf8(text).alias("text"))
-        .where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("label", draw.alias("draw"), F.substring("text", start, F.lit(example_chars)).alias("excerpt"))
-    )
-    in_turn = top_per_group(excerpts, ["label"], [F.col("draw")], min(max_examples, 999), "turn")
-    examples = sorted((row.label, row.excerpt) for row in in_turn.orderBy("turn", "label").take(max_examples))
+    with_letter = F.when(F.col(text).rlike(r"\p{L}"), F.col(text))
+    examples = sample_excerpts(docs, with_letter, F.col(label), max_examples, example_chars)
     return _fit([label for label, _ in examples], [excerpt for _, excerpt in examples])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.llm.arrays import sliced_udf
+from slotflow.llm.frames import sample_excerpts
 from slotflow.llm.pii_examples import bootstrap_examples
 from slotflow.llm.pii_rules import RULE_KINDS, Span, rule_spans
 from slotflow.llm.semi_crf import CUE, SemiCrf
@@ -29,12 +30,8 @@ def fit_pii_model(
 
     Where annotated texts exist, give them to ``SemiCrf.fit`` instead. An empty corpus still gives a model.
     """
-    draw = F.xxhash64(text)
-    start = F.pmod(draw, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.substring(F.make_valid_utf8(text), start, F.lit(excerpt_chars))
-    sample = docs.where(F.col(text).isNotNull()).select(draw.alias("draw"), excerpt.alias("excerpt"))
-    excerpts = dict.fromkeys(row.excerpt for row in sample.orderBy("draw").take(max_excerpts))
-    return SemiCrf.fit(bootstrap_examples(list(excerpts), invented), KINDS)
+    sample = sample_excerpts(docs, F.col(text), F.lit(""), max_excerpts, excerpt_chars)
+    return SemiCrf.fit(bootstrap_examples([excerpt for _, excerpt in sample], invented), KINDS)
 
 
 def find_pii(text: Column | str, model: SemiCrf) -> Column:
