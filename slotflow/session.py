@@ -26,6 +26,8 @@ RECOMMENDED = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording a call site for every Column makes building the wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A table partitioned by day has hundreds of folders, which Spark would otherwise list with a task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # The streams keep state for every key they have seen, which needs a store on disk that uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

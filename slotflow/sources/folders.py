@@ -40,21 +40,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class ScratchCopy:
-    """Materialized ``rows`` in a new folder of their own, which can be given up once nothing needs them."""
+    """Materialized ``rows`` in a new folder of their own, which can be given up once nothing needs them.
 
-    def __init__(self, rows: DataFrame) -> None:
+    They are read back in ``session``, by default their own.
+    """
+
+    def __init__(self, rows: DataFrame, session: SparkSession | None = None) -> None:
         self._path = scratch_folder(rows.sparkSession, "step")
         rows.write.parquet(self._path)
-        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+        self.rows = (session or rows.sparkSession).read.schema(rows.schema).parquet(self._path)
 
     def release(self) -> None:
         Folder(self.rows.sparkSession, self._path).discard()
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, session: SparkSession | None = None) -> Iterator[DataFrame]:
     """``materialize`` for the actions in the block."""
-    copy = ScratchCopy(rows)
+    copy = ScratchCopy(rows, session)
     try:
         yield copy.rows
     finally:

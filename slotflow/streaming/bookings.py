@@ -27,10 +27,9 @@ _BY_DAY = by_day("reservation_date")
 def start_booking_exports(inbox: Inbox, target_dir: str) -> StreamingQuery:
     """Append each arriving booking export, exactly once, to the raw table, its quarantine and its ledger."""
 
-    def land(batch: DataFrame, tags: BatchTags) -> None:
-        with materialized(batch) as decoded:
-            for path, rows in landing_tables(decoded, _SOURCE).items():
-                append_once(StoredTable(inbox.spark, f"{target_dir}/{path}", tags=tags), rows)
+    def land(decoded: DataFrame, tags: BatchTags) -> None:
+        for path, rows in landing_tables(decoded, _SOURCE).items():
+            append_once(StoredTable(inbox.spark, f"{target_dir}/{path}", tags=tags), rows)
 
     files = inbox.stream("export_files").where(F.col("source_name") == _SOURCE).drop("source_name", "manifest")
     return inbox.start(decode_exports(files, LAYOUTS[_SOURCE]), land, f"{target_dir}/checkpoints/booking_exports")
@@ -52,15 +51,13 @@ def start_reservations(inbox: Inbox, target_dir: str) -> StreamingQuery:
     """
     name = "fct_reservations"
 
-    def upsert(batch: DataFrame, tags: BatchTags) -> None:
-        with materialized(batch) as rows:
-            quarantine = open_table(inbox.spark, target_dir, "unreadable_bookings", tags)
-            append_once(quarantine, staging.unreadable_bookings(rows))
-            table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, _BY_DAY, tags)
-            if not table.is_current:
-                winners = as_published(courts.reservations(courts.bookings(staging.readable_bookings(rows))), name)
-                displaced = rows.where("displaces").withColumn("reservation_id", courts.reservation_id())
-                load_delete_insert(table, winners, ["reservation_id"], restated=displaced)
+    def upsert(rows: DataFrame, tags: BatchTags) -> None:
+        append_once(open_table(inbox.spark, target_dir, "unreadable_bookings", tags), staging.unreadable_bookings(rows))
+        table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, _BY_DAY, tags)
+        if not table.is_current:
+            winners = as_published(courts.reservations(courts.bookings(staging.readable_bookings(rows))), name)
+            displaced = rows.where("displaces").withColumn("reservation_id", courts.reservation_id())
+            load_delete_insert(table, winners, ["reservation_id"], restated=displaced)
 
     staged = staging.stage_bookings(inbox.stream(_SOURCE))
     changes = stack([_new_winners(staging.readable_bookings(staged)), staged.where("reason IS NOT NULL")])

@@ -14,7 +14,7 @@ from slotflow.plans.activities import INVOICE_HEADER, with_product
 from slotflow.plans.club import Club
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.plans.staging import stage_invoice_lines
-from slotflow.sources.folders import materialize, materialized, output_folder
+from slotflow.sources.folders import materialize, output_folder
 from slotflow.sources.tables import Partitioning, StoredTable, by_day, read_table
 from slotflow.streaming.inbox import BatchTags, Inbox, backfill
 
@@ -34,13 +34,12 @@ def start_invoice_lines(inbox: Inbox, target_dir: str) -> StreamingQuery:
     lines = stage_invoice_lines(inbox.stream("invoice_line_items").withColumn("day", F.to_date("loaded_at")))
     matches = lines.join(inbox.stream("invoices").select("invoice_id", *INVOICE_HEADER), "invoice_id")
 
-    def store(batch: DataFrame, tags: BatchTags) -> None:
+    def store(events: DataFrame, tags: BatchTags) -> None:
         table = StoredTable(inbox.spark, f"{target_dir}/{_LINES}", PUBLISHED[_LINES].columns, by_day("loaded_at"), tags)
-        with materialized(batch) as events:
-            if not table.is_current:
-                latest = dedup_stable(events, ["line_item_id"], [F.desc("is_match")]).drop("is_match")
-                waited = events.where("is_match").join(events.where("NOT is_match"), "line_item_id", "left_anti")
-                load_delete_insert(table, latest.select(*table.read([]).columns, "day"), ["line_item_id"], waited)
+        if not table.is_current:
+            latest = dedup_stable(events, ["line_item_id"], [F.desc("is_match")])
+            waited = events.where("is_match").join(events.where("NOT is_match"), "line_item_id", "left_anti")
+            load_delete_insert(table, latest.select(*table.read([]).columns, "day"), ["line_item_id"], restated=waited)
 
     both = stack([matches.selectExpr("*", "true AS is_match"), lines.selectExpr("*", "false AS is_match")])
     return inbox.start(both, store, f"{target_dir}/checkpoints/{_LINES}")

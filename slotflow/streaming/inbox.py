@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotflow.functions.dates import local_timestamp
 from slotflow.operators.frames import parse_schema, stack
-from slotflow.sources.folders import Folder
+from slotflow.sources.folders import Folder, materialized
 from slotflow.sources.schemas import RAW_TABLES
 from slotflow.sources.tables import StoredTable
 
@@ -44,9 +44,18 @@ class Inbox:
         checkpoint_dir: str,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Call ``apply`` for each batch. After a stop, Spark offers the last batch again with the same tags."""
+        """Call ``apply`` for each batch. After a stop, Spark offers the last batch again with the same tags.
+
+        A batch is computed once and handed over in the inbox's own session, since that of a stateful stream has no
+        adaptive execution to split hot keys or to size files.
+        """
+
+        def hand_over(batch: DataFrame, number: int) -> None:
+            with materialized(batch, self.spark) as rows:
+                apply(rows, {"batch": str(number)})
+
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: apply(batch, {"batch": str(number)}))
+            stream.writeStream.foreachBatch(hand_over)
             .outputMode(output_mode)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
