@@ -13,6 +13,7 @@ Texts that share a sketch value form a bucket. No bucket is capped, and none is
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
@@ -39,12 +40,13 @@ from slotflow.operators.components import connected_components
 from slotflow.operators.frames import spread
 from slotflow.operators.joins import enrich_lookup, splittable
 from slotflow.operators.ordering import top_per_group
-from slotflow.sources.folders import materialize
+from slotflow.sources.folders import materialize, materialized
 
 _STRIPE = 1024
 _NARROW_BAND = 64
 _COLUMNS_AT_ONCE = 2048
 _LEAST_MEMBER_WORDS = 512
+_LINKS_PER_TASK = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -153,11 +155,11 @@ def _classify(docs: DataFrame, doc_id: str, text: str, method: OrderMinHash) ->
     sketch = sliced_udf(method.sketch, "buckets array<long>, length long")("text")
     # The numbers are arbitrary, but fixed once stored, and the classes do not depend on them.
     numbered = texts.select("doc_id", "digest", sketch.alias("sketch"), F.monotonically_increasing_id().alias("number"))
-    sketched = materialize(numbered)
-    rows = materialize(_with_group_facts(sketched.drop("sketch"), "digest", node=("number", F.min)))
-    originals = rows.where("number = node").select("node", "doc_id", "digest")
+    with materialized(numbered) as sketched:
+        rows = materialize(_with_group_facts(sketched, "digest", node=("number", F.min)))
+    nodes = rows.where("number = node").select("node", "doc_id", "digest", "sketch.*")
+    originals = nodes.select("node", "doc_id", "digest")
 
-    nodes = sketched.selectExpr("number AS node", "sketch.*").join(originals, "node", "left_semi")
     weight = F.greatest("length", F.lit(_LEAST_MEMBER_WORDS)).alias("weight")
     members = materialize(_shared_buckets(nodes.select("node", weight, F.explode("buckets").alias("bucket"))))
     words = materialize(_words_of(texts, materialize(originals.join(members.select("node").distinct(), "node"))))
@@ -201,7 +203,27 @@ def _words_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links, []))
+    """Each linked ``node`` with its ``component``.
+
+    Tasks first contract a bounded number of links each into stars. Whatever then still spans tasks is joined by the
+    distributed method.
+    """
+    with materialized(links) as stored:
+        tasks = max(ceil(stored.count() / _LINKS_PER_TASK), 1)
+        stars = stored.repartition(tasks).mapInArrow(_contract, "a long, b long")
+        return materialize(connected_components(stars, []) if tasks > 1 else stars.toDF("node", "component"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node to the least one that these links connect it to, by hooking roots and jumping pointers."""
+    pairs = np.concatenate([np.zeros((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)], axis=1)
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    root = np.arange(len(nodes))
+    while np.not_equal(*root[ends]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch([nodes, nodes[root]], ["a", "b"])
 
 
 def _sequences(words: pa.Array | pa.ChunkedArray, method: OrderMinHash) -> list[np.ndarray]:

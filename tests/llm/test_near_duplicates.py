@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from slotflow.llm import near_duplicates
 from slotflow.llm.jobs import near_duplicates as classes_job
@@ -38,10 +37,11 @@ def _by_brute_force(texts: list[str]) -> list[tuple[int, int, int]]:
 
 def test_the_sample_gives_the_classes_of_brute_force(spark, sample_dir):
     texts = [doc["text"] for doc in sorted(read_rows(sample_dir), key=lambda doc: doc["doc_id"])]
-    assert_rows(classes_job(spark, sample_dir), _by_brute_force(texts))
+    assert_rows(classes_job(spark, sample_dir), [row[:2] for row in _by_brute_force(texts)])
 
 
-def test_no_link_is_lost_in_large_buckets_whose_pivot_is_unlike_their_members(spark):
+def test_no_link_is_lost_in_large_buckets_whose_pivot_is_unlike_their_members(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 20)
     base, passage = prose(100, 0), prose(60, 1)
     texts = [edit(base, 1 + seed % 5, seed) for seed in range(80)] + [base] * 80
     tails = [f"{passage} {prose(30, seed)}" for seed in range(10, 50)]
