@@ -4,24 +4,29 @@ A load rewrites only the partitions in which it replaces rows, and returns the p
 is stopped has either changed nothing or is finished by the next, so it can simply be run again.
 """
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import groupby
 from operator import and_, itemgetter, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
 from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, splittable
+from slotflow.sources.folders import Folder
 from slotflow.sources.tables import Parquet, StoredTable
 
 # How much a scan's filter spells out. Beyond these it lets more rows through, which the marks then cut as usual.
 _MOST_BOUNDS = 64
 _MOST_LISTED_GROUPS = 1000
 
+_MARKS_NOTE = "marks.json"
+
 
 class DuplicateKeyError(ValueError):
     """A batch to be merged holds a key more than once."""
@@ -41,21 +46,29 @@ class Marks:
         self, table: StoredTable, group: str, cursor: str, lookback_days: int = 0, held_at: date | None = None
     ) -> None:
         self.table, self.group, self.cursor = table, group, cursor
-        self._kept = StoredTable(table.spark, f"{table.work_dir}/marks")
+        self._folder = Folder(table.spark, table.work_dir)
+        self._note = json.loads(self._folder.read(_MARKS_NOTE)) if self._folder.has(_MARKS_NOTE) else {"copy": 1}
         self._newest = self._marks = None
         if table.exists:
-            if self._kept.stored_tags.get("load") != table.last_load:
+            if self._note.get("load") == table.last_load:
+                self._open(self._note)
+            else:
                 self.advance(None)
-            self._newest = self._kept.read()
             newest = F.least(cursor, F.lit(held_at)) if held_at else F.col(cursor)
             self._marks = self._newest.select(group, (newest - F.expr(f"INTERVAL {lookback_days} DAYS")).alias("_mark"))
 
     def advance(self, partitions: Iterable[str] | None) -> None:
-        """Keep the marks that result from a load into these partitions."""
+        """Keep the marks that result from a load into these partitions.
+
+        Two folders take turns, so the new marks are written straight from the old, and count only once they are whole.
+        """
         rows = self.table.read(partitions).select(self.group, self.cursor)
         rows = rows if self._newest is None else rows.union(self._newest)
-        self._kept.tags = {"load": self.table.last_load}
-        self._kept.replace(rows.groupBy(self.group).agg(F.max(self.cursor).alias(self.cursor)))
+        newest = rows.groupBy(self.group).agg(F.max(self.cursor).alias(self.cursor))
+        note = {"load": self.table.last_load, "copy": 1 - self._note["copy"], "schema": newest.schema.jsonValue()}
+        newest.write.parquet(self._path(note), "overwrite")
+        self._folder.write(_MARKS_NOTE, json.dumps(note))
+        self._open(note)
 
     def newer(self, rows: DataFrame) -> DataFrame:
         """The rows strictly above their group's mark. A group with nothing stored keeps all its rows."""
@@ -79,8 +92,7 @@ class Marks:
         """
         if self._marks is None or len(unmarked := self._unmarked(source)) > _MOST_LISTED_GROUPS:
             return source
-        group = F.col(self.group)
-        days = self._marks.select(F.to_date("_mark").alias("day"), group).dropna().orderBy("day").take(_MOST_BOUNDS)
+        group, (days, _) = F.col(self.group), self._outline
         if not days:
             return source
         *lagging, (common_day, _) = ((day, [row[1] for row in rows]) for day, rows in groupby(days, itemgetter(0)))
@@ -89,13 +101,27 @@ class Marks:
             wanted += [group.isNull(), group.isin([value for value in unmarked if value is not None])]
         return source.where(reduce(or_, wanted))
 
+    def _path(self, note: dict) -> str:
+        return f"{self._folder.path}/marks-{note['copy']}"
+
+    def _open(self, note: dict) -> None:
+        self._note = note
+        self._newest = self.table.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self._path(note))
+
+    @cached_property
+    def _outline(self) -> tuple[list[Row], list[int]]:
+        """The earliest days with their groups, and where the first runs of marked numbers start and end. One query."""
+        marked = self._marks.dropna()
+        days = marked.select(F.to_date("_mark").alias("day"), self.group).sort("day").limit(_MOST_BOUNDS)
+        steps = marked.selectExpr(f"explode(array(`{self.group}`, try_add(`{self.group}`, 1))) AS edge")
+        edges = steps.dropna().groupBy("edge").count().where("count = 1").sort("edge").limit(_MOST_BOUNDS)
+        rows = days.union(edges.select(F.lit(None), "edge")).collect()
+        return sorted(row for row in rows if row.day), sorted(edge for day, edge in rows if not day)
+
     def _unmarked(self, source: DataFrame) -> list:
         """Some groups of the source that have no mark. Its scan reads one column and skips runs of marked numbers."""
         marked = self._marks.dropna().select(self.group)
-        steps = marked.selectExpr(f"explode(array(`{self.group}`, try_add(`{self.group}`, 1))) AS edge")
-        run_edges = steps.dropna().groupBy("edge").count().where("count = 1")
-        edges = [row.edge for row in run_edges.sort("edge").take(_MOST_BOUNDS)]
-        group = F.col(self.group)
+        group, (_, edges) = F.col(self.group), self._outline
         outside = ((group < first) | (group >= end) for first, end in zip(edges[::2], edges[1::2], strict=False))
         others = source.where(group.isNull() | reduce(and_, outside, F.lit(True))).select(group).distinct()
         return [value for (value,) in drop_known_keys(others, marked, [self.group]).take(_MOST_LISTED_GROUPS + 1)]
