@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from slotflow.learning import churn, demand, no_shows, segments
 from slotflow.plans import publish, views
-from slotflow.quality import audits, deliveries, drift, failures, freshness, keys, report, sources
+from slotflow.quality import audits, deliveries, drift, failures, files, freshness, keys, report, sources
 from slotflow.reports import availability, bookings, coaching, competition, finance, members, occupancy, weather
 from slotflow.sources import landing
 from slotflow.streaming import bookings as booking_streams
@@ -18,7 +18,7 @@ from slotflow.warehouse import build, from_exports, history, refresh, replay
 
 _MODULES = (
     *(landing, views, publish, build, from_exports, refresh, replay, history),
-    *(failures, report, sources, keys, freshness, deliveries, drift, audits),
+    *(failures, report, sources, files, keys, freshness, deliveries, drift, audits),
     *(bookings, availability, occupancy, weather, members, coaching, competition, finance),
     *(demand, no_shows, churn, segments),
     *(booking_streams, weather_streams, member_streams, finance_streams),

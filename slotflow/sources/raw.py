@@ -33,12 +33,17 @@ def scan_source(spark: SparkSession, source_dir: str, name: str, loaded_through:
 
 
 def stored_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw table with its files' own columns: ``<name>.parquet`` or, without that, the one landed under the name."""
+    """A raw table with its files' own columns."""
+    path = source_path(spark, source_dir, name)
+    return spark.read.parquet(path) if path.endswith(".parquet") else read_table(spark, path)
+
+
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where a raw table lies: ``<name>.parquet`` or, without that, the table landed under the name."""
     folder = Folder(spark, source_dir)
-    if folder.has(f"{name}.parquet"):
-        return spark.read.parquet(f"{source_dir}/{name}.parquet")
-    if folder.has(name):
-        return read_table(spark, f"{source_dir}/{name}")
+    for entry in (f"{name}.parquet", name):
+        if folder.has(entry):
+            return f"{source_dir}/{entry}"
     raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor a landed table {name}")
 
 
