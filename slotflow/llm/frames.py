@@ -1,5 +1,7 @@
 """Reading the corpus tables, and the DataFrame steps that several operators share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with only A to Z lower-cased. One that is all ASCII takes the faster way to the same result."""
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+
+
 def lane(rows: DataFrame, *identity: Column | str) -> Column:
     """A salt that deals the rows of one key over all shuffle partitions.
 

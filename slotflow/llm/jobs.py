@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotflow.llm.bpe import Tokenizer
 from slotflow.llm.frames import read_corpus, utf8
 from slotflow.llm.language import fit_language_model
+from slotflow.llm.licenses import scan_licenses
 from slotflow.llm.mixing import count_words, mix_sources, prose_weight, repeating_weights
 from slotflow.llm.near_duplicates import near_duplicate_classes
 from slotflow.llm.pii import find_pii, fit_pii_model
@@ -117,3 +118,8 @@ def repeated_substrings(spark: SparkSession, source_dir: str) -> DataFrame:
         *("doc_id", "n_bytes", "n_bytes - length(kept) AS n_removed"),
         *("CAST(size(removed) AS long) AS n_spans", "sha2(kept, 256) AS kept_sha256"),
     )
+
+
+def license_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, where it mentions a license and which ones, by exact phrases and by templates of notices."""
+    return scan_licenses(read_corpus(spark, source_dir))
