@@ -33,6 +33,7 @@ class ClubConfig:
         lookback_months: How many months before the current one a reload of booking events replaces.
         hold_marks_at_as_of: Let an incremental load of court statistics resume no later than the last run's as-of
             day. Otherwise one advance booking marks its venue as loaded up to the day of play.
+        compact_to_bytes: After each incremental load, merge the files of finished months to about this size.
         strict_parsing: Fail on a raw value that cannot be read, instead of setting it aside.
     """
 
@@ -50,6 +51,7 @@ class ClubConfig:
     lookback_days: int = 0
     lookback_months: int = 3
     hold_marks_at_as_of: bool = False
+    compact_to_bytes: int | None = None
     strict_parsing: bool = False
 
     def __post_init__(self) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,6 +96,11 @@ def check_dst_duplicates(rows: DataFrame, keys: Sequence[str], timestamp: str) -
     return findings.select(*keys, timestamp, "row_count", issue.alias("issue_type"))
 
 
+def count_where(rows: DataFrame, conditions: Sequence[Column]) -> list[int]:
+    """How many rows meet each of the conditions, in one scan."""
+    return list(rows.agg(*map(F.count_if, conditions)).first()) if conditions else []
+
+
 def compare_tables(a: DataFrame, b: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Count the rows ``in_both``, ``only_in_a`` and ``only_in_b``. Null equals null, and repeats count."""
     sides = a.selectExpr("*", "1 AS _a", "0 AS _b").unionByName(b.selectExpr("*", "0 AS _a", "1 AS _b"))

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from slotflow.functions.dates import local_timestamp, seconds_between
 from slotflow.functions.keys import surrogate_key
 from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import drop_known_keys, enrich_lookup, splittable
+from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, splittable
 from slotflow.operators.ordering import with_next, with_previous
-from slotflow.sources.folders import materialized
+from slotflow.operators.sightings import Sightings
+from slotflow.sources.folders import Folder, materialized
 from slotflow.sources.tables import Partitioning, StoredTable
 
 # How a stored history is partitioned. Loads that come in order only add to the closed versions.
 BY_VALIDITY = Partitioning("validity", "IF(valid_to IS NULL, 'open', 'closed')")
 
+_REPLAYED_NOTE = "last_delivery_replayed.txt"
+
 
 def versions(states: DataFrame, key: str, tracked: Sequence[str], seen_at: str) -> DataFrame:
     """The history that follows from observed states, at most one per key and ``seen_at``.
@@ -35,29 +38,36 @@ def versions(states: DataFrame, key: str, tracked: Sequence[str], seen_at: str)
 
 
 def snapshot_scd2(
-    table: StoredTable,
-    observed: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    seen_at: str,
-    resolve: Callable[[DataFrame], DataFrame],
+    table: StoredTable, sightings: Sightings, tracked: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Bring a history, stored ``BY_VALIDITY``, in line with observed rows, whether those are new, late or repeated.
+    """Bring a history, stored ``BY_VALIDITY``, in line with its sightings, whether the new ones are in order or late.
 
-    Each stored version counts as an observation too, so the rows need not reach back to the start. ``resolve`` picks
-    one row per key and ``seen_at``. Only the versions that differ are written, and closing and opening share one load,
-    so a stop cannot leave a key with two open versions.
+    Only the keys of the new deliveries are replayed, and only from the earliest of those on. ``resolve`` picks one row
+    per key and load. Only the versions that differ are written, and closing and opening share one load, so a stop
+    cannot leave a key with two open versions.
     """
-    history = versions(resolve(observed), key, tracked, seen_at)
+    key, seen_at, folder = sightings.key, sightings.seen_at, Folder(table.spark, table.work_dir)
+    replayed = int(folder.read(_REPLAYED_NOTE)) if folder.has(_REPLAYED_NOTE) else -1
     if not table.exists:
-        table.append(history)
-        return
-    table.require_fit(history.schema)
-    stored = table.read()
-    openings = stored.withColumnRenamed("valid_from", seen_at).select(*observed.columns)
-    with materialized(versions(resolve(observed.union(openings)), key, tracked, seen_at)) as history:
-        added, outdated = (drop_known_keys(*pair, stored.columns) for pair in ((history, stored), (stored, history)))
-        load_delete_insert(table, added, [key, "valid_from"], restated=outdated)
+        table.append(versions(resolve(sightings.everything()), key, tracked, seen_at))
+    elif replayed < sightings.last_number:
+        since, keys, observed = sightings.disturbed_after(replayed)
+        reaching = table.read().where(F.isnull("valid_to") | (F.col("valid_to") >= local_timestamp(since)))
+        stored = keep_known_keys(reaching, keys, [key])
+        # A stored version is a sighting too, and the one that was valid then stands for all before it.
+        openings = stored.withColumnRenamed("valid_from", seen_at).select(*observed.columns)
+        with materialized(versions(resolve(observed.union(openings)), key, tracked, seen_at)) as history:
+            added, gone = (drop_known_keys(*pair, stored.columns) for pair in ((history, stored), (stored, history)))
+            load_delete_insert(table, added, [key, "valid_from"], restated=gone)
+    folder.write(_REPLAYED_NOTE, str(sightings.last_number))
+
+
+def with_last_seen(history: DataFrame, sightings: Sightings) -> DataFrame:
+    """Add ``last_seen_at``: the latest load that held the key while the version was valid."""
+    key, seen_at = sightings.key, sightings.seen_at
+    seen = join_as_of(sightings.everything().select(key, seen_at), history, key, seen_at, ["valid_from"])
+    latest = seen.groupBy(key, "valid_from").agg(F.max(seen_at).alias("last_seen_at"))
+    return history.join(latest, [key, "valid_from"], "left")
 
 
 def snapshot_as_of(history: DataFrame, instants: Sequence[datetime]) -> DataFrame:

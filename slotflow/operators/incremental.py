@@ -1,17 +1,14 @@
-"""Ways of bringing a partitioned table up to date without rebuilding it.
+"""Ways of bringing a stored table up to date without rebuilding it.
 
-A load rewrites only the partitions in which it replaces rows, and returns the partitions that it gave rows. One that
-is stopped has either changed nothing or is finished by the next, so it can simply be run again.
+A load rewrites only the files in which it replaces rows, and returns the files that it added. One that is stopped has
+either changed nothing or is finished by the next, so it can simply be run again.
 """
 
 import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import cached_property, reduce
-from itertools import groupby
-from operator import and_, itemgetter, or_
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +18,6 @@ from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_
 from slotflow.sources.folders import Folder
 from slotflow.sources.tables import Parquet, StoredTable
 
-# How much a scan's filter spells out. Beyond these it lets more rows through, which the marks then cut as usual.
-_MOST_BOUNDS = 64
-_MOST_LISTED_GROUPS = 1000
-
 _MARKS_NOTE = "marks.json"
 
 
@@ -40,12 +33,16 @@ class Marks:
 
     Args:
         held_at: Let no mark be later than this day, so that a row dated far ahead does not hide the days before it.
+
+    Attributes:
+        restate: Whether any stored row can lie above the marks.
     """
 
     def __init__(
         self, table: StoredTable, group: str, cursor: str, lookback_days: int = 0, held_at: date | None = None
     ) -> None:
         self.table, self.group, self.cursor = table, group, cursor
+        self.restate = bool(lookback_days or held_at)
         self._folder = Folder(table.spark, table.work_dir)
         self._note = json.loads(self._folder.read(_MARKS_NOTE)) if self._folder.has(_MARKS_NOTE) else {"copy": 1}
         self._newest = self._marks = None
@@ -57,25 +54,31 @@ class Marks:
             newest = F.least(cursor, F.lit(held_at)) if held_at else F.col(cursor)
             self._marks = self._newest.select(group, (newest - F.expr(f"INTERVAL {lookback_days} DAYS")).alias("_mark"))
 
-    def advance(self, partitions: Iterable[str] | None) -> None:
-        """Keep the marks that result from a load into these partitions.
+    def advance(self, files: Iterable[str] | None) -> None:
+        """Keep the marks that result from a load that added these files.
 
         Two folders take turns, so the new marks are written straight from the old, and count only once they are whole.
         """
-        rows = self.table.read(partitions).select(self.group, self.cursor)
-        rows = rows if self._newest is None else rows.union(self._newest)
+        if self._newest is None:
+            rows = self.table.read()
+        else:
+            rows = self.table.stored.read_files(files).select(self.group, self.cursor).union(self._newest)
         newest = rows.groupBy(self.group).agg(F.max(self.cursor).alias(self.cursor))
         note = {"load": self.table.last_load, "copy": 1 - self._note["copy"], "schema": newest.schema.jsonValue()}
         newest.write.parquet(self._path(note), "overwrite")
         self._folder.write(_MARKS_NOTE, json.dumps(note))
         self._open(note)
 
-    def newer(self, rows: DataFrame) -> DataFrame:
-        """The rows strictly above their group's mark. A group with nothing stored keeps all its rows."""
+    def newer(self, rows: DataFrame, keep_mark: str | None = None) -> DataFrame:
+        """The rows strictly above their group's mark. A group with nothing stored keeps all its rows.
+
+        If the table exists, the mark can be kept as a column.
+        """
         if self._marks is None:
             return rows
         marked = enrich_lookup(rows, self._marks, [self.group], ["_mark"])
-        return splittable(marked.where(f"_mark IS NULL OR `{self.cursor}` > _mark").select(*rows.columns))
+        columns = [*rows.columns, *([F.col("_mark").alias(keep_mark)] if keep_mark else [])]
+        return splittable(marked.where(f"_mark IS NULL OR `{self.cursor}` > _mark").select(*columns))
 
     def first_new_days(self, rows: DataFrame, name: str) -> DataFrame:
         """The marked groups and those of the rows, each with the day after its mark, or null if it has none."""
@@ -84,23 +87,6 @@ class Marks:
             groups = groups.union(self._marks.select(self.group, F.date_add("_mark", 1)))
         return groups.groupBy(self.group).agg(F.max(name).alias(name))
 
-    def bound(self, source: DataFrame, is_from: Callable[[date], Column]) -> DataFrame:
-        """Cut a source's past off with a filter that reaches its scan and keeps all that ``newer`` would.
-
-        ``is_from`` says whether a row is dated on or after a day. The groups that lag most get days of their own, so
-        that they do not hold back the rest, and only the groups without a mark are read in full.
-        """
-        if self._marks is None or len(unmarked := self._unmarked(source)) > _MOST_LISTED_GROUPS:
-            return source
-        group, (days, _) = F.col(self.group), self._outline
-        if not days:
-            return source
-        *lagging, (common_day, _) = ((day, [row[1] for row in rows]) for day, rows in groupby(days, itemgetter(0)))
-        wanted = [is_from(common_day), *(group.isin(groups) & is_from(day) for day, groups in lagging)]
-        if unmarked:
-            wanted += [group.isNull(), group.isin([value for value in unmarked if value is not None])]
-        return source.where(reduce(or_, wanted))
-
     def _path(self, note: dict) -> str:
         return f"{self._folder.path}/marks-{note['copy']}"
 
@@ -108,24 +94,6 @@ class Marks:
         self._note = note
         self._newest = self.table.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self._path(note))
 
-    @cached_property
-    def _outline(self) -> tuple[list[Row], list[int]]:
-        """The earliest days with their groups, and where the first runs of marked numbers start and end. One query."""
-        marked = self._marks.dropna()
-        days = marked.select(F.to_date("_mark").alias("day"), self.group).sort("day").limit(_MOST_BOUNDS)
-        steps = marked.selectExpr(f"explode(array(`{self.group}`, try_add(`{self.group}`, 1))) AS edge")
-        edges = steps.dropna().groupBy("edge").count().where("count = 1").sort("edge").limit(_MOST_BOUNDS)
-        rows = days.union(edges.select(F.lit(None), "edge")).collect()
-        return sorted(row for row in rows if row.day), sorted(edge for day, edge in rows if not day)
-
-    def _unmarked(self, source: DataFrame) -> list:
-        """Some groups of the source that have no mark. Its scan reads one column and skips runs of marked numbers."""
-        marked = self._marks.dropna().select(self.group)
-        group, (_, edges) = F.col(self.group), self._outline
-        outside = ((group < first) | (group >= end) for first, end in zip(edges[::2], edges[1::2], strict=False))
-        others = source.where(group.isNull() | reduce(and_, outside, F.lit(True))).select(group).distinct()
-        return [value for (value,) in drop_known_keys(others, marked, [self.group]).take(_MOST_LISTED_GROUPS + 1)]
-
 
 def load_append(
     table: StoredTable, source: DataFrame, marks: Marks, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -148,8 +116,10 @@ def load_delete_insert(
     """
     inserted = table.stage(batch)
     if restated is None:
-        return _swap_rows(table, inserted, inserted.read(), inserted.partitions, keys)
-    return _swap_rows(table, inserted, restated, table.partitions_of(restated), keys)
+        return _swap_rows(table, inserted, inserted.read(), keys, _near(table, inserted, keys))
+    partitions = table.partitions_of(restated) if table.partition_by else None
+    suspects = table.read(partitions) if table.exists and partitions != [] else None
+    return _swap_rows(table, inserted, restated, keys, suspects)
 
 
 def load_merge(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -160,21 +130,31 @@ def load_merge(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> lis
     inserted = table.stage(batch)
     rows = inserted.read()
     if repeated := check_unique_combination(rows, keys).first():
+        inserted.discard()
         raise DuplicateKeyError(f"batch for {table.path} holds a key more than once: {repeated.asDict()}")
-    return _swap_rows(table, inserted, rows, inserted.partitions, keys)
+    return _swap_rows(table, inserted, rows, keys, _near(table, inserted, keys))
+
+
+def _near(table: StoredTable, load: Parquet, keys: Sequence[str]) -> DataFrame | None:
+    """The stored rows, if any, that can share a key with a load. Files are sorted, so their footers rule most out."""
+    partitions = set(load.partitions).intersection(table.partitions) if table.partition_by else None
+    if not table.exists or partitions == set():
+        return None
+    rows = table.read(partitions)
+    for name, *ends in load.extents:
+        if name in keys:
+            least, greatest = (F.lit(end).cast(rows.schema[name].dataType) for end in ends)
+            rows = rows.where(F.col(name).between(least, greatest) | F.isnull(name))
+    return rows
 
 
 def _swap_rows(
-    table: StoredTable, inserted: Parquet, deleted: DataFrame, touched: Sequence[str], keys: Sequence[str]
+    table: StoredTable, inserted: Parquet, deleted: DataFrame, keys: Sequence[str], suspects: DataFrame | None
 ) -> list[str]:
-    """Rewrite only the touched partitions that hold a deleted key; the others are just added to."""
-    if not table.partition_by:
-        raise ValueError(f"{table.path} has no partitions, so it can only be added to or replaced whole")
-    rewritten = set(touched) & set(table.partitions)
-    if rewritten:
-        rewritten = table.partitions_of(keep_known_keys(table.read(rewritten, labelled=True), deleted, keys))
-    kept = [table.stage(drop_known_keys(table.read(rewritten, labelled=True), deleted, keys))] if rewritten else []
-    return table.commit(inserted, *kept, replacing=rewritten)
+    """Find the files that hold a deleted key from their key columns, and write their other rows again, once."""
+    files = [] if suspects is None else table.files_of(keep_known_keys(suspects, deleted, keys))
+    kept = [table.stage(drop_known_keys(table.stored.read_files(files, True), deleted, keys))] if files else []
+    return table.commit(inserted, *kept, files=files)
 
 
 def months_to_reload(table: StoredTable, begin: date, lookback_months: int, as_of: date) -> tuple[date, date]:

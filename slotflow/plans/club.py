@@ -1,5 +1,6 @@
 """Every relation of one club by name, as a lazy DataFrame."""
 
+import copy
 from collections.abc import Mapping
 from datetime import date
 
@@ -13,7 +14,9 @@ from slotflow.sources.schemas import SOURCES
 
 
 class Club:
-    """``club["fct_lessons"]`` is the plan of that relation over the raw sources in a folder. Nothing runs.
+    """``club["fct_lessons"]`` is the plan of that relation over the raw sources in a folder.
+
+    Nothing runs but the check of those sources' columns.
 
     Args:
         loaded_through: See only what had landed by the end of that day.
@@ -25,6 +28,8 @@ class Club:
         self.spark, self.source_dir, self.config, self.loaded_through = spark, source_dir, config, loaded_through
         self._given: dict[str, DataFrame] = {}
         self._planned: dict[str, DataFrame] = {}
+        # Shared with the clubs made from this one, so that the files of a source are checked once.
+        self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
@@ -35,13 +40,19 @@ class Club:
 
     def using(self, relations: Mapping[str, DataFrame]) -> "Club":
         """A club that takes these relations as given, typically stored ones, and derives the rest from them."""
-        club = Club(self.spark, self.source_dir, self.config, self.loaded_through)
+        club = copy.copy(self)
         club._given = {**self._given, **relations}
         # Copied first, because other threads of a build may be adding plans.
         planned = self._planned.copy()
         club._planned = {name: plan for name, plan in planned.items() if upstream(name).isdisjoint(relations)}
         return club
 
+    def sources_only(self) -> "Club":
+        """A club with the same sources, given or not, that derives everything else again."""
+        club = copy.copy(self)
+        club._given, club._planned = {name: rows for name, rows in self._given.items() if name in SOURCES}, {}
+        return club
+
     def dated_from(self, source: str, day: date) -> "Club":
         """A club that scans only the raw bookings, or the raw weather, dated ``day`` or later."""
         return self.using({source: self[source].where(is_dated_from(source, day))})
@@ -51,7 +62,9 @@ class Club:
 
     def _plan(self, name: str) -> DataFrame:
         if name in SOURCES:
-            return scan_source(self.spark, self.source_dir, name, self.loaded_through)
+            if name not in self._scans:
+                self._scans[name] = scan_source(self.spark, self.source_dir, name, self.loaded_through)
+            return self._scans[name]
         model = MODELS[name]
         inputs = [self[parent] for parent in model.inputs] or [self.spark]
         rows = model.build(*inputs, **model.settings(self.config))

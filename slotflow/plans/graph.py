@@ -50,6 +50,7 @@ QUARANTINE = {
     "unreadable_bookings": Model(staging.unreadable_bookings, ["staged_bookings"]),
     "lost_member_values": Model(staging.lost_member_values, ["club_members"]),
     "lost_weather_values": Model(staging.lost_weather_values, ["weather_data"]),
+    "rejected_dump_records": Model(raw.rejected_dump_records, ["export_files"]),
 }
 
 INTERMEDIATE = {
@@ -97,6 +98,14 @@ MODELS = {
     "fct_equipment_rentals": Model(activities.rentals, ["stg_equipment_rentals", "dim_products", "dim_members"]),
 }
 
+# Tables that are computed beside another published one, from the same inputs, but that have to agree with it.
+_AGREES_WITH = {
+    "bridge_member_reservations": "fct_reservations",
+    "fct_court_usage": "fct_reservations",
+    "fct_reservation_events": "fct_reservations",
+    "fct_hourly_weather_usage": "fct_weather",
+}
+
 
 @cache
 def upstream(name: str) -> frozenset[str]:
@@ -105,6 +114,12 @@ def upstream(name: str) -> frozenset[str]:
     return frozenset(inputs).union(*map(upstream, inputs))
 
 
+@cache
+def draws_on(name: str) -> frozenset[str]:
+    """``upstream``, and the published tables that ``name`` would contradict if only one of them were replaced."""
+    return upstream(name).union(_AGREES_WITH[table] for table in _AGREES_WITH.keys() & {name, *upstream(name)})
+
+
 def fingerprint(name: str, config: ClubConfig) -> str:
     """A digest of the code, settings and published schemas from the sources up to ``name``.
 

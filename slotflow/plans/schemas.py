@@ -75,7 +75,7 @@ PUBLISHED = {
         """daily_court_key string, venue_id bigint, court_number int, reservation_date date,
         booked_slots bigint, available_slots bigint, total_playable_slots bigint, booked_minutes bigint,
         available_minutes bigint, utilization_pct decimal(23,2)""",
-        by_month("reservation_date"),
+        by_month("reservation_date", "venue_id"),
         required=("court_number", "reservation_date"),
     ),
     "fct_weather": Published(
@@ -83,14 +83,14 @@ PUBLISHED = {
         """venue_id bigint, datetime timestamp_ntz, temperature double, thermal_sensation double,
         humidity double, precipitation double, snow double, wind_gust double, wind_speed double,
         solar_energy double, ideal_weather boolean""",
-        by_month("datetime"),
+        by_month("datetime", "venue_id"),
     ),
     "fct_hourly_weather_usage": Published(
         ("venue_id", "reservation_date", "start_hour", "court_number"),
         """venue_id bigint, reservation_date date, start_hour int, court_number int, booked_slots bigint,
         available_slots bigint, utilization_pct decimal(23,2), temperature double, precipitation double,
         wind_speed double, ideal_weather boolean""",
-        by_month("reservation_date"),
+        by_month("reservation_date", "venue_id"),
     ),
     "fct_reservation_events": Published(
         ("reservation_id",),
@@ -98,7 +98,7 @@ PUBLISHED = {
         end_time string, duration_in_mins bigint, day_of_week int, day_of_week_name string, start_hour int,
         member_id bigint, gender string, age_group int, city string, current_type_of_membership string,
         is_club_member boolean, is_knltb_member boolean""",
-        by_month("reservation_date"),
+        by_month("reservation_date", "venue_id"),
         required=("court_number", "reservation_date"),
     ),
     "fct_lessons": Published(

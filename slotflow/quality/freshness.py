@@ -1,5 +1,6 @@
 """How stale each raw source is."""
 
+from collections.abc import Collection
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from slotflow.functions.dates import (
     parse_local_timestamp,
     seconds_between,
 )
-from slotflow.operators.frames import stack
+from slotflow.operators.frames import literal_rows, stack
 from slotflow.plans.club import Club
 from slotflow.quality.suite import ERROR, PASS, WARN
 from slotflow.sources.folders import output_folder
@@ -32,14 +33,18 @@ _JUDGED_BY_CONTENT = {
 }
 
 
-def check_freshness(club: Club, instant: datetime | None = None) -> DataFrame:
-    """Each source's latest time, its age and its status at ``instant``, by default the end of the as-of day."""
+def check_freshness(club: Club, instant: datetime | None = None, unreadable: Collection[str] = ()) -> DataFrame:
+    """Each source's latest time, its age and its status at ``instant``, by default the end of the as-of day.
+
+    Sources that are known to be ``unreadable`` count as empty.
+    """
     instant = instant or datetime.combine(club.config.as_of + timedelta(days=1), time())
 
     def latest(source: str) -> DataFrame:
         parse, column = _JUDGED_BY_CONTENT.get(source, (F.col, "loaded_at"))
         latest_at = F.max(parse(column)).cast("timestamp_ntz")
-        return club[source].agg(F.lit(source).alias("source_name"), latest_at.alias("latest_at"))
+        rows = literal_rows(club.spark, [], SOURCES[source]) if source in unreadable else club[source]
+        return rows.agg(F.lit(source).alias("source_name"), latest_at.alias("latest_at"))
 
     age = F.col("age_seconds")
     worst = F.when(F.col("source_name").isin(*_JUDGED_BY_CONTENT), WARN).otherwise(ERROR)
@@ -51,8 +56,10 @@ def check_freshness(club: Club, instant: datetime | None = None) -> DataFrame:
     )
 
 
-def store_freshness(club: Club, target_dir: str, instant: datetime | None = None) -> DataFrame:
-    return publish_table(check_freshness(club, instant).coalesce(1), f"{target_dir}/source_freshness")
+def store_freshness(
+    club: Club, target_dir: str, instant: datetime | None = None, unreadable: Collection[str] = ()
+) -> DataFrame:
+    return publish_table(check_freshness(club, instant, unreadable).coalesce(1), f"{target_dir}/source_freshness")
 
 
 def source_freshness(

@@ -33,9 +33,12 @@ def key_profile(rows: DataFrame, key: Sequence[str], required: Sequence[str] = (
     ).first()
 
 
-def published_profile(rows: DataFrame, table: str) -> Row:
-    """The ``key_profile`` of a published table."""
-    return key_profile(rows, PUBLISHED[table].key, PUBLISHED[table].not_null)
+def published_profile(rows: DataFrame, table: str, nulls: Sequence[int] | None = None) -> Row:
+    """The ``key_profile`` of a published table. If its ``nulls`` were counted on writing it, only the key is read."""
+    key, required = PUBLISHED[table].key, PUBLISHED[table].not_null
+    if nulls is None:
+        return key_profile(rows, key, required)
+    return Row(**key_profile(rows, key).asDict() | {"nulls": dict(zip(required, nulls, strict=True))})
 
 
 def key_outcomes(table: str, profile: Row | None) -> list[Outcome]:

@@ -1,10 +1,10 @@
 """Running the data tests, and what their results mean for a build."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
@@ -40,11 +40,13 @@ class Outcome(NamedTuple):
 
 
 class DataTestError(RuntimeError):
-    """Error-level data tests failed in a strict run. ``skipped`` names the tables not built because of it."""
+    """Error-level data tests failed in a strict run, so some tables were ``rejected`` and others ``skipped``."""
 
-    def __init__(self, errors: Sequence[Outcome], skipped: Sequence[str] = ()) -> None:
-        super().__init__("; ".join(map(str, errors)) + (f"; not built: {', '.join(skipped)}" if skipped else ""))
-        self.errors, self.skipped = list(errors), list(skipped)
+    def __init__(self, errors: Sequence[Outcome], skipped: Sequence[str] = (), rejected: Sequence[str] = ()) -> None:
+        held_back = {"not published": rejected, "not built": skipped}
+        lists = (f"{fate}: {', '.join(tables)}" for fate, tables in held_back.items() if tables)
+        super().__init__("; ".join([*map(str, errors), *lists]))
+        self.errors, self.skipped, self.rejected = list(errors), list(skipped), list(rejected)
 
 
 def run_tests(club: Club, tests: Sequence[DataTest] = DATA_TESTS) -> list[Outcome]:
@@ -57,13 +59,24 @@ def run_tests(club: Club, tests: Sequence[DataTest] = DATA_TESTS) -> list[Outcom
     return list(chain.from_iterable(outcomes.values()))
 
 
-def count_failures(club: Club, tests: Sequence[DataTest]) -> list[Outcome]:
-    """Run tests of one relation as one query. All that judge single rows share one aggregate, and so one scan."""
-    fused = [
-        F.struct(F.lit(number).alias("test"), F.lit(target).alias("target"), F.count_if(is_failing).alias("count"))
+def row_conditions(tests: Sequence[DataTest], config: ClubConfig) -> dict[tuple[int, str], Column]:
+    """When a row fails, by number and target of the tests that judge single rows."""
+    return {
+        (number, target): is_failing
         for number, test in enumerate(tests)
         if test.conditions
-        for target, is_failing in zip(test.targets, test.conditions(club.config), strict=True)
+        for target, is_failing in zip(test.targets, test.conditions(config), strict=True)
+    }
+
+
+def count_failures(club: Club, tests: Sequence[DataTest], counted: Sequence[int] | None = None) -> list[Outcome]:
+    """Run tests of one relation as one query. All that judge single rows share one scan, unless already ``counted``."""
+    conditions = row_conditions(tests, club.config)
+    found = {} if counted is None else dict(zip(conditions, counted, strict=True))
+    fused = [
+        F.struct(F.lit(number).alias("test"), F.lit(target).alias("target"), F.count_if(is_failing).alias("count"))
+        for (number, target), is_failing in conditions.items()
+        if counted is None
     ]
     counts = [tested_rows(club, tests[0].table).select(F.inline(F.array(*fused)))] if fused else []
     failing = [
@@ -72,7 +85,7 @@ def count_failures(club: Club, tests: Sequence[DataTest]) -> list[Outcome]:
         if not test.conditions
     ]
     counts += [stack(failing).groupBy("test", "target").count()] if failing else []
-    found = {(number, target): count for number, target, count in stack(counts).collect()}
+    found |= {(number, target): count for number, target, count in (stack(counts).collect() if counts else ())}
     return [
         Outcome(test.table, test.check_name, target, test.severity, found.get((number, target), 0))
         for number, test in enumerate(tests)
@@ -89,10 +102,15 @@ def store_report(
     spark: SparkSession, target_dir: str, outcomes: Sequence[Outcome], name: str = QUALITY_REPORT
 ) -> DataFrame:
     """Store the outcomes. Tests that a partial build did not run keep their earlier result."""
-    table = StoredTable(spark, f"{target_dir}/{name}", _COLUMNS)
-    lines = {(row.check_name, row.target): tuple(row) for row in table.read().collect()} if table.exists else {}
-    lines |= {(o.check_name, o.target): (o.check_name, o.target, o.severity, o.failures, o.status) for o in outcomes}
-    return table.replace(literal_rows(spark, lines.values(), _COLUMNS).coalesce(1))
+    lines = [(o.check_name, o.target, o.severity, o.failures, o.status) for o in outcomes]
+    return update_report(StoredTable(spark, f"{target_dir}/{name}", _COLUMNS), lines, lambda line: line[:2])
+
+
+def update_report(table: StoredTable, lines: Sequence[tuple], subject: Callable[[tuple], object]) -> DataFrame:
+    """Replace what a small report says about the subjects of the new lines, and return it read back."""
+    renewed, stored = set(map(subject, lines)), table.read()
+    kept = [line for line in (stored.collect() if table.exists else ()) if subject(line) not in renewed]
+    return table.replace(literal_rows(table.spark, [*kept, *lines], stored.schema.toDDL()).coalesce(1))
 
 
 def has_errors(report: DataFrame) -> bool:

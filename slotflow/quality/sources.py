@@ -1,40 +1,47 @@
 """Testing the raw sources for their required values before anything is built on them."""
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotflow.operators.frames import literal_rows
 from slotflow.plans.club import Club
 from slotflow.quality.keys import NOT_NULL, UNIQUE, key_profile
-from slotflow.quality.report import DataTestError, Outcome, errors_in
+from slotflow.quality.report import DataTestError, Outcome, errors_in, update_report
 from slotflow.quality.suite import ERROR
 from slotflow.session import side_by_side
 from slotflow.sources.folders import output_folder
 from slotflow.sources.landing import LAYOUTS, delivered_rows
-from slotflow.sources.schemas import RAW_DUMPS
-from slotflow.sources.tables import publish_table
-
-# The columns without which a source's row cannot be told from any other.
-REQUIRED = {
-    "court_usage": ("startdatum", "banen"),
-    "club_members": ("clublidnummer",),
-    "weather_data": ("datetime",),
-    "coaches": ("coach_id",),
-    "tournaments": ("tournament_id",),
-    "products": ("product_id",),
-    "lessons": ("lesson_id",),
-    "tournament_entries": ("entry_id",),
-    "tournament_matches": ("match_id",),
-    "invoices": ("invoice_id",),
-    "invoice_line_items": ("line_item_id",),
-    "sales_transactions": ("transaction_id",),
-    "equipment_rentals": ("rental_id",),
-}
+from slotflow.sources.schemas import RAW_DUMPS, REQUIRED
+from slotflow.sources.tables import SchemaDriftError, StoredTable
+
+DECLARED_COLUMNS = "declared_columns"
 
 _COLUMNS = "check_name string, target string, row_count bigint, failures bigint, status string"
 
 
+def find_drifted_sources(club: Club, sources: Iterable[str]) -> dict[str, SchemaDriftError]:
+    """Those of the sources that cannot be read, because a file lacks a declared column or has retyped one."""
+
+    def refusal(source: str) -> SchemaDriftError | None:
+        try:
+            club[source]
+        except SchemaDriftError as error:
+            return error
+        return None
+
+    return {source: error for source, error in side_by_side(club.spark, refusal, sources).items() if error}
+
+
+def drift_outcomes(drifted: Mapping[str, SchemaDriftError]) -> dict[Outcome, None]:
+    """A failed test for each file to blame, which counts its faulty columns. It saw no rows."""
+    return dict.fromkeys(
+        Outcome(source, DECLARED_COLUMNS, f"{source}: {file}", ERROR, len(drift))
+        for source, error in drifted.items()
+        for file, drift in error.places.items()
+    )
+
+
 def run_source_tests(club: Club, sources: Iterable[str]) -> dict[Outcome, int]:
     """The outcome of each test of the sources, with the rows that it saw. Only the dumps' ids must be unique here."""
 
@@ -50,9 +57,11 @@ def run_source_tests(club: Club, sources: Iterable[str]) -> dict[Outcome, int]:
     return outcomes
 
 
-def store_source_report(spark: SparkSession, target_dir: str, outcomes: dict[Outcome, int]) -> DataFrame:
-    lines = ((test.check_name, test.target, rows, test.failures, test.status) for test, rows in outcomes.items())
-    return publish_table(literal_rows(spark, lines, _COLUMNS).coalesce(1), f"{target_dir}/source_report")
+def store_source_report(spark: SparkSession, target_dir: str, outcomes: Mapping[Outcome, int | None]) -> DataFrame:
+    """Store the outcomes. Sources that a partial build did not read keep their earlier results."""
+    lines = [(test.check_name, test.target, rows, test.failures, test.status) for test, rows in outcomes.items()]
+    table = StoredTable(spark, f"{target_dir}/source_report", _COLUMNS)
+    return update_report(table, lines, lambda line: re.match(r"\w+", line[1])[0])
 
 
 def check_raw_sources(

@@ -7,6 +7,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 _CONCURRENT_QUERIES = 6
@@ -42,7 +43,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Name], Result], names: Iterable[Name]) -> dict[Name, Result]:
     """Run a Spark action for each name, several at once, so that small ones fill the cores that others leave idle.
 
     All run to their end before the first error is raised. They keep the caller's job group and tags, so

@@ -2,11 +2,12 @@
 
 Spark's CSV source takes one header for a whole folder, so it would misread layouts that differ in columns or
 order. Here a file is one row holding its bytes. It is split and matched to the declared columns by its own
-header, in the task that scans it and without a shuffle. CSV stays in the JVM; only workbooks go to Python.
+header, in the task that scans it and without a shuffle. CSV stays in the JVM; only workbooks go to Python, which
+hands them back in parts of bounded size.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,9 +17,10 @@ from pyspark.sql.types import DoubleType, StructField
 
 from slotflow.functions.numbers import parse_float
 from slotflow.functions.text import sanitize_headers
-from slotflow.operators.frames import literal_rows, parse_schema, stack, with_costly_columns
+from slotflow.operators.frames import parse_schema, stack, with_costly_columns
 from slotflow.sources import workbook
-from slotflow.sources.folders import Folder
+from slotflow.sources.folders import without_wildcards
+from slotflow.sources.listing import list_files
 
 cloudpickle.register_pickle_by_value(workbook)
 
@@ -27,10 +29,13 @@ LOADED = "loaded"
 WRONG_FIELD_COUNT = "field count differs from header"
 UNCLOSED_QUOTE = "quote never closes"
 NOT_UTF8 = "record is not UTF-8"
+TOO_LARGE = "record is too large for a row"
 UNREADABLE = "unreadable"
+LACKS_COLUMN = "header lacks a required column"
 SKIPPED = "skipped"
 NO_RECORDS = "no records"
-REJECTED = (WRONG_FIELD_COUNT, UNCLOSED_QUOTE, NOT_UTF8)
+REJECTED = (WRONG_FIELD_COUNT, UNCLOSED_QUOTE, NOT_UTF8, TOO_LARGE)
+BAD_FILE = (UNREADABLE, LACKS_COLUMN)
 
 # What stands between the quotes of a CSV field. Possessive, so that long fields cannot overflow the stack.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -47,13 +52,21 @@ class ExportLayout:
         null_tokens: Values that mean null.
         personal_headers: Exact headers whose values must not reach any output.
         has_workbooks: Whether paths ending in ``.xlsx``, in any case, occur.
+        spells_out_dates: Whether a workbook's numbers that are shown as dates or times are read as those.
+        required: Columns without which a file is not loaded at all.
     """
 
-    columns: str
+    columns: str = ""
     separator: str = ","
     null_tokens: tuple[str, ...] = ("", "NA")
     personal_headers: tuple[str, ...] = ()
     has_workbooks: bool = False
+    spells_out_dates: bool = True
+    required: tuple[str, ...] = ()
+
+    @property
+    def fields(self) -> list[StructField]:
+        return parse_schema(self.columns).fields if self.columns else []
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,21 +76,15 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``is_skipped``, unread, if it ends neither ``.csv`` nor ``.xlsx``, or if its name or a folder's begins with an
     underscore or a dot, as those of unfinished uploads do.
     """
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    is_export = F.col("file_path").rlike(r"(?i)\.(csv|xlsx)\z")
-    exports = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=_EXPORT_NAMES)
-    read = exports.where("length > 0").selectExpr(
-        "path AS file_path",
-        "try_cast(regexp_extract(path, '/venue=([0-9]+)/') AS bigint) AS venue_id",
-        "cast(modificationTime AS timestamp_ntz) AS loaded_at",
-        "content",
-        "false AS is_skipped",
+    options = {"recursiveFileLookup": True, "pathGlobFilter": _EXPORT_NAMES}
+    exports = spark.read.load(without_wildcards(folder), "binaryFile", **options).where("length > 0")
+    read = exports.selectExpr(
+        "path AS file_path", "cast(modificationTime AS timestamp_ntz) AS loaded_at", "content", "false AS is_skipped"
     )
-    # Spark lists files of no bytes, but gives no row for them.
-    names = [(unquote(uri).replace(":///", ":/", 1), False) for uri in files.inputFiles()]
-    names += [(path, True) for path in Folder(spark, folder).hidden_files()]
-    unread = literal_rows(spark, names, "file_path string, is_hidden boolean").join(read, "file_path", "left_anti")
-    return stack([read, unread.select("file_path", (F.col("is_hidden") | ~is_export).alias("is_skipped"))])
+    is_skipped = F.col("is_hidden") | ~F.col("file_path").rlike(r"(?i)\.(csv|xlsx)\z")
+    unread = list_files(spark, folder).join(read, "file_path", "left_anti")
+    files = stack([read, unread.select("file_path", is_skipped.alias("is_skipped"))])
+    return files.withColumn("venue_id", F.regexp_extract("file_path", "/venue=([0-9]+)/", 1).try_cast("bigint"))
 
 
 def split_csv(content: Column, separator: str) -> Column:
@@ -91,8 +98,7 @@ def split_records(text: Column, separator: str) -> Column:
     Quoted fields may hold separators, doubled quotes and line breaks. A quote that never closes takes in the rest of
     the text, and its record is marked by a last field that is null.
     """
-    mark = _escaped(separator)
-    field = rf'(?:"{_QUOTED_TEXT}"?)?+[^{mark}\r\n]*+'
+    mark, field = _escaped(separator), _field(separator)
 
     def without_quotes(value: Column) -> Column:
         inside, after = (F.regexp_extract(value, f'^"({_QUOTED_TEXT})"?((?s).*)', group) for group in (1, 2))
@@ -114,89 +120,137 @@ def ends_inside_quotes(text: Column, separator: str) -> Column:
     return text.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{ends}]*+[{ends}])*+"{_QUOTED_TEXT}\z')
 
 
-def _escaped(separator: str) -> str:
-    return separator if separator.isalnum() else f"\\{separator}"
+def count_separators(text: Column, separator: str) -> Column:
+    """How many separators stand outside quotes in CSV text that begins with a field."""
+    return F.regexp_count(F.concat(F.lit(separator), text), F.lit(_escaped(separator) + _field(separator))) - 1
 
 
-def split_workbook(content: Column) -> Column:
-    """A workbook's first sheet as an array of records; null if the bytes are null or no workbook."""
+def _field(separator: str) -> str:
+    return rf'(?:"{_QUOTED_TEXT}"?)?+[^{_escaped(separator)}\r\n]*+'
 
-    @F.arrow_udf("array<array<string>>")
-    def first_sheets(books: pa.Array) -> pa.Array:
-        sheets = [workbook.first_sheet(book.as_py()) if book.is_valid else None for book in books]
-        return pa.array(sheets, pa.list_(pa.list_(pa.string())))
 
-    return first_sheets(content)
+def _escaped(separator: str) -> str:
+    return separator if separator.isalnum() else f"\\{separator}"
 
 
-def decode_exports(files: DataFrame, layout: ExportLayout) -> DataFrame:
+def decode_exports(files: DataFrame, layout: ExportLayout, into: str | None = None) -> DataFrame:
     """One row per data record, and one for each file that has none.
 
     Keeps the file's columns other than ``content``, and adds ``outcome``, ``record_number``, the declared
     columns, ``dropped_columns`` (the personal headers that the file had) and ``rejected_fields``. The fields
-    of a misaligned record cannot be told apart, so a layout with personal headers never gives them out.
+    of a misaligned record cannot be told apart, so a layout with personal headers never gives them out. Declared
+    columns whose names could clash with these can be put ``into`` a struct.
     """
-    header = F.get("_records", 0)
-    described = with_costly_columns(_split_files(files, layout), {"_names": _column_names(header, layout)})
-    records = _matched(described, header, F.isnull("_records"), layout).selectExpr(
-        "*", "posexplode_outer(IF(_unreadable, NULL, slice(_records, 2, array_size(_records)))) AS (_index, _fields)"
-    )
-    return _decoded(records, [name for name in files.columns if name != "content"], layout)
+    values = [F.struct(*_declared_values(layout)).alias(into)] if into else _declared_values(layout)
+    return _records_of(files, layout).select(*_own_columns(files), *_bookkeeping(layout), *values)
+
+
+def decode_cells(files: DataFrame, layout: ExportLayout) -> DataFrame:
+    """``decode_exports`` without declared columns: the ``cells`` of each row, by every name in its file's header.
+
+    A cell has a ``name`` and a ``text``, which is null unless the record is loaded. Personal and nameless columns have
+    none, and of two columns that end up with one name the first counts.
+    """
+
+    def cell(name: Column, place: Column) -> Column:
+        text = F.when(F.col("outcome") == LOADED, _unless_null_token(F.get("_fields", place), layout))
+        return F.struct(name.alias("name"), text.alias("text"))
+
+    cells = F.filter(F.transform("_first_names", cell), lambda named: named["name"] != "")
+    return _records_of(files, layout).select(*_own_columns(files), *_bookkeeping(layout), cells.alias("cells"))
 
 
 def decode_records(records: DataFrame, header: list[str] | None, layout: ExportLayout) -> DataFrame:
-    """``decode_exports`` for one file, given its header, if readable, and the ``fields`` of its data records.
+    """``decode_exports`` for one file, given its header, if readable, and its records.
 
-    Null fields stand for a record that is not UTF-8. One more row, without a record, stands for the file.
+    Each has a ``record_number``, and its ``fields`` or else a ``fault``. A row with neither stands for the file.
     """
     text = F.lit(header).cast("array<string>")
     named = records.sparkSession.range(1).select(_column_names(text, layout).alias("_names"))
-    file = _matched(named, text, text.isNull(), layout).withColumn("_index", F.lit(None).cast("int"))
+    file = _matched(named, text, text.isNull(), layout).select("_places", "_width", "_file_fault", "dropped_columns")
     facts = {name: F.lit(value).cast(file.schema[name].dataType) for name, value in file.first().asDict().items()}
-    decoded = _decoded(records.withColumns(facts).withColumnRenamed("fields", "_fields"), [], layout)
-    itself = _decoded(file.withColumn("_fields", F.lit(None).cast("array<string>")), [], layout)
-    return decoded.replace(NO_RECORDS, NOT_UTF8, "outcome").union(itself)
+    described = records.withColumns(facts).withColumnsRenamed({"fields": "_fields"})
+    judged = _judged(described.withColumn("_file_fault", F.coalesce("_file_fault", "fault")), layout)
+    own = [name for name in records.columns if name not in ("fields", "fault", "record_number")]
+    return judged.select(*own, *_bookkeeping(layout), *_declared_values(layout))
+
+
+def _own_columns(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name != "content"]
+
+
+def _records_of(files: DataFrame, layout: ExportLayout) -> DataFrame:
+    header = F.get("_records", 0)
+    described = with_costly_columns(_split_files(files, layout), {"_names": _column_names(header, layout)})
+    data = "IF(_file_fault IS NULL, slice(_records, 2, array_size(_records)), NULL)"
+    records = _matched(described, header, F.isnull("_records"), layout).selectExpr(
+        "*", f"posexplode_outer({data}) AS (_index, _fields)"
+    )
+    return _judged(records.withColumn("record_number", F.expr("_records_before + _index + 1")), layout)
 
 
 def _split_files(files: DataFrame, layout: ExportLayout) -> DataFrame:
-    """Each file with its ``_records``. Only workbooks pass through Python."""
-    content = F.when(F.length("content") > 0, F.col("content"))
+    """The ``_records`` of each file, header first, or of each part of a workbook, with the ``_records_before`` it."""
+    split = split_csv(F.when(F.length("content") > 0, F.col("content")), layout.separator)
+    as_text = (*_own_columns(files), F.lit(0).alias("_records_before"), split.alias("_records"))
     if not layout.has_workbooks:
-        return files.withColumn("_records", split_csv(content, layout.separator))
+        return files.select(*as_text)
     is_workbook = F.lower("file_path").endswith(".xlsx").eqNullSafe(True)
-    texts = files.where(~is_workbook).withColumn("_records", split_csv(content, layout.separator))
-    return texts.union(files.where(is_workbook).withColumn("_records", split_workbook(content)))
+    texts, spells_out_dates = files.where(~is_workbook).select(*as_text), layout.spells_out_dates
+
+    def split_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for books in batches:
+            contents = (book.as_py() or b"" for book in books["content"])
+            for parts in workbook.in_batches(contents, spells_out_dates):
+                book, before, records = zip(*parts, strict=True)
+                own = books.drop_columns("content").take(pa.array(book))
+                own = own.append_column("_records_before", pa.array(before, pa.int32()))
+                yield own.append_column("_records", pa.array(records, pa.list_(pa.list_(pa.string()))))
+
+    return texts.union(files.where(is_workbook).mapInArrow(split_workbooks, texts.schema.toNullable()))
 
 
 def _matched(files: DataFrame, header: Column, is_unreadable: Column, layout: ExportLayout) -> DataFrame:
-    """Add, in ``_places``, where the ``_names`` of a file's header put each declared column."""
-    declared = F.lit(parse_schema(layout.columns).names)
+    """Add any ``_file_fault`` and, in ``_places``, where the ``_names`` of the header put each declared column."""
+    declared, required = (
+        F.expr(f"cast(array({', '.join(map(repr, names))}) AS array<string>)")
+        for names in ([field.name for field in layout.fields], layout.required)
+    )
+    fault = (
+        F.when(F.col("is_skipped") if "is_skipped" in files.columns else F.lit(False), SKIPPED)
+        .when(is_unreadable | F.exists(header, F.isnull), UNREADABLE)
+        .when(F.size(F.array_except(required, F.coalesce("_names", F.array()))) > 0, LACKS_COLUMN)
+    )
     return files.withColumns(
         {
             "_places": F.transform(declared, lambda name: F.array_position("_names", name).cast("int") - 1),
+            "_first_names": F.expr("transform(_names, (name, at) -> IF(array_position(_names, name) > at, name, ''))"),
             "_width": F.array_size("_names"),
-            "_unreadable": is_unreadable | F.exists(header, F.isnull).eqNullSafe(True),
+            "_file_fault": fault,
             "dropped_columns": F.filter(header, lambda text: text.isin(*layout.personal_headers)),
         }
     )
 
 
-def _decoded(records: DataFrame, kept: list[str], layout: ExportLayout) -> DataFrame:
+def _judged(records: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Add the ``outcome`` and, for a record that is loaded, the ``_texts`` of the declared columns."""
     outcome = f"""
-        CASE WHEN {"is_skipped" if "is_skipped" in kept else "false"} THEN '{SKIPPED}'
-        WHEN _unreadable THEN '{UNREADABLE}' WHEN _fields IS NULL THEN '{NO_RECORDS}'
+        CASE WHEN _file_fault IS NOT NULL THEN _file_fault WHEN _fields IS NULL THEN '{NO_RECORDS}'
         WHEN array_size(_fields) > 0 AND try_element_at(_fields, -1) IS NULL THEN '{UNCLOSED_QUOTE}'
         WHEN array_size(_fields) <> _width THEN '{WRONG_FIELD_COUNT}' ELSE '{LOADED}' END"""
     texts = F.transform("_places", lambda place: _unless_null_token(F.get("_fields", place), layout))
+    judged = records.withColumn("outcome", F.expr(outcome))
+    return judged.withColumn("_texts", F.when(F.col("outcome") == LOADED, texts))
+
+
+def _bookkeeping(layout: ExportLayout) -> list[Column | str]:
     keeps_fields = F.col("outcome").isin(*REJECTED) & F.lit(not layout.personal_headers)
-    return records.withColumns({"outcome": F.expr(outcome), "_texts": texts}).select(
-        *kept,
-        "outcome",
-        F.expr("_index + 1 AS record_number"),
-        "dropped_columns",
-        F.when(keeps_fields, F.array_compact("_fields")).alias("rejected_fields"),
-        *(_typed(F.get("_texts", place), field) for place, field in enumerate(parse_schema(layout.columns))),
-    )
+    rejected_fields = F.when(keeps_fields, F.array_compact("_fields")).alias("rejected_fields")
+    return ["outcome", "record_number", "dropped_columns", rejected_fields]
+
+
+def _declared_values(layout: ExportLayout) -> list[Column]:
+    return [_typed(F.get("_texts", place), field) for place, field in enumerate(layout.fields)]
 
 
 def _column_names(header: Column, layout: ExportLayout) -> Column:

@@ -1,13 +1,23 @@
 """Folders on the cluster's shared storage, reached through Hadoop so that any file system works."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What tells one version of a file from any other, as Spark's readers give it in ``_metadata``.
+FILE_IDENTITY = ("file_path", "file_size", "file_modification_time")
+
+_MOVING_THREADS = 16
+_MOVES_PER_THREAD = 32
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -64,6 +74,22 @@ def materialized(rows: DataFrame, session: SparkSession | None = None) -> Iterat
         copy.release()
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``FILE_IDENTITY`` of each file that Spark would read under a path. No file is opened."""
+    files = spark.read.load(without_wildcards(path), "binaryFile").select(*(f"_metadata.{c}" for c in FILE_IDENTITY))
+    return files.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def path_of(file_path: str) -> str:
+    """The path of a file, given the URL under which ``_metadata`` names it."""
+    return unquote(file_path)
+
+
+def without_wildcards(path: str) -> str:
+    """A path as a pattern that matches only itself, for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """The few file operations that Spark's readers and writers do not offer."""
 
@@ -73,22 +99,40 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    @property
+    def size(self) -> int:
+        """The bytes of a path that ``is_file``."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    @property
+    def full_path(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._path, name))
 
     def names(self) -> list[str]:
         """The folder's entries; none if it does not exist."""
-        return self._names(self._path) if self._files.exists(self._path) else []
-
-    def hidden_files(self) -> Iterator[str]:
-        """The paths that Spark passes over, as their name or a folder's begins with an underscore or a dot."""
-        pattern = ""
-        while len(self._files.globStatus(self._path_class(self._path, f"{pattern}*")) or ()):
-            for entry in self._files.globStatus(self._path_class(self._path, f"{pattern}[_.]*")):
-                files = self._files.listFiles(entry.getPath(), True)
-                while files.hasNext():
-                    yield files.next().getPath().toString()
-            pattern += "*/"
+        return self._names(self._files.listStatus(self._path)) if self._files.exists(self._path) else []
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths within the folder that match a pattern such as ``*/*.parquet``."""
+        found = self._files.globStatus(self._path_class(f"{without_wildcards(self.path)}/{pattern}"))
+        return [] if found is None else self._names(found, depth=pattern.count("/") + 1)
+
+    def walk(self) -> Iterator[str]:
+        """The full path of every file at any depth."""
+        files = self._files.listFiles(self._path, True)
+        while files.hasNext():
+            yield files.next().getPath().toString()
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._path, name))
@@ -112,28 +156,41 @@ class Folder:
         context = contexts.getFileContext(self._files.getUri(), self._files.getConf())
         context.rename(draft, self._path_class(self._path, name), options)
 
-    def move_into(self, target: str, leaving: Collection[str] = ()) -> None:
-        """Add this folder's entries, but for those named, to another. After a stop, calling it again moves the rest."""
+    def move_into(self, target: str, entries: Iterable[str] = ("",)) -> None:
+        """Move paths within this folder, by default all of it, to the same places within another.
+
+        A folder that the target lacks moves in one step. After a stop, calling this again moves the rest.
+        """
+
+        def renames(entry: str) -> Iterator[tuple]:
+            source, destination = (self._path_class(f"{root}/{entry}") for root in (self.path, target))
+            if not self._files.exists(destination):
+                yield source, destination
+            elif self._files.isDirectory(source):
+                for name in self._names(self._files.listStatus(source)):
+                    yield from renames(f"{entry}/{name}")
 
-        def move(source, destination, left: Collection[str]) -> None:
-            if left or self._files.exists(destination):
-                for name in set(self._names(source)).difference(left, ["_SUCCESS"]):
-                    move(self._path_class(source, name), self._path_class(destination, name), ())
-            elif not self._files.rename(source, destination):
-                raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+        def rename(moves: Iterable[tuple]) -> None:
+            for source, destination in moves:
+                if not (self._files.mkdirs(destination.getParent()) and self._files.rename(source, destination)):
+                    raise OSError(f"could not move {source.toString()} to {destination.toString()}")
 
-        if self._files.exists(self._path):
-            move(self._path, self._path_class(target), leaving)
+        present = [entry for entry in entries if self.has(entry or ".")]
+        first, *others = [*batched((move for entry in present for move in renames(entry)), _MOVES_PER_THREAD)] or [()]
+        with ThreadPoolExecutor(_MOVING_THREADS) as pool:
+            moving = pool.map(rename, others)
+            rename(first)
+            list(moving)
 
     def discard(self) -> None:
         """Remove a working folder. Only the code that has just made it, under a name of its own, may call this."""
         self._files.delete(self._path, True)
 
-    def _names(self, path) -> list[str]:
+    def _names(self, statuses, depth: int = 1) -> list[str]:
         """Joined in the JVM, since fetching thousands of entries one by one is slow."""
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
-        return [entry.rpartition("/")[2] for entry in joined.split("\0") if entry]
+        return ["/".join(entry.split("/")[-depth:]) for entry in joined.split("\0") if entry]
 
     def _java(self, name: str):
         return getattr(self._spark._jvm, name)

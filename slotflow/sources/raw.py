@@ -1,48 +1,66 @@
 """Reading the raw sources with their declared schemas."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotflow.functions.dates import local_timestamp
-from slotflow.operators.checks import check_contract
 from slotflow.operators.frames import parse_schema
-from slotflow.sources.exports import LOADED, ExportLayout, decode_exports
+from slotflow.sources.exports import LOADED, NO_RECORDS, ExportLayout, decode_exports
 from slotflow.sources.folders import Folder
+from slotflow.sources.reconcile import read_reconciled
 from slotflow.sources.schemas import DATE_TEXT, RAW_DUMPS, SOURCES
-from slotflow.sources.tables import SchemaDriftError, read_table
+from slotflow.sources.tables import read_table
 
 
-def scan_source(spark: SparkSession, source_dir: str, name: str, loaded_through: date | None = None) -> DataFrame:
-    """The declared columns of one raw source. If one is missing or has another type, ``SchemaDriftError`` is raised.
+def scan_source(
+    spark: SparkSession,
+    source_dir: str,
+    name: str,
+    loaded_through: date | None = None,
+    files: Sequence[str] | None = None,
+    is_checked: bool = False,
+) -> DataFrame:
+    """The declared columns of one raw source, or of some of its ``files``.
 
-    ``loaded_through`` hides the rows and files that landed after that day, to reproduce an earlier run.
+    If any file lacks one or has it with another type, ``SchemaDriftError`` names it; ``is_checked`` says that these
+    files have passed that test before. ``loaded_through`` hides the rows and files that landed after that day, to
+    reproduce an earlier run.
     """
     schema = parse_schema(SOURCES[name])
     if name in RAW_DUMPS:
-        files = scan_source(spark, source_dir, "export_files", loaded_through).where(F.col("source_name") == name)
-        records = decode_exports(files.select("content"), ExportLayout(RAW_DUMPS[name], null_tokens=("",)))
+        dumps = scan_source(spark, source_dir, "export_files", loaded_through).where(F.col("source_name") == name)
+        records = decode_exports(dumps.select("content"), ExportLayout(RAW_DUMPS[name], null_tokens=("",)))
         return records.where(F.col("outcome") == LOADED).select(*schema.names)
-    rows = stored_source(spark, source_dir, name)
-    if drift := [drift for drift in check_contract(rows.schema, schema) if drift.issue != "extra"]:
-        raise SchemaDriftError(f"{source_dir}/{name}", drift)
-    if loaded_through:
-        rows = rows.where(F.col("loaded_at") < local_timestamp(loaded_through + timedelta(days=1)))
-    return rows.selectExpr(*schema.names)
+    rows = read_reconciled(spark, source_path(spark, source_dir, name), schema, files, is_checked)
+    return rows.where(had_landed_by(loaded_through)) if loaded_through else rows
+
+
+def rejected_dump_records(files: DataFrame) -> DataFrame:
+    """The records and files among the dumps of entries and rentals that give no row, with the ``reason``."""
+    dumps = files.where(F.col("source_name").isin(*RAW_DUMPS)).select("source_name", "file_path", "content")
+    rejected = decode_exports(dumps, ExportLayout()).where(~F.col("outcome").isin(LOADED, NO_RECORDS))
+    return rejected.selectExpr("source_name", "file_path", "record_number", "outcome AS reason", "rejected_fields")
+
+
+def had_landed_by(day: date) -> Column:
+    """Whether ``loaded_at`` lies before the end of a day."""
+    return F.col("loaded_at") < local_timestamp(day + timedelta(days=1))
 
 
 def stored_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A raw table with its files' own columns."""
-    path = source_path(spark, source_dir, name)
-    return spark.read.parquet(path) if path.endswith(".parquet") else read_table(spark, path)
+    return read_table(spark, source_path(spark, source_dir, name))
 
 
 def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
     """Where a raw table lies: ``<name>.parquet`` or, without that, the table landed under the name."""
     folder = Folder(spark, source_dir)
     for entry in (f"{name}.parquet", name):
-        if folder.has(entry):
+        # A table that is being replaced is away for a moment, or until the job that was stopped then is run again.
+        if folder.has(entry) or folder.has(f"_loads/{entry}"):
             return f"{source_dir}/{entry}"
     raise FileNotFoundError(f"{source_dir} holds neither {name}.parquet nor a landed table {name}")
 

@@ -1,45 +1,57 @@
-"""Publishing tables as plain Parquet folders, in loads that a stop cannot leave half done.
+"""Publishing tables as plain Parquet folders: write, audit, then publish.
 
 Any Parquet reader gets a table's current rows from its folder, and can prune by its partition column::
 
     fct_weather/month=2023-06-01/*.parquet
 
-A load is first staged in full under ``_loads/fct_weather``, where a note then records what it is to replace. Spark's
-own overwrite replaces those partitions from the staged copy, and files that only add rows are moved in. The next
-writer finishes a load that was stopped. A table has one writer at a time, and is not to be read while it is loaded.
+A load is written once, under ``_loads/fct_weather``, where it can be tested and refused unseen. A note then records
+what it supersedes. Those files move out to ``_loads/fct_weather/superseded`` and the new ones move in; the next writer
+finishes a load that was stopped. Published rows are never deleted, so the superseded files stay until their owner
+expires them. A table has one writer at a time, and is not to be read while its files are being moved.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotflow.operators.checks import Drift, check_contract
+from slotflow.operators.checks import Drift, check_contract, count_where
 from slotflow.operators.frames import parse_schema, stack
-from slotflow.sources.folders import Folder
+from slotflow.sources.folders import Folder, without_wildcards
 
 _NOTE = "last_load.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many low bits of a group's number are ignored in choosing its task, which keeps neighbours in one file.
+_NEIGHBOUR_BITS = 10
 
 
 class SchemaDriftError(ValueError):
-    """Rows were refused because their columns or types differ from the declared ones."""
+    """Rows were refused because their columns or types differ from the declared ones, in one or several places."""
 
-    def __init__(self, path: str, drift: list[Drift]) -> None:
-        super().__init__(f"columns of {path} differ: " + ", ".join(f"{d.column_name} ({d.issue})" for d in drift))
-        self.drift = drift
+    def __init__(self, places: Mapping[str, list[Drift]]) -> None:
+        def described(path: str) -> str:
+            return f"columns of {path} differ: " + ", ".join(f"{d.column_name} ({d.issue})" for d in places[path])
+
+        super().__init__("; ".join(map(described, places)))
+        self.places, self.drift = dict(places), [drift for found in places.values() for drift in found]
 
 
 class Partitioning(NamedTuple):
-    """The name of a table's partition column, and SQL for its value: a date, a number or a plain word."""
+    """The name of a table's partition column, and SQL for its value: a date, a number or a plain word.
+
+    Files are sorted by the columns of ``order``, the first of which numbers a group such as a venue. A load puts a
+    group's rows of one partition into one file, unless they are too many for a task.
+    """
 
     column: str
     sql: str
+    order: Sequence[str] = ()
 
     def label(self, rows: DataFrame) -> Column:
         """Each row's partition. Rows may bring the column along, where it does not follow from the stored ones."""
@@ -47,9 +59,9 @@ class Partitioning(NamedTuple):
         return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 
 
-def by_month(column: str) -> Partitioning:
-    """Partition a table by the ``month`` of a date or timestamp, named after its first day."""
-    return Partitioning("month", f"trunc(`{column}`, 'month')")
+def by_month(column: str, group: str | None = None) -> Partitioning:
+    """Partition a table by the ``month`` of a date or timestamp, named after its first day, and sort it by a group."""
+    return Partitioning("month", f"trunc(`{column}`, 'month')", (group, column) if group else ())
 
 
 def by_day(column: str) -> Partitioning:
@@ -57,41 +69,70 @@ def by_day(column: str) -> Partitioning:
     return Partitioning("day", f"date(`{column}`)")
 
 
+class Audit(NamedTuple):
+    """A test that a load must pass before it is published.
+
+    ``judge`` is given the table as it would be, and for each of the ``conditions`` how many of its rows meet it. New
+    rows are counted while they are written. If it raises, the table stays as it was.
+    """
+
+    conditions: Sequence[Column]
+    judge: Callable[[DataFrame, list[int]], None]
+
+
 class Parquet(NamedTuple):
-    """A Parquet folder of known schema: a table, or a load staged for one."""
+    """A Parquet folder of known schema: a table, or a load staged for one.
+
+    A load also has the ``counts`` of its audit's conditions and, as text, the ``extents`` of its sorting columns.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Partitioning | None
+    counts: Sequence[int] = ()
+    extents: Sequence[tuple[str, str | None, str | None]] = ()
 
     @property
     def partitions(self) -> list[str]:
         return sorted(name.partition("=")[2] for name in Folder(self.spark, self.path).names() if "=" in name)
 
+    @property
+    def files(self) -> list[str]:
+        """The data files, by their path within the folder."""
+        return Folder(self.spark, self.path).matching("*=*/[^_.]*" if self.partition_by else "[^_.]*")
+
     def folder_name(self, partition: str) -> str:
         return f"{self.partition_by.column}={partition}"
 
     def read(self, partitions: Iterable[str] | None = None, labelled: bool = False) -> DataFrame:
         """All rows, or those of some partitions. A filter can name the partition column even if not ``labelled``."""
+        if partitions is None:
+            return self.read_files([""], labelled)
+        return self.read_files(map(self.folder_name, set(partitions).intersection(self.partitions)), labelled)
+
+    def read_files(self, entries: Iterable[str], labelled: bool = False) -> DataFrame:
         schema = StructType(self.schema.fields[:])
         if self.partition_by:
             schema.add(self.partition_by.column, "string")
-        paths = [self.path]
-        if partitions is not None:
-            paths = [f"{self.path}/{self.folder_name(name)}" for name in set(partitions).intersection(self.partitions)]
+        paths = [without_wildcards(f"{self.path}/{entry}") for entry in entries]
         reader = self.spark.read.schema(schema)
-        rows = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+        rows = (reader.option("basePath", self.path) if paths and self.partition_by else reader).parquet(*paths)
         return rows if labelled else rows.select(*self.schema.names)
 
+    def discard(self) -> None:
+        """Give up a load that was just staged."""
+        Folder(self.spark, self.path).discard()
+
 
 class StoredTable:
     """A table opened for loading. Opening it finishes a load that was stopped.
 
     Args:
         schema: The published schema as DDL. Rows that differ from it are refused.
-        partition_by: The unit that a load can replace.
+        partition_by: How its files are laid out.
         tags: Recorded with each load, so that a restarted job can see how far it had come.
+        audit: What each load has to pass.
     """
 
     def __init__(
@@ -101,21 +142,39 @@ class StoredTable:
         schema: str | None = None,
         partition_by: Partitioning | None = None,
         tags: Mapping[str, str] | None = None,
+        audit: Audit | None = None,
     ) -> None:
-        self.spark, self.path, self.partition_by, self.tags = spark, path, partition_by, dict(tags or {})
-        self.work_dir = _work_dir(path)
+        self.spark, self.path, self.partition_by = spark, path, partition_by
+        self.work_dir, self.tags, self.audit = _work_dir(path), dict(tags or {}), audit
         self._published = parse_schema(schema) if schema else None
         self._note, self._replaces_all = _read_note(spark, path), False
         if "unfinished" in self._note:
             self._finish()
 
+    @classmethod
+    def as_found(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """Open a table with the layout and tags that it has. Unpartitioned Parquet of other writers is taken over."""
+        table = cls(spark, path)
+        if not table.exists:
+            if any("=" in name for name in Folder(spark, path).names()):
+                raise FileExistsError(f"{path} has partitions that were not published by this library")
+            table._note = {"schema": read_table(spark, path).schema.jsonValue(), "partition_by": None}
+        table.partition_by, table.tags = table.stored.partition_by, table.stored_tags
+        return table
+
     @property
     def exists(self) -> bool:
         return bool(self._note)
 
+    @property
+    def stored(self) -> Parquet:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+        return _described(self.spark, self.path, self._note)
+
     @property
     def last_load(self) -> str | None:
-        """A name that changes with every load."""
+        """A name that changes whenever the rows may have."""
         return self._note.get("load")
 
     @property
@@ -129,15 +188,13 @@ class StoredTable:
 
     @property
     def partitions(self) -> list[str]:
-        return _described(self.spark, self.path, self._note).partitions if self.exists else []
+        return self.stored.partitions if self.exists else []
 
     def read(self, partitions: Iterable[str] | None = None, labelled: bool = False) -> DataFrame:
         """The stored rows, or those of the named partitions. The result is good until a load replaces them."""
-        if self.exists:
-            return _described(self.spark, self.path, self._note).read(partitions, labelled)
-        if self._published:
+        if self._published and not self.exists:
             return Parquet(self.spark, self.path, self._published, self.partition_by).read([], labelled)
-        raise FileNotFoundError(f"no table has been published at {self.path}")
+        return self.stored.read(partitions, labelled)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions that the rows would fall into."""
@@ -146,6 +203,14 @@ class StoredTable:
         touched = rows.select(self.partition_by.label(rows)).distinct().collect()
         return sorted({name for (name,) in touched}.intersection(stored))
 
+    def file_name(self) -> Column:
+        """For rows read from the table, the path of their file within it, escaped as in a URL."""
+        return F.substring_index("_metadata.file_path", "/", -2 if self.partition_by else -1)
+
+    def files_of(self, rows: DataFrame) -> list[str]:
+        """The files that hold these rows, which were read from the table and only filtered."""
+        return sorted(unquote(name) for (name,) in rows.select(self.file_name()).distinct().collect())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create or fully replace the table, and return it read back."""
         fresh = self.afresh()
@@ -164,62 +229,80 @@ class StoredTable:
 
     def require_fit(self, schema: StructType) -> None:
         """Raise ``SchemaDriftError`` unless a schema matches both the published and the stored one."""
-        for expected in (self._published, self.exists and StructType.fromJson(self._note["schema"])):
+        for expected in (self._published, self.exists and self.stored.schema):
             if expected and (drift := check_contract(schema, expected)):
-                raise SchemaDriftError(self.path, drift)
+                raise SchemaDriftError({self.path: drift})
+
+    def stage(self, rows: DataFrame, file_per_task: bool = False) -> Parquet:
+        """Write rows that are to join the stored ones. The table does not change until they are committed.
 
-    def stage(self, rows: DataFrame) -> Parquet:
-        """Write rows that are to join the stored ones. The table does not change until they are committed."""
+        With ``file_per_task`` the rows stay in their tasks, each of which writes one file per partition.
+        """
         layout = self.partition_by
         schema = StructType([field for field in rows.schema if not layout or field.name != layout.column])
         self.require_fit(schema)
-        if self.exists and _described(self.spark, self.path, self._note).partition_by != layout:
+        if self.exists and (self.stored.partition_by or ())[:2] != (layout or ())[:2]:
             raise ValueError(f"{self.path} is stored in other partitions, so it can only be replaced whole")
         if not (self.exists or self._replaces_all) and Folder(self.spark, self.path).names():
             raise FileExistsError(f"{self.path} holds files that were not published by this library")
-        staged = Parquet(self.spark, f"{self.work_dir}/staged-{uuid.uuid4().hex}", self._published or schema, layout)
-        if layout:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.withColumn(layout.column, layout.label(rows)).hint("rebalance", layout.column)
-        rows.write.parquet(staged.path, partitionBy=layout and layout.column)
-        return staged
-
-    def commit(self, *staged: Parquet, replacing: Iterable[str] = ()) -> list[str]:
-        """Put the staged rows in the table, in place of the partitions named. Returns the partitions given rows."""
-        written = sorted({name for load in staged for name in load.partitions}) if self.partition_by else []
+
+        path, order = f"{self.work_dir}/staged-{uuid.uuid4().hex}", layout.order if layout else ()
+        counts = [F.count_if(condition) for condition in self.audit.conditions] if self.audit else []
+        ends = [end(name).cast("string") for end in (F.min, F.max) for name in order]
+        options = {"maxRecordsPerFile": 0} if file_per_task else {}
+        seen = _write(_arranged(rows, layout, file_per_task), path, layout and layout.column, [*ends, *counts], options)
+        extents = list(zip(order, seen, seen[len(order) :], strict=False))
+        return Parquet(self.spark, path, self._published or schema, layout, seen[len(ends) :], extents)
+
+    def commit(
+        self, *staged: Parquet, replacing: Iterable[str] = (), files: Iterable[str] = (), same_rows: bool = False
+    ) -> list[str]:
+        """Put the staged rows in the table, in place of the partitions and ``files`` named. Returns the new files.
+
+        ``same_rows`` says that only the files change, so that what was worked out from the rows still holds.
+        """
+        superseded = [*map(staged[0].folder_name, replacing), *files]
+        if self.audit:
+            self._judge(staged, superseded)
+        added, name = [file for load in staged for file in load.files], uuid.uuid4().hex
         unfinished = {
+            "name": name,
             "staged": [load.path.rpartition("/")[2] for load in staged],
-            "replacing": None if self._replaces_all else sorted(replacing),
+            "superseded": [""] if self._replaces_all else superseded,
         }
-        layout = {"schema": staged[0].schema.jsonValue(), "partition_by": self.partition_by}
-        self._write_note({"load": uuid.uuid4().hex, "tags": self.tags, "unfinished": unfinished, **layout})
-        self._finish()
+        layout = {"schema": staged[0].schema.jsonValue(), "partition_by": self.partition_by, "tags": self.tags}
+        self._write_note({"load": self.last_load if same_rows else name, "unfinished": unfinished, **layout})
+        self._finish(has_files=bool(added))
         for load in staged:
-            Folder(self.spark, load.path).discard()
-        return written
-
-    def _finish(self) -> None:
-        note = dict(self._note)
-        plan, table = note.pop("unfinished"), _described(self.spark, self.path, note)
-        staged = [table._replace(path=f"{self.work_dir}/{name}") for name in plan["staged"]]
-
-        def overwrite(partitions: Iterable[str] | None, mode: str) -> None:
-            writer = stack(load.read(partitions, labelled=True) for load in staged).write
-            column = table.partition_by and table.partition_by.column
-            writer.option("partitionOverwriteMode", mode).parquet(self.path, "overwrite", column)
-
-        emptied = set(plan["replacing"] or ())
-        if plan["replacing"] is None:
-            overwrite(None, "static")
-        else:
-            if refilled := emptied and emptied.intersection(name for load in staged for name in load.partitions):
-                overwrite(refilled, "dynamic")
-                emptied -= refilled
+            load.discard()
+        return added
+
+    def _judge(self, staged: Sequence[Parquet], superseded: Sequence[str]) -> None:
+        parts, counts = [load.read() for load in staged], [load.counts for load in staged]
+        if self.exists:
+            gone = set(superseded)
+            staying = [file for file in self.stored.files if gone.isdisjoint((file, file.partition("/")[0]))]
+            parts.append(self.stored.read_files(staying) if gone else self.read())
+            counts.append(count_where(parts[-1], self.audit.conditions))
+        try:
+            self.audit.judge(stack(parts), [sum(own) for own in zip(*counts, strict=True)])
+        except Exception:
             for load in staged:
-                Folder(self.spark, load.path).move_into(self.path, list(map(table.folder_name, plan["replacing"])))
+                load.discard()
+            raise
+
+    def _finish(self, has_files: bool = False) -> None:
+        """Each of the two moves can be repeated, and the note between them keeps new files from being moved out."""
+        note, table = dict(self._note), self.stored
+        plan = note.pop("unfinished")
+        if plan["superseded"]:
+            Folder(self.spark, self.path).move_into(f"{self.work_dir}/superseded/{plan['name']}", plan["superseded"])
+            self._write_note({**note, "unfinished": {**plan, "superseded": []}})
+        for name in plan["staged"]:
+            Folder(self.spark, f"{self.work_dir}/{name}").move_into(self.path)
         # A table without rows still needs one file, from which readers learn its columns.
-        for name in emptied or ([_NULL_PARTITION] if table.partition_by and not table.partitions else []):
-            table.read([]).write.parquet(f"{self.path}/{table.folder_name(name)}", "overwrite")
+        if table.partition_by and not (has_files or table.files):
+            table.read([]).write.parquet(f"{self.path}/{table.folder_name(_NULL_PARTITION)}", "append")
         self._write_note(note)
 
     def _write_note(self, note: dict) -> None:
@@ -227,6 +310,27 @@ class StoredTable:
         self._note, self._replaces_all = note, False
 
 
+def _arranged(rows: DataFrame, layout: Partitioning | None, file_per_task: bool) -> DataFrame:
+    if not layout:
+        return rows
+    rows = rows.withColumn(layout.column, layout.label(rows))
+    if not file_per_task:
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        neighbours = (F.shiftright(group, _NEIGHBOUR_BITS) for group in layout.order[:1])
+        rows = rows.withColumn("_task", F.struct(layout.column, *neighbours)).hint("rebalance", "_task").drop("_task")
+    return rows.sortWithinPartitions(layout.column, *layout.order)
+
+
+def _write(rows: DataFrame, path: str, partition_by: str | None, measures: Sequence[Column], options: dict) -> list:
+    """Write a new folder, and return aggregates over its rows that the writing tasks took."""
+    observation, named = Observation(), {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    if named:
+        rows = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    observed = observation.get if named else {}
+    return [observed[name] for name in named]
+
+
 def _work_dir(path: str) -> str:
     parent, slash, name = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}_loads/{name}"
@@ -252,14 +356,20 @@ def table_tags(spark: SparkSession, path: str) -> dict[str, str] | None:
     return _read_note(spark, path).get("tags")
 
 
+def require_finished(spark: SparkSession, path: str) -> dict:
+    """Refuse a table that is half loaded. Returns its note, which is empty for Parquet of other writers."""
+    note = _read_note(spark, path)
+    if "unfinished" in note:
+        raise OSError(f"a load of {path} has not finished; running its job again completes it")
+    return note
+
+
 def read_table(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
     """Read a table like ``spark.read.parquet``, but never half loaded. Nothing is written.
 
     Its partition column shows only if ``labelled``; a filter like ``month = '2023-06-01'`` can name it either way.
     """
-    note = _read_note(spark, path)
-    if "unfinished" in note:
-        raise OSError(f"a load of {path} has not finished; running its job again completes it")
+    note = require_finished(spark, path)
     if not Folder(spark, path).names():
         raise FileNotFoundError(f"no table has been published at {path}")
     return _described(spark, path, note).read(labelled=labelled) if note else spark.read.parquet(path)

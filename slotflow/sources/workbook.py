@@ -1,5 +1,8 @@
 """The cells of a workbook's first sheet, as text. Spark has no reader for ``.xlsx``.
 
+A sheet is unzipped and parsed a little at a time and handed on in parts. So a task holds the zipped file, its distinct
+texts and one part, however many rows there are.
+
 This module is sent to the executors with the job, so it imports only the standard library.
 """
 
@@ -8,9 +11,12 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Callable
+from array import array
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import islice
 from string import ascii_uppercase
 from xml.etree import ElementTree
 
@@ -18,20 +24,81 @@ from xml.etree import ElementTree
 _BUILT_IN_FORMATS = {str(number): "d" if number < 18 else "h" if number < 22 else "d h" for number in range(14, 23)}
 _MOST_COLUMNS = 16_384
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+_BYTES_AT_ONCE = 1 << 16
+_PART_WEIGHT = 1 << 22
+_CELL_WEIGHT = 32
+
+Records = list[list[str]]
+
+
+def in_batches(books: Iterable[bytes], spells_out_dates: bool) -> Iterator[list[tuple[int, int, Records | None]]]:
+    """``first_sheet`` of each workbook, after its number, with the parts of small ones gathered into batches."""
+    batch, weight = [], 0
+    for number, content in enumerate(books):
+        for before, records in first_sheet(content, spells_out_dates):
+            batch.append((number, before, records))
+            if (weight := weight + sum(map(_weight, records or ()))) >= _PART_WEIGHT:
+                yield batch
+                batch, weight = [], 0
+    if batch:
+        yield batch
 
 
-def first_sheet(content: bytes) -> list[list[str]] | None:
-    """The rows that have cells, each as wide as the first; ``None`` if the bytes are no readable workbook."""
+def first_sheet(content: bytes, spells_out_dates: bool = True) -> Iterator[tuple[int, Records | None]]:
+    """The rows that have cells, each as wide as the first, in parts that all begin with that header.
+
+    A part comes with the number of data rows before it. Bytes that are no readable workbook give just ``None``, even if
+    the damage lies near the end, so a sheet of several parts is read through once before any is given out.
+    """
+    parts = _parts(content, spells_out_dates)
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as book:
-            sheet = ElementTree.fromstring(book.read(_first_sheet_part(book)))
-            namespace = sheet.tag.removesuffix("worksheet")
-            shared, dates = _shared_texts(book, namespace), _date_styles(book)
-        rows = [cells for row in sheet.iter(f"{namespace}row") if (cells := _cells(row, namespace, shared, dates))]
+        opening = list(islice(parts, 1))
+        has_more = sum(1 for _ in parts)
     except _DAMAGE:
-        return None
-    width = max(rows[0]) + 1 if rows else 0
-    return [[cells.get(column, "") for column in range(width)] for cells in rows]
+        return iter([(0, None)])
+    return _parts(content, spells_out_dates) if has_more else iter(opening)
+
+
+def _parts(content: bytes, spells_out_dates: bool) -> Iterator[tuple[int, Records]]:
+    before, part, weight = 0, [], 0
+    for cells in _rows(content, spells_out_dates):
+        if weight >= _PART_WEIGHT:
+            yield before, part
+            before, part, weight = before + len(part) - 1, part[:1], 0
+        part.append([cells.get(column, "") for column in range(len(part[0]) if part else max(cells) + 1)])
+        weight += _weight(part[-1])
+    yield before, part
+
+
+def _weight(record: list[str]) -> int:
+    return _CELL_WEIGHT * len(record) + sum(map(len, record))
+
+
+def _rows(content: bytes, spells_out_dates: bool) -> Iterator[dict[int, str]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared, dates = _SharedTexts(book), _date_styles(book) if spells_out_dates else {}
+        for row in _children(book, _first_sheet_part(book), "{*}sheetData"):
+            if cells := _cells(row, row.tag.removesuffix("row"), shared, dates):
+                yield cells
+
+
+def _children(book: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """The children of one element of a part. Each leaves the tree as soon as the next one has begun."""
+    parser, root = ElementTree.XMLPullParser(["start"]), None
+    with book.open(part) as stream:
+        while True:
+            if chunk := stream.read(_BYTES_AT_ONCE):
+                parser.feed(chunk)
+            else:
+                parser.close()
+            begun = deque(parser.read_events())
+            root = begun[0][1] if root is None and begun else root
+            if root is not None and (holder := root.find(parent)) is not None:
+                finished = holder[:-1] if chunk else holder[:]
+                del holder[: len(finished)]
+                yield from finished
+            if not chunk:
+                return
 
 
 def _first_sheet_part(book: zipfile.ZipFile) -> str:
@@ -43,10 +110,18 @@ def _first_sheet_part(book: zipfile.ZipFile) -> str:
     return posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
 
 
-def _shared_texts(book: zipfile.ZipFile, namespace: str) -> list[str]:
-    if "xl/sharedStrings.xml" not in book.namelist():
-        return []
-    return [_text(item, namespace) for item in ElementTree.fromstring(book.read("xl/sharedStrings.xml"))]
+class _SharedTexts:
+    """The texts that cells refer to by number, end to end as UTF-8."""
+
+    def __init__(self, book: zipfile.ZipFile) -> None:
+        self._bytes, self._offsets = bytearray(), array("Q", [0])
+        if "xl/sharedStrings.xml" in book.namelist():
+            for item in _children(book, "xl/sharedStrings.xml", "."):
+                self._bytes += _text(item, item.tag.removesuffix("si")).encode()
+                self._offsets.append(len(self._bytes))
+
+    def __getitem__(self, number: int) -> str:
+        return self._bytes[self._offsets[number] : self._offsets[number + 1]].decode()
 
 
 def _date_styles(book: zipfile.ZipFile) -> dict[str, Callable[[str], str]]:
@@ -77,7 +152,9 @@ def _text(item: ElementTree.Element, namespace: str) -> str:
     return "".join(part.findtext(f"{namespace}t", "") for part in item.findall(f"{namespace}r") or [item])
 
 
-def _cells(row: ElementTree.Element, namespace: str, shared: list[str], dates: dict[str, Callable]) -> dict[int, str]:
+def _cells(
+    row: ElementTree.Element, namespace: str, shared: _SharedTexts, dates: dict[str, Callable]
+) -> dict[int, str]:
     """Values by column. Empty cells are left out of a sheet, so a cell's place comes from its address."""
     cells, column = {}, -1
     for cell in row.iter(f"{namespace}c"):

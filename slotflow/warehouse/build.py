@@ -1,35 +1,64 @@
 """The deploy job: build, test and store the star schema."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from enum import Enum
 from functools import partial
 from graphlib import TopologicalSorter
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import literal_rows
 from slotflow.plans.club import Club
-from slotflow.plans.graph import MEMBER_HISTORY, QUARANTINE, fingerprint, upstream
+from slotflow.plans.graph import MEMBER_HISTORY, QUARANTINE, draws_on, fingerprint, upstream
 from slotflow.plans.publish import open_table, table_path
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.quality.freshness import store_freshness
-from slotflow.quality.keys import key_outcomes, key_profile, published_profile
-from slotflow.quality.report import WAREHOUSE_REPORT, DataTestError, Outcome, errors_in, run_tests, store_report
-from slotflow.quality.sources import REQUIRED, run_source_tests, store_source_report
-from slotflow.quality.suite import DATA_TESTS
+from slotflow.quality.keys import NOT_NULL, UNIQUE, key_outcomes, key_profile, published_profile
+from slotflow.quality.report import (
+    WAREHOUSE_REPORT,
+    DataTestError,
+    Outcome,
+    count_failures,
+    errors_in,
+    row_conditions,
+    store_report,
+    update_report,
+)
+from slotflow.quality.sources import drift_outcomes, find_drifted_sources, run_source_tests, store_source_report
+from slotflow.quality.suite import DATA_TESTS, DataTest
 from slotflow.session import side_by_side, together
 from slotflow.sources.folders import output_folder
-from slotflow.sources.tables import read_table, table_tags
+from slotflow.sources.schemas import RAW_DUMPS, REQUIRED
+from slotflow.sources.tables import Audit, SchemaDriftError, StoredTable, read_table, table_tags
 from slotflow.warehouse.loads import INCREMENTAL_LOADS, extend_member_history, load_fact
 
 logger = logging.getLogger(__name__)
 
 # Everything that a build stores. The raw bookings are parsed once and deduplicated once, for all that follows.
 STORED = ("staged_bookings", "bookings", *PUBLISHED, MEMBER_HISTORY, *QUARANTINE)
+_TESTED = {*PUBLISHED, MEMBER_HISTORY, *(test.table for test in DATA_TESTS)}
 _HISTORY_KEY = ("member_id", "valid_from")
 
+# Choices of tests that hold tables back: those of keys and required values, on sources and tables, or all there are.
+KEY_TESTS = (UNIQUE, NOT_NULL)
+ALL_TESTS = (*KEY_TESTS, *dict.fromkeys(test.check_name for test in DATA_TESTS))
+
+ACCEPTED, REJECTED, SKIPPED = "published", "rejected", "skipped"
+VERDICT_COLUMNS = "table_name string, outcome string, blocked_by string, failures bigint"
+
+
+class Verdict(NamedTuple):
+    """What a build did with a table, the source or table that kept it from being built, and its blocking failures."""
+
+    table_name: str
+    outcome: str
+    blocked_by: str | None = None
+    failures: int | None = None
+
 
 class Mode(Enum):
     """What a build does with the four incremental facts. The member history is extended in every mode."""
@@ -39,10 +68,10 @@ class Mode(Enum):
     FULL_REFRESH = "full refresh"
 
 
-def in_waves(tables: Iterable[str]) -> list[list[str]]:
-    """The tables in groups, each of which is built only from the groups before it."""
+def in_waves(tables: Iterable[str], needs: Callable[[str], frozenset[str]] = upstream) -> list[list[str]]:
+    """The tables in groups, each of which ``needs`` only the groups before it."""
     tables = list(tables)
-    order = TopologicalSorter({name: upstream(name).intersection(tables) for name in tables})
+    order = TopologicalSorter({name: needs(name).intersection(tables) for name in tables})
     order.prepare()
     waves = []
     while order.is_active():
@@ -56,85 +85,158 @@ class Build:
 
     Args:
         run_id: Names the run. Started again under the same name, it skips the tables that it had finished.
+        blocking: The names of the tests whose errors hold tables back. A table that fails one is rejected before it
+            replaces the published one, and nothing is built that draws on it or on a source that fails one.
     """
 
-    def __init__(self, club: Club, target_dir: str, mode: Mode = Mode.REPLACE, run_id: str | None = None) -> None:
-        self.club, self.target_dir, self.mode, self.run_id = club, target_dir, mode, run_id
-        self.outcomes: list[Outcome] = []
-        self.key_outcomes: list[Outcome] = []
+    def __init__(
+        self,
+        club: Club,
+        target_dir: str,
+        mode: Mode = Mode.REPLACE,
+        run_id: str | None = None,
+        blocking: Collection[str] = (),
+    ) -> None:
+        if unknown := set(blocking).difference(ALL_TESTS):
+            raise ValueError(f"no such test: {', '.join(sorted(unknown))}")
+        self.club, self.target_dir, self.mode, self.run_id, self.blocking = club, target_dir, mode, run_id, blocking
         self.profiles: dict[str, Row] = {}
+        self.verdicts: dict[str, Verdict] = {}
+        self._outcomes: dict[str, list[Outcome]] = {}
+        self._counts: dict[str, list[int]] = {}
         self._failed: list[Outcome] = []
 
     def run(self, only: Sequence[str] | None = None, strict: bool = False) -> list[str]:
-        """Store the tables, the reports of their tests and the freshness report; return the names of the tables.
+        """Store the tables and the reports on them and on their sources; return the names of the tables stored.
+
+        A source file with other columns than declared is named in ``source_report``. If any tests block, it holds back
+        what draws on its source. Otherwise it raises ``SchemaDriftError`` before any table is written.
 
         Args:
             only: Build just these tables and what they need.
-            strict: Test the sources first, and do not build a table if an error-level test fails on anything it is
-                built from. The other tables and the reports are stored, and then ``DataTestError`` is raised.
+            strict: Let all tests block, and raise ``DataTestError`` at the end if any of them did.
         """
         spark, tables = self.club.spark, _with_prerequisites(only)
+        self.blocking = ALL_TESTS if strict else self.blocking
         relations = set(tables).union(*map(upstream, tables))
-        built, skipped = [], []
-        if strict:
-            source_outcomes = run_source_tests(self.club, sorted(relations.intersection(REQUIRED)))
-            store_source_report(spark, self.target_dir, source_outcomes)
-            self._failed += errors_in(source_outcomes)
-
-        def test_what_is_ready() -> None:
-            unbuilt = set(tables).difference(built)
-            self.test(name for name in relations if unbuilt.isdisjoint({name, *upstream(name)}))
-
-        def build_tables() -> None:
-            for wave in in_waves(tables):
-                if strict:
-                    test_what_is_ready()
-                    skipped.extend(name for name in wave if not self._is_sound(name))
-                ready = [name for name in wave if name not in skipped]
-                together(spark, tables=partial(self.store, ready), tests=test_what_is_ready)
-                built.extend(ready)
-            test_what_is_ready()
-            self.store_reports()
-
-        freshness = {"freshness": partial(store_freshness, self.club, self.target_dir)} if only is None else {}
-        together(spark, tables=build_tables, **freshness)
+        drifted = find_drifted_sources(self.club, sorted(relations.intersection(REQUIRED)))
+        readable = {name for name in relations if drifted.keys().isdisjoint({name, *upstream(name)})}
+
+        steps = {
+            "tables": partial(self._build, tables, readable),
+            "sources": partial(self._test_sources, readable, drifted),
+        }
+        if self.blocking or drifted:
+            steps.pop("sources")()
+        if drifted and not self.blocking:
+            raise SchemaDriftError({file: drift for error in drifted.values() for file, drift in error.places.items()})
+        if only is None:
+            steps["freshness"] = partial(store_freshness, self.club, self.target_dir, unreadable=drifted)
+        together(spark, **steps)
         if strict and self._failed:
-            raise DataTestError(self._failed, skipped)
-        return built
+            raise DataTestError(self._failed, self._tables_that_were(SKIPPED), self._tables_that_were(REJECTED))
+        return self._tables_that_were(ACCEPTED)
 
     def store(self, tables: Sequence[str]) -> None:
         """Write tables that do not depend on each other, side by side."""
-        self.club = self.club.using(side_by_side(self.club.spark, self._write, tables))
+        written = side_by_side(self.club.spark, self._write_unless_rejected, tables)
+        self.club = self.club.using({name: rows for name, rows in written.items() if rows is not None})
 
     def test(self, relations: Iterable[str]) -> list[Outcome]:
         """Run the tests of those relations that this run has not tested yet. Published ones must be stored."""
-        club = self.club
-        due = set(relations).difference(self.profiles, (outcome.table for outcome in self.outcomes))
-        of_data: list[Outcome] = []
-
-        def profile(name: str) -> Row:
-            rows = club[name]
-            return published_profile(rows, name) if name in PUBLISHED else key_profile(rows, _HISTORY_KEY)
+        club, due = self.club, sorted(set(relations).difference(self._outcomes).intersection(_TESTED))
+        found = side_by_side(club.spark, lambda name: self._test(club, name), due)
+        return [outcome for outcomes in found.values() for outcome in outcomes]
 
+    def store_reports(self) -> None:
+        outcomes = [outcome for own in self._outcomes.values() for outcome in own]
+        store = partial(store_report, self.club.spark, self.target_dir)
         together(
-            club.spark,
-            data=lambda: of_data.extend(run_tests(club, [test for test in DATA_TESTS if test.table in due])),
-            keys=lambda: self.profiles.update(side_by_side(club.spark, profile, due & {*PUBLISHED, MEMBER_HISTORY})),
+            self.club.spark,
+            of_data=partial(store, [test for test in outcomes if test.check_name not in KEY_TESTS]),
+            of_keys=partial(store, [test for test in outcomes if test.check_name in KEY_TESTS], WAREHOUSE_REPORT),
         )
-        of_keys = [outcome for name in PUBLISHED if name in due for outcome in key_outcomes(name, self.profiles[name])]
-        self.outcomes += of_data
-        self.key_outcomes += of_keys
-        self._failed += errors_in(of_data + of_keys)
-        return of_data + of_keys
 
-    def store_reports(self) -> None:
-        store = partial(store_report, self.club.spark, self.target_dir)
-        of_keys = partial(store, self.key_outcomes, WAREHOUSE_REPORT)
-        together(self.club.spark, of_data=partial(store, self.outcomes), of_keys=of_keys)
+    def _build(self, tables: Sequence[str], relations: Collection[str]) -> None:
+        spark = self.club.spark
 
-    def _is_sound(self, name: str) -> bool:
-        """A quarantine is always written: it matters most when its source fails a test."""
-        return name in QUARANTINE or upstream(name).isdisjoint(error.table for error in self._failed)
+        def test_what_is_ready(unbuilt: set[str]) -> None:
+            self.test(name for name in relations if unbuilt.isdisjoint({name, *upstream(name)}))
+
+        for wave in [*in_waves(tables, draws_on if self.blocking else upstream), []]:
+            tests = partial(test_what_is_ready, set(tables).difference(self._tables_that_were(ACCEPTED)))
+            if self.blocking:
+                tests()
+            together(spark, tables=partial(self.store, [name for name in wave if self._may_build(name)]), tests=tests)
+        report = StoredTable(spark, f"{self.target_dir}/build_report", VERDICT_COLUMNS)
+        verdicts = partial(update_report, report, list(self.verdicts.values()), lambda line: line[0])
+        together(spark, tests=self.store_reports, verdicts=verdicts)
+
+    def _tables_that_were(self, outcome: str) -> list[str]:
+        return [name for name in STORED if name in self.verdicts and self.verdicts[name].outcome == outcome]
+
+    def _may_build(self, name: str) -> bool:
+        """A quarantine is written whenever its source can be read: it matters most when that fails a test."""
+        reasons = [error for error in self._failed if name not in QUARANTINE or error.check_name not in ALL_TESTS]
+        needed = draws_on(name).union(RAW_DUMPS if "export_files" in upstream(name) else ())
+        if blockers := needed.intersection(error.table for error in reasons):
+            logger.warning("%s is not built, because of %s", name, min(blockers))
+            self.verdicts[name] = Verdict(name, SKIPPED, min(blockers))
+        return not blockers
+
+    def _test_sources(self, readable: set[str], drifted: Mapping[str, SchemaDriftError]) -> None:
+        refused, tested = drift_outcomes(drifted), run_source_tests(self.club, sorted(readable.intersection(REQUIRED)))
+        self._failed += [*refused, *self._blocking_errors(tested)]
+        store_source_report(self.club.spark, self.target_dir, refused | tested)
+
+    def _test(self, club: Club, name: str) -> list[Outcome]:
+        """Run one relation's tests. What was counted while it was written is not counted again."""
+        tests, counts, outcomes = _tests_of(name), self._counts.get(name), []
+        required = len(PUBLISHED[name].not_null) if name in PUBLISHED else 0
+
+        def test_data() -> None:
+            try:
+                outcomes.extend(count_failures(club, tests, counts and counts[required:]) if tests else ())
+            except SchemaDriftError:
+                not_run = ((test, target) for test in tests for target in test.targets)
+                outcomes.extend(Outcome(name, test.check_name, target, test.severity, None) for test, target in not_run)
+
+        def test_keys() -> None:
+            if name in PUBLISHED:
+                self.profiles[name] = published_profile(club[name], name, counts and counts[:required])
+                outcomes.extend(key_outcomes(name, self.profiles[name]))
+            elif name == MEMBER_HISTORY:
+                self.profiles[name] = key_profile(club[name], _HISTORY_KEY)
+
+        together(club.spark, data=test_data, keys=test_keys)
+        self._outcomes[name] = outcomes
+        self._failed.extend(self._blocking_errors(outcomes))
+        return outcomes
+
+    def _blocking_errors(self, outcomes: Iterable[Outcome]) -> list[Outcome]:
+        return [error for error in errors_in(outcomes) if error.check_name in self.blocking]
+
+    def _audit(self, name: str) -> Audit:
+        """Count a table's failing rows as it is written. If tests block, run the others too before it is published."""
+
+        def judge(rows: DataFrame, counts: list[int]) -> None:
+            self._counts[name] = counts
+            if self.blocking and (errors := self._blocking_errors(self._test(self.club.using({name: rows}), name))):
+                raise DataTestError(errors)
+
+        nulls = map(F.isnull, PUBLISHED[name].not_null)
+        return Audit([*nulls, *row_conditions(_tests_of(name), self.club.config).values()], judge)
+
+    def _write_unless_rejected(self, name: str) -> DataFrame | None:
+        try:
+            rows = self._write(name)
+        except DataTestError as rejection:
+            logger.warning("%s is not published: %s", name, rejection)
+            del self.profiles[name]
+            self.verdicts[name] = Verdict(name, REJECTED, None, sum(error.failures or 0 for error in rejection.errors))
+            return None
+        self.verdicts[name] = Verdict(name, ACCEPTED, None, 0)
+        return rows
 
     def _write(self, name: str) -> DataFrame:
         config = self.club.config
@@ -144,6 +246,7 @@ class Build:
             logger.info("%s was already stored by run %s", name, self.run_id)
             return table.read()
         logger.info("writing %s", name)
+        table.audit = self._audit(name) if name in PUBLISHED else None
         if name == MEMBER_HISTORY:
             return extend_member_history(self.club, table)
         if name in INCREMENTAL_LOADS and self.mode is not Mode.REPLACE:
@@ -151,6 +254,10 @@ class Build:
         return table.replace(self.club[name])
 
 
+def _tests_of(name: str) -> list[DataTest]:
+    return [test for test in DATA_TESTS if test.table == name]
+
+
 def _with_prerequisites(only: Sequence[str] | None) -> list[str]:
     """The named tables, the stored ones that they are built from, and the quarantines of their sources."""
     if only is None:
@@ -158,6 +265,7 @@ def _with_prerequisites(only: Sequence[str] | None) -> list[str]:
     if unknown := set(only).difference(STORED):
         raise ValueError(f"no such table: {', '.join(sorted(unknown))}")
     needed = set(only).union(*map(upstream, only))
+    needed |= set() if needed.isdisjoint(RAW_DUMPS) else {"export_files"}
     return [name for name in STORED if name in needed or (name in QUARANTINE and upstream(name) <= needed)]
 
 

@@ -6,13 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.functions.clock import at_time
-from slotflow.operators.history import join_as_of, snapshot_as_of
+from slotflow.operators.history import join_as_of, snapshot_as_of, with_last_seen
 from slotflow.plans.club import Club
 from slotflow.plans.dimensions import TRACKED_MEMBER_COLUMNS
 from slotflow.plans.graph import MEMBER_HISTORY
 from slotflow.plans.publish import open_table
 from slotflow.sources.folders import materialize, output_folder
-from slotflow.warehouse.loads import extend_member_history
+from slotflow.warehouse.loads import extend_member_history, member_sightings
 
 REPORTING_INSTANTS = (datetime(2022, 7, 1, 6), datetime(2023, 5, 15))
 
@@ -31,6 +31,18 @@ def snapshot_members(
     )
 
 
+def snapshot_current_roster(spark: SparkSession, source_dir: str, target_dir: str) -> DataFrame:
+    """Extend the member history of a warehouse from just the roster that was landed last, and return it read back.
+
+    The result is that of one run over every delivery so far, also if this one is older than others or has come before:
+    A in April and October, and then B for July, gives A, B and A again. Each version also has ``last_seen_at``, the
+    latest load that confirmed it, which tells current members from those who are no longer sent.
+    """
+    table = open_table(spark, target_dir, MEMBER_HISTORY)
+    history = with_last_seen(extend_member_history(Club(spark, source_dir), table), member_sightings(table))
+    return history.select("member_id", *TRACKED_MEMBER_COLUMNS, "valid_from", "valid_to", "last_seen_at")
+
+
 def members_as_of(spark: SparkSession, source_dir: str, instants: Sequence[datetime] = REPORTING_INSTANTS) -> DataFrame:
     """The roster as it stood at each of some past instants."""
     then = snapshot_as_of(Club(spark, source_dir)[MEMBER_HISTORY], instants)

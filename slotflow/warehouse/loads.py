@@ -4,9 +4,8 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from slotflow.functions.dates import month_start
+from slotflow.functions.dates import parse_iso_date, parse_local_timestamp
 from slotflow.operators.history import snapshot_scd2
 from slotflow.operators.incremental import (
     Marks,
@@ -16,12 +15,15 @@ from slotflow.operators.incremental import (
     load_microbatch,
     months_to_reload,
 )
+from slotflow.operators.sightings import Sightings
 from slotflow.plans import courts
 from slotflow.plans.club import Club
 from slotflow.plans.dimensions import TRACKED_MEMBER_COLUMNS, member_states
 from slotflow.plans.schemas import PUBLISHED
-from slotflow.sources.raw import is_dated_from
+from slotflow.session import side_by_side
 from slotflow.sources.tables import StoredTable
+from slotflow.warehouse.compaction import compact_closed_months
+from slotflow.warehouse.raw_index import RawIndex
 
 
 def _day_marks(club: Club, table: StoredTable) -> Marks:
@@ -30,49 +32,61 @@ def _day_marks(club: Club, table: StoredTable) -> Marks:
     return Marks(table, "venue_id", "reservation_date", club.config.lookback_days, held_at)
 
 
-def _without_the_past(club: Club, source: str, marks: Marks) -> Club:
-    return club.using({source: marks.bound(club[source], lambda day: is_dated_from(source, day))})
+def _load_above(marks: Marks, load: Callable[[], list[str]], *indexes: RawIndex) -> None:
+    """Bring the indexes up to date, load, and move the marks. A first load reads everything, so it need not wait."""
+    steps = [index.update for index in indexes]
+    finish = [lambda: marks.advance(load())]
+    for group in (steps, finish) if marks.table.exists else (steps + finish,):
+        side_by_side(marks.table.spark, lambda step: step(), group)
 
 
-def _with_recent_slots(club: Club, marks: Marks) -> Club:
+def _with_recent_slots(club: Club, marks: Marks, bookings: RawIndex) -> Club:
     """The club with a timeline of only the days above the marks.
 
     No day depends on another, so the past is neither parsed nor shuffled, and each venue's grid starts at its mark.
-    A timeline that this build has already stored is cut by its months instead.
     """
-    if club.is_given("fct_court_usage"):
-        months = marks.bound(club["fct_court_usage"], lambda day: F.col("month") >= month_start(day).isoformat())
-        return club.using({"fct_court_usage": marks.newer(months)})
-    recent, config = _without_the_past(club, "court_usage", marks), club.config
-    venues = marks.first_new_days(recent["court_usage"], "first_day")
+    recent, config = club.sources_only().using({"court_usage": bookings.rows_above_marks()}), club.config
+    venues = marks.first_new_days(bookings.venues() if marks.table.exists else club["court_usage"], "first_day")
     grid = courts.court_days_of(venues, config.court_numbers, config.start_date, config.as_of, "first_day")
-    return club.using({"readable_bookings": marks.newer(recent["readable_bookings"]), "court_days": grid})
-
-
-def _with_recent_weather(club: Club, marks: Marks) -> Club:
-    recent = _without_the_past(club, "weather_data", marks)["stg_weather"]
-    dated = recent.withColumn("reservation_date", F.to_date("datetime"))
-    return club.using({"stg_weather": marks.newer(dated).drop("reservation_date")})
+    return recent.using({"readable_bookings": marks.newer(recent["readable_bookings"]), "court_days": grid})
 
 
 def _append_weather(club: Club, table: StoredTable) -> None:
-    def observations(readings: DataFrame) -> DataFrame:
-        return club.using({"stg_weather": readings})["fct_weather"]
-
     marks = Marks(table, "venue_id", "datetime")
-    recent = _without_the_past(club, "weather_data", marks)
-    marks.advance(load_append(table, recent["stg_weather"], marks, observations))
+    weather = RawIndex(club, "weather_data", marks, parse_local_timestamp("datetime"))
+
+    def load() -> list[str]:
+        readings = club.using({"weather_data": weather.rows_above_marks()})["stg_weather"]
+        return load_append(table, readings, marks, lambda new: club.using({"stg_weather": new})["fct_weather"])
+
+    _load_above(marks, load, weather)
 
 
 def _replace_daily_stats(club: Club, table: StoredTable) -> None:
-    name, marks = "fct_daily_court_stats", _day_marks(club, table)
-    marks.advance(load_delete_insert(table, _with_recent_slots(club, marks)[name], PUBLISHED[name].key))
+    marks = _day_marks(club, table)
+    bookings = RawIndex(club, "court_usage", marks, parse_iso_date("startdatum"))
+
+    def load() -> list[str]:
+        batch = _with_recent_slots(club, marks, bookings)["fct_daily_court_stats"]
+        return load_delete_insert(table, batch, courts.COURT_DAY) if marks.restate else table.append(batch)
+
+    _load_above(marks, load, bookings)
 
 
 def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
     name, marks = "fct_hourly_weather_usage", _day_marks(club, table)
-    recent = _with_recent_weather(_with_recent_slots(club, marks), marks)
-    marks.advance(load_merge(table, recent[name], PUBLISHED[name].key))
+    bookings = RawIndex(club, "court_usage", marks, parse_iso_date("startdatum"))
+    weather = RawIndex(club, "weather_data", marks, parse_local_timestamp("datetime").cast("date"))
+
+    def load() -> list[str]:
+        # A venue without bookings never gets a mark, and needs no weather.
+        wanted = weather.rows_above_marks(bookings.venues() if table.exists else None)
+        readings = club.using({"weather_data": wanted})["stg_weather"]
+        recent = marks.newer(readings.selectExpr("*", "date(datetime) AS reservation_date")).drop("reservation_date")
+        batch = _with_recent_slots(club, marks, bookings).using({"stg_weather": recent})[name]
+        return load_merge(table, batch, PUBLISHED[name].key)
+
+    _load_above(marks, load, bookings, weather)
 
 
 def _reload_event_months(club: Club, table: StoredTable) -> None:
@@ -81,9 +95,19 @@ def _reload_event_months(club: Club, table: StoredTable) -> None:
     load_microbatch(table, events, "reservation_date", (first, end))
 
 
+def member_sightings(history: StoredTable) -> Sightings:
+    """In which loads each member of a stored history was seen, and as what."""
+    return Sightings(history, "member_id", "loaded_at")
+
+
 def extend_member_history(club: Club, table: StoredTable) -> DataFrame:
-    """Apply the roster rows that the stored history has not seen, of whichever load, and return it read back."""
-    snapshot_scd2(table, club["roster_loads"], "member_id", TRACKED_MEMBER_COLUMNS, "loaded_at", member_states)
+    """Apply the roster loads that the stored history has not seen, however late, and return it read back.
+
+    The club's roster need hold only those.
+    """
+    sightings = member_sightings(table)
+    sightings.record(club["club_members"], lambda unseen: club.using({"club_members": unseen})["roster_loads"])
+    snapshot_scd2(table, sightings, TRACKED_MEMBER_COLUMNS, member_states)
     return table.read()
 
 
@@ -99,4 +123,6 @@ def load_fact(club: Club, name: str, table: StoredTable, full_refresh: bool = Fa
     """Load an incremental fact once and return it read back. A full refresh loads as if nothing were stored."""
     target = table.afresh() if full_refresh else table
     INCREMENTAL_LOADS[name](club, target)
+    if club.config.compact_to_bytes:
+        compact_closed_months(club.spark, table.path, club.config.compact_to_bytes)
     return target.read()

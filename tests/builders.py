@@ -1,6 +1,7 @@
 """Small raw tables and export files for tests. Every name and value here is made up."""
 
 import io
+import os
 import zipfile
 from datetime import datetime
 from pathlib import Path
@@ -33,6 +34,19 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def files_under(folder: str | Path) -> set[Path]:
+    """The data files of a stored table."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def spoil_rows(file: Path, footer: bool = False) -> None:
+    """Make a Parquet file's rows, or all of it, unreadable on purpose, without changing its size or time."""
+    content, status = file.read_bytes(), file.stat()
+    kept = 0 if footer else int.from_bytes(content[-8:-4], "little") + 8
+    file.write_bytes(b"PAR1".ljust(len(content) - kept, b"\xff") + content[len(content) - kept :])
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def booking(start: str | None, end: str | None, day: str = "2023-06-15", **more) -> dict:
     usual = {"venue_id": 7, "banen": "Baan 1", "type": "Gereserveerd"}
     return {**usual, "startdatum": day, "begintijd": start, "eindtijd": end, **more}

@@ -1,5 +1,7 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,3 +50,23 @@ def awkward_dir(sources) -> str:
 @pytest.fixture
 def target_dir(tmp_path) -> str:
     return str(tmp_path / "target")
+
+
+@pytest.fixture
+def stopping(monkeypatch) -> Callable[..., AbstractContextManager]:
+    """Expects its block to die before a call of a table's or folder's method: the ``nth`` on a path that ends so."""
+
+    @contextmanager
+    def stop(owner: type, method: str, path_end: str = "", nth: int = 1) -> Iterator[None]:
+        original, calls = getattr(owner, method), count(1)
+
+        def call_or_die(target, *arguments, **options):
+            if target.path.endswith(path_end) and next(calls) == nth:
+                raise OSError("lost the machine")
+            return original(target, *arguments, **options)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
+            patch.setattr(owner, method, call_or_die)
+            yield
+
+    return stop

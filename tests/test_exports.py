@@ -3,9 +3,10 @@
 import csv
 import io
 import os
-import random
 import re
+import tracemalloc
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from slotflow import Club, read_table
 from slotflow.operators.frames import literal_rows, parse_schema
-from slotflow.sources import landing, large_csv
-from slotflow.sources.exports import split_csv
+from slotflow.sources import landing
+from slotflow.sources import workbook as workbooks
+from slotflow.sources.exports import decode_exports, read_export_folder, split_csv
+from slotflow.sources.folders import Folder
+from slotflow.sources.listing import list_files
 from slotflow.sources.schemas import RAW_TABLES
-from slotflow.sources.workbook import first_sheet
 from slotflow.streaming.bookings import stream_booking_exports
 from tests.builders import export_file, workbook
 from tests.comparison import assert_rows, bag
@@ -29,6 +32,11 @@ def _records(text: str, separator: str) -> list[list[str]]:
     return [record for record in csv.reader(io.StringIO(text, newline=""), delimiter=separator) if record]
 
 
+def first_sheet(content: bytes) -> list[list[str]] | None:
+    ((_, records),) = workbooks.first_sheet(content)
+    return records
+
+
 def _value(text: str | None, data_type: str):
     if text in (None, "", "NA"):
         return None
@@ -38,27 +46,32 @@ def _value(text: str | None, data_type: str):
         return None
 
 
-def _landed_by_hand(source_dir: str, source: str) -> tuple[list[tuple], list[tuple]]:
-    """The raw rows and the ledger of a source, one file at a time with the standard library."""
-    rows, ledger, layout = [], [], landing.LAYOUTS[source]
-    fields = parse_schema(layout.columns)
+def decoded_by_hand(source_dir: str, source: str) -> Iterator[tuple[dict, list[str] | None, list[dict], int]]:
+    """Each file with its column names, if readable, its whole records and how many it has, by the standard library."""
+    layout = landing.LAYOUTS[source]
     for file in pq.read_table(f"{source_dir}/export_files.parquet", filters=[("source_name", "=", source)]).to_pylist():
-        path, content = file["file_path"], file["content"]
-        is_workbook = path.endswith(".xlsx")
+        content, is_workbook = file["content"], file["file_path"].endswith(".xlsx")
         records = first_sheet(content) if is_workbook else _records(content.decode("utf-8-sig"), layout.separator)
         if not content or records is None:
-            ledger.append((path, "unreadable", 0, 0))
+            yield file, None, [], 0
             continue
         names, seen = [], Counter()
         for header in records[0]:
             name = re.sub("[^a-z0-9]+", "_", header.lower()).strip("_")
-            names.append(f"{name}_{seen[name]}" if seen[name] else name)
+            names.append("" if header in layout.personal_headers else f"{name}_{seen[name]}" if seen[name] else name)
             seen[name] += 1
         whole = [dict(zip(names, record, strict=True)) for record in records[1:] if len(record) == len(names)]
-        ledger.append((path, "loaded", len(whole), len(records) - 1 - len(whole)))
+        yield file, names, whole, len(records) - 1
+
+
+def _landed_by_hand(source_dir: str, source: str) -> tuple[list[tuple], list[tuple]]:
+    """The raw rows and the ledger of a source."""
+    rows, ledger, fields = [], [], landing.LAYOUTS[source].fields
+    for file, names, whole, records in decoded_by_hand(source_dir, source):
+        ledger.append((file["file_path"], "loaded" if names else "unreadable", len(whole), records - len(whole)))
         for record in whole:
             values = file | {f.name: _value(record.get(f.name), f.dataType.simpleString()) for f in fields}
-            rows.append((path, *(values[name] for name in parse_schema(RAW_TABLES[source]).names)))
+            rows.append((file["file_path"], *(values[name] for name in parse_schema(RAW_TABLES[source]).names)))
     return rows, ledger
 
 
@@ -186,26 +199,49 @@ def test_every_delivered_file_has_a_ledger_line(spark, tmp_path, target_dir):
     assert reasons.keys() == files.keys() - {"B 1%.CSV"} and reasons["open.csv"] == "quote never closes"
 
 
-def test_a_large_file_lands_the_same_wherever_its_splits_fall(spark, tmp_path, target_dir):
-    session, chance, text = spark.newSession(), random.Random(1), io.StringIO()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    values = ["".join(chance.choices(['a"', ";", "é", "\n", "\r\n", '"'], k=chance.randint(1, 9))) for _ in range(400)]
-    rows = [(7, value, value[::-1]) for value in [*values, "line\n" * 900, '"\n' * 900]]
-    csv.writer(text, delimiter=";").writerows([("VENUE_ID", "BANEN", "Type"), *rows, [], (*rows[0], "surplus")])
-    content = text.getvalue().encode("utf-8-sig") + b'8;6" high;x\n9;\xff;not UTF-8\n9;x;"cut\noff'
-    (tmp_path / "all.csv").write_bytes(content)
-    landed = landing.land_csv_file(session, str(tmp_path / "all.csv"), "court_usage", target_dir, ";")
-    assert_rows(landed.select("venue_id", "banen", "type"), [*rows, (8, '6" high', "x")])
-    ledger = read_table(spark, f"{target_dir}/ledger/court_usage")
-    assert_rows(ledger.select("status", "rows_loaded", "rows_rejected"), [("loaded", len(rows) + 1, 3)])
+def test_a_deep_tree_is_listed_by_the_executors(spark, tmp_path, monkeypatch):
+    names = [f"venue={venue}/{year}/a b/{part}.csv" for venue in range(40) for year in (2023, "_new") for part in "é1"]
+    for name in [*names, "top.csv"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    (tmp_path / "empty").mkdir()
+    monkeypatch.delattr(Folder, "walk")
+    wanted = [(f"file:{tmp_path}/{name}", "_new" in name) for name in [*names, "top.csv"]]
+    assert_rows(list_files(spark, str(tmp_path)), wanted)
+    assert read_export_folder(spark, str(tmp_path)).where("venue_id = 7 AND NOT is_skipped").count() == 2
 
 
-@pytest.mark.parametrize(
-    ("text", "line"),
-    [("", ("unreadable", 0, 0)), ("Banen\n", ("loaded", 0, 0)), ('Banen\nx\n"open' + "\nmore" * 99, ("loaded", 1, 1))],
-)
-def test_a_large_file_is_in_the_ledger_whatever_it_holds(spark, tmp_path, target_dir, monkeypatch, text, line):
-    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 100)
-    (tmp_path / "all.csv").write_text(text)
-    landing.land_csv_file(spark, str(tmp_path / "all.csv"), "court_usage", target_dir)
-    assert_rows(read_table(spark, f"{target_dir}/ledger/court_usage").drop("file_path", "dropped_columns"), [line])
+def test_a_folder_that_only_spark_can_open_has_all_its_ledger_lines(spark, tmp_path, target_dir):
+    (tmp_path / "inbox").mkdir()
+    for name, text in {"a.csv": "Banen\nBaan 1\n", "b.csv": "", "_c.csv": "x"}.items():
+        (tmp_path / "inbox" / name).write_text(text)
+    for settings in (spark._jsc.hadoopConfiguration(), spark.conf):
+        settings.set("fs.viewfs.mounttable.exports.link./mounted", tmp_path.as_uri())
+    landing.load_booking_exports(spark, "viewfs://exports/mounted/inbox", target_dir)
+    statuses = read_table(spark, f"{target_dir}/ledger/court_usage").select("status")
+    assert_rows(statuses, [("loaded",), ("unreadable",), ("skipped",)])
+
+
+def test_a_long_sheet_is_read_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(workbooks, "_PART_WEIGHT", 1 << 16)
+
+    def peak(rows: int) -> int:
+        book = workbook([["Banen", "Uren"], *([f"Baan {row}", row] for row in range(rows))], shared=False)
+        tracemalloc.start()
+        assert sum(len(part) - 1 for _, part in workbooks.first_sheet(book)) == rows
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(30_000) < 1.3 * peak(3_000)
+
+
+def test_a_sheet_of_many_parts_lands_whole_or_not_at_all(spark, sources):
+    rows = [["Banen", "Uren"], *([f"Baan {row}", row] for row in range(1, 130_001))]
+    # The last cell of the second workbook is spoilt on purpose, long after its first part is complete.
+    books = {"long.xlsx": workbook(rows), "spoilt.xlsx": workbook([*rows, [b"<"]])}
+    source_dir = sources(export_files=[export_file(path, "court_usage", book) for path, book in books.items()])
+    decoded = decode_exports(landing.delivered_files(spark, source_dir, "court_usage"), landing.LAYOUTS["court_usage"])
+    is_in_place = F.expr("uren = record_number AND banen = 'Baan ' || record_number")
+    counts = decoded.groupBy("file_path", "outcome", is_in_place).count()
+    assert_rows(counts, [("long.xlsx", "loaded", True, 130_000), ("spoilt.xlsx", "unreadable", None, 1)])

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from slotflow import Club, read_table
 from slotflow.operators.frames import literal_rows
 from slotflow.operators.ordering import with_next, with_previous
+from slotflow.plans.graph import MODELS
+from slotflow.sources.folders import Folder
 from slotflow.sources.tables import StoredTable
-from slotflow.warehouse.history import snapshot_members
-from tests.builders import member
+from slotflow.warehouse.history import snapshot_current_roster, snapshot_members
+from tests.builders import files_under, member
 from tests.comparison import assert_rows, assert_same, bag, expected
 
-SPRING, SUMMER = datetime(2023, 4, 1, 6), datetime(2023, 7, 1, 6)
+SPRING, SUMMER, AUTUMN = (datetime(2023, month, 1, 6) for month in (4, 7, 10))
 
 
 def test_only_tracked_changes_open_a_version(spark, sources, target_dir, monkeypatch):
@@ -70,9 +72,71 @@ def test_neighbours_found_day_by_day_equal_lag_and_lead(spark):
 
 
 def test_loads_that_are_split_or_late_give_the_history_of_one_run(spark, sources, target_dir):
-    autumn = datetime(2023, 10, 1, 6)
-    first = [member(1, SPRING, woonplaats="Worpum"), member(1, autumn, woonplaats="Elst"), member(4, SUMMER)]
-    rest = [member(2, autumn), member(3, SPRING), member(1, SUMMER, woonplaats="Elst"), member(4, SUMMER, postcode="1")]
+    first = [member(1, SPRING, woonplaats="Worpum"), member(1, AUTUMN, woonplaats="Elst"), member(4, SUMMER)]
+    rest = [member(2, AUTUMN), member(3, SPRING), member(1, SUMMER, woonplaats="Elst"), member(4, SUMMER, postcode="1")]
     everything = sources(club_members=first + rest)
     snapshot_members(spark, sources(club_members=first), target_dir)
     assert_same(snapshot_members(spark, everything, target_dir), expected(everything, "snapshot_members"))
+
+
+_UNCHANGED = [member(1, SPRING, woonplaats="A", postcode="1"), member(1, AUTUMN, woonplaats="A", postcode="3")]
+_LATE = [member(1, SUMMER, woonplaats="B", postcode="2")]
+_SPLIT = [("A", "1", SPRING, SUMMER), ("B", "2", SUMMER, AUTUMN), ("A", "3", AUTUMN, None)]
+
+
+def test_a_late_load_splits_a_version_and_a_repeated_one_writes_nothing(spark, sources, target_dir):
+    def after(rows: list[dict]):
+        history = snapshot_current_roster(spark, sources(club_members=rows), target_dir)
+        return history.select("member_id", "city", "valid_from", "last_seen_at")
+
+    absent = (2, None, SPRING, SPRING)
+    assert_rows(after([*_UNCHANGED, member(2, SPRING)]), [(1, "A", SPRING, AUTUMN), absent])
+    split = [(1, city, since, since) for city, _, since, _ in _SPLIT]
+    assert_rows(after(_LATE), [*split, absent])
+    files = files_under(target_dir)
+    assert_rows(after(_LATE), [*split, absent])
+    assert files_under(target_dir) == files
+
+
+@pytest.mark.parametrize(
+    "stop",
+    [
+        (StoredTable, "commit", "sightings"),
+        (StoredTable, "commit", "snap_club_members"),
+        (Folder, "move_into", "target/snap_club_members"),
+    ],
+)
+def test_a_stopped_delivery_counts_when_it_comes_again_after_another(spark, sources, target_dir, stopping, stop):
+    snapshot_members(spark, sources(club_members=_UNCHANGED), target_dir)
+    with stopping(*stop):
+        snapshot_members(spark, sources(club_members=_LATE), target_dir)
+    between = snapshot_members(spark, sources(club_members=[member(2, datetime(2023, 12, 1))]), target_dir)
+    assert_rows(between.where("valid_to IS NULL").select("member_id"), [(1,), (2,)])
+    history = snapshot_members(spark, sources(club_members=_LATE), target_dir).where("member_id = 1")
+    assert_rows(history.select("city", "post_code", "valid_from", "valid_to"), _SPLIT)
+
+
+def test_any_order_of_partial_deliveries_gives_the_history_of_all_rows_so_far(spark, sources, target_dir):
+    chance, delivered = random.Random(8), []
+
+    def row(day: int) -> dict:
+        values = {"woonplaats": chance.choice("AAAB"), "postcode": chance.choice(["1", "1", "2", None])}
+        return member(chance.randrange(30), SPRING + timedelta(day), **values)
+
+    for days in ([0, 1, 2, 6], [7, 8, 9], [3, 4], [2, 5, 9], [-1]):
+        rows = [row(day) for day in days for _ in range(40)]
+        delivered += rows
+        history = snapshot_members(spark, sources(club_members=rows), target_dir)
+        assert_same(history, expected(sources(club_members=delivered), "snapshot_members"))
+
+
+def test_only_unseen_loads_are_staged_and_an_unchanged_member_stays_one_row(spark, sources, target_dir, monkeypatch):
+    roster = [member(number, SPRING + timedelta(day)) for day in range(20) for number in range(5)]
+    snapshot_members(spark, sources(club_members=roster[:-5]), target_dir)
+    staging, staged = MODELS["roster_loads"], []
+    counting = staging._replace(build=lambda raw: staged.append(raw.count()) or staging.build(raw))
+    monkeypatch.setitem(MODELS, "roster_loads", counting)
+    assert snapshot_members(spark, sources(club_members=roster), target_dir).count() == 5
+    assert staged == [5]
+    runs = read_table(spark, f"{target_dir}/_loads/snap_club_members/sightings")
+    assert_rows(runs.select("starts", "ends"), [(0, 20)] * 5)

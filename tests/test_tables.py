@@ -12,7 +12,8 @@ from slotflow import read_table
 from slotflow.operators import incremental
 from slotflow.operators.frames import literal_rows
 from slotflow.sources.folders import Folder, scratch_folder
-from slotflow.sources.tables import Partitioning, SchemaDriftError, StoredTable, by_month
+from slotflow.sources.tables import Audit, Partitioning, SchemaDriftError, StoredTable, by_month
+from tests.builders import files_under, spoil_rows
 from tests.comparison import assert_rows
 
 COLUMNS = "site int, day date, value string"
@@ -74,21 +75,72 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, source):
     assert_rows(read_table(spark, table.path), STORED)
 
 
-@pytest.mark.parametrize(("owner", "step"), [(Folder, "write"), (DataFrameWriter, "parquet"), (Folder, "move_into")])
-def test_a_load_that_stops_after_any_step_is_finished_by_the_next(spark, table, source, monkeypatch, owner, step):
-    staged, original = table.stage(source), getattr(owner, step)
-
-    def stop_after(*arguments, **options):
-        original(*arguments, **options)
-        raise OSError("lost the machine")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
-        patch.setattr(owner, step, stop_after)
-        table.commit(staged, replacing=["2023-04-01"])
+@pytest.mark.parametrize(("step", "nth"), [("move_into", 1), ("write", 2), ("move_into", 2), ("write", 3)])
+@pytest.mark.parametrize("unit", ["table", "partition", "files"])
+def test_a_load_that_stops_before_any_step_is_finished_by_the_next(spark, table, source, stopping, unit, step, nth):
+    load, staying = {
+        "table": (lambda: table.replace(source), []),
+        "partition": (lambda: table.commit(table.stage(source), replacing=["2023-04-01"]), STORED[1:]),
+        "files": (lambda: incremental.load_delete_insert(table, source, KEY), STORED[1:2]),
+    }[unit]
+    with stopping(Folder, step, nth=nth):
+        load()
     with pytest.raises(OSError, match="not finished"):
         read_table(spark, table.path)
     StoredTable(spark, table.path)
-    assert_rows(read_table(spark, table.path), STORED[1:] + SOURCE)
+    assert_rows(read_table(spark, table.path), staying + SOURCE)
+
+
+def test_a_replacement_is_written_once_and_the_old_rows_can_be_got_back(spark, table, source, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *given, **more: written.append(write(*given, **more)))
+    assert_rows(table.replace(source), SOURCE)
+    (superseded,) = Path(table.work_dir, "superseded").iterdir()
+    assert len(written) == 1
+    assert_rows(spark.read.parquet(str(superseded)).drop("month"), STORED)
+
+
+@pytest.mark.parametrize(
+    ("load", "staying"), [(StoredTable.replace, []), (lambda *given: incremental.load_merge(*given, KEY), STORED[1:2])]
+)
+def test_an_audit_sees_the_table_as_it_would_be_and_can_refuse_it(spark, table, source, load, staying):
+    def refuse(rows, counts):
+        assert_rows(rows, SOURCE + staying)
+        assert counts == [1, len(staying)]
+        assert_rows(spark.read.parquet(table.path).drop("month"), STORED)
+        raise PermissionError("refused")
+
+    files, table.audit = files_under(table.path), Audit([F.isnull("value"), F.col("value") == "old"], refuse)
+    with pytest.raises(PermissionError):
+        load(table, source)
+    assert files_under(StoredTable(spark, table.path).path) == files and not files_under(table.work_dir)
+
+
+def test_one_changed_key_rewrites_one_file_and_reads_only_the_footers_of_the_others(spark, target_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "100")
+    rows = [(site, day, "old") for day in (JUNE_1, JUNE_2) for site in range(500)]
+    table = StoredTable(session, target_dir, partition_by=by_month("day", "site"))
+    table.replace(literal_rows(session, rows, COLUMNS))
+    before = {file: set(pq.read_table(file)["site"].to_pylist()) for file in files_under(target_dir)}
+    (holding,) = (file for file, sites in before.items() if 77 in sites)
+    for file in before.keys() - {holding}:
+        spoil_rows(file)
+        file.with_name(f".{file.name}.crc").unlink()
+    incremental.load_merge(table, literal_rows(session, [(77, JUNE_2, "new")], COLUMNS), KEY)
+    assert len(before) == 10 and before.keys() - files_under(target_dir) == {holding}
+    assert_rows(table.read().where("site = 77"), [(77, JUNE_1, "old"), (77, JUNE_2, "new")])
+    assert table.read().where("site BETWEEN 50 AND 99").count() == 100
+
+
+def test_a_table_without_partitions_is_merged_into_file_by_file(spark, tmp_path, source):
+    table = StoredTable(spark, str(tmp_path / "a [b] 1%"))
+    table.append(literal_rows(spark, STORED[1:2], COLUMNS))
+    untouched = files_under(table.path)
+    table.append(literal_rows(spark, STORED[::2], COLUMNS))
+    incremental.load_merge(table, source, KEY)
+    assert_rows(table.read(), [STORED[1], *SOURCE])
+    assert untouched < files_under(table.path)
 
 
 @pytest.mark.parametrize("columns", [["site", "day"], ["*", "1 AS more"], ["bigint(site) AS site", "day", "value"]])
@@ -139,14 +191,6 @@ def test_a_month_that_only_gains_rows_is_not_rewritten(table, source):
     assert files < set(table.read().inputFiles())
 
 
-def test_the_bound_cuts_off_only_the_past_of_marked_groups(spark, table):
-    marks = {site: JUNE_2 for site in (1, *range(4, 200, 2))} | {2: APRIL}
-    table.append(literal_rows(spark, [(*mark, "old") for mark in marks.items()], COLUMNS))
-    rows = [(site, day, "new") for site in (None, 1, 2, 3, 198, 500) for day in (FEBRUARY, JUNE_1, JUNE_3)]
-    bounded = incremental.Marks(table, *KEY).bound(literal_rows(spark, rows, COLUMNS), lambda day: F.col("day") >= day)
-    assert_rows(bounded, [row for row in rows if row[1] > marks.get(row[0], date.min)])
-
-
 def test_kept_marks_spare_the_next_load_a_look_at_the_table(table, source):
     marks = incremental.Marks(table, *KEY)
     marks.advance(incremental.load_append(table, source, marks))

@@ -52,7 +52,8 @@ def test_a_build_stores_what_the_single_jobs_give(spark, awkward_dir, production
 def test_a_partial_build_stores_only_what_is_needed(spark, awkward_dir, target_dir):
     counts = build_warehouse(spark, awkward_dir, target_dir, only=["fct_matches"])
     assert_rows(counts.select("table_name"), [("dim_tournaments",), ("fct_matches",)])
-    assert _tables_in(target_dir) == {"dim_tournaments", "fct_matches", "quality_report", "warehouse_report"}
+    reports = {f"{subject}_report" for subject in ("source", "quality", "warehouse", "build")}
+    assert _tables_in(target_dir) == {"dim_tournaments", "fct_matches", *reports}
     with pytest.raises(ValueError, match="fct_nothing"):
         build_warehouse(spark, awkward_dir, target_dir, only=["fct_nothing"])
 
@@ -66,7 +67,8 @@ def test_strict_mode_stops_dependants_and_builds_the_rest(spark, sources, target
     with pytest.raises(DataTestError) as failure:
         build_warehouse(spark, source_dir, target_dir, strict=True)
     stopped = {"dim_coaches", "fct_lessons", "fct_daily_court_stats", "fct_hourly_weather_usage"}
-    assert set(failure.value.skipped) == stopped == set(PUBLISHED) - _tables_in(target_dir)
+    assert set(failure.value.skipped) == stopped and failure.value.rejected == ["fct_court_usage"]
+    assert set(PUBLISHED) - _tables_in(target_dir) == {*stopped, "fct_court_usage"}
     assert_rows(
         read_table(spark, f"{target_dir}/quality_report").where("failures > 0").select("check_name", "status"),
         [
@@ -86,7 +88,7 @@ def test_a_refresh_that_crashes_is_finished_by_starting_it_again(spark, sample_d
     def crash_on_daily_stats(table, *loads, **options):
         if table.path.endswith("fct_daily_court_stats"):
             raise OSError("storage went away")
-        commit(table, *loads, **options)
+        return commit(table, *loads, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
         patch.setattr(StoredTable, "commit", crash_on_daily_stats)
