@@ -1,8 +1,11 @@
 """Following a folder of arriving Parquet files, and backfilling one from a landed table."""
 
+import uuid
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,26 +87,23 @@ def backfill(
 
     The span of ``loaded_at`` is cut into equal periods. Each is delivered to an inbox under the target folder, so
     pass only the columns that the job reads. The job then resumes from its checkpoint, takes it in and stops.
-    Run again, after a stop
-    or once the tables have grown, a backfill delivers only what landed after its last delivery.
+    Run again, after a stop or once the tables have grown, a backfill delivers the rows that the inbox does not hold
+    yet, however early they are stamped.
     """
-    landings = stack(rows.select("loaded_at") for rows in sources.values())
-    inbox = Inbox(landings.sparkSession, f"{target_dir}/backfill")
-    first, last = (bound or datetime.min for bound in landings.agg(F.min("loaded_at"), F.max("loaded_at")).first())
-    period_ends = {last - (last - first) * remaining / deliveries for remaining in range(deliveries)}
-    for through in sorted(period_ends):
-        for source, rows in sources.items():
-            _deliver(rows, f"{inbox.folder}/{source}", through)
-        start(inbox, target_dir).awaitTermination()
-
-
-def _deliver(rows: DataFrame, folder: str, through: datetime) -> None:
-    """Add the undelivered rows that landed up to an instant, in a subfolder that is named after that instant."""
-    inbox, landed = Folder(rows.sparkSession, folder), F.col("loaded_at")
-    complete = [datetime.fromisoformat(name) for name in inbox.names() if inbox.has(f"{name}/_SUCCESS")]
-    if complete:
-        if max(complete) >= through:
-            return
-        rows = rows.where(landed > local_timestamp(max(complete)))
-    name = through.isoformat().replace(":", "")
-    rows.where(landed <= local_timestamp(through)).write.parquet(f"{folder}/{name}", mode="append")
+    spark = next(iter(sources.values())).sparkSession
+    inbox = Inbox(spark, f"{target_dir}/backfill")
+    with ExitStack() as copies:
+        due = dict(sources)
+        for source in set(sources).intersection(Folder(spark, inbox.folder).names()):
+            reader = spark.read.schema(due[source].schema)
+            delivered = reader.parquet(f"{inbox.folder}/{source}", recursiveFileLookup=True)
+            due[source] = copies.enter_context(materialized(due[source].exceptAll(delivered)))
+        landed = F.coalesce("loaded_at", local_timestamp(datetime.min))
+        landings = stack(rows.select("loaded_at") for rows in due.values()).agg(F.min("loaded_at"), F.max("loaded_at"))
+        first, last = (bound or datetime.min for bound in landings.first())
+        period_ends = sorted({last - (last - first) * remaining / deliveries for remaining in range(deliveries)})
+        for after, through in pairwise([None, *map(local_timestamp, period_ends)]):
+            is_due = landed <= through if after is None else (landed > after) & (landed <= through)
+            for source, rows in due.items():
+                rows.where(is_due).write.parquet(f"{inbox.folder}/{source}/{uuid.uuid4().hex}")
+            start(inbox, target_dir).awaitTermination()

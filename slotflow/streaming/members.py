@@ -1,53 +1,57 @@
 """Changes of membership type from a stream of roster loads."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from slotflow.functions.dates import local_timestamp
+from slotflow.operators.history import BY_VALIDITY
 from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import keep_known_keys
+from slotflow.operators.joins import drop_known_keys, keep_known_keys
 from slotflow.operators.ordering import with_previous
-from slotflow.plans.dimensions import member_states
-from slotflow.plans.staging import stage_roster_loads
-from slotflow.sources.folders import output_folder
+from slotflow.operators.sightings import Sightings
+from slotflow.plans.club import Club
+from slotflow.sources.folders import materialized, output_folder
 from slotflow.sources.raw import scan_source
 from slotflow.sources.tables import StoredTable, by_day, read_table
-from slotflow.streaming.inbox import BatchTags, Inbox, backfill, batch_stamp
+from slotflow.streaming.inbox import BatchTags, Inbox, backfill
+from slotflow.warehouse.loads import extend_member_history
 
 _CHANGES = "member_id bigint, changed_at timestamp_ntz, old_type string, new_type string"
-_KEY = ["member_id", "changed_at"]
 
 
-def membership_changes(states: DataFrame) -> DataFrame:
-    """Each load in which a member's type differs from that in their load before."""
+def membership_changes(history: DataFrame) -> DataFrame:
+    """Each version in which a member's type differs from that in their version before."""
     membership = F.struct(F.col("current_type_of_membership").alias("type"))
-    compared = with_previous(states, "member_id", "loaded_at", membership, "before")
+    compared = with_previous(history, "member_id", "valid_from", membership, "before")
     return compared.where("before IS NOT NULL AND NOT before.type <=> current_type_of_membership").selectExpr(
-        "member_id", "loaded_at AS changed_at", "before.type AS old_type", "current_type_of_membership AS new_type"
+        "member_id", "valid_from AS changed_at", "before.type AS old_type", "current_type_of_membership AS new_type"
     )
 
 
 def start_member_changes(inbox: Inbox, target_dir: str) -> StreamingQuery:
     """Keep ``member_changes`` current. A load that is late or split corrects the log.
 
-    The state holds each member's few records a year, so a batch sees only its own members. Their log is redone from
-    their earliest new record on, which for a load that comes in order is only an append.
+    The stream keeps no state of its own. Each batch extends a stored member history, to which repeats add nothing, and
+    the log of its members is redone from its earliest load on. For a load that comes in order that is only an append.
     """
 
-    def restate(members: DataFrame, _: BatchTags) -> None:
-        since = "array_min(filter(records, record -> record.stamp = now).loaded_at) AS since"
-        records = members.selectExpr("*", since).selectExpr("member_id", "since", "inline(records)")
-        redone = records.where("loaded_at >= since").selectExpr("member_id", "loaded_at AS changed_at")
-        changes = keep_known_keys(membership_changes(member_states(records.drop("stamp"))), redone, _KEY)
+    def restate(batch: DataFrame, _: BatchTags) -> None:
+        memory = StoredTable(inbox.spark, f"{target_dir}/memory/member_changes", partition_by=BY_VALIDITY)
+        history = extend_member_history(Club(inbox.spark, inbox.folder).using({"club_members": batch}), memory)
         table = StoredTable(inbox.spark, f"{target_dir}/member_changes", _CHANGES, by_day("changed_at"))
-        load_delete_insert(table, changes, _KEY, redone)
-
-    loads = stage_roster_loads(inbox.stream("club_members")).withColumn("stamp", batch_stamp())
-    # Rivals within a load rank by their columns in order, so those after the type cannot change it.
-    deciding = loads.columns[1 : loads.columns.index("current_type_of_membership") + 1]
-    record = F.struct(*deciding, "member_since", "loaded_at", "stamp")
-    members = loads.groupBy("member_id").agg(F.collect_set(record).alias("records")).withColumn("now", batch_stamp())
-    return inbox.start(members, restate, f"{target_dir}/checkpoints/member_changes", output_mode="update")
+        earliest = batch.agg(F.min(Sightings.time_of("loaded_at"))).first()[0] or datetime.max
+        since, members = local_timestamp(earliest), batch.selectExpr("clublidnummer AS member_id")
+        recent = table.read(day for day in table.partitions if day >= earliest.date().isoformat())
+        logged = keep_known_keys(recent.where(F.col("changed_at") >= since), members, ["member_id"])
+        versions = keep_known_keys(history.where(F.coalesce("valid_to", since) >= since), members, ["member_id"])
+        with materialized(membership_changes(versions)) as changes:
+            added, gone = (drop_known_keys(*pair, changes.columns) for pair in ((changes, logged), (logged, changes)))
+            load_delete_insert(table, added, ["member_id", "changed_at"], restated=gone)
+
+    return inbox.start(inbox.stream("club_members"), restate, f"{target_dir}/checkpoints/member_history")
 
 
 def stream_member_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

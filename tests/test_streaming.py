@@ -110,6 +110,16 @@ def test_a_backfill_adds_only_what_has_landed_since_the_last(spark, sources, awk
     assert_same(lines, expected(awkward_dir, "stream_invoice_lines"))
 
 
+def test_a_second_backfill_delivers_rows_that_are_stamped_before_the_first(spark, sources, target_dir):
+    def sale(name: str, landed: int) -> dict:
+        return {"transaction_id": name, "transaction_date": date(2023, 6, 1), "loaded_at": datetime(2023, 6, landed)}
+
+    first = [sale("S1", 9)]
+    for rows in (first, [*first, *first, sale("S2", 9), sale("S3", 2)]):
+        weeks = finance.stream_shop_revenue(spark, sources(sales_transactions=rows), target_dir)
+        assert_rows(weeks.select("sale_count"), [(len(rows),)])
+
+
 def _line(day: int) -> dict:
     return {"line_item_id": f"L{day}", "invoice_id": f"I{day}", "loaded_at": datetime(2023, 6, day)}
 
