@@ -9,7 +9,7 @@ from slotflow.learning import churn, demand, no_shows, segments
 from slotflow.plans import publish, views
 from slotflow.quality import audits, deliveries, drift, failures, files, freshness, keys, report, sources
 from slotflow.reports import availability, bookings, coaching, competition, finance, members, occupancy, weather
-from slotflow.sources import landing
+from slotflow.sources import inference, landing
 from slotflow.streaming import bookings as booking_streams
 from slotflow.streaming import finance as finance_streams
 from slotflow.streaming import members as member_streams
@@ -17,7 +17,7 @@ from slotflow.streaming import weather as weather_streams
 from slotflow.warehouse import build, from_exports, history, refresh, replay
 
 _MODULES = (
-    *(landing, views, publish, build, from_exports, refresh, replay, history),
+    *(landing, inference, views, publish, build, from_exports, refresh, replay, history),
     *(failures, report, sources, files, keys, freshness, deliveries, drift, audits),
     *(bookings, availability, occupancy, weather, members, coaching, competition, finance),
     *(demand, no_shows, churn, segments),
