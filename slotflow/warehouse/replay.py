@@ -14,6 +14,7 @@ from slotflow.reports.dashboard import FEED_INPUTS, publish_dashboard_feed
 from slotflow.session import side_by_side
 from slotflow.sources.folders import scratch_folder
 from slotflow.warehouse import refresh
+from slotflow.warehouse.backfill import backfill_facts
 from slotflow.warehouse.build import Build, in_waves
 from slotflow.warehouse.loads import INCREMENTAL_LOADS
 from slotflow.warehouse.refresh import Run
@@ -51,12 +52,23 @@ def replayed_reservation_events(spark: SparkSession, source_dir: str) -> DataFra
     return refresh.reload_reservation_months(spark, source_dir, runs=RUNS_OF_2023)
 
 
-def replayed_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per month, how far three runs leave the four incremental facts from a full rebuild."""
+def _replayed_facts(spark: SparkSession, source_dir: str) -> str:
     folder = scratch_folder(spark, "replay")
     replay = partial(refresh.refresh_fact, spark=spark, source_dir=source_dir, target_dir=folder, runs=RUNS_OF_2023)
     side_by_side(spark, replay, INCREMENTAL_LOADS)
-    return incremental_drift(spark, source_dir, folder)
+    return folder
+
+
+def replayed_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, how far three runs leave the four incremental facts from a full rebuild."""
+    return incremental_drift(spark, source_dir, _replayed_facts(spark, source_dir))
+
+
+def replayed_backfill(
+    spark: SparkSession, source_dir: str, first: date = date(2023, 4, 10), last: date = date(2023, 8, 10)
+) -> DataFrame:
+    """Per venue and day, what repairing a range of dates changes in the four facts that three runs leave."""
+    return backfill_facts(spark, source_dir, _replayed_facts(spark, source_dir), first, last)
 
 
 def replayed_dashboard_feed(spark: SparkSession, source_dir: str) -> DataFrame:
