@@ -1,4 +1,4 @@
-"""The command line: ``python -m slotflow <command>``. It exits with 1 if data tests stop or fail the command."""
+"""The command line: ``python -m slotflow <command>``. It exits with 1 if faulty data stops or fails the command."""
 
 import argparse
 import inspect
@@ -20,12 +20,18 @@ from slotflow.quality.sources import check_raw_sources
 from slotflow.quality.stored import check_stored_warehouse
 from slotflow.reports.dashboard import publish_dashboard_feed
 from slotflow.session import get_session
-from slotflow.sources.landing import LAYOUTS, land_csv_file, land_exports
-from slotflow.sources.tables import read_table
+from slotflow.sources.exports import ExportLayout, read_export_folder
+from slotflow.sources.inference import land_undeclared
+from slotflow.sources.landing import LAYOUTS, BadDeliveryError, land_csv_file, land_exports
+from slotflow.sources.reload import has_failed_deliveries, reload_raw_sources
+from slotflow.sources.tables import SchemaDriftError, read_table
 from slotflow.streaming import bookings, finance, members, weather
 from slotflow.streaming.inbox import Inbox
-from slotflow.warehouse.build import STORED, build_warehouse, register_views
+from slotflow.warehouse.backfill import backfill_facts
+from slotflow.warehouse.build import ALL_TESTS, KEY_TESTS, STORED, build_warehouse, register_views
 from slotflow.warehouse.changes import FAILED, try_changes
+from slotflow.warehouse.compaction import TARGET_FILE_BYTES, compact_closed_months
+from slotflow.warehouse.deploy import has_held_back, publish_after_tests
 from slotflow.warehouse.refresh import Run, refresh_warehouse
 
 _ROWS_SHOWN = 100
@@ -55,15 +61,49 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
     if args.large_file:
-        land_csv_file(spark, args.large_file, args.source, args.target_dir, args.separator)
+        land_csv_file(spark, args.large_file, args.source, args.target_dir, args.separator, args.strict)
     else:
-        land_exports(spark, args.source_dir, args.source, args.target_dir)
+        land_exports(spark, args.source_dir, args.source, args.target_dir, args.strict)
     ledger = read_table(spark, f"{args.target_dir}/ledger/{args.source}")
     totals = (F.sum(name).alias(name) for name in ("rows_loaded", "rows_rejected"))
     _show(ledger.groupBy("status").agg(F.count("*").alias("files"), *totals))
     return 0
 
 
+def _reload(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
+    report = reload_raw_sources(spark, args.source_dir, args.target_dir, args.strict)
+    _show(report.orderBy(F.desc("bad_files"), "source_name", "venue_id"), args.output)
+    return int(has_failed_deliveries(report))
+
+
+def _infer(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
+    layout = LAYOUTS.get(args.name, ExportLayout())
+    personal_headers = (*layout.personal_headers, *args.drop)
+    layout = replace(
+        layout, separator=args.separator or layout.separator, personal_headers=personal_headers, has_workbooks=True
+    )
+    _show(land_undeclared(read_export_folder(spark, args.source_dir), args.name, args.target_dir, layout), args.output)
+    return 0
+
+
+def _deploy(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
+    report = publish_after_tests(spark, args.source_dir, args.target_dir, config, args.blocking, args.only)
+    _show(report)
+    return int(has_held_back(report))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
+    days = backfill_facts(spark, args.source_dir, args.target_dir, args.first, args.last, config)
+    _show(days if args.output else days.where("inserted_rows + updated_rows + deleted_rows > 0"), args.output)
+    return 0
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
+    target_bytes = args.file_bytes or config.compact_to_bytes or TARGET_FILE_BYTES
+    _show(compact_closed_months(spark, f"{args.target_dir}/{args.table}", target_bytes))
+    return 0
+
+
 def _build(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -> int:
     _show(build_warehouse(spark, args.source_dir, args.target_dir, config, args.only, args.strict))
     return 0
@@ -146,15 +186,33 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--source-dir", help="a folder of CSV files and workbooks, each decoded by one task")
     delivery.add_argument("--large-file", help="one CSV file of any size, decoded by many tasks")
     land.add_argument("--separator", help="of the large file, if not the source's usual one")
+    reload = command("reload", _reload, "replace each venue's raw rows by its delivery, all or nothing", *both)
+    for sub in (land, reload):
+        sub.add_argument("--strict", action="store_true", help="one bad file keeps the whole old table")
+
+    infer = command("infer", _infer, "land export files in types inferred from all their records", *both)
+    infer.add_argument("name", help="of the table; that of a known source brings its separator and personal columns")
+    infer.add_argument("--separator")
+    infer.add_argument("--drop", nargs="+", default=[], metavar="HEADER", help="personal columns, exactly spelt")
 
     build = command("build", _build, "build, test and store the star schema", *both)
     refresh = command("refresh", _refresh, "bring a stored star schema up to date, or start one", *both)
-    for sub in (build, refresh):
+    deploy = command("deploy", _deploy, "rebuild a star schema and publish the tables that pass their tests", *both)
+    deploy.add_argument("--blocking", nargs="+", choices=ALL_TESTS, default=KEY_TESTS, metavar="TEST")
+    for sub in (build, refresh, deploy):
         sub.add_argument("--only", nargs="+", choices=STORED, metavar="TABLE", help="these and what they need")
-        sub.add_argument("--strict", action="store_true", help="a failed test stops the tables that depend on it")
+    for sub in (build, refresh):
+        sub.add_argument("--strict", action="store_true", help="a failed test holds back its table and its dependants")
     refresh.add_argument("--full-refresh", action="store_true", help="rebuild the incremental facts")
     refresh.add_argument("--run-id", help="give the same id again to resume a stopped run")
 
+    backfill = command("backfill", _backfill, "restate a range of dates in the incremental facts", *both)
+    for end in ("first", "last"):
+        backfill.add_argument(end, type=date.fromisoformat)
+    compact = command("compact", _compact, "merge the small files of a fact's finished months", "--target-dir")
+    compact.add_argument("table")
+    compact.add_argument("--file-bytes", type=int, help="the size to merge files up to; 128 MiB unless configured")
+
     trial = command("try", _try, "rebuild and test what a change affects, beside production", *both, "--production-dir")
     trial.add_argument("--changed", nargs="+", default=[], metavar="RELATION")
     trial.add_argument("--tolerate-known-failures", action="store_true", help="fail only if a test gets worse")
@@ -176,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "query a stored star schema", "--target-dir")
     sql.add_argument("query")
-    for sub in (drift, run, sql):
+    for sub in (reload, infer, backfill, drift, run, sql):
         sub.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
     return parser
 
@@ -191,3 +249,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataTestError as error:
         print(f"data tests failed: {error}", file=sys.stderr)
         return 1
+    except (BadDeliveryError, SchemaDriftError) as error:
+        print(f"refused: {error}", file=sys.stderr)
+        return 1

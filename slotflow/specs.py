@@ -16,9 +16,13 @@ def has_specification(name: str) -> bool:
 
 def specification(name: str) -> str:
     """One self-contained query over the raw tables."""
-    return f"WITH run AS (SELECT DATE '2023-12-31' AS as_of)\nSELECT * FROM {_expanded(name)}"
+    return self_contained(f"{{{{{name}}}}}")
 
 
-def _expanded(name: str) -> str:
-    text = _FILES[name].read_text(encoding="utf-8")
-    return "(\n" + re.sub(r"\{\{(\w+)\}\}", lambda use: _expanded(use[1]), text) + ")"
+def self_contained(relation: str) -> str:
+    """A query for a relation that is stated in terms of the statements."""
+    return f"WITH run AS (SELECT DATE '2023-12-31' AS as_of)\nSELECT * FROM {_expanded(relation)}"
+
+
+def _expanded(text: str) -> str:
+    return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{_expanded(_FILES[use[1]].read_text(encoding='utf-8'))})", text)

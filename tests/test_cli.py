@@ -59,11 +59,13 @@ def test_streams_take_what_has_arrived_and_stop(spark, sources, tmp_path, target
     assert_rows(read_table(spark, f"{target_dir}/shop_revenue"), [(date(2023, 6, 12), "Balls", 1, 0)])
 
 
-def test_drift_counts_what_the_warehouse_lacks(sources, target_dir, capsys):
+def test_drift_counts_what_the_warehouse_lacks_and_a_backfill_adds_it(sources, target_dir, capsys):
     assert main(["build", "--source-dir", sources(), "--target-dir", target_dir, "--only", *INCREMENTAL_LOADS]) == 0
     source_dir = sources(weather_data=[reading("2023-06-15T09:00:00")])
     assert main(["drift", "--source-dir", source_dir, "--target-dir", target_dir]) == 0
     assert "|fct_weather|2023-06-01|0|1|0|0|1|0|true|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["backfill", "2023-06-15", "2023-06-15", "--source-dir", source_dir, "--target-dir", target_dir]) == 0
+    assert "|fct_weather|7|2023-06-15|1|0|0|1|0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_large_file_is_landed_and_the_sources_are_tested(spark, sources, tmp_path, target_dir):
@@ -71,3 +73,23 @@ def test_a_large_file_is_landed_and_the_sources_are_tested(spark, sources, tmp_p
     assert main(["land", "weather_data", "--large-file", str(tmp_path / "all.csv"), "--target-dir", target_dir]) == 0
     assert_rows(read_table(spark, f"{target_dir}/weather_data").select("venue_id"), [(3,)])
     assert main(["test-sources", "--source-dir", sources(coaches=[{}]), "--target-dir", target_dir]) == 1
+
+
+def test_a_bad_delivery_sets_the_exit_code_and_unknown_files_are_landed(spark, tmp_path, target_dir, capsys):
+    folder = tmp_path / "exports/weather_data/venue=3"
+    folder.mkdir(parents=True)
+    (folder / "june.csv").write_text("datetime,Observer\n2023-06-15T09:00:00,made up\n")
+    one_source, all_sources = (["--source-dir", str(path), "--target-dir", target_dir] for path in folder.parents[:2])
+    assert main(["land", "weather_data", *one_source, "--strict"]) == 0
+    (folder / "july.csv").touch()
+    assert main(["land", "weather_data", *one_source, "--strict"]) == main(["reload", *all_sources]) == 1
+    assert "july.csv: unreadable" in capsys.readouterr().err
+    assert main(["infer", "readings", *one_source, "--drop", "Observer"]) == 0
+    assert read_table(spark, f"{target_dir}/readings").columns[3:] == ["datetime"]
+
+
+def test_a_table_is_deployed_unless_it_fails_and_can_be_compacted(sources, target_dir):
+    for time, code in (("2023-06-15T09:00:00", 0), ("unreadable", 1)):
+        folders = ["--source-dir", sources(weather_data=[reading(time)]), "--target-dir", target_dir]
+        assert main(["deploy", *folders, "--only", "fct_weather"]) == code
+    assert main(["compact", "fct_weather", "--target-dir", target_dir]) == 0
