@@ -94,7 +94,7 @@ def test_odd_repeated_and_very_long_rows_each_get_their_own_result(spark):
 
 def test_no_step_runs_python_or_a_nested_loop(spark, sample_dir, monkeypatch):
     steps, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (steps.append(writer._df), write(writer, path)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda rows, path: (steps.append(rows._df), write(rows, path)))
     steps.append(license_mentions(spark, sample_dir))
     plans = "".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
     assert len(steps) == 4 and not re.search("Python|Arrow|Pandas|RDD|NestedLoop|Cartesian", plans)

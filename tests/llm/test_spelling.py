@@ -47,7 +47,9 @@ def _occurrences(spark, counts: dict):
 
 # "a" and "n" fall into one group, so some edits change no count.
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(st.sets(st.text("anbé\U0001f3be", min_size=1, max_size=5), min_size=1), st.sampled_from(["", "a" * 13, "b" * 40]))
+@given(
+    st.sets(st.text("anbé\U0001f3be", min_size=1, max_size=5), min_size=1), st.sampled_from(["", "a" * 13, "b" * 40])
+)
 def test_the_trie_finds_each_near_pair_once(stems, padding):
     words = [padding + stem for stem in stems]
     held = Words(pa.array(words))
