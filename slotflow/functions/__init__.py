@@ -1,5 +1,9 @@
 """Column expressions for cleaning and deriving values. All are built-in Spark functions; none is a UDF."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,16 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse an expression over named columns. Building it takes a call to the JVM for each of its nodes."""
+    remembered = lru_cache(lambda context, *names, **options: build(*names, **options))
+
+    @wraps(build)
+    def expression(*inputs, **options) -> Column:
+        if all(isinstance(value, str | int) for value in (*inputs, *options.values())):
+            return remembered(SparkContext.getOrCreate(), *inputs, **options)
+        return build(*inputs, **options)
+
+    return expression

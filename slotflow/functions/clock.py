@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotflow.functions import ColumnOrName, as_column
+from slotflow.functions import ColumnOrName, as_column, built_once
 from slotflow.functions.dates import ISO_DATE
 from slotflow.functions.numbers import whole_units
 from slotflow.functions.text import has_shape, if_shaped
@@ -21,11 +21,13 @@ def _seconds(text: ColumnOrName, *units: int) -> Column:
     return sum(rest, first)
 
 
+@built_once
 def parse_clock(text: ColumnOrName) -> Column:
     """Seconds since midnight of a valid ``HH:mm:ss``, else null."""
     return F.when(has_shape(text, _HOUR + _SIXTIETHS * 2), _seconds(text, 3600, 60, 1))
 
 
+@built_once
 def parse_mixed_times(text: ColumnOrName) -> Column:
     """Seconds since midnight of a valid ``H:mm``, ``H:mm:ss`` or ``yyyy-MM-dd HH:mm:ss``, else null."""
     clock, timestamp = rf"(?:{_HOUR}|\d){_SIXTIETHS}", f"{ISO_DATE} {_HOUR}{_SIXTIETHS * 2}"
@@ -34,6 +36,7 @@ def parse_mixed_times(text: ColumnOrName) -> Column:
     return F.when(has_shape(text, clock), _seconds(text, 3600, 60)).when(has_seconds, _seconds(text, 3600, 60, 1))
 
 
+@built_once
 def format_clock(seconds: ColumnOrName) -> Column:
     """Seconds since midnight as ``HH:mm:ss``; the end of the day reads ``00:00:00``."""
     # Looking the digits up in a constant array is several times faster than formatting a timestamp.
@@ -62,6 +65,7 @@ def hour_of_day(seconds: ColumnOrName) -> Column:
     return whole_units(seconds, 3600).cast("int")
 
 
+@built_once
 def minutes_between(starts: ColumnOrName, ends: ColumnOrName) -> Column:
     """Signed minutes between two times. Seconds are dropped from each, so adjacent intervals add up."""
     return minute_of_day(ends) - minute_of_day(starts)

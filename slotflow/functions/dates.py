@@ -8,24 +8,27 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotflow.functions import ColumnOrName, as_column
+from slotflow.functions import ColumnOrName, as_column, built_once
 from slotflow.functions.text import if_shaped
 
 _YEAR = r"(?!0000)\d{4}"
 ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 
 
+@built_once
 def parse_iso_date(text: ColumnOrName) -> Column:
     """A real date written ``yyyy-MM-dd``, else null."""
     return if_shaped(text, ISO_DATE).try_cast("date")
 
 
+@built_once
 def parse_day_first_dates(text: ColumnOrName) -> Column:
     """A real date written day/month/year, padded or not, else null."""
     parts = F.split(if_shaped(text, rf"\d\d?/\d\d?/{_YEAR}"), "/")
     return F.array_join(F.reverse(parts), "-").try_cast("date")
 
 
+@built_once
 def parse_local_timestamp(text: ColumnOrName) -> Column:
     """A real local time written ``yyyy-MM-ddTHH:mm:ss``, or with a space for the T, else null."""
     return if_shaped(text, rf"{ISO_DATE}[T ]\d\d:\d\d:\d\d").try_cast("timestamp_ntz")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotflow.functions import ColumnOrName, as_column
+from slotflow.functions import ColumnOrName, as_column, built_once
 
 
 def surrogate_key(*parts: ColumnOrName) -> Column:
@@ -11,6 +11,7 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
     return F.md5(F.array_join(F.array(*(as_column(part).cast("string") for part in parts)), "-", ""))
 
 
+@built_once
 def readable_key(first: ColumnOrName, *rest: ColumnOrName) -> Column:
     """The parts joined by ``_``; null if any is, where ``concat_ws`` would skip it and make keys collide."""
     tail = (F.concat(F.lit("_"), as_column(part).cast("string")) for part in rest)

@@ -3,25 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotflow.functions import ColumnOrName, as_column
+from slotflow.functions import ColumnOrName, as_column, built_once
 from slotflow.functions.text import if_shaped
 
 # Spark's cast would also take Java literals such as "1d" and "0x1p3".
 _FLOAT = r"(?i)\s*[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|inf|infinity|nan)\s*"
 
 
+@built_once
 def narrow_to_digits(number: ColumnOrName, digits: int) -> Column:
     """The nearest ``int``, halves going away from zero; null unless it fits ``digits`` digits (at most 9)."""
     nearest, limit = F.round(number), 10**digits - 1
     return F.when(nearest.between(-limit, limit), nearest.cast("int"))
 
 
+@built_once
 def nearest_bigint(number: ColumnOrName) -> Column:
     """An identifier exported as a double, as ``bigint``; null if it is not finite or beyond 64 bits."""
     number = as_column(number)
     return F.when((number >= -(2.0**63)) & (number < 2.0**63), F.round(number).cast("bigint"))
 
 
+@built_once
 def parse_float(text: ColumnOrName) -> Column:
     """Text as a double; null if it is no number, as with the decimal comma in ``7,5``."""
     return if_shaped(text, _FLOAT).try_cast("double")
@@ -42,6 +45,7 @@ def bucket_decades(number: ColumnOrName) -> Column:
     return as_column(number) - F.pmod(number, F.lit(10))
 
 
+@built_once
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole`` to two places, halves going up, in decimal arithmetic; null if ``whole`` is 0."""
     ratio = F.try_divide(as_column(part).cast("decimal(20,0)") * 100, as_column(whole))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotflow.functions import ColumnOrName, as_column
+from slotflow.functions import ColumnOrName, as_column, built_once
 
 # In a place name, a word starts after white space or one of these marks.
 _WORD_START = r"(?<=[\s\-.,/()])"
@@ -26,12 +26,14 @@ def normalize_text(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(F.trim(text)), r"\s+", " ")
 
 
+@built_once
 def parse_yes_no(text: ColumnOrName) -> Column:
     """Read Dutch ``ja`` and ``nee``, in any case and padding. Anything else is unknown, not false."""
     word = F.lower(F.trim(text))
     return F.when(word == "ja", True).when(word == "nee", False)
 
 
+@built_once
 def title_case_places(text: ColumnOrName) -> Column:
     """Repair a place name typed in capitals: ``IJVERLAAR NB`` becomes ``IJverlaar NB``.
 
@@ -44,6 +46,7 @@ def title_case_places(text: ColumnOrName) -> Column:
     return F.when(F.upper(text) == text, F.concat(name, F.regexp_extract(text, _PROVINCE_CODE, 0))).otherwise(text)
 
 
+@built_once
 def extract_resource_number(label: ColumnOrName) -> Column:
     """The last character of a label such as ``Baan 3`` as a number; null if it is not a digit."""
     digit = F.ascii(F.substring(label, -1, 1)) - ord("0")

@@ -5,6 +5,8 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from slotflow.operators.incremental import load_delete_insert
 from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, splittable
 from slotflow.operators.ordering import with_next, with_previous
 from slotflow.operators.sightings import Sightings
+from slotflow.session import side_by_side
 from slotflow.sources.folders import Folder, materialized
 from slotflow.sources.tables import Partitioning, StoredTable
 
@@ -38,16 +41,29 @@ def versions(states: DataFrame, key: str, tracked: Sequence[str], seen_at: str)
 
 
 def snapshot_scd2(
-    table: StoredTable, sightings: Sightings, tracked: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    table: StoredTable,
+    sightings: Sightings,
+    delivered: DataFrame,
+    stage: Callable[[DataFrame], DataFrame],
+    resolve: Callable[[DataFrame], DataFrame],
+    tracked: Sequence[str],
 ) -> None:
-    """Bring a history, stored ``BY_VALIDITY``, in line with its sightings, whether the new ones are in order or late.
+    """Take a delivery into a history, stored ``BY_VALIDITY``, whether its loads are new, late, partial or repeated.
 
-    Only the keys of the new deliveries are replayed, and only from the earliest of those on. ``resolve`` picks one row
-    per key and load. Only the versions that differ are written, and closing and opening share one load, so a stop
-    cannot leave a key with two open versions.
+    ``stage`` turns delivered rows into states, and ``resolve`` picks one of those per key and load. Only unseen loads
+    are staged, and only their keys are replayed, from the earliest of them on. Only the versions that differ are
+    written, and closing and opening share one load, so a stop cannot leave a key with two open versions.
     """
     key, seen_at, folder = sightings.key, sightings.seen_at, Folder(table.spark, table.work_dir)
     replayed = int(folder.read(_REPLAYED_NOTE)) if folder.has(_REPLAYED_NOTE) else -1
+    record = partial(sightings.record, delivered, stage)
+    if table.exists or sightings.last_number >= 0:
+        record()
+    else:
+        # The first history follows from the delivery alone, so it is written beside the sightings.
+        write = partial(table.stage, versions(resolve(stage(delivered)), key, tracked, seen_at))
+        table.commit(side_by_side(table.spark, call, [record, write])[write])
+        replayed = sightings.last_number
     if not table.exists:
         table.append(versions(resolve(sightings.everything()), key, tracked, seen_at))
     elif replayed < sightings.last_number:

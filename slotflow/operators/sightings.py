@@ -54,16 +54,11 @@ class Sightings:
             loads.discard()
             return
 
+        last = self.last_number if last is None else last
         states = stage(keep_known_keys(delivered, loads.read(), [self.seen_at]) if self._loads.exists else delivered)
-        state = F.struct(*(name for name in states.columns if name != self.seen_at))
-        numbers = loads.read().select(F.col(self.seen_at).alias("_load"), "number")
-        seen = states.join(numbers, F.col(self.seen_at).eqNullSafe(F.col("_load")))
-        runs = seen.select(state.alias("state"), F.expr("number AS starts"), F.expr("number + 1 AS ends")).distinct()
-        if self._runs.exists:
-            runs = runs.unionByName(self._runs.read(["open"]))
-        merged = merge_touching(runs.withColumn("block", F.expr(f"starts div {_LONGEST_RUN}")), ["state", "block"])
-        self._loads.tags = self._runs.tags = {"last_number": str(last := self.last_number if last is None else last)}
-        staged = self._runs.stage(merged.selectExpr(*runs.columns, f"IF(ends > {last}, 'open', 'closed') AS run"))
+        runs = self._extended_runs(states, loads.read()).selectExpr("*", f"IF(ends > {last}, 'open', 'closed') AS run")
+        staged = self._runs.stage(runs, file_per_task=True)
+        self._loads.tags = self._runs.tags = {"last_number": str(last)}
         self._loads.commit(loads)
         self._runs.commit(staged, replacing={"open"}.intersection(self._runs.partitions))
 
@@ -89,6 +84,17 @@ class Sightings:
         """A load without a time counts as the earliest."""
         return F.coalesce(column, local_timestamp(datetime.min))
 
+    def _extended_runs(self, states: DataFrame, loads: DataFrame) -> DataFrame:
+        """The open runs, merged with the states seen in newly numbered loads."""
+        state = F.struct(*(name for name in states.columns if name != self.seen_at)).alias("state")
+        numbers = loads.selectExpr(f"`{self.seen_at}` AS _load", "number AS _number")
+        seen = states.join(numbers, F.col(self.seen_at).eqNullSafe(F.col("_load"))).select(state, "_number").distinct()
+        runs = seen.selectExpr("state", "_number AS starts", "_number + 1 AS ends")
+        if self._runs.exists:
+            runs = runs.unionByName(self._runs.read(["open"]))
+        blocked = runs.withColumn("block", F.expr(f"starts div {_LONGEST_RUN}"))
+        return merge_touching(blocked, ["state", "block"]).drop("block")
+
     def _spelt_out(self, runs: DataFrame, first: int) -> DataFrame:
         numbered = runs.select("state", F.expr(f"explode(sequence(greatest(starts, {first}), ends - 1)) AS number"))
         return numbered.join(splittable(self._loads.read()), "number").select("state.*", self.seen_at)

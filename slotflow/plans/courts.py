@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.config import ClubConfig, OpeningHours
+from slotflow.functions import built_once
 from slotflow.functions.clock import at_time, format_clock, hour_of_day, minutes_between
 from slotflow.functions.dates import calendar_parts, flag_closed_season, month_start
 from slotflow.functions.keys import readable_key, surrogate_key
@@ -30,6 +31,7 @@ NOT_BOOKED = "Niet geboekt"
 NOT_OPEN = "Club niet open"
 
 
+@built_once
 def reservation_id(starts: str = "starts") -> Column:
     """The id of the booking that starts at the given second of a row's court-day."""
     return surrogate_key(*COURT_DAY, format_clock(starts))

@@ -1,7 +1,8 @@
 """Starting and sharing a Spark session. The settings here only add speed: any other session works too."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
+from graphlib import TopologicalSorter
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-_CONCURRENT_QUERIES = 6
+_CONCURRENT_QUERIES = 8
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 RECOMMENDED = {
@@ -49,11 +50,33 @@ def side_by_side(spark: SparkSession, action: Callable[[Name], Result], names: I
     All run to their end before the first error is raised. They keep the caller's job group and tags, so
     cancelling those stops them too.
     """
+    if len(names := list(names)) < 2:
+        return {name: action(name) for name in names}
     with ThreadPoolExecutor(_CONCURRENT_QUERIES) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
     return {name: outcome.result() for name, outcome in running.items()}
 
 
+def when_ready(spark: SparkSession, action: Callable[[Name], object], needs: Mapping[Name, Iterable[Name]]) -> None:
+    """``side_by_side`` for actions that each wait for those that they need. Ready ones start in their order.
+
+    After an error no further action is started.
+    """
+    order, places = TopologicalSorter(needs), {name: place for place, name in enumerate(needs)}
+    order.prepare()
+    ready: list[Name] = []
+    running: dict[Future, Name] = {}
+    with ThreadPoolExecutor(_CONCURRENT_QUERIES) as pool:
+        while order.is_active():
+            ready = sorted([*ready, *order.get_ready()], key=places.get)
+            while ready and len(running) < _CONCURRENT_QUERIES:
+                name = ready.pop(0)
+                running[pool.submit(inheritable_thread_target(spark)(action), name)] = name
+            for finished in wait(running, return_when=FIRST_COMPLETED).done:
+                finished.result()
+                order.done(running.pop(finished))
+
+
 def together(spark: SparkSession, **actions: Callable[[], object]) -> None:
     """``side_by_side`` for actions of different kinds."""
     side_by_side(spark, lambda name: actions[name](), actions)

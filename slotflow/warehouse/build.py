@@ -5,6 +5,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from enum import Enum
 from functools import partial
 from graphlib import TopologicalSorter
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -30,7 +31,7 @@ from slotflow.quality.report import (
 )
 from slotflow.quality.sources import drift_outcomes, find_drifted_sources, run_source_tests, store_source_report
 from slotflow.quality.suite import DATA_TESTS, DataTest
-from slotflow.session import side_by_side, together
+from slotflow.session import side_by_side, together, when_ready
 from slotflow.sources.folders import output_folder
 from slotflow.sources.schemas import RAW_DUMPS, REQUIRED
 from slotflow.sources.tables import Audit, SchemaDriftError, StoredTable, read_table, table_tags
@@ -68,10 +69,10 @@ class Mode(Enum):
     FULL_REFRESH = "full refresh"
 
 
-def in_waves(tables: Iterable[str], needs: Callable[[str], frozenset[str]] = upstream) -> list[list[str]]:
-    """The tables in groups, each of which ``needs`` only the groups before it."""
+def in_waves(tables: Iterable[str]) -> list[list[str]]:
+    """The tables in groups, each of which is built only from the groups before it."""
     tables = list(tables)
-    order = TopologicalSorter({name: needs(name).intersection(tables) for name in tables})
+    order = TopologicalSorter({name: upstream(name).intersection(tables) for name in tables})
     order.prepare()
     waves = []
     while order.is_active():
@@ -105,6 +106,7 @@ class Build:
         self._outcomes: dict[str, list[Outcome]] = {}
         self._counts: dict[str, list[int]] = {}
         self._failed: list[Outcome] = []
+        self._lock = Lock()
 
     def run(self, only: Sequence[str] | None = None, strict: bool = False) -> list[str]:
         """Store the tables and the reports on them and on their sources; return the names of the tables stored.
@@ -140,7 +142,8 @@ class Build:
     def store(self, tables: Sequence[str]) -> None:
         """Write tables that do not depend on each other, side by side."""
         written = side_by_side(self.club.spark, self._write_unless_rejected, tables)
-        self.club = self.club.using({name: rows for name, rows in written.items() if rows is not None})
+        with self._lock:
+            self.club = self.club.using({name: rows for name, rows in written.items() if rows is not None})
 
     def test(self, relations: Iterable[str]) -> list[Outcome]:
         """Run the tests of those relations that this run has not tested yet. Published ones must be stored."""
@@ -158,16 +161,23 @@ class Build:
         )
 
     def _build(self, tables: Sequence[str], relations: Collection[str]) -> None:
-        spark = self.club.spark
+        """Store each table as soon as its inputs are, and their tests are over if those can block it."""
+        spark, tested = self.club.spark, sorted(_TESTED.intersection(relations))
 
-        def test_what_is_ready(unbuilt: set[str]) -> None:
-            self.test(name for name in relations if unbuilt.isdisjoint({name, *upstream(name)}))
+        def store(name: str) -> None:
+            self.store([name] if self._may_build(name) else [])
 
-        for wave in [*in_waves(tables, draws_on if self.blocking else upstream), []]:
-            tests = partial(test_what_is_ready, set(tables).difference(self._tables_that_were(ACCEPTED)))
-            if self.blocking:
-                tests()
-            together(spark, tables=partial(self.store, [name for name in wave if self._may_build(name)]), tests=tests)
+        def test(name: str) -> None:
+            if {name, *upstream(name)}.intersection(tables).issubset(self._tables_that_were(ACCEPTED)):
+                self.test([name])
+
+        def needs(step: Callable[[str], None], name: str) -> list[tuple]:
+            inputs = {name, *upstream(name)} if step is test else draws_on(name) if self.blocking else upstream(name)
+            guards = inputs.intersection(tested) if step is store and self.blocking else ()
+            return [*((store, table) for table in inputs.intersection(tables)), *((test, table) for table in guards)]
+
+        steps = [*((store, name) for name in tables), *((test, name) for name in tested)]
+        when_ready(spark, lambda step: step[0](step[1]), {step: needs(*step) for step in steps})
         report = StoredTable(spark, f"{self.target_dir}/build_report", VERDICT_COLUMNS)
         verdicts = partial(update_report, report, list(self.verdicts.values()), lambda line: line[0])
         together(spark, tests=self.store_reports, verdicts=verdicts)

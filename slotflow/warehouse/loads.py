@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from operator import call
 
 from pyspark.sql import DataFrame
 
@@ -37,7 +38,7 @@ def _load_above(marks: Marks, load: Callable[[], list[str]], *indexes: RawIndex)
     steps = [index.update for index in indexes]
     finish = [lambda: marks.advance(load())]
     for group in (steps, finish) if marks.table.exists else (steps + finish,):
-        side_by_side(marks.table.spark, lambda step: step(), group)
+        side_by_side(marks.table.spark, call, group)
 
 
 def _with_recent_slots(club: Club, marks: Marks, bookings: RawIndex) -> Club:
@@ -105,9 +106,11 @@ def extend_member_history(club: Club, table: StoredTable) -> DataFrame:
 
     The club's roster need hold only those.
     """
-    sightings = member_sightings(table)
-    sightings.record(club["club_members"], lambda unseen: club.using({"club_members": unseen})["roster_loads"])
-    snapshot_scd2(table, sightings, TRACKED_MEMBER_COLUMNS, member_states)
+
+    def stage(unseen: DataFrame) -> DataFrame:
+        return club.using({"club_members": unseen})["roster_loads"]
+
+    snapshot_scd2(table, member_sightings(table), club["club_members"], stage, member_states, TRACKED_MEMBER_COLUMNS)
     return table.read()
 
 

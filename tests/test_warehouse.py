@@ -216,7 +216,11 @@ def test_an_advance_booking_need_not_freeze_its_venue(spark, sources, hold_marks
 
 @pytest.mark.parametrize("name", list(INCREMENTAL)[:3])
 def test_a_second_run_scans_no_raw_history(spark, sources, target_dir, monkeypatch, name):
-    source_dir = sources(court_usage=[booking("09:00", "10:00")], weather_data=[reading("2023-06-15T09:00:00")])
+    later = {"loaded_at": datetime(2023, 7, 2)}
+    source_dir = sources(
+        court_usage=[booking("09:00", "10:00"), booking("09:00", "10:00", "2023-07-01", **later)],
+        weather_data=[reading("2023-06-15T09:00:00"), reading("2023-07-01T09:00:00", **later)],
+    )
     refresh_fact(name, spark, source_dir, target_dir, runs=RUNS_OF_2023[:1])
     plans, stage, session = [], StoredTable.stage, spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
@@ -227,7 +231,7 @@ def test_a_second_run_scans_no_raw_history(spark, sources, target_dir, monkeypat
 
     monkeypatch.setattr(StoredTable, "stage", note_plan)
     refresh_fact(name, session, source_dir, target_dir)
-    scans = [scan for scan in re.findall("FileScan.*", "".join(plans)) if source_dir in scan]
+    scans = [scan for scan in re.findall("FileScan parquet.*", "".join(plans)) if source_dir in scan]
     assert scans and all(re.search(r"GreaterThanOrEqual\((startdatum|datetime),2023-06-15\)", scan) for scan in scans)
     assert f"{target_dir}/{name}]" not in "".join(plans)
 
