@@ -1,6 +1,7 @@
 """Reading the corpus tables, and the DataFrame steps that several operators share."""
 
-from string import ascii_lowercase, ascii_uppercase
+from functools import reduce
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ def utf8(text: Column | str) -> Column:
 
 
 def lower_ascii(text: Column | str) -> Column:
-    """A text with only A to Z lower-cased. One that is all ASCII takes the faster way to the same result."""
-    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
+    """A text with only A to Z lower-cased. On long texts, 26 replacements of bytes are faster than ``translate``."""
+    replaced = reduce(lambda done, letter: F.replace(done, F.lit(letter.upper()), F.lit(letter)), ascii_lowercase, text)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(replaced)
 
 
 def lane(rows: DataFrame, *identity: Column | str) -> Column:

@@ -4,8 +4,8 @@ A token is two neighbouring words. A block meets a template if it holds a given
 are ordered by their frequency in the whole corpus, rarest first, and a pair is verified only if it passes the prefix,
 length and positional filters of Xiao, Wang, Lin and Yu (2008), none of which can lose a match.
 
-Tokens that no template has cannot count and are dropped in the scan, so no text is shuffled. Only the templates are
-broadcast, and their size is checked.
+Tokens that no template has cannot count and are dropped in the one scan, so no text is shuffled. Only the templates
+are broadcast, and their size is checked.
 """
 
 import json
@@ -26,7 +26,8 @@ Templates = Mapping[str, Sequence[str]]
 
 THRESHOLD = 0.85
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and small letters. Java looks single characters up in a table, but tries ranges one by one.
+_BETWEEN_WORDS = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not re.match("[0-9a-z]", chr(code))) + "]+"
 _MOST_TEMPLATE_BYTES = 1 << 22
 _VOCABULARY = {"word": "string", "next_word": "string", "token": "int"}
 _SETS = {"label": "string", "wording": "int", "token": "array<int>", "needed": "int"}
@@ -50,16 +51,17 @@ def scan_licenses(
     A null text is empty. Rows with a null or repeated id, and repeated rows, each get the result of their own text.
     Other columns are ignored, and no rows give no rows.
     """
-    notices = _matches(docs, doc_id, text, templates, threshold).groupBy("document").agg(
+    places = F.flatten(F.array(*(_places_of(phrase, label) for phrase, label in phrases.items()), _no_places()))
+    join = _TemplateJoin(docs.sparkSession, templates, threshold)
+    hits = materialize(join.hits(_worded(docs, doc_id, text), n_words=F.size("words"), places=places))
+    notices = join.matches(hits).groupBy("document").agg(
         F.collect_set("label").alias("noticed"), F.max("containment").alias("containment")
     )
-    places = F.flatten(F.array(*(_places_of(phrase, label) for phrase, label in phrases.items()), _no_places()))
-    scanned = _worded(docs, doc_id, text).select("document", F.size("words").alias("n_words"), places.alias("places"))
 
     def listed(labels: Column | str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    return enrich_lookup(scanned, notices, ["document"], ["noticed", "containment"]).select(
+    return enrich_lookup(hits.where("place = 0"), notices, ["document"], ["noticed", "containment"]).select(
         "document.doc_id",
         F.col("n_words").cast("long"),
         F.size("places").cast("long").alias("n_base"),
@@ -84,43 +86,55 @@ def find_notices(
     in one of them however its lines are broken. The columns are ``doc_id``, the block's ``first_word``, the ``label``,
     the ``wording``, which numbers the label's templates from 0, and the ``containment``. Repeated rows count once.
     """
-    return _matches(docs, doc_id, text, templates, threshold).select("document.doc_id", "*").drop("document")
-
-
-def _matches(docs: DataFrame, doc_id: str, text: str, templates: Templates, threshold: float) -> DataFrame:
-    wordings = [
-        (label, number, list(pairwise(_words_in(wording))))
-        for label, own in templates.items()
-        for number, wording in enumerate(own)
-    ]
-    if not 0 < threshold <= 1 or not wordings or not all(pairs for *_, pairs in wordings):
-        raise ValueError("give a threshold above 0 and up to 1, and templates of two words or more")
-    if sum(len(wording.encode()) for own in templates.values() for wording in own) > _MOST_TEMPLATE_BYTES:
-        raise ValueError(f"templates are broadcast, so scan for at most {_MOST_TEMPLATE_BYTES} bytes of them at a time")
-    tokens = {pair: token for token, pair in enumerate(sorted({pair for *_, pairs in wordings for pair in pairs}))}
-    vocabulary = _inline(docs.sparkSession, [(*pair, token) for pair, token in tokens.items()], _VOCABULARY)
-    sets = [
-        (label, number, sorted({tokens[pair] for pair in pairs}), max(math.ceil(threshold * len({*pairs}) - 1e-9), 1))
-        for label, number, pairs in wordings
-    ]
-    stride, least_needed = max(len(pairs) for *_, pairs in wordings), min(needed for *_, needed in sets)
-
-    neighbours = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next_word"))
-    pairs = _worded(docs, doc_id, text).select("document", F.posexplode(neighbours).alias("place", "pair"))
-    known = pairs.select("document", "place", "pair.*").join(F.broadcast(vocabulary), ["word", "next_word"])
-    with materialized(known.select("document", "place", "token")) as hits:
-        counted = vocabulary.join(hits.groupBy("token").count(), "token", "left")
-        with materialized(counted.selectExpr("token", f"zeroifnull(count) * {len(tokens)} + token AS rank")) as ranks:
-            wanted = _inline(docs.sparkSession, sets, _SETS).withColumn("token", F.explode("token"))
-            starts = F.explode(F.expr(f"array(place div {stride} - 1, place div {stride})"))
-            blocks = hits.withColumn("block", starts).where("block >= 0")
+    join = _TemplateJoin(docs.sparkSession, templates, threshold)
+    with materialized(join.hits(_worded(docs, doc_id, text))) as hits:
+        return join.matches(hits).select("document.doc_id", "*").drop("document")
+
+
+class _TemplateJoin:
+    """The templates as sets of numbered tokens, each with the overlap that it ``needed``."""
+
+    def __init__(self, spark: SparkSession, templates: Templates, threshold: float) -> None:
+        if sum(len(wording.encode()) for own in templates.values() for wording in own) > _MOST_TEMPLATE_BYTES:
+            raise ValueError(f"templates are broadcast, so scan for at most {_MOST_TEMPLATE_BYTES} bytes at a time")
+        wordings = {
+            (label, number): list(pairwise(_words_in(wording)))
+            for label, own in templates.items()
+            for number, wording in enumerate(own)
+        }
+        if not (0 < threshold <= 1 and wordings and all(wordings.values())):
+            raise ValueError("give a threshold above 0 and up to 1, and templates of two words or more")
+        tokens = {pair: token for token, pair in enumerate(sorted(set().union(*wordings.values())))}
+        sets = {name: sorted({tokens[pair] for pair in pairs}) for name, pairs in wordings.items()}
+        needed = {name: max(math.ceil(threshold * len(own) - 1e-9), 1) for name, own in sets.items()}
+        self._vocabulary = _inline(spark, [(*pair, token) for pair, token in tokens.items()], _VOCABULARY)
+        self._sets = _inline(spark, [(*name, sets[name], needed[name]) for name in sets], _SETS)
+        self._tokens, self._least_needed = len(tokens), min(needed.values())
+        self._stride = max(map(len, wordings.values()))
+
+    def hits(self, worded: DataFrame, **facts: Column) -> DataFrame:
+        """Each ``place`` at which a template's ``token`` stands. Place 0 is always there, with the text's ``facts``."""
+        neighbours = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next_word"))
+        pairs = worded.withColumns(facts).select("document", *facts, F.posexplode_outer(neighbours))
+        looked_up = pairs.select("document", *facts, F.zeroifnull("pos").alias("place"), "col.*").join(
+            F.broadcast(self._vocabulary), ["word", "next_word"], "left"
+        )
+        once = (f"IF(place = 0, {name}, NULL) AS {name}" for name in facts)
+        return looked_up.where("place = 0 OR token IS NOT NULL").selectExpr("document", "place", "token", *once)
+
+    def matches(self, hits: DataFrame) -> DataFrame:
+        """Each block and template that meet, given the stored ``hits`` of the whole corpus."""
+        stride, counted = self._stride, self._vocabulary.join(hits.groupBy("token").count(), "token", "left")
+        blocks = hits.selectExpr("*", f"explode(array(place div {stride} - 1, place div {stride})) AS block")
+        wanted = self._sets.withColumn("token", F.explode("token"))
+        with materialized(counted.selectExpr("token", f"zeroifnull(count) * {self._tokens} + token AS rank")) as ranks:
             found = _containment_join(
-                _ranked(blocks, ranks, ["document", "block"], "held"),
+                _ranked(blocks.where("block >= 0"), ranks, ["document", "block"], "held"),
                 _ranked(wanted, ranks, ["label", "wording", "needed"], "wanted"),
-                least_needed,
+                self._least_needed,
             )
-            first_word = (F.col("block") * stride).alias("first_word")
-            return materialize(found.select("document", first_word, "label", "wording", "containment"))
+            first_word = f"block * {stride} AS first_word"
+            return materialize(found.selectExpr("document", first_word, "label", "wording", "containment"))
 
 
 def _containment_join(blocks: DataFrame, templates: DataFrame, least_needed: int) -> DataFrame:
@@ -156,12 +170,12 @@ def _worded(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The ``words`` of each row, and a ``document`` key that only rows of the same id and text share."""
     named = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     document = F.struct("doc_id", F.xxhash64("text").alias("digest"))
-    words = F.regexp_extract_all(lower_ascii("text"), F.lit(_WORD), 0)
+    words = F.array_remove(F.split(lower_ascii("text"), _BETWEEN_WORDS), "")
     return named.select(document.alias("document"), words.alias("words"))
 
 
 def _words_in(wording: str) -> list[str]:
-    return re.findall(_WORD, wording.encode().lower().decode())
+    return [word for word in re.split(_BETWEEN_WORDS, wording.encode().lower().decode()) if word]
 
 
 def _places_of(phrase: str, label: str) -> Column:
