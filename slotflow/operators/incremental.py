@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
-from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, splittable
+from slotflow.operators.joins import drop_known_keys, keep_known_keys, splittable
 from slotflow.sources.folders import Folder
 from slotflow.sources.tables import Parquet, StoredTable
 
@@ -28,8 +28,8 @@ class DuplicateKeyError(ValueError):
 class Marks:
     """How far a stored table is loaded: the greatest ``cursor`` value of each numbered group, less a lookback.
 
-    Each group has its own mark, so that one that lags or joins later loses nothing. The marks are kept beside the
-    table. They are worked out from its rows only if it was last loaded without them, as by a full build.
+    Each group, null too, has its own mark, so that one that lags or joins later loses nothing. The marks are kept
+    beside the table. They are worked out from its rows only if it was last loaded without them, as by a full build.
 
     Args:
         held_at: Let no mark be later than this day, so that a row dated far ahead does not hide the days before it.
@@ -76,7 +76,8 @@ class Marks:
         """
         if self._marks is None:
             return rows
-        marked = enrich_lookup(rows, self._marks, [self.group], ["_mark"])
+        marks = splittable(self._marks.withColumnRenamed(self.group, "_group"))
+        marked = rows.join(marks, F.expr(f"`{self.group}` <=> _group"), "left")
         columns = [*rows.columns, *([F.col("_mark").alias(keep_mark)] if keep_mark else [])]
         return splittable(marked.where(f"_mark IS NULL OR `{self.cursor}` > _mark").select(*columns))
 

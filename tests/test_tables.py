@@ -219,6 +219,13 @@ def test_marks_follow_several_loads_and_survive_a_stop_while_they_are_written(sp
     assert incremental.Marks(table, *KEY).newer(table.read()).isEmpty()
 
 
+def test_rows_without_a_group_are_appended_once(spark, table):
+    for _ in range(2):
+        rows = literal_rows(spark, [(None, JUNE_1, "new")], COLUMNS)
+        incremental.load_append(table, rows, incremental.Marks(table, *KEY))
+    assert_rows(table.read(), [*STORED, (None, JUNE_1, "new")])
+
+
 def test_null_keys_are_replaced_like_any_other(spark, table):
     for value in ("first", "second"):
         incremental.load_merge(table, literal_rows(spark, [(None, None, value)], COLUMNS), KEY)
