@@ -10,14 +10,14 @@ reader close that gap, so they work on every file system and with every credenti
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, DecimalType, StructField, StructType
 
 from slotflow.operators.checks import Drift, check_contract
 from slotflow.operators.frames import stack
@@ -36,7 +36,7 @@ _UNLIKELY = {
     "date": ("DATE '9876-01-01'", "DATE '9876-01-02'"),
     "timestamp_ntz": ("TIMESTAMP_NTZ '9876-01-01 00:00:00'", "TIMESTAMP_NTZ '9876-01-02 00:00:00'"),
     "boolean": ("false", "true"),
-    "binary": ("NULL", "X'FF'"),
+    "binary": ("NULL", "X'FFFE00FEFF00FFFE'"),
 }
 _WITHOUT_USEFUL_STATISTICS = ("timestamp_ntz", "boolean")
 
@@ -58,6 +58,23 @@ def read_reconciled(
     return source.read(spark.read.schema(declared), paths).select(*declared.names)
 
 
+def read_guarded(read: Callable[[StructType], DataFrame], declared: StructType) -> DataFrame:
+    """The declared columns from a reader whose files are not known beforehand, such as a stream's.
+
+    A query fails, and names the file, when it uses a column that the file lacks; the reader itself refuses one that has
+    become another kind of value. Booleans have no value to spare for this, and are not guarded.
+    """
+    fields, columns = [], []
+    for field in declared:
+        name, kind = field.name, field.dataType
+        wider = DecimalType(kind.precision + 1, kind.scale) if isinstance(kind, DecimalType) else kind
+        default = "NULL" if kind == BooleanType() else _unlikely_values(wider)[1]
+        fields.append(StructField(name, wider, metadata={"EXISTS_DEFAULT": default}))
+        refusal = f"raise_error('columns of ' || _metadata.file_path || ' differ: {name} (missing)')"
+        columns.append(F.expr(f"IF(`{name}` = {default}, {refusal}, `{name}`)").cast(kind).alias(name))
+    return read(StructType(fields)).select(*columns)
+
+
 class _Source:
     def __init__(self, spark: SparkSession, path: str, declared: StructType) -> None:
         self.spark, self.path, self.declared = spark, path, declared
@@ -99,7 +116,7 @@ class _Source:
         """Each file and column in which the first row has one of the two defaults."""
         scans = defaultdict(list)
         for field in self.declared:
-            default = {"EXISTS_DEFAULT": _unlikely_values(field)[which]}
+            default = {"EXISTS_DEFAULT": _unlikely_values(field.dataType)[which]}
             is_read = field.dataType.simpleString() in _WITHOUT_USEFUL_STATISTICS
             scans[is_read].append(StructField(field.name, field.dataType, metadata=default))
 
@@ -113,8 +130,8 @@ class _Source:
         return stack(map(showing, scans.values()))
 
 
-def _unlikely_values(field: StructField) -> tuple[str, str]:
-    if isinstance(kind := field.dataType, DecimalType):
+def _unlikely_values(kind: DataType) -> tuple[str, str]:
+    if isinstance(kind, DecimalType):
         greatest = f"{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale}BD"
         return f"-{greatest}", greatest
     return _UNLIKELY[kind.simpleString()]

@@ -10,10 +10,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from slotflow.functions.dates import local_timestamp
 from slotflow.operators.frames import parse_schema, stack
 from slotflow.sources.folders import Folder, materialized
+from slotflow.sources.reconcile import read_guarded
 from slotflow.sources.schemas import RAW_TABLES
 from slotflow.sources.tables import StoredTable
 
@@ -35,10 +37,15 @@ class Inbox:
     max_files: int | None = None
 
     def stream(self, source: str) -> DataFrame:
-        reader = self.spark.readStream.schema(parse_schema(RAW_TABLES[source]))
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(f"{self.folder}/{source}", recursiveFileLookup=True)
+        """The rows of a source as they arrive. A file that lacks a column which the job uses stops it."""
+
+        def read(schema: StructType) -> DataFrame:
+            reader = self.spark.readStream.schema(schema)
+            if self.max_files:
+                reader = reader.option("maxFilesPerTrigger", self.max_files)
+            return reader.parquet(f"{self.folder}/{source}", recursiveFileLookup=True)
+
+        return read_guarded(read, parse_schema(RAW_TABLES[source]))
 
     def start(
         self,

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -120,6 +121,18 @@ def test_a_second_backfill_delivers_rows_that_are_stamped_before_the_first(spark
         assert_rows(weeks.select("sale_count"), [(len(rows),)])
 
 
+def test_a_file_that_lacks_a_used_column_stops_the_stream_and_is_named(spark, tmp_path, target_dir):
+    inbox, file = Inbox(spark, str(tmp_path / "inbox")), tmp_path / "inbox/weather_data/renamed.parquet"
+    write_raw(file, "weather_data", [reading("2023-06-15T09:00:00", precip=5.0)])
+    rows = pq.read_table(file)
+    pq.write_table(rows.rename_columns({"precip": "rain"}), file)
+    with pytest.raises(StreamingQueryException, match=r"renamed.parquet differ: precip \(missing"):
+        weather.start_rain_spells(inbox, target_dir).awaitTermination()
+    pq.write_table(rows.drop_columns("icon"), file)
+    weather.start_rain_spells(inbox, target_dir).awaitTermination()
+    assert read_table(spark, f"{target_dir}/rain_spells").count() == 1
+
+
 def _line(day: int) -> dict:
     return {"line_item_id": f"L{day}", "invoice_id": f"I{day}", "loaded_at": datetime(2023, 6, day)}
 
