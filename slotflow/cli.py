@@ -61,7 +61,8 @@ def _show(rows: DataFrame, output: str | None = None) -> None:
 
 def _land(spark: SparkSession, args: argparse.Namespace, _: ClubConfig) -> int:
     if args.large_file:
-        land_csv_file(spark, args.large_file, args.source, args.target_dir, args.separator, args.strict)
+        file = args.large_file
+        land_csv_file(spark, file, args.source, args.target_dir, args.separator, args.strict, salvage=args.salvage)
     else:
         land_exports(spark, args.source_dir, args.source, args.target_dir, args.strict)
     ledger = read_table(spark, f"{args.target_dir}/ledger/{args.source}")
@@ -186,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--source-dir", help="a folder of CSV files and workbooks, each decoded by one task")
     delivery.add_argument("--large-file", help="one CSV file of any size, decoded by many tasks")
     land.add_argument("--separator", help="of the large file, if not the source's usual one")
+    land.add_argument("--salvage", action="store_true", help="load the sound lines that a stray quote in it took in")
     reload = command("reload", _reload, "replace each venue's raw rows by its delivery, all or nothing", *both)
     for sub in (land, reload):
         sub.add_argument("--strict", action="store_true", help="one bad file keeps the whole old table")
