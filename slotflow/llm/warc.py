@@ -102,13 +102,13 @@ def _base32(sha1: Column) -> Column:
 
 
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 24) -> DataFrame:
-    """Every record of the archives under ``path``, as ``RECORDS``. Files ending ``.gz`` have a gzip member each.
+    """Every record of the archives at any depth under ``path``, as ``RECORDS``; in ``.gz`` files one per member.
 
     ``headers`` has lower-case names. The payload of an HTTP record is its body as stored, and its digest is the
     base32 SHA-1 of the bytes read. A revisit has no payload and gives the size and digest that it declares. Where a
     file is cut off or corrupt, the rest of it is one row of type ``damaged``. Executors open the files with pyarrow.
     """
-    listed = spark.read.format("binaryFile").load(path).where("length > 0")
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where("length > 0")
     files = listed.selectExpr("_metadata.file_path AS file", "length AS size")
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes))))
     ranges = ranges.withColumn("end", F.col("start") + range_bytes)

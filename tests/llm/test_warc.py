@@ -45,6 +45,24 @@ def test_small_payloads_are_stored_again_and_payloads_are_whole(spark, target_di
     assert records[2].headers["warc-refers-to"] == records[3].headers["warc-record-id"]
 
 
+def test_nested_archives_are_read_as_a_walk_from_record_to_record_reads_them(spark, sample_dir, tmp_path):
+    pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    for folder, half in (("crawl", 0), ("crawl/later/part=2", 1)):
+        write_warc(pages.where(f"page_id % 2 = {half}"), str(tmp_path / folder))
+    wanted = []
+    for file in (file for file in tmp_path.rglob("part-*") if file.is_file()):
+        content, offset = file.read_bytes(), 0
+        while offset < len(content):
+            head = content[offset : content.index(b"\r\n\r\n", offset)].decode()
+            fields = dict(line.split(": ", 1) for line in head.split("\r\n")[1:])
+            length = len(head.encode()) + int(fields["Content-Length"]) + 8
+            wanted.append((file.name, offset, length, fields["WARC-Type"]))
+            offset += length
+    records = read_warc(spark, str(tmp_path / "crawl"), range_bytes=5000)
+    assert_rows(records.selectExpr("substring_index(file, '/', -1)", "offset", "length", "record_type"), wanted)
+    assert len(wanted) == pages.count()
+
+
 def test_no_pages_give_no_records(spark, target_dir):
     write_warc(literal_rows(spark, [], PAGES), target_dir)
     assert read_warc(spark, target_dir).isEmpty()
