@@ -1,13 +1,15 @@
 """Exact top-k search by integer inner product, with an impact-ordered index read score-at-a-time.
 
-The candidates are cut into shards and the queries into blocks, and each task searches one shard for one block, so
-nothing that grows with the data is broadcast. A shard's postings are grouped into segments of one dimension and one
+The candidates are cut into shards. Each task indexes one shard, once, and the queries stream past it, so nothing that
+grows with the data is broadcast or held. A shard's postings are grouped into segments of one dimension and one
 quantised impact (Anh and Moffat, 2006), which are added to the accumulators from the highest impact down. Reading
 stops once it is proven that all but a few candidates cannot reach the top k, and those few are scored exactly.
 """
 
 import math
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.llm.arrays import expand, run_offsets
-from slotflow.operators.frames import spread
 from slotflow.operators.ordering import top_per_group
 
 _IMPACT_LEVELS = 24
 _QUERIES_AT_ONCE = 128
 _RESCORED_PER_RESULT = 24
 _RESCORED_AT_ONCE = 1 << 20
+_LEAST_WIDTH = 32
+# Scores beyond 64 bits are held at these two, which still ranks them against all that fit.
+_SCORE_LIMITS = (-(2**63) + 1, 2**63 - 1)
 
 
 def quantise(vector: Column | str, scale: int = 256) -> Column:
@@ -39,19 +43,22 @@ def top_k_search(
     Both tables have an integer id and an array of integers under the given names; other columns are ignored. Ties go
     to the smaller id, and a query never finds its own id. A row with a null id, vector or component takes no part, and
     a shorter vector is padded with zeros. Repeated candidates each take a rank. Queries alike in id and vector are
-    answered once; those alike only in id get a ranking each. A score beyond 64 bits is an error. A shard or block
-    holds about ``block_values`` components.
+    answered once; those alike only in id get a ranking each. A score beyond 64 bits is an error if it is among
+    those returned. A shard holds about ``block_values`` components.
     """
-    asked, blocks = _in_blocks(_usable(queries, vec_id, vector).distinct(), "block", block_values)
-    offered, shards = _in_blocks(_usable(candidates, vec_id, vector), "shard", block_values)
-    tasks = asked.withColumns({"is_query": F.lit(True), "shard": _each_of(shards)}).unionByName(
-        offered.withColumns({"is_query": F.lit(False), "block": _each_of(blocks)})
-    )
-    found = spread(tasks, ["shard", "block"]).groupBy("shard", "block").applyInArrow(
-        lambda task: _search_task(task, k), "query_id long, variant long, vec_id long, score long"
+    offered = _usable(candidates, vec_id, vector)
+    count, width = offered.agg(F.count("*"), F.max(F.size("vector"))).first()
+    shards = max(math.ceil(count * max(width or 0, _LEAST_WIDTH) / block_values), 1)
+    variant, each_shard = F.xxhash64("id", "vector"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    tasks = offered.withColumns({"is_query": F.lit(False), "shard": F.pmod(variant, F.lit(shards)).cast("int")}).union(
+        _usable(queries, vec_id, vector).distinct().withColumns({"is_query": F.lit(True), "shard": each_shard})
     )
+    arranged = tasks.repartitionById(shards, "shard").sortWithinPartitions("is_query").withColumn("variant", variant)
+    found = arranged.mapInArrow(partial(_search_shard, k), "query_id long, variant long, vec_id long, score long")
     ranked = top_per_group(found, ["query_id", "variant"], [F.desc("score"), F.asc("vec_id")], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    refusal = F.raise_error(F.concat(F.lit("a score does not fit 64 bits for query "), "query_id"))
+    score = F.when(F.col("score").isin(*_SCORE_LIMITS), refusal).otherwise(F.col("score"))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -59,29 +66,31 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return named.where(F.col("id").isNotNull() & ~F.exists("vector", F.isnull))
 
 
-def _in_blocks(rows: DataFrame, name: str, block_values: int) -> tuple[DataFrame, int]:
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(math.ceil(count * max(width or 0, 32) / block_values), 1)
-    hashed = rows.withColumn("variant", F.xxhash64("id", "vector"))
-    return hashed.withColumn(name, F.pmod("variant", F.lit(blocks)).cast("int")), blocks
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _search_task(task: pa.Table, k: int) -> pa.Table:
-    lengths = pc.list_value_length(task["vector"]).to_numpy()
-    vectors = np.zeros((len(task), max(lengths.max(), 1)), np.int64)
-    vectors[expand(lengths)] = pc.list_flatten(task["vector"]).to_numpy()
-    ids, variants, is_query = (task[name].to_numpy() for name in ("id", "variant", "is_query"))
-    found = [np.zeros((4, 0), np.int64)]
-    if is_query.any() and not is_query.all():
-        index, queries = ImpactIndex(ids[~is_query], vectors[~is_query]), np.flatnonzero(is_query)
-        for asked in np.array_split(queries, math.ceil(len(queries) / _QUERIES_AT_ONCE)):
-            query, hit, score = index.search(ids[asked], vectors[asked], k)
-            found.append(np.stack([ids[asked[query]], variants[asked[query]], hit, score]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "variant", "vec_id", "score"])
+def _search_shard(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index the shard's candidates, which come first, and answer the queries a few at a time."""
+    opening = []
+    for batch in batches:
+        opening.append(batch)
+        if batch["is_query"].true_count:
+            break
+    if not (held := sum(batch["is_query"].false_count for batch in opening)):
+        return
+    rows = pa.concat_batches(opening)
+    width = max(pc.max(pc.list_value_length(rows["vector"][:held])).as_py(), 1)
+    index = ImpactIndex(rows["id"][:held].to_numpy(), _matrix(rows["vector"][:held], width))
+    for batch in chain([rows[held:]], batches):
+        for asked in (batch[start : start + _QUERIES_AT_ONCE] for start in range(0, len(batch), _QUERIES_AT_ONCE)):
+            query, hit, score = index.search(asked["id"].to_numpy(), _matrix(asked["vector"], width), k)
+            columns = [asked["id"].take(query), asked["variant"].take(query), hit, score]
+            yield pa.record_batch(columns, ["query_id", "variant", "vec_id", "score"])
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """The vectors padded with zeros. Components beyond every candidate's add nothing to a score."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), max(lengths.max(), width)), np.int64)
+    matrix[expand(lengths)] = pc.list_flatten(vectors).to_numpy()
+    return matrix[:, :width]
 
 
 class ImpactIndex:
@@ -122,8 +131,6 @@ class ImpactIndex:
         """
         weights = np.ascontiguousarray(queries.T, np.float64)
         lengths = np.linalg.norm(weights, axis=0)
-        if lengths.max() * self._longest >= 2**63:
-            raise OverflowError("these vectors are too long for their inner products to fit 64 bits")
         is_other = self.ids[:, None] != ids
         if len(self.ids) <= k:
             return is_other, 0
@@ -136,12 +143,15 @@ class ImpactIndex:
                 continue
             leaders = np.argpartition(accumulators, -k, axis=0)[-k:]
             exact = self._score(queries, leaders.ravel(), np.tile(each, k)).reshape(k, -1)
-            threshold = np.where(is_other[leaders, each], exact, -np.inf).min(axis=0)
+            threshold = np.where(is_other[leaders, each] & (exact > _SCORE_LIMITS[0]), exact, -np.inf).min(axis=0)
             possible = is_other & (accumulators + np.outer(unread + rounding, lengths) >= threshold)
             if np.count_nonzero(possible) <= _RESCORED_PER_RESULT * k * len(ids):
                 break
         return possible, read
 
     def _score(self, queries: np.ndarray, row: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact inner products, in Python's integers if the vectors are long enough to leave 64 bits."""
+        kind = np.int64 if np.linalg.norm(queries, axis=1).max() * self._longest < 2**62 else object
         parts = np.array_split(np.arange(len(row)), len(row) * queries.shape[1] // _RESCORED_AT_ONCE + 1)
-        return np.concatenate([np.einsum("ij,ij->i", self.vectors[row[at]], queries[query[at]]) for at in parts])
+        scores = [np.vecdot(self.vectors[row[at]].astype(kind, copy=False), queries[query[at]]) for at in parts]
+        return np.concatenate(scores).clip(*_SCORE_LIMITS).astype(np.int64)

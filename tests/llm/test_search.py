@@ -54,7 +54,10 @@ def test_reading_stops_before_the_low_impacts():
     assert tiers_read < len(index.tiers) and possible.mean() < 0.05
 
 
-def test_scores_beyond_64_bits_are_refused():
-    vectors = np.full((9, 2), 2**40)
-    with pytest.raises(OverflowError):
-        ImpactIndex(np.arange(9), vectors).search(np.arange(1), vectors[:1], 5)
+def test_only_a_returned_score_beyond_64_bits_is_refused(spark):
+    rows = [(0, [2**40, 0]), (1, [256, 256]), (2, [128, 256]), (3, [-(2**40), 1]), (4, [1, 2**40])]
+    vectors = literal_rows(spark, rows, VECTORS)
+    assert_rows(top_k_search(vectors, vectors, 3, "id", "vector"), _by_brute_force(rows, rows, 3))
+    for candidates, k in ((vectors, 4), (vectors.withColumn("id", vectors.id + 10), 1)):
+        with pytest.raises(Exception, match="does not fit 64 bits"):
+            top_k_search(vectors, candidates, k, "id", "vector").collect()
