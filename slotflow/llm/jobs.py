@@ -76,13 +76,14 @@ def nearest_embeddings(spark: SparkSession, source_dir: str, k: int = 5, query_s
     return top_k_search(vectors.where(F.col("vec_id") % query_stride == 0), vectors, k, "vec_id", "vector")
 
 
-def document_shards(spark: SparkSession, source_dir: str, shards: int = 40) -> DataFrame:
+def document_shards(spark: SparkSession, source_dir: str, shards: int = 40, whole_groups: bool = False) -> DataFrame:
     """Each document's place in shards of nearly equal bytes, with equal texts side by side."""
     size = (F.length(utf8("text")) + _RECORD_OVERHEAD_BYTES).cast("long")
     records = read_corpus(spark, source_dir).select(
         "doc_id", size.alias("size"), F.crc32(utf8("text")).alias("text_crc32"), F.xxhash64(utf8("text")).alias("group")
     )
-    return assign_shards(materialize(records), shards, F.col("size"), "group", "doc_id").selectExpr(
+    sharded = assign_shards(materialize(records), shards, F.col("size"), "group", "doc_id", whole_groups=whole_groups)
+    return sharded.selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
 

@@ -31,12 +31,10 @@ class _Ranges:
     size: np.ndarray
     rows: np.ndarray
 
-    def extents(self, whole_up_to: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sizes up to each range's start and end, or its group's if that is small; and whether it is."""
-        groups, edges = self.low >> _ID_BITS, offsets_of(self.size)
-        start, end = (edges[np.searchsorted(groups, groups, side)] for side in ("left", "right"))
-        is_small = end - start <= whole_up_to
-        return np.where(is_small, start, edges[:-1]), np.where(is_small, end, edges[1:]), is_small
+    def extents(self, whole_groups: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes up to each range's start and end, or up to its group's."""
+        units, edges = self.low >> _ID_BITS if whole_groups else self.low, offsets_of(self.size)
+        return edges[np.searchsorted(units, units, "left")], edges[np.searchsorted(units, units, "right")]
 
 
 def assign_shards(
@@ -46,29 +44,32 @@ def assign_shards(
     group: Column | str,
     record_id: Column | str,
     tolerance: float = 0.005,
-    max_group_share: float = 0.5,
+    whole_groups: bool = False,
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, each record's gapless place in it. Both replace columns of those names.
 
-    A cut misses its ideal place by at most half of ``tolerance`` times the mean shard, or by half the group that lies
-    across it. Groups stay whole and adjacent unless they exceed ``max_group_share`` of a shard. Null is a group and an
-    id like any other, and a null or negative size is 0. Rows alike in both group and id stay together, in consecutive
-    slots. Shards stay empty if there are too few records. The result does not depend on the order of the rows.
+    A group's records are adjacent. A cut misses its ideal place by at most half of ``tolerance`` times the mean shard,
+    or by half the record, however long, that lies across it, and may fall inside a group. With ``whole_groups`` it
+    never does, and may miss by half a group instead.
+
+    Null is a group and an id like any other, and a null or negative size is 0. Rows alike in both group and id stay
+    together, in consecutive slots. Shards stay empty if there are too few records. Row order has no influence.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")
     group_key = F.shiftleft(F.shiftrightunsigned(F.xxhash64(group), _ID_BITS + 2), _ID_BITS)
-    key = group_key + F.pmod(F.xxhash64(record_id), F.lit(1 << _ID_BITS))
-    keyed = with_whole_row(records, key=key, size=F.greatest(size, F.lit(0)).cast("long"))
-    ranges = _plan_ranges(materialize(keyed.select("key", "size")), shards, tolerance, max_group_share)
+    id_hash = F.xxhash64(record_id)
+    key = group_key + F.pmod(id_hash, F.lit(1 << _ID_BITS))
+    keyed = with_whole_row(records, key=key, id_hash=id_hash, size=F.greatest(size, F.lit(0)).cast("long"))
+    ranges = _plan_ranges(materialize(keyed.select("key", "size")), shards, tolerance, whole_groups)
 
     shard_size = max(ranges.size.sum() / shards, 1)
-    start, end, _ = ranges.extents(max_group_share * shard_size)
+    start, end = ranges.extents(whole_groups)
     shard = np.minimum((start + end) / 2 // shard_size, shards - 1).astype(np.int32)
     rows_before = offsets_of(ranges.rows)[:-1]
     first_slot = rows_before - rows_before[np.searchsorted(shard, shard)]
     placed = keyed.withColumn("range", _look_up(ranges.low, shard=shard, first_slot=first_slot))
-    place = F.row_number().over(Window.partitionBy("range").orderBy("key"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy("key", "id_hash"))
     return restore_row(placed, shard=F.col("range.shard"), slot=F.col("range.first_slot") + place - 1)
 
 
@@ -77,17 +78,17 @@ def write_shards(sharded: DataFrame, target_dir: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(target_dir)
 
 
-def _plan_ranges(keys: DataFrame, shards: int, tolerance: float, max_group_share: float) -> _Ranges:
+def _plan_ranges(keys: DataFrame, shards: int, tolerance: float, whole_groups: bool) -> _Ranges:
     """Subdivide until no range is too large for a task, and none that holds an ideal cut is too coarse for it."""
     ranges = _measure(keys, np.zeros(1, np.int64))
     total = int(ranges.size.sum())
     task_size, shard_size = max(total / max(shuffle_partitions(keys), 8 * shards), 1), max(total / shards, 1)
     attempt = 0
     while True:
-        start, end, is_small = ranges.extents(max_group_share * shard_size)
+        start, end = ranges.extents(whole_groups)
         one_group = ranges.low >> _ID_BITS == ranges.high >> _ID_BITS
         holds_cut = np.ceil(end / shard_size) - start // shard_size > 1
-        is_coarse = holds_cut & (ranges.size > tolerance * shard_size) & ~(one_group & is_small)
+        is_coarse = holds_cut & (ranges.size > tolerance * shard_size) & ~(one_group & whole_groups)
         is_overfull = (is_coarse | (ranges.size > 4 * task_size)) & (ranges.low < ranges.high)
         if not is_overfull.any():
             return ranges

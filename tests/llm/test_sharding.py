@@ -1,7 +1,9 @@
-"""Shards are balanced, gapless and repeatable, and keep small groups whole."""
+"""Shards are balanced, gapless and repeatable, and keep groups whole when asked to."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ def _loads(rows) -> Counter:
 
 
 def test_the_sample_is_balanced_with_equal_texts_together(spark, large_dir):
-    rows = document_shards(spark, large_dir).collect()
+    rows = document_shards(spark, large_dir, whole_groups=True).collect()
     sizes = {doc["doc_id"]: len(doc["text"].encode()) + 16 for doc in read_rows(large_dir)}
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes.items())
     groups = Counter()
@@ -35,6 +37,16 @@ def test_the_sample_is_balanced_with_equal_texts_together(spark, large_dir):
     assert sorted(loads) == list(range(40)) and misses[-1] <= max(groups.values()) and misses[20] < 0.01 * mean
 
 
+def test_the_cuts_lie_where_a_plain_prefix_sum_puts_them(spark, sample_dir):
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in read_rows(sample_dir)}
+    rows = document_shards(spark, sample_dir).sort("shard", "slot").collect()
+    assert {row.doc_id: row.text_crc32 for row in rows} == {doc_id: zlib.crc32(text) for doc_id, text in texts.items()}
+    assert len(list(groupby(texts[row.doc_id] for row in rows))) == len(set(texts.values()))
+    mean = sum(_loads(rows).values()) / 40
+    for row, end in zip(rows, accumulate(row.size for row in rows), strict=True):
+        assert row.shard - 0.005 <= (end - row.size / 2) / mean <= row.shard + 1.005
+
+
 def test_a_group_with_a_third_of_the_rows_is_divided_whatever_their_order(spark):
     chance = random.Random(0)
     rows = [(number, 0 if number % 3 == 0 else number, chance.randint(1, 100)) for number in range(30_000)]
@@ -50,7 +62,8 @@ def test_a_group_that_stays_whole_is_still_spread_over_tasks(spark):
     session.conf.set("spark.sql.shuffle.partitions", "100")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     records = session.range(7000).withColumn("group", F.col("id") % 7)
-    sharded = assign_shards(records, 2, F.lit(1), "group", "id").withColumn("task", F.spark_partition_id()).collect()
+    placed = assign_shards(records, 5, F.lit(1), "group", "id", whole_groups=True)
+    sharded = placed.withColumn("task", F.spark_partition_id()).collect()
     assert len({(row.group, row.shard) for row in sharded}) == 7
     assert max(Counter(row.task for row in sharded).values()) < 1000
 
