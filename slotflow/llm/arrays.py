@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 _LEAST_ROW_WEIGHT = 2048
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# The half-open ranges of code points of scripts without spaces: Thai to Myanmar, Khmer, Chinese and Japanese.
+_UNSPACED = ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3000, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
+_UNSPACED_BOUNDS = np.array([int.from_bytes(chr(end).encode().ljust(4, b"\0")) for ends in _UNSPACED for end in ends])
+
 
 def sliced_udf(
     compute: Callable[[pa.Array], pa.Array], return_type: str, slice_size: int = 1 << 19
@@ -98,15 +102,27 @@ def hash_ranges(eights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word, as a ragged array. Words are parted by ASCII white space, and case is ignored."""
+    """A hash of each word, as a ragged array. Words are parted by ASCII white space, and case is ignored.
+
+    In a script that is written without spaces, each character is a word.
+    """
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     in_word = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
     is_edge = in_word[1:] != in_word[:-1]
     is_edge[offsets] = True
+    is_edge[_unspaced_edges(data)] = True
     starts, ends = np.flatnonzero(is_edge & in_word[1:]), np.flatnonzero(is_edge & in_word[:-1])
     return hash_ranges(eight_bytes(data), starts, ends), np.searchsorted(starts, offsets)
 
 
+def _unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Where the characters of such scripts start and end. UTF-8 sorts as its code points do."""
+    starts = np.flatnonzero(data >= 0xE0)
+    opening = eight_bytes(data, ">")[starts] >> 32 if len(starts) else starts
+    starts = starts[np.searchsorted(_UNSPACED_BOUNDS, opening, "right") % 2 == 1]
+    return np.concatenate([starts, np.minimum(starts + 3 + (data[starts] >= 0xF0), len(data))])
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every ``width`` consecutive words. A shorter text, even an empty one, is a single shingle."""
     lengths = np.diff(offsets)

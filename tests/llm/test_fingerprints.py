@@ -1,8 +1,12 @@
 """Fingerprints estimate the Jaccard similarity of whole texts without bias."""
 
+from itertools import chain, count
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from slotflow.llm.arrays import mix, shingle_hashes, word_hashes
 from slotflow.llm.fingerprints import Fingerprinter, densify, fingerprint_hex
 from slotflow.operators.frames import literal_rows
 from tests.llm.corpora import ODD_TEXTS, edit, prose, texts_frame
@@ -27,6 +31,29 @@ def test_estimates_centre_on_the_true_similarity(spark, sketcher, words):
     assert abs(errors.mean()) < 0.015 and np.abs(errors).max() < 0.15
 
 
+def _scrambled(value: int, salt: int = 0) -> int:
+    return int(mix(np.array([value], np.uint64), salt)[0])
+
+
+def test_the_bits_equal_those_of_a_plain_sketch(spark):
+    texts = [prose(words, words) for words in (1, 7, 40, 900)]
+    prints = texts_frame(spark, list(enumerate(texts))).select("text", Fingerprinter(bins=32).fingerprint("text"))
+    for text, packed in prints.collect():
+        minima = {}
+        for shingle in sorted(shingle_hashes(*word_hashes(pa.array([text])), 5)[0].tolist()):
+            minima.setdefault(shingle % 32, shingle >> 1)
+        for own in range(32):
+            probes = chain([own], (_scrambled(_scrambled(own), attempt) % 32 for attempt in count()))
+            value = next(minima[probe] for probe in probes if probe in minima)
+            assert packed[own // 16] >> own % 16 * 4 & 15 == _scrambled(value, own) & 15
+
+
+def test_each_character_of_a_script_without_spaces_is_a_word(spark):
+    han = prose(400, 1, "一二三四五六七八九十").replace(" ", "")
+    likeness = _likeness(spark, [(han, f"{han[:900]}百{han[901:]}"), ("abの\U00020000。é한국", "ab の \U00020000 。 é한국")])
+    assert likeness[0] > 0.95 and likeness[1] == 1
+
+
 def test_unrelated_texts_are_unlike_however_short(spark):
     assert _likeness(spark, [(f"a{seed}", f"b{seed}") for seed in range(200)]).max() < 0.1
 
