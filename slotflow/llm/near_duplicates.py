@@ -9,11 +9,13 @@ Texts that share a sketch value form a bucket. No bucket is capped, and none is
 1. Exact copies are folded into one node.
 2. Every member of a bucket is aligned with the bucket's pivot. That joins most of a large group in linear work.
 3. Where a bucket's other members still lie in different classes, they meet in tiles of bounded size, each of which
-   returns just enough links to join the classes that belong together.
+   returns just enough links to join the classes that belong together. A bucket that would need many tiles, as texts
+   made from one template do, is first split by a prefix filter on the rarest shingles, which parts no similar texts.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
@@ -47,6 +49,7 @@ _NARROW_BAND = 64
 _COLUMNS_AT_ONCE = 2048
 _LEAST_MEMBER_WORDS = 512
 _LINKS_PER_TASK = 1 << 19
+_CROWDED_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -124,7 +127,8 @@ def near_duplicate_classes(
     """Per input row its ``doc_id``, ``class_id`` (the least id of its class) and ``class_size`` (its rows).
 
     Case and the kind of white space are ignored. A text shorter than a shingle resembles only texts of the same words,
-    so null, empty and blank texts form one class. A null id is the largest; repeated rows each count.
+    so null, empty and blank texts form one class. A text of any length is sketched and aligned whole. A null id is
+    the largest; repeated rows each count.
     """
     return _classify(docs, doc_id, text, method).select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size")
 
@@ -155,23 +159,33 @@ def _classify(docs: DataFrame, doc_id: str, text: str, method: OrderMinHash) ->
     sketch = sliced_udf(method.sketch, "buckets array<long>, length long")("text")
     # The numbers are arbitrary, but fixed once stored, and the classes do not depend on them.
     numbered = texts.select("doc_id", "digest", sketch.alias("sketch"), F.monotonically_increasing_id().alias("number"))
-    with materialized(numbered) as sketched:
-        rows = materialize(_with_group_facts(sketched, "digest", node=("number", F.min)))
-    nodes = rows.where("number = node").select("node", "doc_id", "digest", "sketch.*")
-    originals = nodes.select("node", "doc_id", "digest")
-
-    weight = F.greatest("length", F.lit(_LEAST_MEMBER_WORDS)).alias("weight")
-    members = materialize(_shared_buckets(nodes.select("node", weight, F.explode("buckets").alias("bucket"))))
-    words = materialize(_words_of(texts, materialize(originals.join(members.select("node").distinct(), "node"))))
-
-    first_classes = _components(_pivot_links(members, words, method))
-    others = enrich_lookup(members.where("node <> pivot"), first_classes, ["node"], ["component"])
-    tile_links = _tile_links(others.withColumn("component", F.coalesce("component", "node")), words, method)
-    for classes in (first_classes, _components(tile_links)):
-        rows = enrich_lookup(rows, classes, ["node"], ["component"])
-        rows = rows.select("doc_id", "digest", "number", F.coalesce("component", "node").alias("node"))
+    with ExitStack() as scratch:
+
+        def stored(step: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(step))
+
+        with materialized(numbered) as sketched:
+            rows = stored(_with_group_facts(sketched, "digest", node=("number", F.min)))
+        nodes = rows.where("number = node").select("node", "doc_id", "digest", "sketch.*")
+        originals = nodes.select("node", "doc_id", "digest")
+
+        weight = F.greatest("length", F.lit(_LEAST_MEMBER_WORDS)).alias("weight")
+        members = stored(_shared_buckets(nodes.select("node", weight, F.explode("buckets").alias("bucket"))))
+        words = stored(_words_of(texts, stored(originals.join(members.select("node").distinct(), "node"))))
+
+        first_classes = _components(_pivot_links(members, words, method))
+        others = enrich_lookup(members.where("node <> pivot"), first_classes, ["node"], ["component"])
+        others = stored(others.selectExpr("bucket", "node", "coalesce(component, node) AS component", "weight"))
+        layouts = stored(_layouts(others, method))
+        if not (crowded := layouts.where(F.col("open") > _CROWDED_BLOCKS)).isEmpty():
+            others = stored(_split_by_family(others, crowded, words, method))
+            layouts = _layouts(others, method)
+        for classes in (first_classes, _components(_tile_links(others, layouts, words, method))):
+            rows = enrich_lookup(rows, classes, ["node"], ["component"])
+            rows = rows.select("doc_id", "digest", "number", F.coalesce("component", "node").alias("node"))
+        rows = materialize(rows)
     rank = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "digest")
-    ranked = materialize(rows).withColumns({"rank": rank, "one": F.lit(1)})
+    ranked = rows.withColumns({"rank": rank, "one": F.lit(1)})
     return _with_group_facts(ranked, "node", first=("rank", F.min), class_size=("one", F.sum))
 
 
@@ -243,22 +257,60 @@ def _pivot_links(members: DataFrame, words: DataFrame, method: OrderMinHash) ->
     return verified.where("ok").select("a", "b")
 
 
-def _tile_links(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Links between the components of a bucket's members, whose alignments with the pivot are already done.
-
-    The members of the bucket's largest component need not meet each other, so they fill blocks of their own, which
-    meet only the blocks of the rest. Tiles grow with the square only of members that collide without being similar.
-    """
-    members = materialize(members.select("bucket", "node", "component", "weight"))
+def _layouts(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Per bucket with several components: the ``largest``, its ``settled`` blocks, and the others' ``open`` ones."""
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     heaviest = F.max(F.struct("weight", "component"))
     buckets = parts.groupBy("bucket").agg(heaviest.alias("top"), F.sum("weight").alias("all"))
-    layouts = buckets.where("top.weight < all").select(
+    return buckets.where("top.weight < all").select(
         "bucket",
         F.col("top.component").alias("largest"),
         F.ceil((F.col("all") - F.col("top.weight")) / method.block_words).alias("open"),
         F.ceil(F.col("top.weight") / method.block_words).alias("settled"),
     )
+
+
+def _split_by_family(members: DataFrame, crowded: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Give each family in a crowded bucket a bucket of its own. A member without a family is similar to no other."""
+    inside, outside = (members.join(crowded, "bucket", how) for how in ("left_semi", "left_anti"))
+    related = inside.join(_families(words.join(inside, "node", "left_semi"), method), "node")
+    return outside.unionByName(related.withColumn("bucket", F.xxhash64("bucket", "family")).drop("family"))
+
+
+def _families(words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The ``family`` of each node that shares one of its rarest shingles. Similar texts are always of one family.
+
+    They have ``threshold`` of the longer's shingles in common, and a larger share of the shorter's. The rarest of those
+    is thus in a prefix of the one and in a shorter prefix, the lead, of the other (Xiao et al., 2008).
+    """
+
+    def labelled(batch: pa.Array) -> pa.Array:
+        sets = [label_occurrences(sequence).view(np.int64) for sequence in _sequences(batch, method)]
+        return list_array(offsets_of([len(own) for own in sets]), np.concatenate(sets))
+
+    def prefix(share: float) -> str:
+        return f"greatest(size(shared) - ceil(length * {share}D - 1e-9) + 1, 0)"
+
+    sets = words.select("node", sliced_udf(labelled, "array<long>")("words").alias("shingles"))
+    entries = sets.selectExpr("node", "size(shingles) AS length", "explode_outer(shingles) AS shingle")
+    common = entries.join(splittable(entries.groupBy("shingle").count().where("count > 1")), "shingle")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
+    prefixes = common.groupBy("node", "length").agg(rarest_first).selectExpr(
+        *("node", f"{prefix(2 * method.threshold / (1 + method.threshold))} AS lead"),
+        f"posexplode(slice(shared, 1, int({prefix(method.threshold)}))) AS (place, shingle)",
+    )
+    with materialized(prefixes) as stored:
+        leaders = stored.where("place < lead").groupBy("shingle").agg(F.min("node").alias("b"))
+        links = stored.join(splittable(leaders), "shingle").selectExpr("node AS a", "b").where("a <> b").distinct()
+        return _components(links).withColumnRenamed("component", "family")
+
+
+def _tile_links(members: DataFrame, layouts: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Links between the components of a bucket's members, whose alignments with the pivot are already done.
+
+    The members of the bucket's largest component need not meet each other, so they fill blocks of their own, which
+    meet only the blocks of the rest. Tiles grow with the square only of a family's members that are not similar.
+    """
     blocks = members.join(splittable(layouts), "bucket").selectExpr(
         *("bucket", "node", "component"),
         "IF(component = largest, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open)) AS block",

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from slotflow.llm import near_duplicates
+from slotflow.llm import frames, near_duplicates
 from slotflow.llm.jobs import near_duplicates as classes_job
 from slotflow.llm.near_duplicates import OrderMinHash, banded_matches, drop_near_duplicates, near_duplicate_classes
 from tests.comparison import assert_rows, bag
@@ -51,6 +51,30 @@ def test_no_link_is_lost_in_large_buckets_whose_pivot_is_unlike_their_members(sp
     assert_rows(found, _by_brute_force(texts))
 
 
+def test_texts_from_one_template_reach_the_tiles_only_beside_their_relatives(spark, monkeypatch):
+    tile_links, blocks = near_duplicates._tile_links, []
+
+    def note_blocks(members, layouts, *more):
+        blocks.extend(layout.open + layout.settled for layout in layouts.collect())
+        return tile_links(members, layouts, *more)
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", note_blocks)
+    texts = [f"{prose(125, 0)} {prose(25, seed)}" for seed in range(1, 500)]
+    texts += [f"{edit(text, 1, seed)} {prose(seed % 25, 900 + seed)}" for seed, text in enumerate(texts[:90] * 2)]
+    method = OrderMinHash(minima=1, sketches=8, block_words=8000)
+    found = near_duplicate_classes(texts_frame(spark, list(enumerate(texts))), method=method)
+    assert_rows(found, _by_brute_force(texts))
+    assert max(blocks) == 2
+
+
+def test_texts_without_spaces_are_linked_also_where_nothing_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_MAX_BROADCAST_ROWS", 0)
+    han, thai = (prose(400, 1, letters).replace(" ", "") for letters in ("一二三四の\U00020000", "กขคงจ"))
+    staying = [(1, han), (2, thai), (3, han[::-1])]
+    going = [(4, f"{han[:900]}五{han[901:]}"), (5, f"{thai[:900]}ฉ{thai[900:]}"), staying[0]]
+    assert bag(drop_near_duplicates(texts_frame(spark, going + staying))) == bag(texts_frame(spark, staying))
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     long, halves = prose(100_000, 1), (prose(200, 2), prose(200, 3))
     staying = [(0, None), *enumerate(ODD_TEXTS[3:], 3), (10, long)]
