@@ -1,8 +1,8 @@
 """From raw documents to a tokenised training mix: ``spark-submit corpus_pipeline.py SOURCE_DIR TARGET_DIR``.
 
 Each stage takes what the one before it kept. Its result is stored as Parquet under ``spark.checkpoint.dir`` and read
-again, so a lost executor costs only tasks of the running stage. Empty input gives empty output at every stage, and
-columns that a stage does not use pass through it untouched.
+again, so a lost executor costs only tasks of the running stage, and is given up once the next one is stored. Every
+stage takes whole texts of any length, gives no rows for none, and passes on the columns that it does not use.
 """
 
 import argparse
@@ -17,8 +17,8 @@ from slotflow.llm.language import fit_language_model, keep_identified
 from slotflow.llm.mixing import count_words, mix_sources, prose_weight, repeat_copies, repeating_weights
 from slotflow.llm.near_duplicates import drop_near_duplicates
 from slotflow.llm.pii import fit_pii_model, redact_pii
-from slotflow.session import get_session
-from slotflow.sources.folders import materialize
+from slotflow.session import get_session, with_settings
+from slotflow.sources.folders import ScratchCopy
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -32,7 +32,10 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Put markers in place of personal data, and recount the characters of the texts that changed. All rows stay."""
+    """Put markers in place of personal data, and recount ``n_chars`` where ``text`` changed.
+
+    All rows stay, repeated ones and those with a null text too.
+    """
     redacted = with_whole_row(docs, before=F.col("text"), after=redact_pii("text", fit_pii_model(docs)))
     n_chars = F.when(F.col("before") != F.col("after"), F.length("after")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("after")).withField("n_chars", n_chars)
@@ -40,7 +43,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: never, once or twice. One without words is never taken."""
+    """Return each document as often as the mix takes it: never, once or twice.
+
+    One without words is never taken, and repeated rows are drawn as so many documents. Copies are neighbours.
+    """
     mixed = mix_sources(
         with_whole_row(docs, source=F.col("source")),
         repeating_weights(SOURCE_WEIGHTS),
@@ -54,17 +60,18 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Per row its ``token_ids``, none for a null text, and whether they decode to the text again.
+    """Replace each ``text`` by its ``token_ids``, none for null, their number, and whether they decode to it again.
 
-    Ids take more room than their text, so this lowers the size of the session's batches to Python.
+    Neighbouring copies of a text are encoded once. Ids take more room than their text, so batches are kept small.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
-    return docs.select("doc_id", "lang", "source", "text", Tokenizer.load().round_trip("text").alias("tokens")).select(
-        *("doc_id", "lang", "source"),
-        F.col("tokens.ids").alias("token_ids"),
-        F.size("tokens.ids").cast("long").alias("n_tokens"),
-        (F.col("tokens.decoded") == utf8("text")).alias("round_trips"),
-    )
+    docs = with_settings(docs, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+    encoded = with_whole_row(docs, tokens=Tokenizer.load().round_trip("text"))
+    return restore_row(
+        encoded,
+        token_ids=F.col("tokens.ids"),
+        n_tokens=F.size("tokens.ids").cast("long"),
+        round_trips=F.col("tokens.decoded") == utf8("row.text"),
+    ).drop("text")
 
 
 STAGES = [
@@ -78,9 +85,12 @@ STAGES = [
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a source folder."""
-    docs = read_corpus(spark, source_dir)
+    docs, previous = read_corpus(spark, source_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, source_dir))
+        stored = ScratchCopy(stage(spark, docs, source_dir), spark)
+        if previous:
+            previous.release()
+        docs, previous = stored.rows, stored
     return docs
 
 
