@@ -175,15 +175,17 @@ class Tokenizer:
         """A struct of each text's ``ids`` and the bytes ``decoded`` from them, made by one Python worker.
 
         ``packed`` gives the ids as little-endian unsigned 32-bit integers, as training loaders map them into memory.
+        Equal texts that lie close together, such as the copies of a mix, are encoded once.
         """
 
         def both_ways(texts: pa.Array) -> pa.Array:
-            ids = self._encode(texts)
+            distinct = texts.dictionary_encode(null_encoding="encode")
+            ids = self._encode(distinct.dictionary)
             parts = even_slices(np.diff(ids.offsets), _DECODED_AT_ONCE)
             decoded = pa.concat_arrays([self._decode(ids[start:end]) for start, end in parts])
             if packed:
                 ids = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
-            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+            return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"]).take(distinct.indices)
 
         schema = f"ids {'binary' if packed else 'array<int>'}, decoded binary"
         return sliced_udf(both_ways, schema, _BATCH_BYTES)(F.make_valid_utf8(text))

@@ -7,7 +7,7 @@ import pytest
 from corpus_pipeline import STAGES, run
 from slotflow.llm.frames import read_corpus
 from slotflow.sources.folders import materialize
-from tests.llm.corpora import ODD_TEXTS, edit, prose, write_documents
+from tests.llm.corpora import CLASHING, ODD_TEXTS, edit, prose, write_documents
 
 
 def _document(doc_id: int | None, text: str | None, lang: str | None = None) -> dict:
@@ -37,11 +37,16 @@ def test_planted_cases_are_caught_and_clean_documents_pass_unchanged(spark, tmp_
     assert ids["bpe"] == ids["mixing"] and all(row.round_trips and row.n_tokens > 80 for row in seen["bpe"])
 
 
-@pytest.mark.parametrize(("name", "rows_out"), [("language_id", 6), ("near_dedup", 5), ("pii", 21), ("bpe", 21)])
-def test_a_stage_takes_odd_and_repeated_rows_on_its_own(spark, tmp_path, name, rows_out):
-    rows = [{"doc_id": doc_id, "text": text} for text in ODD_TEXTS for doc_id in (None, 1, 1)]
-    source_dir = write_documents(tmp_path, rows)
-    assert len(dict(STAGES)[name](spark, read_corpus(spark, source_dir), source_dir).collect()) == rows_out
+@pytest.mark.parametrize(
+    ("name", "rows_out"),
+    [("language_id", [9]), ("near_dedup", [6]), ("pii", [24]), ("mixing", range(16, 30)), ("bpe", [24])],
+)
+def test_a_stage_takes_odd_repeated_and_very_long_rows_on_its_own(spark, tmp_path, name, rows_out):
+    rows = [{"doc_id": doc_id, "text": text} for text in (*ODD_TEXTS, prose(150_000, 1)) for doc_id in (None, 1, 1)]
+    source_dir, settings = write_documents(tmp_path, rows), spark.conf.getAll
+    result = dict(STAGES)[name](spark, read_corpus(spark, source_dir), source_dir).toArrow()
+    assert len(result) in rows_out and spark.conf.getAll == settings
+    assert all(result[column].unique().to_pylist() == ["own"] for column in CLASHING)
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
