@@ -43,6 +43,7 @@ class LanguageModel:
 
         A text is ambiguous if its language leads the runner-up by less than ``min_lead``. A null text, one without
         a letter, and any text if no language was learned, is ``und`` with score 0 and is not called ambiguous.
+        Of equally near codewords, that of the first language in code point order wins.
         """
         schema = "struct<language: string, score: double, ambiguous: boolean>"
         return sliced_udf(lambda texts: self._identify(texts, min_lead), schema)(F.make_valid_utf8(text))

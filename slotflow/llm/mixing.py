@@ -58,6 +58,7 @@ def mix_sources(
     The draw is a hash of ``identity`` and ``seed``, so reruns agree; repeated rows are neighbours in it and count
     separately. Null is a source. A null size is 0, and a document of no size or of a source without weight is never
     taken. A null quality is 1; one that is not positive comes last. The new columns replace any of the same names.
+    A document is taken whole or not at all, however long it is.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 12) + 0.5) / float(2**52)
     weight = F.coalesce(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(1.0))

@@ -57,7 +57,7 @@ def remove_repeated_substrings(
     bytes, which may end or begin inside a character. Earlier means a smaller id, or a smaller offset in the same text.
     Strings never cross documents, may overlap, and are judged on the input. A null text is empty and a null id comes
     last. Different texts under one id go by their CRC-32. Rows alike in id and text are one document, and all get its
-    result. Other columns are ignored.
+    result. A text of any length is judged whole, and other columns are ignored.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

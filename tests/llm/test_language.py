@@ -1,8 +1,11 @@
 """Language identification is accurate on held-out texts, and says when it is unsure."""
 
 import itertools
+import math
+import re
 import string
 import zlib
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -53,6 +56,33 @@ def test_wrong_bits_are_outvoted(languages):
     assert list(decoder.decode(margins).argmax(axis=1)) == list(range(languages))
 
 
+def _counted_plainly(text: str) -> np.ndarray:
+    letters, counts = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode()), np.zeros(1 << 13)
+    for start, length in itertools.product(range(len(letters)), range(1, 5)):
+        if start + length <= len(letters):
+            gram = reduce(lambda code, byte: (code + byte) * 0x9E3779B1 % 2**32, letters[start : start + length], 0)
+            counts[gram >> 19] += 1
+    return np.sqrt(counts / counts.sum())
+
+
+def test_verdicts_equal_a_plain_count_and_a_plain_weighted_decoder(spark, model):
+    texts = [f"{prose(seed % 4 + 1, seed, string.ascii_letters)}, É-{seed}" for seed in range(30)]
+    for text, verdict in texts_frame(spark, list(enumerate(texts))).select("text", model.identify("text")).collect():
+        margins, odds = _counted_plainly(text) @ model.weights, {}
+        for language, bits, trust in zip(model.languages, model.codewords, model.trust, strict=True):
+            losses = (w * math.log1p(math.exp(-bit * m)) for bit, w, m in zip(bits, trust, margins, strict=True))
+            odds[language] = math.exp(-len(bits) * sum(losses))
+        assert verdict.language == max(odds, key=odds.get)
+        assert verdict.score == pytest.approx(max(odds.values()) / sum(odds.values()))
+
+
+def test_tied_codewords_give_the_first_language_and_no_rows_give_none(spark, model):
+    undecided = LanguageModel(("a", "b"), design_codewords(2), np.ones((2, 1)), np.zeros((len(model.weights), 1)))
+    assert texts_frame(spark, [(1, "text")]).select(undecided.identify("text")).first()[0] == ("a", 0.5, True)
+    nothing = literal_rows(spark, [], "text string, lang string")
+    assert keep_identified(nothing, fit_language_model(nothing)).isEmpty() and keep_identified(nothing, model).isEmpty()
+
+
 def test_a_very_long_text_is_judged_as_a_whole(spark, model):
     text = f"{prose(20_000, 1, ALPHABETS['l0'])} {prose(300_000, 2, ALPHABETS['l8'])}"
     assert texts_frame(spark, [(1, text)]).select(model.identify("text")["language"]).first()[0] == "l8"

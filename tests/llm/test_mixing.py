@@ -1,5 +1,6 @@
 """A mix meets its targets with whole epochs first, and prefers documents of high quality."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import cycle
 
@@ -51,6 +52,18 @@ def test_odd_and_repeated_rows_meet_their_targets(spark, tmp_path, texts):
     _assert_mixed(spark, write_documents(tmp_path, rows))
 
 
+def test_the_documents_drawn_are_those_of_a_plain_sort_and_prefix_sum(spark):
+    docs = spark.range(3000).selectExpr("id", "string(id % 2) AS source", "1 + id % 91 AS size", "1 + id % 5 AS worth")
+    mixed = mix_sources(docs, named_weights({"0": 3, "1": 1}), F.col("size"), F.col("worth"), ["id"], seed=4)
+    rows = mixed.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(4), "id"), 12)).collect()
+    taken = Counter()
+    for row in sorted(rows, key=lambda row: -math.log((row.draw + 0.5) / 2**52) / row.worth):
+        epochs, rest = divmod(row.target, row.source_size)
+        assert row.copies == epochs + (taken[row.source] + row.size / 2 < rest)
+        taken[row.source] += row.size
+    assert {row.copies for row in rows} == {0, 1, 2}
+
+
 def test_the_chance_of_being_drawn_follows_quality_and_reruns_agree(spark):
     docs = spark.range(60_000).selectExpr("id", "IF(id < 40000, 'web', 'spam') AS source", "1 + id % 2 * 2 AS quality")
 
