@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from slotflow.llm.frequency_trie import SALT_BITS, FrequencyTrie, Words, reachab
 from slotflow.operators.joins import enrich_lookup
 from slotflow.sources.folders import ScratchCopy, materialize, materialized
 
+# Spelt out, since Java looks single characters up in a table but tries ranges one by one.
+_LETTERS = ascii_letters + "".join(map(chr, range(0xC0, 0x100)))
 _SAMPLES_PER_RANGE = 64
 
 
 def letter_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_length: int = 1) -> DataFrame:
     """``doc_id`` and ``word`` for each maximal run of Latin-1 letters, with only A to Z lower-cased; none for null."""
-    runs = F.regexp_extract_all(text, F.lit(rf"[A-Za-zÀ-ÿ]{{{max(min_length, 1)},}}"), 0)
+    runs = F.regexp_extract_all(text, F.lit(f"[{_LETTERS}]{{{max(min_length, 1)},}}"), 0)
     found = docs.select(F.col(doc_id).alias("doc_id"), F.explode(runs).alias("word"))
     return found.withColumn("word", lower_ascii("word"))
 
