@@ -4,22 +4,17 @@ A load rewrites only the files in which it replaces rows, and returns the files
 either changed nothing or is finished by the next, so it can simply be run again.
 """
 
-import json
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
 from slotflow.operators.joins import drop_known_keys, keep_known_keys, splittable
-from slotflow.sources.folders import Folder
 from slotflow.sources.tables import Parquet, StoredTable
 
-_MARKS_NOTE = "marks.json"
-
 
 class DuplicateKeyError(ValueError):
     """A batch to be merged holds a key more than once."""
@@ -43,31 +38,24 @@ class Marks:
     ) -> None:
         self.table, self.group, self.cursor = table, group, cursor
         self.restate = bool(lookback_days or held_at)
-        self._folder = Folder(table.spark, table.work_dir)
-        self._note = json.loads(self._folder.read(_MARKS_NOTE)) if self._folder.has(_MARKS_NOTE) else {"copy": 1}
+        self._kept = StoredTable(table.spark, f"{table.work_dir}/marks", tags={"load": table.last_load})
         self._newest = self._marks = None
         if table.exists:
-            if self._note.get("load") == table.last_load:
-                self._open(self._note)
+            if self._kept.is_current:
+                self._newest = self._kept.read()
             else:
                 self.advance(None)
             newest = F.least(cursor, F.lit(held_at)) if held_at else F.col(cursor)
             self._marks = self._newest.select(group, (newest - F.expr(f"INTERVAL {lookback_days} DAYS")).alias("_mark"))
 
     def advance(self, files: Iterable[str] | None) -> None:
-        """Keep the marks that result from a load that added these files.
-
-        Two folders take turns, so the new marks are written straight from the old, and count only once they are whole.
-        """
+        """Keep the marks that result from a load that added these files."""
         if self._newest is None:
             rows = self.table.read()
         else:
             rows = self.table.stored.read_files(files).select(self.group, self.cursor).union(self._newest)
-        newest = rows.groupBy(self.group).agg(F.max(self.cursor).alias(self.cursor))
-        note = {"load": self.table.last_load, "copy": 1 - self._note["copy"], "schema": newest.schema.jsonValue()}
-        newest.write.parquet(self._path(note), "overwrite")
-        self._folder.write(_MARKS_NOTE, json.dumps(note))
-        self._open(note)
+        self._kept.tags = {"load": self.table.last_load}
+        self._newest = self._kept.replace(rows.groupBy(self.group).agg(F.max(self.cursor).alias(self.cursor)))
 
     def newer(self, rows: DataFrame, keep_mark: str | None = None) -> DataFrame:
         """The rows strictly above their group's mark. A group with nothing stored keeps all its rows.
@@ -88,13 +76,6 @@ class Marks:
             groups = groups.union(self._marks.select(self.group, F.date_add("_mark", 1)))
         return groups.groupBy(self.group).agg(F.max(name).alias(name))
 
-    def _path(self, note: dict) -> str:
-        return f"{self._folder.path}/marks-{note['copy']}"
-
-    def _open(self, note: dict) -> None:
-        self._note = note
-        self._newest = self.table.spark.read.schema(StructType.fromJson(note["schema"])).parquet(self._path(note))
-
 
 def load_append(
     table: StoredTable, source: DataFrame, marks: Marks, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows

@@ -37,16 +37,17 @@ class RawIndex:
         """Sum up the files that are new."""
         if not self._has_files:
             return
-        new = self._files
+        club, new, paths = self._club, self._files, None
         if self._table.exists:
             new = new.join(self._table.read().where("is_file"), list(FILE_IDENTITY), "left_anti")
-        if paths := [path_of(row.file_path) for row in new.collect()]:
-            rows = scan_source(self._club.spark, self._club.source_dir, self._source, files=paths)
-            per_venue = rows.groupBy(*(f"_metadata.{name}" for name in FILE_IDENTITY), "venue_id").agg(
-                F.max(self._cursor).alias(self._marks.cursor), F.min("loaded_at").alias("loaded_at")
-            )
-            # A line for the file itself records that it was seen, also if it has no rows.
-            self._table.append(stack([per_venue, new.withColumn("is_file", F.lit(True))]))
+            if not (paths := [path_of(row.file_path) for row in new.collect()]):
+                return
+        rows = scan_source(club.spark, club.source_dir, self._source, files=paths)
+        per_venue = rows.groupBy(*(f"_metadata.{name}" for name in FILE_IDENTITY), "venue_id").agg(
+            F.max(self._cursor).alias(self._marks.cursor), F.min("loaded_at").alias("loaded_at")
+        )
+        # A line for the file itself records that it was seen, also if it has no rows.
+        self._table.append(stack([per_venue, new.withColumn("is_file", F.lit(True))]))
 
     def venues(self) -> DataFrame:
         """Rows that hold every ``venue_id`` of the source."""

@@ -199,20 +199,14 @@ def test_kept_marks_spare_the_next_load_a_look_at_the_table(table, source):
     assert incremental.Marks(table, *KEY).newer(source).isEmpty()
 
 
-def test_marks_follow_several_loads_and_survive_a_stop_while_they_are_written(spark, table, monkeypatch):
+def test_marks_follow_several_loads_and_survive_a_stop_while_they_are_written(spark, table, stopping):
     def load(day: date) -> None:
         marks = incremental.Marks(table, *KEY)
         marks.advance(incremental.load_append(table, literal_rows(spark, [(2, day, "new")], COLUMNS), marks))
 
-    def stop_before_the_marks_note(folder, name, text, write=Folder.write):
-        if name == "marks.json":
-            raise OSError("lost the machine")
-        write(folder, name, text)
-
     load(FEBRUARY)
     load(APRIL)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
-        patch.setattr(Folder, "write", stop_before_the_marks_note)
+    with stopping(StoredTable, "commit", "marks"):
         load(JUNE_1)
     load(JUNE_1)
     assert_rows(table.read(), STORED + [(2, day, "new") for day in (FEBRUARY, APRIL, JUNE_1)])
