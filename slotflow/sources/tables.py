@@ -152,13 +152,18 @@ class StoredTable:
             self._finish()
 
     @classmethod
-    def as_found(cls, spark: SparkSession, path: str) -> "StoredTable":
-        """Open a table with the layout and tags that it has. Unpartitioned Parquet of other writers is taken over."""
+    def as_found(cls, spark: SparkSession, path: str, partition_by: Partitioning | None = None) -> "StoredTable":
+        """Open a table with the layout and tags that it has.
+
+        Parquet of other writers is taken over, if its folders are those of ``partition_by``.
+        """
         table = cls(spark, path)
         if not table.exists:
-            if any("=" in name for name in Folder(spark, path).names()):
-                raise FileExistsError(f"{path} has partitions that were not published by this library")
-            table._note = {"schema": read_table(spark, path).schema.jsonValue(), "partition_by": None}
+            folder, rows = Folder(spark, path), read_table(spark, path)
+            found = {name.partition("=")[0] for name in folder.names() if "=" in name}
+            if found != set(partition_by[:1] if partition_by else ()) or folder.matching("*=*/*=*"):
+                raise FileExistsError(f"{path} is partitioned in a way that this job does not know")
+            table._note = {"schema": rows.drop(*found).schema.jsonValue(), "partition_by": partition_by}
         table.partition_by, table.tags = table.stored.partition_by, table.stored_tags
         return table
 

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.operators.compaction import compact
 from slotflow.operators.frames import literal_rows
-from slotflow.sources.tables import StoredTable
+from slotflow.plans.schemas import PUBLISHED
+from slotflow.sources.tables import Partitioning, StoredTable
 
 TARGET_FILE_BYTES = 128 << 20
 
+_ANY_MONTHS = Partitioning("month", "month")
+
 
 def compact_closed_months(spark: SparkSession, table_dir: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge the files that nightly loads have left in a fact table, in every month but its latest.
@@ -18,7 +21,8 @@ def compact_closed_months(spark: SparkSession, table_dir: str, target_bytes: int
     That month is still being added to, and keeps its files. No row changes, and later loads go on as they would have.
     Returns each ``month``, whether it ``is_closed``, and its ``files_before`` and ``files_after``.
     """
-    table = StoredTable.as_found(spark, table_dir)
+    published = PUBLISHED.get(table_dir.rstrip("/").rpartition("/")[2])
+    table = StoredTable.as_found(spark, table_dir, published.partition_by if published else _ANY_MONTHS)
     if not table.partition_by or table.partition_by.column != "month":
         raise ValueError(f"{table_dir} is not partitioned by month")
     before = _files_per_month(table)

@@ -64,6 +64,14 @@ def test_a_month_beyond_the_target_ends_in_files_of_which_no_two_fit_together(sp
     assert_rows(table.read(), rows)
 
 
+def test_months_that_another_writer_left_are_compacted_too(spark, target_dir):
+    rows = [(1, day, 0.5) for day in (MAY, MAY, JUNE)]
+    dated = literal_rows(spark, rows, COLUMNS).selectExpr("*", "day AS month")
+    dated.write.option("maxRecordsPerFile", 1).parquet(target_dir, partitionBy="month")
+    assert_rows(compact_closed_months(spark, target_dir), [(MAY, True, 2, 1), (JUNE, False, 1, 1)])
+    assert_rows(spark.read.parquet(target_dir).drop("month"), rows)
+
+
 def test_nightly_loads_can_compact_as_they_go(spark, tmp_path, target_dir):
     config, days = replace(DEFAULTS, compact_to_bytes=1 << 20), ["05-30", "05-31", "06-01", "06-02"]
     for day in days:
