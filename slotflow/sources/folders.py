@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from itertools import batched
 from urllib.parse import unquote
@@ -141,6 +141,11 @@ class Folder:
         finally:
             stream.close()
 
+    def head(self, most_bytes: int) -> bytes:
+        """The first bytes of a path that ``is_file``."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readNBytes(most_bytes))
+
     def write(self, name: str, text: str) -> None:
         """Give a small file its new content whole or not at all."""
         draft = self._path_class(self._path, f"_draft-{uuid.uuid4().hex}")
