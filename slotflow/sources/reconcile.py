@@ -88,9 +88,10 @@ class _Source:
         """The files to blame if the merged schema is not the declared one, found by halving."""
         if not (drift := self._merged_drift(paths)):
             return
-        if paths == [self.path] and not self.is_one_file:
-            paths = sorted(path_of(row.file_path) for row in data_files(self.spark, self.path).collect()) or paths
-        if len(paths) == 1:
+        is_folder = paths == [self.path] and not self.is_one_file
+        if is_folder and (files := data_files(self.spark, self.path).collect()):
+            yield from self.retyped(sorted(path_of(file.file_path) for file in files))
+        elif len(paths) == 1:
             yield paths[0], drift
         else:
             yield from self.retyped(paths[: len(paths) // 2])

@@ -58,6 +58,12 @@ def test_further_columns_and_extreme_values_are_no_fault(spark, folder):
     assert scan_source(spark, str(folder.parent), "coaches").count() == 12
 
 
+def test_a_file_of_no_bytes_is_passed_over_as_the_scan_does(spark, tmp_path):
+    write_raw(tmp_path / "coaches/sound.parquet", "coaches", [{"coach_id": "C1"}])
+    (tmp_path / "coaches/empty.parquet").touch()
+    assert scan_source(spark, str(tmp_path), "coaches").count() == 1
+
+
 def test_the_rows_of_sound_files_are_not_read(spark, folder):
     for file in files_under(folder):
         spoil_rows(file)
