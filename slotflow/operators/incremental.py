@@ -4,10 +4,10 @@ A load rewrites only the files in which it replaces rows, and returns the files
 either changed nothing or is finished by the next, so it can simply be run again.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotflow.functions.dates import month_start
@@ -31,6 +31,7 @@ class Marks:
 
     Attributes:
         restate: Whether any stored row can lie above the marks.
+        terms: The load from which the marks have only advanced, and what lowers them.
     """
 
     def __init__(
@@ -38,36 +39,51 @@ class Marks:
     ) -> None:
         self.table, self.group, self.cursor = table, group, cursor
         self.restate = bool(lookback_days or held_at)
-        self._kept = StoredTable(table.spark, f"{table.work_dir}/marks", tags={"load": table.last_load})
+        self._kept = StoredTable(table.spark, f"{table.work_dir}/marks")
         self._newest = self._marks = None
         if table.exists:
-            if self._kept.is_current:
+            if self._kept.exists and self._kept.stored_tags["load"] == table.last_load:
                 self._newest = self._kept.read()
             else:
                 self.advance(None)
             newest = F.least(cursor, F.lit(held_at)) if held_at else F.col(cursor)
             self._marks = self._newest.select(group, (newest - F.expr(f"INTERVAL {lookback_days} DAYS")).alias("_mark"))
+        origin = self._kept.stored_tags["origin"] if table.exists else ""
+        self.terms = {"origin": origin, "lookback_days": str(lookback_days), "held_at": str(held_at or date.max)}
+
+    def are_no_lower_than(self, earlier: Mapping[str, str]) -> bool:
+        """Whether no group's mark can lie below the one that it had when the marks had the ``earlier`` terms."""
+        return (
+            self.terms["origin"] == earlier.get("origin")
+            and int(self.terms["lookback_days"]) <= int(earlier["lookback_days"])
+            and self.terms["held_at"] >= earlier["held_at"]
+        )
 
     def advance(self, files: Iterable[str] | None) -> None:
         """Keep the marks that result from a load that added these files."""
         if self._newest is None:
-            rows = self.table.read()
+            rows, origin = self.table.read(), self.table.last_load
         else:
-            rows = self.table.stored.read_files(files).select(self.group, self.cursor).union(self._newest)
-        self._kept.tags = {"load": self.table.last_load}
+            added = self.table.stored.read_files(files).select(self.group, self.cursor)
+            rows, origin = added.union(self._newest), self._kept.stored_tags["origin"]
+        self._kept.tags = {"load": self.table.last_load, "origin": origin}
         self._newest = self._kept.replace(rows.groupBy(self.group).agg(F.max(self.cursor).alias(self.cursor)))
 
-    def newer(self, rows: DataFrame, keep_mark: str | None = None) -> DataFrame:
-        """The rows strictly above their group's mark. A group with nothing stored keeps all its rows.
+    def with_mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the mark of each row's group; null if nothing of it is stored."""
+        if self._marks is None:
+            return rows.withColumn(name, F.lit(None))
+        marks = splittable(self._marks.toDF("_group", name))
+        return rows.join(marks, F.expr(f"`{self.group}` <=> _group"), "left").drop("_group")
+
+    def is_above(self, mark: str) -> Column:
+        return F.expr(f"`{mark}` IS NULL OR `{self.cursor}` > `{mark}`")
 
-        If the table exists, the mark can be kept as a column.
-        """
+    def newer(self, rows: DataFrame) -> DataFrame:
+        """The rows strictly above their group's mark. A group with nothing stored keeps all its rows."""
         if self._marks is None:
             return rows
-        marks = splittable(self._marks.withColumnRenamed(self.group, "_group"))
-        marked = rows.join(marks, F.expr(f"`{self.group}` <=> _group"), "left")
-        columns = [*rows.columns, *([F.col("_mark").alias(keep_mark)] if keep_mark else [])]
-        return splittable(marked.where(f"_mark IS NULL OR `{self.cursor}` > _mark").select(*columns))
+        return splittable(self.with_mark(rows, "_mark").where(self.is_above("_mark")).drop("_mark"))
 
     def first_new_days(self, rows: DataFrame, name: str) -> DataFrame:
         """The marked groups and those of the rows, each with the day after its mark, or null if it has none."""

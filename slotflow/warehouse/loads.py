@@ -47,7 +47,7 @@ def _with_recent_slots(club: Club, marks: Marks, bookings: RawIndex) -> Club:
     No day depends on another, so the past is neither parsed nor shuffled, and each venue's grid starts at its mark.
     """
     recent, config = club.sources_only().using({"court_usage": bookings.rows_above_marks()}), club.config
-    venues = marks.first_new_days(bookings.venues() if marks.table.exists else club["court_usage"], "first_day")
+    venues = marks.first_new_days(bookings.unmarked_venues(), "first_day")
     grid = courts.court_days_of(venues, config.court_numbers, config.start_date, config.as_of, "first_day")
     return recent.using({"readable_bookings": marks.newer(recent["readable_bookings"]), "court_days": grid})
 
@@ -81,7 +81,7 @@ def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
 
     def load() -> list[str]:
         # A venue without bookings never gets a mark, and needs no weather.
-        wanted = weather.rows_above_marks(bookings.venues() if table.exists else None)
+        wanted = weather.rows_above_marks(marks.first_new_days(bookings.unmarked_venues(), "first_day"))
         readings = club.using({"weather_data": wanted})["stg_weather"]
         recent = marks.newer(readings.selectExpr("*", "date(datetime) AS reservation_date")).drop("reservation_date")
         batch = _with_recent_slots(club, marks, bookings).using({"stg_weather": recent})[name]

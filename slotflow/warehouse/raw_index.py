@@ -2,6 +2,9 @@
 
 A filter on dates cannot do that: one venue that closed long ago, or one that is new, makes every date a wanted one. So
 each raw file is summed up once, as the newest record of each venue in it, and that summary is joined to the marks.
+
+The summary grows with the history too. Its lines that the marks have passed are therefore set apart as settled, and are
+looked at again only if the marks can have moved back.
 """
 
 from datetime import date
@@ -15,7 +18,10 @@ from slotflow.operators.joins import keep_known_keys
 from slotflow.plans.club import Club
 from slotflow.sources.folders import FILE_IDENTITY, data_files, path_of
 from slotflow.sources.raw import had_landed_by, is_dated_from, scan_source, source_path
-from slotflow.sources.tables import StoredTable
+from slotflow.sources.tables import Partitioning, StoredTable
+
+# The kinds of line: one that records a file as seen, even if it has no rows, and those of a venue in a file.
+_FILE, _PENDING, _SETTLED = "file", "pending", "settled"
 
 
 class RawIndex:
@@ -28,46 +34,59 @@ class RawIndex:
 
     def __init__(self, club: Club, source: str, marks: Marks, cursor: Column) -> None:
         self._club, self._source, self._marks, self._cursor = club, source, marks, cursor
-        self._table = StoredTable(club.spark, f"{marks.table.work_dir}/{source}_files")
+        path = f"{marks.table.work_dir}/{source}_files"
+        self._table = StoredTable(club.spark, path, None, Partitioning("kind", "kind"), marks.terms)
         self._has_files = not club.is_given(source)
         if self._has_files:
             self._files = data_files(club.spark, source_path(club.spark, club.source_dir, source))
 
     def update(self) -> None:
-        """Sum up the files that are new."""
+        """If there are new files, sum them up, and settle the lines that the marks have passed since."""
         if not self._has_files:
             return
-        club, new, paths = self._club, self._files, None
-        if self._table.exists:
-            new = new.join(self._table.read().where("is_file"), list(FILE_IDENTITY), "left_anti")
+        club, table, new, paths = self._club, self._table, self._files, None
+        if table.exists:
+            new = new.join(table.read([_FILE]), list(FILE_IDENTITY), "left_anti")
             if not (paths := [path_of(row.file_path) for row in new.collect()]):
                 return
         rows = scan_source(club.spark, club.source_dir, self._source, files=paths)
-        per_venue = rows.groupBy(*(f"_metadata.{name}" for name in FILE_IDENTITY), "venue_id").agg(
+        lines = rows.groupBy(*(f"_metadata.{name}" for name in FILE_IDENTITY), "venue_id").agg(
             F.max(self._cursor).alias(self._marks.cursor), F.min("loaded_at").alias("loaded_at")
         )
-        # A line for the file itself records that it was seen, also if it has no rows.
-        self._table.append(stack([per_venue, new.withColumn("is_file", F.lit(True))]))
+        if open_kinds := self._open_kinds():
+            lines = lines.unionByName(table.read(open_kinds))
+        kind = F.when(self._marks.is_above("mark"), _PENDING).otherwise(_SETTLED)
+        judged = self._marks.with_mark(lines, "mark").withColumn("kind", kind).drop("mark")
+        staged = table.stage(stack([judged, new.withColumn("kind", F.lit(_FILE))]), file_per_task=True)
+        table.commit(staged, replacing=open_kinds)
 
-    def venues(self) -> DataFrame:
-        """Rows that hold every ``venue_id`` of the source."""
-        return self._summary() if self._has_files else self._club[self._source]
+    def unmarked_venues(self) -> DataFrame:
+        """Rows that hold every ``venue_id`` of the source that has no mark, and only venues of the source."""
+        return self._open_lines() if self._is_in_use else self._club[self._source]
 
     def rows_above_marks(self, venues: DataFrame | None = None) -> DataFrame:
         """Raw rows that include all those above the marks, or above the marks of some ``venues``."""
-        club = self._club
-        if not (self._has_files and self._marks.table.exists):
+        club, marks = self._club, self._marks
+        if not self._is_in_use:
             return club[self._source]
-        summary = self._summary().dropna(subset=self._marks.cursor)
+        lines = self._open_lines().dropna(subset=marks.cursor)
         if venues is not None:
-            summary = keep_known_keys(summary, venues, ["venue_id"])
+            lines = keep_known_keys(lines, venues, ["venue_id"])
         since = F.expr(f"min(coalesce(date(mark), DATE '{date.min}')) AS since")
-        chosen = self._marks.newer(summary, keep_mark="mark").groupBy("file_path").agg(since).collect()
+        chosen = marks.with_mark(lines, "mark").where(marks.is_above("mark")).groupBy("file_path").agg(since).collect()
         paths = [path_of(row.file_path) for row in chosen]
         rows = scan_source(club.spark, club.source_dir, self._source, club.loaded_through, paths, is_checked=True)
         return rows.where(is_dated_from(self._source, min((row.since for row in chosen), default=date.min)))
 
-    def _summary(self) -> DataFrame:
-        """The venues of the files that are there now."""
-        current = self._table.read().where("is_file IS NULL").join(self._files, list(FILE_IDENTITY), "left_semi")
+    @property
+    def _is_in_use(self) -> bool:
+        return self._has_files and self._marks.table.exists
+
+    def _open_kinds(self) -> set[str]:
+        kinds = {_PENDING} if self._marks.are_no_lower_than(self._table.stored_tags) else {_PENDING, _SETTLED}
+        return kinds.intersection(self._table.partitions)
+
+    def _open_lines(self) -> DataFrame:
+        """The lines that may lie above the marks, of the files that are there now."""
+        current = self._table.read(self._open_kinds()).join(self._files, list(FILE_IDENTITY), "left_semi")
         return current.where(had_landed_by(self._club.loaded_through)) if self._club.loaded_through else current

@@ -8,7 +8,7 @@ import pytest
 
 from slotflow.config import DEFAULTS
 from slotflow.sources.tables import SchemaDriftError
-from slotflow.warehouse.refresh import append_weather, refresh_fact
+from slotflow.warehouse.refresh import append_weather, refresh_fact, replace_daily_court_stats
 from tests.builders import booking, files_under, reading, spoil_rows, write_raw
 from tests.comparison import assert_rows
 
@@ -57,6 +57,28 @@ def test_a_one_day_batch_opens_no_old_file_despite_closed_and_new_venues(spark,
     assert venues_today == (1 if name == "fct_weather" else 201)
 
 
+def test_settled_lines_are_read_again_only_when_the_marks_move_back(spark, tmp_path, target_dir):
+    config = replace(DEFAULTS, start_date=date(2023, 6, 1), court_numbers=(1,))
+
+    def night(day: int, *late: dict, lookback_days: int = 0) -> list[int]:
+        played = [booking("09:00", "10:00", f"2023-06-0{day}"), *late]
+        write_raw(tmp_path / f"raw/court_usage/{day}.parquet", "court_usage", played)
+        settings = replace(config, as_of=date(2023, 6, day), lookback_days=lookback_days)
+        stored = replace_daily_court_stats(spark, str(tmp_path / "raw"), target_dir, settings)
+        return [row.booked_minutes for row in stored.sort("reservation_date").collect()]
+
+    night(1)
+    night(2)
+    folder = f"{target_dir}/_loads/fct_daily_court_stats/court_usage_files/kind=settled"
+    settled = {file: file.read_bytes() for file in files_under(folder)}
+    for file in settled:
+        spoil_rows(file, footer=True)
+    assert settled and night(3, booking("12:00", "12:30", "2023-06-01")) == [60, 60, 60]
+    for file, content in settled.items():
+        file.write_bytes(content)
+    assert night(4, lookback_days=3) == [90, 60, 60, 60]
+
+
 def test_a_file_that_is_written_again_counts_as_new_and_is_checked(spark, raw_dir, target_dir):
     rows, file = append_weather(spark, str(raw_dir), target_dir).count(), raw_dir / "weather_data/0.parquet"
     write_raw(file, "weather_data", [reading(f"{_closing_day(65)}T{hour}:00:00", venue_id=65) for hour in ("08", "10")])
