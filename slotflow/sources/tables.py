@@ -15,17 +15,18 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotflow.operators.checks import Drift, check_contract, count_where
+from slotflow.operators.checks import Drift, check_contract
 from slotflow.operators.frames import parse_schema, stack
 from slotflow.sources.folders import Folder, without_wildcards
 
 _NOTE = "last_load.json"
+_WHOLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # So many low bits of a group's number are ignored in choosing its task, which keeps neighbours in one file.
 _NEIGHBOUR_BITS = 10
@@ -72,12 +73,12 @@ def by_day(column: str) -> Partitioning:
 class Audit(NamedTuple):
     """A test that a load must pass before it is published.
 
-    ``judge`` is given the table as it would be, and for each of the ``conditions`` how many of its rows meet it. New
-    rows are counted while they are written. If it raises, the table stays as it was.
+    ``judge`` is given the table as it would be. If the load is all of that, it also gets how many rows meet each of the
+    ``conditions``, counted while they were written. If it raises, the table stays as it was.
     """
 
     conditions: Sequence[Column]
-    judge: Callable[[DataFrame, list[int]], None]
+    judge: Callable[[DataFrame, list[int] | None], None]
 
 
 class Parquet(NamedTuple):
@@ -108,7 +109,7 @@ class Parquet(NamedTuple):
     def read(self, partitions: Iterable[str] | None = None, labelled: bool = False) -> DataFrame:
         """All rows, or those of some partitions. A filter can name the partition column even if not ``labelled``."""
         if partitions is None:
-            return self.read_files([""], labelled)
+            return self.read_files([_WHOLE], labelled)
         return self.read_files(map(self.folder_name, set(partitions).intersection(self.partitions)), labelled)
 
     def read_files(self, entries: Iterable[str], labelled: bool = False) -> DataFrame:
@@ -262,35 +263,36 @@ class StoredTable:
     def commit(
         self, *staged: Parquet, replacing: Iterable[str] = (), files: Iterable[str] = (), same_rows: bool = False
     ) -> list[str]:
-        """Put the staged rows in the table, in place of the partitions and ``files`` named. Returns the new files.
+        """Put the staged rows in the table, in place of the partitions and ``files`` named.
 
-        ``same_rows`` says that only the files change, so that what was worked out from the rows still holds.
+        Returns the paths within the table that hold them. ``same_rows`` says that only the files change, so that what
+        was worked out from the rows still holds.
         """
-        superseded = [*map(staged[0].folder_name, replacing), *files]
+        superseded, name = [*map(staged[0].folder_name, replacing), *files], uuid.uuid4().hex
         if self.audit:
             self._judge(staged, superseded)
-        added, name = [file for load in staged for file in load.files], uuid.uuid4().hex
+        added = [file for load in staged for file in load.files] if self.exists else [_WHOLE]
         unfinished = {
             "name": name,
             "staged": [load.path.rpartition("/")[2] for load in staged],
-            "superseded": [""] if self._replaces_all else superseded,
+            "superseded": [_WHOLE] if self._replaces_all else superseded,
         }
         layout = {"schema": staged[0].schema.jsonValue(), "partition_by": self.partition_by, "tags": self.tags}
         self._write_note({"load": self.last_load if same_rows else name, "unfinished": unfinished, **layout})
-        self._finish(has_files=bool(added))
+        self._finish(has_files=not self.partition_by or any(load.partitions for load in staged))
         for load in staged:
             load.discard()
         return added
 
     def _judge(self, staged: Sequence[Parquet], superseded: Sequence[str]) -> None:
-        parts, counts = [load.read() for load in staged], [load.counts for load in staged]
+        parts, counts = [load.read() for load in staged], None
         if self.exists:
-            gone = set(superseded)
-            staying = [file for file in self.stored.files if gone.isdisjoint((file, file.partition("/")[0]))]
-            parts.append(self.stored.read_files(staying) if gone else self.read())
-            counts.append(count_where(parts[-1], self.audit.conditions))
+            file, gone = self.file_name(), [quote(entry, safe="/=") for entry in superseded]
+            parts.append(self.read().where(~(file.isin(gone) | F.substring_index(file, "/", 1).isin(gone))))
+        else:
+            counts = [sum(own) for own in zip(*(load.counts for load in staged), strict=True)]
         try:
-            self.audit.judge(stack(parts), [sum(own) for own in zip(*counts, strict=True)])
+            self.audit.judge(stack(parts), counts)
         except Exception:
             for load in staged:
                 load.discard()

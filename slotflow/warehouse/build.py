@@ -104,7 +104,7 @@ class Build:
         self.profiles: dict[str, Row] = {}
         self.verdicts: dict[str, Verdict] = {}
         self._outcomes: dict[str, list[Outcome]] = {}
-        self._counts: dict[str, list[int]] = {}
+        self._counts: dict[str, list[int] | None] = {}
         self._failed: list[Outcome] = []
         self._lock = Lock()
 
@@ -229,7 +229,7 @@ class Build:
     def _audit(self, name: str) -> Audit:
         """Count a table's failing rows as it is written. If tests block, run the others too before it is published."""
 
-        def judge(rows: DataFrame, counts: list[int]) -> None:
+        def judge(rows: DataFrame, counts: list[int] | None) -> None:
             self._counts[name] = counts
             if self.blocking and (errors := self._blocking_errors(self._test(self.club.using({name: rows}), name))):
                 raise DataTestError(errors)

@@ -4,10 +4,12 @@ from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotflow.operators.compaction import compact
 from slotflow.operators.frames import literal_rows
 from slotflow.plans.schemas import PUBLISHED
+from slotflow.sources.folders import data_files
 from slotflow.sources.tables import Partitioning, StoredTable
 
 TARGET_FILE_BYTES = 128 << 20
@@ -35,5 +37,5 @@ def compact_closed_months(spark: SparkSession, table_dir: str, target_bytes: int
 
 def _files_per_month(table: StoredTable) -> Counter[str]:
     """Rows without a date lie in a partition that is no month."""
-    partitions = (file.partition("=")[2].partition("/")[0] for file in table.stored.files)
-    return Counter(name for name in partitions if name[0].isdigit())
+    month = F.regexp_extract("file_path", "/month=([0-9-]+)/[^/]*$", 1).alias("month")
+    return Counter(dict(data_files(table.spark, table.path).groupBy(month).count().where("month <> ''").collect()))

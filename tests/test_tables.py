@@ -106,7 +106,7 @@ def test_a_replacement_is_written_once_and_the_old_rows_can_be_got_back(spark, t
 def test_an_audit_sees_the_table_as_it_would_be_and_can_refuse_it(spark, table, source, load, staying):
     def refuse(rows, counts):
         assert_rows(rows, SOURCE + staying)
-        assert counts == [1, len(staying)]
+        assert counts == (None if staying else [1, 0])
         assert_rows(spark.read.parquet(table.path).drop("month"), STORED)
         raise PermissionError("refused")
 
