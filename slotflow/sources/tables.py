@@ -84,7 +84,8 @@ class Audit(NamedTuple):
 class Parquet(NamedTuple):
     """A Parquet folder of known schema: a table, or a load staged for one.
 
-    A load also has the ``counts`` of its audit's conditions and, as text, the ``extents`` of its sorting columns.
+    A load also has the ``counts`` of its audit's conditions and, if it joins stored rows, the ``extents`` of its
+    sorting columns, as text.
     """
 
     spark: SparkSession
@@ -252,7 +253,7 @@ class StoredTable:
         if not (self.exists or self._replaces_all) and Folder(self.spark, self.path).names():
             raise FileExistsError(f"{self.path} holds files that were not published by this library")
 
-        path, order = f"{self.work_dir}/staged-{uuid.uuid4().hex}", layout.order if layout else ()
+        path, order = f"{self.work_dir}/staged-{uuid.uuid4().hex}", layout.order if layout and self.exists else ()
         counts = [F.count_if(condition) for condition in self.audit.conditions] if self.audit else []
         ends = [end(name).cast("string") for end in (F.min, F.max) for name in order]
         options = {"maxRecordsPerFile": 0} if file_per_task else {}
@@ -323,8 +324,8 @@ def _arranged(rows: DataFrame, layout: Partitioning | None, file_per_task: bool)
     rows = rows.withColumn(layout.column, layout.label(rows))
     if not file_per_task:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        neighbours = (F.shiftright(group, _NEIGHBOUR_BITS) for group in layout.order[:1])
-        rows = rows.withColumn("_task", F.struct(layout.column, *neighbours)).hint("rebalance", "_task").drop("_task")
+        neighbours = {"_neighbours": F.shiftright(group, _NEIGHBOUR_BITS) for group in layout.order[:1]}
+        rows = rows.withColumns(neighbours).hint("rebalance", layout.column, *neighbours).drop("_neighbours")
     return rows.sortWithinPartitions(layout.column, *layout.order)
 
 
