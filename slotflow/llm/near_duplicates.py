@@ -1,8 +1,9 @@
 """Near-duplicate classes by Order MinHash (Marçais et al., 2019), verified by banded alignment.
 
-A text is its sequence of word shingles. If the best alignment of two sequences matches ``m`` shingles, their
-similarity is ``m / (a + b - m)``: the Jaccard similarity of the shingles where the order is kept, and less where
-passages were moved. Texts at or above the threshold are linked, and a class is a connected group of them.
+Similarity is an edit similarity of words: the share of the longer text that the best alignment with the other matches.
+Only *anchored* words are aligned, those within a shingle that both texts have, so words that agree by chance count for
+nothing. A changed word costs itself rather than all its shingles, and a moved passage costs its length. Texts at or
+above the threshold are linked, and a class is a connected group of them.
 
 Texts that share a sketch value form a bucket. No bucket is capped, and none is expanded into pairs:
 
@@ -19,6 +20,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotflow.llm.arrays import (
+    even_slices,
     expand,
     list_array,
     matrix_rows,
@@ -44,6 +47,7 @@ from slotflow.operators.joins import enrich_lookup, splittable
 from slotflow.operators.ordering import top_per_group
 from slotflow.sources.folders import materialize, materialized
 
+_RANKS_AT_ONCE = 1 << 18
 _STRIPE = 1024
 _NARROW_BAND = 64
 _COLUMNS_AT_ONCE = 2048
@@ -52,39 +56,89 @@ _LINKS_PER_TASK = 1 << 19
 _CROWDED_BLOCKS = 4
 
 
+class Shingled(NamedTuple):
+    """A text as the hashes of its words, and of the shingles that start at them."""
+
+    words: np.ndarray
+    shingles: np.ndarray
+
+
 @dataclass(frozen=True)
 class OrderMinHash:
     """Each of ``sketches`` values is a hash of ``minima`` sampled shingles, in the order of the text.
 
-    Texts of similarity ``s`` share a value with a chance of about ``s ** minima`` or more, so the defaults overlook
-    three in a million pairs at the threshold. A tile holds two blocks of about ``block_words`` words.
+    Texts whose shingles have the Jaccard similarity ``j`` share a value with a chance of about ``j ** minima``. So the
+    defaults overlook fewer than one in a million copies with 5% of their words changed at random, and about one in a
+    hundred with 10%, which is close to the threshold. A tile holds two blocks of about ``block_words`` words.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    minima: int = 4
-    sketches: int = 24
+    minima: int = 3
+    sketches: int = 64
     block_words: int = 1 << 18
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         words, word_offsets = word_hashes(texts)
         shingles, offsets = shingle_hashes(words, word_offsets, self.shingle_words)
         permutations = (mix(np.arange(self.sketches)) | 1)[:, None]
-        values = np.empty((len(texts), self.sketches), np.uint64)
-        for row, (start, end) in zip(values, pairwise(offsets), strict=True):
+        sampled = np.zeros((len(texts), self.sketches, self.minima), np.uint64)
+        for row, (start, end) in zip(sampled, pairwise(offsets.tolist()), strict=True):
             own, count = shingles[start:end], min(self.minima, end - start)
-            labelled = label_occurrences(own)
-            least = [np.argpartition(labelled * factor, count - 1)[:count].copy() for factor in permutations]
-            row[:] = mix(own[np.sort(least, axis=1)], np.arange(count)).sum(axis=1)
-        buckets = matrix_rows(mix(values, np.arange(self.sketches)).view(np.int64))
+            labelled, step = label_occurrences(own), max(_RANKS_AT_ONCE // len(own), 1)
+            for at in range(0, self.sketches, step):
+                row[at : at + step, :count] = own[_least_places(labelled * permutations[at : at + step], count)]
+        values = mix(mix(sampled, np.arange(self.minima)).sum(axis=2), np.arange(self.sketches))
+        buckets = matrix_rows(values.view(np.int64))
         return pa.StructArray.from_arrays([buckets, np.diff(word_offsets)], ["buckets", "length"])
 
-    def similar(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Whether two shingle sequences reach the threshold. Most pairs that do are proven in a narrow band."""
-        needed = ceil((len(left) + len(right)) * self.threshold / (1 + self.threshold) - 1e-9)
-        slack = min(len(left), len(right)) - needed
-        bands = sorted({min(slack, _NARROW_BAND), slack})
-        return slack >= 0 and any(banded_matches(left, right, band) >= needed for band in bands)
+    def needed(self, words: int) -> int:
+        """How many words have to match if the longer text has so many."""
+        return ceil(words * self.threshold - 1e-9)
+
+    def similar(self, left: Shingled, right: Shingled) -> bool:
+        """Whether two texts reach the threshold. Most pairs that do are proven in a narrow band."""
+        needed, anchored = self.needed(max(len(left.words), len(right.words))), []
+        for own, other in ((left, right), (right, left)):
+            anchored.append(own.words[self._greatest_per_word(own, _are_among(own.shingles, other.shingles))])
+            if len(anchored[-1]) < needed:
+                return False
+        slack = min(map(len, anchored)) - needed
+        return any(banded_matches(*anchored, band) >= needed for band in sorted({min(slack, _NARROW_BAND), slack}))
+
+    def prefix(self, text: Shingled, shared: np.ndarray) -> np.ndarray:
+        """The rarest shingles, as many as it takes that too few words are anchored without them.
+
+        ``shared`` holds the places of the shingles that other texts may have, rarest first. A similar text has one of
+        the prefix, so the rarest shingle that two similar texts share is in the prefixes of both.
+        """
+        ranks = np.zeros(len(text.shingles), np.int64)
+        ranks[shared] = np.arange(len(shared)) + 1
+        spare = len(text.words) - self.needed(len(text.words))
+        last = np.sort(self._greatest_per_word(text, ranks))[spare] if spare < len(text.words) else len(shared)
+        return np.unique(text.shingles[shared[:last]])
+
+    def _greatest_per_word(self, text: Shingled, per_shingle: np.ndarray) -> np.ndarray:
+        """For each word, the greatest value of the shingles that it lies in."""
+        greatest = np.zeros(len(per_shingle) + self.shingle_words - 1, per_shingle.dtype)
+        for shift in range(self.shingle_words):
+            covered = greatest[shift : shift + len(per_shingle)]
+            np.maximum(covered, per_shingle, out=covered)
+        return greatest[: len(text.words)]
+
+
+def _least_places(ranks: np.ndarray, count: int) -> np.ndarray:
+    """Where each row has its ``count`` least values, from left to right. Those values are overwritten."""
+    rows, places = np.arange(len(ranks)), np.empty((count, len(ranks)), np.int64)
+    for least in places:
+        ranks[rows, ranks.argmin(axis=1, out=least)] = np.iinfo(np.uint64).max
+    return np.sort(places.T)
+
+
+def _are_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """As ``np.isin`` for ``others`` that are not empty, and several times faster on the shingles of one text."""
+    ordered = np.sort(others)
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
@@ -240,16 +294,21 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([nodes, nodes[root]], ["a", "b"])
 
 
-def _sequences(words: pa.Array | pa.ChunkedArray, method: OrderMinHash) -> list[np.ndarray]:
-    offsets = offsets_of(pc.list_value_length(words).to_numpy())
-    shingles, offsets = shingle_hashes(mix(pc.list_flatten(words).to_numpy()), offsets, method.shingle_words)
-    return [shingles[start:end] for start, end in pairwise(offsets)]
+def _sequences(texts: pa.Array | pa.ChunkedArray, method: OrderMinHash) -> list[Shingled]:
+    words, word_offsets = pc.list_flatten(texts).to_numpy(), offsets_of(pc.list_value_length(texts).to_numpy())
+    shingles, offsets = shingle_hashes(mix(words), word_offsets, method.shingle_words)
+    return list(map(Shingled, np.split(words, word_offsets[1:-1]), np.split(shingles, offsets[1:-1])))
+
+
+def _in_slices(texts: pa.Array, method: OrderMinHash) -> Iterator[Shingled]:
+    """The texts of a batch, shingled a block at a time."""
+    for start, end in even_slices(pc.list_value_length(texts).to_numpy(), method.block_words):
+        yield from _sequences(texts[start:end], method)
 
 
 def _pivot_links(members: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = (pa.concat_arrays([left[row : row + 1], right[row : row + 1]]) for row in range(len(left)))
-        return pa.array([method.similar(*_sequences(pair, method)) for pair in pairs], pa.bool_())
+        return pa.array(map(method.similar, _in_slices(left, method), _in_slices(right, method)), pa.bool_())
 
     pairs = members.where("node <> pivot").selectExpr("node AS a", "pivot AS b").distinct()
     loaded = pairs.join(words.toDF("a", "left"), "a").join(words.toDF("b", "right"), "b")
@@ -278,29 +337,24 @@ def _split_by_family(members: DataFrame, crowded: DataFrame, words: DataFrame, m
 
 
 def _families(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The ``family`` of each node that shares one of its rarest shingles. Similar texts are always of one family.
+    """The ``family`` of each node whose prefix meets another's. Similar texts are always of one family."""
 
-    They have ``threshold`` of the longer's shingles in common, and a larger share of the shorter's. The rarest of those
-    is thus in a prefix of the one and in a shorter prefix, the lead, of the other (Xiao et al., 2008).
-    """
+    def as_lists(hashes: list[np.ndarray]) -> pa.Array:
+        return list_array(offsets_of(list(map(len, hashes))), np.concatenate(hashes).view(np.int64))
 
-    def labelled(batch: pa.Array) -> pa.Array:
-        sets = [label_occurrences(sequence).view(np.int64) for sequence in _sequences(batch, method)]
-        return list_array(offsets_of([len(own) for own in sets]), np.concatenate(sets))
+    def shingles(batch: pa.Array) -> pa.Array:
+        return as_lists([text.shingles for text in _sequences(batch, method)])
 
-    def prefix(share: float) -> str:
-        return f"greatest(size(shared) - ceil(length * {share}D - 1e-9) + 1, 0)"
+    def prefix(batch: pa.Array, shared: pa.Array) -> pa.Array:
+        return as_lists(list(map(method.prefix, _in_slices(batch, method), shared.to_numpy(zero_copy_only=False))))
 
-    sets = words.select("node", sliced_udf(labelled, "array<long>")("words").alias("shingles"))
-    entries = sets.selectExpr("node", "size(shingles) AS length", "explode_outer(shingles) AS shingle")
+    entries = words.select("node", F.posexplode(sliced_udf(shingles, "array<long>")("words")).alias("place", "shingle"))
     common = entries.join(splittable(entries.groupBy("shingle").count().where("count > 1")), "shingle")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
-    prefixes = common.groupBy("node", "length").agg(rarest_first).selectExpr(
-        *("node", f"{prefix(2 * method.threshold / (1 + method.threshold))} AS lead"),
-        f"posexplode(slice(shared, 1, int({prefix(method.threshold)}))) AS (place, shingle)",
-    )
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle", "place")))["place"].alias("shared")
+    ranked = common.groupBy("node").agg(rarest_first).join(words, "node")
+    prefixes = ranked.select("node", F.explode(F.arrow_udf(prefix, "array<long>")("words", "shared")).alias("shingle"))
     with materialized(prefixes) as stored:
-        leaders = stored.where("place < lead").groupBy("shingle").agg(F.min("node").alias("b"))
+        leaders = stored.groupBy("shingle").agg(F.min("node").alias("b"))
         links = stored.join(splittable(leaders), "shingle").selectExpr("node AS a", "b").where("a <> b").distinct()
         return _components(links).withColumnRenamed("component", "family")
 
@@ -324,11 +378,11 @@ def _tile_links(members: DataFrame, layouts: DataFrame, words: DataFrame, method
 
 
 def _link_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
-    """A spanning forest of the tile's links. Only texts that share enough shingles, in any order, are aligned."""
+    """A spanning forest of the tile's links. Only texts that can have enough anchored words are aligned."""
     sequences, components = _sequences(tile["words"], method), tile["component"].to_numpy().copy()
-    lengths = np.array([len(sequence) for sequence in sequences])
-    enough = (lengths[:, None] + lengths) * method.threshold / (1 + method.threshold) - 1e-6
-    promising = np.triu(_shared_shingles(sequences) >= enough) & (components[:, None] != components)
+    needed = np.array([method.needed(len(text.words)) for text in sequences])
+    has_enough = _most_anchored(sequences, method.shingle_words) >= np.maximum(needed[:, None], needed)
+    promising = np.triu(has_enough & has_enough.T) & (components[:, None] != components)
     links = []
     for one in np.flatnonzero(promising.any(axis=1)):
         for other in np.flatnonzero(promising[one] & (components != components[one])):
@@ -338,16 +392,27 @@ def _link_tile(tile: pa.Table, method: OrderMinHash) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
 
-def _shared_shingles(sequences: list[np.ndarray]) -> np.ndarray:
-    """For every two different texts, the size of the intersection of their shingle multisets."""
-    labelled = np.concatenate([label_occurrences(sequence) for sequence in sequences])
-    order = np.argsort(labelled)
-    holders = np.diff(run_offsets(labelled[order]))
-    text = expand([len(sequence) for sequence in sequences])[0][order[np.repeat(holders > 1, holders)]]
-    column = expand(holders[holders > 1])[0]
+def _most_anchored(texts: list[Shingled], width: int) -> np.ndarray:
+    """For every two different texts, a bound on the words of the first that the second anchors.
+
+    A run of shared shingles covers ``width - 1`` words more than it has shingles, and two neighbouring shingles that
+    are shared as a pair lie in one run.
+    """
+    pairs = [mix(text.shingles[:-1]) + text.shingles[1:] for text in texts]
+    return width * _shared_places([text.shingles for text in texts]) - (width - 1) * _shared_places(pairs)
+
+
+def _shared_places(sequences: list[np.ndarray]) -> np.ndarray:
+    """For every two different sequences, at how many places the first has an item that the second has too."""
+    items = np.concatenate(sequences)
+    order = np.argsort(items)
+    repeats = np.diff(run_offsets(items[order]))
+    owner = expand([len(sequence) for sequence in sequences])[0][order[np.repeat(repeats > 1, repeats)]]
+    column = expand(repeats[repeats > 1])[0]
     shared = np.zeros((len(sequences), len(sequences)))
     for start, end in pairwise(run_offsets(column // _COLUMNS_AT_ONCE)):
-        holds = np.zeros((len(sequences), column[end - 1] - column[start] + 1), np.float32)
-        holds[text[start:end], column[start:end] - column[start]] = 1
-        shared += holds @ holds.T
+        columns = column[end - 1] - column[start] + 1
+        cells = owner[start:end] * columns + column[start:end] - column[start]
+        counts = np.bincount(cells, minlength=len(sequences) * columns).reshape(-1, columns).astype(np.float64)
+        shared += counts @ np.minimum(counts, 1).T
     return shared

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from slotflow.llm import frames, near_duplicates
+from slotflow.llm.arrays import list_array, word_hashes
 from slotflow.llm.jobs import near_duplicates as classes_job
 from slotflow.llm.near_duplicates import OrderMinHash, banded_matches, drop_near_duplicates, near_duplicate_classes
 from tests.comparison import assert_rows, bag
@@ -21,16 +22,32 @@ def _longest_common(left, right) -> int:
     return row[-1]
 
 
+def _shingled(text: str) -> tuple[list[int], list[int], set[int]]:
+    words = list(map(hash, text.lower().encode().split()))
+    shingles = [hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))]
+    return words, shingles, set(shingles)
+
+
+def _anchored(own: tuple, other: tuple) -> list[int]:
+    words, shingles, _ = own
+    return [word for at, word in enumerate(words) if not other[2].isdisjoint(shingles[max(at - 4, 0) : at + 1])]
+
+
+def _are_similar(left: tuple, right: tuple) -> bool:
+    needed = 4 * max(len(left[0]), len(right[0])) / 5
+    if min(len(left[0]), len(right[0])) < needed or left[2].isdisjoint(right[2]):
+        return False
+    ours, theirs = _anchored(left, right), _anchored(right, left)
+    return min(len(ours), len(theirs)) >= needed and _longest_common(ours, theirs) >= needed
+
+
 def _by_brute_force(texts: list[str]) -> list[tuple[int, int, int]]:
-    split = [text.lower().encode().split() for text in texts]
-    shingles = [[hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))] for words in split]
-    multisets = [{(item, n) for item, count in Counter(own).items() for n in range(count)} for own in shingles]
-    labels = np.arange(len(texts))
+    shingled, labels = list(map(_shingled, texts)), np.arange(len(texts))
+    multisets = [{(word, n) for word, count in Counter(own[0]).items() for n in range(count)} for own in shingled]
     for a, b in itertools.combinations(range(len(texts)), 2):
-        needed = 4 * (len(shingles[a]) + len(shingles[b])) / 9
-        if min(len(shingles[a]), len(shingles[b])) >= needed and len(multisets[a] & multisets[b]) >= needed:
-            if labels[a] != labels[b] and _longest_common(shingles[a], shingles[b]) >= needed:
-                labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
+        have_the_words = 5 * len(multisets[a] & multisets[b]) >= 4 * max(len(multisets[a]), len(multisets[b]))
+        if labels[a] != labels[b] and have_the_words and _are_similar(shingled[a], shingled[b]):
+            labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
     sizes = Counter(labels)
     return [(number, label, sizes[label]) for number, label in enumerate(labels)]
 
@@ -44,6 +61,7 @@ def test_no_link_is_lost_in_large_buckets_whose_pivot_is_unlike_their_members(sp
     monkeypatch.setattr(near_duplicates, "_LINKS_PER_TASK", 20)
     base, passage = prose(100, 0), prose(60, 1)
     texts = [edit(base, 1 + seed % 5, seed) for seed in range(80)] + [base] * 80
+    texts += [f"{edit(base, 1, seed)} {prose(20 + seed % 12, seed)}" for seed in range(300, 360)]
     tails = [f"{passage} {prose(30, seed)}" for seed in range(10, 50)]
     texts += tails + [edit(text, 1, seed) for seed, text in enumerate(tails[5:])]
     texts += itertools.accumulate(range(200, 230), lambda text, seed: edit(text, 2, seed), initial=prose(100, 2))
@@ -59,14 +77,47 @@ def test_texts_from_one_template_reach_the_tiles_only_beside_their_relatives(spa
         return tile_links(members, layouts, *more)
 
     monkeypatch.setattr(near_duplicates, "_tile_links", note_blocks)
-    texts = [f"{prose(125, 0)} {prose(25, seed)}" for seed in range(1, 500)]
-    texts += [f"{edit(text, 1, seed)} {prose(seed % 25, 900 + seed)}" for seed, text in enumerate(texts[:90] * 2)]
+    texts = [f"{prose(115, 0)} {prose(35, seed)}" for seed in range(1, 500)]
+    texts += [f"{edit(text, 1, seed)} {prose(seed % 45, 900 + seed)}" for seed, text in enumerate(texts[:90] * 2)]
     method = OrderMinHash(minima=1, sketches=8, block_words=8000)
     found = near_duplicate_classes(texts_frame(spark, list(enumerate(texts))), method=method)
     assert_rows(found, _by_brute_force(texts))
     assert max(blocks) == 2
 
 
+def test_copies_are_found_up_to_a_tenth_of_changed_words_and_texts_that_share_half_are_not(spark):
+    percents, originals = (1, 3, 5, 10, 30), [prose(200, seed) for seed in range(250)]
+    copies = [edit(text, 2 * percents[seed % 5], seed) for seed, text in enumerate(originals)]
+    quoting = [" ".join([*text.split()[:100], prose(100, 1000 + seed)]) for seed, text in enumerate(originals)]
+    found = near_duplicate_classes(texts_frame(spark, list(enumerate(originals + copies + quoting)))).collect()
+    linked = {row.doc_id: row.class_id for row in found if row.doc_id != row.class_id}
+    assert all(copy == original + len(originals) for copy, original in linked.items())
+    caught = Counter(percents[original % 5] for original in linked.values())
+    assert caught[1] == caught[3] == caught[5] == 50 and caught[10] >= 40 and caught[30] == 0
+
+
+def test_neither_filter_parts_similar_texts_however_repetitive():
+    chance, method, texts = random.Random(0), OrderMinHash(), ["", " ", "a b", "a  b"]
+    for _ in range(30):
+        words = chance.choices("abc", k=chance.randint(3, 40))
+        texts += [" ".join(word for word in words if chance.random() > 0.06) for _ in range(5)]
+    words, offsets = word_hashes(pa.array(texts))
+    sequences = near_duplicates._sequences(list_array(offsets, words.astype(np.int32)), method)
+    counts, plain = Counter(np.concatenate([text.shingles for text in sequences])), list(map(_shingled, texts))
+    orders = (np.lexsort([text.shingles, [counts[shingle] for shingle in text.shingles]]) for text in sequences)
+    prefixes = [
+        set(method.prefix(text, order[[counts[shingle] > 1 for shingle in text.shingles[order]]]))
+        for text, order in zip(sequences, orders, strict=True)
+    ]
+    bounds, similar = near_duplicates._most_anchored(sequences, 5), 0
+    for a, b in itertools.permutations(range(len(texts)), 2):
+        assert bounds[a, b] >= len(_anchored(plain[a], plain[b]))
+        assert method.similar(sequences[a], sequences[b]) == (is_similar := _are_similar(plain[a], plain[b]))
+        assert prefixes[a] & prefixes[b] or not is_similar
+        similar += is_similar
+    assert similar > 200
+
+
 def test_texts_without_spaces_are_linked_also_where_nothing_may_be_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "_MAX_BROADCAST_ROWS", 0)
     han, thai = (prose(400, 1, letters).replace(" ", "") for letters in ("一二三四の\U00020000", "กขคงจ"))
@@ -99,7 +150,7 @@ def test_banded_alignment_is_exact_within_its_band(monkeypatch):
 
 
 def test_sketches_notice_order_and_repetition():
-    halves, method = [prose(300, 1), prose(300, 2)], OrderMinHash(sketches=400)
+    halves, method = [prose(300, 1), prose(300, 2)], OrderMinHash(minima=4, sketches=400)
     texts = [" ".join(halves), edit(" ".join(halves), 6, 1), " ".join(halves[::-1]), " ".join(halves * 3)]
     original, *others = (np.array(row["buckets"]) for row in method.sketch(pa.array(texts)).to_pylist())
     edited, reordered, repeated = ((original == other).mean() for other in others)
