@@ -47,7 +47,8 @@ from slotflow.operators.joins import enrich_lookup, splittable
 from slotflow.operators.ordering import top_per_group
 from slotflow.sources.folders import materialize, materialized
 
-_RANKS_AT_ONCE = 1 << 18
+_RANKS_AT_ONCE = 1 << 16
+_TAKEN = np.iinfo(np.uint32).max
 _STRIPE = 1024
 _NARROW_BAND = 64
 _COLUMNS_AT_ONCE = 2048
@@ -81,11 +82,11 @@ class OrderMinHash:
     def sketch(self, texts: pa.Array) -> pa.Array:
         words, word_offsets = word_hashes(texts)
         shingles, offsets = shingle_hashes(words, word_offsets, self.shingle_words)
-        permutations = (mix(np.arange(self.sketches)) | 1)[:, None]
+        permutations = (mix(np.arange(self.sketches)).astype(np.uint32) | 1)[:, None]
         sampled = np.zeros((len(texts), self.sketches, self.minima), np.uint64)
         for row, (start, end) in zip(sampled, pairwise(offsets.tolist()), strict=True):
             own, count = shingles[start:end], min(self.minima, end - start)
-            labelled, step = label_occurrences(own), max(_RANKS_AT_ONCE // len(own), 1)
+            labelled, step = label_occurrences(own).astype(np.uint32), max(_RANKS_AT_ONCE // len(own), 1)
             for at in range(0, self.sketches, step):
                 row[at : at + step, :count] = own[_least_places(labelled * permutations[at : at + step], count)]
         values = mix(mix(sampled, np.arange(self.minima)).sum(axis=2), np.arange(self.sketches))
@@ -97,14 +98,13 @@ class OrderMinHash:
         return ceil(words * self.threshold - 1e-9)
 
     def similar(self, left: Shingled, right: Shingled) -> bool:
-        """Whether two texts reach the threshold. Most pairs that do are proven in a narrow band."""
+        """Whether two texts reach the threshold."""
         needed, anchored = self.needed(max(len(left.words), len(right.words))), []
         for own, other in ((left, right), (right, left)):
             anchored.append(own.words[self._greatest_per_word(own, _are_among(own.shingles, other.shingles))])
             if len(anchored[-1]) < needed:
                 return False
-        slack = min(map(len, anchored)) - needed
-        return any(banded_matches(*anchored, band) >= needed for band in sorted({min(slack, _NARROW_BAND), slack}))
+        return _have_in_common(*anchored, needed)
 
     def prefix(self, text: Shingled, shared: np.ndarray) -> np.ndarray:
         """The rarest shingles, as many as it takes that too few words are anchored without them.
@@ -131,7 +131,7 @@ def _least_places(ranks: np.ndarray, count: int) -> np.ndarray:
     """Where each row has its ``count`` least values, from left to right. Those values are overwritten."""
     rows, places = np.arange(len(ranks)), np.empty((count, len(ranks)), np.int64)
     for least in places:
-        ranks[rows, ranks.argmin(axis=1, out=least)] = np.iinfo(np.uint64).max
+        ranks[rows, ranks.argmin(axis=1, out=least)] = _TAKEN
     return np.sort(places.T)
 
 
@@ -142,11 +142,25 @@ def _are_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def label_occurrences(shingles: np.ndarray) -> np.ndarray:
-    """Hash each shingle with the number of times it came before, so that repeats within a text count."""
+    """Hash each repeat of a shingle with the number of times it came before, so that repeats within a text count."""
+    ordered = np.sort(shingles)
+    if (ordered[1:] != ordered[:-1]).all():
+        return shingles
     order = np.argsort(shingles, kind="stable")
     earlier = np.empty(len(shingles), np.int64)
     earlier[order] = expand(np.diff(run_offsets(shingles[order])))[1]
-    return mix(shingles, earlier)
+    return np.where(earlier > 0, mix(shingles, earlier), shingles)
+
+
+def _have_in_common(left: np.ndarray, right: np.ndarray, needed: int) -> bool:
+    """Whether a common subsequence is that long. Equal ends always match, and a narrow band proves most of the rest."""
+    for _ in range(2):
+        shorter = min(len(left), len(right))
+        alike = int(np.append(left[:shorter] != right[:shorter], True).argmax())
+        left, right, needed = left[alike:][::-1], right[alike:][::-1], needed - alike
+    slack = min(len(left), len(right)) - needed
+    bands = sorted({min(slack, _NARROW_BAND), slack})
+    return needed <= 0 or any(banded_matches(left, right, band) >= needed for band in bands)
 
 
 def banded_matches(left: np.ndarray, right: np.ndarray, band: int) -> int:
