@@ -157,7 +157,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace, config: ClubConfig) -
     options = _accepted_by(start, config=config)
     if start is finance.start_shop_revenue:
         options["products"] = Club(spark, args.source_dir or args.inbox_dir)["dim_products"]
-    start(Inbox(spark, args.inbox_dir, args.every, args.max_files), args.target_dir, **options).awaitTermination()
+    inbox = Inbox(spark, args.inbox_dir, args.every, args.max_files, config.compact_to_bytes)
+    start(inbox, args.target_dir, **options).awaitTermination()
     return 0
 
 

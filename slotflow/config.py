@@ -34,6 +34,7 @@ class ClubConfig:
         hold_marks_at_as_of: Let an incremental load of court statistics resume no later than the last run's as-of
             day. Otherwise one advance booking marks its venue as loaded up to the day of play.
         compact_to_bytes: After each incremental load, merge the files of finished months to about this size.
+            The ``stream`` command merges the files of its tables likewise, between batches.
         strict_parsing: Fail on a raw value that cannot be read, instead of setting it aside.
     """
 

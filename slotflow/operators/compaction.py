@@ -9,12 +9,12 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import Window
+from pyspark.sql import SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotflow.operators.frames import literal_rows
 from slotflow.sources.folders import data_files
-from slotflow.sources.tables import StoredTable
+from slotflow.sources.tables import StoredTable, table_tags
 
 
 def pack(sizes: Mapping[str, int], capacity: int) -> list[list[str]]:
@@ -32,8 +32,17 @@ def pack(sizes: Mapping[str, int], capacity: int) -> list[list[str]]:
     return bins
 
 
-def compact(table: StoredTable, partitions: Collection[str], target_bytes: int) -> None:
-    """Merge files until no two in any of the partitions together fit ``target_bytes``. No row changes.
+def compact_table(spark: SparkSession, path: str, target_bytes: int) -> None:
+    """Compact all of a published table, however it is partitioned, if it exists yet.
+
+    The tags of its last load stay, so a batch that is offered again is still recognised.
+    """
+    if table_tags(spark, path) is not None:
+        compact(StoredTable.as_found(spark, path), None, target_bytes)
+
+
+def compact(table: StoredTable, partitions: Collection[str] | None, target_bytes: int) -> None:
+    """Merge files until no two of a partition together fit ``target_bytes``; ``None`` means all. No row changes.
 
     A merged file is smaller than its parts, so packing is repeated until it finds nothing; a table that is already
     compact is not written to. Each pass is one load, which a stop cannot leave half done.
@@ -50,10 +59,12 @@ def compact(table: StoredTable, partitions: Collection[str], target_bytes: int)
         table.commit(merged, files=files, same_rows=True)
 
 
-def _bins(table: StoredTable, partitions: Collection[str], target_bytes: int) -> list[list[str]]:
-    name = F.substring_index("file_path", "/", -2)
-    folder = F.substring_index(name, "/", 1)
-    files = data_files(table.spark, table.path).where(folder.isin(*map(table.stored.folder_name, partitions)))
+def _bins(table: StoredTable, partitions: Collection[str] | None, target_bytes: int) -> list[list[str]]:
+    name = F.substring_index("file_path", "/", -2 if table.partition_by else -1)
+    folder = F.regexp_extract(name, "(.*)/", 1)
+    files = data_files(table.spark, table.path)
+    if partitions is not None:
+        files = files.where(folder.isin(*map(table.stored.folder_name, partitions)))
     with_smallest = F.col("file_size") + F.min("file_size").over(Window.partitionBy(folder))
     small = files.select(folder, name, "file_size", with_smallest.alias("pair")).where(F.col("pair") <= target_bytes)
     sizes: dict[str, dict[str, int]] = defaultdict(dict)

@@ -11,7 +11,7 @@ from slotflow.operators.frames import stack
 from slotflow.operators.incremental import load_delete_insert
 from slotflow.operators.joins import drop_known_keys, keep_known_keys, splittable
 from slotflow.plans import courts, staging
-from slotflow.plans.publish import open_table
+from slotflow.plans.publish import open_table, table_path
 from slotflow.plans.schemas import PUBLISHED, as_published
 from slotflow.sources.exports import decode_exports
 from slotflow.sources.folders import materialized, output_folder
@@ -32,7 +32,9 @@ def start_booking_exports(inbox: Inbox, target_dir: str) -> StreamingQuery:
             append_once(StoredTable(inbox.spark, f"{target_dir}/{path}", tags=tags), rows)
 
     files = inbox.stream("export_files").where(F.col("source_name") == _SOURCE).drop("source_name", "manifest")
-    return inbox.start(decode_exports(files, LAYOUTS[_SOURCE]), land, f"{target_dir}/checkpoints/booking_exports")
+    decoded = decode_exports(files, LAYOUTS[_SOURCE])
+    tables = [f"{target_dir}/{path}" for path in landing_tables(decoded, _SOURCE)]
+    return inbox.start(decoded, land, f"{target_dir}/checkpoints/booking_exports", tables=tables)
 
 
 def stream_booking_exports(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -61,7 +63,8 @@ def start_reservations(inbox: Inbox, target_dir: str) -> StreamingQuery:
 
     staged = staging.stage_bookings(inbox.stream(_SOURCE))
     changes = stack([_new_winners(staging.readable_bookings(staged)), staged.where("reason IS NOT NULL")])
-    return inbox.start(changes, upsert, f"{target_dir}/checkpoints/{name}", output_mode="update")
+    tables = [f"{target_dir}/{name}", table_path(target_dir, "unreadable_bookings")]
+    return inbox.start(changes, upsert, f"{target_dir}/checkpoints/{name}", output_mode="update", tables=tables)
 
 
 def _new_winners(readable: DataFrame) -> DataFrame:
@@ -110,7 +113,8 @@ def start_daily_court_stats(inbox: Inbox, target_dir: str, config: ClubConfig =
                 load_delete_insert(memory, drop_known_keys(winners, known, winners.columns), courts.BOOKING_KEY)
 
     readable = staging.readable_bookings(staging.stage_bookings(inbox.stream(_SOURCE)))
-    return inbox.start(readable, restate, f"{target_dir}/checkpoints/{name}")
+    tables = [f"{target_dir}/{name}", f"{target_dir}/memory/{name}"]
+    return inbox.start(readable, restate, f"{target_dir}/checkpoints/{name}", tables=tables)
 
 
 def stream_daily_court_stats(

@@ -42,7 +42,7 @@ def start_invoice_lines(inbox: Inbox, target_dir: str) -> StreamingQuery:
             load_delete_insert(table, latest.select(*table.read([]).columns, "day"), ["line_item_id"], restated=waited)
 
     both = stack([matches.selectExpr("*", "true AS is_match"), lines.selectExpr("*", "false AS is_match")])
-    return inbox.start(both, store, f"{target_dir}/checkpoints/{_LINES}")
+    return inbox.start(both, store, f"{target_dir}/checkpoints/{_LINES}", tables=[f"{target_dir}/{_LINES}"])
 
 
 def stream_invoice_lines(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,8 @@ def start_shop_revenue(inbox: Inbox, target_dir: str, products: DataFrame) -> St
     totals = sales.groupBy(F.trunc("transaction_date", "week").alias("week_start"), "product_category").agg(
         F.count("*").alias("sale_count"), sum_money("total_amount").alias("revenue")
     )
-    return inbox.start(totals, upsert, f"{target_dir}/checkpoints/shop_revenue", output_mode="update")
+    tables = [f"{target_dir}/shop_revenue"]
+    return inbox.start(totals, upsert, f"{target_dir}/checkpoints/shop_revenue", output_mode="update", tables=tables)
 
 
 def stream_shop_revenue(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

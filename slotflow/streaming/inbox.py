@@ -1,7 +1,7 @@
 """Following a folder of arriving Parquet files, and backfilling one from a landed table."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from slotflow.functions.dates import local_timestamp
+from slotflow.operators.compaction import compact_table
 from slotflow.operators.frames import parse_schema, stack
 from slotflow.sources.folders import Folder, materialized
 from slotflow.sources.reconcile import read_guarded
@@ -29,12 +30,21 @@ class Inbox:
     Attributes:
         every: How often to look for files, like ``"5 minutes"``. Without it a job takes what is there and stops.
         max_files: The most files to take into one batch; the rest go into the next.
+        compact_to_bytes: Merge the files of a job's tables to about this size. Each batch adds files, and a table has
+            one writer, so a running job has to do that itself.
+        compact_every: After so many batches it does. Fewer leave fewer files, but rewrite an unfilled one more often.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
     max_files: int | None = None
+    compact_to_bytes: int | None = None
+    compact_every: int = 24
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 1:
+            raise ValueError(f"files cannot be merged every {self.compact_every} batches")
 
     def stream(self, source: str) -> DataFrame:
         """The rows of a source as they arrive. A file that lacks a column which the job uses stops it."""
@@ -53,16 +63,20 @@ class Inbox:
         apply: Callable[[DataFrame, BatchTags], None],
         checkpoint_dir: str,
         output_mode: str = "append",
+        tables: Collection[str] = (),
     ) -> StreamingQuery:
         """Call ``apply`` for each batch. After a stop, Spark offers the last batch again with the same tags.
 
         A batch is computed once and handed over in the inbox's own session, since that of a stateful stream has no
-        adaptive execution to split hot keys or to size files.
+        adaptive execution to split hot keys or to size files. ``tables`` are the paths to compact between batches.
         """
 
         def hand_over(batch: DataFrame, number: int) -> None:
             with materialized(batch, self.spark) as rows:
                 apply(rows, {"batch": str(number)})
+            if self.compact_to_bytes and (number + 1) % self.compact_every == 0:
+                for path in tables:
+                    compact_table(self.spark, path, self.compact_to_bytes)
 
         return (
             stream.writeStream.foreachBatch(hand_over)

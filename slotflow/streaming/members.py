@@ -51,7 +51,9 @@ def start_member_changes(inbox: Inbox, target_dir: str) -> StreamingQuery:
             added, gone = (drop_known_keys(*pair, changes.columns) for pair in ((changes, logged), (logged, changes)))
             load_delete_insert(table, added, ["member_id", "changed_at"], restated=gone)
 
-    return inbox.start(inbox.stream("club_members"), restate, f"{target_dir}/checkpoints/member_history")
+    roster = inbox.stream("club_members")
+    tables = [f"{target_dir}/member_changes", f"{target_dir}/memory/member_changes"]
+    return inbox.start(roster, restate, f"{target_dir}/checkpoints/member_history", tables=tables)
 
 
 def stream_member_changes(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

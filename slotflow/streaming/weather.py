@@ -81,7 +81,7 @@ def start_rain_spells(inbox: Inbox, target_dir: str, config: ClubConfig = DEFAUL
 
     readings = stage_weather(inbox.stream("weather_data")).select("venue_id", "datetime", "precipitation")
     wet = readings.where(exceeds("precipitation", config.rain_alert_mm) & F.col("datetime").isNotNull())
-    return inbox.start(wet, extend, f"{target_dir}/checkpoints/rain_spells")
+    return inbox.start(wet, extend, f"{target_dir}/checkpoints/rain_spells", tables=[f"{target_dir}/rain_spells"])
 
 
 def stream_rain_spells(
