@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
-from slotflow.operators.joins import drop_known_keys, keep_known_keys, splittable
+from slotflow.operators.joins import broadcast_only_if_few, drop_known_keys, keep_known_keys, splittable
 from slotflow.sources.tables import Parquet, StoredTable
 
 
@@ -150,7 +150,10 @@ def _swap_rows(
     table: StoredTable, inserted: Parquet, deleted: DataFrame, keys: Sequence[str], suspects: DataFrame | None
 ) -> list[str]:
     """Find the files that hold a deleted key from their key columns, and write their other rows again, once."""
-    files = [] if suspects is None else table.files_of(keep_known_keys(suspects, deleted, keys))
+    if suspects is None:
+        return table.commit(inserted)
+    deleted = broadcast_only_if_few(deleted)
+    files = table.files_of(keep_known_keys(suspects, deleted, keys))
     kept = [table.stage(drop_known_keys(table.stored.read_files(files, True), deleted, keys))] if files else []
     return table.commit(inserted, *kept, files=files)
 

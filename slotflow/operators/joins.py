@@ -1,8 +1,8 @@
 """Joins of a large table, whose keys may be very unevenly used, to a table with one row per key.
 
 No join here carries a broadcast hint, because the dimensions grow with the club. Spark broadcasts a side
-that it measures to be under its threshold. Otherwise it shuffles both, and adaptive execution splits the
-partition of a hot key over many tasks.
+that it estimates to be under its threshold; see ``never_broadcast`` for where that goes wrong. Otherwise it
+shuffles both, and adaptive execution splits the partition of a hot key over many tasks.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from slotflow.operators.dedup import dedup_earliest
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
+# So many keys of a few columns make a hash table of about 20 MB.
+_MOST_BROADCAST_ROWS = 100_000
 
 
 def splittable(rows: DataFrame) -> DataFrame:
@@ -25,6 +27,20 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle these rows, however small they look.
+
+    Spark estimates a side from the bytes of its files. Sorted keys take a byte or less each in Parquet and well over a
+    hundred in a hash table, so millions of them pass for a small table and are gathered on the driver.
+    """
+    return rows.hint("merge")
+
+
+def broadcast_only_if_few(rows: DataFrame) -> DataFrame:
+    """``never_broadcast`` unless a count shows that the rows are few. For stored rows, which are cheap to count."""
+    return rows if rows.count() <= _MOST_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def enrich_lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], attributes: Sequence[str]
 ) -> DataFrame:

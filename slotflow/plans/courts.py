@@ -14,7 +14,7 @@ from slotflow.functions.keys import readable_key, surrogate_key
 from slotflow.functions.weather import flag_ideal_weather
 from slotflow.operators import timeline
 from slotflow.operators.dedup import dedup_stable
-from slotflow.operators.joins import enrich_lookup, first_per_hour, keep_known_keys
+from slotflow.operators.joins import enrich_lookup, first_per_hour, keep_known_keys, never_broadcast
 from slotflow.operators.utilization import SlotStates, slot_utilization
 from slotflow.plans.staging import with_clock_text
 
@@ -184,4 +184,4 @@ def hourly_utilization(usage: DataFrame, *, booked_types: Sequence[str]) -> Data
 
 def hourly_weather_usage(usage_by_hour: DataFrame, weather_by_hour: DataFrame) -> DataFrame:
     """Hourly usage beside the weather. A key matches one row per court, so this join cannot be skewed."""
-    return usage_by_hour.join(weather_by_hour, list(VENUE_HOUR), "left")
+    return usage_by_hour.join(never_broadcast(weather_by_hour), list(VENUE_HOUR), "left")
