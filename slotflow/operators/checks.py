@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotflow.functions import ColumnOrName
-from slotflow.operators.joins import splittable
+from slotflow.operators.joins import never_broadcast, splittable
 
 UNEXPLAINED_DUPLICATE = "unexpected duplicate timestamp shape"
 SEVERAL_CLOCK_CHANGES = "multiple DST fallback duplicate groups in one year"
@@ -54,7 +54,7 @@ def check_foreign_key(
 
     Values are compared as text, so a text column can be tested against a numeric parent.
     """
-    known = parent.selectExpr(f"string(`{parent_column}`) AS value").distinct()
+    known = never_broadcast(parent.selectExpr(f"string(`{parent_column}`) AS value").distinct())
     return _cells(rows, row_key, columns).where("value IS NOT NULL").join(splittable(known), "value", "left_anti")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slotflow.functions.dates import local_timestamp, seconds_between
 from slotflow.functions.keys import surrogate_key
 from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, splittable
+from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, never_broadcast, splittable
 from slotflow.operators.ordering import with_next, with_previous
 from slotflow.operators.sightings import Sightings
 from slotflow.session import side_by_side
@@ -69,11 +69,12 @@ def snapshot_scd2(
     elif replayed < sightings.last_number:
         since, keys, observed = sightings.disturbed_after(replayed)
         reaching = table.read().where(F.isnull("valid_to") | (F.col("valid_to") >= local_timestamp(since)))
-        stored = keep_known_keys(reaching, keys, [key])
+        stored = keep_known_keys(reaching, never_broadcast(keys), [key])
         # A stored version is a sighting too, and the one that was valid then stands for all before it.
         openings = stored.withColumnRenamed("valid_from", seen_at).select(*observed.columns)
         with materialized(versions(resolve(observed.union(openings)), key, tracked, seen_at)) as history:
-            added, gone = (drop_known_keys(*pair, stored.columns) for pair in ((history, stored), (stored, history)))
+            added = drop_known_keys(history, never_broadcast(stored), stored.columns)
+            gone = drop_known_keys(stored, never_broadcast(history), stored.columns)
             load_delete_insert(table, added, [key, "valid_from"], restated=gone)
     folder.write(_REPLAYED_NOTE, str(sightings.last_number))
 

@@ -49,8 +49,12 @@ def enrich_lookup(
 
 
 def enrich_text_key(facts: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """``enrich_lookup`` for facts that hold a numeric key as text. Text is compared: ``007`` is not 7."""
-    return enrich_lookup(facts, dimension.withColumn(key, F.col(key).cast("string")), [key], attributes)
+    """``enrich_lookup`` for facts that hold a numeric key as text. Text is compared: ``007`` is not 7.
+
+    The dimension is not broadcast: as text its keys take many times the room that its files suggest.
+    """
+    as_text = dimension.withColumn(key, F.col(key).cast("string"))
+    return enrich_lookup(facts, never_broadcast(as_text), [key], attributes)
 
 
 def keep_known_keys(rows: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

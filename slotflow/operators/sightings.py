@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.dates import local_timestamp
 from slotflow.operators.intervals import merge_touching
-from slotflow.operators.joins import drop_known_keys, keep_known_keys, splittable
+from slotflow.operators.joins import drop_known_keys, keep_known_keys, never_broadcast, splittable
 from slotflow.sources.tables import Partitioning, StoredTable
 
 # No run is longer, which bounds the rows that one task merges or spells out, however many loads there are.
@@ -77,7 +77,8 @@ class Sightings:
         (first,) = loads.where(is_since).agg(F.min("number")).first()
         keys = runs.where(F.col("ends") > number + 1).select(f"state.{self.key}")
         reaching = runs.where(F.col("ends") > first).withColumn(self.key, F.col(f"state.{self.key}"))
-        return since, keys, self._spelt_out(keep_known_keys(reaching, keys, [self.key]), first).where(is_since)
+        disturbed = keep_known_keys(reaching, never_broadcast(keys), [self.key])
+        return since, keys, self._spelt_out(disturbed, first).where(is_since)
 
     @staticmethod
     def time_of(column: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.clock import hour_of_day, parse_clock
 from slotflow.functions.dates import calendar_parts
-from slotflow.operators.joins import enrich_lookup, enrich_text_key
+from slotflow.operators.joins import enrich_lookup, enrich_text_key, never_broadcast
 
 INVOICE_HEADER = ("invoice_date", "member_id")
 
@@ -79,7 +79,7 @@ def invoices(staged: DataFrame, members: DataFrame) -> DataFrame:
 
 def invoice_lines(staged: DataFrame, invoices: DataFrame) -> DataFrame:
     """Lines with the date and member of their invoice."""
-    return enrich_lookup(staged, invoices, ["invoice_id"], INVOICE_HEADER)
+    return enrich_lookup(staged, never_broadcast(invoices), ["invoice_id"], INVOICE_HEADER)
 
 
 def sales(staged: DataFrame, products: DataFrame, members: DataFrame) -> DataFrame:

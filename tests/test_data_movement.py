@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from slotflow import Club
+from slotflow.operators.checks import check_foreign_key
 from slotflow.operators.incremental import load_delete_insert
 from slotflow.sources.tables import StoredTable, by_month
 from tests.comparison import assert_rows
@@ -52,3 +53,14 @@ def test_many_keys_in_a_small_file_are_not_broadcast(spark, target_dir, plans):
 
 def test_the_hourly_weather_is_not_broadcast(spark, sample_dir):
     assert "Broadcast" not in _plan(Club(spark, sample_dir)["fct_hourly_weather_usage"])
+
+
+@pytest.mark.parametrize("name", ["fct_invoices", "fct_invoice_line_items"])
+def test_members_and_invoices_are_not_broadcast_by_their_text_keys(spark, sample_dir, name):
+    assert "Broadcast" not in _plan(Club(spark, sample_dir)[name])
+
+
+def test_a_test_of_references_does_not_broadcast_the_parent(spark, sample_dir):
+    club = Club(spark, sample_dir)
+    lines, invoices = club["invoice_line_items"], club["invoices"]
+    assert "Broadcast" not in _plan(check_foreign_key(lines, "line_item_id", ["invoice_id"], invoices, "invoice_id"))
