@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotflow.sources.folders import Folder, scratch_folder
+
 # Categories are hashed into this many features, so no vocabulary is gathered and unseen values do no harm.
 _CATEGORY_FEATURES = 256
 
@@ -42,5 +44,20 @@ def with_probability(
         return VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features").transform(sized)
 
     examples = with_features(training).select("features", F.col(label).cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
+    fitted = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(examples)
+    model = _without_summary(rows.sparkSession, fitted)
     return model.transform(with_features(rows)).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as it is saved, which can be sent to tasks.
+
+    A fresh one has a training summary that holds the session, and a session cannot be serialized once it has observed
+    metrics, as it does when it publishes a table.
+    """
+    folder = Folder(spark, scratch_folder(spark, "model"))
+    try:
+        model.write().session(spark).save(folder.path)
+        return LogisticRegressionModel.read().session(spark).load(folder.path)
+    finally:
+        folder.discard()

@@ -5,6 +5,8 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from slotflow.learning.churn import predict_member_churn
 from slotflow.learning.demand import forecast_court_demand
@@ -115,3 +117,17 @@ def test_a_single_class_gives_a_smoothed_base_rate(spark, sources):
     days = [date(2023, 1, 1), date(2023, 2, 1), date(2023, 8, 1)]
     lessons = [{"lesson_id": f"L{n}", "lesson_date": day, "status": "Completed"} for n, day in enumerate(days)]
     assert_rows(predict_lesson_no_shows(spark, sources(lessons=lessons)), [("L2", False, 0.25)])
+
+
+@pytest.fixture
+def observing_spark(spark):
+    """The session after it has observed metrics, as publishing a table makes it do."""
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+    return spark
+
+
+def test_lessons_are_scored_in_a_session_that_has_observed_metrics(observing_spark, awkward_dir):
+    scores = {row.no_show_probability for row in predict_lesson_no_shows(observing_spark, awkward_dir).collect()}
+    assert len(scores) > 1 and all(0 < score < 1 for score in scores)
