@@ -131,3 +131,8 @@ def observing_spark(spark):
 def test_lessons_are_scored_in_a_session_that_has_observed_metrics(observing_spark, awkward_dir):
     scores = {row.no_show_probability for row in predict_lesson_no_shows(observing_spark, awkward_dir).collect()}
     assert len(scores) > 1 and all(0 < score < 1 for score in scores)
+
+
+def test_members_are_scored_in_a_session_that_has_observed_metrics(observing_spark, sample_dir):
+    scores = {row.churn_probability for row in predict_member_churn(observing_spark, sample_dir).collect()}
+    assert len(scores) > 1 and all(0 < score < 1 for score in scores)
