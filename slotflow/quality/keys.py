@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.functions.numbers import sum_if
@@ -18,10 +19,21 @@ UNIQUE, NOT_NULL = "unique", "not_null"
 
 
 def key_profile(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> Row:
-    """In one pass: ``row_count``, ``key_count``, ``repeated_keys`` and the ``nulls`` of each required column.
+    """The ``row_count``, ``key_count``, ``repeated_keys`` and the ``nulls`` of each required column.
 
     Null counts as a key. It repeats only as part of a key of several columns. Without a key nothing is shuffled.
+
+    A text key is first shuffled as an eight-byte hash. Keys whose hashes all differ are all different, which settles a
+    sound table exactly. If any hash repeats, the keys themselves are counted.
     """
+    if [rows.schema[name].dataType for name in key] == [StringType()]:
+        hashed = rows.withColumn("_hash", F.when(F.isnotnull(*key), F.xxhash64(*key)))
+        if not (profile := _profile(hashed, ["_hash"], required)).repeated_keys:
+            return profile
+    return _profile(rows, key, required)
+
+
+def _profile(rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> Row:
     nulls = [F.count_if(F.isnull(name)).alias(f"_nulls_{name}") for name in required]
     groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *nulls)
     may_repeat = F.isnull(key[0]) if len(key) == 1 else F.lit(not key)

@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from slotflow import Club
 from slotflow.operators.checks import check_foreign_key
 from slotflow.operators.incremental import load_delete_insert
+from slotflow.quality.keys import key_profile
 from slotflow.sources.tables import StoredTable, by_month
 from tests.comparison import assert_rows
 
@@ -64,3 +66,16 @@ def test_a_test_of_references_does_not_broadcast_the_parent(spark, sample_dir):
     club = Club(spark, sample_dir)
     lines, invoices = club["invoice_line_items"], club["invoices"]
     assert "Broadcast" not in _plan(check_foreign_key(lines, "line_item_id", ["invoice_id"], invoices, "invoice_id"))
+
+
+def test_sound_text_keys_are_not_shuffled(spark, plans):
+    rows = spark.range(0, 50, 1, 2).selectExpr("IF(id < 2, NULL, md5(string(id))) AS name")
+    assert key_profile(rows, ["name"], ["name"]) == (50, 49, 0, (2,))
+    assert len(plans) == 1 and not _having(r"hashpartitioning\(name", plans)
+
+
+@pytest.mark.parametrize(("distinct", "repeated"), [(50, 0), (47, 3)])
+def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch, distinct, repeated):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    rows = spark.range(50).selectExpr(f"string(id % {distinct}) AS name")
+    assert key_profile(rows, ["name"])[:3] == (50, distinct, repeated)
