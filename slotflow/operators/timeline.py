@@ -96,7 +96,9 @@ def find_empty_days(grid: DataFrame, intervals: DataFrame, keys: Sequence[str])
     return grid.join(intervals.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def tile_days(intervals: DataFrame, grid: DataFrame | None, keys: Sequence[str], hours: OpeningHours) -> DataFrame:
+def tile_days(
+    intervals: DataFrame, grid: DataFrame | None, keys: Sequence[str], hours: OpeningHours, ranges: Sequence[str] = ()
+) -> DataFrame:
     """Cut each resource-day into slots that neither overlap nor leave a hole.
 
     Adds ``kind``: a ``BOOKING`` that is within hours and overlaps no earlier one, a ``GAP`` between two of
@@ -105,10 +107,14 @@ def tile_days(intervals: DataFrame, grid: DataFrame | None, keys: Sequence[str],
 
     The grid is not joined. Each of its rows enters the bookings' window as a marker without times, which
     sorts first, so one shuffle and one sort serve the whole timeline and any aggregate by ``keys`` after it.
+    Given the keys in some order as ``ranges``, that shuffle leaves neighbours in that order in one task.
     """
     rows = within_hours(intervals, hours)
     if grid is not None:
         rows = rows.unionByName(grid.select(*keys), allowMissingColumns=True)
+    if ranges:
+        # The number of partitions is explicit for the same reason as in ``spread``.
+        rows = rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *ranges)
     day = Window.partitionBy(*keys).orderBy("starts")
     neighbours = {"_previous": F.lag("starts").over(day), "_next": F.lead("starts").over(day)}
     slots = (

@@ -37,6 +37,11 @@ def reservation_id(starts: str = "starts") -> Column:
     return surrogate_key(*COURT_DAY, format_clock(starts))
 
 
+def published_reservation_id() -> Column:
+    """``reservation_id`` for rows that have their start as the text ``start_time``."""
+    return surrogate_key(*COURT_DAY, "start_time")
+
+
 def slot_states(booked_types: Sequence[str]) -> SlotStates:
     slot_type = F.col("reservation_type")
     return SlotStates(booked=slot_type.isin(*booked_types), free=slot_type == FREE_TYPE)
@@ -125,15 +130,23 @@ def timeline_bookings(times: DataFrame, *, hours: OpeningHours) -> DataFrame:
 
 
 def slots(
-    bookings: DataFrame, grid: DataFrame, *, hours: OpeningHours, winter_breaks: Sequence[tuple[date, date]]
+    bookings: DataFrame,
+    grid: DataFrame,
+    ranges: Sequence[str] = (),
+    *,
+    hours: OpeningHours,
+    winter_breaks: Sequence[tuple[date, date]],
 ) -> DataFrame:
-    """The court timeline, with ``starts`` and ``ends`` in seconds and the ``kind`` of each slot."""
+    """The court timeline, with ``starts`` and ``ends`` in seconds and the ``kind`` of each slot.
+
+    See ``tile_days`` for ``ranges``.
+    """
     intervals = bookings.select(*BOOKING_KEY, "ends", "reservation_type", "event_description")
     kind = F.col("kind")
     is_booking = kind == timeline.BOOKING
     added_type = F.when(kind == timeline.CLOSED, CLOSED_TYPE).otherwise(FREE_TYPE)
     added_description = F.when(kind.isin(timeline.GAP, timeline.EMPTY_DAY), NOT_BOOKED).otherwise(NOT_OPEN)
-    return timeline.tile_days(intervals, grid, COURT_DAY, hours).withColumns(
+    return timeline.tile_days(intervals, grid, COURT_DAY, hours, ranges).withColumns(
         {
             # Hashing again is cheaper than carrying 32 incompressible bytes through the shuffle.
             "reservation_id": F.when(is_booking, reservation_id()),
@@ -175,11 +188,17 @@ def hourly_weather(staged: DataFrame) -> DataFrame:
     return hours.select(*VENUE_HOUR, "temperature", "precipitation", "wind_speed", "ideal_weather")
 
 
-def hourly_utilization(usage: DataFrame, *, booked_types: Sequence[str]) -> DataFrame:
-    """Slot counts per court and hour. A slot counts only in the hour in which it starts."""
+def hourly_utilization(usage: DataFrame, joined_on: Sequence[str] = (), *, booked_types: Sequence[str]) -> DataFrame:
+    """Slot counts per court and hour. A slot counts only in the hour in which it starts.
+
+    If the counts are next ``joined_on`` some of their keys, one shuffle of the slots serves both steps.
+    """
     playable = usage.where(~F.col("is_winter_break") & (F.col("reservation_type") != CLOSED_TYPE))
-    start_hour = F.substring("start_time", 1, 2).cast("int").alias("start_hour")
-    return slot_utilization(playable, [*COURT_DAY, start_hour], slot_states(booked_types), "duration_in_mins")
+    start_hour = F.substring("start_time", 1, 2).cast("int")
+    timed = playable.withColumn("start_hour", start_hour)
+    if joined_on:
+        timed = timed.repartition(*joined_on)
+    return slot_utilization(timed, [*COURT_DAY, "start_hour"], slot_states(booked_types), "duration_in_mins")
 
 
 def hourly_weather_usage(usage_by_hour: DataFrame, weather_by_hour: DataFrame) -> DataFrame:

@@ -4,19 +4,20 @@ Each checks the rows against the published schema, creates or fully replaces ``<
 returns it read back. Without a ``target_dir``, a new folder under ``spark.checkpoint.dir`` is used.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.history import BY_VALIDITY
+from slotflow.plans import courts
 from slotflow.plans.club import Club
-from slotflow.plans.graph import MEMBER_HISTORY, QUARANTINE
+from slotflow.plans.graph import MEMBER_HISTORY, MODELS, QUARANTINE
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.session import side_by_side
 from slotflow.sources.folders import output_folder
-from slotflow.sources.tables import StoredTable
+from slotflow.sources.tables import Partitioning, StoredTable
 
 
 def table_path(target_dir: str, name: str) -> str:
@@ -35,9 +36,54 @@ def open_table(spark: SparkSession, target_dir: str, name: str, tags: Mapping[st
     return StoredTable(spark, table_path(target_dir, name), partition_by=partition_by, tags=tags)
 
 
+def replace_table(club: Club, name: str, table: StoredTable) -> DataFrame:
+    """Make one of the club's relations the whole content of a table, and return it read back.
+
+    The largest facts are brought together for their files before they get ids and texts, which are then not shuffled.
+    """
+    if name in _CLUSTERED and not club.is_given(name):
+        return table.replace(_CLUSTERED[name](club, table.partition_by), is_clustered=True)
+    return table.replace(club[name])
+
+
+def _clustered_reservations(club: Club, layout: Partitioning) -> DataFrame:
+    bookings = layout.cluster(club["bookings"]).withColumn("reservation_id", courts.reservation_id())
+    return club.using({"bookings": bookings})["fct_reservations"]
+
+
+def _clustered_events(club: Club, layout: Partitioning) -> DataFrame:
+    events = layout.cluster(club["fct_reservation_events"])
+    return events.withColumn("reservation_id", courts.published_reservation_id())
+
+
+def _clustered_timeline(club: Club, _: Partitioning) -> DataFrame:
+    return _distributed(club, "slots", ("reservation_date", *courts.COURT))["fct_court_usage"]
+
+
+def _clustered_hours(club: Club, layout: Partitioning) -> DataFrame:
+    return layout.cluster(_distributed(club, "hourly_usage", courts.VENUE_HOUR)["fct_hourly_weather_usage"])
+
+
+def _distributed(club: Club, name: str, keys: Sequence[str]) -> Club:
+    """The club with a relation planned again, its function being told by which keys to shuffle."""
+    if club.is_given(name):
+        return club
+    model = MODELS[name]
+    inputs = (club[parent] for parent in model.inputs)
+    return club.using({name: model.build(*inputs, keys, **model.settings(club.config))})
+
+
+_CLUSTERED = {
+    "fct_reservations": _clustered_reservations,
+    "fct_reservation_events": _clustered_events,
+    "fct_court_usage": _clustered_timeline,
+    "fct_hourly_weather_usage": _clustered_hours,
+}
+
+
 def publish(club: Club, name: str, target_dir: str | None = None) -> DataFrame:
     """Store one of the club's relations and return it read back."""
-    return open_table(club.spark, output_folder(club.spark, target_dir), name).replace(club[name])
+    return replace_table(club, name, open_table(club.spark, output_folder(club.spark, target_dir), name))
 
 
 def dim_members(

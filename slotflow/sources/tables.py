@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from slotflow.operators.checks import Drift, check_contract
 from slotflow.operators.frames import parse_schema, stack
+from slotflow.session import with_settings
 from slotflow.sources.folders import Folder, without_wildcards
 
 _NOTE = "last_load.json"
@@ -30,6 +31,8 @@ _WHOLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # So many low bits of a group's number are ignored in choosing its task, which keeps neighbours in one file.
 _NEIGHBOUR_BITS = 10
+# A task that meets more partitions than this sorts the rest of its rows, instead of opening more files at once.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 class SchemaDriftError(ValueError):
@@ -59,6 +62,12 @@ class Partitioning(NamedTuple):
         value = F.expr(self.column if self.column in rows.columns else self.sql)
         return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Label and rebalance rows, which gives a small partition one task and spreads a large one over many."""
+        neighbours = {"_neighbours": F.shiftright(group, _NEIGHBOUR_BITS) for group in self.order[:1]}
+        labelled = rows.withColumns({self.column: self.label(rows), **neighbours})
+        return labelled.hint("rebalance", self.column, *neighbours).drop("_neighbours")
+
 
 def by_month(column: str, group: str | None = None) -> Partitioning:
     """Partition a table by the ``month`` of a date or timestamp, named after its first day, and sort it by a group."""
@@ -218,10 +227,10 @@ class StoredTable:
         """The files that hold these rows, which were read from the table and only filtered."""
         return sorted(unquote(name) for (name,) in rows.select(self.file_name()).distinct().collect())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Create or fully replace the table, and return it read back."""
+    def replace(self, rows: DataFrame, is_clustered: bool = False) -> DataFrame:
+        """Create or fully replace the table, and return it read back. See ``stage`` for ``is_clustered``."""
         fresh = self.afresh()
-        fresh.append(rows)
+        fresh.commit(fresh.stage(rows, is_clustered=True) if is_clustered else fresh.stage(rows))
         self._note = fresh._note
         return self.read()
 
@@ -240,10 +249,11 @@ class StoredTable:
             if expected and (drift := check_contract(schema, expected)):
                 raise SchemaDriftError({self.path: drift})
 
-    def stage(self, rows: DataFrame, file_per_task: bool = False) -> Parquet:
+    def stage(self, rows: DataFrame, file_per_task: bool = False, is_clustered: bool = False) -> Parquet:
         """Write rows that are to join the stored ones. The table does not change until they are committed.
 
-        With ``file_per_task`` the rows stay in their tasks, each of which writes one file per partition.
+        With ``file_per_task`` the rows stay in their tasks, each of which writes one file per partition. So they do
+        if ``is_clustered`` says that a task holds few partitions, and then they are sorted only for a layout's order.
         """
         layout = self.partition_by
         schema = StructType([field for field in rows.schema if not layout or field.name != layout.column])
@@ -257,7 +267,8 @@ class StoredTable:
         counts = [F.count_if(condition) for condition in self.audit.conditions] if self.audit else []
         ends = [end(name).cast("string") for end in (F.min, F.max) for name in order]
         options = {"maxRecordsPerFile": 0} if file_per_task else {}
-        seen = _write(_arranged(rows, layout, file_per_task), path, layout and layout.column, [*ends, *counts], options)
+        arranged = _arranged(rows, layout, file_per_task, is_clustered)
+        seen = _write(arranged, path, layout and layout.column, [*ends, *counts], options)
         extents = list(zip(order, seen, seen[len(order) :], strict=False))
         return Parquet(self.spark, path, self._published or schema, layout, seen[len(ends) :], extents)
 
@@ -318,14 +329,12 @@ class StoredTable:
         self._note, self._replaces_all = note, False
 
 
-def _arranged(rows: DataFrame, layout: Partitioning | None, file_per_task: bool) -> DataFrame:
+def _arranged(rows: DataFrame, layout: Partitioning | None, file_per_task: bool, is_clustered: bool) -> DataFrame:
     if not layout:
         return rows
-    rows = rows.withColumn(layout.column, layout.label(rows))
-    if not file_per_task:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        neighbours = {"_neighbours": F.shiftright(group, _NEIGHBOUR_BITS) for group in layout.order[:1]}
-        rows = rows.withColumns(neighbours).hint("rebalance", layout.column, *neighbours).drop("_neighbours")
+    rows = rows.withColumn(layout.column, layout.label(rows)) if file_per_task or is_clustered else layout.cluster(rows)
+    if is_clustered and not layout.order:
+        return with_settings(rows, _UNSORTED_WRITES)
     return rows.sortWithinPartitions(layout.column, *layout.order)
 
 

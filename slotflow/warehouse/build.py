@@ -15,7 +15,7 @@ from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import literal_rows
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MEMBER_HISTORY, QUARANTINE, draws_on, fingerprint, upstream
-from slotflow.plans.publish import open_table, table_path
+from slotflow.plans.publish import open_table, replace_table, table_path
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.quality.freshness import store_freshness
 from slotflow.quality.keys import NOT_NULL, UNIQUE, key_outcomes, key_profile, published_profile
@@ -261,7 +261,7 @@ class Build:
             return extend_member_history(self.club, table)
         if name in INCREMENTAL_LOADS and self.mode is not Mode.REPLACE:
             return load_fact(self.club, name, table, full_refresh=self.mode is Mode.FULL_REFRESH)
-        return table.replace(self.club[name])
+        return replace_table(self.club, name, table)
 
 
 def _tests_of(name: str) -> list[DataTest]:

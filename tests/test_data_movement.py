@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from slotflow import Club
 from slotflow.operators.checks import check_foreign_key
 from slotflow.operators.incremental import load_delete_insert
+from slotflow.plans.publish import publish
 from slotflow.quality.keys import key_profile
 from slotflow.sources.tables import StoredTable, by_month
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, assert_same
 
 JUNE = date(2023, 6, 1)
 
@@ -79,3 +80,12 @@ def test_keys_with_equal_hashes_are_told_apart(spark, monkeypatch, distinct, rep
     monkeypatch.setattr(F, "xxhash64", F.length)
     rows = spark.range(50).selectExpr(f"string(id % {distinct}) AS name")
     assert key_profile(rows, ["name"])[:3] == (50, distinct, repeated)
+
+
+@pytest.mark.parametrize("name", ["fct_reservations", "fct_court_usage", "fct_reservation_events"])
+def test_booking_ids_are_made_after_the_last_shuffle(spark, awkward_dir, target_dir, plans, name):
+    club = Club(spark, awkward_dir)
+    stored = publish(club, name, target_dir)
+    (written,) = _having("md5", plans)
+    assert "Exchange" not in written[: written.rindex("md5")]
+    assert_same(stored.toArrow(), club[name].toArrow())
