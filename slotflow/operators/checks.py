@@ -107,6 +107,21 @@ def compare_tables(a: DataFrame, b: DataFrame, by: Sequence[ColumnOrName] = ())
     )
 
 
+def compare_partitioned(a: DataFrame, b: DataFrame, partition: str) -> DataFrame:
+    """``compare_tables`` for tables stored by the column ``partition``, shuffling only the partitions that differ.
+
+    One counts as equal on both sides if its number of rows and two sums of 64-bit hashes over its whole rows are.
+    """
+    # A hash passes over nulls, so which columns are null is hashed too.
+    hashes = (F.xxhash64(F.lit(seed), *a.columns, *map(F.isnull, a.columns)) for seed in (1, 2))
+    sums = [F.sum(row_hash.cast("decimal(20,0)")) for row_hash in hashes]
+    in_a, in_b = ({*map(tuple, rows.groupBy(partition).agg(F.count("*"), *sums).collect())} for rows in (a, b))
+    equal = {name: count for name, count, *_ in in_a & in_b if name is not None}
+    differs = F.isnull(partition) | ~F.col(partition).isin(*equal)
+    counts = compare_tables(a.where(differs), b.where(differs))
+    return counts.withColumn("in_both", F.col("in_both") + sum(equal.values()))
+
+
 class Drift(NamedTuple):
     """One way in which a schema differs from the expected one: ``missing``, ``extra`` or ``type``."""
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.config import DEFAULTS, ClubConfig
-from slotflow.operators.checks import check_contract, compare_tables
+from slotflow.operators.checks import check_contract, compare_partitioned, compare_tables
 from slotflow.operators.frames import literal_rows
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MODELS, fingerprint, upstream
@@ -69,7 +69,7 @@ def try_changes(
         errors = errors_in(build.test([name, *_derived_for(name)]))
         is_worse = any(error.failures > known.get((error.check_name, error.target), 0) for error in errors)
         status = FAILED if is_worse else TOLERATED if errors else PASSED
-        differences = _differences(table_path(production_dir, name), build.club[name])
+        differences = _differences(spark, table_path(production_dir, name), table_path(scratch_dir, name))
         results[name] = (status, "; ".join(map(str, errors)) or None, *differences)
         if is_worse:
             break
@@ -88,10 +88,13 @@ def _derived_for(name: str) -> set[str]:
     return inputs.union(*map(_derived_for, inputs))
 
 
-def _differences(production_path: str, rebuilt: DataFrame) -> tuple:
-    if table_tags(rebuilt.sparkSession, production_path) is None:
+def _differences(spark: SparkSession, production_path: str, rebuilt_path: str) -> tuple:
+    if table_tags(spark, production_path) is None:
         return _NOT_COMPARED
-    production = read_table(rebuilt.sparkSession, production_path)
+    production, rebuilt = read_table(spark, production_path), read_table(spark, rebuilt_path)
     if check_contract(rebuilt.schema, production.schema):
         return _NOT_COMPARED
+    old, new = (read_table(spark, path, labelled=True) for path in (production_path, rebuilt_path))
+    if partition := set(old.columns).intersection(new.columns).difference(rebuilt.columns):
+        return tuple(compare_partitioned(old, new, *partition).first())
     return tuple(compare_tables(production, rebuilt).first())

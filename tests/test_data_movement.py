@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from slotflow import Club
-from slotflow.operators.checks import check_foreign_key
+from slotflow.operators.checks import check_foreign_key, compare_partitioned
+from slotflow.operators.frames import literal_rows
 from slotflow.operators.incremental import load_delete_insert
 from slotflow.plans.publish import publish
 from slotflow.quality.keys import key_profile
@@ -89,3 +90,15 @@ def test_booking_ids_are_made_after_the_last_shuffle(spark, awkward_dir, target_
     (written,) = _having("md5", plans)
     assert "Exchange" not in written[: written.rindex("md5")]
     assert_same(stored.toArrow(), club[name].toArrow())
+
+
+def test_only_the_months_that_differ_are_compared_row_by_row(spark, target_dir):
+    march, april, may = (date(2023, month, 1) for month in (3, 4, 5))
+    shared = [(JUNE, 1, 1), (JUNE, 1, 1), (None, 2, 2), (may, 3, 3)]
+    own = {"a": [(april, 4, None), (may, 3, 3)], "b": [(april, None, 4), (march, 5, 5), (march, 6, 6)]}
+    tables = [StoredTable(spark, f"{target_dir}/{side}", partition_by=by_month("day")) for side in own]
+    for table, rows in zip(tables, own.values(), strict=True):
+        table.replace(literal_rows(spark, shared + rows, "day date, one int, other int"))
+    counts = compare_partitioned(*(table.read(labelled=True) for table in tables), "month")
+    assert_rows(counts, [(4, 2, 3)])
+    assert len(re.findall(r"PartitionFilters: \[\(isnull\(month#\d+\) OR NOT", _plan(counts.select("*")))) == 2
