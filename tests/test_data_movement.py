@@ -102,3 +102,15 @@ def test_only_the_months_that_differ_are_compared_row_by_row(spark, target_dir):
     counts = compare_partitioned(*(table.read(labelled=True) for table in tables), "month")
     assert_rows(counts, [(4, 2, 3)])
     assert len(re.findall(r"PartitionFilters: \[\(isnull\(month#\d+\) OR NOT", _plan(counts.select("*")))) == 2
+
+
+@pytest.mark.parametrize("group", [None, "site"])
+def test_a_table_is_rewritten_from_its_own_files_without_a_shuffle(spark, target_dir, plans, group):
+    rows = [(1, JUNE), (2, JUNE), (3, date(2023, 7, 9)), (4, None)]
+    table = StoredTable(spark, target_dir, partition_by=by_month("day", group))
+    stored, months = table.replace(literal_rows(spark, rows, "site int, day date")), table.partitions
+    plans.clear()
+    table.replace(stored.where("site > 1"), is_clustered=True)
+    assert plans and not _having("Exchange", plans)
+    assert table.partitions == months
+    assert_rows(table.read(), rows[1:])
