@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotflow.functions.dates import month_start
 from slotflow.operators.checks import check_unique_combination
 from slotflow.operators.joins import broadcast_only_if_few, drop_known_keys, keep_known_keys, splittable
+from slotflow.sources.folders import materialized
 from slotflow.sources.tables import Parquet, StoredTable
 
 
@@ -115,9 +116,14 @@ def load_delete_insert(
     inserted = table.stage(batch)
     if restated is None:
         return _swap_rows(table, inserted, inserted.read(), keys, _near(table, inserted, keys))
-    partitions = table.partitions_of(restated) if table.partition_by else None
-    suspects = table.read(partitions) if table.exists and partitions != [] else None
-    return _swap_rows(table, inserted, restated, keys, suspects)
+    if not table.exists:
+        return table.commit(inserted)
+    layout = table.partition_by
+    label = {layout.column: layout.label(restated)} if layout and layout.column not in keys else {}
+    # The keys are read several times, and may be costly to work out.
+    with materialized(restated.withColumns(label).select(*keys, *label)) as deleted:
+        partitions = table.partitions_of(deleted) if layout else None
+        return _swap_rows(table, inserted, deleted, keys, None if partitions == [] else table.read(partitions))
 
 
 def load_merge(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import stack
 from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import drop_known_keys, keep_known_keys, splittable
+from slotflow.operators.joins import broadcast_only_if_few, keep_known_keys, never_broadcast, splittable
 from slotflow.plans import courts, staging
 from slotflow.plans.publish import open_table, table_path
 from slotflow.plans.schemas import PUBLISHED, as_published
@@ -98,19 +98,23 @@ def start_daily_court_stats(inbox: Inbox, target_dir: str, config: ClubConfig =
 
     def statistics(winners: DataFrame, court_days: DataFrame) -> DataFrame:
         grid = court_days.where(courts.is_on_grid(config))
-        slots = courts.slots(courts.bookings(winners), grid, hours=config.hours, winter_breaks=config.winter_breaks)
+        slots = courts.slots(winners, grid, hours=config.hours, winter_breaks=config.winter_breaks)
         return as_published(courts.daily_utilization(slots, booked_types=config.booked_types), name)
 
     def restate(batch: DataFrame, _: BatchTags) -> None:
         table = StoredTable(inbox.spark, f"{target_dir}/{name}", PUBLISHED[name].columns, _BY_DAY)
         memory = StoredTable(inbox.spark, f"{target_dir}/memory/{name}", batch.schema.toDDL(), _BY_DAY)
-        with materialized(courts.resolve_rivals(batch)) as arrived:
-            touched = arrived.select(*courts.COURT_DAY).distinct()
-            known = splittable(keep_known_keys(memory.read(memory.partitions_of(touched)), touched, courts.COURT_DAY))
-            with materialized(courts.resolve_rivals(arrived.unionByName(known))) as winners:
+        with materialized(batch.select(*courts.COURT_DAY).distinct()) as touched:
+            remembered = memory.read(memory.partitions_of(touched))
+            known = splittable(keep_known_keys(remembered, broadcast_only_if_few(touched), courts.COURT_DAY))
+            # As the last column, ``is_new`` only breaks ties: a repeat loses to the booking that is remembered.
+            rivals = stack([batch.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))])
+            with materialized(courts.resolve_rivals(rivals)) as winners:
                 # A day off the grid loses its row if a late rival displaces its only usable booking.
                 load_delete_insert(table, statistics(winners, touched), courts.COURT_DAY, restated=touched)
-                load_delete_insert(memory, drop_known_keys(winners, known, winners.columns), courts.BOOKING_KEY)
+                fresh = winners.where("is_new").drop("is_new")
+                displaced = keep_known_keys(fresh, never_broadcast(known), courts.BOOKING_KEY)
+                load_delete_insert(memory, fresh, courts.BOOKING_KEY, restated=displaced)
 
     readable = staging.readable_bookings(staging.stage_bookings(inbox.stream(_SOURCE)))
     tables = [f"{target_dir}/{name}", f"{target_dir}/memory/{name}"]

@@ -14,6 +14,8 @@ from slotflow.operators.incremental import load_delete_insert
 from slotflow.plans.publish import publish
 from slotflow.quality.keys import key_profile
 from slotflow.sources.tables import StoredTable, by_month
+from slotflow.streaming.bookings import stream_daily_court_stats
+from tests.builders import booking
 from tests.comparison import assert_rows, assert_same
 
 JUNE = date(2023, 6, 1)
@@ -114,3 +116,9 @@ def test_a_table_is_rewritten_from_its_own_files_without_a_shuffle(spark, target
     assert plans and not _having("Exchange", plans)
     assert table.partitions == months
     assert_rows(table.read(), rows[1:])
+
+
+def test_a_batch_of_bookings_is_ranked_once(spark, sources, plans):
+    source_dir = sources(court_usage=[booking("09:00", "10:00"), booking("09:00", "11:00")])
+    assert_rows(stream_daily_court_stats(spark, source_dir).select("booked_minutes"), [(60,)])
+    assert len(_having("row_number", plans)) == 1
