@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from slotflow.functions.dates import local_timestamp, seconds_between
 from slotflow.functions.keys import surrogate_key
-from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import drop_known_keys, enrich_lookup, keep_known_keys, never_broadcast, splittable
+from slotflow.operators.incremental import load_differences
+from slotflow.operators.joins import enrich_lookup, keep_known_keys, never_broadcast, splittable
 from slotflow.operators.ordering import with_next, with_previous
 from slotflow.operators.sightings import Sightings
 from slotflow.session import side_by_side
-from slotflow.sources.folders import Folder, materialized
+from slotflow.sources.folders import Folder
 from slotflow.sources.tables import Partitioning, StoredTable
 
 # How a stored history is partitioned. Loads that come in order only add to the closed versions.
@@ -72,10 +72,8 @@ def snapshot_scd2(
         stored = keep_known_keys(reaching, never_broadcast(keys), [key])
         # A stored version is a sighting too, and the one that was valid then stands for all before it.
         openings = stored.withColumnRenamed("valid_from", seen_at).select(*observed.columns)
-        with materialized(versions(resolve(observed.union(openings)), key, tracked, seen_at)) as history:
-            added = drop_known_keys(history, never_broadcast(stored), stored.columns)
-            gone = drop_known_keys(stored, never_broadcast(history), stored.columns)
-            load_delete_insert(table, added, [key, "valid_from"], restated=gone)
+        history = versions(resolve(observed.union(openings)), key, tracked, seen_at)
+        load_differences(table, stored, history, [key, "valid_from"])
     folder.write(_REPLAYED_NOTE, str(sightings.last_number))
 
 

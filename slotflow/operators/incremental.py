@@ -126,6 +126,20 @@ def load_delete_insert(
         return _swap_rows(table, inserted, deleted, keys, None if partitions == [] else table.read(partitions))
 
 
+def load_differences(table: StoredTable, stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Put the ``wanted`` rows in place of some ``stored`` ones, writing only those that differ.
+
+    Each side holds a key at most once, null being a value, and is computed once.
+    """
+    old, new = (
+        rows.select(F.struct(*keys).alias("key"), F.struct(*wanted.columns).alias(side))
+        for side, rows in (("old", stored), ("new", wanted))
+    )
+    with materialized(old.join(new, "key", "full").where("NOT old <=> new").drop("key")) as differing:
+        gone, added = (differing.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("old", "new"))
+        return load_delete_insert(table, added, keys, restated=gone)
+
+
 def load_merge(table: StoredTable, batch: DataFrame, keys: Sequence[str]) -> list[str]:
     """Overwrite the stored rows that share a key with the batch and insert the rest.
 

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotflow.functions.dates import local_timestamp
 from slotflow.operators.history import BY_VALIDITY
-from slotflow.operators.incremental import load_delete_insert
-from slotflow.operators.joins import drop_known_keys, keep_known_keys
+from slotflow.operators.incremental import load_differences
+from slotflow.operators.joins import keep_known_keys, never_broadcast
 from slotflow.operators.ordering import with_previous
 from slotflow.operators.sightings import Sightings
 from slotflow.plans.club import Club
-from slotflow.sources.folders import materialized, output_folder
+from slotflow.sources.folders import output_folder
 from slotflow.sources.raw import scan_source
 from slotflow.sources.tables import StoredTable, by_day, read_table
 from slotflow.streaming.inbox import BatchTags, Inbox, backfill
@@ -43,13 +43,11 @@ def start_member_changes(inbox: Inbox, target_dir: str) -> StreamingQuery:
         history = extend_member_history(Club(inbox.spark, inbox.folder).using({"club_members": batch}), memory)
         table = StoredTable(inbox.spark, f"{target_dir}/member_changes", _CHANGES, by_day("changed_at"))
         earliest = batch.agg(F.min(Sightings.time_of("loaded_at"))).first()[0] or datetime.max
-        since, members = local_timestamp(earliest), batch.selectExpr("clublidnummer AS member_id")
+        since, members = local_timestamp(earliest), never_broadcast(batch.selectExpr("clublidnummer AS member_id"))
         recent = table.read(day for day in table.partitions if day >= earliest.date().isoformat())
         logged = keep_known_keys(recent.where(F.col("changed_at") >= since), members, ["member_id"])
         versions = keep_known_keys(history.where(F.coalesce("valid_to", since) >= since), members, ["member_id"])
-        with materialized(membership_changes(versions)) as changes:
-            added, gone = (drop_known_keys(*pair, changes.columns) for pair in ((changes, logged), (logged, changes)))
-            load_delete_insert(table, added, ["member_id", "changed_at"], restated=gone)
+        load_differences(table, logged, membership_changes(versions), ["member_id", "changed_at"])
 
     roster = inbox.stream("club_members")
     tables = [f"{target_dir}/member_changes", f"{target_dir}/memory/member_changes"]

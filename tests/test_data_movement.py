@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotflow import Club
 from slotflow.operators.checks import check_foreign_key, compare_partitioned
 from slotflow.operators.frames import literal_rows
-from slotflow.operators.incremental import load_delete_insert
+from slotflow.operators.incremental import load_delete_insert, load_differences
 from slotflow.plans.publish import publish
 from slotflow.quality.keys import key_profile
 from slotflow.sources.tables import StoredTable, by_month
@@ -122,3 +122,14 @@ def test_a_batch_of_bookings_is_ranked_once(spark, sources, plans):
     source_dir = sources(court_usage=[booking("09:00", "10:00"), booking("09:00", "11:00")])
     assert_rows(stream_daily_court_stats(spark, source_dir).select("booked_minutes"), [(60,)])
     assert len(_having("row_number", plans)) == 1
+
+
+def test_the_differences_to_stored_rows_are_worked_out_once(spark, target_dir, plans):
+    columns, table = "site int, day date, value string", StoredTable(spark, target_dir, partition_by=by_month("day"))
+    old = [(1, JUNE, None), (2, JUNE, "old"), (3, JUNE, "gone"), (None, JUNE, "old"), (9, JUNE, "other")]
+    new = [(1, JUNE, None), (2, JUNE, None), (4, JUNE, "added"), (None, JUNE, "new")]
+    stored = table.replace(literal_rows(spark, old, columns)).where("NOT site <=> 9")
+    plans.clear()
+    load_differences(table, stored, literal_rows(spark, new, columns), ["site", "day"])
+    assert len(_having("LocalTableScan", plans)) == 1
+    assert_rows(table.read(), [*new, old[-1]])
