@@ -15,6 +15,7 @@ from slotflow.plans.publish import publish
 from slotflow.quality.keys import key_profile
 from slotflow.sources.tables import StoredTable, by_month
 from slotflow.streaming.bookings import stream_daily_court_stats
+from slotflow.warehouse.replay import replayed_dashboard_feed
 from tests.builders import booking
 from tests.comparison import assert_rows, assert_same
 
@@ -133,3 +134,10 @@ def test_the_differences_to_stored_rows_are_worked_out_once(spark, target_dir, p
     load_differences(table, stored, literal_rows(spark, new, columns), ["site", "day"])
     assert len(_having("LocalTableScan", plans)) == 1
     assert_rows(table.read(), [*new, old[-1]])
+
+
+def test_the_tables_behind_the_dashboard_are_written_without_shuffling_booking_ids(spark, sources, plans):
+    feed = replayed_dashboard_feed(spark, sources(court_usage=[booking("09:00", "10:00")]))
+    assert_rows(feed.agg(F.sum("bookings"), F.sum("booked_minutes")), [(1, 60)])
+    hashing = _having("md5", plans)
+    assert hashing and not any("Exchange" in plan[: plan.rindex("md5")] for plan in hashing)
