@@ -31,12 +31,15 @@ def versions(states: DataFrame, key: str, tracked: Sequence[str], seen_at: str)
     """The history that follows from observed states, at most one per key and ``seen_at``.
 
     A state opens a version if it is the key's first or differs from the one before in a tracked column.
-    Any number of loads is handled in one pass.
+    Any number of loads is handled in one pass. Only the tracked columns are put in order; the others join them after.
     """
-    state = F.struct(*tracked)
-    compared = with_previous(states.withColumnRenamed(seen_at, "valid_from"), key, "valid_from", state, "_before")
-    openings = compared.where(~state.eqNullSafe(F.col("_before"))).drop("_before")
-    bounded = with_next(openings, key, "valid_from", F.col("valid_from"), "valid_to")
+    timed = states.withColumnRenamed(seen_at, "valid_from")
+    state, sighting = F.struct(*tracked), F.struct(key, "valid_from")
+    compared = with_previous(timed, key, "valid_from", state, "_before")
+    openings = compared.where(~state.eqNullSafe(F.col("_before"))).select(key, "valid_from")
+    spans = with_next(openings, key, "valid_from", F.col("valid_from"), "valid_to")
+    ends = never_broadcast(spans.select(sighting.alias("_opening"), "valid_to"))
+    bounded = timed.join(ends, sighting == F.col("_opening")).drop("_opening")
     return bounded.withColumns({"version_id": surrogate_key(key, "valid_from"), "updated_at": F.col("valid_from")})
 
 
@@ -61,7 +64,7 @@ def snapshot_scd2(
         record()
     else:
         # The first history follows from the delivery alone, so it is written beside the sightings.
-        write = partial(table.stage, versions(resolve(stage(delivered)), key, tracked, seen_at))
+        write = partial(table.stage, versions(resolve(stage(delivered)), key, tracked, seen_at), file_per_task=True)
         table.commit(side_by_side(table.spark, call, [record, write])[write])
         replayed = sightings.last_number
     if not table.exists:

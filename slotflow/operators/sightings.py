@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from slotflow.functions.dates import local_timestamp
-from slotflow.operators.intervals import merge_touching
 from slotflow.operators.joins import drop_known_keys, keep_known_keys, never_broadcast, splittable
 from slotflow.sources.tables import Partitioning, StoredTable
 
@@ -86,15 +85,23 @@ class Sightings:
         return F.coalesce(column, local_timestamp(datetime.min))
 
     def _extended_runs(self, states: DataFrame, loads: DataFrame) -> DataFrame:
-        """The open runs, merged with the states seen in newly numbered loads."""
+        """The open runs, merged with the states seen in newly numbered loads.
+
+        Runs of one state touch but never overlap, so a bound that both ends one and starts another is no bound of the
+        merged run. One aggregate thus drops repeats and merges, and the states are shuffled once.
+        """
         state = F.struct(*(name for name in states.columns if name != self.seen_at)).alias("state")
         numbers = loads.selectExpr(f"`{self.seen_at}` AS _load", "number AS _number")
-        seen = states.join(numbers, F.col(self.seen_at).eqNullSafe(F.col("_load"))).select(state, "_number").distinct()
+        seen = states.join(numbers, F.col(self.seen_at).eqNullSafe(F.col("_load"))).select(state, "_number")
         runs = seen.selectExpr("state", "_number AS starts", "_number + 1 AS ends")
         if self._runs.exists:
             runs = runs.unionByName(self._runs.read(["open"]))
-        blocked = runs.withColumn("block", F.expr(f"starts div {_LONGEST_RUN}"))
-        return merge_touching(blocked, ["state", "block"]).drop("block")
+        starts, ends = F.collect_set("starts"), F.collect_set("ends")
+        merged = runs.groupBy("state", F.expr(f"starts div {_LONGEST_RUN}")).agg(
+            F.sort_array(F.array_except(starts, ends)).alias("starts"),
+            F.sort_array(F.array_except(ends, starts)).alias("ends"),
+        )
+        return merged.select("state", F.inline(F.arrays_zip("starts", "ends")))
 
     def _spelt_out(self, runs: DataFrame, first: int) -> DataFrame:
         numbered = runs.select("state", F.expr(f"explode(sequence(greatest(starts, {first}), ends - 1)) AS number"))

@@ -174,9 +174,14 @@ def _flagged(observations: DataFrame) -> DataFrame:
     return observations.withColumn("ideal_weather", flag_ideal_weather("temperature", "precipitation", "wind_speed"))
 
 
+def _through(observations: DataFrame, last: str) -> DataFrame:
+    """The columns up to the ``last`` one wanted. Those after it only rank rivals that agree in all of these."""
+    return observations.select(observations.columns[: observations.columns.index(last) + 1])
+
+
 def weather(staged: DataFrame) -> DataFrame:
     """One observation per venue and local time."""
-    return _flagged(dedup_stable(staged, ["venue_id", "datetime"]))
+    return _flagged(dedup_stable(_through(staged, "solar_energy"), ["venue_id", "datetime"]))
 
 
 def hourly_weather(staged: DataFrame) -> DataFrame:
@@ -184,7 +189,8 @@ def hourly_weather(staged: DataFrame) -> DataFrame:
 
     It is not read from ``fct_weather``, which between full builds is only appended to and lacks late readings.
     """
-    hours = _flagged(first_per_hour(staged, ["venue_id"], "datetime", "reservation_date", "start_hour"))
+    readings = _through(staged, "wind_speed")
+    hours = _flagged(first_per_hour(readings, ["venue_id"], "datetime", "reservation_date", "start_hour"))
     return hours.select(*VENUE_HOUR, "temperature", "precipitation", "wind_speed", "ideal_weather")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -17,15 +17,28 @@ from slotflow.sources.folders import materialize
 
 UNIQUE, NOT_NULL = "unique", "not_null"
 
+# SQL over the key alone: what neighbouring rows of a table share, and then a small number that tells them apart.
+_KEY_PARTS = {
+    "fct_court_usage": ("substring_index(slot_key, '_', 3)", "right(slot_key, 5)", "substr(slot_key, -8, 2)"),
+    "fct_daily_court_stats": ("substring_index(daily_court_key, '-', 2)", "right(daily_court_key, 2)"),
+    "fct_weather": ("venue_id", "date(datetime)", "minute(datetime)", "second(datetime)", "hour(datetime)"),
+    "fct_hourly_weather_usage": ("venue_id", "reservation_date", "court_number", "start_hour"),
+}
 
-def key_profile(rows: DataFrame, key: Sequence[str], required: Sequence[str] = ()) -> Row:
+
+def key_profile(rows: DataFrame, key: Sequence[str], required: Sequence[str] = (), parts: Sequence[str] = ()) -> Row:
     """The ``row_count``, ``key_count``, ``repeated_keys`` and the ``nulls`` of each required column.
 
     Null counts as a key. It repeats only as part of a key of several columns. Without a key nothing is shuffled.
 
     A text key is first shuffled as an eight-byte hash. Keys whose hashes all differ are all different, which settles a
     sound table exactly. If any hash repeats, the keys themselves are counted.
+
+    ``parts`` of the key settle it with less: rows that agree in all but the last are shuffled as one, in which the
+    last sets one of 64 bits. Equal keys set the same bit, so there are none if as many bits are set as there are rows.
     """
+    if parts and (profile := _bit_profile(rows, parts, required)).key_count == profile.row_count:
+        return profile
     if [rows.schema[name].dataType for name in key] == [StringType()]:
         hashed = rows.withColumn("_hash", F.when(F.isnotnull(*key), F.xxhash64(*key)))
         if not (profile := _profile(hashed, ["_hash"], required)).repeated_keys:
@@ -34,23 +47,37 @@ def key_profile(rows: DataFrame, key: Sequence[str], required: Sequence[str] = (
 
 
 def _profile(rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> Row:
-    nulls = [F.count_if(F.isnull(name)).alias(f"_nulls_{name}") for name in required]
-    groups = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *nulls)
+    groups = rows.groupBy(*key).agg(*_counts(required))
     may_repeat = F.isnull(key[0]) if len(key) == 1 else F.lit(not key)
+    return _totals(groups, F.count("*"), F.count_if((F.col("_rows") > 1) & ~may_repeat), required)
+
+
+def _bit_profile(rows: DataFrame, parts: Sequence[str], required: Sequence[str]) -> Row:
+    *shared, place = map(F.expr, parts)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.try_cast("int"))
+    groups = rows.groupBy(F.xxhash64(*shared)).agg(*_counts(required), F.bit_or(bit).alias("_bits"))
+    return _totals(groups, F.zeroifnull(F.sum(F.bit_count("_bits"))), F.lit(0), required)
+
+
+def _counts(required: Sequence[str]) -> list[Column]:
+    return [F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(f"_nulls_{name}") for name in required)]
+
+
+def _totals(groups: DataFrame, keys: Column, repeated_keys: Column, required: Sequence[str]) -> Row:
     return groups.agg(
         F.zeroifnull(F.sum("_rows")).alias("row_count"),
-        F.count("*").alias("key_count"),
-        F.count_if((F.col("_rows") > 1) & ~may_repeat).alias("repeated_keys"),
+        keys.alias("key_count"),
+        repeated_keys.alias("repeated_keys"),
         F.struct(*(F.zeroifnull(F.sum(f"_nulls_{name}")).alias(name) for name in required)).alias("nulls"),
     ).first()
 
 
 def published_profile(rows: DataFrame, table: str, nulls: Sequence[int] | None = None) -> Row:
     """The ``key_profile`` of a published table. If its ``nulls`` were counted on writing it, only the key is read."""
-    key, required = PUBLISHED[table].key, PUBLISHED[table].not_null
+    key, required, parts = PUBLISHED[table].key, PUBLISHED[table].not_null, _KEY_PARTS.get(table, ())
     if nulls is None:
-        return key_profile(rows, key, required)
-    return Row(**key_profile(rows, key).asDict() | {"nulls": dict(zip(required, nulls, strict=True))})
+        return key_profile(rows, key, required, parts)
+    return Row(**key_profile(rows, key, (), parts).asDict() | {"nulls": dict(zip(required, nulls, strict=True))})
 
 
 def key_outcomes(table: str, profile: Row | None) -> list[Outcome]:

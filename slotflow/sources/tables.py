@@ -33,6 +33,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NEIGHBOUR_BITS = 10
 # A task that meets more partitions than this sorts the rest of its rows, instead of opening more files at once.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# Hexadecimal ids are most of the large facts. Zstandard halves them even at its fastest level, and Snappy cannot.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 class SchemaDriftError(ValueError):
@@ -59,14 +61,16 @@ class Partitioning(NamedTuple):
 
     def label(self, rows: DataFrame) -> Column:
         """Each row's partition. Rows may bring the column along, where it does not follow from the stored ones."""
-        value = F.expr(self.column if self.column in rows.columns else self.sql)
-        return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))
+        return F.coalesce(self._value(rows).cast("string"), F.lit(_NULL_PARTITION))
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Label and rebalance rows, which gives a small partition one task and spreads a large one over many."""
-        neighbours = {"_neighbours": F.shiftright(group, _NEIGHBOUR_BITS) for group in self.order[:1]}
-        labelled = rows.withColumns({self.column: self.label(rows), **neighbours})
-        return labelled.hint("rebalance", self.column, *neighbours).drop("_neighbours")
+        """Rebalance and label rows, which gives a small partition one task and spreads a large one over many."""
+        file = F.hash(self._value(rows), *(F.shiftright(group, _NEIGHBOUR_BITS) for group in self.order[:1]))
+        balanced = rows.withColumn("_file", file).hint("rebalance", "_file")
+        return balanced.withColumn(self.column, self.label(rows)).drop("_file")
+
+    def _value(self, rows: DataFrame) -> Column:
+        return F.expr(self.column if self.column in rows.columns else self.sql)
 
 
 def by_month(column: str, group: str | None = None) -> Partitioning:
@@ -343,7 +347,7 @@ def _write(rows: DataFrame, path: str, partition_by: str | None, measures: Seque
     observation, named = Observation(), {f"measure_{number}": measure for number, measure in enumerate(measures)}
     if named:
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
-    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    rows.write.options(**_COMPRESSION, **options).parquet(path, partitionBy=partition_by)
     observed = observation.get if named else {}
     return [observed[name] for name in named]
 

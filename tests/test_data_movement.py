@@ -1,8 +1,9 @@
 """What loads and tests gather on Spark's driver, and what they shuffle."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from slotflow import Club
 from slotflow.operators.checks import check_foreign_key, compare_partitioned
 from slotflow.operators.frames import literal_rows
 from slotflow.operators.incremental import load_delete_insert, load_differences
-from slotflow.plans.publish import publish
-from slotflow.quality.keys import key_profile
+from slotflow.plans.publish import open_table, publish
+from slotflow.quality.keys import key_profile, published_profile
 from slotflow.sources.tables import StoredTable, by_month
 from slotflow.streaming.bookings import stream_daily_court_stats
+from slotflow.warehouse.loads import extend_member_history
 from slotflow.warehouse.replay import replayed_dashboard_feed
-from tests.builders import booking
+from tests.builders import booking, files_under, member, reading
 from tests.comparison import assert_rows, assert_same
 
 JUNE = date(2023, 6, 1)
@@ -49,6 +51,12 @@ def _having(pattern: str, plans: list[str]) -> list[str]:
     return [plan for plan in plans if re.search(pattern, plan)]
 
 
+def _shuffled_columns(rows: DataFrame) -> list[str]:
+    """What each shuffle of a plan carries."""
+    described = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", described)
+
+
 def test_many_keys_in_a_small_file_are_not_broadcast(spark, target_dir, plans):
     sites = spark.range(150_000).selectExpr("id div 400 AS site", "id % 400 AS place", f"DATE '{JUNE}' AS day")
     table = StoredTable(spark, target_dir, partition_by=by_month("day"))
@@ -141,3 +149,41 @@ def test_the_tables_behind_the_dashboard_are_written_without_shuffling_booking_i
     assert_rows(feed.agg(F.sum("bookings"), F.sum("booked_minutes")), [(1, 60)])
     hashing = _having("md5", plans)
     assert hashing and not any("Exchange" in plan[: plan.rindex("md5")] for plan in hashing)
+
+
+def test_hexadecimal_ids_are_stored_in_little_more_than_half_their_length(spark, target_dir):
+    StoredTable(spark, target_dir).replace(spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS name"))
+    (file,) = files_under(target_dir)
+    assert file.stat().st_size < 20 * pq.read_table(file).num_rows
+
+
+def test_a_first_history_orders_only_tracked_columns_and_shuffles_sightings_once(spark, sources, target_dir, plans):
+    loads = [None, *(datetime(2023, month, 1) for month in (1, 2, 3, 4))]
+    roster = [member(1, at, woonplaats=city, postcode=str(n)) for n, (at, city) in enumerate(zip(loads, "abbab"))]
+    club = Club(spark, sources(club_members=roster * 2))
+    history = extend_member_history(club, open_table(spark, target_dir, "snap_club_members"))
+    wanted = [("0", *loads[:2]), ("1", loads[1], loads[3]), ("3", *loads[3:]), ("4", loads[4], None)]
+    assert_rows(history.select("post_code", "valid_from", "valid_to"), wanted)
+    (runs,) = _having("AS run#", plans)
+    assert runs.count("Exchange hashpartitioning") == 1
+    assert not _having("post_code.*_near", _shuffled_columns(club["snap_club_members"]))
+
+
+@pytest.mark.parametrize(
+    ("more", "wanted"),
+    [([], (48, 48, 0)), (["7_1_2023-06-01_09:30:00"], (49, 48, 1)), ([None, None, "odd", "other"], (52, 51, 0))],
+)
+def test_neighbouring_keys_are_shuffled_as_bits_and_counted_exactly(spark, plans, more, wanted):
+    keys = [f"7_1_{JUNE}_{hour:02}:{minute}:00" for hour in range(24) for minute in ("00", "30")]
+    rows = literal_rows(spark, zip(keys + more), "slot_key string")
+    assert published_profile(rows, "fct_court_usage") == (*wanted, (more.count(None),))
+    assert (_having("bit_or", plans) == plans) == (not more)
+
+
+def test_weather_columns_that_cannot_change_the_result_are_not_shuffled(spark, sources):
+    rivals = [{"dew": 2.0, "windspeed": 1.0, "icon": "a"}, {"dew": 1.0, "windspeed": 9.0, "icon": "b"}]
+    club = Club(spark, sources(weather_data=[reading("2023-06-01T09:00:00", **values) for values in rivals]))
+    for name in ("fct_weather", "hourly_weather"):
+        assert_rows(club[name].select("wind_speed"), [(9.0,)])
+        (shuffled,) = _shuffled_columns(club[name])
+        assert "icon" not in shuffled
