@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Rows that have this column are distributed by it, and it follows from the keys that they are next brought together by.
+SHARE = "_share"
+
 
 @cache
 def parse_schema(ddl: str) -> StructType:
@@ -39,6 +42,11 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def within_share(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The keys and, if the rows have one, their ``SHARE``: the same groups, which Spark forms without a shuffle."""
+    return [*keys, *{SHARE}.intersection(rows.columns)]
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of metadata as a local relation, which needs no Python worker to be read."""
     schema = parse_schema(ddl)

@@ -1,6 +1,6 @@
 """From staged bookings and weather to the court timeline and its statistics."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from slotflow.functions.keys import readable_key, surrogate_key
 from slotflow.functions.weather import flag_ideal_weather
 from slotflow.operators import timeline
 from slotflow.operators.dedup import dedup_stable
+from slotflow.operators.frames import within_share
 from slotflow.operators.joins import enrich_lookup, first_per_hour, keep_known_keys, never_broadcast
 from slotflow.operators.utilization import SlotStates, slot_utilization
 from slotflow.plans.staging import with_clock_text
@@ -37,9 +38,10 @@ def reservation_id(starts: str = "starts") -> Column:
     return surrogate_key(*COURT_DAY, format_clock(starts))
 
 
-def published_reservation_id() -> Column:
-    """``reservation_id`` for rows that have their start as the text ``start_time``."""
-    return surrogate_key(*COURT_DAY, "start_time")
+def identified(bookings: DataFrame) -> DataFrame:
+    """Bookings with their id and duration worked out here, so that no earlier shuffle or file has to carry them."""
+    duration = minutes_between("starts", "ends")
+    return bookings.withColumns({"reservation_id": reservation_id(), "duration_in_mins": duration})
 
 
 def slot_states(booked_types: Sequence[str]) -> SlotStates:
@@ -80,7 +82,7 @@ def reservations(bookings: DataFrame) -> DataFrame:
         "reservation_start": at_time("reservation_date", "starts"),
         "reservation_end": at_time("reservation_date", "ends"),
     }
-    return with_clock_text(bookings.withColumns(timestamps))
+    return with_clock_text(identified(bookings).withColumns(timestamps))
 
 
 def member_bookings(bookings: DataFrame, members: DataFrame) -> DataFrame:
@@ -92,16 +94,24 @@ def played_bookings(bookings: DataFrame, *, booked_types: Sequence[str], start_d
     """The bookings that count as play, in the whole months that the calendar reaches into."""
     day = F.col("reservation_date")
     in_months = (day >= month_start(start_date)) & (day < month_start(as_of, 1))
-    return bookings.where(slot_states(booked_types).booked & in_months).withColumns(
-        {**calendar_parts("reservation_date"), "start_hour": hour_of_day("starts")}
-    )
+    return _with_weekday_and_hour(bookings.where(slot_states(booked_types).booked & in_months))
+
+
+def _with_weekday_and_hour(bookings: DataFrame) -> DataFrame:
+    return bookings.withColumns({**calendar_parts("reservation_date"), "start_hour": hour_of_day("starts")})
+
 
+def reservation_events(
+    played: DataFrame, members: DataFrame, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Played bookings with the booker's profile. The number of a booker who is not a member is not shown.
 
-def reservation_events(played: DataFrame, members: DataFrame) -> DataFrame:
-    """Played bookings with the booker's profile. The number of a booker who is not a member is not shown."""
+    What follows from a booking's court, day and times is worked out last, after any shuffle in ``arrange``.
+    """
     profile = ["gender", "age_group", "city", "current_type_of_membership", "is_club_member", "is_knltb_member"]
     enriched = enrich_lookup(played, members, ["member_id"], ["member_id AS known_member_id", *profile])
-    return with_clock_text(enriched.withColumn("member_id", F.col("known_member_id")))
+    events = arrange(enriched.select(*BOOKING_KEY, "ends", F.col("known_member_id").alias("member_id"), *profile))
+    return with_clock_text(_with_weekday_and_hour(identified(events)))
 
 
 def court_days(raw: DataFrame, *, court_numbers: Sequence[int], start_date: date, as_of: date) -> DataFrame:
@@ -176,7 +186,7 @@ def _flagged(observations: DataFrame) -> DataFrame:
 
 def _through(observations: DataFrame, last: str) -> DataFrame:
     """The columns up to the ``last`` one wanted. Those after it only rank rivals that agree in all of these."""
-    return observations.select(observations.columns[: observations.columns.index(last) + 1])
+    return observations.select(within_share(observations, observations.columns[: observations.columns.index(last) + 1]))
 
 
 def weather(staged: DataFrame) -> DataFrame:
@@ -187,26 +197,21 @@ def weather(staged: DataFrame) -> DataFrame:
 def hourly_weather(staged: DataFrame) -> DataFrame:
     """The observation that stands for each ``reservation_date`` and ``start_hour`` of a venue.
 
-    It is not read from ``fct_weather``, which between full builds is only appended to and lacks late readings.
+    A ``fct_weather`` that was just built in full gives the same. Between full builds it lacks late readings.
     """
-    readings = _through(staged, "wind_speed")
-    hours = _flagged(first_per_hour(readings, ["venue_id"], "datetime", "reservation_date", "start_hour"))
-    return hours.select(*VENUE_HOUR, "temperature", "precipitation", "wind_speed", "ideal_weather")
+    readings, venue = _through(staged, "wind_speed"), within_share(staged, ["venue_id"])
+    hours = _flagged(first_per_hour(readings, venue, "datetime", "reservation_date", "start_hour"))
+    return hours.select(*within_share(hours, VENUE_HOUR), "temperature", "precipitation", "wind_speed", "ideal_weather")
 
 
-def hourly_utilization(usage: DataFrame, joined_on: Sequence[str] = (), *, booked_types: Sequence[str]) -> DataFrame:
-    """Slot counts per court and hour. A slot counts only in the hour in which it starts.
-
-    If the counts are next ``joined_on`` some of their keys, one shuffle of the slots serves both steps.
-    """
+def hourly_utilization(usage: DataFrame, *, booked_types: Sequence[str]) -> DataFrame:
+    """Slot counts per court and hour. A slot counts only in the hour in which it starts."""
     playable = usage.where(~F.col("is_winter_break") & (F.col("reservation_type") != CLOSED_TYPE))
-    start_hour = F.substring("start_time", 1, 2).cast("int")
-    timed = playable.withColumn("start_hour", start_hour)
-    if joined_on:
-        timed = timed.repartition(*joined_on)
-    return slot_utilization(timed, [*COURT_DAY, "start_hour"], slot_states(booked_types), "duration_in_mins")
+    timed = playable.withColumn("start_hour", F.substring("start_time", 1, 2).cast("int"))
+    court_hour = within_share(timed, [*COURT_DAY, "start_hour"])
+    return slot_utilization(timed, court_hour, slot_states(booked_types), "duration_in_mins")
 
 
 def hourly_weather_usage(usage_by_hour: DataFrame, weather_by_hour: DataFrame) -> DataFrame:
     """Hourly usage beside the weather. A key matches one row per court, so this join cannot be skewed."""
-    return usage_by_hour.join(never_broadcast(weather_by_hour), list(VENUE_HOUR), "left")
+    return usage_by_hour.join(never_broadcast(weather_by_hour), within_share(usage_by_hour, VENUE_HOUR), "left")

@@ -4,21 +4,25 @@ Each checks the rows against the published schema, creates or fully replaces ``<
 returns it read back. Without a ``target_dir``, a new folder under ``spark.checkpoint.dir`` is used.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.config import DEFAULTS, ClubConfig
+from slotflow.operators.frames import SHARE
 from slotflow.operators.history import BY_VALIDITY
 from slotflow.plans import courts
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MEMBER_HISTORY, MODELS, QUARANTINE
-from slotflow.plans.schemas import PUBLISHED
-from slotflow.session import side_by_side
+from slotflow.plans.schemas import PUBLISHED, as_published
+from slotflow.session import side_by_side, with_settings
 from slotflow.sources.folders import output_folder
 from slotflow.sources.tables import Partitioning, StoredTable
 
+# Without this, Spark shuffles both sides of a join again unless they are distributed by all of its keys.
+_JOIN_WITHIN_SHARES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def table_path(target_dir: str, name: str) -> str:
     """The place of a relation in a warehouse folder."""
@@ -46,31 +50,40 @@ def replace_table(club: Club, name: str, table: StoredTable) -> DataFrame:
     return table.replace(club[name])
 
 
+def with_stored_weather(club: Club) -> Club:
+    """The club with its hourly weather taken from ``fct_weather``, which must have been built from all its readings."""
+    readings = PUBLISHED["fct_weather"].partition_by.share_out(club["fct_weather"])
+    return club.using({"hourly_weather": courts.hourly_weather(readings)})
+
+
 def _clustered_reservations(club: Club, layout: Partitioning) -> DataFrame:
-    bookings = layout.cluster(club["bookings"]).withColumn("reservation_id", courts.reservation_id())
-    return club.using({"bookings": bookings})["fct_reservations"]
+    return club.using({"bookings": layout.cluster(club["bookings"])})["fct_reservations"]
 
 
 def _clustered_events(club: Club, layout: Partitioning) -> DataFrame:
-    events = layout.cluster(club["fct_reservation_events"])
-    return events.withColumn("reservation_id", courts.published_reservation_id())
+    return as_published(_distributed(club, "fct_reservation_events", layout.cluster), "fct_reservation_events")
 
 
 def _clustered_timeline(club: Club, _: Partitioning) -> DataFrame:
-    return _distributed(club, "slots", ("reservation_date", *courts.COURT))["fct_court_usage"]
+    return club.using({"slots": _distributed(club, "slots", ("reservation_date", *courts.COURT))})["fct_court_usage"]
 
 
 def _clustered_hours(club: Club, layout: Partitioning) -> DataFrame:
-    return layout.cluster(_distributed(club, "hourly_usage", courts.VENUE_HOUR)["fct_hourly_weather_usage"])
+    """Slots and weather go straight to the task that writes their file, which counts and joins them."""
+    weather = club["hourly_weather"]
+    inputs = {
+        "fct_court_usage": layout.share_out(club["fct_court_usage"]),
+        "hourly_weather": weather if SHARE in weather.columns else layout.share_out(weather),
+    }
+    return with_settings(club.using(inputs)["fct_hourly_weather_usage"], _JOIN_WITHIN_SHARES)
 
 
-def _distributed(club: Club, name: str, keys: Sequence[str]) -> Club:
-    """The club with a relation planned again, its function being told by which keys to shuffle."""
+def _distributed(club: Club, name: str, how: object) -> DataFrame:
+    """A relation planned again, its function being told how to shuffle."""
     if club.is_given(name):
-        return club
+        return club[name]
     model = MODELS[name]
-    inputs = (club[parent] for parent in model.inputs)
-    return club.using({name: model.build(*inputs, keys, **model.settings(club.config))})
+    return model.build(*(club[parent] for parent in model.inputs), how, **model.settings(club.config))
 
 
 _CLUSTERED = {

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from slotflow.operators.frames import parse_schema
+from slotflow.operators.frames import parse_schema, within_share
 from slotflow.sources.tables import Partitioning, by_month
 
 
@@ -152,5 +152,5 @@ PUBLISHED = {
 
 
 def as_published(rows: DataFrame, table: str) -> DataFrame:
-    """Only the table's published columns, in their order. Types are not cast: writers check them."""
-    return rows.select(*parse_schema(PUBLISHED[table].columns).names)
+    """Only the table's published columns, in their order, and any ``SHARE``. Types are not cast: writers check them."""
+    return rows.select(within_share(rows, parse_schema(PUBLISHED[table].columns).names))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotflow.operators.checks import Drift, check_contract
-from slotflow.operators.frames import parse_schema, stack
+from slotflow.operators.frames import SHARE, parse_schema, spread, stack
 from slotflow.session import with_settings
 from slotflow.sources.folders import Folder, without_wildcards
 
@@ -31,6 +31,8 @@ _WHOLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # So many low bits of a group's number are ignored in choosing its task, which keeps neighbours in one file.
 _NEIGHBOUR_BITS = 10
+# The same for rows that are worked on where they are written. Their tasks cannot be split, so they get fewer groups.
+_SHARE_BITS = 7
 # A task that meets more partitions than this sorts the rest of its rows, instead of opening more files at once.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 # Hexadecimal ids are most of the large facts. Zstandard halves them even at its fastest level, and Snappy cannot.
@@ -69,6 +71,11 @@ class Partitioning(NamedTuple):
         balanced = rows.withColumn("_file", file).hint("rebalance", "_file")
         return balanced.withColumn(self.column, self.label(rows)).drop("_file")
 
+    def share_out(self, rows: DataFrame) -> DataFrame:
+        """Give a partition's rows of some neighbouring groups one ``SHARE`` and one task. For groups of few rows."""
+        share = F.hash(F.expr(self.sql), F.shiftright(self.order[0], _SHARE_BITS))
+        return spread(rows.withColumn(SHARE, share), [SHARE])
+
     def _value(self, rows: DataFrame) -> Column:
         return F.expr(self.column if self.column in rows.columns else self.sql)
 
@@ -258,7 +265,10 @@ class StoredTable:
 
         With ``file_per_task`` the rows stay in their tasks, each of which writes one file per partition. So they do
         if ``is_clustered`` says that a task holds few partitions, and then they are sorted only for a layout's order.
+        Rows that the layout has shared out count as clustered.
         """
+        if SHARE in rows.columns:
+            rows, is_clustered = rows.drop(SHARE), True
         layout = self.partition_by
         schema = StructType([field for field in rows.schema if not layout or field.name != layout.column])
         self.require_fit(schema)

@@ -15,7 +15,7 @@ from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.operators.frames import literal_rows
 from slotflow.plans.club import Club
 from slotflow.plans.graph import MEMBER_HISTORY, QUARANTINE, draws_on, fingerprint, upstream
-from slotflow.plans.publish import open_table, replace_table, table_path
+from slotflow.plans.publish import open_table, replace_table, table_path, with_stored_weather
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.quality.freshness import store_freshness
 from slotflow.quality.keys import NOT_NULL, UNIQUE, key_outcomes, key_profile, published_profile
@@ -43,6 +43,8 @@ logger = logging.getLogger(__name__)
 STORED = ("staged_bookings", "bookings", *PUBLISHED, MEMBER_HISTORY, *QUARANTINE)
 _TESTED = {*PUBLISHED, MEMBER_HISTORY, *(test.table for test in DATA_TESTS)}
 _HISTORY_KEY = ("member_id", "valid_from")
+# A full build takes the hourly weather from the readings that it has stored, instead of parsing and ranking them again.
+_WEATHER, _HOURLY_USAGE = "fct_weather", "fct_hourly_weather_usage"
 
 # Choices of tests that hold tables back: those of keys and required values, on sources and tables, or all there are.
 KEY_TESTS = (UNIQUE, NOT_NULL)
@@ -173,6 +175,7 @@ class Build:
 
         def needs(step: Callable[[str], None], name: str) -> list[tuple]:
             inputs = {name, *upstream(name)} if step is test else draws_on(name) if self.blocking else upstream(name)
+            inputs = inputs.union([_WEATHER] if name == _HOURLY_USAGE and self.mode is Mode.REPLACE else ())
             guards = inputs.intersection(tested) if step is store and self.blocking else ()
             return [*((store, table) for table in inputs.intersection(tables)), *((test, table) for table in guards)]
 
@@ -261,7 +264,8 @@ class Build:
             return extend_member_history(self.club, table)
         if name in INCREMENTAL_LOADS and self.mode is not Mode.REPLACE:
             return load_fact(self.club, name, table, full_refresh=self.mode is Mode.FULL_REFRESH)
-        return replace_table(self.club, name, table)
+        has_weather = name == _HOURLY_USAGE and _WEATHER in self._tables_that_were(ACCEPTED)
+        return replace_table(with_stored_weather(self.club) if has_weather else self.club, name, table)
 
 
 def _tests_of(name: str) -> list[DataTest]:

@@ -16,6 +16,7 @@ from slotflow.plans.publish import open_table, publish
 from slotflow.quality.keys import key_profile, published_profile
 from slotflow.sources.tables import StoredTable, by_month
 from slotflow.streaming.bookings import stream_daily_court_stats
+from slotflow.warehouse.build import Build
 from slotflow.warehouse.loads import extend_member_history
 from slotflow.warehouse.replay import replayed_dashboard_feed
 from tests.builders import booking, files_under, member, reading
@@ -187,3 +188,13 @@ def test_weather_columns_that_cannot_change_the_result_are_not_shuffled(spark, s
         assert_rows(club[name].select("wind_speed"), [(9.0,)])
         (shuffled,) = _shuffled_columns(club[name])
         assert "icon" not in shuffled
+
+
+def test_a_build_makes_the_hourly_usage_with_one_shuffle_of_each_stored_input(spark, awkward_dir, target_dir, plans):
+    name, build = "fct_hourly_weather_usage", Build(Club(spark, awkward_dir), target_dir)
+    build.store(["fct_court_usage", "fct_weather"])
+    plans.clear()
+    build.store([name])
+    (written,) = plans
+    assert written.count("Exchange") == 2 and "RLIKE" not in written
+    assert_same(build.club[name].toArrow(), Club(spark, awkward_dir)[name].toArrow())
