@@ -14,6 +14,7 @@ from slotflow.operators.frames import literal_rows
 from slotflow.operators.incremental import load_delete_insert, load_differences
 from slotflow.plans.publish import open_table, publish
 from slotflow.quality.keys import key_profile, published_profile
+from slotflow.sources.landing import land_csv_file
 from slotflow.sources.tables import StoredTable, by_month
 from slotflow.streaming.bookings import stream_daily_court_stats
 from slotflow.warehouse.build import Build
@@ -198,3 +199,16 @@ def test_a_build_makes_the_hourly_usage_with_one_shuffle_of_each_stored_input(sp
     (written,) = plans
     assert written.count("Exchange") == 2 and "RLIKE" not in written
     assert_same(build.club[name].toArrow(), Club(spark, awkward_dir)[name].toArrow())
+
+
+def test_a_large_file_is_landed_without_shuffling_its_lines_or_writing_values_twice(spark, tmp_path, target_dir, plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    rows = [(number + 0.5, "Baan\n" * (number % 7) + "1") for number in range(30)]
+    (tmp_path / "all.csv").write_text("uren,banen\n" + "".join(f'{hours},"{court}"\n' for hours, court in rows) + "1,")
+    landed = land_csv_file(session, str(tmp_path / "all.csv"), "court_usage", target_dir)
+    assert_rows(landed.select("uren", "banen"), [*rows, (1.0, None)])
+    (reading_the_file,) = _having("FileScan text", plans)
+    assert "Exchange" not in reading_the_file
+    assert not _having(r"FileScan parquet \[[^]]*uren#.*slotflow-step", plans)
