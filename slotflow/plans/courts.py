@@ -87,7 +87,7 @@ def reservations(bookings: DataFrame) -> DataFrame:
 
 def member_bookings(bookings: DataFrame, members: DataFrame) -> DataFrame:
     """The bookings whose booker is on the roster."""
-    return keep_known_keys(bookings, members, ["member_id"])
+    return identified(keep_known_keys(bookings, members, ["member_id"]))
 
 
 def played_bookings(bookings: DataFrame, *, booked_types: Sequence[str], start_date: date, as_of: date) -> DataFrame:

@@ -44,10 +44,11 @@ def replace_table(club: Club, name: str, table: StoredTable) -> DataFrame:
     """Make one of the club's relations the whole content of a table, and return it read back.
 
     The largest facts are brought together for their files before they get ids and texts, which are then not shuffled.
+    Every table works out the ids of its bookings itself, so the intermediate ``bookings`` are stored without them.
     """
     if name in _CLUSTERED and not club.is_given(name):
         return table.replace(_CLUSTERED[name](club, table.partition_by), is_clustered=True)
-    return table.replace(club[name])
+    return table.replace(club[name].drop("reservation_id") if name == "bookings" else club[name])
 
 
 def with_stored_weather(club: Club) -> Club:

@@ -1,5 +1,6 @@
 """What loads and tests gather on Spark's driver, and what they shuffle."""
 
+import hashlib
 import re
 from datetime import date, datetime
 
@@ -212,3 +213,15 @@ def test_a_large_file_is_landed_without_shuffling_its_lines_or_writing_values_tw
     (reading_the_file,) = _having("FileScan text", plans)
     assert "Exchange" not in reading_the_file
     assert not _having(r"FileScan parquet \[[^]]*uren#.*slotflow-step", plans)
+
+
+def test_booking_ids_are_neither_stored_on_the_way_nor_carried_through_the_join_to_members(spark, sources, target_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    source_dir = sources(court_usage=[booking("09:00", "10:00", clublidnummer=1.0)], club_members=[member(1)])
+    build = Build(Club(session, source_dir), target_dir)
+    build.store(["bookings"])
+    bridge = build.club["bridge_member_reservations"]
+    assert "reservation_id" not in build.club["bookings"].columns
+    assert (shuffled := _shuffled_columns(bridge)) and not _having("reservation_id", shuffled)
+    assert_rows(bridge, [(hashlib.md5(b"7-1-2023-06-15-09:00:00").hexdigest(), 1)])
