@@ -189,12 +189,14 @@ def months_to_reload(table: StoredTable, begin: date, lookback_months: int, as_o
     return first, month_start(as_of, 1)
 
 
-def load_microbatch(table: StoredTable, source: DataFrame, event_date: str, months: tuple[date, date]) -> list[str]:
+def load_microbatch(
+    table: StoredTable, source: DataFrame, event_date: str, months: tuple[date, date], is_clustered: bool = False
+) -> list[str]:
     """Replace whole months of a table partitioned ``by_month(event_date)``, which admits late rows.
 
-    A replaced month that no longer has rows is emptied.
+    A replaced month that no longer has rows is emptied. See ``StoredTable.stage`` for ``is_clustered``.
     """
     first, end = months
     batch = source.where((F.col(event_date) >= first) & (F.col(event_date) < end))
     replaced = [month for month in table.partitions if first.isoformat() <= month < end.isoformat()]
-    return table.commit(table.stage(batch), replacing=replaced)
+    return table.commit(table.stage(batch, is_clustered=is_clustered), replacing=replaced)

@@ -47,10 +47,15 @@ def replace_table(club: Club, name: str, table: StoredTable) -> DataFrame:
     Every table works out the ids of its bookings itself, so the intermediate ``bookings`` are stored without them.
     """
     if name in _CLUSTERED and not club.is_given(name):
-        return table.replace(_CLUSTERED[name](club, table.partition_by), is_clustered=True)
+        return table.replace(clustered(club, name, table.partition_by), is_clustered=True)
     return table.replace(club[name].drop("reservation_id") if name == "bookings" else club[name])
 
 
+def clustered(club: Club, name: str, layout: Partitioning) -> DataFrame:
+    """One of the largest facts, planned so that its rows end in the tasks that are to write them."""
+    return _CLUSTERED[name](club, layout)
+
+
 def with_stored_weather(club: Club) -> Club:
     """The club with its hourly weather taken from ``fct_weather``, which must have been built from all its readings."""
     readings = PUBLISHED["fct_weather"].partition_by.share_out(club["fct_weather"])

@@ -48,7 +48,7 @@ def backfill_facts(
     for table in tables.values():
         table.tags = table.stored_tags
         table.require_fit(table.stored.schema)
-    with materialized(period["bookings"]) as bookings:
+    with materialized(period["bookings"].drop("reservation_id")) as bookings:
         period = period.using({"bookings": bookings})
         days = side_by_side(spark, lambda name: _restate(tables[name], name, period[name], first, last), tables)
     return stack(days.values())

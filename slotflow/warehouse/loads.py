@@ -20,6 +20,7 @@ from slotflow.operators.sightings import Sightings
 from slotflow.plans import courts
 from slotflow.plans.club import Club
 from slotflow.plans.dimensions import TRACKED_MEMBER_COLUMNS, member_states
+from slotflow.plans.publish import clustered
 from slotflow.plans.schemas import PUBLISHED
 from slotflow.session import side_by_side
 from slotflow.sources.tables import StoredTable
@@ -45,7 +46,10 @@ def _with_recent_slots(club: Club, marks: Marks, bookings: RawIndex) -> Club:
     """The club with a timeline of only the days above the marks.
 
     No day depends on another, so the past is neither parsed nor shuffled, and each venue's grid starts at its mark.
+    A first load wants every day, and so builds on whatever the club has stored of them.
     """
+    if not marks.table.exists:
+        return club
     recent, config = club.sources_only().using({"court_usage": bookings.rows_above_marks()}), club.config
     venues = marks.first_new_days(bookings.unmarked_venues(), "first_day")
     grid = courts.court_days_of(venues, config.court_numbers, config.start_date, config.as_of, "first_day")
@@ -84,16 +88,16 @@ def _merge_hourly_usage(club: Club, table: StoredTable) -> None:
         wanted = weather.rows_above_marks(marks.first_new_days(bookings.unmarked_venues(), "first_day"))
         readings = club.using({"weather_data": wanted})["stg_weather"]
         recent = marks.newer(readings.selectExpr("*", "date(datetime) AS reservation_date")).drop("reservation_date")
-        batch = _with_recent_slots(club, marks, bookings).using({"stg_weather": recent})[name]
-        return load_merge(table, batch, PUBLISHED[name].key)
+        inputs = _with_recent_slots(club, marks, bookings).using({"stg_weather": recent})
+        return load_merge(table, clustered(inputs, name, table.partition_by), PUBLISHED[name].key)
 
     _load_above(marks, load, bookings, weather)
 
 
 def _reload_event_months(club: Club, table: StoredTable) -> None:
     first, end = months_to_reload(table, club.config.start_date, club.config.lookback_months, club.config.as_of)
-    events = club.dated_from("court_usage", first)["fct_reservation_events"]
-    load_microbatch(table, events, "reservation_date", (first, end))
+    events = clustered(club.dated_from("court_usage", first), "fct_reservation_events", table.partition_by)
+    load_microbatch(table, events, "reservation_date", (first, end), is_clustered=True)
 
 
 def member_sightings(history: StoredTable) -> Sightings:

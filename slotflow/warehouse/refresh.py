@@ -5,6 +5,7 @@ Each job makes one run as of ``config.as_of``, whether or not anything is stored
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from slotflow.config import DEFAULTS, ClubConfig
 from slotflow.plans.club import Club
 from slotflow.plans.publish import open_table
-from slotflow.sources.folders import output_folder
+from slotflow.session import side_by_side
+from slotflow.sources.folders import materialized, output_folder
 from slotflow.warehouse.build import Build, Mode, table_counts
-from slotflow.warehouse.loads import load_fact
+from slotflow.warehouse.loads import INCREMENTAL_LOADS, load_fact
 
 
 class Run(NamedTuple):
@@ -82,6 +84,24 @@ def refresh_fact(
     return rows
 
 
+def refresh_facts(
+    spark: SparkSession, source_dir: str, target_dir: str, config: ClubConfig = DEFAULTS, runs: Sequence[Run] = ()
+) -> None:
+    """Load the four incremental facts side by side. A run that loads them whole parses and ranks the bookings once."""
+    for run in runs or [Run(config.as_of)]:
+        _load_facts(run.club(spark, source_dir, config), target_dir, run)
+
+
+def _load_facts(club: Club, target_dir: str, run: Run) -> None:
+    tags = {"as_of": run.as_of.isoformat()}
+    tables = {name: open_table(club.spark, target_dir, name, tags) for name in INCREMENTAL_LOADS}
+    with ExitStack() as scratch:
+        if run.full_refresh or not any(table.exists for table in tables.values()):
+            bookings = scratch.enter_context(materialized(club["bookings"].drop("reservation_id")))
+            club = club.using({"bookings": bookings})
+        side_by_side(club.spark, lambda name: load_fact(club, name, tables[name], run.full_refresh), tables)
+
+
 def append_weather(
     spark: SparkSession,
     source_dir: str,

@@ -4,19 +4,16 @@ A replayed run sees only what had landed by its day. No replay takes a target fo
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotflow.plans.club import Club
 from slotflow.quality.drift import incremental_drift
 from slotflow.reports.dashboard import FEED_INPUTS, publish_dashboard_feed
-from slotflow.session import side_by_side
 from slotflow.sources.folders import scratch_folder
 from slotflow.warehouse import refresh
 from slotflow.warehouse.backfill import backfill_facts
 from slotflow.warehouse.build import Build, in_waves
-from slotflow.warehouse.loads import INCREMENTAL_LOADS
 from slotflow.warehouse.refresh import Run
 
 _JUNE = Run(date(2023, 6, 15), is_past=True)
@@ -54,8 +51,7 @@ def replayed_reservation_events(spark: SparkSession, source_dir: str) -> DataFra
 
 def _replayed_facts(spark: SparkSession, source_dir: str) -> str:
     folder = scratch_folder(spark, "replay")
-    replay = partial(refresh.refresh_fact, spark=spark, source_dir=source_dir, target_dir=folder, runs=RUNS_OF_2023)
-    side_by_side(spark, replay, INCREMENTAL_LOADS)
+    refresh.refresh_facts(spark, source_dir, folder, runs=RUNS_OF_2023)
     return folder
 
 

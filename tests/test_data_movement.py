@@ -19,7 +19,8 @@ from slotflow.sources.landing import land_csv_file
 from slotflow.sources.tables import StoredTable, by_month
 from slotflow.streaming.bookings import stream_daily_court_stats
 from slotflow.warehouse.build import Build
-from slotflow.warehouse.loads import extend_member_history
+from slotflow.warehouse.loads import INCREMENTAL_LOADS, extend_member_history
+from slotflow.warehouse.refresh import refresh_facts
 from slotflow.warehouse.replay import replayed_dashboard_feed
 from tests.builders import booking, files_under, member, reading
 from tests.comparison import assert_rows, assert_same
@@ -225,3 +226,12 @@ def test_booking_ids_are_neither_stored_on_the_way_nor_carried_through_the_join_
     assert "reservation_id" not in build.club["bookings"].columns
     assert (shuffled := _shuffled_columns(bridge)) and not _having("reservation_id", shuffled)
     assert_rows(bridge, [(hashlib.md5(b"7-1-2023-06-15-09:00:00").hexdigest(), 1)])
+
+
+def test_the_first_loads_of_the_facts_parse_the_bookings_once(spark, sources, target_dir, plans):
+    rivals = [booking("09:00", "10:00"), booking("09:00", "11:00")]
+    source_dir = sources(court_usage=rivals, weather_data=[reading("2023-06-15T09:00:00", temp=20.0)])
+    refresh_facts(spark, source_dir, target_dir)
+    assert len(_having("begintijd", plans)) == 1
+    for name in INCREMENTAL_LOADS:
+        assert_same(open_table(spark, target_dir, name).read().toArrow(), Club(spark, source_dir)[name].toArrow())
